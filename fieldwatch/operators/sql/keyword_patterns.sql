@@ -1,0 +1,4 @@
+-- The team's keywords, each with a pattern that finds it as a whole word.
+SELECT term_id, topic, lower(keyword) AS keyword,
+       '(^|[^\p{L}\p{N}_])' || regexp_escape(lower(keyword)) || '($|[^\p{L}\p{N}_])' AS pattern
+FROM topic_terms
