@@ -1,0 +1,148 @@
+"""Weekly briefs per topic, in which every statement rests on a cited document."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fieldwatch.functions.matching import first_position
+from fieldwatch.functions.times import week_start
+from fieldwatch.functions.values import constant
+from fieldwatch.operators.documents import dated
+from fieldwatch.operators.ranking import top_k_per_group
+from fieldwatch.operators.topics import matched_keywords, original_text
+from fieldwatch.schemas import PAPERS, REPOS
+from fieldwatch.sources.scratch import materialize
+from fieldwatch.vocabulary import Vocabulary, all_keywords
+
+QUOTE_LENGTH = 300
+_LEAD_LENGTH = 120
+
+_BRIEF = ["topic", "week_start"]
+_CITATION = [*_BRIEF, "source", "doc_id"]
+
+
+def _week() -> Column:
+    return week_start("published_at").alias("week_start")
+
+
+def _candidates(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each document of a topic and week, with the topic's `keywords` in it and its `stars`."""
+    topics_by_keyword: dict[str, list[str]] = {}
+    for topic, keywords in vocabulary.items():
+        for keyword in keywords:
+            topics_by_keyword.setdefault(keyword.lower(), []).append(topic)
+    its_topics = constant(topics_by_keyword, "map<string, array<string>>")[F.col("keyword")]
+    return (
+        dated(documents)
+        .select("source", "doc_id", "stars", _week(), F.explode(matched_keywords(vocabulary)).alias("keyword"))
+        .withColumn("topic", F.explode(its_topics))
+        .groupBy(*_CITATION)
+        .agg(F.collect_set("keyword").alias("keywords"), F.max("stars").alias("stars"))
+    )
+
+
+def _quote(text: Column, at: Column, lead_length: int) -> Column:
+    """A stretch of the text around the keyword at `at`, cut at sentence or word ends if it can be."""
+    start = F.greatest(at["start"] - lead_length, F.lit(1))
+    lead = F.substr(text, start, at["start"] - start)
+    lead = F.when(start > 1, F.regexp_replace(lead, r"^\S*\s+", "")).otherwise(lead)
+    lead = F.regexp_replace(lead, r"(?s)^(?:.*[.!?])?\s+", "")
+
+    room = QUOTE_LENGTH - F.length(lead) - at["length"]
+    # The source's name ends the searched text, and is no part of what the document says.
+    rest = F.length(text) - F.length("source") - at["start"] - at["length"]
+    tail = F.substr(text, at["start"] + at["length"], F.least(room, rest))
+    tail = F.when(room < rest, F.regexp_replace(tail, r"\s+\S*\z", "")).otherwise(tail)
+    tail = F.regexp_replace(tail, r"(?s)(?<=[.!?])\s.*|\s+\z", "")
+    return F.concat(lead, F.substr(text, at["start"], at["length"]), tail)
+
+
+def _cite(candidates: DataFrame, documents: DataFrame, vocabulary: Vocabulary, k: int) -> DataFrame:
+    """Rank the candidates without their texts, then go back for the quotes of the chosen few."""
+    counted = candidates.select(*_CITATION, F.size("keywords").cast("long").alias("n_keywords"), "stars")
+    order = [F.desc("n_keywords"), F.desc_nulls_last("stars"), "doc_id"]
+    chosen = materialize(top_k_per_group(counted, [*_BRIEF, "source"], order, k))
+
+    position = F.lit(None).cast("struct<start: int, length: int>")
+    for topic, keywords in vocabulary.items():
+        position = F.when(F.col("topic") == topic, first_position(F.col("text"), keywords)).otherwise(position)
+    longest = max(map(len, all_keywords(vocabulary)), default=0)
+    quote = _quote(F.col("text"), F.col("at"), max(0, min(_LEAD_LENGTH, QUOTE_LENGTH - longest)))
+    support = F.when(F.col("at").isNotNull(), F.struct("ingested_at", "url", quote.alias("quote")))
+    return (
+        dated(documents)
+        .select("source", "doc_id", _week(), "ingested_at", "url", original_text().alias("text"))
+        .join(chosen, ["week_start", "source", "doc_id"])
+        .withColumn("at", position)
+        .groupBy(*chosen.columns)
+        .agg(F.max(support).alias("support"))
+        .select(*chosen.columns, "support.url", "support.quote")
+    )
+
+
+def evidence(documents: DataFrame, vocabulary: Vocabulary, k: int = 3) -> DataFrame:
+    """The `k` documents per topic, week and source to cite, each with a verbatim quote.
+
+    Documents with more of the topic's keywords come first, then those with more stars.
+    """
+    return _cite(_candidates(documents, vocabulary), documents, vocabulary, k)
+
+
+def _counted(count: str, one: str, many: str) -> Column:
+    return F.concat_ws(" ", count, F.when(F.col(count) == 1, one).otherwise(many))
+
+
+def write_up(documents: DataFrame, vocabulary: Vocabulary, k: int = 2) -> DataFrame:
+    """A short brief for each topic and week that has new work, and the documents it cites.
+
+    It tells how much appeared and which keyword led, then quotes the `k` best documents of each
+    source. Nothing is paraphrased, and every line ends with the `[doc_id]` that backs it.
+    """
+    candidates = materialize(_candidates(documents, vocabulary))
+    source = F.col("source")
+    week_before = Window.partitionBy("topic").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    volume = (
+        candidates.groupBy(*_BRIEF)
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.count_if(source == PAPERS).alias("n_papers"),
+            F.count_if(source == REPOS).alias("n_repos"),
+            F.min(F.struct(-F.size("keywords"), "doc_id"))["doc_id"].alias("broadest"),
+        )
+        .withColumn("n_before", F.coalesce(F.sum("n_docs").over(week_before), F.lit(0)))
+    )
+    usage = (
+        candidates.withColumn("keyword", F.explode("keywords"))
+        .groupBy(*_BRIEF, "keyword")
+        .agg(F.count("*").alias("n_using"), F.min("doc_id").alias("example"))
+    )
+    leading = top_k_per_group(usage, _BRIEF, [F.desc("n_using"), "keyword"], 1)
+
+    kind = F.when(source == PAPERS, "paper").when(source == REPOS, "repository").otherwise("document")
+    on_one_line = F.regexp_replace("quote", r"\s+", " ")
+    line = F.format_string('A %s says: "%s" [%s]', kind, on_one_line, "doc_id").alias("line")
+    quotes = (
+        _cite(candidates, documents, vocabulary, k)
+        .groupBy(*_BRIEF)
+        .agg(F.sort_array(F.collect_list(F.struct(source, "place", "doc_id", line))).alias("quotes"))
+    )
+
+    headline = F.format_string(
+        "%s and %s on %s appeared in the week of %s, after %d the week before; start with [%s]",
+        _counted("n_papers", "paper", "papers"),
+        _counted("n_repos", "repository", "repositories"),
+        "topic",
+        F.col("week_start").cast("string"),
+        "n_before",
+        "broadest",
+    )
+    theme = F.format_string(
+        'The leading keyword was "%s", in %d of them, such as [%s]', "keyword", "n_using", "example"
+    )
+    cited = F.array_union(F.array("broadest", "example"), "quotes.doc_id")
+    return volume.join(leading, _BRIEF).join(quotes, _BRIEF).select(
+        *_BRIEF,
+        "n_papers",
+        "n_repos",
+        F.concat_ws("\n", headline, theme, "quotes.line").alias("brief"),
+        cited.alias("cited_doc_ids"),
+    )
