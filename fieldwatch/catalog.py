@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,16 +14,20 @@ Query = Callable[[SparkSession, str], DataFrame]
 _ROOT = Path(__file__).parent
 
 
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module itself defines and does not mark private, in their order."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def named_queries() -> dict[str, Query]:
     """The public functions of every package's `queries` module, by name."""
     packages = sorted(path.parent.name for path in _ROOT.glob("*/queries.py"))
     modules = [import_module(f"{__package__}.{package}.queries") for package in packages]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return {name: query for module in modules for name, query in public_functions(module).items()}
 
 
 def sql_names() -> list[str]:

@@ -53,6 +53,7 @@ REPO_SEARCH = SearchTarget(
     default_query="llm evaluation OR ai safety OR ai agents",
     default_hits=30,
 )
+TARGETS = {target.source: target for target in (PAPER_SEARCH, REPO_SEARCH)}
 
 
 def term_groups(query: str) -> list[list[str]]:
@@ -92,12 +93,18 @@ def matching_rows(raw: DataFrame, target: SearchTarget, query: str | None = None
 
 
 def newest_hits(
-    raw: DataFrame, target: SearchTarget, query: str | None = None, k: int | None = None
+    raw: DataFrame,
+    target: SearchTarget,
+    query: str | None = None,
+    k: int | None = None,
+    *,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """The `k` newest ids that match a search, each once. Ties go to the lesser id."""
-    hits = matching_rows(with_id(raw), target, query).select("id", target.name, target.time)
+    columns = raw.columns if whole_rows else ["id", target.name, target.time]
+    hits = matching_rows(with_id(raw), target, query).select(*columns)
     newest_first = [F.desc_nulls_last(target.time), "id"]
-    once_each = greatest_row(hits, ["id"], [target.time])
+    once_each = greatest_row(hits, ["id"], [target.time, target.name])
     return top_k(once_each, newest_first, target.default_hits if k is None else k)
 
 

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.operators.reports import preview
+from fieldwatch.operators import search
 from fieldwatch.plans.layout import DataFolder, SourceFolder
 from fieldwatch.schemas import RESPONSES
 from fieldwatch.session import side_by_side
@@ -44,14 +44,30 @@ def read_responses(spark: SparkSession, path: str, form: ResponseFormat) -> Data
     return read_response_files(spark, path, form)
 
 
+def _selected(rows: DataFrame, source: str, query: str, max_results: int | None) -> DataFrame:
+    target = search.TARGETS[source]
+    if max_results is None:
+        return search.matching_rows(rows, target, query)
+    return search.newest_hits(rows, target, query, max_results, whole_rows=True).drop("place")
+
+
 def ingest(
-    spark: SparkSession, form: ResponseFormat, responses_path: str, output_dir: str
+    spark: SparkSession,
+    form: ResponseFormat,
+    responses_path: str,
+    output_dir: str,
+    *,
+    query: str | None = None,
+    max_results: int | None = None,
 ) -> IngestReport:
     """Parse one source's responses once, and publish them as a `SourceFolder` at `output_dir`.
 
     The malformed responses are listed in any case. The archive and the raw table are replaced
-    only by a run that yields rows; a first run without rows leaves an empty raw table.
+    only by a run that yields rows; a first run without rows leaves an empty raw table. With a
+    search `query` the table keeps only its hits, and with `max_results` only the newest of those.
     """
+    if query is None and max_results is not None:
+        raise ValueError("max_results limits the hits of a query, but none was given")
     output = SourceFolder(output_dir)
     stored = read_responses(spark, responses_path, form)
     failed = F.col("status") == FAILED
@@ -63,22 +79,22 @@ def ingest(
     )
     n_failed, n_empty, n_rows = (parsed.metrics[n] for n in ("n_failed", "n_empty", "n_records"))
     try:
+        rows = responses.raw_rows(parsed.rows, form)
+        if query is not None:
+            rows = _selected(rows, form.source, query, max_results)
+            n_rows = rows.count()
         replace_table(parsed.rows.where(failed).select(*RESPONSES.names), output.malformed)
         is_replay = Folder(spark, responses_path).uri == Folder(spark, output.archive).uri
         if n_rows and not is_replay:
             replace_table(stored, output.archive)
         if n_rows or not locate(spark, output.table).exists():
-            replace_table(responses.raw_rows(parsed.rows, form), output.table)
+            replace_table(rows, output.table)
     finally:
         parsed.drop()
 
     status = OK if n_rows else FAILED if n_failed else EMPTY
     report = IngestReport(form.source, status, parsed.n_rows, n_failed, n_empty, n_rows)
     log.info("%s; the malformed responses are listed in %s", report, output.malformed)
-    if log.isEnabledFor(logging.INFO):
-        table = read_table(spark, output.table)
-        for row in preview(table, table.columns).collect():
-            log.info("%s", row)
     return report
 
 
