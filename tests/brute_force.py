@@ -28,6 +28,10 @@ def search_text(document: dict) -> str:
     return f"{document['title'] or ''} {document['body_text'] or ''} {tags}".lower()
 
 
+def without_version(paper_id: str) -> str:
+    return re.sub(r"v[0-9]+\Z", "", paper_id)
+
+
 def names(paper: dict) -> set[str]:
     return {name.strip(" ") for name in paper["authors"] if name} - {""}
 
