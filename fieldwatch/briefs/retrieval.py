@@ -1,14 +1,17 @@
 """Ranking documents for questions in plain words, by BM25."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import words
+from fieldwatch.functions.values import constant
 from fieldwatch.operators.documents import identified
 from fieldwatch.operators.ranking import greatest_row, top_k_per_group
 from fieldwatch.operators.words import title_and_body
-from fieldwatch.sources.scratch import scratch_table
-from fieldwatch.sources.tables import collect_settings, literal_table
+from fieldwatch.sources.scratch import scratch_table, spread
+from fieldwatch.sources.tables import collect_settings
 
 # BM25's k1 and b: how fast repeats of a word stop counting, and how much length is held against.
 SATURATION = 1.2
@@ -21,12 +24,12 @@ _DECIMALS = 6
 def best_documents(searches: DataFrame, documents: DataFrame, k: int = 10) -> DataFrame:
     """The `k` most relevant documents for each saved question, each in its last ingested text.
 
-    One pass reduces every document to its length and the question words in it. All later steps
-    read only that, and join it with a table no larger than the questions.
+    One pass reduces every document to its length and the question words in it. Each document is
+    then scored for all questions within its row, and only a task's best `k` are shuffled.
     """
     word = F.explode(F.array_distinct(words("question"))).alias("word")
-    asked = [row.asDict() for row in collect_settings(searches.select("search_id", word))]
-    sought = sorted({row["word"] for row in asked})
+    asked = collect_settings(searches.select("search_id", word))
+    sought = sorted({row.word for row in asked})
 
     texts = identified(documents).select("doc_id", "ingested_at", title_and_body().alias("text"))
     corpus = scratch_table(
@@ -39,19 +42,35 @@ def best_documents(searches: DataFrame, documents: DataFrame, k: int = 10) -> Da
         ),
         mean_length=F.avg("length"),
     )
+
     n_with_word = F.count("*")
+    postings = corpus.rows.select(F.explode(F.array_distinct("hits")).alias("word"))
     rarity = F.log1p((corpus.n_rows - n_with_word + 0.5) / (n_with_word + 0.5))
-    postings = corpus.rows.withColumn("word", F.explode(F.array_distinct("hits")))
-    questions = literal_table(documents.sparkSession, asked, "search_id long, word string")
-    weighted = postings.groupBy("word").agg(rarity.alias("rarity")).join(questions, "word")
-
-    occurrences = F.size("hits") - F.size(F.array_remove("hits", F.col("word")))
-    relative_length = F.col("length") / F.lit(corpus.metrics["mean_length"])
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
-    gain = F.col("rarity") * (SATURATION + 1) * occurrences / (occurrences + damping)
+    rarities = dict(postings.groupBy("word").agg(rarity).collect())
+    questions: dict[int, dict[str, float]] = defaultdict(dict)
+    for search_id, asked_word in asked:
+        if asked_word in rarities:
+            questions[search_id][asked_word] = rarities[asked_word]
+
+    def with_presence(hit: Column) -> Column:
+        n = F.size("hits") - F.size(F.array_remove("hits", hit))
+        relative_length = F.col("length") / F.lit(corpus.metrics["mean_length"])
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+        return F.struct(hit.alias("word"), ((SATURATION + 1) / (1 + damping / n)).alias("presence"))
+
+    def add_gain(score: Column, hit: Column) -> Column:
+        return score + F.coalesce(F.col("rarities")[hit["word"]] * hit["presence"], F.lit(0.0))
+
+    each_question = F.explode(constant(questions, "map<string, map<string, double>>"))
     scores = (
-        postings.join(F.broadcast(weighted), "word")
-        .groupBy("search_id", "doc_id")
-        .agg(F.sum(gain).alias("score"))
+        spread(corpus.rows)
+        .withColumn("found", F.transform(F.array_distinct("hits"), with_presence))
+        .select("doc_id", "found", each_question.alias("search_id", "rarities"))
+        .select(
+            F.col("search_id").cast("long"),
+            "doc_id",
+            F.nullifzero(F.aggregate("found", F.lit(0.0), add_gain)).alias("score"),
+        )
     )
-    return top_k_per_group(scores, ["search_id"], [F.round("score", _DECIMALS).desc(), "doc_id"], k)
+    order = [F.rint(F.col("score") * 10**_DECIMALS).desc_nulls_last(), "doc_id"]
+    return top_k_per_group(scores, ["search_id"], order, k).where(F.isnotnull("score"))

@@ -8,12 +8,13 @@ number, and common words alone never bring a pair together.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwatch.functions.values import constant, digest
+from fieldwatch.functions.text import words
+from fieldwatch.functions.values import bind, constant, digest
 from fieldwatch.operators.documents import identified, union_all
 from fieldwatch.operators.ranking import top_k_per_group
-from fieldwatch.operators.words import document_words
+from fieldwatch.operators.words import once_each, title_and_body, variants
 from fieldwatch.schemas import PAPERS, REPOS
-from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.sources.scratch import materialize, scratch_table, spread
 
 MIN_SIMILARITY = 0.15
 
@@ -44,7 +45,7 @@ def closest_repos(
     n_documents = identified(documents).select("doc_id").distinct().count()
     vectors = materialize(_vectors(documents, n_documents))
     shortest = scratch_table(
-        top_k_per_group(vectors, ["source", "wording"], ["norm", "doc_id"], k),
+        top_k_per_group(vectors, ["wording", "source"], ["norm", "doc_id"], k),
         bands=F.percentile_approx(F.when(is_paper, F.col("norm")), _BAND_QUANTILES),
     )
     papers = shortest.rows.where(is_paper & (F.col("place") == 1))
@@ -52,7 +53,8 @@ def closest_repos(
     bands = constant(sorted(set(shortest.metrics["bands"] or [])), "array<double>")
 
     def search(bar: float) -> DataFrame:
-        scored = _scored(_candidates(papers, repos, bands, bar * _SLACK), papers, repos, bar)
+        candidates = materialize(_candidates(papers, repos, bands, bar * _SLACK))
+        scored = _scored(spread(candidates), papers, repos, bar)
         return top_k_per_group(scored, ["wording"], [F.desc("projection"), "repo_doc_id"], k)
 
     found = []
@@ -72,31 +74,41 @@ def closest_repos(
     )
 
 
-def _bit() -> Column:
-    return F.pmod(F.hash("word"), F.lit(64 * _SIGNATURE_LONGS))
+def _bit(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(64 * _SIGNATURE_LONGS))
+
+
+def _signature(bits: Column) -> Column:
+    """The given bits, set in a short array of longs."""
+
+    def long_at(position: Column) -> Column:
+        def with_bit(value: Column, bit: Column) -> Column:
+            flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63))
+            return F.when(F.shiftright(bit, 6) == position, value.bitwiseOR(flag)).otherwise(value)
+
+        return F.aggregate(bits, F.lit(0).cast("long"), with_bit)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(_SIGNATURE_LONGS - 1)), long_at)
 
 
 def _vectors(documents: DataFrame, n_documents: int) -> DataFrame:
-    """Each document's norm, its `terms` that both sources use, and a bit for each of those."""
+    """Each document's norm, and its `terms` that both sources use, lightest first."""
     source = F.col("source")
-    postings = materialize(document_words(documents, "source"))
+    texts = identified(documents).select("source", "doc_id", title_and_body().alias("text"))
+    postings = once_each(variants(texts, ["doc_id"]), ["source", "doc_id"], words("text"), "word")
     mass = F.log(n_documents / F.count("*")) ** 2
     in_both = F.bool_or(source == PAPERS) & F.bool_or(source == REPOS)
-    lexicon = postings.groupBy("word").agg(mass.alias("mass"), (in_both & (mass > 0)).alias("usable"))
-
-    def signature(part: int) -> Column:
-        flag = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(63))
-        return F.bit_or(F.when(F.shiftright("bit", 6) == part, flag).otherwise(0))
-
+    lexicon = postings.groupBy("word").agg(
+        mass.alias("mass"), (in_both & (mass > 0)).alias("usable")
+    )
     return (
         postings.join(materialize(lexicon), "word")
-        .withColumn("bit", F.when(F.col("usable"), _bit()))
         .withColumn("term", F.when(F.col("usable"), F.struct("mass", "word")))
-        .groupBy("source", "doc_id")
+        # Gathering lists sorts by the key, and ids that all begin alike sort slowly.
+        .groupBy(F.xxhash64("doc_id").alias("hash"), "doc_id", "source")
         .agg(
             F.sqrt(F.sum("mass")).alias("norm"),
             F.sort_array(F.collect_list("term")).alias("terms"),
-            F.array(*map(signature, range(_SIGNATURE_LONGS))).alias("signature"),
         )
         .where(F.size("terms") > 0)
         .withColumn("wording", digest("terms.word"))
@@ -110,12 +122,12 @@ def _candidates(papers: DataFrame, repos: DataFrame, bands: Column, bar: float)
     repository's word only meets the bands of papers short enough for that to suffice. The join
     then takes off the mass of its next words that the paper's signature shows to be absent.
     """
-    lightest_first = Window.partitionBy("doc_id").orderBy("mass", "word")
+    lightest_first = Window.partitionBy("hash", "doc_id").orderBy("mass", "word")
     probes = range(1, _PROBED_WORDS + 1)
 
     def postings(vectors: DataFrame, *carried: str, **extras: Column) -> DataFrame:
         return (
-            vectors.select("doc_id", "norm", *carried, F.inline("terms"))
+            vectors.select("hash", "doc_id", "norm", *carried, F.inline("terms"))
             .withColumns({"left": F.sum("mass").over(lightest_first), **extras})
             .where(F.col("left") >= (bar * F.col("norm")) ** 2)
         )
@@ -123,11 +135,14 @@ def _candidates(papers: DataFrame, repos: DataFrame, bands: Column, bar: float)
     def bands_up_to(norm: Column) -> Column:
         return F.filter(bands, lambda least_norm: least_norm <= norm)
 
-    banded = papers.withColumn("band", F.array_max(bands_up_to(F.col("norm"))))
+    signature = bind(F.transform("terms.word", _bit), _signature)
+    band = F.array_max(bands_up_to(F.col("norm")))
+    banded = papers.withColumns({"band": band, "signature": signature})
     paper_words = postings(banded, "band", "signature")
+    own_bit = _bit(F.col("word"))
     repo_words = postings(
         repos,
-        bits=F.array(*[F.lag(_bit(), back, 0).over(lightest_first) for back in probes]),
+        bits=F.array(*[F.lag(own_bit, back, 0).over(lightest_first) for back in probes]),
         masses=F.array(*[F.lag("mass", back, 0.0).over(lightest_first) for back in probes]),
     ).withColumn("band", F.explode(bands_up_to(F.col("left") / (bar * F.col("norm")))))
 
@@ -150,13 +165,17 @@ def _candidates(papers: DataFrame, repos: DataFrame, bands: Column, bar: float)
 def _scored(candidates: DataFrame, papers: DataFrame, repos: DataFrame, bar: float) -> DataFrame:
     """The candidates that do reach the bar. `projection` is the cosine times the paper's norm."""
 
-    def add_if_shared(total: Column, term: Column) -> Column:
-        return total + F.when(F.array_contains("words", term["word"]), term["mass"]).otherwise(0)
+    def add_mass(total: Column, word: Column) -> Column:
+        return total + F.element_at("masses", F.array_position("repo_words", word).cast("int"))
 
-    shared_mass = F.aggregate("terms", F.lit(0.0), add_if_shared)
+    shared_mass = F.aggregate(F.array_intersect("words", "repo_words"), F.lit(0.0), add_mass)
+    repo_sides = repos.select("doc_id", "norm", "terms.word", "terms.mass").toDF(
+        "repo_doc_id", "repo_norm", "repo_words", "masses"
+    )
+    paper_sides = papers.select("doc_id", "wording", "norm", F.col("terms.word").alias("words"))
     return (
-        candidates.join(repos.select("doc_id", "norm", "terms").toDF("repo_doc_id", "repo_norm", "terms"), "repo_doc_id")
-        .join(papers.select("doc_id", "wording", "norm", F.col("terms.word").alias("words")), "doc_id")
+        candidates.join(repo_sides, "repo_doc_id")
+        .join(paper_sides, "doc_id")
         .withColumn("projection", shared_mass / F.col("repo_norm"))
         .where(F.col("projection") / F.col("norm") >= bar)
         .select("wording", "repo_doc_id", "projection")

@@ -31,9 +31,10 @@ def _candidates(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for keyword in keywords:
             topics_by_keyword.setdefault(keyword.lower(), []).append(topic)
     its_topics = constant(topics_by_keyword, "map<string, array<string>>")[F.col("keyword")]
+    each_keyword = F.explode(matched_keywords(vocabulary)).alias("keyword")
     return (
         dated(documents)
-        .select("source", "doc_id", "stars", _week(), F.explode(matched_keywords(vocabulary)).alias("keyword"))
+        .select("source", "doc_id", "stars", _week(), each_keyword)
         .withColumn("topic", F.explode(its_topics))
         .groupBy(*_CITATION)
         .agg(F.collect_set("keyword").alias("keywords"), F.max("stars").alias("stars"))
@@ -41,7 +42,7 @@ def _candidates(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _quote(text: Column, at: Column, lead_length: int) -> Column:
-    """A stretch of the text around the keyword at `at`, cut at sentence or word ends if it can be."""
+    """A stretch of the text around the keyword at `at`, cut at sentence or word ends."""
     start = F.greatest(at["start"] - lead_length, F.lit(1))
     lead = F.substr(text, start, at["start"] - start)
     lead = F.when(start > 1, F.regexp_replace(lead, r"^\S*\s+", "")).otherwise(lead)
@@ -58,13 +59,15 @@ def _quote(text: Column, at: Column, lead_length: int) -> Column:
 
 def _cite(candidates: DataFrame, documents: DataFrame, vocabulary: Vocabulary, k: int) -> DataFrame:
     """Rank the candidates without their texts, then go back for the quotes of the chosen few."""
-    counted = candidates.select(*_CITATION, F.size("keywords").cast("long").alias("n_keywords"), "stars")
+    n_keywords = F.size("keywords").cast("long").alias("n_keywords")
+    counted = candidates.select(*_CITATION, n_keywords, "stars")
     order = [F.desc("n_keywords"), F.desc_nulls_last("stars"), "doc_id"]
     chosen = materialize(top_k_per_group(counted, [*_BRIEF, "source"], order, k))
 
     position = F.lit(None).cast("struct<start: int, length: int>")
     for topic, keywords in vocabulary.items():
-        position = F.when(F.col("topic") == topic, first_position(F.col("text"), keywords)).otherwise(position)
+        of_topic = first_position(F.col("text"), keywords)
+        position = F.when(F.col("topic") == topic, of_topic).otherwise(position)
     longest = max(map(len, all_keywords(vocabulary)), default=0)
     quote = _quote(F.col("text"), F.col("at"), max(0, min(_LEAD_LENGTH, QUOTE_LENGTH - longest)))
     support = F.when(F.col("at").isNotNull(), F.struct("ingested_at", "url", quote.alias("quote")))
@@ -99,7 +102,8 @@ def write_up(documents: DataFrame, vocabulary: Vocabulary, k: int = 2) -> DataFr
     """
     candidates = materialize(_candidates(documents, vocabulary))
     source = F.col("source")
-    week_before = Window.partitionBy("topic").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    weeks = Window.partitionBy("topic").orderBy(F.unix_date("week_start"))
+    week_before = weeks.rangeBetween(-7, -7)
     volume = (
         candidates.groupBy(*_BRIEF)
         .agg(
@@ -117,13 +121,14 @@ def write_up(documents: DataFrame, vocabulary: Vocabulary, k: int = 2) -> DataFr
     )
     leading = top_k_per_group(usage, _BRIEF, [F.desc("n_using"), "keyword"], 1)
 
-    kind = F.when(source == PAPERS, "paper").when(source == REPOS, "repository").otherwise("document")
+    kind = F.when(source == PAPERS, "paper").otherwise("repository")
     on_one_line = F.regexp_replace("quote", r"\s+", " ")
     line = F.format_string('A %s says: "%s" [%s]', kind, on_one_line, "doc_id").alias("line")
+    citation = F.struct(source, "place", "doc_id", line)
     quotes = (
         _cite(candidates, documents, vocabulary, k)
         .groupBy(*_BRIEF)
-        .agg(F.sort_array(F.collect_list(F.struct(source, "place", "doc_id", line))).alias("quotes"))
+        .agg(F.sort_array(F.collect_list(citation)).alias("quotes"))
     )
 
     headline = F.format_string(

@@ -33,7 +33,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             if parameter.default is parameter.empty:
                 allowed = choices.get(parameter.name)
-                subparser.add_argument(parameter.name, choices=allowed, metavar=parameter.name.upper())
+                subparser.add_argument(
+                    parameter.name, choices=allowed, metavar=parameter.name.upper()
+                )
             else:
                 kind, _ = typing.get_args(parameter.annotation)
                 subparser.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind)

@@ -64,7 +64,9 @@ def ingest_all(spark: SparkSession, feeds: str, pages: str, data_dir: str) -> No
 
 def export_archive(spark: SparkSession, source: str, archive: str, output_dir: str) -> None:
     """Unpack a source's archive into one file per response."""
-    export_response_files(read_table(spark, archive, schemas.RESPONSES), output_dir, FORMATS[source])
+    export_response_files(
+        read_table(spark, archive, schemas.RESPONSES), output_dir, FORMATS[source]
+    )
 
 
 def build(spark: SparkSession, raw_papers: str, raw_repos: str, output: str) -> None:
@@ -143,7 +145,9 @@ def stream_papers(
     live_ingest.append_papers(arriving, output_dir, every).awaitTermination()
 
 
-def stream_repos(spark: SparkSession, pages: str, output_dir: str, every: str | None = None) -> None:
+def stream_repos(
+    spark: SparkSession, pages: str, output_dir: str, every: str | None = None
+) -> None:
     """Append new repository states as search responses arrive."""
     arriving = file_stream(spark, pages, schemas.RESPONSES)
     live_ingest.append_repo_states(arriving, output_dir, every).awaitTermination()

@@ -48,13 +48,13 @@ def profile_periods(raw_repos: DataFrame) -> DataFrame:
         .withColumn("step", F.row_number().over(within_day))
         .withColumn("next_step_at", F.lead("valid_from").over(within_day))
     )
-    starts_period = (F.col("step") > 1) | ~F.col("continues")
+    number_in_day = F.col("step") - F.col("continues").cast("int")
     return (
         steps.join(_day_summaries(steps), ["id", "day"])
-        .where(starts_period)
+        .where(number_in_day > 0)
         .select(
             "id",
-            (F.col("n_earlier") + F.col("step") - F.col("continues").cast("int")).alias("period_no"),
+            (F.col("n_earlier") + number_in_day).alias("period_no"),
             "profile.*",
             "valid_from",
             F.coalesce("next_step_at", "next_change_at").alias("valid_to"),

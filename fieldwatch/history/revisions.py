@@ -14,13 +14,14 @@ _VERSION = r"v([0-9]{1,9})\z"
 def versions(raw_papers: DataFrame) -> DataFrame:
     """One row per paper: its versions, latest title, time span and number of distinct abstracts."""
     number = F.col("number")
+    stated_version = F.regexp_extract(number, _VERSION, 1).try_cast("int")
     entries = (
         raw_papers.withColumn("number", paper_number("id"))
         .where(number != "")
         .withColumns(
             {
                 "paper_id": F.regexp_replace(number, _VERSION, ""),
-                "version": F.coalesce(F.regexp_extract(number, _VERSION, 1).try_cast("int"), F.lit(1)),
+                "version": F.coalesce(stated_version, F.lit(1)),
                 "abstract": F.when(F.col("abstract") != "", digest("abstract")),
             }
         )

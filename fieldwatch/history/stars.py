@@ -20,7 +20,9 @@ def star_sightings(raw_repos: DataFrame) -> DataFrame:
 def reading() -> Column:
     """A sighting as a struct of `at` and `stars`; null if it has no star count."""
     stars = F.col("stargazers_count")
-    return F.when(stars.isNotNull(), F.struct(F.col("ingested_at").alias("at"), stars.alias("stars")))
+    return F.when(
+        stars.isNotNull(), F.struct(F.col("ingested_at").alias("at"), stars.alias("stars"))
+    )
 
 
 def last_reading(until: Column | None = None) -> Column:

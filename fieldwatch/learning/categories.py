@@ -16,6 +16,8 @@ from fieldwatch.sources.scratch import materialize
 # Together these bound the model that every task receives, at 256 MB.
 _HASHED_WORDS = 2**16
 _MAX_CATEGORIES = 500
+# Every hash bucket gets this count, unused ones too, so the usual 1 would drown a small corpus.
+_SMOOTHING = 0.05
 
 
 def predict(raw_papers: DataFrame) -> DataFrame:
@@ -35,17 +37,21 @@ def predict(raw_papers: DataFrame) -> DataFrame:
         .withColumn("held_out", F.col("first_seen") > cutoff(raw_papers))
     )
     is_example = ~F.col("held_out") & F.col("category").isNotNull()
-    by_size = papers.where(is_example).groupBy("category").count().orderBy(F.desc("count"), "category")
+    sizes = papers.where(is_example).groupBy("category").count()
+    by_size = sizes.orderBy(F.desc("count"), "category")
     categories = [row.category for row in by_size.take(_MAX_CATEGORIES)]
     names = constant(categories, "array<string>")
 
     if len(categories) < 2:
         classified = papers.withColumn("prediction", F.lit(0))
     else:
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
+        hashing = HashingTF(
+            inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True
+        )
         hashed = hashing.transform(papers.withColumn("words", words("text")))
         labelled = hashed.withColumn("label", F.array_position(names, F.col("category")) - 1.0)
-        model = NaiveBayes(modelType="complement").fit(labelled.where(is_example & (F.col("label") >= 0)))
+        examples = labelled.where(is_example & (F.col("label") >= 0))
+        model = NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(examples)
         classified = model.transform(hashed)
     predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted")
     return classified.select("paper", "category", "held_out", predicted)

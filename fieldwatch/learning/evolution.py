@@ -8,7 +8,7 @@ Becoming active or alike takes more than staying so. That keeps a strand near a
 being reported as an event every month.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.times import month_start
@@ -51,7 +51,8 @@ def follow(texts: DataFrame, n_strands: int) -> DataFrame:
     profiles = materialize(telling_words(texts, _STRAND, sizes.metrics["n_docs"], _PROFILE_WORDS))
     strands = materialize(_with_themes(_active(sizes.rows, n_strands), profiles))
 
-    merits = profiles.join(strands, _STRAND).groupBy(*_THEME, "word").agg(F.sum("merit").alias("merit"))
+    by_theme = profiles.join(strands, _STRAND).groupBy(*_THEME, "word")
+    merits = by_theme.agg(F.sum("merit").alias("merit"))
     descriptions = (
         top_k_per_group(merits, _THEME, [F.desc("merit"), "word"], _THEME_WORDS)
         .groupBy(*_THEME)
@@ -75,16 +76,20 @@ def follow(texts: DataFrame, n_strands: int) -> DataFrame:
     )
 
 
+def _months_of(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("month_start")
+
+
 def _latched(switches_on: Column, switches_off: Column, *keys: str) -> Column:
     """True from a month that switches on until one that switches off."""
     switch = F.when(switches_on, True).when(switches_off, False)
-    return F.last(switch, ignorenulls=True).over(Window.partitionBy(*keys).orderBy("month_start"))
+    return F.last(switch, ignorenulls=True).over(_months_of(*keys))
 
 
 def _active(sizes: DataFrame, n_strands: int) -> DataFrame:
     activity = F.col("n_docs") * n_strands / F.sum("n_docs").over(Window.partitionBy("month_start"))
     month_number = F.year("month_start") * 12 + F.month("month_start")
-    unbroken_run = month_number - F.row_number().over(Window.partitionBy("cluster").orderBy("month_start"))
+    unbroken_run = month_number - F.row_number().over(_months_of("cluster"))
     rises = (F.col("activity") >= ACTIVITY[0]) & (F.col("n_docs") >= MIN_DOCS)
     return (
         sizes.withColumns({"activity": activity, "run": unbroken_run})
@@ -106,19 +111,23 @@ def _with_themes(strands: DataFrame, profiles: DataFrame) -> DataFrame:
         .select(*_STRAND, "word", (F.col("merit") / length).alias("weight"))
     )
     likeness = F.col("likeness")
+    joined = _latched(likeness >= LIKENESS[0], likeness < LIKENESS[1], "cluster", "other")
+    others = directions.toDF("month_start", "other", "word", "other_weight")
     alike = (
-        directions.join(directions.toDF("month_start", "other", "word", "other_weight"), ["month_start", "word"])
+        directions.join(others, ["month_start", "word"])
         .where(F.col("cluster") < F.col("other"))
         .groupBy(*_STRAND, "other")
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("likeness"))
-        .withColumn("joined", _latched(likeness >= LIKENESS[0], likeness < LIKENESS[1], "cluster", "other"))
+        .withColumn("joined", joined)
         .where("joined")
     )
 
     def node(strand: str) -> Column:
         return F.concat_ws("/", "month_start", strand)
 
-    components = connected_components(alike.select(node("cluster").alias("a"), node("other").alias("b")))
+    components = connected_components(
+        alike.select(node("cluster").alias("a"), node("other").alias("b"))
+    )
     theme = F.min("cluster").over(Window.partitionBy(F.coalesce("component", "node")))
     return (
         strands.withColumn("node", node("cluster"))
@@ -128,12 +137,12 @@ def _with_themes(strands: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _with_lineage(strands: DataFrame) -> DataFrame:
-    """Each theme's size and parents, whether a parent has other children, and whether it has any."""
-    months = Window.partitionBy("cluster").orderBy("month_start")
-    month = F.col("month_start")
-    parent = F.when(F.lag(month).over(months) == F.add_months(month, -1), F.lag("theme").over(months))
-    siblings = Window.partitionBy("month_start", "parent")
-    shares_parent = F.col("parent").isNotNull() & (F.size(F.collect_set("theme").over(siblings)) > 1)
+    """Each theme's size and parents, and whether it has a sibling and a successor."""
+    month, months = F.col("month_start"), _months_of("cluster")
+    was_active = F.lag(month).over(months) == F.add_months(month, -1)
+    parent = F.when(was_active, F.lag("theme").over(months))
+    siblings = F.collect_set("theme").over(Window.partitionBy("month_start", "parent"))
+    shares_parent = F.col("parent").isNotNull() & (F.size(siblings) > 1)
     lives_on = F.lead(month).over(months).eqNullSafe(F.add_months(month, 1))
     return (
         strands.withColumns({"parent": parent, "lives_on": lives_on})

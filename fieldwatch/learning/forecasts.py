@@ -48,7 +48,10 @@ def topic_volume(documents: DataFrame, vocabulary: Vocabulary, horizon: int = 4)
         series.withColumn("origin", F.explode(F.lit([-horizon, 0])))
         .where(age.between(1, _HISTORY_WEEKS))
         .groupBy("topic", "origin")
-        .agg(((short_mean + smoothed) / 2).alias("level"), F.regr_slope("actual", "week").alias("slope"))
+        .agg(
+            ((short_mean + smoothed) / 2).alias("level"),
+            F.regr_slope("actual", "week").alias("slope"),
+        )
         .withColumn("week", F.explode(F.sequence("origin", F.col("origin") + horizon - 1)))
         .join(series, ["topic", "week"], "left")
         .select(
@@ -107,10 +110,13 @@ def _magnitude(stars: Column) -> Column:
 def _pace_weights(examples: DataFrame) -> list[float]:
     """How much each pace counts, by ridge regression; with few examples, only the lifetime's."""
     gain = _magnitude(F.col("stars_actual")) - _magnitude(F.col("stars_known"))
-    training = scratch_table(examples.select(*_PACES, gain.alias("label")), spread=F.stddev("label"))
+    training = scratch_table(
+        examples.select(*_PACES, gain.alias("label")), spread=F.stddev("label")
+    )
     if training.n_rows < _MIN_STAR_EXAMPLES or not training.metrics["spread"]:
         return [1.0, 0.0, 0.0]
-    assembled = VectorAssembler(inputCols=list(_PACES), outputCol="features").transform(training.rows)
+    assembler = VectorAssembler(inputCols=list(_PACES), outputCol="features")
+    assembled = assembler.transform(training.rows)
     model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3).fit(assembled)
     return [float(weight) for weight in model.coefficients]
 

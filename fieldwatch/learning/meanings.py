@@ -1,84 +1,99 @@
-"""Word meanings learned from the company that words keep, by reflective random indexing.
+"""Word meanings learned from the company that words keep, with Word2Vec."""
 
-Every term has a fixed random direction, given by its hash. A document points along the weighted
-sum of its terms' directions, and a term's meaning is the sum over its documents. Terms used in
-similar documents end up close, even if they never meet. Training is two aggregations, is the same
-in every run, and never gathers the vocabulary in one place.
-"""
-
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwatch.functions.matching import alternatives, lists_holding
+from fieldwatch.functions.matching import alternatives
 from fieldwatch.functions.text import WORD_CHARACTER
-from fieldwatch.functions.values import constant
-from fieldwatch.operators.documents import identified
-from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.words import title_and_body
-from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.sources.scratch import ScratchTable, scratch_table, spread
+from fieldwatch.sources.tables import literal_table
 from fieldwatch.vocabulary import Vocabulary, all_keywords
 
-MIN_DOCS = 5
+MIN_USES = 5
+
+# Together these bound the model that every task receives, at about 50 MB.
+_MAX_TERMS = 200_000
+_DIMENSIONS = 32
+
+# Words as common as "the" tell nothing about their neighbours. At most 250 can have this share.
+_FILLER_SHARE = 0.004
+_MIN_FILLER_USES = 500
 
-# One axis for each bit of a 64-bit hash.
-_AXES = [f"axis_{bit}" for bit in range(64)]
+# A task needs this much text to learn anything, and a smaller corpus is read several times.
+_WORDS_PER_TASK = 80_000
+_WORDS_TO_LEARN_FROM = 600_000
+_MAX_PASSES = 8
+
+_NEIGHBOURS = "topic string, keyword string, place int, term string, similarity double"
 
 
 def _terms(keywords: list[str]) -> Column:
-    """A document's distinct words, with a keyword such as `tool use` or `c++` kept as one term."""
+    """A document's words in order, with a keyword such as `tool use` or `c++` kept as one term."""
     pattern = f"{alternatives(filter(None, keywords))}(?!{WORD_CHARACTER})|{WORD_CHARACTER}+"
-    return F.array_distinct(F.regexp_extract_all(F.lower(title_and_body()), F.lit(pattern), 0))
-
-
-def term_vectors(documents: DataFrame, keywords: list[str]) -> DataFrame:
-    """The `vector` and `n_docs` of every keyword that occurs, and of every word that is not rare."""
-    known = identified(documents)
-    n_documents = known.select("doc_id").distinct().count()
-    postings = materialize(known.select("doc_id", F.explode(_terms(keywords)).alias("term")).distinct())
-    lexicon = materialize(
-        postings.groupBy("term")
-        .agg(F.count("*").alias("n_docs"))
-        .where((F.col("n_docs") >= MIN_DOCS) | F.col("term").isin(keywords))
-        .withColumns({"weight": F.log((n_documents + 1) / F.col("n_docs")), "hash": F.xxhash64("term")})
-    )
-    used = postings.join(lexicon, "term")
+    return F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0)
 
-    signed = [F.expr(f"sum(weight * (2 * getbit(hash, {bit}) - 1))") for bit in range(len(_AXES))]
-    length = F.sqrt(F.sum(F.col("weight") ** 2))
-    directions = scratch_table(
-        used.groupBy("doc_id").agg(*[(total / length).alias(a) for total, a in zip(signed, _AXES)]),
-        **{axis: F.avg(axis) for axis in _AXES},
-    )
-    # What all documents have in common says nothing about a term, so their mean is taken off.
-    centred = [F.avg(axis) - F.lit(directions.metrics[axis]) for axis in _AXES]
-    by_term = used.join(directions.rows, "doc_id").groupBy("term", "n_docs")
-    return by_term.agg(F.array(*centred).alias("vector"))
+
+def _least_uses(usage: ScratchTable) -> int:
+    """How often a term must occur to be among the at most `_MAX_TERMS` that get a vector."""
+    if usage.n_rows <= _MAX_TERMS:
+        return MIN_USES
+    commonest = usage.rows.orderBy(F.desc("n_uses")).limit(_MAX_TERMS + 1)
+    return commonest.agg(F.min("n_uses") + 1).first()[0]
+
+
+def _train(
+    texts: ScratchTable, usage: DataFrame, keywords: list[str], least_uses: int
+) -> Word2VecModel:
+    n_words = texts.metrics["n_words"]
+    is_common = F.col("n_uses") > max(_FILLER_SHARE * n_words, _MIN_FILLER_USES)
+    fillers = {row.term for row in usage.where(is_common).collect()}.difference(keywords)
+    telling = F.filter("terms", lambda term: ~term.isin(fillers)).alias("terms")
+    n_cores = texts.rows.sparkSession.sparkContext.defaultParallelism
+    return Word2Vec(
+        inputCol="terms",
+        vectorSize=_DIMENSIONS,
+        minCount=least_uses,
+        stepSize=0.05,
+        numPartitions=max(1, min(n_cores, n_words // _WORDS_PER_TASK)),
+        maxIter=max(1, min(_MAX_PASSES, _WORDS_TO_LEARN_FROM // n_words)),
+        seed=1,
+    ).fit(texts.rows.select(telling))
 
 
 def nearest_terms(documents: DataFrame, vocabulary: Vocabulary, k: int = 10) -> DataFrame:
-    """For each keyword that occurs, the `k` terms closest in meaning that its topic lacks."""
+    """For each keyword in use, the `k` terms closest in meaning that its topic lacks.
+
+    Terms used in similar surroundings end up close even if they never meet. Every distinct text
+    is learned from once, so that a much-repeated document does not shape the meanings.
+    """
     keywords = all_keywords(vocabulary)
-    vectors = materialize(term_vectors(documents, keywords))
-    anchors = vectors.where(F.col("term").isin(keywords)).collect()
-    matrix = np.array([row.vector for row in anchors]).reshape(len(anchors), len(_AXES))
-
-    @F.arrow_udf("array<double>")
-    def cosines(batch: pa.Array) -> pa.Array:
-        terms = batch.flatten().to_numpy().reshape(len(batch), matrix.shape[1])
-        lengths = np.outer(np.linalg.norm(terms, axis=1), np.linalg.norm(matrix, axis=1))
-        return pa.array(list(terms @ matrix.T / np.maximum(lengths, 1e-12)), pa.list_(pa.float64()))
-
-    topic_keywords = {topic: all_keywords({topic: own}) for topic, own in vocabulary.items()}
-    own_keywords = constant(topic_keywords, "map<string, array<string>>")[F.col("topic")]
-    candidates = (
-        vectors.select("term", "n_docs", F.posexplode(cosines("vector")).alias("at", "similarity"))
-        .withColumn("similarity", F.round("similarity", 6))
-        .where(F.col("similarity") > 0)
-        .withColumn("keyword", constant([row.term for row in anchors], "array<string>")[F.col("at")])
-        .withColumn("topic", F.explode(lists_holding(F.array("keyword"), vocabulary)))
-        .where(~F.array_contains(own_keywords, F.col("term")))
-        .select("topic", "keyword", "term", "similarity", "n_docs")
+    distinct = documents.select(title_and_body().alias("text")).distinct()
+    texts = scratch_table(
+        distinct.select(_terms(keywords).alias("terms")), n_words=F.sum(F.size("terms"))
+    )
+    usage = scratch_table(
+        spread(texts.rows)
+        .select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n_uses"))
+        .where(F.col("n_uses") >= MIN_USES)
     )
-    return top_k_per_group(candidates, ["topic", "keyword"], [F.desc("similarity"), "term"], k)
+    least_uses = _least_uses(usage)
+    is_known_keyword = F.col("term").isin(keywords) & (F.col("n_uses") >= least_uses)
+    known = {row.term for row in usage.rows.where(is_known_keyword).collect()}
+    model = _train(texts, usage.rows, keywords, least_uses) if known else None
+
+    neighbours = []
+    for topic, listed in vocabulary.items():
+        own = {keyword.lower() for keyword in listed}
+        for keyword in sorted(own & known):
+            closest = model.findSynonymsArray(keyword, k + len(own))
+            new = [(term, cosine) for term, cosine in closest if term not in own][:k]
+            neighbours += [
+                dict(topic=topic, keyword=keyword, place=place, term=term, similarity=cosine)
+                for place, (term, cosine) in enumerate(new, 1)
+            ]
+    found = literal_table(documents.sparkSession, neighbours, _NEIGHBOURS)
+    return found.join(usage.rows, "term").select(*found.columns, "n_uses")

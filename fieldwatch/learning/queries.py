@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.learning import categories, evolution, forecasts, meanings, relevance, tagging, themes
+from fieldwatch.learning import (
+    categories,
+    evolution,
+    forecasts,
+    meanings,
+    relevance,
+    tagging,
+    themes,
+)
 from fieldwatch.sources.tables import load
 from fieldwatch.vocabulary import team_vocabulary
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import distinct_labels, words
 from fieldwatch.learning.holdout import cutoff
-from fieldwatch.operators.documents import identified
-from fieldwatch.operators.words import title_and_body
+from fieldwatch.operators.documents import TEXT_COLUMNS, identified
+from fieldwatch.operators.words import once_each, title_and_body, variants
 from fieldwatch.sources.scratch import materialize
 
 # A feature that every document has. Its counts are those of the verdicts, and give the prior.
@@ -20,8 +20,8 @@ _ALWAYS = ""
 def _features(documents: DataFrame) -> DataFrame:
     tags = F.transform(distinct_labels("tags"), lambda tag: F.concat(F.lit("#"), tag))
     found = F.concat(F.array(F.lit(_ALWAYS)), words(title_and_body()), F.coalesce(tags, F.array()))
-    feature = F.explode(F.array_distinct(found)).alias("feature")
-    return identified(documents).select("doc_id", feature).distinct()
+    texts = variants(identified(documents).select("doc_id", *TEXT_COLUMNS, "tags"), ["doc_id"])
+    return once_each(texts, ["doc_id"], found, "feature")
 
 
 def _train(features: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def topic_scores(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     Words are not independent, so a document's evidence is divided by the square root of their
     number. Otherwise every long text would score exactly 0 or 1.
     """
-    features = materialize(_features(documents))
+    features = _features(documents)
     in_time = F.col("reviewed_at") <= cutoff(verdicts, "reviewed_at")
     known = verdicts.where(F.col("relevant").isNotNull() & in_time)
     is_prior = F.col("feature") == _ALWAYS

@@ -13,6 +13,7 @@ from fieldwatch.learning.holdout import cutoff
 from fieldwatch.networks.tags import repo_tags
 from fieldwatch.operators.documents import with_id
 from fieldwatch.operators.ranking import in_place_order, top_k_per_group
+from fieldwatch.operators.words import once_each, variants
 from fieldwatch.sources.scratch import materialize
 
 _VOTES_PER_FEATURE = 8
@@ -24,11 +25,11 @@ _SHARPNESS = 3
 
 
 def _features(raw_repos: DataFrame) -> DataFrame:
-    texts = with_id(raw_repos).select("id", "repo_name", "description", "language").distinct()
+    texts = with_id(raw_repos).select("id", "repo_name", "description", "language")
     name = F.translate("repo_name", "_", " ")
     language = F.concat(F.lit("language:"), or_empty("language"))
-    feature = F.explode(F.array_append(words(spaced(name, "description")), language))
-    return texts.select("id", feature.alias("feature")).distinct()
+    found = F.array_append(words(spaced(name, "description")), language)
+    return once_each(variants(texts, ["id"]), ["id"], found, "feature")
 
 
 def _train(features: DataFrame, known_tags: DataFrame) -> DataFrame:

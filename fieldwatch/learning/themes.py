@@ -12,7 +12,7 @@ from fieldwatch.functions.text import words
 from fieldwatch.operators.documents import identified
 from fieldwatch.operators.ranking import in_place_order, top_k_per_group
 from fieldwatch.operators.words import longest, title_and_body
-from fieldwatch.sources.scratch import ScratchTable, materialize, scratch_table
+from fieldwatch.sources.scratch import ScratchTable, scratch_table, spread
 
 _HASHED_WORDS = 2**15
 _MIN_DOCS_PER_WORD = 3
@@ -25,7 +25,7 @@ def cluster(documents: DataFrame, k: int) -> ScratchTable:
 
     A document without any telling word has no direction, and is put into cluster 0.
     """
-    texts = materialize(
+    texts = scratch_table(
         identified(documents)
         .groupBy("doc_id")
         .agg(
@@ -33,20 +33,31 @@ def cluster(documents: DataFrame, k: int) -> ScratchTable:
             F.array_distinct(words(longest(title_and_body()))).alias("words"),
         )
     )
+    if not texts.n_rows:
+        return scratch_table(texts.rows.withColumn("cluster", F.lit(0)))
+
     weighing = Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS, binary=True),
+            HashingTF(
+                inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS, binary=True
+            ),
             IDF(inputCol="present", outputCol="features", minDocFreq=_MIN_DOCS_PER_WORD),
         ]
     )
     has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-    weighed = scratch_table(
-        weighing.fit(texts).transform(texts).drop("present"), n_directed=F.count_if(has_direction)
-    )
+    vectors = weighing.fit(texts.rows).transform(spread(texts.rows)).drop("present")
+    weighed = scratch_table(vectors, n_directed=F.count_if(has_direction))
     placed = weighed.rows.where(~has_direction).withColumn("cluster", F.lit(0))
     if weighed.metrics["n_directed"]:
         directed = weighed.rows.where(has_direction)
-        means = KMeans(k=k, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=_SEED, predictionCol="cluster")
+        means = KMeans(
+            k=k,
+            distanceMeasure="cosine",
+            initMode="random",
+            maxIter=_ITERATIONS,
+            seed=_SEED,
+            predictionCol="cluster",
+        )
         placed = placed.unionByName(means.fit(directed).transform(directed))
     return scratch_table(placed.drop("features"))
 
@@ -65,9 +76,13 @@ def telling_words(texts: DataFrame, keys: Sequence[str], n_docs: int, k: int) ->
         .count()
         .withColumn("overall", overall)
         .join(sizes, list(keys))
-        .withColumn("merit", F.col("count") * F.log(F.col("count") / F.col("size") / F.col("overall")))
+        .withColumn(
+            "merit", F.col("count") * F.log(F.col("count") / F.col("size") / F.col("overall"))
+        )
+    )
+    return top_k_per_group(
+        merits.select(*keys, "word", "merit"), keys, [F.desc("merit"), "word"], k
     )
-    return top_k_per_group(merits.select(*keys, "word", "merit"), keys, [F.desc("merit"), "word"], k)
 
 
 def discover(documents: DataFrame, n_themes: int = 20, n_words: int = 10) -> DataFrame:

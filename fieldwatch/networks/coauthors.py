@@ -128,5 +128,7 @@ def influence(raw_papers: DataFrame) -> DataFrame:
     return (
         authors.rows.withColumn("node", _node("author", "member"))
         .join(shares, "node", "left")
-        .select(F.col("member").alias("author"), "n_coauthors", (rank / total_rank).alias("influence"))
+        .select(
+            F.col("member").alias("author"), "n_coauthors", (rank / total_rank).alias("influence")
+        )
     )

@@ -39,7 +39,9 @@ def _citations(citing: DataFrame, text: str, addresses: DataFrame) -> DataFrame:
 
 def _linked_repos(raw_papers: DataFrame, raw_repos: DataFrame, *carried: str) -> DataFrame:
     papers = with_id(raw_papers).select(F.col("id").alias("paper_id"), "abstract", *carried)
-    urls = with_id(raw_repos).select(F.col("id").alias("repo_id"), F.lower("html_url").alias("address"))
+    urls = with_id(raw_repos).select(
+        F.col("id").alias("repo_id"), F.lower("html_url").alias("address")
+    )
     return _citations(papers, "abstract", urls)
 
 
@@ -79,7 +81,9 @@ def publication_effect(raw_papers: DataFrame, raw_repos: DataFrame, days: int =
         .groupBy("paper_id", "repo_id")
         .agg(F.min(published).alias("published_ts"))
     )
-    probes = links.withColumn("ingested_at", F.explode(F.array(published, plus_days(published, days))))
+    probes = links.withColumn(
+        "ingested_at", F.explode(F.array(published, plus_days(published, days)))
+    )
     readings = (
         star_sightings(raw_repos)
         .groupBy(F.col("id").alias("repo_id"), "ingested_at")

@@ -33,7 +33,9 @@ def cooccurrence(documents: DataFrame, min_docs: int = MIN_SHARED) -> DataFrame:
     totals = tagged.groupBy("source").agg(F.count_distinct("doc_id").alias("n_tagged"))
     usage = materialize(tagged.groupBy("source", "tag").count().where(F.col("count") >= min_docs))
     memberships = tagged.join(usage, ["source", "tag"]).select(
-        F.struct("source", "doc_id").alias("group"), F.struct("source", "tag", "count").alias("member")
+        F.struct("source", "doc_id").alias("group"), F.struct("source", "tag", "count").alias(
+            "member"
+        )
     )
     pairs = companions(memberships).sharing(min_docs).select(
         "member.source",
@@ -48,7 +50,9 @@ def cooccurrence(documents: DataFrame, min_docs: int = MIN_SHARED) -> DataFrame:
     return pairs.join(totals, "source").select(*pairs.columns, lift.alias("lift"))
 
 
-def frequent_sets(raw_repos: DataFrame, one_in: int = 200, min_repos: int = MIN_SHARED) -> DataFrame:
+def frequent_sets(
+    raw_repos: DataFrame, one_in: int = 200, min_repos: int = MIN_SHARED
+) -> DataFrame:
     """All sets of two or more tags that one in `one_in` tagged repositories has, and `min_repos`.
 
     Only tags that are frequent themselves are gathered per repository. There are at most `one_in`

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldwatch.sources.scratch import scratch_table
 
-# Arrow batches that a task contracts at a time: a million edges at the default batch size.
+# Arrow batches that a task reduces at a time: a million edges at the default batch size.
 _BATCHES_PER_CHUNK = 100
 
 
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _local_stars(edges: DataFrame) -> DataFrame:
     """Tie each `node` of a chunk of edges to a `centre`: the least hash it can reach in there."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _BATCHES_PER_CHUNK):
             chunk = pa.Table.from_batches(some)
             ends = [chunk.select([end, f"{end}_hash"]).rename_columns(["n", "h"]) for end in "ab"]
@@ -60,4 +60,4 @@ def _local_stars(edges: DataFrame) -> DataFrame:
             yield from pa.table({"node": nodes, "centre": nodes.take(root)}).to_batches()
 
     hashed = edges.withColumns({"a_hash": F.xxhash64("a"), "b_hash": F.xxhash64("b")})
-    return hashed.mapInArrow(contract, "node string, centre string")
+    return hashed.mapInArrow(to_stars, "node string, centre string")

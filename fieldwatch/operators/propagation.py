@@ -55,7 +55,7 @@ def _boosts(damping: float) -> Iterator[float]:
 
 
 def _step(state: DataFrame, routes: DataFrame, boost: float) -> DataFrame:
-    """The next values. `settled` tells whether the former ones, now `previous`, were good enough."""
+    """The next values. `settled` tells whether the `previous` ones were good enough."""
     base = F.max("base")
     value, previous = (F.max(F.when(F.isnotnull("base"), F.col(c))) for c in ("value", "previous"))
     implied = base + F.coalesce(F.sum(F.col("weight") * F.col("value")), F.lit(0.0))

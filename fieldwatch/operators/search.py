@@ -127,15 +127,16 @@ def _answer(saved: Sequence[Row], raw: DataFrame, target: SearchTarget) -> DataF
     wanted = constant(
         searches, "array<struct<search_id: long, max_results: long, groups: array<array<string>>>>"
     )
-    answered = bind(
-        _terms_of_row(target, [group for search in searches for group in search["groups"]]),
-        lambda terms: F.filter(wanted, lambda search: _completes_a_group(terms, search["groups"])),
-    )
+    terms = _terms_of_row(target, [group for search in searches for group in search["groups"]])
+    answered = F.filter(wanted, lambda search: _completes_a_group(F.col("terms"), search["groups"]))
+    # The sightings of an id mostly have the same terms, so they are put to the searches just once.
     hits = (
         with_id(raw)
-        .select("id", target.time, F.inline(answered))
-        .groupBy("search_id", "max_results", "id")
+        .groupBy("id", terms.alias("terms"))
         .agg(F.max(target.time).alias("sort_time"))
+        .select("id", "sort_time", F.inline(answered))
+        .groupBy("search_id", "max_results", "id")
+        .agg(F.max("sort_time").alias("sort_time"))
     )
     longest = max((search["max_results"] for search in searches), default=0)
     ranked = top_k_per_group(hits, ["search_id"], [F.desc_nulls_last("sort_time"), "id"], longest)

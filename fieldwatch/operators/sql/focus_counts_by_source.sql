@@ -1,6 +1,7 @@
 WITH texts AS (
     SELECT source,
-           lower(concat(title, ' ', body_text, ' ', list_aggregate(tags, 'string_agg', ' '))) AS text
+           lower(concat(title, ' ', body_text, ' ', list_aggregate(tags, 'string_agg', ' ')))
+               AS text
     FROM {{drop_empty_documents}}
 ), flagged AS (
     SELECT source,

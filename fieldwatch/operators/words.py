@@ -1,23 +1,36 @@
-"""The words of documents, as rows."""
+"""The distinct words, or other pieces, in all texts of each document.
+
+Making exploded words distinct would shuffle many times the size of the texts. Most documents have
+just one distinct text, whose words are made distinct in place. Only the words of revised documents
+are shuffled, and they are never gathered, so a document may have any number of differing rows.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwatch.functions.text import spaced, words
-from fieldwatch.operators.documents import identified
+from fieldwatch.functions.text import spaced
+from fieldwatch.sources.scratch import materialize, spread
 
 
 def title_and_body() -> Column:
     return spaced("title", "body_text")
 
 
-def document_words(documents: DataFrame, *carried: str) -> DataFrame:
-    """One row per document and distinct `word` in any of its titles and bodies.
+def variants(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows, each marked `is_revised` if its key has more than one."""
+    distinct = materialize(rows.distinct())
+    revised = distinct.groupBy(*keys).count().where(F.col("count") > 1)
+    marked = spread(distinct).join(materialize(revised), list(keys), "left")
+    return marked.select(*rows.columns, F.isnotnull("count").alias("is_revised"))
+
 
-    The words of a document are never gathered, so it may have any number of differing rows.
-    """
-    word = F.explode(F.array_distinct(words(title_and_body()))).alias("word")
-    return identified(documents).select("doc_id", *carried, word).distinct()
+def once_each(texts: DataFrame, keys: Sequence[str], pieces: Column, name: str) -> DataFrame:
+    """One row per key of the `variants` and distinct element of its `pieces` arrays."""
+    piece = F.explode(F.array_distinct(pieces)).alias(name)
+    of_revised = texts.where("is_revised").select(*keys, piece).distinct()
+    return texts.where(~F.col("is_revised")).select(*keys, piece).unionByName(of_revised)
 
 
 def longest(text: Column) -> Column:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.matching import keywords_in, lists_holding
 from fieldwatch.functions.text import words
 from fieldwatch.functions.values import constant
-from fieldwatch.operators.documents import identified
+from fieldwatch.operators.documents import TEXT_COLUMNS, identified
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.subsets import in_subset, search_text
 from fieldwatch.operators.topics import analysis_text, each_topic, topics_of, with_topic_flags
-from fieldwatch.operators.words import document_words
+from fieldwatch.operators.words import once_each, title_and_body, variants
+from fieldwatch.sources.scratch import materialize
 from fieldwatch.sources.tables import literal_table
 from fieldwatch.vocabulary import AI_KEYWORDS, FOCUS_KEYWORDS, Vocabulary, all_keywords
 
@@ -116,17 +117,17 @@ def _is_in_own_keywords(vocabulary: Vocabulary) -> Column:
 
 def suggestions(documents: DataFrame, vocabulary: Vocabulary, k: int = 20) -> DataFrame:
     """For each topic, the `k` further words most concentrated in the documents that it has."""
-    assigned = (
-        identified(documents)
-        .select("doc_id", each_topic(vocabulary))
+    texts = variants(identified(documents).select("doc_id", "source", *TEXT_COLUMNS), ["doc_id"])
+    assigned = materialize(
+        texts.select("doc_id", each_topic(vocabulary))
         .groupBy("doc_id")
         .agg(F.collect_set("topic").alias("topics"))
     )
     # The null topic counts every document, so it holds the greatest count of each word.
     topics_and_total = F.concat(F.coalesce("topics", F.array()), F.array(F.lit(None)))
+    tagged = texts.join(assigned, "doc_id", "left")
     candidates = (
-        document_words(documents)
-        .join(assigned, "doc_id", "left")
+        once_each(tagged, ["doc_id", "topics"], words(title_and_body()), "word")
         .select(F.explode(topics_and_total).alias("topic"), "word")
         .groupBy("topic", "word")
         .agg(F.count("*").alias("n_topic_docs"))

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from fieldwatch.sources.folders import Folder
 from fieldwatch.sources.responses import ResponseFormat
+from fieldwatch.sources.scratch import materialize
 
 _FILES = "path string, modificationTime timestamp, length long, content binary"
 _STATED_NAME = r"/(-?\d+)_(-?\d+)(?:\.none)?\.\w+\z"
 _NO_BODY = "none"
+_BYTES_PER_TASK = 128 * 1024**2
 
 
 def read_response_files(spark: SparkSession, folder: str, form: ResponseFormat) -> DataFrame:
@@ -28,12 +30,17 @@ def read_response_files(spark: SparkSession, folder: str, form: ResponseFormat)
         .options(pathGlobFilter=f"*.{form.extension}", recursiveFileLookup=True)
         .load(folder)
     )
-    everything = files.unionByName(_empty_files(files, form), allowMissingColumns=True)
+    # Spark reckons megabytes for opening a file, which would make many tiny tasks and outputs.
+    n_tasks = Folder(spark, folder).size_in_bytes() // _BYTES_PER_TASK
+    packed = files.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+    everything = packed.unionByName(_empty_files(packed, form), allowMissingColumns=True)
 
     def stated(group: int) -> Column:
         return F.regexp_extract("path", _STATED_NAME, group).try_cast("long")
 
-    fetched_at = F.coalesce(F.timestamp_micros(stated(2)), "modificationTime", F.current_timestamp())
+    fetched_at = F.coalesce(
+        F.timestamp_micros(stated(2)), "modificationTime", F.current_timestamp()
+    )
     has_body = ~F.col("path").endswith(f".{_NO_BODY}.{form.extension}")
     return everything.select(
         F.coalesce(stated(1), F.xxhash64("path")).alias("payload_id"),
@@ -48,7 +55,7 @@ def _empty_files(files: DataFrame, form: ResponseFormat) -> DataFrame:
     listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     paths = listed.select(F.regexp_replace(unescaped, r"^(\w+):///", "$1:/").alias("path"))
-    return paths.join(files.select("path"), "path", "left_anti")
+    return materialize(paths.join(files.select("path"), "path", "left_anti"))
 
 
 def export_response_files(responses: DataFrame, folder: str, form: ResponseFormat) -> None:

@@ -7,7 +7,7 @@ size and separate columns, so later joins are planned on facts and read only wha
 import tempfile
 import uuid
 from dataclasses import dataclass
-from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from fieldwatch.sources.folders import Folder, OwnFolder
 
+_RUN_FOLDER = f"fieldwatch-{uuid.uuid4().hex}"
+_CREATING = Lock()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,16 +30,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared: str) -> OwnFolder:
-    folder = Folder(spark, shared).claim(f"fieldwatch-{uuid.uuid4().hex}")
-    folder.create_until_exit()
-    return folder
-
-
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new path on shared storage, which lasts until the application ends."""
-    return _session_folder(spark, _shared_folder(spark)).claim(uuid.uuid4().hex)
+    shared = Folder(spark, _shared_folder(spark))
+    with _CREATING:
+        if not (shared / _RUN_FOLDER).exists():
+            shared.claim(_RUN_FOLDER).create_until_exit()
+    return shared.claim(f"{_RUN_FOLDER}/{uuid.uuid4().hex}")
 
 
 @dataclass(frozen=True)
@@ -70,3 +70,12 @@ def scratch_table(frame: DataFrame, **metrics: Column) -> ScratchTable:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, for a result that several later steps read."""
     return scratch_table(frame).rows
+
+
+def spread(written: DataFrame) -> DataFrame:
+    """Deal a materialised table out to all cores if it came out as fewer files than that.
+
+    Spark sizes tasks by their input, which is too few of them for a step that multiplies its rows.
+    """
+    n_cores = written.sparkSession.sparkContext.defaultParallelism
+    return written.repartition(n_cores) if len(written.inputFiles()) < n_cores else written

@@ -8,7 +8,8 @@ WITH fields AS (
            if(json_exists(item, '$.language'), item ->> 'language', '') AS language,
            if(json_exists(item, '$.stargazers_count'), (item ->> 'stargazers_count')::BIGINT, 0)
                AS stargazers_count,
-           if(json_exists(item, '$.forks_count'), (item ->> 'forks_count')::BIGINT, 0) AS forks_count,
+           if(json_exists(item, '$.forks_count'), (item ->> 'forks_count')::BIGINT, 0)
+               AS forks_count,
            if(json_exists(item, '$.open_issues_count'), (item ->> 'open_issues_count')::BIGINT, 0)
                AS open_issues_count,
            if(json_exists(item, '$.created_at'), item ->> 'created_at', '') AS created_at,

@@ -1,17 +1,46 @@
-"""Matching arriving papers with the repositories that their abstracts link to."""
+"""Matching arriving papers with the repositories that their abstracts link to.
 
-from pyspark.sql import DataFrame
+Nothing may be dropped for being late, so a stream-to-stream join could never expire its state.
+What has been seen is kept in a table by period instead, and a batch reads only the periods near
+its own rows. For fresh data those are the last one or two, however long the history is.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldwatch.functions.addresses import WEB_OPENING, pieces
 from fieldwatch.functions.times import day_number
 from fieldwatch.operators.documents import with_id
-from fieldwatch.streaming.repeats import thin_out
-from fieldwatch.streaming.sinks import start_appending
+from fieldwatch.sources.folders import Folder
+from fieldwatch.sources.scratch import scratch_table
+from fieldwatch.streaming.sinks import append_batch, start
 
 MAX_DAYS_APART = 7
-SALTS = 4
+
+_DAYS_PER_PERIOD = 56
+_MATCH = ["paper_id", "repo_id", "url"]
+
+
+def _span(day: Column, length: int) -> Column:
+    return F.floor(day / length).cast("int")
+
+
+def _matches(paper_side: DataFrame, repo_side: DataFrame) -> DataFrame:
+    """Join on the URL and a fortnight, so a mention meets only the sightings of about its time."""
+    day, fortnight = F.col("day"), 2 * MAX_DAYS_APART
+    earliest = _span(day - MAX_DAYS_APART, fortnight)
+    mentions = paper_side.where("is_paper").select(
+        F.col("id").alias("paper_id"),
+        day.alias("paper_day"),
+        "url",
+        F.explode(F.array(earliest, earliest + 1)).alias("fortnight"),
+    )
+    sightings = repo_side.where(~F.col("is_paper")).select(
+        F.col("id").alias("repo_id"), day, "url", _span(day, fortnight).alias("fortnight")
+    )
+    is_close = F.abs(F.col("paper_day") - day) <= MAX_DAYS_APART
+    return mentions.join(sightings, ["url", "fortnight"]).where(is_close).select(*_MATCH)
 
 
 def match_papers_with_code(
@@ -21,43 +50,38 @@ def match_papers_with_code(
     every: str | None = None,
     *,
     url_opening: str = WEB_OPENING,
-    salts: int = SALTS,
 ) -> StreamingQuery:
     """Append each `(paper_id, repo_id, url)` once, when both sides were seen within a week.
 
     Either side may arrive first. `url_opening` is a regular expression for how lower-cased
-    repository URLs begin; other words of an abstract are kept out of the state. The join key has a
-    fortnight and a salt besides the URL, which spreads a much-cited repository over many tasks.
-    `salts` must stay the same for the life of a checkpoint.
+    repository URLs begin; the other words of an abstract are not remembered.
     """
-    day = day_number("ingested_at")
-    mentions = with_id(raw_papers).select(
-        F.col("id").alias("paper_id"),
-        day.alias("paper_day"),
-        F.explode(pieces("abstract", url_opening)).alias("url"),
-    )
-    sightings = (
-        with_id(raw_repos)
-        .where(F.col("html_url") != "")
-        .select(F.col("id").alias("repo_id"), day.alias("repo_day"), F.lower("html_url").alias("url"))
-    )
+    spark = raw_papers.sparkSession
+    memory, table = (Folder(spark, output_dir) / name for name in ("seen", "table"))
 
-    period = 2 * MAX_DAYS_APART
-    earliest = F.floor((F.col("paper_day") - MAX_DAYS_APART) / period)
-    keyed_mentions = thin_out(mentions, mentions.columns).select(
-        "*",
-        F.explode(F.array(earliest, earliest + 1)).alias("fortnight"),
-        F.pmod(F.hash("paper_id"), F.lit(salts)).alias("salt"),
-    )
-    keyed_sightings = thin_out(sightings, sightings.columns).select(
-        "*",
-        F.floor(F.col("repo_day") / period).alias("fortnight"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-    )
-    matches = (
-        keyed_mentions.join(keyed_sightings, ["url", "fortnight", "salt"])
-        .where(F.abs(F.col("paper_day") - F.col("repo_day")) <= MAX_DAYS_APART)
-        .select("paper_id", "repo_id", "url")
-        .dropDuplicates()
-    )
-    return start_appending(matches, output_dir, every)
+    def arrivals(raw: DataFrame, urls: Column, is_paper: bool) -> DataFrame:
+        day = day_number("ingested_at").alias("day")
+        rows = with_id(raw).select(F.lit(is_paper).alias("is_paper"), "id", day, urls.alias("url"))
+        return rows.where(F.col("url") != "")
+
+    def period(shift: int) -> Column:
+        return _span(F.col("day") + shift, _DAYS_PER_PERIOD)
+
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        nearby = [F.collect_set(period(shift)) for shift in (-MAX_DAYS_APART, MAX_DAYS_APART)]
+        new = scratch_table(batch.distinct(), periods=F.array_union(*nearby))
+        # A replayed batch appends its rows again, which changes no match.
+        new.rows.withColumn("period", period(0)).write.parquet(memory.uri, "append", "period")
+        folders = [memory / f"period={number}" for number in new.metrics["periods"]]
+        seen = spark.read.schema(batch.schema).parquet(*[f.uri for f in folders if f.exists()])
+
+        found = _matches(seen, new.rows).unionByName(_matches(new.rows, seen)).distinct()
+        stored = spark.read.schema(f"{found.schema.toDDL()}, batch long").parquet(table.uri)
+        earlier = stored.where(F.col("batch") < batch_id)
+        append_batch(found.join(earlier, _MATCH, "left_anti"), table.uri, batch_id)
+        new.drop()
+
+    table.create()
+    mentions = arrivals(raw_papers, F.explode(pieces("abstract", url_opening)), True)
+    both = mentions.unionByName(arrivals(raw_repos, F.lower("html_url"), False))
+    return start(spark, both.writeStream.foreachBatch(match_batch), output_dir, every)

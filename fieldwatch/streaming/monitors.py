@@ -74,7 +74,8 @@ def star_milestones(spark: SparkSession, output_dir: str) -> MergedTable:
         """More rows can only make a passing earlier, raise its stars or show a time before it."""
         merit = F.struct("reached_at", -F.col("stars"), ~F.col("seen_below"))
         passing = F.min_by(F.struct("reached_at", "stars", "seen_below"), merit).alias("passing")
-        return reports.groupBy("id", "milestone").agg(passing).select("id", "milestone", "passing.*")
+        key = ["id", "milestone"]
+        return reports.groupBy(*key).agg(passing).select(*key, "passing.*")
 
     return MergedTable(spark, output_dir, _MILESTONES, best_informed)
 

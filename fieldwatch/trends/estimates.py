@@ -30,7 +30,7 @@ def active_authors(raw_papers: DataFrame) -> DataFrame:
     Authors are sketched once per month; the longer periods are unions of those sketches.
     """
     month = F.col("month").cast("string")
-    periods = F.array(F.substring_index(month, "-", 2), F.substring_index(month, "-", 1), F.lit("all"))
+    periods = F.array(*[F.substring_index(month, "-", parts) for parts in (2, 1)], F.lit("all"))
     return (
         raw_papers.where(F.col("published_ts").isNotNull())
         .withColumn("month", month_start("published_ts"))
@@ -54,7 +54,7 @@ def star_quantiles(raw_repos: DataFrame) -> DataFrame:
 
 
 def discovery_lag(documents: DataFrame) -> DataFrame:
-    """Percentiles of the seconds from publication to first ingestion, by the month of the latter."""
+    """Percentiles of the seconds from publication to first ingestion, by month of discovery."""
     micros = F.unix_micros(F.min("ingested_at")) - F.unix_micros(F.min("published_at"))
     names = ["p50_seconds", "p90_seconds", "p99_seconds"]
     return (

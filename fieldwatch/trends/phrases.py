@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import word_pairs
 from fieldwatch.functions.times import plus_days, quarter_start
-from fieldwatch.operators.documents import dated
+from fieldwatch.operators.documents import TEXT_COLUMNS, dated
 from fieldwatch.operators.ranking import latest, top_k
+from fieldwatch.operators.words import once_each, variants
+from fieldwatch.sources.scratch import materialize
 
 MIN_RECENT_DOCS = 2
 # Added to a phrase's earlier documents, so that two lucky mentions do not make it lead.
@@ -27,18 +29,22 @@ def _phrases() -> Column:
 def emerging(documents: DataFrame, days: int = 28, k: int = 100) -> DataFrame:
     """The `k` phrases with the most documents in the last `days` days for each earlier one."""
     now, published = latest(documents), F.col("published_at")
+    is_recent = (published > plus_days(now, -days)).alias("is_recent")
+    so_far = dated(documents).where(published <= now).select("doc_id", is_recent, *TEXT_COLUMNS)
+    texts = variants(so_far, ["doc_id", "is_recent"])
+
+    def documents_per_phrase(period: Column, name: str) -> DataFrame:
+        found = once_each(texts.where(period), ["doc_id"], _phrases(), "phrase")
+        return found.groupBy("phrase").agg(F.count("*").alias(name))
+
+    recent = documents_per_phrase(F.col("is_recent"), "n_recent")
+    candidates = materialize(recent.where(F.col("n_recent") >= MIN_RECENT_DOCS))
+    earlier = documents_per_phrase(~F.col("is_recent"), "n_earlier")
+    # While the candidates are few, Spark applies this join before it counts the earlier phrases.
+    earlier = earlier.join(candidates, "phrase", "left_semi")
     scored = (
-        dated(documents)
-        .where(published <= now)
-        .withColumn("is_recent", published > plus_days(now, -days))
-        .select("doc_id", "is_recent", F.explode(_phrases()).alias("phrase"))
-        .distinct()
-        .groupBy("phrase")
-        .agg(
-            F.count_if("is_recent").alias("n_recent"),
-            F.count_if(~F.col("is_recent")).alias("n_earlier"),
-        )
-        .where(F.col("n_recent") >= MIN_RECENT_DOCS)
+        candidates.join(earlier, "phrase", "left")
+        .fillna(0)
         .withColumn("score", F.col("n_recent") / (F.col("n_earlier") + SCORE_DAMPING))
     )
     return top_k(scored, [F.desc("score"), "phrase"], k)

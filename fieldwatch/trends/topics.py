@@ -32,11 +32,14 @@ def weekly_volume(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .agg(F.count_distinct("doc_id").alias("n_docs"))
     )
     totals = counts.where(F.isnull("topic")).drop("topic").withColumnRenamed("n_docs", "n_all")
-    all_weeks = F.sequence(F.min(F.unix_date("week_start")), F.max(F.unix_date("week_start")), F.lit(7))
+    monday = F.unix_date("week_start")
+    all_weeks = F.sequence(F.min(monday), F.max(monday), F.lit(7))
     grid = (
         totals.agg(F.collect_set("source").alias("sources"), all_weeks.alias("days"))
         .withColumn("day", F.explode("days"))
-        .select(F.explode("sources").alias("source"), F.date_from_unix_date("day").alias("week_start"))
+        .select(
+            F.explode("sources").alias("source"), F.date_from_unix_date("day").alias("week_start")
+        )
         .select(every_topic(vocabulary), "*")
     )
     four_weeks = Window.partitionBy("topic", "source").orderBy("week_start").rowsBetween(-3, 0)
@@ -144,7 +147,9 @@ def lead_lag(
         recent_mentions(documents, vocabulary, n_weeks)
         .distinct()
         .groupBy("topic", "week")
-        .agg(F.count_if(source == PAPERS).alias("papers"), F.count_if(source == REPOS).alias("repos"))
+        .agg(
+            F.count_if(source == PAPERS).alias("papers"), F.count_if(source == REPOS).alias("repos")
+        )
     )
     grid = topic_weeks(documents, vocabulary, range(-n_weeks, 0))
     nearby = Window.partitionBy("topic").orderBy("week").rangeBetween(-max_lag, max_lag)

@@ -19,7 +19,7 @@ _WORDS = [
     "𝐀agent", "🚀agent", "agent²", "tool use", "tool  use", "tool\xa0use", "tool", "use", "C++",
     "c++17", "Q*", "1.5-bit", "1x5-bit", "red teaming", "red", "ÉTUDE", "risk.", "a&b", "<b>", "模型",
     f"{_CODE}/Lab/one", f"{_CODE}/lab/two/).", f"({_CODE}/lab/one", f"{_CODE}/lab/dead", "plain",
-    f"{_PAPERS}/1", f"{_PAPERS}/2v10,", f"HTTP://papers.example.org/abs/cs/3v1 end",
+    f"{_PAPERS}/1", f"{_PAPERS}/2v10,", "HTTP://papers.example.org/abs/cs/3v1 end",
 ]
 _BLANKS = ["", " ", "   ", "\t", "\xa0"]
 _TAGS = ["cs.AI", "cs.ai", "cs.LG", "llm", "ai-safety", "tool", "use", "rag", "é", "", None]
@@ -27,7 +27,7 @@ _NAMES = ["Ada", " Ada ", "ADA", "Bo", "Cy", "Safety Lab", "Тену", "\tBo", "
 _NUMBERS = ["1v1", "1v2", "2v9", "2v10", "cs/3v1", "4", "5v1234567890", "abs/6v1", ""]
 _URLS = [f"{_CODE}/lab/One", f"{_CODE}/lab/two", f"{_CODE}/lab/three/", "plain", "", None]
 _DAYS = [0, 1, 2, 7, 8, 14, 62, 84, 85, 90, 120, 175, 176, 244, 258, 265, 272, 279, 293, 299, 300]
-_NUDGES = [timedelta(0)] * 3 + [timedelta(microseconds=-1), timedelta(hours=-3), timedelta(seconds=-1)]
+_NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0, -1e-6, -10_800, -1)]
 
 TERMS = [
     ("safety", "AI safety"), ("safety", "red teaming"), ("agents", "agent"), ("agents", "Agent"),
@@ -66,7 +66,9 @@ class _Draw(Random):
         values = {}
         for name in names:
             instant = self.or_null(self.choice([self.instant()] * 9 + [day(320)]))
-            text = instant.isoformat() if instant else self.choice(["", "n/a", "2025-02-30T08:15:00Z"])
+            text = instant.isoformat() if instant else self.choice(
+                ["", "n/a", "2025-02-30T08:15:00Z"]
+            )
             values |= {name: text, f"{name}_ts": instant}
         return values
 
@@ -80,9 +82,12 @@ class _Draw(Random):
         return self.some(_NAMES, 1) + [f"Author {self.randint(1, 150)}" for _ in self.some([0], 3)]
 
     def raw_paper(self) -> dict:
-        row = paper(self.number(), title=self.text(3), abstract=self.text(12), authors=self.authors())
+        row = paper(
+            self.number(), title=self.text(3), abstract=self.text(12), authors=self.authors()
+        )
         row |= {"categories": self.some(_TAGS, 3), "ingested_at": self.instant()}
-        return row | self.dates("published", "updated") | self.choice([{}] * 9 + [{"id": ""}, {"id": "urn:9"}])
+        row |= self.dates("published", "updated")
+        return row | self.choice([{}] * 9 + [{"id": ""}, {"id": "urn:9"}])
 
     def raw_repo(self) -> dict:
         return repo(
@@ -128,23 +133,34 @@ class _Draw(Random):
 
     def element(self, name: str, text: str | None) -> str:
         plain = f"<{name}>{escape(text or '')}</{name}>"
-        odd = [f"<{name}/>", "", f"<{name} a='b'><![CDATA[{text}]]></{name}>", f"<x:{name}>no</x:{name}>"]
+        odd = [
+            f"<{name}/>",
+            "",
+            f"<{name} a='b'><![CDATA[{text}]]></{name}>",
+            f"<x:{name}>no</x:{name}>",
+        ]
         return self.choice([plain] * 8 + odd + [f"{plain}<{name}>second</{name}>"])
 
     def feed(self) -> str:
         entries = []
         for row in [self.raw_paper() for _ in self.some([0], 6)]:
-            parts = [self.element(name, row[name]) for name in ("id", "title", "published", "updated")]
+            parts = [
+                self.element(name, row[name]) for name in ("id", "title", "published", "updated")
+            ]
             parts.append(self.element("summary", row["abstract"]))
             parts += [f"<author>{self.element('name', name)}</author>" for name in row["authors"]]
-            parts += [f"<category {f'term={quoteattr(c)}' if c else ''}/>" for c in row["categories"]]
+            parts += [
+                f"<category {f'term={quoteattr(c)}' if c else ''}/>" for c in row["categories"]
+            ]
             entries.append("<entry>\n " + "\n ".join(self.sample(parts, len(parts))) + "</entry>")
         return f"<feed xmlns='urn:a' xmlns:x='urn:x'><title>own</title>{''.join(entries)}</feed>\n"
 
     def page(self) -> str:
         items = []
         for row in [self.raw_repo() for _ in self.some([0], 6)]:
-            item = {key: value for key, value in row.items() if not key.endswith(("_ts", "ested_at"))}
+            item = {
+                key: value for key, value in row.items() if not key.endswith(("_ts", "ingested_at"))
+            }
             item |= {
                 "id": int(row["id"]) if row["id"] else None,
                 "name": item.pop("repo_name"),
@@ -154,10 +170,19 @@ class _Draw(Random):
                 "Size.kB": self.choice([1, -2.5, "3", "null", [], {}, None]),
             }
             items += [{k: v for k, v in item.items() if self.random() > 0.1}] * self.randint(1, 2)
-        return json.dumps({"items": items}, indent=self.choice([None, 2]), ensure_ascii=self.random() < 0.5)
+        return json.dumps(
+            {"items": items}, indent=self.choice([None, 2]), ensure_ascii=self.random() < 0.5
+        )
 
     def fetches(self, bodies: list[str]) -> Rows:
-        damaged = [bodies[0][:-9], bodies[1] + "tail", bodies[2] + bodies[2], "", None, "Slow down."]
+        damaged = [
+            bodies[0][:-9],
+            bodies[1] + "tail",
+            bodies[2] + bodies[2],
+            "",
+            None,
+            "Slow down.",
+        ]
         everything = bodies + bodies[:3] + damaged + ["<html><p>Down</p></html>", "{}", "[]"]
         self.shuffle(everything)
         return [

@@ -103,9 +103,7 @@ def assert_same_rows(actual: DataFrame | Rows, expected: DataFrame | Iterable[di
         for side in (actual, expected)
     )
     surplus, missing = list(found - wanted), list(wanted - found)
-    assert not surplus and not missing, (
-        f"{len(surplus)} surplus, such as {surplus[:2]}; {len(missing)} missing, such as {missing[:2]}"
-    )
+    assert not surplus and not missing, f"surplus: {surplus[:2]}; missing: {missing[:2]}"
 
 
 @contextmanager

@@ -8,18 +8,31 @@ from fieldwatch.briefs import queries, similarity, weekly
 from fieldwatch.sources.tables import load
 from fieldwatch.vocabulary import team_vocabulary
 from tests import brute_force
-from tests.support import assert_same_rows, column, day, document, frame, rows_of, run_sql, stored_rows
+from tests.support import (
+    assert_same_rows,
+    column,
+    day,
+    document,
+    frame,
+    rows_of,
+    run_sql,
+    stored_rows,
+)
 
 
 def test_evidence_is_ranked_like_its_sql_and_quoted_verbatim(spark, tables_dir):
     evidence = rows_of(queries.weekly_brief_evidence(spark, tables_dir))
     vocabulary = team_vocabulary(spark, tables_dir)
     origins = brute_force.sets_by_key(
-        ((row["topic"], row["week_start"], row["doc_id"], row["url"]), [brute_force.joined_text(row)])
+        (
+            (row["topic"], row["week_start"], row["doc_id"], row["url"]),
+            [brute_force.joined_text(row)],
+        )
         for row in run_sql(tables_dir, "topic_mentions").to_pylist()
     )
     for row in evidence:
-        quote, texts = row.pop("quote"), origins[row["topic"], row["week_start"], row["doc_id"], row.pop("url")]
+        quote = row.pop("quote")
+        texts = origins[row["topic"], row["week_start"], row["doc_id"], row.pop("url")]
         assert len(quote) <= 300 and any(quote in text for text in texts)
         assert any(brute_force.has_word(quote, keyword) for keyword in vocabulary[row["topic"]])
     assert_same_rows(evidence, run_sql(tables_dir, "brief_citations").to_pylist())
@@ -31,7 +44,9 @@ def test_a_quote_is_the_sentence_with_the_keyword_however_deep_it_lies(spark):
         "x" * 500 + "-agent-" + "y" * 500: "x" * 119 + "-agent-" + "y" * 174,
         "agent": "agent",
     }
-    rows = [document(f"arxiv:{n}", body_text=body, published_at=day(0)) for n, body in enumerate(bodies)]
+    rows = [
+        document(f"arxiv:{n}", body_text=body, published_at=day(0)) for n, body in enumerate(bodies)
+    ]
     cited = weekly.evidence(frame(spark, "research_docs", rows), {"agents": ["agent"]})
     assert column(cited.orderBy("doc_id"), "quote") == list(bodies.values())
 
@@ -84,7 +99,8 @@ def test_related_repos_are_the_best_three_of_all_pairs(spark, tables_dir, large_
     exact = all_similarities(tables_dir)
     documents = load(spark, tables_dir, "research_docs")
     found = defaultdict(dict)
-    for paper_id, repo_id, value in similarity.closest_repos(documents, large_corpus=large_corpus).collect():
+    matches = similarity.closest_repos(documents, large_corpus=large_corpus)
+    for paper_id, repo_id, value in matches.collect():
         assert repo_id not in found[paper_id] and value == pytest.approx(exact[paper_id][repo_id])
         found[paper_id][repo_id] = value
 
@@ -96,9 +112,12 @@ def test_related_repos_are_the_best_three_of_all_pairs(spark, tables_dir, large_
 
 def test_thousands_of_near_copies_on_both_sides_are_not_paired_up(spark):
     def copies(source, text):
-        return [document(f"{source}:{text}{n}", title=f"{source}{n}", body_text=text) for n in range(4000)]
+        return [
+            document(f"{source}:{text}{n}", title=f"{source}{n}", body_text=text)
+            for n in range(4000)
+        ]
 
-    shared = " ".join(f"word{n}" for n in range(40))
+    shared = " ".join(f"word{n}" for n in range(120))
     rows = copies("arxiv", shared) + copies("github", shared) + copies("github", "unrelated")
     matches = similarity.closest_repos(frame(spark, "research_docs", rows))
     assert Counter(Counter(column(matches, "paper_doc_id")).values()) == {3: 4000}

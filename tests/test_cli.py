@@ -41,7 +41,9 @@ def test_maintenance_commands_report_what_they_changed(run, awkward_dir, tmp_pat
     assert run("ingest-all", feeds, pages, tmp_path / "data").count("ok") == 2
     assert "inserted" in run("upsert", tmp_path / "data", tmp_path / "current", tmp_path / "aside")
     run("store-by-month", table_path(awkward_dir, "research_docs"), tmp_path / "monthly")
-    assert "2025-01-01" in run("backfill", tmp_path / "data", tmp_path / "monthly", "2025-01", "2025-03")
+    assert "2025-01-01" in run(
+        "backfill", tmp_path / "data", tmp_path / "monthly", "2025-01", "2025-03"
+    )
 
 
 def test_tables_can_be_searched_and_described(run, awkward_dir):
@@ -56,7 +58,9 @@ def test_a_named_query_can_be_stored(spark, run, awkward_dir, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path / "audit")), expected)
 
 
-def test_a_stream_without_an_interval_takes_what_is_there_and_ends(spark, run, awkward_dir, tmp_path):
+def test_a_stream_without_an_interval_takes_what_is_there_and_ends(
+    spark, run, awkward_dir, tmp_path
+):
     (tmp_path / "inbox").mkdir()
     shutil.copy(table_path(awkward_dir, "repo_pages"), tmp_path / "inbox")
     run("stream-repos", tmp_path / "inbox", tmp_path / "out")

@@ -35,15 +35,24 @@ def bare_dir(tmp_path_factory):
         repo_pages=responses(None),
         raw_papers=[paper("1", authors=["Solo"])],
         raw_repos=[repo("1", topics=["solo"])],
-        research_docs=[document("arxiv:1"), document("github:1", title="agent", published_at=day(0))],
-        doc_reviews=[{"review_id": 1, "doc_id": "arxiv:1", "topic": "agents", "reviewed_at": day(0)}],
+        research_docs=[
+            document("arxiv:1"),
+            document("github:1", title="agent", published_at=day(0)),
+        ],
+        doc_reviews=[
+            {"review_id": 1, "doc_id": "arxiv:1", "topic": "agents", "reviewed_at": day(0)}
+        ],
         topic_terms=[{"term_id": 1, "topic": "agents", "keyword": "agent"}],
         saved_searches=[{"search_id": 1, "source": "arxiv", "search_query": ""}],
     )
 
 
 @pytest.mark.parametrize(
-    "name", [n for n, query in QUERIES.items() if query.__module__.split(".")[1] in ("learning", "networks", "briefs")]
+    "name", [
+        n
+        for n, query in QUERIES.items()
+        if query.__module__.split(".")[1] in ("learning", "networks", "briefs")
+    ]
 )
 def test_models_and_networks_of_a_single_row(spark, bare_dir, name):
     assert len(QUERIES[name](spark, bare_dir).collect()) <= 8

@@ -56,7 +56,9 @@ def test_star_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
         columns = ("updated_at_ts", "ingested_at", "stargazers_count", "language")
         return [(row[name] is not None, row[name]) for name in columns]
 
-    rows = [r for r in stored_rows(folder, "raw_repos") if r["id"] and r["stargazers_count"] is not None]
+    rows = [
+        r for r in stored_rows(folder, "raw_repos") if r["id"] and r["stargazers_count"] is not None
+    ]
     groups = defaultdict(list)
     for row in {row["id"]: row for row in sorted(rows, key=recency)}.values():
         groups[(row["language"] or "",)].append(row["stargazers_count"])

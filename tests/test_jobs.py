@@ -90,7 +90,11 @@ def test_ingestion_can_keep_only_the_hits_of_a_search(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("feeds", "status"), [(["<feed>", "<feed/>"], "failed"), (["<feed/>"], "empty"), (None, "failed")]
+    ("feeds", "status"), [
+        (["<feed>", "<feed/>"], "failed"),
+        (["<feed/>"], "empty"),
+        (None, "failed"),
+    ]
 )
 def test_a_bad_source_keeps_its_table_and_does_not_block_the_other(spark, tmp_path, feeds, status):
     data = DataFolder(str(tmp_path / "data"))
@@ -110,7 +114,9 @@ def test_a_build_reports_counts_before_and_after_cleaning(spark, awkward_dir, tm
     with caplog.at_level(logging.INFO, "fieldwatch"):
         built = publish.build(spark, *raw_paths, str(tmp_path / "documents"))
 
-    audit = sorted(run_sql(awkward_dir, "cleaning_audit").to_pylist(), key=lambda row: row["source"])
+    audit = sorted(
+        run_sql(awkward_dir, "cleaning_audit").to_pylist(), key=lambda row: row["source"]
+    )
     assert built.per_source == {row["source"]: row["n_after"] for row in audit}
     assert f"before cleaning: { {row['source']: row['n_before'] for row in audit} }" in caplog.text
     assert len(built.preview) == 5
@@ -160,7 +166,8 @@ def test_a_refresh_chains_the_single_jobs(spark, tables_dir, tmp_path):
         for source in ("arxiv", "github"):
             ids = Counter(row["doc_id"] for row in rows if row["source"] == source)
             expected.append((stage, source, ids.total(), len(ids)))
-    assert sorted(map(tuple, queries.refresh_corpus(spark, tables_dir).collect())) == sorted(expected)
+    counts = queries.refresh_corpus(spark, tables_dir).collect()
+    assert sorted(map(tuple, counts)) == sorted(expected)
 
 
 def test_a_refresh_resumes_after_a_stop_and_rebuilds_after_new_input(spark, tmp_path, monkeypatch):
@@ -174,7 +181,9 @@ def test_a_refresh_resumes_after_a_stop_and_rebuilds_after_new_input(spark, tmp_
         refresh(spark, paths, data.root)
     finished = data_files(data.root)
 
-    counts = {(row.stage, row.source): row.n_rows for row in refresh(spark, paths, data.root).collect()}
+    counts = {
+        (row.stage, row.source): row.n_rows for row in refresh(spark, paths, data.root).collect()
+    }
     assert data_files(data.root) == sorted(finished + data_files(data.tagged_documents))
     assert (len(counts), counts["tagged", "arxiv"], counts["raw", "github"]) == (10, 1, 0)
 
@@ -208,7 +217,8 @@ def test_a_backfill_empties_and_fills_its_months_and_touches_no_other(spark, tmp
 
     for _ in range(2):
         counts = rows_of(maintain.backfill(rebuilt, table, date(2025, 2, 10), date(2025, 3, 1)))
-        assert sorted((row["source"], row["month_start"].month, row["rebuilt"]) for row in counts) == [
+        months = [(row["source"], row["month_start"].month, row["rebuilt"]) for row in counts]
+        assert sorted(months) == [
             ("arxiv", 1, False),
             ("arxiv", 4, False),
             ("github", 2, True),

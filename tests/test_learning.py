@@ -7,11 +7,28 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldwatch.learning import categories, evolution, forecasts, meanings, queries, relevance, tagging
+from fieldwatch.learning import (
+    categories,
+    evolution,
+    forecasts,
+    meanings,
+    queries,
+    relevance,
+    tagging,
+)
 from fieldwatch.sources.tables import load
 from fieldwatch.vocabulary import team_vocabulary
 from tests import brute_force
-from tests.support import assert_same_rows, column, day, document, frame, paper, run_sql, stored_rows
+from tests.support import (
+    assert_same_rows,
+    column,
+    day,
+    document,
+    frame,
+    paper,
+    run_sql,
+    stored_rows,
+)
 
 
 def cutoff(rows, column_name="ingested_at", days=90):
@@ -23,7 +40,9 @@ def test_topic_scores_rank_later_verdicts_well(spark, sample_dir):
     scores = {(row.doc_id, row.topic): row.score for row in found}
     verdicts = stored_rows(sample_dir, "doc_reviews")
     last_learned = cutoff(verdicts, "reviewed_at")
-    decided = [v for v in verdicts if v["relevant"] is not None and (v["doc_id"], v["topic"]) in scores]
+    decided = [
+        v for v in verdicts if v["relevant"] is not None and (v["doc_id"], v["topic"]) in scores
+    ]
     learned = {(v["doc_id"], v["topic"]) for v in decided if v["reviewed_at"] <= last_learned}
     tested = defaultdict(list)
     for verdict in decided:
@@ -55,7 +74,9 @@ def test_categories_are_predicted_well_and_without_held_out_labels(spark, sample
     last_learned = cutoff(rows)
     seen = [(brute_force.without_version(row["id"]), row) for row in rows if row["id"]]
     early = {name for name, row in seen if row["ingested_at"] <= last_learned}
-    firsts = brute_force.sets_by_key((name, filter(None, row["categories"][:1])) for name, row in seen)
+    firsts = brute_force.sets_by_key(
+        (name, filter(None, row["categories"][:1])) for name, row in seen
+    )
     assert sorted(row[:3] for row in found) == sorted(
         (name, min(codes, default=None), name not in early) for name, codes in firsts.items()
     )
@@ -81,7 +102,9 @@ def test_suggested_tags_beat_the_commonest_ones_without_held_out_tags(spark, sam
     tags, last_learned = brute_force.tags_by_repo(rows), cutoff(rows)
     early = {row["id"] for row in rows if row["id"] and row["ingested_at"] <= last_learned}
     usage = Counter(tag for repo_id in early for tag in tags[repo_id])
-    assert sorted(row[:3] for row in found) == sorted((i, i not in early, len(tags[i])) for i in tags)
+    assert sorted(row[:3] for row in found) == sorted(
+        (i, i not in early, len(tags[i])) for i in tags
+    )
     assert all(len(usage.keys() & row.suggested) == len(row.suggested) == 3 for row in found)
 
     tested = [row for row in found if row.held_out and row.n_tags]
@@ -129,9 +152,12 @@ def test_planted_births_splits_merges_and_fades_are_found(spark):
         for month, subjects in subjects_by_month.items()
         for strand, subject in subjects.items()
     ]
-    planted = spark.createDataFrame(texts * 10, "month_start date, cluster int, words array<string>")
+    planted = spark.createDataFrame(
+        texts * 10, "month_start date, cluster int, words array<string>"
+    )
     events = evolution.follow(planted, 6).where("month(month_start) IN (2, 3)").collect()
-    assert sorted((r.month_start.month, r.theme, r.event, r.previous_themes, r.n_docs) for r in events) == [
+    found = [(r.month_start.month, r.theme, r.event, r.previous_themes, r.n_docs) for r in events]
+    assert sorted(found) == [
         (2, 0, "split", [0], 10),
         (2, 1, "split", [0], 10),
         (2, 2, "continued", [2], 10),
@@ -153,7 +179,9 @@ def test_every_theme_of_a_month_is_accounted_for_in_the_next(spark, tables_dir):
 
     assert len({(month(row), row.theme) for row in events}) == len(events) > 0
     last = max(map(month, events))
-    living = {(month(row), row.theme) for row in events if row.event != "faded" and month(row) < last}
+    living = {
+        (month(row), row.theme) for row in events if row.event != "faded" and month(row) < last
+    }
     assert {(month(row) - 1, theme) for row in events for theme in row.previous_themes} == living
 
 
@@ -167,16 +195,16 @@ def test_a_synonym_is_found_although_it_never_meets_its_keyword(spark):
         "polymer": "resin chain solvent",
     }
     rows = [
-        document(f"arxiv:{term}{n}", title=term, body_text=f"the {context}")
-        for term, context in subjects.items()
-        for n in range(6)
+        document(f"arxiv:{term}{n}", title=term, body_text=f"{context} note{subject}x{n}")
+        for subject, (term, context) in enumerate(subjects.items())
+        for n in range(60)
     ]
     vocabulary = {"coding": ["c++", "compiler"], "agents": ["Tool use"], "dormant": ["abacus"]}
-    found = meanings.nearest_terms(frame(spark, "research_docs", rows), vocabulary, k=4).collect()
-    close = brute_force.sets_by_key((row.keyword, [row.term]) for row in found if row.similarity > 0.3)
-    assert close["c++"] == {"cpp", "linker", "template"}
-    assert close["tool use"] == {"toolcall", "agent", "api", "planner"}
-    assert "abacus" not in close
+    found = meanings.nearest_terms(frame(spark, "research_docs", rows), vocabulary).collect()
+    nearest = {row.keyword: row.term for row in found if row.place == 1}
+    assert (nearest["c++"], nearest["tool use"]) == ("cpp", "toolcall")
+    assert "abacus" not in nearest
+    assert not [row for row in found if row.term in vocabulary[row.topic]]
 
 
 def test_related_terms_find_keywords_that_were_held_out(spark, large_sample_dir):
@@ -192,7 +220,9 @@ def test_related_terms_find_keywords_that_were_held_out(spark, large_sample_dir)
     assert all(terms[word] & others for word, others in held_out.items())
 
 
-def test_volume_forecasts_match_a_four_week_mean_without_seeing_their_weeks(spark, large_sample_dir):
+def test_volume_forecasts_match_a_four_week_mean_without_seeing_their_weeks(
+    spark, large_sample_dir
+):
     mentions = run_sql(large_sample_dir, "topic_mentions").to_pylist()
     volumes = brute_force.sets_by_key(
         ((row["topic"], row["week_start"]), [row["doc_id"]]) for row in mentions if row["source_id"]
@@ -205,14 +235,20 @@ def test_volume_forecasts_match_a_four_week_mean_without_seeing_their_weeks(spar
     def volume(topic, week):
         return len(volumes.get((topic, week), [])) if week < weeks[8] else None
 
-    assert sorted(row[:3] for row in found) == [(t, w, volume(t, w)) for t in sorted(vocabulary) for w in weeks[4:]]
+    assert sorted(row[:3] for row in found) == [
+        (t, w, volume(t, w)) for t in sorted(vocabulary) for w in weeks[4:]
+    ]
     assert all(row.forecast >= 0 for row in found)
     tested = [row for row in found if row.actual is not None]
-    plain = sum(abs(r.actual - np.mean([volume(r.topic, week) for week in weeks[:4]])) for r in tested)
+    plain = sum(
+        abs(r.actual - np.mean([volume(r.topic, week) for week in weeks[:4]])) for r in tested
+    )
     assert sum(abs(row.actual - row.forecast) for row in tested) <= 1.1 * plain
 
     is_early = F.col("published_at") < F.lit(f"{weeks[4]}T00:00:00Z").cast("timestamp")
-    blanked = load(spark, large_sample_dir, "research_docs").withColumn("body_text", F.when(is_early, F.col("body_text")))
+    blanked = load(spark, large_sample_dir, "research_docs").withColumn(
+        "body_text", F.when(is_early, F.col("body_text"))
+    )
     again = forecasts.topic_volume(blanked, vocabulary).where(F.isnotnull("actual")).collect()
     assert {row[:2]: row.forecast for row in again} == {row[:2]: row.forecast for row in tested}
 
@@ -248,5 +284,6 @@ def test_star_forecasts_cover_the_active_repositories_and_ignore_later_stars(spa
 
 def test_star_forecasts_beat_assuming_no_change(spark, sample_dir):
     found = queries.forecast_star_gain(spark, sample_dir)
-    known, actual, forecast = np.log1p(found.select("stars_known", "stars_actual", "stars_forecast").collect()).T
+    stars = found.select("stars_known", "stars_actual", "stars_forecast").collect()
+    known, actual, forecast = np.log1p(stars).T
     assert np.abs(forecast - actual).mean() <= 0.7 * np.abs(known - actual).mean()

@@ -35,7 +35,9 @@ def test_subsets_match_substrings_and_topics_whole_words(spark):
 
 
 def test_null_fields_keep_their_separator(spark):
-    texts = documents(spark, {"body_text": "B"}).select(subsets.search_text(), topics.analysis_text())
+    texts = documents(spark, {"body_text": "B"}).select(
+        subsets.search_text(), topics.analysis_text()
+    )
     assert tuple(texts.first()) == (" b ", " b github")
 
 
@@ -60,7 +62,9 @@ def test_essential_keywords_drop_those_that_contain_another():
 
 def test_topics_may_have_any_name_and_follow_the_order_of_their_terms(spark):
     terms = [(9, "v1.0 `x`", "beta"), (2, "z", "Alpha"), (1, "v1.0 `x`", "gamma")]
-    vocabulary = from_terms(spark.createDataFrame(terms, "term_id long, topic string, keyword string"))
+    vocabulary = from_terms(
+        spark.createDataFrame(terms, "term_id long, topic string, keyword string")
+    )
     [row] = rows_of(topics.tag(documents(spark, {"title": "alpha beta"}), vocabulary))
     assert row["topic_tags"] == ["v1.0 `x`", "z"]
     assert row["is_v1.0 `x`"] and row["is_z"]
@@ -72,7 +76,10 @@ def test_a_large_vocabulary_and_a_long_text_need_one_expression(spark):
     assert stored.select(topics.topics_of(vocabulary)).first()[0] == ["topic249"]
 
 
-fragments = st.lists(st.sampled_from(["a", "b", "A", " ", "-", "_", "+", "\\E", "]", "&", "é", "𝐀", "🚀", "\n"]), max_size=9)
+fragments = st.lists(
+    st.sampled_from(["a", "b", "A", " ", "-", "_", "+", "\\E", "]", "&", "é", "𝐀", "🚀", "\n"]),
+    max_size=9,
+)
 
 
 @settings(max_examples=25, deadline=None, database=None)
@@ -83,7 +90,9 @@ fragments = st.lists(st.sampled_from(["a", "b", "A", " ", "-", "_", "+", "\\E",
 )
 def test_one_scan_finds_what_a_search_per_keyword_finds(spark, keywords, texts, whole_words):
     def occurs(text, keyword):
-        return brute_force.has_word(text, keyword) if whole_words else keyword.lower() in text.lower()
+        return brute_force.has_word(
+            text, keyword
+        ) if whole_words else keyword.lower() in text.lower()
 
     text = F.lower("title")
     found = documents(spark, *[{"title": title} for title in texts]).select(

@@ -68,7 +68,9 @@ def test_a_long_chain_and_a_hub_spread_over_tasks_need_few_passes(spark, monkeyp
     edges = chain.union(hub).select(*[F.col(end).cast("string") for end in "ab"]).repartition(8)
 
     passes, write = [], components.scratch_table
-    monkeypatch.setattr(components, "scratch_table", lambda *a, **k: passes.append(1) or write(*a, **k))
+    monkeypatch.setattr(
+        components, "scratch_table", lambda *a, **k: passes.append(1) or write(*a, **k)
+    )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         labels = rows_of(components.connected_components(edges))
     found = brute_force.sets_by_key((row["component"], [int(row["node"])]) for row in labels)
@@ -88,7 +90,9 @@ def test_companions_count_shared_groups_exactly(spark):
 
 
 def test_a_huge_group_is_one_cohort_and_no_pairs(spark):
-    network = companions(spark.range(100_000).select(F.lit(1).alias("group"), F.col("id").alias("member")))
+    network = companions(
+        spark.range(100_000).select(F.lit(1).alias("group"), F.col("id").alias("member"))
+    )
     assert (network.pairs.count(), network.overlaps.count()) == (0, 1)
 
 
@@ -105,7 +109,9 @@ def test_influence_is_the_exact_pagerank_within_a_thousandth(spark, network_dir)
     assert sorted((row.author, row.n_coauthors) for row in found) == sorted(
         (name, len(others)) for name, others in neighbours.items()
     )
-    assert {row.author: row.influence for row in found} == pytest.approx(dict(zip(index, exact)), rel=1e-3)
+    assert {row.author: row.influence for row in found} == pytest.approx(
+        dict(zip(index, exact)), rel=1e-3
+    )
     assert sum(row.influence for row in found) == pytest.approx(1, abs=1e-9)
 
 
@@ -121,11 +127,17 @@ def test_distances_are_those_of_a_breadth_first_search(spark, network_dir):
     while ring:
         reached |= {name: (hops, core) for name, core in ring.items()}
         offers = [(other, [core]) for name, core in ring.items() for other in neighbours[name]]
-        ring = {n: min(cores) for n, cores in brute_force.sets_by_key(offers).items() if n not in reached}
+        ring = {
+            n: min(cores)
+            for n, cores in brute_force.sets_by_key(offers).items()
+            if n not in reached
+        }
         hops += 1
 
     found = queries.collaboration_distance(spark, network_dir).collect()
-    assert sorted(map(tuple, found)) == sorted((n, *reached.get(n, (None, None))) for n in neighbours)
+    assert sorted(map(tuple, found)) == sorted(
+        (n, *reached.get(n, (None, None))) for n in neighbours
+    )
 
 
 def addresses(row):
@@ -153,7 +165,9 @@ def test_addresses_that_begin_in_many_ways_screen_out_no_word(spark):
 
 
 def tag_sets(tables_dir):
-    return list(filter(None, brute_force.tags_by_repo(stored_rows(tables_dir, "raw_repos")).values()))
+    return list(
+        filter(None, brute_force.tags_by_repo(stored_rows(tables_dir, "raw_repos")).values())
+    )
 
 
 def test_frequent_tag_sets_are_those_of_a_level_wise_search(spark, tables_dir):
@@ -223,4 +237,10 @@ def test_groups_that_no_single_tag_would_leave_are_merged(spark):
     loose = [[f"{area}{n}" for n in range(4)] for area in "abcd"]
     repos = [repo(str(n), topics=tags) for n, tags in enumerate(tight + loose + [["alone"]])]
     found = communities.research_areas(frame(spark, "raw_repos", repos)).collect()
-    assert Counter(row.community for row in found) == {"a0": 4, "b0": 4, "c0": 4, "d0": 4, "alone": 1}
+    assert Counter(row.community for row in found) == {
+        "a0": 4,
+        "b0": 4,
+        "c0": 4,
+        "d0": 4,
+        "alone": 1,
+    }

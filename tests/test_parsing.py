@@ -93,7 +93,9 @@ def test_a_search_response_must_be_well_formed_as_a_whole(spark):
     assert dict(zip(statuses, column(parsed(spark, REPO_PAGES, *statuses), "status"))) == statuses
 
 
-@pytest.mark.parametrize(("form", "table"), [(PAPER_FEEDS, "paper_feeds"), (REPO_PAGES, "repo_pages")])
+@pytest.mark.parametrize(
+    ("form", "table"), [(PAPER_FEEDS, "paper_feeds"), (REPO_PAGES, "repo_pages")]
+)
 def test_a_response_cut_anywhere_has_failed(spark, awkward_dir, form, table):
     reader = brute_force.feed_entries if form is PAPER_FEEDS else brute_force.page_items
     payloads = [row["payload"] for row in stored_rows(awkward_dir, table)]
@@ -118,18 +120,24 @@ def test_entry_fields_have_defaults_and_only_texts_are_stripped(spark):
 
 def test_an_absent_key_gets_a_default_and_a_null_stays_null(spark):
     nulls = dict.fromkeys(["id", "description", "forks_count", "topics"])
-    absent, null = rows_from(spark, REPO_PAGES, json.dumps({"items": [{"owner": {"id": 9}}, nulls]}))
+    absent, null = rows_from(
+        spark, REPO_PAGES, json.dumps({"items": [{"owner": {"id": 9}}, nulls]})
+    )
     assert [absent[key] for key in nulls] == ["", "", 0, []]
     assert [null[key] for key in nulls] == ["", None, None, None]
 
 
-texts = st.text(st.characters(exclude_categories=["Cs", "Cc", "Cn"]) | st.sampled_from("\n\t<&\"'\\"))
+texts = st.text(
+    st.characters(exclude_categories=["Cs", "Cc", "Cn"]) | st.sampled_from("\n\t<&\"'\\")
+)
 
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(texts, min_size=20, max_size=40))
 def test_rendering_and_parsing_gives_the_texts_back(spark, values):
-    entries = [f"<entry><id>{escape(v)}</id><category term={quoteattr(v)}/></entry>" for v in values]
+    entries = [
+        f"<entry><id>{escape(v)}</id><category term={quoteattr(v)}/></entry>" for v in values
+    ]
     papers = rows_from(spark, PAPER_FEEDS, f"<feed>{''.join(entries)}</feed>")
     assert [(row["id"], row["categories"]) for row in papers] == [(v, [v]) for v in values]
 

@@ -174,7 +174,9 @@ def test_replayed_responses_give_the_newest_documents(spark, sample_dir, tmp_pat
 
 def test_each_alert_comes_from_a_matching_row(spark, sample_dir, tmp_path):
     alerts = rows_of(queries.stream_focus_alerts(spark, sample_dir))
-    assert_same_rows([{"doc_id": row["doc_id"]} for row in alerts], alerted_ids(sample_dir, tmp_path))
+    assert_same_rows(
+        [{"doc_id": row["doc_id"]} for row in alerts], alerted_ids(sample_dir, tmp_path)
+    )
     possible = {
         (row["doc_id"], row["source"], row["title"], keyword, row["ingested_at"])
         for keyword in essential(FOCUS_KEYWORDS)

@@ -114,7 +114,8 @@ def test_responses_come_back_verbatim_from_their_files(spark, tmp_path):
 
 def test_files_of_any_name_are_read_from_all_subfolders(spark, tmp_path):
     (tmp_path / "monday").mkdir()
-    for name, body in {"a.xml": "<a/>", "monday/a.xml": "<b/>", "cut.xml": "", "log.txt": "x"}.items():
+    files = {"a.xml": "<a/>", "monday/a.xml": "<b/>", "cut.xml": "", "log.txt": "x"}
+    for name, body in files.items():
         (tmp_path / name).write_text(body)
     found = read_response_files(spark, str(tmp_path), PAPER_FEEDS).collect()
     assert sorted(row.payload for row in found) == ["", "<a/>", "<b/>"]
