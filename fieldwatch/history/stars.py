@@ -42,13 +42,13 @@ def top_gainers(raw_repos: DataFrame, days: int = 28, k: int = 50) -> DataFrame:
     A repository found within those days is measured from its first reading.
     """
     named = F.when(F.col("full_name") != "", F.struct("ingested_at", "full_name"))
+    cutoff = plus_days(latest(raw_repos), -days)
     gains = (
         with_id(raw_repos)
-        .withColumn("cutoff", plus_days(latest(raw_repos), -days))
         .groupBy("id")
         .agg(
             F.max(named)["full_name"].alias("full_name"),
-            F.coalesce(last_reading(F.col("cutoff")), first_reading())["stars"].alias("stars_then"),
+            F.coalesce(last_reading(cutoff), first_reading())["stars"].alias("stars_then"),
             last_reading()["stars"].alias("stars_now"),
         )
         .withColumn("gain", F.col("stars_now") - F.col("stars_then"))

@@ -9,7 +9,7 @@ from fieldwatch.functions.times import days_between, plus_days, week_start
 from fieldwatch.history.stars import first_reading, last_reading, star_sightings
 from fieldwatch.operators.ranking import latest
 from fieldwatch.sources.scratch import materialize, scratch_table
-from fieldwatch.trends.topics import recent_mentions, topic_weeks
+from fieldwatch.trends.topics import recent_series
 from fieldwatch.vocabulary import Vocabulary
 
 _HISTORY_WEEKS = 26
@@ -29,14 +29,9 @@ def topic_volume(documents: DataFrame, vocabulary: Vocabulary, horizon: int = 4)
     Weekly counts are noisy, so the level is the average of a short mean and a smoothed long one,
     and the trend is damped. A forecast sees only the weeks before its origin.
     """
-    n_weeks = _HISTORY_WEEKS + horizon
-    counts = (
-        recent_mentions(documents, vocabulary, n_weeks)
-        .groupBy("topic", "week")
-        .agg(F.count_distinct("doc_id").alias("actual"))
-    )
-    grid = topic_weeks(documents, vocabulary, range(-n_weeks, 0))
-    series = materialize(grid.join(counts, ["topic", "week"], "left").fillna(0))
+    now = latest(documents)
+    weekly = recent_series(documents, vocabulary, now, _HISTORY_WEEKS + horizon)
+    series = materialize(weekly.select("topic", "week", F.col("n_docs").alias("actual")))
 
     age = F.col("origin") - F.col("week")
     weight = F.pow(_FADING, age)
@@ -46,7 +41,7 @@ def topic_volume(documents: DataFrame, vocabulary: Vocabulary, horizon: int = 4)
     forecast = F.col("level") + _TREND_DAMPING * F.col("slope") * weeks_past_level
     return (
         series.withColumn("origin", F.explode(F.lit([-horizon, 0])))
-        .where(age.between(1, _HISTORY_WEEKS))
+        .where(age.between(1, _HISTORY_WEEKS) & now.isNotNull())
         .groupBy("topic", "origin")
         .agg(
             ((short_mean + smoothed) / 2).alias("level"),
@@ -56,7 +51,7 @@ def topic_volume(documents: DataFrame, vocabulary: Vocabulary, horizon: int = 4)
         .join(series, ["topic", "week"], "left")
         .select(
             "topic",
-            F.date_add(week_start(latest(documents)), 7 * F.col("week")).alias("week_start"),
+            F.date_add(week_start(now), 7 * F.col("week")).alias("week_start"),
             "actual",
             F.round(F.greatest(forecast, F.lit(0.0)), 6).alias("forecast"),
         )
@@ -69,17 +64,16 @@ def _star_examples(raw_repos: DataFrame, cutoff: Column, days: int) -> DataFrame
     Each pace is the logarithmic gain by `target_at` if the stars went on as they did since the
     repository's creation, since its first reading, or over the last `days` days.
     """
-    cut, known, target = F.col("cutoff"), F.col("known"), F.col("target")
+    ingested, known, target = F.col("ingested_at"), F.col("known"), F.col("target")
     histories = (
         star_sightings(raw_repos)
-        .withColumn("cutoff", cutoff)
-        .where(F.col("ingested_at") <= plus_days(cut, days))
+        .where(ingested <= plus_days(cutoff, days))
         .groupBy("id")
         .agg(
-            F.min(F.when(F.col("ingested_at") <= cut, F.col("created_at_ts"))).alias("created_at"),
+            F.min(F.when(ingested <= cutoff, F.col("created_at_ts"))).alias("created_at"),
             first_reading().alias("first"),
-            last_reading(plus_days(cut, -days)).alias("earlier"),
-            last_reading(cut).alias("known"),
+            last_reading(plus_days(cutoff, -days)).alias("earlier"),
+            last_reading(cutoff).alias("known"),
             last_reading().alias("target"),
         )
         .where(target["at"] > known["at"])

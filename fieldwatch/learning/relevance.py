@@ -26,13 +26,13 @@ def _features(documents: DataFrame) -> DataFrame:
 
 def _train(features: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The log odds that each feature adds to each topic that has verdicts of both kinds."""
+    tallies = verdicts.groupBy("doc_id", "topic").agg(
+        F.count_if("relevant").alias("pro"), F.count_if(~F.col("relevant")).alias("contra")
+    )
     counts = materialize(
-        features.join(verdicts, "doc_id")
+        features.join(tallies, "doc_id")
         .groupBy("topic", "feature")
-        .agg(
-            (F.count_if("relevant") + 1).alias("pro"),
-            (F.count_if(~F.col("relevant")) + 1).alias("contra"),
-        )
+        .agg((F.sum("pro") + 1).alias("pro"), (F.sum("contra") + 1).alias("contra"))
     )
     balances = (
         counts.groupBy("topic")

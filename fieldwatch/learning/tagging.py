@@ -13,38 +13,48 @@ from fieldwatch.learning.holdout import cutoff
 from fieldwatch.networks.tags import repo_tags
 from fieldwatch.operators.documents import with_id
 from fieldwatch.operators.ranking import in_place_order, top_k_per_group
-from fieldwatch.operators.words import once_each, variants
+from fieldwatch.operators.words import longest
 from fieldwatch.sources.scratch import materialize
 
 _VOTES_PER_FEATURE = 8
 _MIN_EXAMPLES = 2
 # Added to a feature's number of repositories, so that a rare one is not trusted fully.
 _DOUBT = 5
+_MIN_CONFIDENCE = 0.1
 # Votes are raised to this power: one telling word should outweigh many vague ones.
 _SHARPNESS = 3
 
 
-def _features(raw_repos: DataFrame) -> DataFrame:
-    texts = with_id(raw_repos).select("id", "repo_name", "description", "language")
-    name = F.translate("repo_name", "_", " ")
-    language = F.concat(F.lit("language:"), or_empty("language"))
-    found = F.array_append(words(spaced(name, "description")), language)
-    return once_each(variants(texts, ["id"]), ["id"], found, "feature")
+def _described(raw_repos: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each repository's `features`: its language and the words of its fullest description."""
+    text = longest(spaced(F.replace("repo_name", F.lit("_"), F.lit(" ")), "description"))
+    language = F.concat(F.lit("language:"), or_empty(F.max("language")))
+    return (
+        with_id(raw_repos)
+        .groupBy("id")
+        .agg(
+            F.array_union(words(text), F.array(language)).alias("features"),
+            F.min("ingested_at").alias("first_seen"),
+        )
+        .withColumn("held_out", F.col("first_seen") > cutoff(raw_repos))
+        .join(tags.groupBy("id").agg(F.count("*").alias("n_tags")), "id", "left")
+        .fillna({"n_tags": 0})
+    )
 
 
-def _train(features: DataFrame, known_tags: DataFrame) -> DataFrame:
+def _train(examples: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each feature's strongest votes: how often its tagged repositories have each tag."""
-    examples = features.join(known_tags, "id", "left_semi")
-    totals = materialize(examples.groupBy("feature").agg(F.count("*").alias("n_repos")))
-    vote = (F.col("count") / (F.col("n_repos") + _DOUBT)) ** _SHARPNESS
+    each_feature = F.explode("features").alias("feature")
+    totals = examples.select(each_feature).groupBy("feature").agg(F.count("*").alias("n_repos"))
+    confidence = F.col("count") / (F.col("n_repos") + _DOUBT)
     votes = (
-        features.join(known_tags, "id")
+        labelled.select(each_feature, "tag")
         .groupBy("feature", "tag")
         .count()
-        .where(F.col("count") >= _MIN_EXAMPLES)
         .join(totals, "feature")
-        # Decimal sums do not depend on their order, so ties always break the same way.
-        .select("feature", "tag", vote.cast("decimal(13, 12)").alias("vote"))
+        .where((F.col("count") >= _MIN_EXAMPLES) & (confidence >= _MIN_CONFIDENCE))
+        # Sums of whole numbers do not depend on their order, so ties always break the same way.
+        .select("feature", "tag", (confidence**_SHARPNESS * 1e9).cast("long").alias("vote"))
     )
     return top_k_per_group(votes, ["feature"], [F.desc("vote"), "tag"], _VOTES_PER_FEATURE)
 
@@ -55,20 +65,14 @@ def suggest(raw_repos: DataFrame, k: int = 3) -> DataFrame:
     Where its name, description and language suggest too few, the commonest tags fill up.
     """
     tags = materialize(repo_tags(raw_repos))
-    repos = materialize(
-        with_id(raw_repos)
-        .groupBy("id")
-        .agg(F.min("ingested_at").alias("first_seen"))
-        .select("id", (F.col("first_seen") > cutoff(raw_repos)).alias("held_out"))
-        .join(tags.groupBy("id").agg(F.count("*").alias("n_tags")), "id", "left")
-        .fillna({"n_tags": 0})
-    )
-    known_tags = tags.join(repos.where(~F.col("held_out")), "id", "left_semi")
-    commonest = known_tags.groupBy("tag").count().orderBy(F.desc("count"), "tag").take(k)
+    repos = materialize(_described(raw_repos, tags))
+    examples = repos.where(~F.col("held_out") & (F.col("n_tags") > 0))
+    labelled = examples.join(tags, "id")
+    commonest = labelled.groupBy("tag").count().orderBy(F.desc("count"), "tag").take(k)
 
-    features = materialize(_features(raw_repos))
     tally = (
-        features.join(materialize(_train(features, known_tags)), "feature")
+        repos.select("id", F.explode("features").alias("feature"))
+        .join(materialize(_train(examples, labelled)), "feature")
         .groupBy("id", "tag")
         .agg(F.sum("vote").alias("votes"))
     )
@@ -79,4 +83,6 @@ def suggest(raw_repos: DataFrame, k: int = 3) -> DataFrame:
     )
     fillers = constant([row.tag for row in commonest], "array<string>")
     suggested = F.slice(F.array_union(F.coalesce("elected", F.array()), fillers), 1, k)
-    return repos.join(elected, "id", "left").select(*repos.columns, suggested.alias("suggested"))
+    return repos.join(elected, "id", "left").select(
+        "id", "held_out", "n_tags", suggested.alias("suggested")
+    )

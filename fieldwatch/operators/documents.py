@@ -46,10 +46,9 @@ def conform(
     )
     columns = []
     for field in DOCUMENTS:
-        origin = origins.get(field.name, field.name)
-        value = F.lit(None) if origin is None else F.col(origin)
-        columns.append(value.cast(field.dataType).alias(field.name))
-    return keyed.select(*columns)
+        origin = origins.get(field.name, field.name) or "NULL"
+        columns.append(f"CAST({origin} AS {field.dataType.simpleString()}) AS {field.name}")
+    return keyed.selectExpr(*columns)
 
 
 def from_papers(raw_papers: DataFrame) -> DataFrame:

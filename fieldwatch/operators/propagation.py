@@ -1,15 +1,15 @@
 """Letting values flow along the links of an undirected network until they settle."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.sources.scratch import materialize, scratch_table
 
-_STEPS_PER_TABLE = 6
-_MAX_TABLES = 50
+# Below this many links several steps share a job. Above, each step reads a written table, which
+# lets Spark split the links of a hub over several tasks.
+_LARGE_NETWORK = 20_000_000
+_STEPS_PER_SMALL_JOB = 6
+_MAX_STEPS = 300
 
 # If no equation is off by more than this part of its base, no value is off by more than this part.
 _TOLERANCE = 5e-4
@@ -22,51 +22,50 @@ def settle(bases: DataFrame, links: DataFrame, damping: float) -> DataFrame:
 
     `bases` has `(node, base)` and `links` has `(source, target, weight)`. The weights must be
     those of a walk on an undirected network, times `damping`. That allows Chebyshev acceleration,
-    which needs about a third of the steps of plain repetition. Each step is one shuffle.
+    which needs about a third of the steps of plain repetition.
     """
-    # A link from each node to itself carries its state along, so a step reads the state once.
-    loops = bases.select(F.col("node").alias("source"), F.col("node").alias("target"), "base")
-    routes = materialize(links.unionByName(loops, allowMissingColumns=True))
+    nodes = materialize(bases.withColumn("number", F.monotonically_increasing_id()))
+    routes = scratch_table(_routes(nodes, links))
+    n_steps = 1 if routes.n_rows > _LARGE_NETWORK else _STEPS_PER_SMALL_JOB
     guess = F.col("base") / (1 - damping)
-    state = routes.where(F.col("base").isNotNull()).select(
-        "source", guess.alias("value"), guess.alias("previous")
-    )
+    state = nodes.select(F.col("number"), guess, guess, F.lit(1.0))
+    state = state.toDF("source", "value", "previous", "boost")
 
-    boosts, saved = _boosts(damping), None
-    for _ in range(_MAX_TABLES):
-        for boost in islice(boosts, _STEPS_PER_TABLE):
-            state = _step(state, routes, boost)
+    step, saved = _step(damping), None
+    for _ in range(0, _MAX_STEPS, n_steps):
+        for _ in range(n_steps):
+            received = routes.rows.join(state, "source")
+            state = received.groupBy(F.col("target").alias("source")).agg(*step)
         outdated, saved = saved, scratch_table(state, n_unsettled=F.count_if(~F.col("settled")))
         if outdated:
             outdated.drop()
         state = saved.rows
         if not saved.metrics["n_unsettled"]:
-            return state.select(F.col("source").alias("node"), F.col("previous").alias("value"))
+            values = state.select("source", "previous").toDF("number", "value")
+            return nodes.join(values, "number").select("node", "value")
     raise RuntimeError("the values do not settle; are the links those of an undirected network?")
 
 
-def _boosts(damping: float) -> Iterator[float]:
-    """Chebyshev's factors for a spectrum between `-damping` and `damping`."""
-    yield 1.0
-    boost = 2.0
-    while True:
-        boost = 1 / (1 - damping**2 * boost / 4)
-        yield boost
+def _routes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The links between node numbers, and a loop with its `base` that carries each node's state."""
+    for end in ("source", "target"):
+        numbers = nodes.select(F.col("node").alias(end), "number")
+        links = links.join(numbers, end).drop(end).withColumnRenamed("number", end)
+    loops = nodes.select(F.col("number").alias("source"), F.col("number").alias("target"), "base")
+    return links.unionByName(loops, allowMissingColumns=True)
 
 
-def _step(state: DataFrame, routes: DataFrame, boost: float) -> DataFrame:
-    """The next values. `settled` tells whether the `previous` ones were good enough."""
+def _step(damping: float) -> list[Column]:
+    """Aggregates for a node's next state. `settled` tells if its `previous` value was good."""
     base = F.max("base")
-    value, previous = (F.max(F.when(F.isnotnull("base"), F.col(c))) for c in ("value", "previous"))
-    implied = base + F.coalesce(F.sum(F.col("weight") * F.col("value")), F.lit(0.0))
-    allowance = _TOLERANCE * base + _HUB_TOLERANCE * value
-    return (
-        routes.join(state, "source")
-        .groupBy("target")
-        .agg(
-            (previous + boost * (implied - previous)).alias("value"),
-            value.alias("previous"),
-            (F.abs(implied - value) <= allowance).alias("settled"),
-        )
-        .withColumnRenamed("target", "source")
+    value, previous, boost = (
+        F.max(F.when(F.isnotnull("base"), F.col(own))) for own in ("value", "previous", "boost")
     )
+    implied = base + F.coalesce(F.sum(F.col("weight") * F.col("value")), F.lit(0.0))
+    next_boost = 1 / (1 - damping**2 / 4 * F.when(boost == 1, 2).otherwise(boost))
+    return [
+        (previous + boost * (implied - previous)).alias("value"),
+        value.alias("previous"),
+        next_boost.alias("boost"),
+        (F.abs(implied - value) <= _TOLERANCE * base + _HUB_TOLERANCE * value).alias("settled"),
+    ]

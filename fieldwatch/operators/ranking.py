@@ -51,5 +51,6 @@ def in_place_order(column: str) -> Column:
 
 
 def latest(frame: DataFrame, column: str = "ingested_at") -> Column:
-    """The greatest value of a column in the whole table, as a scalar subquery."""
-    return frame.agg(F.max(column)).scalar()
+    """The table's newest instant as a constant, so that filters on it reach the Parquet scan."""
+    micros = frame.agg(F.max(F.unix_micros(column))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))

@@ -1,3 +1,4 @@
+-- With all other characters in brackets, a whole word lies between a closing and an opening one.
 WITH records AS (
     SELECT 'arxiv' AS source, id, published_ts AS row_time, categories,
            list_concat([title, abstract], authors, categories) AS fields
@@ -7,7 +8,8 @@ WITH records AS (
     FROM raw_repos
 ), texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, source, id, row_time, categories,
-           lower(list_aggregate(fields, 'string_agg', ' ')) AS text
+           lower(list_aggregate(fields, 'string_agg', ' ')) AS text,
+           '⟧' || regexp_replace(text, '[^\p{L}\p{N}_]', '⟦\0⟧', 'g') || '⟦' AS marked_text
     FROM records
     WHERE id <> ''
 ), groups AS (
@@ -15,7 +17,7 @@ WITH records AS (
     FROM saved_searches
 ), terms AS (
     SELECT *, lower(regexp_replace(term, '^all:', '')) AS word,
-           '(^|[^\p{L}\p{N}_])' || regexp_escape(word) || '($|[^\p{L}\p{N}_])' AS pattern,
+           '⟧' || regexp_replace(word, '[^\p{L}\p{N}_]', '⟦\0⟧', 'g') || '⟦' AS marked_word,
            count(*) OVER (PARTITION BY search_id, term_group) AS n_terms
     FROM (SELECT *, unnest(regexp_extract_all(term_group, '[^ ]+')) AS term FROM groups)
 ), matches AS (
@@ -23,7 +25,7 @@ WITH records AS (
     FROM texts
     JOIN terms USING (source)
     WHERE CASE WHEN starts_with(term, 'cat:') THEN list_contains(categories, substr(term, 5))
-               WHEN contains(text, word) THEN regexp_matches(text, pattern) END
+               ELSE contains(marked_text, marked_word) END
     GROUP BY search_id, term_group, n_terms, row_no, id, row_time
     HAVING count(*) = n_terms
 ), hits AS (

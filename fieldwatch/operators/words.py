@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import spaced
+from fieldwatch.functions.values import digest
 from fieldwatch.sources.scratch import materialize, spread
 
 
@@ -20,10 +21,10 @@ def title_and_body() -> Column:
 
 def variants(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows, each marked `is_revised` if its key has more than one."""
-    distinct = materialize(rows.distinct())
-    revised = distinct.groupBy(*keys).count().where(F.col("count") > 1)
-    marked = spread(distinct).join(materialize(revised), list(keys), "left")
-    return marked.select(*rows.columns, F.isnotnull("count").alias("is_revised"))
+    has_several = (F.count_distinct(digest(*rows.columns)) > 1).alias("is_revised")
+    revised = materialize(rows.groupBy(*keys).agg(has_several).where("is_revised"))
+    marked = rows.distinct().join(revised, list(keys), "left").fillna({"is_revised": False})
+    return spread(materialize(marked))
 
 
 def once_each(texts: DataFrame, keys: Sequence[str], pieces: Column, name: str) -> DataFrame:

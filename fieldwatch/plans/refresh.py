@@ -18,7 +18,6 @@ from fieldwatch.plans.ingest import ingest
 from fieldwatch.plans.layout import DataFolder
 from fieldwatch.schemas import SOURCES
 from fieldwatch.session import side_by_side
-from fieldwatch.sources.folders import Folder
 from fieldwatch.sources.responses import FORMATS
 from fieldwatch.sources.tables import literal_table, locate, read_table
 from fieldwatch.vocabulary import AI_KEYWORDS, BUILT_IN_TOPICS, FOCUS_KEYWORDS
@@ -62,12 +61,12 @@ def refresh(spark: SparkSession, responses_paths: Mapping[str, str], data_dir: s
 
 
 def _finish(spark: SparkSession, stage: _Stage) -> None:
-    marker = Folder(spark, stage.output) / f"_built_from_{_fingerprint(spark, stage)}"
-    if marker.exists():
+    marker = f"_built_from_{_fingerprint(spark, stage)}"
+    if (locate(spark, stage.output) / marker).exists():
         log.info("%s is up to date", stage.output)
         return
     stage.job()
-    marker.touch()
+    (locate(spark, stage.output) / marker).touch()
 
 
 def _fingerprint(spark: SparkSession, stage: _Stage) -> str:

@@ -1,5 +1,7 @@
 WITH words AS (
-    SELECT *, count(*) OVER (PARTITION BY word) AS n_docs FROM {{document_words}}
+    SELECT word, count(DISTINCT doc_id) AS n_docs, unnest(list(DISTINCT doc_id)) AS doc_id
+    FROM {{document_words}}
+    GROUP BY word
 ), own_words AS (
     SELECT topic, unnest(regexp_extract_all(lower(keyword), '[\p{L}\p{N}_]+')) AS word
     FROM topic_terms

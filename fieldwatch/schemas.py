@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -84,7 +85,7 @@ VERDICTS = _table(
 TOPIC_TERMS = _table(term_id=_NUMBER, topic=_TEXT, keyword=_TEXT)
 
 SAVED_SEARCHES = _table(
-    search_id=_NUMBER, source=_TEXT, search_query=_TEXT, max_results=_NUMBER, question=_TEXT
+    search_id=_NUMBER, source=_TEXT, search_query=_TEXT, max_results=IntegerType(), question=_TEXT
 )
 
 # The tables that named queries look for in a folder, each stored as `<name>.parquet`.

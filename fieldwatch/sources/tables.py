@@ -28,8 +28,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One of the `INPUT_TABLES` of a folder."""
-    return read_table(spark, table_path(tables_dir, name), INPUT_TABLES[name])
+    """One of the `INPUT_TABLES` of a folder, read with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(tables_dir, name))
 
 
 def load_raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -102,7 +102,8 @@ def replace_partitions(
 
 
 def _versions(table: Folder) -> Folder:
-    return table.parent / f"_{table.name}.versions"
+    # Spark skips names that begin with an underscore, unless they look like a partition.
+    return table.parent / f"_{table.name.replace('=', '-')}.versions"
 
 
 def _version_name(kind: str) -> str:

@@ -16,8 +16,9 @@ def file_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that are in a folder or arrive there later."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def replay(spark: SparkSession, tables_dir: str, name: str, n_batches: int = 3) -> DataFrame:

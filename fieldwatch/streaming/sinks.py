@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from fieldwatch.session import default_settings
 from fieldwatch.sources.folders import Folder, OwnFolder
+from fieldwatch.sources.tables import replace_table
 
 SMALL_TABLE_BYTES = 256 * 1024**2
 
@@ -41,9 +42,17 @@ def start_appending(rows: DataFrame, output_dir: str, every: str | None) -> Stre
     return start(rows.sparkSession, writer, output_dir, every)
 
 
+def _write_part(rows: DataFrame, part: Folder) -> None:
+    """Write one batch's folder. If it is there already, the batch is being replayed."""
+    if part.exists():
+        replace_table(rows, part.uri)
+    else:
+        rows.write.parquet(part.uri)
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a batch to a table as a folder of its own, which a replay writes over."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """Add a batch to a table as a folder of its own, which a replay replaces."""
+    _write_part(rows, Folder(rows.sparkSession, path) / f"batch={batch_id}")
 
 
 def read_appended(spark: SparkSession, output_dir: str, name: str = "table") -> DataFrame:
@@ -92,7 +101,7 @@ class MergedTable:
         target = self._folder / name
         if not target.exists():
             self._written.append(self._folder.claim(name))
-        self._merge(batch).write.mode("overwrite").parquet(target.uri)
+        _write_part(self._merge(batch), target)
 
     def _live_parts(self, before: str | None = None) -> list[Folder]:
         """The last complete snapshot and the changes after it."""

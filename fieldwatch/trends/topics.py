@@ -1,9 +1,9 @@
 """The volume of topics and keywords from week to week."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwatch.functions.times import plus_days, week_start
+from fieldwatch.functions.times import day_number, midnight, plus_days, week_start
 from fieldwatch.operators.documents import dated
 from fieldwatch.operators.ranking import latest
 from fieldwatch.operators.topics import (
@@ -115,24 +115,30 @@ def bursts(
     )
 
 
-def recent_mentions(documents: DataFrame, vocabulary: Vocabulary, n_weeks: int) -> DataFrame:
-    """The topics of the rows published in the last `n_weeks` complete weeks.
+def recent_series(
+    documents: DataFrame, vocabulary: Vocabulary, now: Column, n_weeks: int
+) -> DataFrame:
+    """Each topic's new `papers`, `repos` and all `n_docs` in the weeks before that of `now`.
 
-    `week` counts from the week of the newest ingestion, so it runs from `-n_weeks` to -1.
+    `week` runs from `-n_weeks` to -1 without gaps.
     """
-    days = F.datediff(week_start("published_at"), week_start(latest(documents)))
-    return (
+    monday, published = midnight(F.unix_date(week_start(now))), F.col("published_at")
+    week = F.floor((day_number(published) - day_number(monday)) / 7).cast("int").alias("week")
+    counts = (
         dated(documents)
-        .withColumn("week", (days / 7).cast("int"))
-        .where(F.col("week").between(-n_weeks, -1))
-        .select(each_topic(vocabulary), "week", "source", "doc_id")
+        .where((published >= plus_days(monday, -7 * n_weeks)) & (published < monday))
+        .select(each_topic(vocabulary), week, "source", "doc_id")
+        .distinct()
+        .groupBy("topic", "week")
+        .agg(
+            F.count_if(F.col("source") == PAPERS).alias("papers"),
+            F.count_if(F.col("source") == REPOS).alias("repos"),
+            F.count("*").alias("n_docs"),
+        )
     )
-
-
-def topic_weeks(documents: DataFrame, vocabulary: Vocabulary, weeks: range) -> DataFrame:
-    """One row for each `topic` and each `week` number of a range."""
-    numbers = documents.sparkSession.range(weeks.start, weeks.stop, numPartitions=1)
-    return numbers.select(every_topic(vocabulary), F.col("id").cast("int").alias("week"))
+    numbers = documents.sparkSession.range(-n_weeks, 0, numPartitions=1)
+    grid = numbers.select(every_topic(vocabulary), F.col("id").cast("int").alias("week"))
+    return grid.join(counts, ["topic", "week"], "left").fillna(0)
 
 
 def lead_lag(
@@ -142,21 +148,10 @@ def lead_lag(
 
     A peak at a positive lag means that papers lead. A constant series has no correlation.
     """
-    source = F.col("source")
-    counts = (
-        recent_mentions(documents, vocabulary, n_weeks)
-        .distinct()
-        .groupBy("topic", "week")
-        .agg(
-            F.count_if(source == PAPERS).alias("papers"), F.count_if(source == REPOS).alias("repos")
-        )
-    )
-    grid = topic_weeks(documents, vocabulary, range(-n_weeks, 0))
     nearby = Window.partitionBy("topic").orderBy("week").rangeBetween(-max_lag, max_lag)
     later = F.struct(F.col("week").alias("repo_week"), "repos")
     paired = (
-        grid.join(counts, ["topic", "week"], "left")
-        .fillna(0)
+        recent_series(documents, vocabulary, latest(documents), n_weeks)
         .withColumn("nearby", F.collect_list(later).over(nearby))
         .select("topic", "week", "papers", F.inline("nearby"))
     )

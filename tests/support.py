@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -75,12 +76,17 @@ def column(result: DataFrame, name: str) -> list:
     return [row[name] for row in rows_of(result.select(name))]
 
 
+@cache
 def run_sql(tables_dir: str, name: str) -> pa.Table:
+    return run_statement(tables_dir, equivalent_sql(name))
+
+
+def run_statement(tables_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {table} AS FROM '{tables_dir}/{table}.parquet'")
-        return pa.table(connection.sql(equivalent_sql(name)))
+        return pa.table(connection.sql(statement))
 
 
 def _comparable(value: object) -> object:

@@ -221,7 +221,7 @@ def test_a_large_merged_table_is_not_rewritten_for_small_batches(spark, tmp_path
         return spark.range(n_ids).withColumn("n", F.lit(1))
 
     def parts():
-        return [path.suffix for path in sorted((tmp_path / "table").iterdir())]
+        return [path.suffix for path in sorted((tmp_path / "table").glob("0*"))]
 
     table = MergedTable(spark, str(tmp_path), "id long, n long", add_up, small_bytes=0)
     assert table.read().count() == 0
