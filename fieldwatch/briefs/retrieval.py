@@ -1,38 +1,61 @@
 """Ranking documents for questions in plain words, by BM25."""
 
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwatch.functions.matching import lists_holding
 from fieldwatch.functions.text import words
 from fieldwatch.functions.values import constant
 from fieldwatch.operators.documents import identified
 from fieldwatch.operators.ranking import greatest_row, top_k_per_group
 from fieldwatch.operators.words import title_and_body
-from fieldwatch.sources.scratch import scratch_table, spread
+from fieldwatch.sources.scratch import ScratchTable, scratch_table
 from fieldwatch.sources.tables import collect_settings
 
 # BM25's k1 and b: how fast repeats of a word stop counting, and how much length is held against.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
-# Scores are compared at this precision, so that the order of a sum cannot change a ranking.
-_DECIMALS = 6
+# Scores are compared in millionths, so that the order of a sum cannot change a ranking.
+_PRECISION = 1e-6
+
+# The words of a question that occur in some document, each with its rarity.
+Question = Mapping[str, float]
 
 
 def best_documents(searches: DataFrame, documents: DataFrame, k: int = 10) -> DataFrame:
     """The `k` most relevant documents for each saved question, each in its last ingested text.
 
-    One pass reduces every document to its length and the question words in it. Each document is
-    then scored for all questions within its row, and only a task's best `k` are shuffled.
+    Nearly every document shares a word like "in" with every question. So the documents with a
+    question's rarest word are scored first, which sets a score to beat. Then only those are scored
+    that have a word without which this score is out of reach.
     """
-    word = F.explode(F.array_distinct(words("question"))).alias("word")
-    asked = collect_settings(searches.select("search_id", word))
-    sought = sorted({row.word for row in asked})
+    each_word = F.explode(F.array_distinct(words("question"))).alias("word")
+    asked = collect_settings(searches.select(F.col("search_id").cast("string"), each_word))
+    corpus = _reduced_corpus(documents, {row.word for row in asked})
+
+    rarities = _rarities(corpus)
+    questions: dict[str, dict[str, float]] = defaultdict(dict)
+    for search_id, word in asked:
+        if word in rarities:
+            questions[search_id][word] = rarities[word]
+
+    rarest = {search_id: [max(own, key=own.get)] for search_id, own in questions.items()}
+    last_places = _ranking(corpus, questions, rarest, k).where(F.col("place") == k)
+    to_beat = dict(last_places.select("search_id", "score").collect())
+    decisive = {key: _decisive_words(own, to_beat.get(key, 0.0)) for key, own in questions.items()}
+    ranking = _ranking(corpus, questions, decisive, k)
+    return ranking.withColumn("search_id", F.col("search_id").cast("long"))
+
 
+def _reduced_corpus(documents: DataFrame, sought: set[str]) -> ScratchTable:
+    """Each document's `length` in words, and as `hits` every occurrence of a sought word."""
     texts = identified(documents).select("doc_id", "ingested_at", title_and_body().alias("text"))
-    corpus = scratch_table(
+    return scratch_table(
         greatest_row(texts, ["doc_id"], ["ingested_at"])
         .withColumn("words", words("text"))
         .select(
@@ -43,34 +66,38 @@ def best_documents(searches: DataFrame, documents: DataFrame, k: int = 10) -> Da
         mean_length=F.avg("length"),
     )
 
+
+def _rarities(corpus: ScratchTable) -> dict[str, float]:
     n_with_word = F.count("*")
-    postings = corpus.rows.select(F.explode(F.array_distinct("hits")).alias("word"))
     rarity = F.log1p((corpus.n_rows - n_with_word + 0.5) / (n_with_word + 0.5))
-    rarities = dict(postings.groupBy("word").agg(rarity).collect())
-    questions: dict[int, dict[str, float]] = defaultdict(dict)
-    for search_id, asked_word in asked:
-        if asked_word in rarities:
-            questions[search_id][asked_word] = rarities[asked_word]
-
-    def with_presence(hit: Column) -> Column:
-        n = F.size("hits") - F.size(F.array_remove("hits", hit))
-        relative_length = F.col("length") / F.lit(corpus.metrics["mean_length"])
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
-        return F.struct(hit.alias("word"), ((SATURATION + 1) / (1 + damping / n)).alias("presence"))
-
-    def add_gain(score: Column, hit: Column) -> Column:
-        return score + F.coalesce(F.col("rarities")[hit["word"]] * hit["presence"], F.lit(0.0))
-
-    each_question = F.explode(constant(questions, "map<string, map<string, double>>"))
-    scores = (
-        spread(corpus.rows)
-        .withColumn("found", F.transform(F.array_distinct("hits"), with_presence))
-        .select("doc_id", "found", each_question.alias("search_id", "rarities"))
-        .select(
-            F.col("search_id").cast("long"),
-            "doc_id",
-            F.nullifzero(F.aggregate("found", F.lit(0.0), add_gain)).alias("score"),
-        )
-    )
-    order = [F.rint(F.col("score") * 10**_DECIMALS).desc_nulls_last(), "doc_id"]
-    return top_k_per_group(scores, ["search_id"], order, k).where(F.isnotnull("score"))
+    postings = corpus.rows.select(F.explode(F.array_distinct("hits")).alias("word"))
+    return dict(postings.groupBy("word").agg(rarity).collect())
+
+
+def _decisive_words(question: Question, to_beat: float) -> list[str]:
+    """All words but the commonest ones, which together could not add up to the score to beat."""
+    commonest_first = sorted(question, key=question.get)
+    ceilings = accumulate((SATURATION + 1) * question[word] for word in commonest_first)
+    return [word for word, most in zip(commonest_first, ceilings) if most >= to_beat - _PRECISION]
+
+
+def _ranking(
+    corpus: ScratchTable,
+    questions: Mapping[str, Question],
+    admitting: Mapping[str, Sequence[str]],
+    k: int,
+) -> DataFrame:
+    """Each question's best `k` among the documents with one of its `admitting` words."""
+    relative_length = F.col("length") / F.lit(corpus.metrics["mean_length"])
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+
+    def add_gain(score: Column, word: Column) -> Column:
+        n = F.size("hits") - F.size(F.array_remove("hits", word["key"]))
+        return score + word["value"] * (SATURATION + 1) * (1 - damping / (n + damping))
+
+    question = constant(questions, "map<string, map<string, double>>")[F.col("search_id")]
+    score = F.aggregate(F.map_entries(question), F.lit(0.0), add_gain).alias("score")
+    admitted = F.explode(lists_holding(F.array_distinct("hits"), admitting))
+    scores = corpus.rows.withColumn("search_id", admitted).select("search_id", "doc_id", score)
+    order = [F.rint(F.col("score") / _PRECISION).desc(), "doc_id"]
+    return top_k_per_group(scores, ["search_id"], order, k)

@@ -25,7 +25,7 @@ _STRICTER_BARS = (0.6, 0.35, 0.22)
 # Papers are banded by these quantiles of their norm.
 _BAND_QUANTILES = (0.0, 0.005, 0.02, 0.06, 0.15, 0.3, 0.5, 0.75)
 _SIGNATURE_LONGS = 8
-_PROBED_WORDS = 10
+_PROBED_WORDS = 12
 # Bounds are loosened by this factor, so that floating-point error cannot lose a pair.
 _SLACK = 1 - 1e-9
 
@@ -38,32 +38,33 @@ def closest_repos(
 ) -> DataFrame:
     """Each paper's `k` most similar repositories with a similarity of at least `min_similarity`.
 
-    Documents with the same usable words differ only in their norm. Of such repositories only the
-    `k` shortest can win, and such papers all rank repositories alike, so copies cost nothing.
+    Documents with the same `wording` differ only in their norm. Of such repositories only the `k`
+    shortest can win, and such papers all rank repositories alike, so copies cost nothing.
     """
     is_paper = F.col("source") == PAPERS
     n_documents = identified(documents).select("doc_id").distinct().count()
     vectors = materialize(_vectors(documents, n_documents))
-    shortest = scratch_table(
-        top_k_per_group(vectors, ["wording", "source"], ["norm", "doc_id"], k),
+    shortest = top_k_per_group(vectors, ["wording", "source"], ["norm", "doc_id"], k)
+    searched = scratch_table(
+        shortest.withColumn("number", F.monotonically_increasing_id()),
         bands=F.percentile_approx(F.when(is_paper, F.col("norm")), _BAND_QUANTILES),
     )
-    papers = shortest.rows.where(is_paper & (F.col("place") == 1))
-    repos = shortest.rows.where(F.col("source") == REPOS)
-    bands = constant(sorted(set(shortest.metrics["bands"] or [])), "array<double>")
+    papers = searched.rows.where(is_paper & (F.col("place") == 1))
+    repos = searched.rows.where(F.col("source") == REPOS)
+    bands = constant(sorted(set(searched.metrics["bands"] or [])), "array<double>")
 
-    def search(bar: float) -> DataFrame:
-        candidates = materialize(_candidates(papers, repos, bands, bar * _SLACK))
-        scored = _scored(spread(candidates), papers, repos, bar)
+    def search(among: DataFrame, bar: float) -> DataFrame:
+        candidates = materialize(_candidates(spread(among), repos, bands, bar * _SLACK))
+        scored = _scored(spread(candidates), among, repos, bar)
         return top_k_per_group(scored, ["wording"], [F.desc("projection"), "repo_doc_id"], k)
 
     found = []
+    n_matches = F.count("*").over(Window.partitionBy("wording"))
     for bar in _STRICTER_BARS if n_documents >= large_corpus else ():
-        n_matches = F.count("*").over(Window.partitionBy("wording"))
-        settled = search(bar).withColumn("n", n_matches).where(F.col("n") == k).drop("n")
+        settled = search(papers, bar).withColumn("n", n_matches).where(F.col("n") == k).drop("n")
         found.append(materialize(settled))
-        papers = papers.join(found[-1], "wording", "left_anti")
-    found.append(materialize(search(min_similarity)))
+        papers = materialize(papers.join(found[-1], "wording", "left_anti"))
+    found.append(materialize(search(papers, min_similarity)))
 
     similarity = (F.col("projection") / F.col("norm")).alias("similarity")
     return (
@@ -74,8 +75,31 @@ def closest_repos(
     )
 
 
-def _bit(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(64 * _SIGNATURE_LONGS))
+def _vectors(documents: DataFrame, n_documents: int) -> DataFrame:
+    """Each document's norm, and as `terms` the mass and number of its words in both sources."""
+    source = F.col("source")
+    texts = identified(documents).select("source", "doc_id", title_and_body().alias("text"))
+    postings = once_each(variants(texts, ["doc_id"]), ["source", "doc_id"], words("text"), "word")
+    mass = F.log(n_documents / F.count("*")) ** 2
+    usable = F.bool_or(source == PAPERS) & F.bool_or(source == REPOS) & (mass > 0)
+    lexicon = materialize(
+        postings.groupBy("word")
+        .agg(mass.alias("mass"), usable.alias("usable"))
+        .withColumn("term", F.monotonically_increasing_id())
+    )
+    terms = F.collect_list(F.when(F.col("usable"), F.struct("mass", "term")))
+    return (
+        postings.join(lexicon, "word")
+        # Gathering lists sorts by the key, and ids that all begin alike sort slowly.
+        .groupBy(F.xxhash64("doc_id").alias("hash"), "doc_id", "source")
+        .agg(F.sqrt(F.sum("mass")).alias("norm"), F.sort_array(terms).alias("terms"))
+        .where(F.size("terms") > 0)
+        .select("doc_id", "source", "norm", "terms", digest("terms.term").alias("wording"))
+    )
+
+
+def _bit(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(64 * _SIGNATURE_LONGS))
 
 
 def _signature(bits: Column) -> Column:
@@ -91,92 +115,67 @@ def _signature(bits: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(_SIGNATURE_LONGS - 1)), long_at)
 
 
-def _vectors(documents: DataFrame, n_documents: int) -> DataFrame:
-    """Each document's norm, and its `terms` that both sources use, lightest first."""
-    source = F.col("source")
-    texts = identified(documents).select("source", "doc_id", title_and_body().alias("text"))
-    postings = once_each(variants(texts, ["doc_id"]), ["source", "doc_id"], words("text"), "word")
-    mass = F.log(n_documents / F.count("*")) ** 2
-    in_both = F.bool_or(source == PAPERS) & F.bool_or(source == REPOS)
-    lexicon = postings.groupBy("word").agg(
-        mass.alias("mass"), (in_both & (mass > 0)).alias("usable")
-    )
-    return (
-        postings.join(materialize(lexicon), "word")
-        .withColumn("term", F.when(F.col("usable"), F.struct("mass", "word")))
-        # Gathering lists sorts by the key, and ids that all begin alike sort slowly.
-        .groupBy(F.xxhash64("doc_id").alias("hash"), "doc_id", "source")
-        .agg(
-            F.sqrt(F.sum("mass")).alias("norm"),
-            F.sort_array(F.collect_list("term")).alias("terms"),
-        )
-        .where(F.size("terms") > 0)
-        .withColumn("wording", digest("terms.word"))
-    )
-
-
 def _candidates(papers: DataFrame, repos: DataFrame, bands: Column, bar: float) -> DataFrame:
-    """The pairs that could reach the bar, each found at the heaviest word that it shares.
+    """The pairs that could reach the bar, each found at the heaviest term that it shares.
 
-    From that word on, a pair can share no more than the mass `left` in either document. So a
-    repository's word only meets the bands of papers short enough for that to suffice. The join
-    then takes off the mass of its next words that the paper's signature shows to be absent.
+    From that term on, a pair can share no more than the mass `left` in either document. So a
+    repository's term only meets the bands of papers short enough for that to suffice. The join
+    then takes off the mass of its next terms that the paper's signature shows to be absent.
     """
-    lightest_first = Window.partitionBy("hash", "doc_id").orderBy("mass", "word")
-    probes = range(1, _PROBED_WORDS + 1)
+    lightest_first = Window.partitionBy("number").orderBy("mass", "term")
 
     def postings(vectors: DataFrame, *carried: str, **extras: Column) -> DataFrame:
         return (
-            vectors.select("hash", "doc_id", "norm", *carried, F.inline("terms"))
+            vectors.select("number", "norm", *carried, F.inline("terms"))
             .withColumns({"left": F.sum("mass").over(lightest_first), **extras})
             .where(F.col("left") >= (bar * F.col("norm")) ** 2)
         )
 
+    def of_next_terms(value: Column) -> Column:
+        return F.array(*[F.lag(value, n + 1, 0).over(lightest_first) for n in range(_PROBED_WORDS)])
+
     def bands_up_to(norm: Column) -> Column:
         return F.filter(bands, lambda least_norm: least_norm <= norm)
 
-    signature = bind(F.transform("terms.word", _bit), _signature)
-    band = F.array_max(bands_up_to(F.col("norm")))
-    banded = papers.withColumns({"band": band, "signature": signature})
-    paper_words = postings(banded, "band", "signature")
-    own_bit = _bit(F.col("word"))
-    repo_words = postings(
-        repos,
-        bits=F.array(*[F.lag(own_bit, back, 0).over(lightest_first) for back in probes]),
-        masses=F.array(*[F.lag("mass", back, 0.0).over(lightest_first) for back in probes]),
-    ).withColumn("band", F.explode(bands_up_to(F.col("left") / (bar * F.col("norm")))))
-
     def absent_mass(probe: int) -> Column:
-        bit = F.col("bits")[probe - 1]
+        bit = F.col("bits")[probe]
         is_present = F.getbit(F.col("signature")[F.shiftright(bit, 6)], bit.bitwiseAND(63))
-        return F.col("masses")[probe - 1] * (1 - is_present)
+        return F.col("masses")[probe] * (1 - is_present)
+
+    marks = {
+        "band": F.array_max(bands_up_to(F.col("norm"))),
+        "signature": bind(F.transform("terms.term", _bit), _signature),
+    }
+    paper_terms = postings(papers.withColumns(marks), *marks)
+    repo_terms = postings(
+        repos, bits=of_next_terms(_bit(F.col("term"))), masses=of_next_terms(F.col("mass"))
+    ).withColumn("band", F.explode(bands_up_to(F.col("left") / (bar * F.col("norm")))))
 
     needed = bar * F.col("paper.norm") * F.col("repo.norm")
     return (
-        paper_words.alias("paper")
-        .join(repo_words.alias("repo"), ["word", "band"])
+        paper_terms.alias("paper")
+        # Both sides are far larger than the tables they are exploded from, so neither is broadcast.
+        .join(repo_terms.alias("repo").hint("merge"), ["term", "band"])
         .where(F.least("paper.left", "repo.left") >= needed)
-        .where(F.col("repo.left") - sum(map(absent_mass, probes)) >= needed)
-        .select(F.col("paper.doc_id").alias("doc_id"), F.col("repo.doc_id").alias("repo_doc_id"))
+        .where(F.col("repo.left") - sum(map(absent_mass, range(_PROBED_WORDS))) >= needed)
+        .select(F.col("paper.number").alias("paper"), F.col("repo.number").alias("repo"))
         .distinct()
     )
 
 
 def _scored(candidates: DataFrame, papers: DataFrame, repos: DataFrame, bar: float) -> DataFrame:
     """The candidates that do reach the bar. `projection` is the cosine times the paper's norm."""
-
-    def add_mass(total: Column, word: Column) -> Column:
-        return total + F.element_at("masses", F.array_position("repo_words", word).cast("int"))
-
-    shared_mass = F.aggregate(F.array_intersect("words", "repo_words"), F.lit(0.0), add_mass)
-    repo_sides = repos.select("doc_id", "norm", "terms.word", "terms.mass").toDF(
-        "repo_doc_id", "repo_norm", "repo_words", "masses"
-    )
-    paper_sides = papers.select("doc_id", "wording", "norm", F.col("terms.word").alias("words"))
+    repo_sides = repos.select("number", "doc_id", "norm", "terms.term", "terms.mass")
+    paper_sides = papers.select("number", "wording", "norm", "terms.term")
+    mass = F.element_at("masses", F.array_position("repo_terms", F.col("shared")).cast("int"))
     return (
-        candidates.join(repo_sides, "repo_doc_id")
-        .join(paper_sides, "doc_id")
-        .withColumn("projection", shared_mass / F.col("repo_norm"))
-        .where(F.col("projection") / F.col("norm") >= bar)
+        candidates.join(
+            repo_sides.toDF("repo", "repo_doc_id", "repo_norm", "repo_terms", "masses"), "repo"
+        )
+        .join(paper_sides.toDF("paper", "wording", "paper_norm", "paper_terms"), "paper")
+        .withColumn("shared", F.explode(F.array_intersect("paper_terms", "repo_terms")))
+        .groupBy("paper", "wording", "paper_norm", "repo_doc_id")
+        .agg(F.sum(mass / F.col("repo_norm")).alias("projection"))
+        .where(F.col("projection") / F.col("paper_norm") >= bar)
         .select("wording", "repo_doc_id", "projection")
     )

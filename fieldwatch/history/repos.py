@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.times import day_number
 from fieldwatch.operators.documents import with_id
 from fieldwatch.operators.ranking import greatest_row
+from fieldwatch.sources.scratch import materialize
 
 # What makes one sighting newer than another. Stale states are served too, so arrival comes second.
 RECENCY = ("updated_at_ts", "ingested_at")
@@ -37,7 +38,7 @@ def profile_periods(raw_repos: DataFrame) -> DataFrame:
     """
     within_day = Window.partitionBy("id", "day").orderBy("valid_from")
     previous = F.lag("profile").over(within_day)
-    steps = (
+    steps = materialize(
         with_id(raw_repos)
         .where(F.col("updated_at_ts").isNotNull())
         .groupBy("id", F.col("updated_at_ts").alias("valid_from"))

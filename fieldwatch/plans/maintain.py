@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from fieldwatch.functions.times import month_start
 from fieldwatch.operators.documents import RECENCY, identified, unidentified
 from fieldwatch.schemas import DOCUMENTS
+from fieldwatch.sources.scratch import materialize
 from fieldwatch.sources.tables import locate, read_table, replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,13 @@ def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def _merge_into_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """`merge` for a table with one row per document, whose untouched rows need no aggregation."""
+    touched = materialize(incoming.select("doc_id").distinct())
+    untouched = stored.join(touched, "doc_id", "left_anti").withColumn("outcome", F.lit("kept"))
+    return merge(stored.join(touched, "doc_id", "left_semi"), incoming).unionByName(untouched)
+
+
 def upsert(incoming: DataFrame, table_path: str, set_aside_path: str) -> DataFrame:
     """Merge documents into the table at `table_path`, and return it with each row's outcome.
 
@@ -48,12 +56,14 @@ def upsert(incoming: DataFrame, table_path: str, set_aside_path: str) -> DataFra
 
     def existing(path: str) -> DataFrame:
         found = locate(spark, path).exists()
-        return read_table(spark, path, DOCUMENTS) if found else incoming.where(F.lit(False))
+        return read_table(spark, path) if found else incoming.where(F.lit(False))
 
-    stored = existing(table_path)
+    table = existing(table_path)
+    combine = _merge_into_current if "outcome" in table.columns else merge
+    stored = table.select(*DOCUMENTS.names)
     nameless = unidentified(stored.unionByName(incoming)).unionByName(existing(set_aside_path))
     n_set_aside = replace_table(nameless.distinct(), set_aside_path)
-    n_documents = replace_table(merge(identified(stored), identified(incoming)), table_path)
+    n_documents = replace_table(combine(identified(stored), identified(incoming)), table_path)
     log.info("%s holds %d documents; %d rows are set aside", table_path, n_documents, n_set_aside)
     return read_table(spark, table_path)
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_CHANGING_SETTINGS = RLock()
+
 
 def start_session(name: str = "fieldwatch") -> SparkSession:
     """The application's session, with the recommended settings wherever it has none of its own."""
@@ -26,12 +29,13 @@ def start_session(name: str = "fieldwatch") -> SparkSession:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session leaves open."""
-    filled = _fill_in(spark, settings)
-    try:
-        yield
-    finally:
-        for key in filled:
-            spark.conf.unset(key)
+    with _CHANGING_SETTINGS:
+        filled = _fill_in(spark, settings)
+        try:
+            yield
+        finally:
+            for key in filled:
+                spark.conf.unset(key)
 
 
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

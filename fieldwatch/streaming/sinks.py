@@ -11,6 +11,7 @@ from fieldwatch.sources.folders import Folder, OwnFolder
 from fieldwatch.sources.tables import replace_table
 
 SMALL_TABLE_BYTES = 256 * 1024**2
+MAX_PENDING_BATCHES = 500
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -65,7 +66,7 @@ class MergedTable:
 
     `merge` reduces any rows to the table's rows, whatever their order and grouping. While the
     table is small, every batch makes a new snapshot. Once it is large, batches are stored beside
-    the snapshot and merged on reading, until they amount to half of it and are folded in.
+    the snapshot and merged on reading, and folded in when they are many or half its size.
     """
 
     def __init__(
@@ -116,7 +117,8 @@ class MergedTable:
 
     def _should_fold(self, parts: list[Folder]) -> bool:
         snapshot, *changes = [part.size_in_bytes() for part in parts] or [0]
-        return snapshot <= self._small_bytes or 2 * sum(changes) >= snapshot
+        is_overdue = 2 * sum(changes) >= snapshot or len(changes) >= MAX_PENDING_BATCHES
+        return snapshot <= self._small_bytes or is_overdue
 
     def _rows(self, parts: list[Folder]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*[part.uri for part in parts])
