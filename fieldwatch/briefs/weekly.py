@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldwatch.functions.addresses import without_version
 from fieldwatch.functions.matching import first_position
 from fieldwatch.functions.times import week_start
 from fieldwatch.functions.values import constant
 from fieldwatch.operators.documents import dated
-from fieldwatch.operators.ranking import top_k_per_group
+from fieldwatch.operators.ranking import greatest_row, top_k_per_group
 from fieldwatch.operators.topics import matched_keywords, original_text
 from fieldwatch.schemas import PAPERS, REPOS
 from fieldwatch.sources.scratch import materialize
@@ -97,7 +98,7 @@ def _counted(count: str, one: str, many: str) -> Column:
 def write_up(documents: DataFrame, vocabulary: Vocabulary, k: int = 2) -> DataFrame:
     """A short brief for each topic and week that has new work, and the documents it cites.
 
-    It tells how much appeared and which keyword led, then quotes the `k` best documents of each
+    It tells how much appeared and which keyword led, then quotes the `k` best works of each
     source. Nothing is paraphrased, and every line ends with the `[doc_id]` that backs it.
     """
     candidates = materialize(_candidates(documents, vocabulary))
@@ -125,8 +126,10 @@ def write_up(documents: DataFrame, vocabulary: Vocabulary, k: int = 2) -> DataFr
     on_one_line = F.regexp_replace("quote", r"\s+", " ")
     line = F.format_string('A %s says: "%s" [%s]', kind, on_one_line, "doc_id").alias("line")
     citation = F.struct(source, "place", "doc_id", line)
+    works = candidates.withColumn("work", without_version("doc_id"))
+    one_version_each = greatest_row(works, [*_BRIEF, "work"], ["doc_id"])
     quotes = (
-        _cite(candidates, documents, vocabulary, k)
+        _cite(one_version_each, documents, vocabulary, k)
         .groupBy(*_BRIEF)
         .agg(F.sort_array(F.collect_list(citation)).alias("quotes"))
     )

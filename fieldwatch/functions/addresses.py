@@ -25,6 +25,10 @@ def without_punctuation(link: ColumnOrName) -> Column:
     return F.rtrim(link, F.lit(_TRAILING_PUNCTUATION))
 
 
+def without_links(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, rf"(?i)\b{WEB_OPENING}\S+", "")
+
+
 def pieces(text: ColumnOrName, opening: str = "") -> Column:
     """The distinct possible links of a text, null for a null text.
 

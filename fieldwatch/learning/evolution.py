@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.times import month_start
-from fieldwatch.learning.themes import cluster, telling_words
+from fieldwatch.learning.themes import cluster, fullest_texts, telling_words
 from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.ranking import in_place_order, latest, top_k_per_group
 from fieldwatch.sources.scratch import materialize, scratch_table
@@ -21,21 +21,24 @@ MIN_DOCS = 3
 # A strand's share of a month relative to an even share: to become active, and to stay so.
 ACTIVITY = (0.4, 0.15)
 # The cosine of two strands' telling words: to be joined, and to stay so.
-LIKENESS = (0.5, 0.25)
+LIKENESS = (0.4, 0.2)
 
+_DOCS_PER_STRAND = 60
 _PROFILE_WORDS = 40
 _THEME_WORDS = 8
 _STRAND = ["month_start", "cluster"]
 _THEME = ["month_start", "theme"]
 
 
-def theme_events(documents: DataFrame, n_strands: int = 40) -> DataFrame:
+def theme_events(documents: DataFrame, max_strands: int = 40) -> DataFrame:
     """One row per month and theme, with its `event` and the `previous_themes` it comes from.
 
     The event is `born`, `continued`, `split` or `merged`. A theme that leaves no successor gets a
     last row, `faded`, in the month after. Months after the newest ingestion are not reported.
     """
-    clustered = cluster(documents, n_strands).rows
+    corpus = fullest_texts(documents)
+    n_strands = max(2, min(max_strands, corpus.n_rows // _DOCS_PER_STRAND))
+    clustered = cluster(corpus, n_strands)
     last_month = month_start(latest(documents))
     texts = clustered.withColumn("month_start", month_start("published_at"))
     events = follow(texts.where(F.col("month_start") <= last_month), n_strands)

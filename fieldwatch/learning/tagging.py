@@ -16,10 +16,10 @@ from fieldwatch.operators.ranking import in_place_order, top_k_per_group
 from fieldwatch.operators.words import longest
 from fieldwatch.sources.scratch import materialize
 
-_VOTES_PER_FEATURE = 8
 _MIN_EXAMPLES = 2
 # Added to a feature's number of repositories, so that a rare one is not trusted fully.
 _DOUBT = 5
+# This leaves a feature at most ten votes for each tag that its average repository has.
 _MIN_CONFIDENCE = 0.1
 # Votes are raised to this power: one telling word should outweigh many vague ones.
 _SHARPNESS = 3
@@ -43,11 +43,11 @@ def _described(raw_repos: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def _train(examples: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each feature's strongest votes: how often its tagged repositories have each tag."""
+    """Each feature's votes, by how often its tagged repositories have each tag."""
     each_feature = F.explode("features").alias("feature")
     totals = examples.select(each_feature).groupBy("feature").agg(F.count("*").alias("n_repos"))
     confidence = F.col("count") / (F.col("n_repos") + _DOUBT)
-    votes = (
+    return (
         labelled.select(each_feature, "tag")
         .groupBy("feature", "tag")
         .count()
@@ -56,7 +56,6 @@ def _train(examples: DataFrame, labelled: DataFrame) -> DataFrame:
         # Sums of whole numbers do not depend on their order, so ties always break the same way.
         .select("feature", "tag", (confidence**_SHARPNESS * 1e9).cast("long").alias("vote"))
     )
-    return top_k_per_group(votes, ["feature"], [F.desc("vote"), "tag"], _VOTES_PER_FEATURE)
 
 
 def suggest(raw_repos: DataFrame, k: int = 3) -> DataFrame:

@@ -2,98 +2,103 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldwatch.functions.addresses import without_links
 from fieldwatch.functions.text import words
 from fieldwatch.operators.documents import identified
 from fieldwatch.operators.ranking import in_place_order, top_k_per_group
 from fieldwatch.operators.words import longest, title_and_body
-from fieldwatch.sources.scratch import ScratchTable, scratch_table, spread
+from fieldwatch.sources.scratch import ScratchTable, materialize, scratch_table, spread
 
 _HASHED_WORDS = 2**15
 _MIN_DOCS_PER_WORD = 3
-_ITERATIONS = 12
-_SEED = 1
+_ITERATIONS = 10
 
+# A bare name would pull a centre onto one word, so centres are learned from texts with this many
+# weighted words, provided that there are enough of those for each cluster.
+_MIN_WORDS_TO_LEARN_FROM = 8
+_MIN_TEXTS_PER_CLUSTER = 5
 
-def cluster(documents: DataFrame, k: int) -> ScratchTable:
-    """Each document's distinct `words`, its first `published_at` and its `cluster` below `k`.
 
-    A document without any telling word has no direction, and is put into cluster 0.
-    """
-    texts = scratch_table(
+def fullest_texts(documents: DataFrame) -> ScratchTable:
+    """Each document's first `published_at`, and the distinct `words` of its longest text."""
+    text = without_links(longest(title_and_body()))
+    return scratch_table(
         identified(documents)
         .groupBy("doc_id")
         .agg(
             F.min("published_at").alias("published_at"),
-            F.array_distinct(words(longest(title_and_body()))).alias("words"),
+            F.array_distinct(words(text)).alias("words"),
         )
     )
+
+
+def cluster(texts: ScratchTable, k: int) -> DataFrame:
+    """Add a `cluster` below `k`. A text without any weighted word has no direction, and gets 0."""
     if not texts.n_rows:
-        return scratch_table(texts.rows.withColumn("cluster", F.lit(0)))
-
-    weighing = Pipeline(
-        stages=[
-            HashingTF(
-                inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS, binary=True
-            ),
-            IDF(inputCol="present", outputCol="features", minDocFreq=_MIN_DOCS_PER_WORD),
-        ]
+        return materialize(texts.rows.withColumn("cluster", F.lit(0)))
+
+    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS)
+    hashed = hashing.transform(spread(texts.rows))
+    weights = IDF(inputCol="present", outputCol="features", minDocFreq=_MIN_DOCS_PER_WORD)
+    n_weighted = F.size(F.array_remove(F.unwrap_udt("features")["values"], 0.0))
+    has_direction, is_rich = n_weighted > 0, n_weighted >= _MIN_WORDS_TO_LEARN_FROM
+    vectors = scratch_table(
+        weights.fit(hashed).transform(hashed).drop("present"),
+        n_directed=F.count_if(has_direction),
+        n_rich=F.count_if(is_rich),
     )
-    has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-    vectors = weighing.fit(texts.rows).transform(spread(texts.rows)).drop("present")
-    weighed = scratch_table(vectors, n_directed=F.count_if(has_direction))
-    placed = weighed.rows.where(~has_direction).withColumn("cluster", F.lit(0))
-    if weighed.metrics["n_directed"]:
-        directed = weighed.rows.where(has_direction)
-        means = KMeans(
+
+    placed = vectors.rows.where(~has_direction).withColumn("cluster", F.lit(0))
+    if vectors.metrics["n_directed"]:
+        are_enough_rich = vectors.metrics["n_rich"] >= _MIN_TEXTS_PER_CLUSTER * k
+        model = KMeans(
             k=k,
             distanceMeasure="cosine",
             initMode="random",
             maxIter=_ITERATIONS,
-            seed=_SEED,
+            seed=1,
             predictionCol="cluster",
-        )
-        placed = placed.unionByName(means.fit(directed).transform(directed))
-    return scratch_table(placed.drop("features"))
+        ).fit(vectors.rows.where(is_rich if are_enough_rich else has_direction))
+        placed = placed.unionByName(model.transform(vectors.rows.where(has_direction)))
+    return materialize(placed.drop("features"))
 
 
 def telling_words(texts: DataFrame, keys: Sequence[str], n_docs: int, k: int) -> DataFrame:
-    """The `k` words that set each group of texts apart most from all `n_docs` texts.
+    """The `k` words that set each of a few groups of texts apart most from all `n_docs` texts.
 
     A word's `merit` is its number of texts in the group times the log of how much commoner it is
     there than overall.
     """
     sizes = texts.groupBy(*keys).agg(F.count("*").alias("size"))
     overall = F.sum("count").over(Window.partitionBy("word")) / n_docs
+    merit = F.col("count") * F.log(F.col("count") / F.col("size") / F.col("overall"))
     merits = (
         texts.select(*keys, F.explode("words").alias("word"))
         .groupBy(*keys, "word")
         .count()
         .withColumn("overall", overall)
         .join(sizes, list(keys))
-        .withColumn(
-            "merit", F.col("count") * F.log(F.col("count") / F.col("size") / F.col("overall"))
-        )
-    )
-    return top_k_per_group(
-        merits.select(*keys, "word", "merit"), keys, [F.desc("merit"), "word"], k
+        .select(*keys, "word", merit.alias("merit"))
     )
+    return top_k_per_group(merits, keys, [F.desc("merit"), "word"], k)
 
 
 def discover(documents: DataFrame, n_themes: int = 20, n_words: int = 10) -> DataFrame:
     """Each document's `theme`, and the `theme_words` that describe it."""
-    clustered = cluster(documents, n_themes)
+    texts = fullest_texts(documents)
+    clustered = cluster(texts, n_themes)
     descriptions = (
-        telling_words(clustered.rows, ["cluster"], clustered.n_rows, n_words)
+        telling_words(clustered, ["cluster"], texts.n_rows, n_words)
         .groupBy("cluster")
         .agg(in_place_order("word").alias("theme_words"))
     )
-    return clustered.rows.join(F.broadcast(descriptions), "cluster", "left").select(
+    # There are at most `n_themes` descriptions.
+    return clustered.join(F.broadcast(descriptions), "cluster", "left").select(
         "doc_id",
         F.col("cluster").alias("theme"),
         F.coalesce("theme_words", F.array()).alias("theme_words"),

@@ -1,10 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from fieldwatch.catalog import named_queries
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -21,6 +25,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -57,3 +62,25 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def tables_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(
+    spark: SparkSession, request: pytest.FixtureRequest
+) -> Iterator[Callable[[str, str], pa.Table]]:
+    """The result of a named query on a folder, for tests that take the query's `name`.
+
+    On small tables a query keeps about one core busy. So the first call for a folder starts the
+    queries of all such tests in the module, several at a time.
+    """
+    queries = named_queries()
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    with ThreadPoolExecutor(4) as pool:
+
+        @cache
+        def started(folder: str) -> dict[str, Future]:
+            return {n: pool.submit(lambda n: queries[n](spark, folder).toArrow(), n) for n in names}
+
+        yield lambda name, folder: started(folder)[name].result()
+        pool.shutdown(cancel_futures=True)

@@ -18,8 +18,8 @@ def _kind(data_type: pa.DataType) -> str:
 
 
 @pytest.mark.parametrize("name", [name for name in sql_names() if name in QUERIES])
-def test_query_equals_its_sql(spark, tables_dir, name):
-    actual, expected = QUERIES[name](spark, tables_dir).toArrow(), run_sql(tables_dir, name)
+def test_query_equals_its_sql(result_of, tables_dir, name):
+    actual, expected = result_of(name, tables_dir), run_sql(tables_dir, name)
 
     assert actual.schema.names == expected.schema.names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))

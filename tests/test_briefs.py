@@ -68,6 +68,14 @@ def test_a_brief_sums_up_its_week(spark):
     ]
 
 
+def test_a_brief_quotes_one_version_of_a_paper(spark):
+    rows = [document(f"arxiv:{n}", title="Agent", published_at=day(0)) for n in ("1v1", "1v2", "2")]
+    [brief] = column(
+        weekly.write_up(frame(spark, "research_docs", rows), {"a": ["agent"]}), "brief"
+    )
+    assert re.findall(r"says: .* \[(.*)\]", brief) == ["arxiv:1v2", "arxiv:2"]
+
+
 def test_every_statement_cites_a_document_of_its_topic_and_week(spark, tables_dir):
     eligible = brute_force.sets_by_key(
         ((row["topic"], row["week_start"]), [row["doc_id"]])

@@ -19,12 +19,12 @@ NEED_KEYWORDS = {"keyword_filter", "publish_keyword_subsets"}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
+def test_empty_tables(result_of, empty_dir, name):
     if name in NEED_KEYWORDS:
         with pytest.raises(ValueError, match="at least one keyword"):
-            QUERIES[name](spark, empty_dir)
+            result_of(name, empty_dir)
     else:
-        assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+        assert result_of(name, empty_dir).num_rows == FIXED_ROWS.get(name, 0)
 
 
 @pytest.fixture(scope="module")
@@ -47,12 +47,11 @@ def bare_dir(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize(
-    "name", [
-        n
-        for n, query in QUERIES.items()
-        if query.__module__.split(".")[1] in ("learning", "networks", "briefs")
-    ]
-)
-def test_models_and_networks_of_a_single_row(spark, bare_dir, name):
-    assert len(QUERIES[name](spark, bare_dir).collect()) <= 8
+@pytest.mark.parametrize("name", QUERIES)
+def test_a_few_rows_of_nulls(result_of, bare_dir, name):
+    rows_per_topic = {
+        "paper_repo_lead_lag": 17,
+        "forecast_topic_volume": 8,
+        "stream_topic_windows": 7,
+    }
+    assert result_of(name, bare_dir).num_rows <= (FIXED_ROWS | rows_per_topic).get(name, 2)

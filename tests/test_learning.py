@@ -16,6 +16,7 @@ from fieldwatch.learning import (
     relevance,
     tagging,
 )
+from fieldwatch.learning.themes import discover
 from fieldwatch.sources.tables import load
 from fieldwatch.vocabulary import team_vocabulary
 from tests import brute_force
@@ -68,9 +69,9 @@ def test_topic_scores_cover_every_document_and_ignore_later_verdicts(spark, awkw
     assert all(0 <= score <= 1 for score in column(scores, "score"))
 
 
-def test_categories_are_predicted_well_and_without_held_out_labels(spark, sample_dir):
-    found = queries.predict_paper_category(spark, sample_dir).collect()
-    rows = stored_rows(sample_dir, "raw_papers")
+def test_categories_are_predicted_well_and_without_held_out_labels(spark, tables_dir, sample_dir):
+    found = queries.predict_paper_category(spark, tables_dir).collect()
+    rows = stored_rows(tables_dir, "raw_papers")
     last_learned = cutoff(rows)
     seen = [(brute_force.without_version(row["id"]), row) for row in rows if row["id"]]
     early = {name for name, row in seen if row["ingested_at"] <= last_learned}
@@ -80,10 +81,14 @@ def test_categories_are_predicted_well_and_without_held_out_labels(spark, sample
     assert sorted(row[:3] for row in found) == sorted(
         (name, min(codes, default=None), name not in early) for name, codes in firsts.items()
     )
-    tested = [row for row in found if row.held_out and row.category]
-    assert np.mean([row.predicted == row.category for row in tested]) >= 0.75
+    known = {row.category for row in found if not row.held_out} - {None}
+    assert {row.predicted for row in found} <= known
+    if tables_dir == sample_dir:
+        tested = [row for row in found if row.held_out and row.category]
+        assert np.mean([row.predicted == row.category for row in tested]) >= 0.75
 
     altered = [row if name in early else row | {"categories": ["leak"]} for name, row in seen]
+    altered += [row for row in rows if not row["id"]]
     again = categories.predict(frame(spark, "raw_papers", altered)).collect()
     assert {r.paper: r.predicted for r in again} == {r.paper: r.predicted for r in found}
 
@@ -96,9 +101,9 @@ def test_a_paper_without_text_gets_the_commonest_category(spark, known, predicte
     assert column(found.where(F.isnull("category")), "predicted") == [predicted]
 
 
-def test_suggested_tags_beat_the_commonest_ones_without_held_out_tags(spark, sample_dir):
-    found = queries.suggest_repo_tags(spark, sample_dir).collect()
-    rows = stored_rows(sample_dir, "raw_repos")
+def test_suggested_tags_beat_the_commonest_without_held_out_tags(spark, tables_dir, sample_dir):
+    found = queries.suggest_repo_tags(spark, tables_dir).collect()
+    rows = stored_rows(tables_dir, "raw_repos")
     tags, last_learned = brute_force.tags_by_repo(rows), cutoff(rows)
     early = {row["id"] for row in rows if row["id"] and row["ingested_at"] <= last_learned}
     usage = Counter(tag for repo_id in early for tag in tags[repo_id])
@@ -107,10 +112,11 @@ def test_suggested_tags_beat_the_commonest_ones_without_held_out_tags(spark, sam
     )
     assert all(len(usage.keys() & row.suggested) == len(row.suggested) == 3 for row in found)
 
-    tested = [row for row in found if row.held_out and row.n_tags]
-    commonest = dict(usage.most_common(3))
-    hit_rate = np.mean([not tags[row.id].isdisjoint(row.suggested) for row in tested])
-    assert hit_rate >= np.mean([not tags[row.id].isdisjoint(commonest) for row in tested]) + 0.2
+    if tables_dir == sample_dir:
+        tested = [row for row in found if row.held_out and row.n_tags]
+        commonest = dict(usage.most_common(3))
+        hit_rate = np.mean([not tags[row.id].isdisjoint(row.suggested) for row in tested])
+        assert hit_rate >= np.mean([not tags[row.id].isdisjoint(commonest) for row in tested]) + 0.2
 
     altered = [row if row["id"] in early else row | {"topics": ["leak"]} for row in rows]
     again = tagging.suggest(frame(spark, "raw_repos", altered)).collect()
@@ -141,6 +147,12 @@ def test_themes_recover_the_paper_categories(spark, sample_dir):
     assert max(Counter(themes.values()).values()) <= len(themes) / 3
 
 
+def test_themes_depend_on_neither_tags_nor_row_order(spark, awkward_dir):
+    rows = [row | {"tags": None} for row in reversed(stored_rows(awkward_dir, "research_docs"))]
+    untagged = discover(frame(spark, "research_docs", rows))
+    assert_same_rows(untagged, queries.discover_themes(spark, awkward_dir))
+
+
 def test_planted_births_splits_merges_and_fades_are_found(spark):
     subjects_by_month = {
         1: {0: "agent", 1: "agent", 2: "vision", 3: "speech", 4: "abacus"},

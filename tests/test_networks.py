@@ -90,9 +90,8 @@ def test_companions_count_shared_groups_exactly(spark):
 
 
 def test_a_huge_group_is_one_cohort_and_no_pairs(spark):
-    network = companions(
-        spark.range(100_000).select(F.lit(1).alias("group"), F.col("id").alias("member"))
-    )
+    members = spark.range(100_000).select(F.lit(1).alias("group"), F.col("id").alias("member"))
+    network = companions(materialize(members))
     assert (network.pairs.count(), network.overlaps.count()) == (0, 1)
 
 
