@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.briefs import retrieval, similarity, weekly
+from fieldwatch.briefs import evidence, retrieval, similarity, writing
 from fieldwatch.sources.tables import load
 from fieldwatch.vocabulary import team_vocabulary
 
@@ -21,10 +21,10 @@ def related_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_brief_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The papers and repositories that each weekly topic brief should cite, with quotes."""
     documents = load(spark, tables_dir, "research_docs")
-    return weekly.evidence(documents, team_vocabulary(spark, tables_dir))
+    return evidence.weekly_evidence(documents, team_vocabulary(spark, tables_dir))
 
 
 def research_brief_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A short brief per topic and week that cites a document for every statement."""
     documents = load(spark, tables_dir, "research_docs")
-    return weekly.write_up(documents, team_vocabulary(spark, tables_dir))
+    return writing.weekly_briefs(documents, team_vocabulary(spark, tables_dir))

@@ -42,14 +42,21 @@ def _screened_alternatives(keywords: set[str]) -> str:
     return f"(?={screen}){alternatives(keywords)}"
 
 
-def _scan(text: Column, keywords: set[str], whole_words: bool) -> tuple[Column, Column]:
-    """A subject and a pattern whose first group is the longest keyword at each position."""
+def _pattern(keywords: set[str], whole_words: bool) -> str:
+    """A pattern for the `_subject` whose first group is the longest keyword at each position."""
     choice = _screened_alternatives(keywords)
     if not whole_words:
-        return text, F.lit(f"(?=({choice}))")
+        return f"(?=({choice}))"
     # The border is consumed because a Java look-behind misreads letters beyond 16 bits.
-    pattern = f"{OTHER_CHARACTER}(?=({choice})(?!{WORD_CHARACTER}))"
-    return F.concat(F.lit(" "), text), F.lit(pattern)
+    return f"{OTHER_CHARACTER}(?=({choice})(?!{WORD_CHARACTER}))"
+
+
+def _subject(text: Column, whole_words: bool) -> Column:
+    return F.concat(F.lit(" "), text) if whole_words else text
+
+
+def _scan(text: Column, keywords: set[str], whole_words: bool) -> tuple[Column, Column]:
+    return _subject(text, whole_words), F.lit(_pattern(keywords, whole_words))
 
 
 def _lower_cased(keywords: Iterable[str]) -> set[str]:
@@ -110,13 +117,15 @@ def lists_in(text: Column, lists: Mapping[str, Iterable[str]], *, whole_words: b
     return lists_holding(keywords_in(text, keywords, whole_words=whole_words), lists)
 
 
-def first_position(original: Column, keywords: Iterable[str]) -> Column:
-    """The `start`, from 1, and `length` of the first whole-word keyword in a text of any case.
+def first_position(original: Column, lists: Mapping[str, Iterable[str]], name: Column) -> Column:
+    """Where a text of any case first has a keyword of the named list as a whole word.
 
-    Null if there is none. Only a dotted capital I gets longer in lower case, so positions carry
-    over from the lower-cased text once each has been padded to the same length.
+    The result has `start`, from 1, and `length`, or is null. Only a dotted capital I gets longer in
+    lower case, so positions carry over from the lower-cased text once each of those is padded.
     """
-    subject, pattern = _scan(F.lower(original), _lower_cased(keywords), whole_words=True)
+    patterns = {key: _pattern(_lower_cased(own), whole_words=True) for key, own in lists.items()}
+    pattern = constant(patterns, "map<string, string>")[name]
+    subject = _subject(F.lower(original), whole_words=True)
     padded = F.replace(original, F.lit("İ"), F.lit("İİ"))
 
     def characters_within(lowered_length: Column) -> Column:

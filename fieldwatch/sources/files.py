@@ -1,6 +1,6 @@
 """Responses kept as one file each, the way a fetcher leaves them.
 
-A file named `<payload id>_<fetch time in microseconds>.xml` (or `.json`) states its own id and
+A file named `fetch-<payload id>-at-<Unix microseconds>.xml` (or `.json`) states its own id and
 time. Any other file is known by a hash of its path and was fetched when it was last modified. A
 fetch that got no body at all is an empty file whose name ends in `.none.xml` or `.none.json`.
 """
@@ -17,7 +17,7 @@ from fieldwatch.sources.responses import ResponseFormat
 from fieldwatch.sources.scratch import materialize
 
 _FILES = "path string, modificationTime timestamp, length long, content binary"
-_STATED_NAME = r"/(-?\d+)_(-?\d+)(?:\.none)?\.\w+\z"
+_STATED_NAME = r"/fetch-(-?\d+)-at-(-?\d+)(?:\.none)?\.\w+\z"
 _NO_BODY = "none"
 _BYTES_PER_TASK = 128 * 1024**2
 
@@ -50,7 +50,7 @@ def read_response_files(spark: SparkSession, folder: str, form: ResponseFormat)
 
 
 def _empty_files(files: DataFrame, form: ResponseFormat) -> DataFrame:
-    """The paths that Spark lists but does not read. They are failed fetches and must be told."""
+    """The paths that Spark lists but does not read. They are failed fetches and must count."""
     uris = [uri for uri in files.inputFiles() if uri.endswith(f".{form.extension}")]
     listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
@@ -78,7 +78,7 @@ def export_response_files(responses: DataFrame, folder: str, form: ResponseForma
                     stream.write(body or b"")
             yield batch.select(["name"])
 
-    stem = F.concat_ws("_", "payload_id", F.unix_micros("fetched_at"))
+    stem = F.format_string("fetch-%d-at-%d", "payload_id", F.unix_micros("fetched_at"))
     name = F.concat_ws(".", stem, F.when(F.isnull("payload"), _NO_BODY), F.lit(form.extension))
     named = responses.select(name.alias("name"), F.col("payload").cast("binary").alias("body"))
     named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()

@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from fieldwatch.briefs import queries, similarity, weekly
+from fieldwatch.briefs import queries, similarity
+from fieldwatch.briefs.evidence import weekly_evidence
+from fieldwatch.briefs.writing import weekly_briefs
 from fieldwatch.sources.tables import load
 from fieldwatch.vocabulary import team_vocabulary
 from tests import brute_force
@@ -47,7 +49,7 @@ def test_a_quote_is_the_sentence_with_the_keyword_however_deep_it_lies(spark):
     rows = [
         document(f"arxiv:{n}", body_text=body, published_at=day(0)) for n, body in enumerate(bodies)
     ]
-    cited = weekly.evidence(frame(spark, "research_docs", rows), {"agents": ["agent"]})
+    cited = weekly_evidence(frame(spark, "research_docs", rows), {"agents": ["agent"]})
     assert column(cited.orderBy("doc_id"), "quote") == list(bodies.values())
 
 
@@ -58,7 +60,7 @@ def test_a_brief_sums_up_its_week(spark):
         document("github:3", title="agent-kit", published_at=day(6)),
         document("github:4", title="other", published_at=day(6)),
     ]
-    briefs = weekly.write_up(frame(spark, "research_docs", rows), {"agents": ["agent", "planning"]})
+    briefs = weekly_briefs(frame(spark, "research_docs", rows), {"agents": ["agent", "planning"]})
     assert column(briefs.orderBy("week_start"), "brief")[1].splitlines() == [
         "1 paper and 1 repository on agents appeared in the week of 2025-01-06,"
         " after 1 the week before; start with [arxiv:2]",
@@ -71,7 +73,7 @@ def test_a_brief_sums_up_its_week(spark):
 def test_a_brief_quotes_one_version_of_a_paper(spark):
     rows = [document(f"arxiv:{n}", title="Agent", published_at=day(0)) for n in ("1v1", "1v2", "2")]
     [brief] = column(
-        weekly.write_up(frame(spark, "research_docs", rows), {"a": ["agent"]}), "brief"
+        weekly_briefs(frame(spark, "research_docs", rows), {"a": ["agent"]}), "brief"
     )
     assert re.findall(r"says: .* \[(.*)\]", brief) == ["arxiv:1v2", "arxiv:2"]
 

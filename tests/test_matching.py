@@ -107,7 +107,7 @@ def test_one_scan_finds_what_a_search_per_keyword_finds(spark, keywords, texts,
 
 def test_positions_hold_where_lower_case_is_longer(spark):
     titles = ["İİ🚀İ reagent AGENT x", "Agent", "from İzmir", "reagent"]
-    at = first_position(F.col("title"), ["agent", "İzmir"])
+    at = first_position(F.col("title"), {"a": ["agent", "İzmir"], "b": ["from"]}, F.lit("a"))
     stored = documents(spark, *[{"title": title} for title in titles])
     found = stored.select(F.substr("title", at["start"], at["length"]).alias("found"))
     assert column(found, "found") == ["AGENT", "Agent", "İzmir", None]
