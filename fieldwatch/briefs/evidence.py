@@ -8,7 +8,7 @@ from fieldwatch.functions.times import week_start
 from fieldwatch.operators.documents import dated
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.topics import matched_keywords, original_text
-from fieldwatch.sources.scratch import materialize
+from fieldwatch.sources.scratch import broadcast_if_small
 from fieldwatch.vocabulary import Vocabulary
 
 QUOTE_LENGTH = 300
@@ -26,40 +26,43 @@ def weekly_evidence(documents: DataFrame, vocabulary: Vocabulary, k: int = 3) ->
     return cite(candidates(documents, vocabulary), documents, vocabulary, k)
 
 
-def _by_week(documents: DataFrame) -> DataFrame:
-    return dated(documents).withColumn("week_start", week_start("published_at"))
+def _row_hash() -> Column:
+    return F.xxhash64(original_text(), "url").alias("row_hash")
 
 
 def candidates(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each document of a topic and week, with the topic's `keywords` in it and its `stars`."""
+    """Each document of a topic and week, with the topic's `keywords` in it and its `stars`.
+
+    `row_hash` identifies the last ingested of its rows with the topic, which is the one to quote.
+    """
     return (
-        _by_week(documents)
+        dated(documents)
+        .select("*", week_start("published_at").alias("week_start"), _row_hash())
         .withColumn("keyword", F.explode(matched_keywords(vocabulary)))
         .withColumn("topic", F.explode(lists_holding(F.array("keyword"), vocabulary)))
         .groupBy(*_CITATION)
-        .agg(F.collect_set("keyword").alias("keywords"), F.max("stars").alias("stars"))
+        .agg(
+            F.collect_set("keyword").alias("keywords"),
+            F.max("stars").alias("stars"),
+            F.max(F.struct("ingested_at", "row_hash"))["row_hash"].alias("row_hash"),
+        )
     )
 
 
 def cite(eligible: DataFrame, documents: DataFrame, vocabulary: Vocabulary, k: int) -> DataFrame:
-    """Rank `candidates` without their texts, then go back for the quotes of the chosen few."""
+    """Rank `candidates` without their texts, then go back for one row of each chosen document."""
     n_keywords = F.size("keywords").cast("long").alias("n_keywords")
-    counted = eligible.select(*_CITATION, n_keywords, "stars")
+    counted = eligible.select(*_CITATION, n_keywords, "stars", "row_hash")
     order = [F.desc("n_keywords"), F.desc_nulls_last("stars"), "doc_id"]
-    chosen = materialize(top_k_per_group(counted, [*BRIEF, "source"], order, k))
-
-    at = F.col("at")
-    support = F.struct("ingested_at", "url", _quote(F.col("text"), at).alias("quote"))
+    chosen = broadcast_if_small(top_k_per_group(counted, [*BRIEF, "source"], order, k))
+    citation = chosen.drop("row_hash").columns
     return (
-        _by_week(documents)
-        .drop("stars")
-        .join(chosen, ["doc_id", "week_start", "source"])
-        .groupBy(*chosen.columns, "url", original_text().alias("text"))
-        .agg(F.max("ingested_at").alias("ingested_at"))
+        documents.select("doc_id", _row_hash(), "url", original_text().alias("text"))
+        .join(chosen, ["doc_id", "row_hash"])
+        .drop("row_hash")
+        .distinct()
         .withColumn("at", first_position(F.col("text"), vocabulary, F.col("topic")))
-        .groupBy(*chosen.columns)
-        .agg(F.max(F.when(at.isNotNull(), support)).alias("support"))
-        .select(*chosen.columns, "support.url", "support.quote")
+        .select(*citation, "url", _quote(F.col("text"), F.col("at")).alias("quote"))
     )
 
 

@@ -2,14 +2,24 @@
 
 A word's mass is its squared weight, and a pair's cosine is the mass it shares over the product of
 its norms. The search is exact: pairs are ruled out by upper bounds, never by a limit on their
-number, and common words alone never bring a pair together.
+number. It is a prefix filter (Bayardo, Ma and Srikant, 2007) with three additions.
+
+Each document lists its terms heaviest first, and a pair is sought at the heaviest term it shares.
+All it can share then lies in the `tail` of either document, from that term on. So:
+
+- a term is looked up only if the mass `left` in its tail could reach the bar, which common words
+  alone never do, and it meets only the papers that are short enough for that;
+- of the repositories with the same tail only the `k` shortest can win, so a crowd of copies or
+  near copies takes part as `k` rows;
+- a pair is dropped within the join if the paper's signature, a small Bloom filter, shows that it
+  lacks too many of the repository's next terms.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import words
-from fieldwatch.functions.values import bind, constant, digest
+from fieldwatch.functions.values import constant
 from fieldwatch.operators.documents import identified, union_all
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.words import once_each, title_and_body, variants
@@ -25,7 +35,7 @@ _STRICTER_BARS = (0.6, 0.35, 0.22)
 # Papers are banded by these quantiles of their norm.
 _BAND_QUANTILES = (0.0, 0.005, 0.02, 0.06, 0.15, 0.3, 0.5, 0.75)
 _SIGNATURE_LONGS = 8
-_PROBED_WORDS = 12
+_PROBED_TERMS = 8
 # Bounds are loosened by this factor, so that floating-point error cannot lose a pair.
 _SLACK = 1 - 1e-9
 
@@ -36,146 +46,162 @@ def closest_repos(
     min_similarity: float = MIN_SIMILARITY,
     large_corpus: int = LARGE_CORPUS,
 ) -> DataFrame:
-    """Each paper's `k` most similar repositories with a similarity of at least `min_similarity`.
+    """Each paper's `k` most similar repositories, as `(paper_doc_id, repo_doc_id, similarity)`.
 
-    Documents with the same `wording` differ only in their norm. Of such repositories only the `k`
-    shortest can win, and such papers all rank repositories alike, so copies cost nothing.
+    A document has the distinct words of all its titles and bodies. A word weighs the logarithm of
+    all documents over those that have it. Matches below `min_similarity` are not reported.
     """
     is_paper = F.col("source") == PAPERS
-    n_documents = identified(documents).select("doc_id").distinct().count()
-    vectors = materialize(_vectors(documents, n_documents))
-    shortest = top_k_per_group(vectors, ["wording", "source"], ["norm", "doc_id"], k)
-    searched = scratch_table(
-        shortest.withColumn("number", F.monotonically_increasing_id()),
+    vectors = scratch_table(
+        _vectors(documents),
         bands=F.percentile_approx(F.when(is_paper, F.col("norm")), _BAND_QUANTILES),
     )
-    papers = searched.rows.where(is_paper & (F.col("place") == 1))
-    repos = searched.rows.where(F.col("source") == REPOS)
-    bands = constant(sorted(set(searched.metrics["bands"] or [])), "array<double>")
+    papers, repos = vectors.rows.where(is_paper), vectors.rows.where(F.col("source") == REPOS)
+    bands = constant(sorted(set(vectors.metrics["bands"] or [])), "array<double>")
 
     def search(among: DataFrame, bar: float) -> DataFrame:
-        candidates = materialize(_candidates(spread(among), repos, bands, bar * _SLACK))
-        scored = _scored(spread(candidates), among, repos, bar)
-        return top_k_per_group(scored, ["wording"], [F.desc("projection"), "repo_doc_id"], k)
-
-    found = []
-    n_matches = F.count("*").over(Window.partitionBy("wording"))
-    for bar in _STRICTER_BARS if n_documents >= large_corpus else ():
-        settled = search(papers, bar).withColumn("n", n_matches).where(F.col("n") == k).drop("n")
-        found.append(materialize(settled))
-        papers = materialize(papers.join(found[-1], "wording", "left_anti"))
-    found.append(materialize(search(papers, min_similarity)))
-
-    similarity = (F.col("projection") / F.col("norm")).alias("similarity")
-    return (
-        vectors.where(is_paper)
-        .join(union_all(*found), "wording")
-        .select(F.col("doc_id").alias("paper_doc_id"), "repo_doc_id", similarity)
-        .where(F.col("similarity") >= min_similarity)
-    )
+        candidates = materialize(_candidates(among, repos, bands, bar * _SLACK, k))
+        close = _scored(spread(candidates), among, repos).where(F.col("similarity") >= bar)
+        order = [F.desc("similarity"), "repo_doc_id"]
+        return top_k_per_group(close, ["paper_doc_id"], order, k).drop("place")
 
+    settled = []
+    n_matches = F.count("*").over(Window.partitionBy("paper_doc_id"))
+    for bar in _STRICTER_BARS if vectors.n_rows >= large_corpus else ():
+        matches = search(papers, max(bar, min_similarity)).withColumn("n_matches", n_matches)
+        settled.append(materialize(matches.where(F.col("n_matches") == k).drop("n_matches")))
+        done = settled[-1].select(F.col("paper_doc_id").alias("doc_id"))
+        papers = materialize(papers.join(done, "doc_id", "left_anti"))
+    return union_all(*settled, search(papers, min_similarity))
 
-def _vectors(documents: DataFrame, n_documents: int) -> DataFrame:
-    """Each document's norm, and as `terms` the mass and number of its words in both sources."""
-    source = F.col("source")
+
+def _vectors(documents: DataFrame) -> DataFrame:
+    """Each document's `norm`, and the `terms` and `signature` of its words that both sources use.
+
+    `number` stands in for the id in sorts and joins, because ids that begin alike sort slowly.
+    """
+    source, term = F.col("source"), F.col("term")
     texts = identified(documents).select("source", "doc_id", title_and_body().alias("text"))
     postings = once_each(variants(texts, ["doc_id"]), ["source", "doc_id"], words("text"), "word")
-    mass = F.log(n_documents / F.count("*")) ** 2
-    usable = F.bool_or(source == PAPERS) & F.bool_or(source == REPOS) & (mass > 0)
+    mass = F.log(texts.select("doc_id").distinct().count() / F.count("*")) ** 2
+    can_be_shared = F.bool_or(source == PAPERS) & F.bool_or(source == REPOS) & (mass > 0)
     lexicon = materialize(
-        postings.groupBy("word")
-        .agg(mass.alias("mass"), usable.alias("usable"))
-        .withColumn("term", F.monotonically_increasing_id())
+        postings.groupBy("word").agg(
+            mass.alias("mass"), F.when(can_be_shared, F.xxhash64("word")).alias("term")
+        )
+    )
+
+    document = ["number", "doc_id", "source"]
+    in_tail = (
+        Window.partitionBy(*document)
+        .orderBy("mass", term)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    terms = F.collect_list(F.when(F.col("usable"), F.struct("mass", "term")))
+    tails = {
+        "left": F.sum(F.when(term.isNotNull(), F.col("mass"))).over(in_tail),
+        "tail": F.bit_xor(term).over(in_tail),
+    }
+    terms = F.collect_list(F.when(term.isNotNull(), F.struct("mass", term, *tails)))
     return (
         postings.join(lexicon, "word")
-        # Gathering lists sorts by the key, and ids that all begin alike sort slowly.
-        .groupBy(F.xxhash64("doc_id").alias("hash"), "doc_id", "source")
-        .agg(F.sqrt(F.sum("mass")).alias("norm"), F.sort_array(terms).alias("terms"))
+        .withColumn("number", F.xxhash64("doc_id"))
+        .withColumns(tails)
+        .groupBy(*document)
+        .agg(
+            F.sqrt(F.sum("mass")).alias("norm"),
+            F.sort_array(terms, asc=False).alias("terms"),
+            _signature(term).alias("signature"),
+        )
         .where(F.size("terms") > 0)
-        .select("doc_id", "source", "norm", "terms", digest("terms.term").alias("wording"))
     )
 
 
-def _bit(term: Column) -> Column:
-    return F.pmod(F.hash(term), F.lit(64 * _SIGNATURE_LONGS))
-
-
-def _signature(bits: Column) -> Column:
-    """The given bits, set in a short array of longs."""
+def _slot(term: Column) -> tuple[Column, Column]:
+    """Which long of a signature stands for a term, and a mask for its bit in there."""
+    bit = term.bitwiseAND(64 * _SIGNATURE_LONGS - 1).cast("int")
+    return F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
 
-    def long_at(position: Column) -> Column:
-        def with_bit(value: Column, bit: Column) -> Column:
-            flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63))
-            return F.when(F.shiftright(bit, 6) == position, value.bitwiseOR(flag)).otherwise(value)
 
-        return F.aggregate(bits, F.lit(0).cast("long"), with_bit)
+def _signature(term: Column) -> Column:
+    """Aggregate: a short array of longs in which the bit of every term is set."""
+    slot, mask = _slot(term)
+    longs = [F.bit_or(F.when(slot == at, mask).otherwise(0)) for at in range(_SIGNATURE_LONGS)]
+    return F.array(*longs)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(_SIGNATURE_LONGS - 1)), long_at)
 
+def _leading_terms(vectors: DataFrame, bar: float) -> DataFrame:
+    """One row for each term, `at` its index, whose tail is heavy enough to reach the bar."""
+    return (
+        vectors.select("*", F.posexplode("terms").alias("at", "entry"))
+        .select("*", "entry.*")
+        .where(F.col("left") >= (bar * F.col("norm")) ** 2)
+    )
 
-def _candidates(papers: DataFrame, repos: DataFrame, bands: Column, bar: float) -> DataFrame:
-    """The pairs that could reach the bar, each found at the heaviest term that it shares.
-
-    From that term on, a pair can share no more than the mass `left` in either document. So a
-    repository's term only meets the bands of papers short enough for that to suffice. The join
-    then takes off the mass of its next terms that the paper's signature shows to be absent.
-    """
-    lightest_first = Window.partitionBy("number").orderBy("mass", "term")
 
-    def postings(vectors: DataFrame, *carried: str, **extras: Column) -> DataFrame:
-        return (
-            vectors.select("number", "norm", *carried, F.inline("terms"))
-            .withColumns({"left": F.sum("mass").over(lightest_first), **extras})
-            .where(F.col("left") >= (bar * F.col("norm")) ** 2)
-        )
+def _paper_index(papers: DataFrame, bands: Column, bar: float) -> DataFrame:
+    band = F.array_max(F.filter(bands, lambda least_norm: least_norm <= F.col("norm")))
+    return _leading_terms(papers.withColumn("band", band), bar).select(
+        "term", "band", "number", "norm", "left", "signature"
+    )
 
-    def of_next_terms(value: Column) -> Column:
-        return F.array(*[F.lag(value, n + 1, 0).over(lightest_first) for n in range(_PROBED_WORDS)])
 
-    def bands_up_to(norm: Column) -> Column:
-        return F.filter(bands, lambda least_norm: least_norm <= norm)
+def _repo_index(repos: DataFrame, bands: Column, bar: float, k: int) -> DataFrame:
+    """The leading terms once per band of papers that they can reach, with their probes.
 
-    def absent_mass(probe: int) -> Column:
-        bit = F.col("bits")[probe]
-        is_present = F.getbit(F.col("signature")[F.shiftright(bit, 6)], bit.bitwiseAND(63))
-        return F.col("masses")[probe] * (1 - is_present)
+    A probe is the slot, mask and mass of one of the next terms. As plain columns without nulls
+    they keep the join's generated code short enough for the JVM to compile it.
+    """
+    lists = {"next_terms": F.col("terms.term"), "next_masses": F.col("terms.mass")}
+    following = [F.slice(name, F.col("at") + 2, _PROBED_TERMS).alias(name) for name in lists]
+    postings = _leading_terms(repos.withColumns(lists), bar).select(
+        "term", "tail", "number", "norm", "left", *following
+    )
+    probes = {}
+    for n in range(_PROBED_TERMS):
+        term, mass = (F.coalesce(F.get(name, n), F.lit(0)) for name in lists)
+        probes |= zip((f"slot{n}", f"mask{n}", f"mass{n}"), (*_slot(term), mass))
+    longest_paper = F.col("left") / (bar * F.col("norm"))
+    return (
+        top_k_per_group(postings, ["tail", "term"], ["norm", "number"], k)
+        .withColumns(probes)
+        .withColumn("band", F.explode(F.filter(bands, lambda norm: norm <= longest_paper)))
+    )
 
-    marks = {
-        "band": F.array_max(bands_up_to(F.col("norm"))),
-        "signature": bind(F.transform("terms.term", _bit), _signature),
-    }
-    paper_terms = postings(papers.withColumns(marks), *marks)
-    repo_terms = postings(
-        repos, bits=of_next_terms(_bit(F.col("term"))), masses=of_next_terms(F.col("mass"))
-    ).withColumn("band", F.explode(bands_up_to(F.col("left") / (bar * F.col("norm")))))
 
+def _candidates(
+    papers: DataFrame, repos: DataFrame, bands: Column, bar: float, k: int
+) -> DataFrame:
+    """The numbers of each `paper` and `repo` that the bounds cannot rule out."""
+    absent_mass = sum(
+        F.expr(f"if(get(signature, slot{n}) & mask{n} = 0, mass{n}, 0)")
+        for n in range(_PROBED_TERMS)
+    )
     needed = bar * F.col("paper.norm") * F.col("repo.norm")
+    # Both sides are far larger than the tables they are exploded from, so neither is broadcast.
+    repo_side = _repo_index(repos, bands, bar, k).alias("repo").hint("merge")
     return (
-        paper_terms.alias("paper")
-        # Both sides are far larger than the tables they are exploded from, so neither is broadcast.
-        .join(repo_terms.alias("repo").hint("merge"), ["term", "band"])
+        _paper_index(papers, bands, bar)
+        .alias("paper")
+        .join(repo_side, ["term", "band"])
         .where(F.least("paper.left", "repo.left") >= needed)
-        .where(F.col("repo.left") - sum(map(absent_mass, range(_PROBED_WORDS))) >= needed)
+        .where(F.col("repo.left") - absent_mass >= needed)
         .select(F.col("paper.number").alias("paper"), F.col("repo.number").alias("repo"))
         .distinct()
     )
 
 
-def _scored(candidates: DataFrame, papers: DataFrame, repos: DataFrame, bar: float) -> DataFrame:
-    """The candidates that do reach the bar. `projection` is the cosine times the paper's norm."""
-    repo_sides = repos.select("number", "doc_id", "norm", "terms.term", "terms.mass")
-    paper_sides = papers.select("number", "wording", "norm", "terms.term")
+def _scored(candidates: DataFrame, papers: DataFrame, repos: DataFrame) -> DataFrame:
+    """The ids and the exact `similarity` of the candidates."""
+    paper_side = papers.select("number", "doc_id", "norm", "terms.term")
+    repo_side = repos.select("number", "doc_id", "norm", "terms.term", "terms.mass")
     mass = F.element_at("masses", F.array_position("repo_terms", F.col("shared")).cast("int"))
     return (
         candidates.join(
-            repo_sides.toDF("repo", "repo_doc_id", "repo_norm", "repo_terms", "masses"), "repo"
+            repo_side.toDF("repo", "repo_doc_id", "repo_norm", "repo_terms", "masses"), "repo"
         )
-        .join(paper_sides.toDF("paper", "wording", "paper_norm", "paper_terms"), "paper")
+        .join(paper_side.toDF("paper", "paper_doc_id", "paper_norm", "paper_terms"), "paper")
         .withColumn("shared", F.explode(F.array_intersect("paper_terms", "repo_terms")))
-        .groupBy("paper", "wording", "paper_norm", "repo_doc_id")
-        .agg(F.sum(mass / F.col("repo_norm")).alias("projection"))
-        .where(F.col("projection") / F.col("paper_norm") >= bar)
-        .select("wording", "repo_doc_id", "projection")
+        .groupBy("paper", "paper_doc_id", "repo_doc_id")
+        .agg(F.sum(mass / F.col("repo_norm") / F.col("paper_norm")).alias("similarity"))
+        .drop("paper")
     )

@@ -26,7 +26,9 @@ def without_punctuation(link: ColumnOrName) -> Column:
 
 
 def without_links(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, rf"(?i)\b{WEB_OPENING}\S+", "")
+    """A text less its web links. Most texts have none, which is far quicker to tell."""
+    stripped = F.regexp_replace(text, rf"(?i)\b{WEB_OPENING}\S+", "")
+    return F.coalesce(F.when(F.contains(text, F.lit("://")), stripped), text)
 
 
 def pieces(text: ColumnOrName, opening: str = "") -> Column:

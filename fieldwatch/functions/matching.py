@@ -16,10 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import OTHER_CHARACTER, WORD_CHARACTER
-from fieldwatch.functions.values import constant
+from fieldwatch.functions.values import any_of, bind, constant
 
 _NEVER = "(?!)"
 _SCREENED_CHARACTERS = 3
+# Up to this many substrings are found faster one by one than by a regular expression.
+_FEW_SUBSTRINGS = 24
 
 
 def alternatives(literals: Iterable[str]) -> str:
@@ -88,7 +90,10 @@ def essential(substrings: Iterable[str]) -> list[str]:
 
 def mentions_any(text: Column, keywords: Iterable[str], *, whole_words: bool) -> Column:
     """Whether at least one keyword occurs. The scan stops at the first."""
-    return F.regexp_like(*_scan(text, _lower_cased(keywords), whole_words))
+    wanted = _lower_cased(keywords)
+    if not whole_words and 0 < len(wanted) <= _FEW_SUBSTRINGS:
+        return bind(text, lambda built: any_of(map(built.contains, essential(wanted))))
+    return F.regexp_like(*_scan(text, wanted, whole_words))
 
 
 def keywords_in(text: Column, keywords: Iterable[str], *, whole_words: bool) -> Column:

@@ -12,10 +12,11 @@ from fieldwatch.learning.holdout import cutoff
 from fieldwatch.operators.documents import with_id
 from fieldwatch.operators.words import longest
 from fieldwatch.sources.scratch import materialize
+from fieldwatch.sources.tables import collect_settings
 
-# Together these bound the model that every task receives, at 256 MB.
 _HASHED_WORDS = 2**16
-_MAX_CATEGORIES = 500
+# Every task receives the model. With very many categories, fewer buckets keep it within 256 MB.
+_MAX_WEIGHTS = 2**25
 # Every hash bucket gets this count, unused ones too, so the usual 1 would drown a small corpus.
 _SMOOTHING = 0.05
 
@@ -37,16 +38,16 @@ def predict(raw_papers: DataFrame) -> DataFrame:
         .withColumn("held_out", F.col("first_seen") > cutoff(raw_papers))
     )
     is_example = ~F.col("held_out") & F.col("category").isNotNull()
-    sizes = papers.where(is_example).groupBy("category").count()
-    by_size = sizes.orderBy(F.desc("count"), "category")
-    categories = [row.category for row in by_size.take(_MAX_CATEGORIES)]
+    sizes = dict(collect_settings(papers.where(is_example).groupBy("category").count()))
+    categories = sorted(sizes, key=lambda category: (-sizes[category], category))
     names = constant(categories, "array<string>")
 
     if len(categories) < 2:
         classified = papers.withColumn("prediction", F.lit(0))
     else:
+        n_buckets = min(_HASHED_WORDS, _MAX_WEIGHTS // len(categories))
         hashing = HashingTF(
-            inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True
+            inputCol="words", outputCol="features", numFeatures=n_buckets, binary=True
         )
         hashed = hashing.transform(papers.withColumn("words", words("text")))
         labelled = hashed.withColumn("label", F.array_position(names, F.col("category")) - 1.0)

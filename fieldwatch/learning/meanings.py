@@ -1,99 +1,115 @@
-"""Word meanings learned from the company that words keep, with Word2Vec."""
+"""Word meanings learned from the company that words keep, by random indexing (Sahlgren, 2005).
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
+The bits of a term's hash give it a fixed random direction. Its context in a text is the mean
+direction of the other terms there, and its meaning is how its contexts differ from the average one.
+That is a sum per term, so the model is a table and no part of it has to fit on one machine.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwatch.functions.addresses import without_links
 from fieldwatch.functions.matching import alternatives
 from fieldwatch.functions.text import WORD_CHARACTER
+from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.words import title_and_body
-from fieldwatch.sources.scratch import ScratchTable, scratch_table, spread
-from fieldwatch.sources.tables import literal_table
+from fieldwatch.sources.scratch import scratch_table
+from fieldwatch.sources.tables import collect_settings
 from fieldwatch.vocabulary import Vocabulary, all_keywords
 
-MIN_USES = 5
-
-# Together these bound the model that every task receives, at about 50 MB.
-_MAX_TERMS = 200_000
-_DIMENSIONS = 32
+MIN_TEXTS = 5
 
-# Words as common as "the" tell nothing about their neighbours. At most 250 can have this share.
-_FILLER_SHARE = 0.004
-_MIN_FILLER_USES = 500
+# One dimension for each bit of a hash.
+_DIMENSIONS = 64
 
-# A task needs this much text to learn anything, and a smaller corpus is read several times.
-_WORDS_PER_TASK = 80_000
-_WORDS_TO_LEARN_FROM = 600_000
-_MAX_PASSES = 8
-
-_NEIGHBOURS = "topic string, keyword string, place int, term string, similarity double"
-
-
-def _terms(keywords: list[str]) -> Column:
-    """A document's words in order, with a keyword such as `tool use` or `c++` kept as one term."""
-    pattern = f"{alternatives(filter(None, keywords))}(?!{WORD_CHARACTER})|{WORD_CHARACTER}+"
-    return F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0)
-
-
-def _least_uses(usage: ScratchTable) -> int:
-    """How often a term must occur to be among the at most `_MAX_TERMS` that get a vector."""
-    if usage.n_rows <= _MAX_TERMS:
-        return MIN_USES
-    commonest = usage.rows.orderBy(F.desc("n_uses")).limit(_MAX_TERMS + 1)
-    return commonest.agg(F.min("n_uses") + 1).first()[0]
-
-
-def _train(
-    texts: ScratchTable, usage: DataFrame, keywords: list[str], least_uses: int
-) -> Word2VecModel:
-    n_words = texts.metrics["n_words"]
-    is_common = F.col("n_uses") > max(_FILLER_SHARE * n_words, _MIN_FILLER_USES)
-    fillers = {row.term for row in usage.where(is_common).collect()}.difference(keywords)
-    telling = F.filter("terms", lambda term: ~term.isin(fillers)).alias("terms")
-    n_cores = texts.rows.sparkSession.sparkContext.defaultParallelism
-    return Word2Vec(
-        inputCol="terms",
-        vectorSize=_DIMENSIONS,
-        minCount=least_uses,
-        stepSize=0.05,
-        numPartitions=max(1, min(n_cores, n_words // _WORDS_PER_TASK)),
-        maxIter=max(1, min(_MAX_PASSES, _WORDS_TO_LEARN_FROM // n_words)),
-        seed=1,
-    ).fit(texts.rows.select(telling))
+_NEIGHBOURS = "topic string, keyword string, term string, similarity double, n_texts long"
 
 
 def nearest_terms(documents: DataFrame, vocabulary: Vocabulary, k: int = 10) -> DataFrame:
     """For each keyword in use, the `k` terms closest in meaning that its topic lacks.
 
     Terms used in similar surroundings end up close even if they never meet. Every distinct text
-    is learned from once, so that a much-repeated document does not shape the meanings.
+    is learned from once, so that a much-repeated document does not shape the meanings. A term
+    needs `MIN_TEXTS` texts to have a meaning at all.
     """
     keywords = all_keywords(vocabulary)
-    distinct = documents.select(title_and_body().alias("text")).distinct()
-    texts = scratch_table(
-        distinct.select(_terms(keywords).alias("terms")), n_words=F.sum(F.size("terms"))
-    )
-    usage = scratch_table(
-        spread(texts.rows)
-        .select(F.explode("terms").alias("term"))
+    texts = documents.select(title_and_body().alias("text")).distinct()
+    totals = {"n_texts": F.sum("n_texts"), "contexts": _vector_sum("contexts")}
+    learned = scratch_table(
+        _partial_contexts(texts.select(_terms(keywords).alias("terms")))
         .groupBy("term")
-        .agg(F.count("*").alias("n_uses"))
-        .where(F.col("n_uses") >= MIN_USES)
+        .agg(*[total.alias(name) for name, total in totals.items()]),
+        **totals,
     )
-    least_uses = _least_uses(usage)
-    is_known_keyword = F.col("term").isin(keywords) & (F.col("n_uses") >= least_uses)
-    known = {row.term for row in usage.rows.where(is_known_keyword).collect()}
-    model = _train(texts, usage.rows, keywords, least_uses) if known else None
-
-    neighbours = []
-    for topic, listed in vocabulary.items():
-        own = {keyword.lower() for keyword in listed}
-        for keyword in sorted(own & known):
-            closest = model.findSynonymsArray(keyword, k + len(own))
-            new = [(term, cosine) for term, cosine in closest if term not in own][:k]
-            neighbours += [
-                dict(topic=topic, keyword=keyword, place=place, term=term, similarity=cosine)
-                for place, (term, cosine) in enumerate(new, 1)
-            ]
-    found = literal_table(documents.sparkSession, neighbours, _NEIGHBOURS)
-    return found.join(usage.rows, "term").select(*found.columns, "n_uses")
+    average = np.array(learned.metrics["contexts"], float) / (learned.metrics["n_texts"] or 1)
+    known = learned.rows.where(F.col("n_texts") >= MIN_TEXTS)
+    neighbours = _closest_in_each_batch(known, average, vocabulary, k)
+    return top_k_per_group(neighbours, ["topic", "keyword"], [F.desc("similarity"), "term"], k)
+
+
+def _terms(keywords: list[str]) -> Column:
+    """A text's distinct words, with a keyword such as `tool use` or `c++` kept as one term."""
+    compound = alternatives(keyword for keyword in keywords if keyword and not keyword.isalnum())
+    pattern = f"{compound}(?!{WORD_CHARACTER})|{WORD_CHARACTER}+"
+    return F.array_distinct(F.regexp_extract_all(F.lower(without_links("text")), F.lit(pattern), 0))
+
+
+def _vector_sum(column: str) -> Column:
+    return F.array(*[F.expr(f"sum({column}[{at}])") for at in range(_DIMENSIONS)])
+
+
+def _partial_contexts(texts: DataFrame) -> DataFrame:
+    """One row per batch of texts and `term` in it, with the sum of the term's `contexts` there."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uses = batch["terms"].flatten().dictionary_encode()
+            term = uses.indices.to_numpy().astype(np.intp)
+            text = batch["terms"].value_parent_indices().to_numpy()
+            per_other = 1 / np.maximum(np.bincount(text) - 1, 1)
+            own_part = np.bincount(term, per_other[text])
+
+            hashes = pd.util.hash_array(uses.dictionary.to_numpy(zero_copy_only=False))
+            sums = np.empty((len(hashes), _DIMENSIONS), np.float32)
+            for at in range(_DIMENSIONS):
+                direction = np.where((hashes >> at) & 1, 1.0, -1.0)
+                of_text = np.bincount(text, direction[term]) * per_other
+                sums[:, at] = np.bincount(term, of_text[text]) - own_part * direction
+            offsets = np.arange(len(sums) + 1) * _DIMENSIONS
+            contexts = pa.ListArray.from_arrays(offsets, sums.ravel())
+            yield pa.record_batch(
+                {"term": uses.dictionary, "n_texts": np.bincount(term), "contexts": contexts}
+            )
+
+    return texts.mapInArrow(add_up, "term string, n_texts long, contexts array<float>")
+
+
+def _closest_in_each_batch(
+    known: DataFrame, average: np.ndarray, vocabulary: Vocabulary, k: int
+) -> DataFrame:
+    """Compare all terms with the keywords, and keep for each the best `k` of a batch, with ties."""
+
+    def meanings(contexts: np.ndarray, n_texts: np.ndarray | int) -> np.ndarray:
+        deviations = contexts / n_texts - average
+        return deviations / np.linalg.norm(deviations, axis=-1, keepdims=True).clip(1e-9)
+
+    of_keywords = collect_settings(known.where(F.col("term").isin(all_keywords(vocabulary))))
+    sought = {row.term: meanings(np.array(row.contexts), row.n_texts) for row in of_keywords}
+    listed = {topic: {keyword.lower() for keyword in own} for topic, own in vocabulary.items()}
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for terms in batches:
+            vectors = meanings(np.stack(terms.pop("contexts")), terms[["n_texts"]].to_numpy())
+            for topic, own in listed.items():
+                is_new = ~terms["term"].isin(own)
+                for keyword in own & sought.keys():
+                    scored = terms.assign(similarity=(vectors @ sought[keyword]).round(5))
+                    closest = scored[is_new].nlargest(k, "similarity", keep="all")
+                    yield closest.assign(topic=topic, keyword=keyword)
+
+    return known.mapInPandas(compare, _NEIGHBOURS)

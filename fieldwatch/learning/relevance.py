@@ -11,7 +11,7 @@ from fieldwatch.functions.text import distinct_labels, words
 from fieldwatch.learning.holdout import cutoff
 from fieldwatch.operators.documents import TEXT_COLUMNS, identified
 from fieldwatch.operators.words import once_each, title_and_body, variants
-from fieldwatch.sources.scratch import materialize
+from fieldwatch.sources.scratch import broadcast_if_small, materialize
 
 # A feature that every document has. Its counts are those of the verdicts, and give the prior.
 _ALWAYS = ""
@@ -34,7 +34,7 @@ def _train(features: DataFrame, verdicts: DataFrame) -> DataFrame:
         .groupBy("topic", "feature")
         .agg((F.sum("pro") + 1).alias("pro"), (F.sum("contra") + 1).alias("contra"))
     )
-    balances = (
+    balances = broadcast_if_small(
         counts.groupBy("topic")
         .agg(
             F.log(F.sum("pro") / F.sum("contra")).alias("balance"),

@@ -14,7 +14,7 @@ from fieldwatch.operators.companions import Companions, companions
 from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.documents import union_all
 from fieldwatch.operators.propagation import settle
-from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.sources.scratch import broadcast_if_small, materialize, scratch_table
 
 DAMPING = 0.85
 
@@ -37,7 +37,7 @@ def groups(raw_papers: DataFrame) -> DataFrame:
     summary = labels.groupBy("component").agg(
         F.min("node").alias("group_name"), F.count("*").alias("group_size")
     )
-    return labels.join(materialize(summary), "component").select(
+    return labels.join(broadcast_if_small(summary), "component").select(
         F.col("node").alias("author"), "group_name", "group_size"
     )
 

@@ -13,7 +13,7 @@ from fieldwatch.networks.tags import repo_tags
 from fieldwatch.operators.companions import Companions, companions
 from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.ranking import top_k_per_group
-from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.sources.scratch import broadcast_if_small, materialize, scratch_table
 
 SWEEPS = 2
 # Groups are merged while that adds this much modularity. At most 1 / MERGE_GAIN pairs can.
@@ -38,7 +38,7 @@ def research_areas(raw_repos: DataFrame) -> DataFrame:
 
     grouping = _Grouping(network, tags.rows.select("member", "degree"), tags.metrics["weight"])
     labels = grouping.merge_close_groups(grouping.best_of_sweeps(grouping.first_labels()))
-    names = materialize(labels.groupBy("label").agg(F.min("member").alias("name")))
+    names = broadcast_if_small(labels.groupBy("label").agg(F.min("member").alias("name")))
     return everyone.join(labels.join(names, "label"), "member", "left").select(
         F.col("member").alias("tag"), "n_repos", F.coalesce("name", "member").alias("community")
     )
@@ -89,8 +89,9 @@ class _Grouping:
         )
 
     @staticmethod
-    def _volumes(labels: DataFrame, key: str, name: str) -> DataFrame:
-        return labels.groupBy(F.col("label").alias(key)).agg(F.sum("degree").alias(name))
+    def _volumes(labels: DataFrame) -> DataFrame:
+        """The `volume` of each `label`: the degrees of its tags, added up."""
+        return broadcast_if_small(labels.groupBy("label").agg(F.sum("degree").alias("volume")))
 
     def best_of_sweeps(self, labels: DataFrame) -> DataFrame:
         """Move all tags at once, `SWEEPS` times, and keep the labels of the best modularity.
@@ -105,7 +106,7 @@ class _Grouping:
         for _ in range(SWEEPS + 1):
             sweep = scratch_table(
                 self._ties(labels)
-                .join(self._volumes(labels, "target", "volume"), "target")
+                .join(self._volumes(labels).toDF("target", "volume"), "target")
                 .groupBy(*labels.columns)
                 .agg(
                     F.max(F.when(stays, surplus)).alias("surplus"),
@@ -123,13 +124,14 @@ class _Grouping:
         """Merge disjoint pairs of groups until no merge would add `MERGE_GAIN`."""
         by_chance = F.col("volume") * F.col("target_volume") / self._total
         while True:
+            volumes = self._volumes(labels)
             worthwhile = (
                 self._ties(labels)
                 .where(F.col("label") < F.col("target"))
                 .groupBy("label", "target")
                 .agg(F.sum("weight").alias("weight"))
-                .join(self._volumes(labels, "label", "volume"), "label")
-                .join(self._volumes(labels, "target", "target_volume"), "target")
+                .join(volumes, "label")
+                .join(volumes.toDF("target", "target_volume"), "target")
                 .withColumn("gain", 2 * (F.col("weight") - by_chance) / self._total)
                 .where(F.col("gain") > MERGE_GAIN)
                 .select("gain", "label", "target")

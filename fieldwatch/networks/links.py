@@ -12,7 +12,7 @@ from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.documents import identified, with_id
 from fieldwatch.operators.timelines import with_running_max
 from fieldwatch.schemas import PAPERS, REPOS
-from fieldwatch.sources.scratch import materialize
+from fieldwatch.sources.scratch import broadcast_if_small, materialize
 
 _OPENING_LENGTH = 4
 _MAX_OPENINGS = 200
@@ -135,4 +135,4 @@ def families(documents: DataFrame) -> DataFrame:
         F.count_if(F.col("source") == PAPERS).alias("n_papers"),
         F.count_if(F.col("source") == REPOS).alias("n_repos"),
     )
-    return members.join(materialize(summary), "component").drop("component", "source")
+    return members.join(broadcast_if_small(summary), "component").drop("component", "source")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.text import distinct_labels
 from fieldwatch.operators.companions import companions
 from fieldwatch.operators.documents import identified, with_id
-from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.sources.scratch import broadcast_if_small, materialize, scratch_table
 
 MIN_SHARED = 3
 
@@ -30,12 +30,13 @@ def cooccurrence(documents: DataFrame, min_docs: int = MIN_SHARED) -> DataFrame:
         .select("source", "doc_id", F.explode(distinct_labels("tags")).alias("tag"))
         .distinct()
     )
-    totals = tagged.groupBy("source").agg(F.count_distinct("doc_id").alias("n_tagged"))
+    totals = broadcast_if_small(
+        tagged.groupBy("source").agg(F.count_distinct("doc_id").alias("n_tagged"))
+    )
     usage = materialize(tagged.groupBy("source", "tag").count().where(F.col("count") >= min_docs))
     memberships = tagged.join(usage, ["source", "tag"]).select(
-        F.struct("source", "doc_id").alias("group"), F.struct("source", "tag", "count").alias(
-            "member"
-        )
+        F.struct("source", "doc_id").alias("group"),
+        F.struct("source", "tag", "count").alias("member"),
     )
     pairs = companions(memberships).sharing(min_docs).select(
         "member.source",

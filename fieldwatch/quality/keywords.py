@@ -10,8 +10,8 @@ from fieldwatch.operators.documents import TEXT_COLUMNS, identified
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.subsets import in_subset, search_text
 from fieldwatch.operators.topics import analysis_text, each_topic, topics_of, with_topic_flags
-from fieldwatch.operators.words import once_each, title_and_body, variants
-from fieldwatch.sources.scratch import materialize
+from fieldwatch.operators.words import title_and_body, variants
+from fieldwatch.sources.scratch import broadcast_if_small
 from fieldwatch.sources.tables import literal_table
 from fieldwatch.vocabulary import AI_KEYWORDS, FOCUS_KEYWORDS, Vocabulary, all_keywords
 
@@ -115,19 +115,28 @@ def _is_in_own_keywords(vocabulary: Vocabulary) -> Column:
     return F.array_contains(words(own), F.col("word"))
 
 
-def suggestions(documents: DataFrame, vocabulary: Vocabulary, k: int = 20) -> DataFrame:
-    """For each topic, the `k` further words most concentrated in the documents that it has."""
+def _words_with_topics(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """One row per document and `word` of any of its rows, with the `topics` of all of them."""
     texts = variants(identified(documents).select("doc_id", "source", *TEXT_COLUMNS), ["doc_id"])
-    assigned = materialize(
-        texts.select("doc_id", each_topic(vocabulary))
+    word = F.explode(F.array_distinct(words(title_and_body()))).alias("word")
+    single = texts.where(~F.col("is_revised")).withColumn("topics", topics_of(vocabulary))
+
+    revised = texts.where("is_revised")
+    topics_of_revised = broadcast_if_small(
+        revised.select("doc_id", each_topic(vocabulary))
         .groupBy("doc_id")
         .agg(F.collect_set("topic").alias("topics"))
     )
+    united = revised.select("doc_id", word).distinct().join(topics_of_revised, "doc_id", "left")
+    return single.select("topics", word).unionByName(united.drop("doc_id"))
+
+
+def suggestions(documents: DataFrame, vocabulary: Vocabulary, k: int = 20) -> DataFrame:
+    """For each topic, the `k` further words most concentrated in the documents that it has."""
     # The null topic counts every document, so it holds the greatest count of each word.
     topics_and_total = F.concat(F.coalesce("topics", F.array()), F.array(F.lit(None)))
-    tagged = texts.join(assigned, "doc_id", "left")
     candidates = (
-        once_each(tagged, ["doc_id", "topics"], words(title_and_body()), "word")
+        _words_with_topics(documents, vocabulary)
         .select(F.explode(topics_and_total).alias("topic"), "word")
         .groupBy("topic", "word")
         .agg(F.count("*").alias("n_topic_docs"))

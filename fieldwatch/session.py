@@ -20,8 +20,11 @@ _CHANGING_SETTINGS = RLock()
 
 
 def start_session(name: str = "fieldwatch") -> SparkSession:
-    """The application's session, with the recommended settings wherever it has none of its own."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    """The application's session, with the recommended settings wherever it has none of its own.
+
+    It serves no web page. Turn on Spark's event log to study a run.
+    """
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
     _fill_in(spark, RECOMMENDED_SETTINGS)
     return spark
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from fieldwatch.sources.folders import Folder, OwnFolder
 
+MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 16 * 1024**2
+
 _RUN_FOLDER = f"fieldwatch-{uuid.uuid4().hex}"
 _CREATING = Lock()
 
@@ -72,6 +75,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return scratch_table(frame).rows
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute the side of a join that has one row for a key of many, such as totals per group.
+
+    It is broadcast only if it turns out small. Otherwise it is joined as a written table, which
+    lets adaptive execution split the other side's hot keys; beside an aggregation it cannot.
+    """
+    table = scratch_table(frame)
+    is_small = (
+        table.n_rows <= MAX_BROADCAST_ROWS and table.folder.size_in_bytes() <= MAX_BROADCAST_BYTES
+    )
+    return F.broadcast(table.rows) if is_small else table.rows
+
+
 def spread(written: DataFrame) -> DataFrame:
     """Deal a materialised table out to all cores if it came out as fewer files than that.
 

@@ -131,3 +131,22 @@ def test_thousands_of_near_copies_on_both_sides_are_not_paired_up(spark):
     rows = copies("arxiv", shared) + copies("github", shared) + copies("github", "unrelated")
     matches = similarity.closest_repos(frame(spark, "research_docs", rows))
     assert Counter(Counter(column(matches, "paper_doc_id")).values()) == {3: 4000}
+
+
+def test_copies_under_titles_of_their_own_are_not_paired_up(spark, monkeypatch):
+    shared = " ".join(f"word{n}" for n in range(120))
+    rows = [
+        document(f"{source}:{n}", title=f"project{n}", body_text=shared if n < 1000 else "other")
+        for source in ("arxiv", "github")
+        for n in range(3000)
+    ]
+    sizes, score = [], similarity._scored
+    monkeypatch.setattr(
+        similarity, "_scored", lambda *given: sizes.append(given[0].count()) or score(*given)
+    )
+    matches = similarity.closest_repos(frame(spark, "research_docs", rows)).collect()
+
+    assert sum(sizes) <= 4 * 3000
+    assert Counter(Counter(row.paper_doc_id for row in matches).values()) == {3: 1000, 1: 2000}
+    twins = {row[:2] for row in matches if row.similarity == pytest.approx(1)}
+    assert twins == {(f"arxiv:{n}", f"github:{n}") for n in range(3000)}

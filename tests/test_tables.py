@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fieldwatch.schemas import DOCUMENTS
-from fieldwatch.sources import tables
+from fieldwatch.sources import scratch, tables
 from fieldwatch.sources.files import export_response_files, read_response_files
 from fieldwatch.sources.folders import Folder
 from fieldwatch.sources.responses import PAPER_FEEDS
@@ -99,6 +99,17 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+@pytest.mark.parametrize("exceeded", [None, "MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
+def test_a_side_is_broadcast_only_within_both_limits(spark, monkeypatch, capsys, exceeded):
+    if exceeded:
+        monkeypatch.setattr(scratch, exceeded, 2)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(10).join(scratch.broadcast_if_small(spark.range(3)), "id")
+        joined.explain()
+        assert sorted(column(joined, "id")) == [0, 1, 2]
+    assert ("Broadcast" in capsys.readouterr().out) == (exceeded is None)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
