@@ -58,3 +58,8 @@ def distinct_labels(labels: ColumnOrName) -> Column:
 def author_names(authors: ColumnOrName) -> Column:
     """The distinct non-empty names of an author list, less their outer spaces."""
     return distinct_labels(F.transform(authors, lambda name: F.trim(name)))
+
+
+def primary_category(categories: ColumnOrName) -> Column:
+    """The first of a paper's categories; null if it is missing or empty."""
+    return F.nullif(F.get(categories, 0), F.lit(""))

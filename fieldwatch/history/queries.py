@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.history import repos, revisions, stars
+from fieldwatch.history import repos, revisions, stars, survival
 from fieldwatch.operators import documents
 from fieldwatch.sources.tables import load, load_raw
 
@@ -18,6 +18,11 @@ def paper_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.versions(load(spark, tables_dir, "raw_papers"))
 
 
+def paper_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each new version of a paper changed: title, abstract, category or authors."""
+    return revisions.version_changes(load(spark, tables_dir, "raw_papers"))
+
+
 def current_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of each repository."""
     return repos.current_states(load(spark, tables_dir, "raw_repos"))
@@ -41,3 +46,13 @@ def trending_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repo_weekly_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A gapless weekly star series for every repository."""
     return stars.weekly_series(load(spark, tables_dir, "raw_repos"))
+
+
+def star_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weeks in which a repository gained stars at three times its own earlier pace."""
+    return stars.surges(load(spark, tables_dir, "raw_repos"))
+
+
+def repo_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each language's repositories that is still maintained at each age."""
+    return survival.curves(load(spark, tables_dir, "raw_repos"))

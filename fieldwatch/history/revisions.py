@@ -1,31 +1,34 @@
 """How papers change from version to version, and documents from build to build."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.addresses import paper_number
+from fieldwatch.functions.text import author_names, or_empty, primary_category
 from fieldwatch.functions.values import digest
 from fieldwatch.operators.documents import identified
+from fieldwatch.operators.ranking import greatest_row
 
 # A version suffix short enough to be an integer.
 _VERSION = r"v([0-9]{1,9})\z"
 
 
-def versions(raw_papers: DataFrame) -> DataFrame:
-    """One row per paper: its versions, latest title, time span and number of distinct abstracts."""
+def _entries(raw_papers: DataFrame) -> DataFrame:
+    """The rows that name a paper, with its `paper_id` and their `version`, 1 unless stated."""
     number = F.col("number")
     stated_version = F.regexp_extract(number, _VERSION, 1).try_cast("int")
-    entries = (
+    return (
         raw_papers.withColumn("number", paper_number("id"))
         .where(number != "")
-        .withColumns(
-            {
-                "paper_id": F.regexp_replace(number, _VERSION, ""),
-                "version": F.coalesce(stated_version, F.lit(1)),
-                "abstract": F.when(F.col("abstract") != "", digest("abstract")),
-            }
-        )
+        .withColumn("paper_id", F.regexp_replace(number, _VERSION, ""))
+        .withColumn("version", F.coalesce(stated_version, F.lit(1)))
     )
+
+
+def versions(raw_papers: DataFrame) -> DataFrame:
+    """One row per paper: its versions, latest title, time span and number of distinct abstracts."""
+    abstract = F.when(F.col("abstract") != "", digest("abstract"))
+    entries = _entries(raw_papers).withColumn("abstract", abstract)
     return entries.groupBy("paper_id").agg(
         F.count_distinct("version").alias("n_versions"),
         F.max("version").alias("latest_version"),
@@ -36,6 +39,38 @@ def versions(raw_papers: DataFrame) -> DataFrame:
     )
 
 
+def version_changes(raw_papers: DataFrame) -> DataFrame:
+    """What each version of a paper changed since the version seen before it.
+
+    This tells a reader which revisions deserve a second look. A version is taken as last fetched.
+    """
+    states = _entries(raw_papers).select(
+        "paper_id",
+        "version",
+        "ingested_at",
+        F.col("updated_ts").alias("revised_at"),
+        "title",
+        "abstract",
+        or_empty(primary_category("categories")).alias("category"),
+        F.sort_array(author_names("authors")).alias("authors"),
+    )
+
+    def previous(column: str) -> Column:
+        return F.lag(column).over(Window.partitionBy("paper_id").orderBy("version"))
+
+    compared = ("title", "abstract", "category")
+    changes = greatest_row(states, ["paper_id", "version"], ["ingested_at"]).select(
+        "paper_id",
+        "version",
+        previous("version").alias("previous_version"),
+        "revised_at",
+        *[(F.col(name) != previous(name)).alias(f"{name}_changed") for name in compared],
+        F.array_except("authors", previous("authors")).alias("authors_added"),
+        F.array_except(previous("authors"), "authors").alias("authors_removed"),
+    )
+    return changes.where(F.col("previous_version").isNotNull())
+
+
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The documents that are `added`, `removed` or `changed` between two document tables.
 

@@ -56,15 +56,19 @@ def top_gainers(raw_repos: DataFrame, days: int = 28, k: int = 50) -> DataFrame:
     return top_k(gains.where(F.col("gain") > 0), [F.desc("gain"), "id"], k)
 
 
+def _seen_weeks(raw_repos: DataFrame) -> DataFrame:
+    """The last `stars` of each repository and `seen_week`, so the calendar bounds its windows."""
+    week = week_start("ingested_at").alias("seen_week")
+    return star_sightings(raw_repos).groupBy("id", week).agg(last_reading()["stars"].alias("stars"))
+
+
 def weekly_series(raw_repos: DataFrame) -> DataFrame:
     """Each repository's stars at the end of every week from its first reading to its last."""
     weeks = Window.partitionBy("id").orderBy("seen_week")
     holds_until = F.coalesce(F.date_sub(F.lead("seen_week").over(weeks), 7), "seen_week")
     seen = F.col("weeks_since") == 0
     return (
-        star_sightings(raw_repos)
-        .groupBy("id", week_start("ingested_at").alias("seen_week"))
-        .agg(last_reading()["stars"].alias("stars"))
+        _seen_weeks(raw_repos)
         .withColumn("gain", F.col("stars") - F.lag("stars").over(weeks))
         .withColumn("n_unseen", (F.datediff(holds_until, "seen_week") / 7).cast("int"))
         .withColumn("weeks_since", F.explode(F.sequence(F.lit(0), "n_unseen")))
@@ -76,3 +80,35 @@ def weekly_series(raw_repos: DataFrame) -> DataFrame:
             F.when(seen, F.col("gain")).otherwise(0).alias("gain"),
         )
     )
+
+
+def surges(
+    raw_repos: DataFrame, min_gain: int = 20, min_ratio: float = 3.0, min_history_weeks: int = 4
+) -> DataFrame:
+    """The weeks in which a repository gained stars far faster than it used to.
+
+    A chart of gains only ever shows large projects; this finds small ones as they take off. `gain`
+    covers the `n_weeks` since the repository was last seen, and `usual_gain` is what its pace up
+    to then would have brought in that time.
+    """
+    weeks = Window.partitionBy("id").orderBy("seen_week")
+    week_number, stars = F.floor(F.unix_date("seen_week") / 7), F.col("stars")
+
+    def since_previous(value: Column) -> Column:
+        return value - F.lag(value).over(weeks)
+
+    def until_previous(value: Column) -> Column:
+        return F.lag(value).over(weeks) - F.first(value).over(weeks)
+
+    n_weeks, history = since_previous(week_number), until_previous(week_number)
+    usual_gain = F.when(history >= min_history_weeks, n_weeks * until_previous(stars) / history)
+    paces = _seen_weeks(raw_repos).select(
+        "id",
+        F.col("seen_week").alias("week_start"),
+        stars,
+        n_weeks.cast("int").alias("n_weeks"),
+        since_previous(stars).alias("gain"),
+        usual_gain.alias("usual_gain"),
+    )
+    gain = F.col("gain")
+    return paces.where((gain >= min_gain) & (gain >= min_ratio * F.col("usual_gain")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.addresses import without_version
-from fieldwatch.functions.text import spaced, words
+from fieldwatch.functions.text import primary_category, spaced, words
 from fieldwatch.functions.values import constant
 from fieldwatch.learning.holdout import cutoff
 from fieldwatch.operators.documents import with_id
@@ -31,7 +31,7 @@ def predict(raw_papers: DataFrame) -> DataFrame:
         with_id(raw_papers)
         .groupBy(without_version("id").alias("paper"))
         .agg(
-            F.min(F.nullif(F.get("categories", 0), F.lit(""))).alias("category"),
+            F.min(primary_category("categories")).alias("category"),
             F.min("ingested_at").alias("first_seen"),
             longest(spaced("title", "abstract")).alias("text"),
         )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.networks import coauthors, communities, links, tags
+from fieldwatch.networks import coauthors, communities, links, releases, tags
 from fieldwatch.sources.tables import load, load_raw
 
 
@@ -16,6 +16,11 @@ def stars_around_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.publication_effect(*load_raw(spark, tables_dir))
 
 
+def code_release_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each category's papers come with code per quarter, and how soon."""
+    return releases.release_rates(*load_raw(spark, tables_dir))
+
+
 def project_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paper versions and repositories that link to one another, grouped into projects."""
     return links.families(load(spark, tables_dir, "research_docs"))

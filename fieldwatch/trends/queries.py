@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwatch.sources.tables import load
-from fieldwatch.trends import authors, estimates, phrases, tags, topics
+from fieldwatch.trends import authors, convergence, estimates, phrases, tags, topics
 from fieldwatch.vocabulary import team_vocabulary
 
 
@@ -31,6 +31,12 @@ def paper_repo_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.lead_lag(documents, team_vocabulary(spark, tables_dir))
 
 
+def topic_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topics that share documents in each quarter, and how far beyond chance."""
+    documents = load(spark, tables_dir, "research_docs")
+    return convergence.topic_pairs(documents, team_vocabulary(spark, tables_dir))
+
+
 def emerging_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 two-word phrases that took off in the last four weeks."""
     return phrases.emerging(load(spark, tables_dir, "research_docs"))
