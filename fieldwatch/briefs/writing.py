@@ -21,11 +21,8 @@ def weekly_briefs(documents: DataFrame, vocabulary: Vocabulary, k: int = 2) -> D
     """
     eligible = materialize(candidates(documents, vocabulary))
     volumes = _volumes(eligible)
-    statements = union_all(
-        _headlines(volumes), _leading_keywords(eligible), _quotes(
-            eligible, documents, vocabulary, k
-        )
-    )
+    quotes = _quotes(eligible, documents, vocabulary, k)
+    statements = union_all(_headlines(volumes), _leading_keywords(eligible), quotes)
     in_order = F.sort_array(F.collect_list(F.struct("section", "place", "line", "doc_id")))
     briefs = statements.groupBy(*BRIEF).agg(
         F.array_join(in_order["line"], "\n").alias("brief"),

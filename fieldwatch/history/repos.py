@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwatch.functions.times import day_number
 from fieldwatch.operators.documents import with_id
 from fieldwatch.operators.ranking import greatest_row
+from fieldwatch.operators.timelines import with_slices
 from fieldwatch.sources.scratch import materialize
 
 # What makes one sighting newer than another. Stale states are served too, so arrival comes second.
@@ -33,29 +33,34 @@ def current_states(raw_repos: DataFrame) -> DataFrame:
 def profile_periods(raw_repos: DataFrame) -> DataFrame:
     """The periods in which a repository's name, description, language and tags stayed the same.
 
+    Periods follow the repository's own update times, not the order of arrival. They are numbered
+    from 1, each ends where the next begins, and the last has no `valid_to`.
+
     One repository can hold much of the table, so no window spans its sightings. Changes are found
-    within single days, and a summary row per day connects and numbers them across days.
+    within slices of its timeline, and a summary row per slice connects and numbers them.
     """
-    within_day = Window.partitionBy("id", "day").orderBy("valid_from")
-    previous = F.lag("profile").over(within_day)
-    steps = materialize(
+    states = (
         with_id(raw_repos)
         .where(F.col("updated_at_ts").isNotNull())
         .groupBy("id", F.col("updated_at_ts").alias("valid_from"))
         .agg(F.max(F.struct("ingested_at", F.struct(*_PROFILE).alias("profile"))).alias("last"))
-        .select("id", "valid_from", day_number("valid_from").alias("day"), "last.profile")
-        .withColumn("differs", ~F.col("profile").eqNullSafe(previous))
+        .select("id", "valid_from", "last.profile")
+    )
+    within_slice = Window.partitionBy("id", "slice").orderBy("valid_from")
+    steps = materialize(
+        with_slices(states, ["id"], ["valid_from"])
+        .withColumn("differs", ~F.col("profile").eqNullSafe(F.lag("profile").over(within_slice)))
         .where("differs")
-        .withColumn("step", F.row_number().over(within_day))
-        .withColumn("next_step_at", F.lead("valid_from").over(within_day))
+        .withColumn("step", F.row_number().over(within_slice))
+        .withColumn("next_step_at", F.lead("valid_from").over(within_slice))
     )
-    number_in_day = F.col("step") - F.col("continues").cast("int")
+    number_in_slice = F.col("step") - F.col("continues").cast("int")
     return (
-        steps.join(_day_summaries(steps), ["id", "day"])
-        .where(number_in_day > 0)
+        steps.join(_slice_summaries(steps), ["id", "slice"])
+        .where(number_in_slice > 0)
         .select(
             "id",
-            (F.col("n_earlier") + number_in_day).alias("period_no"),
+            (F.col("n_earlier") + number_in_slice).alias("period_no"),
             "profile.*",
             "valid_from",
             F.coalesce("next_step_at", "next_change_at").alias("valid_to"),
@@ -63,16 +68,16 @@ def profile_periods(raw_repos: DataFrame) -> DataFrame:
     )
 
 
-def _day_summaries(steps: DataFrame) -> DataFrame:
-    """Whether a day `continues` the last period, the periods before it, and the next change."""
+def _slice_summaries(steps: DataFrame) -> DataFrame:
+    """Whether a slice `continues` the last period, the periods before it, and the next change."""
     step = F.col("step")
-    days = Window.partitionBy("id").orderBy("day")
-    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    later = earlier.orderBy(F.desc("day"))
+    slices = Window.partitionBy("id").orderBy("slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc("slice"))
     n_started = F.col("n_steps") - F.col("continues").cast("int")
     first_change_at = F.when(F.col("continues"), F.col("second_at")).otherwise(F.col("first_at"))
     return (
-        steps.groupBy("id", "day")
+        steps.groupBy("id", "slice")
         .agg(
             F.max(step).alias("n_steps"),
             F.min_by("profile", step).alias("opening"),
@@ -80,10 +85,10 @@ def _day_summaries(steps: DataFrame) -> DataFrame:
             F.min("valid_from").alias("first_at"),
             F.min(F.when(step > 1, F.col("valid_from"))).alias("second_at"),
         )
-        .withColumn("continues", F.col("opening").eqNullSafe(F.lag("closing").over(days)))
+        .withColumn("continues", F.col("opening").eqNullSafe(F.lag("closing").over(slices)))
         .select(
             "id",
-            "day",
+            "slice",
             "continues",
             F.coalesce(F.sum(n_started).over(earlier), F.lit(0)).cast("int").alias("n_earlier"),
             F.min(first_change_at).over(later).alias("next_change_at"),

@@ -12,7 +12,13 @@ from fieldwatch.functions.text import words
 from fieldwatch.operators.documents import identified
 from fieldwatch.operators.ranking import in_place_order, top_k_per_group
 from fieldwatch.operators.words import longest, title_and_body
-from fieldwatch.sources.scratch import ScratchTable, materialize, scratch_table, spread
+from fieldwatch.sources.scratch import (
+    ScratchTable,
+    broadcast_if_small,
+    materialize,
+    scratch_table,
+    spread,
+)
 
 _HASHED_WORDS = 2**15
 _MIN_DOCS_PER_WORD = 3
@@ -74,7 +80,7 @@ def telling_words(texts: DataFrame, keys: Sequence[str], n_docs: int, k: int) ->
     A word's `merit` is its number of texts in the group times the log of how much commoner it is
     there than overall.
     """
-    sizes = texts.groupBy(*keys).agg(F.count("*").alias("size"))
+    sizes = broadcast_if_small(texts.groupBy(*keys).agg(F.count("*").alias("size")))
     overall = F.sum("count").over(Window.partitionBy("word")) / n_docs
     merit = F.col("count") * F.log(F.col("count") / F.col("size") / F.col("overall"))
     merits = (

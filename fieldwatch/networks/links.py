@@ -88,12 +88,13 @@ def publication_effect(raw_papers: DataFrame, raw_repos: DataFrame, days: int =
         star_sightings(raw_repos)
         .groupBy(F.col("id").alias("repo_id"), "ingested_at")
         .agg(F.max("stargazers_count").alias("stargazers_count"))
-        .join(links, "repo_id", "left_semi")
+        .join(broadcast_if_small(links.select("repo_id").distinct()), "repo_id", "left_semi")
     )
     timeline = materialize(probes.unionByName(readings, allowMissingColumns=True))
-    known = F.col("known")
+    # A reading has no paper, so it comes before the links of the same instant.
+    order, known = ["ingested_at", "paper_id"], F.col("known")
     return (
-        with_running_max(timeline, ["repo_id"], ["ingested_at"], "known", reading())
+        with_running_max(timeline, ["repo_id"], order, "known", reading())
         .where(F.col("paper_id").isNotNull())
         .groupBy(*links.columns)
         .agg(

@@ -7,7 +7,7 @@ from fieldwatch.functions.text import distinct_labels
 from fieldwatch.functions.times import month_start
 from fieldwatch.operators.documents import dated
 from fieldwatch.operators.ranking import top_k_per_group
-from fieldwatch.sources.scratch import materialize
+from fieldwatch.sources.scratch import broadcast_if_small, materialize
 
 _CHART = ["source", "month_start"]
 
@@ -26,7 +26,7 @@ def monthly_chart(documents: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.count_distinct("doc_id").alias("n_docs"))
     )
     month_before = counts.withColumn("month_start", F.add_months("month_start", 1))
-    leaders = (
+    leaders = materialize(
         top_k_per_group(counts, _CHART, [F.desc("n_docs"), "tag"], k)
         .join(month_before.withColumnRenamed("n_docs", "previous_n_docs"), [*_CHART, "tag"], "left")
         .fillna({"previous_n_docs": 0})
@@ -34,9 +34,11 @@ def monthly_chart(documents: DataFrame, k: int = 10) -> DataFrame:
     rivals = month_before.withColumnsRenamed({"tag": "rival", "n_docs": "rival_docs"})
     own, theirs = F.col("previous_n_docs"), F.col("rival_docs")
     was_ahead = (theirs > own) | ((theirs == own) & (F.col("rival") < F.col("tag")))
-    return (
-        leaders.join(rivals, _CHART, "left")
-        .groupBy(*leaders.columns)
-        .agg(F.when(own > 0, F.count_if(was_ahead) + 1).cast("int").alias("previous_place"))
-        .select(*_CHART, "place", "tag", "n_docs", "previous_place", "previous_n_docs")
+    previous_places = (
+        rivals.join(broadcast_if_small(leaders.where(own > 0)), _CHART)
+        .groupBy(*_CHART, "tag")
+        .agg((F.count_if(was_ahead) + 1).cast("int").alias("previous_place"))
+    )
+    return leaders.join(previous_places, [*_CHART, "tag"], "left").select(
+        *_CHART, "place", "tag", "n_docs", "previous_place", "previous_n_docs"
     )

@@ -27,6 +27,7 @@ _NAMES = ["Ada", " Ada ", "ADA", "Bo", "Cy", "Safety Lab", "Тену", "\tBo", "
 _NUMBERS = ["1v1", "1v2", "2v9", "2v10", "cs/3v1", "4", "5v1234567890", "abs/6v1", ""]
 _URLS = [f"{_CODE}/lab/One", f"{_CODE}/lab/two", f"{_CODE}/lab/three/", "plain", "", None]
 _DAYS = [0, 1, 2, 7, 8, 14, 62, 84, 85, 90, 120, 175, 176, 244, 258, 265, 272, 279, 293, 299, 300]
+_BAD_DATES = ["", "n/a", "2025-02-30T08:15:00Z"]
 _NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0, -1e-6, -10_800, -1)]
 
 TERMS = [
@@ -66,9 +67,7 @@ class _Draw(Random):
         values = {}
         for name in names:
             instant = self.or_null(self.choice([self.instant()] * 9 + [day(320)]))
-            text = instant.isoformat() if instant else self.choice(
-                ["", "n/a", "2025-02-30T08:15:00Z"]
-            )
+            text = instant.isoformat() if instant else self.choice(_BAD_DATES)
             values |= {name: text, f"{name}_ts": instant}
         return values
 

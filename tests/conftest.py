@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fieldwatch.catalog import named_queries
+from fieldwatch.sources import scratch
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def as_on_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Treat small tables like large ones: several tasks per step, split joins, no broadcasts."""
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A year of synthetic fetches."""

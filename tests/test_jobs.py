@@ -90,11 +90,8 @@ def test_ingestion_can_keep_only_the_hits_of_a_search(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("feeds", "status"), [
-        (["<feed>", "<feed/>"], "failed"),
-        (["<feed/>"], "empty"),
-        (None, "failed"),
-    ]
+    ("feeds", "status"),
+    [(["<feed>", "<feed/>"], "failed"), (["<feed/>"], "empty"), (None, "failed")],
 )
 def test_a_bad_source_keeps_its_table_and_does_not_block_the_other(spark, tmp_path, feeds, status):
     data = DataFolder(str(tmp_path / "data"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldwatch.catalog import named_queries
 from fieldwatch.history.repos import profile_periods
-from fieldwatch.operators.timelines import with_running_max
-from tests.support import assert_same_rows, day, frame, repo
+from fieldwatch.operators.timelines import with_running_max, with_slices
+from tests.support import assert_same_rows, column, day, frame, repo
 
 QUERIES = named_queries()
 
@@ -71,10 +71,11 @@ def test_no_window_spans_the_sightings_of_a_repository(plan_of):
     windows = re.findall(
         r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of("repo_change_history")
     )
-    assert windows and all("day#" in window for window in windows)
+    assert windows and all("slice#" in window for window in windows)
 
 
-def test_periods_are_joined_and_numbered_across_days(spark):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_periods_are_joined_and_numbered_across_slices(spark):
     names = "aaaa aabb bbbb caca aaaa b".replace(" ", "")
     rows = [repo("1", full_name=name, updated_at_ts=day(n / 4)) for n, name in enumerate(names)]
     periods = profile_periods(frame(spark, "raw_repos", rows))
@@ -88,9 +89,17 @@ def test_periods_are_joined_and_numbered_across_days(spark):
     assert_same_rows(periods.select(*expected[0]), expected)
 
 
-def test_a_running_maximum_carries_over_days_without_values(spark):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_running_maximum_carries_over_slices_without_values(spark):
     values = [None, 3, 1, None, None, None, 2, 5, None]
     rows = [("key", day(n / 2), value) for n, value in enumerate(values)]
     events = spark.createDataFrame(rows, "key string, at timestamp, value int")
     running = with_running_max(events, ["key"], ["at"], "best", F.col("value")).orderBy("at")
     assert [row.best for row in running.collect()] == [None, 3, 3, 3, 3, 3, 3, 5, 5]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_burst_of_one_key_is_cut_into_even_slices(spark):
+    burst = spark.range(8000).withColumns({"key": F.lit("busy"), "at": F.timestamp_micros("id")})
+    sizes = column(with_slices(burst, ["key"], ["at"]).groupBy("slice").count(), "count")
+    assert sum(sizes) == 8000 and max(sizes) < 2000
