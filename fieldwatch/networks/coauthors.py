@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fieldwatch.functions.matching import mentions_any
 from fieldwatch.functions.text import author_names
-from fieldwatch.functions.values import any_of, digest
+from fieldwatch.functions.values import ColumnOrName, any_of, digest
 from fieldwatch.operators.companions import Companions, companions
 from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.documents import union_all
+from fieldwatch.operators.paths import nearest_seeds
 from fieldwatch.operators.propagation import settle
 from fieldwatch.sources.scratch import broadcast_if_small, materialize, scratch_table
 
@@ -45,48 +46,50 @@ def groups(raw_papers: DataFrame) -> DataFrame:
 def distances(raw_papers: DataFrame, phrase: str) -> DataFrame:
     """Each author's fewest co-author steps to someone whose paper mentions the phrase.
 
-    A breadth-first search goes from authors to their lists and on to those lists' authors until it
-    finds no one new. `nearest_core` is the least name among the nearest such authors.
+    `nearest_core` is the least name among the nearest such authors. It and `hops` are null for an
+    author whom no chain of joint papers connects with any of them.
     """
     members = materialize(authorships(raw_papers))
     on_subject = any_of(
         mentions_any(F.lower(field), [phrase], whole_words=True) for field in ("title", "abstract")
     )
     core = raw_papers.where(on_subject).select(F.explode(author_names("authors")).alias("member"))
-    nearest = F.min("nearest_core").alias("nearest_core")
-
-    rings = [scratch_table(core.distinct().withColumn("nearest_core", F.col("member")))]
-    while rings[-1].n_rows:
-        lists = members.join(rings[-1].rows, "member").groupBy("group").agg(nearest)
-        neighbours = members.join(lists, "group").groupBy("member").agg(nearest)
-        # A neighbour that is not new can only lie in the last ring or the one before it.
-        known = union_all(*[ring.rows for ring in rings[-2:]])
-        rings.append(scratch_table(neighbours.join(known, "member", "left_anti")))
-
-    reached = union_all(*[ring.rows.withColumn("hops", F.lit(n)) for n, ring in enumerate(rings)])
     everyone = members.select("member").distinct()
-    return everyone.join(reached, "member", "left").select(
-        F.col("member").alias("author"), "hops", "nearest_core"
+    return everyone.join(nearest_seeds(members, core.distinct()), "member", "left").toDF(
+        "author", "hops", "nearest_core"
     )
 
 
-def _node(kind: str, name: str) -> Column:
+def _node(kind: str, name: ColumnOrName) -> Column:
     return F.concat(F.lit(f"{kind}:"), name)
 
 
+def _pools(network: Companions) -> DataFrame:
+    """The sets of authors that act as one: each long list and each cohort."""
+    author = _node("author", "member")
+    in_lists = network.large.select(author, _node("list", F.hex("group")))
+    in_cohorts = network.cohorts.select(author, _node("cohort", "cohort"))
+    return in_lists.union(in_cohorts).toDF("node", "pool")
+
+
 def _contributions(network: Companions) -> DataFrame:
-    """The nodes whose values, times `sign`, add up to those of a member's distinct co-authors.
+    """The authors and pools that, times `sign`, add up to a member's distinct co-authors.
 
-    Whole cohorts stand in for the co-authors from long lists, and the member, who is in one of
-    them, is taken out again. `n_people` is the number of authors behind a node.
+    These are the member's longest list less the member, the cohorts met only on other long lists,
+    and the authors met only on short ones. `n_people` is the number of authors behind a source.
     """
-    cohort_sizes = network.cohorts.groupBy(F.col("cohort").alias("other_cohort")).count()
+    cohorts = network.cohorts
+    sizes = cohorts.groupBy(F.col("cohort").alias("other_cohort")).count()
+    elsewhere = network.overlaps.where(~F.col("at_home")).join(sizes, "other_cohort")
     singly = network.pairs.where(F.col("n_large") == 0)
-    wholesale = network.overlaps.join(cohort_sizes, "other_cohort").join(network.cohorts, "cohort")
+    one = F.lit(1)
     parts = [
-        singly.select("member", _node("author", "other"), F.lit(1), F.lit(1)),
-        wholesale.select("member", _node("cohort", "other_cohort"), F.lit(1), "count"),
-        network.cohorts.select("member", _node("author", "member"), F.lit(-1), F.lit(1)),
+        cohorts.select("member", _node("list", F.hex("home")), one, "home_size"),
+        cohorts.select("member", _node("author", "member"), -one, one),
+        cohorts.join(elsewhere, "cohort").select(
+            "member", _node("cohort", "other_cohort"), one, "count"
+        ),
+        singly.select("member", _node("author", "other"), one, one),
     ]
     return union_all(*[part.toDF("member", "source", "sign", "n_people") for part in parts])
 
@@ -94,41 +97,28 @@ def _contributions(network: Companions) -> DataFrame:
 def influence(raw_papers: DataFrame) -> DataFrame:
     """Each author's distinct co-authors and PageRank, within 0.1% of its exact value.
 
-    The unknown is the share of rank that an author passes to each co-author; a cohort's share is
-    the sum over its members. Authors without co-authors only scale the result.
+    The unknown is the share of rank that an author passes to each co-author. Authors without
+    co-authors only scale the result.
     """
     network = companions(materialize(authorships(raw_papers)))
     contributions = materialize(_contributions(network))
+    author, n_coauthors = _node("author", "member"), F.col("n_coauthors")
     degrees = contributions.groupBy("member").agg(
         F.sum(F.col("sign") * F.col("n_people")).alias("n_coauthors")
     )
     authors = scratch_table(
-        network.memberships.select("member")
-        .distinct()
-        .join(degrees, "member", "left")
-        .join(network.cohorts, "member", "left")
-        .fillna({"n_coauthors": 0}),
-        n_alone=F.count_if(F.col("n_coauthors") == 0),
+        network.memberships.select("member").distinct().join(degrees, "member", "left").fillna(0),
+        n_alone=F.count_if(n_coauthors == 0),
     )
 
-    own_nodes = F.array_compact(F.array(_node("author", "member"), _node("cohort", "cohort")))
-    targets = authors.rows.where(F.col("n_coauthors") > 0).select(
-        "member", F.explode(own_nodes).alias("node"), (1 / F.col("n_coauthors")).alias("part")
-    )
-    bases = targets.groupBy("node").agg(F.sum("part").alias("base"))
-    links = (
-        contributions.join(targets, "member")
-        .groupBy("source", F.col("node").alias("target"))
-        .agg((DAMPING * F.sum(F.col("sign") * F.col("part"))).alias("weight"))
+    connected = authors.rows.where(n_coauthors > 0)
+    bases = connected.select(author.alias("node"), (1 / n_coauthors).alias("base"))
+    links = contributions.join(connected, "member").select(
+        "source", author.alias("target"), (DAMPING * F.col("sign") / n_coauthors).alias("weight")
     )
-    shares = settle(bases, links, DAMPING)
+    shares = settle(bases, _pools(network), links, DAMPING)
 
     total_rank = (authors.n_rows - DAMPING * authors.metrics["n_alone"]) / (1 - DAMPING)
-    rank = F.coalesce(F.col("value") * F.col("n_coauthors"), F.lit(1.0))
-    return (
-        authors.rows.withColumn("node", _node("author", "member"))
-        .join(shares, "node", "left")
-        .select(
-            F.col("member").alias("author"), "n_coauthors", (rank / total_rank).alias("influence")
-        )
-    )
+    rank = F.coalesce(F.col("value") * n_coauthors, F.lit(1.0)) / total_rank
+    ranked = authors.rows.withColumn("node", author).join(shares, "node", "left")
+    return ranked.select(F.col("member").alias("author"), n_coauthors, rank.alias("influence"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fieldwatch.networks.tags import repo_tags
 from fieldwatch.operators.companions import Companions, companions
 from fieldwatch.operators.components import connected_components
+from fieldwatch.operators.documents import union_all
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.sources.scratch import broadcast_if_small, materialize, scratch_table
 
@@ -54,10 +55,12 @@ class _Grouping:
 
     def first_labels(self) -> DataFrame:
         """The parts that are left when each tag keeps one join, for both ways of choosing it."""
-        # Within a cohort ties go to the least tag, or to the second for the least one itself.
-        speakers = top_k_per_group(self._network.cohorts, ["cohort"], ["member"], 2)
-        joins = self._network.within_small_groups().unionByName(
-            self._network.across_cohorts(speakers.select("member", "cohort"))
+        # Among interchangeable tags, ties go to the least, or to the second for the least itself.
+        network = self._network
+        joins = union_all(
+            network.within_small_groups(),
+            network.across_cohorts(top_k_per_group(network.cohorts, ["cohort"], ["member"], 2)),
+            network.at_home(top_k_per_group(network.large, ["group"], ["member"], 2)),
         )
         by_chance = F.col("degree") * F.col("other_degree") / self._total
         merits = {_HEAVIEST: F.col("n_shared"), _SURPRISING: F.col("n_shared") - by_chance}

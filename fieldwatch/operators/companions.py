@@ -1,8 +1,10 @@
 """Which members share groups, exactly, without listing all pairs of a large group.
 
 Authors share papers and tags share documents. Small groups are spelled out as pairs, which is at
-most `SMALL_GROUP` rows per member. In larger groups, the members that belong to just the same
-large groups are interchangeable: they form a cohort, and only cohorts are related to each other.
+most `SMALL_GROUP` rows per member. Members that belong to just the same large groups are
+interchangeable, and form a cohort. The largest of those groups is their home, which is always
+taken whole. Only through its remaining groups is a cohort related to other cohorts, so a group that
+dwarfs the rest is never expanded at all.
 """
 
 from dataclasses import dataclass
@@ -10,47 +12,60 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwatch.sources.scratch import materialize
+from fieldwatch.sources.scratch import materialize, scratch_table
 
 SMALL_GROUP = 32
 
 
 @dataclass(frozen=True)
 class Companions:
-    """Shared groups in compact form. Both relations hold each pair in both directions.
+    """Shared groups in compact form. `n_small` and `n_large` count the shared groups of each kind.
 
     `memberships`: `(group, member, size)`, the input with the size of each group.
-    `cohorts`: `(member, cohort)` for the members of large groups.
-    `overlaps`: `(cohort, other_cohort, n_large)`, counting shared large groups, also with itself.
-    `pairs`: `(member, other, n_small, n_large)` for the members that share a small group.
+    `large`: the `memberships` of large groups.
+    `cohorts`: `(member, cohort, home_size, home)` for the members of large groups.
+    `overlaps`: `(cohort, other_cohort, n_large, at_home)` for the cohorts that meet outside the
+    first one's home. `at_home` tells whether they meet there too.
+    `pairs`: `(member, other, n_small, n_large)` for the members that share a small group, in both
+    directions.
     """
 
     memberships: DataFrame
+    large: DataFrame
     cohorts: DataFrame
     overlaps: DataFrame
     pairs: DataFrame
 
+    def within_small_groups(self) -> DataFrame:
+        """The `pairs` with the number of all groups they share."""
+        n_shared = (F.col("n_small") + F.col("n_large")).alias("n_shared")
+        return self.pairs.select("member", "other", n_shared)
+
     def across_cohorts(self, others: DataFrame, min_shared: int = 1) -> DataFrame:
-        """Pair members with those `others`, a subset of `cohorts`, that share large groups."""
+        """Pair members with those `others`, a subset of `cohorts`, that they meet outside home."""
         return (
             self.overlaps.where(F.col("n_large") >= min_shared)
-            .join(others.toDF("other", "other_cohort"), "other_cohort")
+            .join(others.select("member", "cohort").toDF("other", "other_cohort"), "other_cohort")
             .join(self.cohorts, "cohort")
             .where(F.col("member") != F.col("other"))
             .select("member", "other", F.col("n_large").alias("n_shared"))
         )
 
-    def within_small_groups(self) -> DataFrame:
-        """The `pairs` with the number of all groups they share."""
-        n_shared = (F.col("n_small") + F.col("n_large")).alias("n_shared")
-        return self.pairs.select("member", "other", n_shared)
+    def at_home(self, others: DataFrame) -> DataFrame:
+        """Pair members with those `others`, a subset of `large`, in their home; only it counts."""
+        return (
+            self.cohorts.join(others.select("group", "member").toDF("home", "other"), "home")
+            .where(F.col("member") != F.col("other"))
+            .select("member", "other", F.lit(1).alias("n_shared"))
+        )
 
     def sharing(self, min_shared: int) -> DataFrame:
         """All `(member, other, n_shared)` with `member < other` that share enough groups."""
+        found = self.within_small_groups().union(self.across_cohorts(self.cohorts, min_shared))
+        if min_shared <= 1:
+            found = found.union(self.at_home(self.large))
         return (
-            self.within_small_groups()
-            .unionByName(self.across_cohorts(self.cohorts, min_shared))
-            .where((F.col("member") < F.col("other")) & (F.col("n_shared") >= min_shared))
+            found.where((F.col("member") < F.col("other")) & (F.col("n_shared") >= min_shared))
             .groupBy("member", "other")
             .agg(F.max("n_shared").alias("n_shared"))
         )
@@ -58,38 +73,73 @@ class Companions:
 
 def companions(memberships: DataFrame, small_group: int = SMALL_GROUP) -> Companions:
     """Work out the `Companions` of distinct `(group, member)` rows."""
+    is_large = F.col("size") > small_group
     sizes = materialize(memberships.groupBy("group").agg(F.count("*").alias("size")))
-    sized = materialize(memberships.join(sizes, "group"))
-    large = sized.where(F.col("size") > small_group)
+    sized = scratch_table(memberships.join(sizes, "group"), n_large=F.count_if(is_large))
+    # Without large groups, the empty tables stay unwritten, so that Spark drops their joins.
+    has_large = sized.metrics["n_large"] > 0
+    keep = materialize if has_large else lambda empty: empty
+    large = sized.rows.where(is_large & has_large)
 
     # A 128-bit fingerprint of a member's set of groups, which needs neither order nor gathering.
     halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), "group"))) for half in range(2)]
-    cohorts = materialize(large.groupBy("member").agg(F.concat_ws("-", *halves).alias("cohort")))
-    attendance = large.join(cohorts, "member").select("group", "cohort").distinct()
-    overlaps = materialize(
-        attendance.join(attendance.toDF("group", "other_cohort"), "group")
-        .groupBy("cohort", "other_cohort")
-        .agg(F.count("*").alias("n_large"))
+    largest = F.max(F.struct(F.col("size").alias("home_size"), F.col("group").alias("home")))
+    cohorts = keep(
+        large.groupBy("member")
+        .agg(F.concat_ws("-", *halves).alias("cohort"), largest.alias("largest"))
+        .select("member", "cohort", "largest.*")
+    )
+    attendance = keep(large.join(cohorts, "member").select("group", "cohort", "home").distinct())
+    overlaps = keep(_overlaps(attendance))
+    small = sized.rows.where(F.col("size").between(2, small_group))
+    pairs = _with_large_groups(_small_pairs(small), cohorts, attendance, overlaps)
+    return Companions(sized.rows, large, cohorts, overlaps, pairs)
+
+
+def _with_at_home(meetings: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Add `at_home`: whether the `other_cohort` belongs to the `home` group."""
+    present = attendance.select("group", "cohort", F.lit(True))
+    return meetings.join(
+        present.toDF("home", "other_cohort", "at_home"), ["home", "other_cohort"], "left"
+    ).fillna({"at_home": False})
+
+
+def _overlaps(attendance: DataFrame) -> DataFrame:
+    elsewhere = (
+        attendance.where(F.col("group") != F.col("home"))
+        .join(attendance.select("group", F.col("cohort").alias("other_cohort")), "group")
+        .groupBy("cohort", "home", "other_cohort")
+        .count()
     )
+    n_large = (F.col("count") + F.col("at_home").cast("int")).alias("n_large")
+    return _with_at_home(elsewhere, attendance).select("cohort", "other_cohort", n_large, "at_home")
 
-    # A member without a cohort gets a key that matches nothing; nulls would meet in one task.
-    own_keys = {
-        "cohort": F.coalesce("cohort", F.hex(F.xxhash64("member"))),
-        "other_cohort": F.coalesce("other_cohort", F.hex(F.xxhash64("other"))),
-    }
-    pairs = (
-        sized.where(F.col("size").between(2, small_group))
-        .groupBy("group")
+
+def _small_pairs(small: DataFrame) -> DataFrame:
+    return (
+        small.groupBy("group")
         .agg(F.collect_list("member").alias("members"))
         .withColumn("member", F.explode("members"))
         .withColumn("other", F.explode("members"))
         .where(F.col("member") != F.col("other"))
         .groupBy("member", "other")
         .agg(F.count("*").alias("n_small"))
-        .join(cohorts, "member", "left")
-        .join(cohorts.toDF("other", "other_cohort"), "other", "left")
+    )
+
+
+def _with_large_groups(
+    pairs: DataFrame, cohorts: DataFrame, attendance: DataFrame, overlaps: DataFrame
+) -> DataFrame:
+    # A member without a cohort gets a key that matches nothing; nulls would meet in one task.
+    own_keys = {
+        "cohort": F.coalesce("cohort", F.hex(F.xxhash64("member"))),
+        "other_cohort": F.coalesce("other_cohort", F.hex(F.xxhash64("other"))),
+    }
+    placed = (
+        pairs.join(cohorts, "member", "left")
+        .join(cohorts.select("member", "cohort").toDF("other", "other_cohort"), "other", "left")
         .withColumns(own_keys)
-        .join(overlaps, ["cohort", "other_cohort"], "left")
-        .select("member", "other", "n_small", F.coalesce("n_large", F.lit(0)).alias("n_large"))
+        .join(overlaps.drop("at_home"), ["cohort", "other_cohort"], "left")
     )
-    return Companions(sized, cohorts, overlaps, pairs)
+    n_large = F.coalesce("n_large", F.col("at_home").cast("int")).alias("n_large")
+    return _with_at_home(placed, attendance).select(*pairs.columns, n_large)

@@ -8,7 +8,7 @@ from fieldwatch.sources.scratch import materialize, scratch_table
 # Below this many links several steps share a job. Above, each step reads a written table, which
 # lets Spark split the links of a hub over several tasks.
 _LARGE_NETWORK = 20_000_000
-_STEPS_PER_SMALL_JOB = 6
+_STEPS_PER_SMALL_JOB = 4
 _MAX_STEPS = 300
 
 # If no equation is off by more than this part of its base, no value is off by more than this part.
@@ -16,43 +16,56 @@ _TOLERANCE = 5e-4
 # A hub's value dwarfs its base, so its equation may also be off by this part of the value.
 _HUB_TOLERANCE = 2e-6
 
+_STATE = ("value", "previous", "boost")
 
-def settle(bases: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+
+def settle(bases: DataFrame, pools: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """Solve `value = base + sum of weight * value of source` for every node, to within 0.1%.
 
-    `bases` has `(node, base)` and `links` has `(source, target, weight)`. The weights must be
-    those of a walk on an undirected network, times `damping`. That allows Chebyshev acceleration,
-    which needs about a third of the steps of plain repetition.
+    `bases` has `(node, base)` and `links` has `(source, target, weight)`. A source is a node, or a
+    pool that stands for the sum of the nodes that `pools` lists for it as `(node, pool)`.
+
+    The weights must be those of a walk on an undirected network, times `damping`. That allows
+    Chebyshev acceleration, which needs about a third of the steps of plain repetition.
     """
-    nodes = materialize(bases.withColumn("number", F.monotonically_increasing_id()))
-    routes = scratch_table(_routes(nodes, links))
-    n_steps = 1 if routes.n_rows > _LARGE_NETWORK else _STEPS_PER_SMALL_JOB
-    guess = F.col("base") / (1 - damping)
-    state = nodes.select(F.col("number"), guess, guess, F.lit(1.0))
-    state = state.toDF("source", "value", "previous", "boost")
+    pool_names = pools.select(F.col("pool").alias("node")).distinct()
+    names = bases.unionByName(pool_names, allowMissingColumns=True)
+    numbered = materialize(names.withColumn("number", F.monotonically_increasing_id()))
+    routes = scratch_table(_routes(numbered, pools, links))
+    gathering = routes.rows.where(F.isnull("weight")).select("source", "target")
+    passing_on = routes.rows.where(F.isnotnull("weight") | F.isnotnull("base"))
 
-    step, saved = _step(damping), None
+    guess = F.col("base") / (1 - damping)
+    state = numbered.where(F.isnotnull("base")).select("number", guess, guess, F.lit(1.0))
+    state = state.toDF("source", *_STATE)
+    totals = [F.sum(name).alias(name) for name in _STATE]
+    n_steps = 1 if routes.n_rows > _LARGE_NETWORK else _STEPS_PER_SMALL_JOB
+    receiver, step, saved = F.col("target").alias("source"), _step(damping), None
     for _ in range(0, _MAX_STEPS, n_steps):
         for _ in range(n_steps):
-            received = routes.rows.join(state, "source")
-            state = received.groupBy(F.col("target").alias("source")).agg(*step)
+            with_pools = state.join(gathering, "source").groupBy(receiver).agg(*totals)
+            state = with_pools.join(passing_on, "source").groupBy(receiver).agg(*step)
         outdated, saved = saved, scratch_table(state, n_unsettled=F.count_if(~F.col("settled")))
         if outdated:
             outdated.drop()
         state = saved.rows
         if not saved.metrics["n_unsettled"]:
             values = state.select("source", "previous").toDF("number", "value")
-            return nodes.join(values, "number").select("node", "value")
+            return numbered.join(values, "number").select("node", "value")
     raise RuntimeError("the values do not settle; are the links those of an undirected network?")
 
 
-def _routes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The links between node numbers, and a loop with its `base` that carries each node's state."""
+def _routes(numbered: DataFrame, pools: DataFrame, links: DataFrame) -> DataFrame:
+    """All ways that values take, between numbers. Only the links have a `weight`.
+
+    The others lead from a node to its pools, or back to itself with its `base` to carry its state.
+    """
+    routes = links.unionByName(pools.toDF("source", "target"), allowMissingColumns=True)
     for end in ("source", "target"):
-        numbers = nodes.select(F.col("node").alias(end), "number")
-        links = links.join(numbers, end).drop(end).withColumnRenamed("number", end)
-    loops = nodes.select(F.col("number").alias("source"), F.col("number").alias("target"), "base")
-    return links.unionByName(loops, allowMissingColumns=True)
+        numbers = numbered.select(F.col("node").alias(end), "number")
+        routes = routes.join(numbers, end).drop(end).withColumnRenamed("number", end)
+    loops = numbered.where(F.isnotnull("base")).select("number", "number", "base")
+    return routes.unionByName(loops.toDF("source", "target", "base"), allowMissingColumns=True)
 
 
 def _step(damping: float) -> list[Column]:

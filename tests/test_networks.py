@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldwatch.networks import communities, queries
 from fieldwatch.networks.links import opening_of
-from fieldwatch.operators import components
+from fieldwatch.operators import components, paths
 from fieldwatch.operators.companions import companions
 from fieldwatch.sources.scratch import materialize
 from tests import brute_force
@@ -93,7 +93,29 @@ def test_companions_count_shared_groups_exactly(spark):
 def test_a_huge_group_is_one_cohort_and_no_pairs(spark):
     members = spark.range(100_000).select(F.lit(1).alias("group"), F.col("id").alias("member"))
     network = companions(materialize(members))
-    assert (network.pairs.count(), network.overlaps.count()) == (0, 1)
+    assert network.cohorts.select("cohort").distinct().count() == 1
+    assert (network.pairs.count(), network.overlaps.count()) == (0, 0)
+
+
+def test_a_group_that_spans_many_cohorts_does_not_pair_them_up(spark):
+    members = spark.range(50_000).toDF("member")
+    everyone = members.withColumn("group", F.lit(-1))
+    teams = members.withColumn("group", F.col("member") % 1000)
+    network = companions(materialize(everyone.union(teams)))
+    assert (network.pairs.count(), network.overlaps.count()) == (0, 1000)
+
+
+@pytest.mark.parametrize(("length", "small_remainder"), [(12, 0), (3000, paths.SMALL_REMAINDER)])
+def test_a_chain_is_followed_from_both_ends_to_its_middle(spark, length, small_remainder):
+    names = [f"{number:04}" for number in range(length + 1)]
+    rows = [(at, name) for at in range(length) for name in names[at : at + 2]] + [(-1, "alone")]
+    memberships = spark.createDataFrame(rows, "group int, member string")
+    seeds = spark.createDataFrame([names[:1], names[-1:]], "member string")
+
+    found = paths.nearest_seeds(materialize(memberships), seeds, 2, small_remainder).collect()
+    assert sorted(map(tuple, found)) == [
+        (name, *min((at, names[0]), (length - at, names[-1]))) for at, name in enumerate(names)
+    ]
 
 
 def test_influence_is_the_exact_pagerank_within_a_thousandth(spark, network_dir):
