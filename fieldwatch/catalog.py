@@ -11,6 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# The packages that have a `queries` module, in the order in which data passes through them.
+PACKAGES = (
+    "sources",
+    "operators",
+    "plans",
+    "streaming",
+    "quality",
+    "history",
+    "trends",
+    "networks",
+    "briefs",
+    "learning",
+)
+
 _ROOT = Path(__file__).parent
 
 
@@ -25,8 +39,7 @@ def public_functions(module: ModuleType) -> dict[str, Callable]:
 
 def named_queries() -> dict[str, Query]:
     """The public functions of every package's `queries` module, by name."""
-    packages = sorted(path.parent.name for path in _ROOT.glob("*/queries.py"))
-    modules = [import_module(f"{__package__}.{package}.queries") for package in packages]
+    modules = [import_module(f"{__package__}.{package}.queries") for package in PACKAGES]
     return {name: query for module in modules for name, query in public_functions(module).items()}
 
 

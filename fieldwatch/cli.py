@@ -1,23 +1,61 @@
-"""The command line: `python -m fieldwatch <command>`."""
+"""The command line: `python -m fieldwatch <command>`.
+
+Each public function of `commands` is a command. Its required parameters become positional
+arguments and its optional ones become flags, so a new command needs no wiring here.
+"""
 
 import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from fieldwatch import catalog, commands
 from fieldwatch.schemas import SOURCES
 from fieldwatch.session import start_session
 
+_HELP = {
+    "feeds": "stored Atom feeds: a Parquet table of responses or, for a batch, a folder of files",
+    "pages": "stored search responses: a Parquet table or, for a batch, a folder of files",
+    "archive": "an archive that ingestion wrote",
+    "source": " or ".join(SOURCES),
+    "raw_papers": "the raw paper table",
+    "raw_repos": "the raw repository table",
+    "raw_table": "the raw table of that source",
+    "table": "the Parquet table to work on",
+    "tables_dir": "a folder of input tables, each stored as <name>.parquet",
+    "terms": "a table of term_id, topic and keyword",
+    "data_dir": "the corpus's data folder, which holds raw/ and silver/",
+    "output": "the table to write; an existing one is replaced",
+    "output_dir": "the folder for everything that the command writes",
+    "set_aside": "the table that collects rows without an id",
+    "first": "the first month to rebuild, as YYYY-MM",
+    "last": "the last month to rebuild, as YYYY-MM",
+    "name": "one of the queries listed below",
+    "query": 'groups of terms with OR between them, such as "llm evaluation OR cat:cs.AI"',
+    "max_results": "keep only this many of the newest hits",
+    "every": 'keep running at this interval, such as "5 minutes", instead of ending',
+}
+
 
 def _query_list() -> str:
     lines = [f"  {name}: {query.__doc__}" for name, query in catalog.named_queries().items()]
     return "\n".join(["queries:", *sorted(lines)])
 
 
-def _parser() -> argparse.ArgumentParser:
+def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     choices = {"source": SOURCES, "name": list(catalog.named_queries())}
+    _, *parameters = inspect.signature(command).parameters.values()
+    for parameter in parameters:
+        name, text = parameter.name, _HELP[parameter.name]
+        if parameter.default is parameter.empty:
+            parser.add_argument(name, choices=choices.get(name), metavar=name.upper(), help=text)
+        else:
+            kind, _ = typing.get_args(parameter.annotation)
+            parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help=text)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldwatch")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in catalog.public_functions(commands).items():
@@ -29,16 +67,7 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            if parameter.default is parameter.empty:
-                allowed = choices.get(parameter.name)
-                subparser.add_argument(
-                    parameter.name, choices=allowed, metavar=parameter.name.upper()
-                )
-            else:
-                kind, _ = typing.get_args(parameter.annotation)
-                subparser.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind)
+        _add_arguments(subparser, command)
     return parser
 
 

@@ -12,7 +12,7 @@ from fieldwatch.plans.layout import DataFolder
 from fieldwatch.plans.refresh import refresh as refresh_stages
 from fieldwatch.schemas import PAPERS, REPOS
 from fieldwatch.sources.files import export_response_files
-from fieldwatch.sources.responses import FORMATS, PAPER_FEEDS, REPO_PAGES
+from fieldwatch.sources.responses import FAILED, FORMATS, PAPER_FEEDS, REPO_PAGES
 from fieldwatch.sources.tables import read_table, replace_table
 from fieldwatch.streaming import ingest as live_ingest
 from fieldwatch.streaming import links, monitors
@@ -35,6 +35,12 @@ def _built_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.build(*[read_table(spark, table) for table in tables])
 
 
+def _exit_if_failed(report: ingest.IngestReport) -> None:
+    """Let a scheduler see that a source had malformed responses and nothing else to offer."""
+    if report.status == FAILED:
+        raise SystemExit(f"{report.source} yielded no rows; {report.n_failed} malformed responses")
+
+
 def ingest_papers(
     spark: SparkSession,
     feeds: str,
@@ -43,7 +49,9 @@ def ingest_papers(
     max_results: int | None = None,
 ) -> None:
     """Turn stored Atom feeds into the raw paper table, and archive them."""
-    ingest.ingest(spark, PAPER_FEEDS, feeds, output_dir, query=query, max_results=max_results)
+    _exit_if_failed(
+        ingest.ingest(spark, PAPER_FEEDS, feeds, output_dir, query=query, max_results=max_results)
+    )
 
 
 def ingest_repos(
@@ -54,7 +62,9 @@ def ingest_repos(
     max_results: int | None = None,
 ) -> None:
     """Turn stored search responses into the raw repository table, and archive them."""
-    ingest.ingest(spark, REPO_PAGES, pages, output_dir, query=query, max_results=max_results)
+    _exit_if_failed(
+        ingest.ingest(spark, REPO_PAGES, pages, output_dir, query=query, max_results=max_results)
+    )
 
 
 def ingest_all(spark: SparkSession, feeds: str, pages: str, data_dir: str) -> None:
@@ -134,7 +144,13 @@ def describe(spark: SparkSession, table: str) -> None:
     stored = read_table(spark, table)
     stored.printSchema()
     reports.total(stored).show()
-    reports.preview(stored, stored.columns).show(truncate=False)
+    stored.show(reports.PREVIEW_ROWS, truncate=False)
+
+
+def validate(spark: SparkSession, table: str) -> None:
+    """Check that a stored table has all document columns, and count its rows and documents."""
+    counts = reports.census(read_table(spark, table, schemas.DOCUMENTS))
+    counts.orderBy("is_total", "source").show()
 
 
 def stream_papers(

@@ -9,6 +9,8 @@ from fieldwatch.functions.text import is_blank
 from fieldwatch.operators.documents import lacks_text
 
 ALL_SOURCES = "all"
+PREVIEW_COLUMNS = ("source", "doc_id", "title")
+PREVIEW_ROWS = 5
 
 
 def total(table: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def census(documents: DataFrame) -> DataFrame:
 
 
 def preview(
-    table: DataFrame, columns: Sequence[str] = ("source", "doc_id", "title"), n: int = 5
+    table: DataFrame, columns: Sequence[str] = PREVIEW_COLUMNS, n: int = PREVIEW_ROWS
 ) -> DataFrame:
     """The first `n` rows in the order of the shown columns, so that a preview is repeatable."""
     return table.select(*columns).orderBy(*columns).limit(n)

@@ -43,9 +43,9 @@ def publish(frame: DataFrame, path: str) -> Publication:
     log.info("wrote %d rows to %s: %s", n_written, path, written.get)
 
     table = read_table(frame.sparkSession, path)
-    stored = Publication(
-        table, dict(reports.per_source(table).collect()), reports.preview(table).collect()
-    )
+    # Unsorted, the preview reads one file instead of the whole table.
+    preview = table.select(*reports.PREVIEW_COLUMNS).take(reports.PREVIEW_ROWS)
+    stored = Publication(table, dict(reports.per_source(table).collect()), preview)
     if stored.n_rows != n_written:
         raise RuntimeError(f"{path} holds {stored.n_rows} rows, but {n_written} were written")
     log.info("read back %d rows: %s", stored.n_rows, stored.per_source)

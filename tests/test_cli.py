@@ -6,7 +6,7 @@ from fieldwatch import cli
 from fieldwatch.plans.layout import DataFolder
 from fieldwatch.sources.tables import read_table, table_path
 from fieldwatch.streaming.sinks import read_appended
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, responses, run_sql, write_tables
 
 
 @pytest.fixture
@@ -50,6 +50,13 @@ def test_tables_can_be_searched_and_described(run, awkward_dir):
     repos = table_path(awkward_dir, "raw_repos")
     assert run("search", "github", repos, "--query", "c++", "--max-results", 2).count("2025-") == 2
     assert "stargazers_count: long" in run("describe", repos)
+    assert "|    true|   all|   400|" in run("validate", table_path(awkward_dir, "research_docs"))
+
+
+def test_a_single_source_with_only_malformed_responses_ends_in_an_error(run, tmp_path):
+    tables_dir = write_tables(tmp_path / "in", paper_feeds=responses("<feed>"))
+    with pytest.raises(SystemExit, match="1 malformed"):
+        run("ingest-papers", table_path(tables_dir, "paper_feeds"), tmp_path / "out")
 
 
 def test_a_named_query_can_be_stored(spark, run, awkward_dir, tmp_path):

@@ -1,6 +1,10 @@
 """Every query must cope with tables that hold nothing, or next to nothing."""
 
+import re
+from pathlib import Path
+
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldwatch.catalog import named_queries
 from tests.support import day, document, paper, repo, responses, write_tables
@@ -27,6 +31,13 @@ def test_empty_tables(result_of, empty_dir, name):
         assert result_of(name, empty_dir).num_rows == FIXED_ROWS.get(name, 0)
 
 
+@pytest.fixture(scope="module")
+def documented_columns():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    entries = re.findall(r"### (\w+)\n.*?- Returns: (.*?)(?:\n\n|\Z)", text, re.DOTALL)
+    return {name: re.findall(r"`(\w+) (\S+)`", columns) for name, columns in entries}
+
+
 @pytest.fixture(scope="module")
 def bare_dir(tmp_path_factory):
     return write_tables(
@@ -55,3 +66,9 @@ def test_a_few_rows_of_nulls(result_of, bare_dir, name):
         "stream_topic_windows": 7,
     }
     assert result_of(name, bare_dir).num_rows <= (FIXED_ROWS | rows_per_topic).get(name, 2)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_the_columns_are_the_documented_ones(result_of, bare_dir, documented_columns, name):
+    schema = from_arrow_schema(result_of(name, bare_dir).schema)
+    assert [(f.name, f.dataType.simpleString()) for f in schema] == documented_columns[name]
