@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import words
 from fieldwatch.functions.values import constant
-from fieldwatch.operators.documents import identified, union_all
+from fieldwatch.operators.documents import identified, union_all, with_own_source
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.words import once_each, title_and_body, variants
 from fieldwatch.schemas import PAPERS, REPOS
@@ -81,7 +81,8 @@ def _vectors(documents: DataFrame) -> DataFrame:
     `number` stands in for the id in sorts and joins, because ids that begin alike sort slowly.
     """
     source, term = F.col("source"), F.col("term")
-    texts = identified(documents).select("source", "doc_id", title_and_body().alias("text"))
+    text = title_and_body().alias("text")
+    texts = with_own_source(identified(documents)).select("source", "doc_id", text)
     postings = once_each(variants(texts, ["doc_id"]), ["source", "doc_id"], words("text"), "word")
     mass = F.log(texts.select("doc_id").distinct().count() / F.count("*")) ** 2
     can_be_shared = F.bool_or(source == PAPERS) & F.bool_or(source == REPOS) & (mass > 0)

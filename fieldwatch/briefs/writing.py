@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldwatch.briefs.evidence import BRIEF, candidates, cite
 from fieldwatch.functions.addresses import without_version
-from fieldwatch.operators.documents import union_all
+from fieldwatch.operators.documents import union_all, with_own_source
 from fieldwatch.operators.ranking import greatest_row, top_k_per_group
 from fieldwatch.schemas import PAPERS, REPOS
 from fieldwatch.sources.scratch import materialize
@@ -19,6 +19,7 @@ def weekly_briefs(documents: DataFrame, vocabulary: Vocabulary, k: int = 2) -> D
 
     It tells how much appeared and which keyword led, then quotes the `k` best works of each source.
     """
+    documents = with_own_source(documents)
     eligible = materialize(candidates(documents, vocabulary))
     volumes = _volumes(eligible)
     quotes = _quotes(eligible, documents, vocabulary, k)

@@ -119,7 +119,8 @@ def _addresses() -> Column:
 def families(documents: DataFrame) -> DataFrame:
     """Group the documents that chains of shared addresses connect, so one effort counts once.
 
-    Addresses are nodes of the graph too, so a much-cited one adds edges and no pairs.
+    Addresses are nodes of the graph too, so a much-cited one adds edges and no pairs. A document
+    counts towards `n_papers` and `n_repos` by the sources that its rows state.
     """
     node = F.concat(F.lit("document:"), "doc_id")
     address_node = F.coalesce(F.concat(F.lit("address:"), "address"), node)
@@ -129,11 +130,15 @@ def families(documents: DataFrame) -> DataFrame:
         .select(node.alias("a"), address_node.alias("b"))
         .distinct()
     )
-    nodes = identified(documents).select("doc_id", "source", node.alias("node")).distinct()
+    nodes = (
+        identified(documents)
+        .groupBy("doc_id", node.alias("node"))
+        .agg(*[F.bool_or(F.col("source") == source).alias(source) for source in (PAPERS, REPOS)])
+    )
     members = materialize(nodes.join(connected_components(edges), "node").drop("node"))
     summary = members.groupBy("component").agg(
         F.min("doc_id").alias("family_id"),
-        F.count_if(F.col("source") == PAPERS).alias("n_papers"),
-        F.count_if(F.col("source") == REPOS).alias("n_repos"),
+        F.count_if(PAPERS).alias("n_papers"),
+        F.count_if(REPOS).alias("n_repos"),
     )
-    return members.join(broadcast_if_small(summary), "component").drop("component", "source")
+    return members.join(broadcast_if_small(summary), "component").drop("component", PAPERS, REPOS)

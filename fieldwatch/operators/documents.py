@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.addresses import paper_number
 from fieldwatch.functions.text import is_blank
 from fieldwatch.operators.ranking import greatest_row
-from fieldwatch.schemas import DOCUMENTS, PAPERS, REPOS
+from fieldwatch.schemas import DOCUMENTS, PAPERS, REPOS, SOURCES
 
 TEXT_COLUMNS = ("title", "body_text")
 
@@ -105,6 +105,12 @@ def dated(documents: DataFrame) -> DataFrame:
     return identified(documents).where(F.col("published_at").isNotNull())
 
 
+def with_own_source(documents: DataFrame) -> DataFrame:
+    """Take `source` from the `doc_id`, so that a misfiled row cannot split its document in two."""
+    named = F.substring_index("doc_id", ":", 1)
+    return documents.withColumn("source", F.coalesce(F.when(named.isin(*SOURCES), named), "source"))
+
+
 def with_id(raw: DataFrame) -> DataFrame:
     """The rows of a raw table that name their paper or repository."""
     return raw.where(F.col("id") != "")

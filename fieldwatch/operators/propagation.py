@@ -38,13 +38,14 @@ def settle(bases: DataFrame, pools: DataFrame, links: DataFrame, damping: float)
     guess = F.col("base") / (1 - damping)
     state = numbered.where(F.isnotnull("base")).select("number", guess, guess, F.lit(1.0))
     state = state.toDF("source", *_STATE)
-    totals = [F.sum(name).alias(name) for name in _STATE]
-    n_steps = 1 if routes.n_rows > _LARGE_NETWORK else _STEPS_PER_SMALL_JOB
-    receiver, step, saved = F.col("target").alias("source"), _step(damping), None
+    totals, step = [F.sum(name).alias(name) for name in _STATE], _step(damping)
+    is_large = routes.n_rows > _LARGE_NETWORK
+    n_steps = 1 if is_large else _STEPS_PER_SMALL_JOB
+    saved = None
     for _ in range(0, _MAX_STEPS, n_steps):
         for _ in range(n_steps):
-            with_pools = state.join(gathering, "source").groupBy(receiver).agg(*totals)
-            state = with_pools.join(passing_on, "source").groupBy(receiver).agg(*step)
+            with_pools = _send(state, gathering, totals)
+            state = _send(materialize(with_pools) if is_large else with_pools, passing_on, step)
         outdated, saved = saved, scratch_table(state, n_unsettled=F.count_if(~F.col("settled")))
         if outdated:
             outdated.drop()
@@ -55,6 +56,12 @@ def settle(bases: DataFrame, pools: DataFrame, links: DataFrame, damping: float)
     raise RuntimeError("the values do not settle; are the links those of an undirected network?")
 
 
+def _send(values: DataFrame, routes: DataFrame, aggregates: list[Column]) -> DataFrame:
+    """Aggregate what arrives at each target, which is the `source` of the next step."""
+    arrived = routes.join(values.hint("shuffle_hash"), "source")
+    return arrived.groupBy(F.col("target").alias("source")).agg(*aggregates)
+
+
 def _routes(numbered: DataFrame, pools: DataFrame, links: DataFrame) -> DataFrame:
     """All ways that values take, between numbers. Only the links have a `weight`.
 

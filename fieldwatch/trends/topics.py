@@ -128,11 +128,12 @@ def recent_series(
         dated(documents)
         .where((published >= plus_days(monday, -7 * n_weeks)) & (published < monday))
         .select(each_topic(vocabulary), week, "source", "doc_id")
-        .distinct()
+        .groupBy("topic", "week", "doc_id")
+        .agg(*[F.bool_or(F.col("source") == source).alias(source) for source in (PAPERS, REPOS)])
         .groupBy("topic", "week")
         .agg(
-            F.count_if(F.col("source") == PAPERS).alias("papers"),
-            F.count_if(F.col("source") == REPOS).alias("repos"),
+            F.count_if(PAPERS).alias("papers"),
+            F.count_if(REPOS).alias("repos"),
             F.count("*").alias("n_docs"),
         )
     )

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from random import Random
 from xml.sax.saxutils import escape, quoteattr
 
+from fieldwatch.schemas import SOURCES
 from tests.support import Rows, day, document, paper, repo
 
 _CODE = "https://code.example.org"
@@ -193,13 +194,14 @@ class _Draw(Random):
 def awkward_tables(seed: int) -> dict[str, Rows]:
     draw = _Draw(seed)
     documents = draw.with_near_copies([draw.stored_document() for _ in range(200)])
+    misfiled = [row | {"source": source} for row in documents[:12] for source in SOURCES]
     search_columns = ("source", "search_query", "max_results", "question")
     return {
         "paper_feeds": draw.fetches([draw.feed() for _ in range(25)]),
         "repo_pages": draw.fetches([draw.page() for _ in range(25)]),
         "raw_papers": draw.with_near_copies([draw.raw_paper() for _ in range(120)]),
         "raw_repos": draw.with_near_copies([draw.raw_repo() for _ in range(250)]),
-        "research_docs": documents,
+        "research_docs": documents + misfiled,
         "doc_reviews": [
             {
                 "review_id": number,

@@ -50,7 +50,7 @@ def test_tables_can_be_searched_and_described(run, awkward_dir):
     repos = table_path(awkward_dir, "raw_repos")
     assert run("search", "github", repos, "--query", "c++", "--max-results", 2).count("2025-") == 2
     assert "stargazers_count: long" in run("describe", repos)
-    assert "|    true|   all|   400|" in run("validate", table_path(awkward_dir, "research_docs"))
+    assert "|    true|   all|   424|" in run("validate", table_path(awkward_dir, "research_docs"))
 
 
 def test_a_single_source_with_only_malformed_responses_ends_in_an_error(run, tmp_path):

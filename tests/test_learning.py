@@ -265,6 +265,13 @@ def test_volume_forecasts_match_a_four_week_mean_without_seeing_their_weeks(
     assert {row[:2]: row.forecast for row in again} == {row[:2]: row.forecast for row in tested}
 
 
+def test_a_document_filed_under_both_sources_adds_one_to_the_volume(spark):
+    row = document("github:1", title="agent", published_at=day(-1))
+    documents = frame(spark, "research_docs", [row, row | {"source": "arxiv"}])
+    volumes = forecasts.topic_volume(documents, {"agents": ["agent"]}).orderBy("week_start")
+    assert column(volumes, "actual") == [0, 0, 0, 1, None, None, None, None]
+
+
 def test_star_forecasts_cover_the_active_repositories_and_ignore_later_stars(spark, tables_dir):
     found = queries.forecast_star_gain(spark, tables_dir)
     rows = stored_rows(tables_dir, "raw_repos")

@@ -171,11 +171,12 @@ def addresses(row):
 
 def test_families_are_connected_through_shared_addresses(spark, tables_dir):
     rows = [row for row in stored_rows(tables_dir, "research_docs") if row["source_id"]]
+    sources = brute_force.sets_by_key((row["doc_id"], [row["source"]]) for row in rows)
     expected = []
     for part in brute_force.connected_sets({(row["doc_id"],)} | addresses(row) for row in rows):
         ids = [node[0] for node in part if isinstance(node, tuple)]
-        n_papers = sum(doc_id.startswith("arxiv:") for doc_id in ids)
-        family = {"family_id": min(ids), "n_papers": n_papers, "n_repos": len(ids) - n_papers}
+        sizes = Counter(source for doc_id in ids for source in sources[doc_id])
+        family = {"family_id": min(ids), "n_papers": sizes["arxiv"], "n_repos": sizes["github"]}
         expected += [{"doc_id": doc_id, **family} for doc_id in ids]
     assert_same_rows(queries.project_families(spark, tables_dir), expected)
 
