@@ -39,7 +39,8 @@ class IngestReport:
 
 def read_responses(spark: SparkSession, path: str, form: ResponseFormat) -> DataFrame:
     """The responses at `path`: a Parquet table, such as an archive, or a folder of their files."""
-    if path.rstrip("/").endswith(".parquet") or locate(spark, path).is_complete():
+    folder = locate(spark, path)
+    if folder.name.endswith(".parquet") or folder.holds("{*,*/*,*/*/*}.parquet"):
         return read_table(spark, path, RESPONSES)
     return read_response_files(spark, path, form)
 

@@ -31,6 +31,10 @@ class Folder:
         """Whether a Spark write into this folder has been committed."""
         return (self / "_SUCCESS").exists()
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything inside matches a glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._path))
+
     def child_names(self) -> list[str]:
         """The sorted names directly inside; none if the folder is missing."""
         if not self.exists():

@@ -18,10 +18,10 @@ from tests.support import session_settings, write_tables
 def spark() -> Iterator[SparkSession]:
     """A session far from UTC and with daylight saving time, to show that neither matters.
 
-    It also refuses any join that would pair all rows of both sides.
+    It also refuses any join that would pair all rows of both sides, and retries a failed task once.
     """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.crossJoin.enabled", "false")

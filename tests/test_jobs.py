@@ -1,6 +1,7 @@
 """Batch jobs: what they publish, and what they leave alone. Broken input is made up."""
 
 import logging
+import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from fieldwatch.operators import documents
 from fieldwatch.plans import maintain, publish, queries
-from fieldwatch.plans.ingest import ingest, ingest_sources
+from fieldwatch.plans.ingest import ingest, ingest_sources, read_responses
 from fieldwatch.plans.layout import DataFolder, SourceFolder
 from fieldwatch.plans.refresh import refresh
 from fieldwatch.sources.responses import PAPER_FEEDS
@@ -79,6 +80,18 @@ def test_ingestion_archives_everything_lists_failures_and_can_be_replayed(spark,
     assert column(read_table(spark, output.table), "title") == ["a", "b"]
 
 
+@pytest.mark.parametrize("place", ["", "day=1"])
+def test_a_folder_is_read_as_a_table_or_as_files_by_what_it_holds(spark, tmp_path, place):
+    table, files = tmp_path / "table", tmp_path / "files"
+    for folder in (table, files):
+        (folder / place).mkdir(parents=True)
+    shutil.copy(inputs(tmp_path / "in", [feed("a")])["arxiv"], table / place)
+    (files / place / "a.xml").write_text(feed("a"))
+    (files / "_SUCCESS").touch()
+    for folder in (table, files):
+        assert column(read_responses(spark, str(folder), PAPER_FEEDS), "payload") == [feed("a")]
+
+
 def test_ingestion_can_keep_only_the_hits_of_a_search(spark, tmp_path):
     feeds = inputs(tmp_path / "in", [feed("agent 2", "agent 1", "reagent")])["arxiv"]
     output = SourceFolder(str(tmp_path / "out"))

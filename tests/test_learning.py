@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from random import Random
+from string import digits
 
 import numpy as np
 import pytest
@@ -183,6 +185,33 @@ def test_planted_births_splits_merges_and_fades_are_found(spark):
     assert [row.theme_words[0] for row in events if row.event == "born"] == ["quantum0"]
 
 
+def test_a_subject_that_appears_and_one_that_vanishes_are_found_in_the_texts(spark):
+    draw = Random(1)
+    months = {"agent": (1, 2, 3, 4), "abacus": (1, 2), "quantum": (3, 4)}
+    rows = [
+        document(
+            f"arxiv:{subject}-{month}-{number}",
+            body_text=" ".join(f"{subject}{n}" for n in draw.sample(range(20), 10)),
+            published_at=day(30 * (month - 1)),
+            ingested_at=day(100),
+        )
+        for subject, active in months.items()
+        for month in active
+        for number in range(100)
+    ]
+    events = evolution.theme_events(frame(spark, "research_docs", rows)).collect()
+    assert sorted(
+        (row.month_start.month, row.theme_words[0].rstrip(digits), row.event)
+        for row in events
+        if row.event != "continued"
+    ) == [
+        (1, "abacus", "born"),
+        (1, "agent", "born"),
+        (3, "abacus", "faded"),
+        (3, "quantum", "born"),
+    ]
+
+
 def test_every_theme_of_a_month_is_accounted_for_in_the_next(spark, tables_dir):
     events = queries.track_theme_evolution(spark, tables_dir).collect()
 
@@ -219,6 +248,11 @@ def test_a_synonym_is_found_although_it_never_meets_its_keyword(spark):
     assert not [row for row in found if row.term in vocabulary[row.topic]]
 
 
+def test_texts_without_words_give_no_related_terms(spark):
+    wordless = frame(spark, "research_docs", [document("arxiv:1", title="?!")])
+    assert meanings.nearest_terms(wordless, {"agents": ["agent"]}).count() == 0
+
+
 def test_related_terms_find_keywords_that_were_held_out(spark, large_sample_dir):
     held_out = {
         "retrieval": {"rag", "reranking"},

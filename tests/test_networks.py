@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldwatch.networks import communities, queries
 from fieldwatch.networks.links import opening_of
-from fieldwatch.operators import components, paths
+from fieldwatch.operators import components, paths, propagation
 from fieldwatch.operators.companions import companions
 from fieldwatch.sources.scratch import materialize
 from tests import brute_force
@@ -137,6 +137,15 @@ def test_influence_is_the_exact_pagerank_within_a_thousandth(spark, network_dir)
     assert sum(row.influence for row in found) == pytest.approx(1, abs=1e-9)
 
 
+def test_a_hub_gets_its_influence_when_every_step_is_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(propagation, "_LARGE_NETWORK", 0)
+    papers = [paper("", authors=["hub", f"fan {number}"]) for number in range(9)]
+    found = queries.author_influence(spark, write_tables(tmp_path, raw_papers=papers)).collect()
+    of_hub = (1 + 0.85 * 9) / (1 + 0.85) / 10
+    expected = [(1 - of_hub) / 9] * 9 + [of_hub]
+    assert sorted(row.influence for row in found) == pytest.approx(expected, rel=1e-3)
+
+
 def test_distances_are_those_of_a_breadth_first_search(spark, network_dir):
     neighbours = coauthors(network_dir)
     ring = {

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -62,6 +63,18 @@ def test_a_stop_in_the_middle_of_the_swap_leaves_the_old_table(spark, path, monk
     assert ids(spark, path) == [7]
 
 
+def test_tasks_that_die_midway_neither_double_rows_nor_counts(spark, path):
+    def die_at_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    flaky = spark.range(100, numPartitions=2).mapInArrow(die_at_the_first_attempt, "id long")
+    assert replace_table(flaky, path) == 100
+    assert ids(spark, path) == list(range(100))
+    assert scratch_table(flaky, total=F.sum("id")).metrics == {"n_rows": 100, "total": 4950}
+
+
 def test_the_replaced_version_is_kept(spark, path, tmp_path):
     replace_table(spark.range(7, 8), path)
     [retired] = tmp_path.glob("_table.versions/retired-*")
