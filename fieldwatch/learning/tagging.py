@@ -17,6 +17,7 @@ from fieldwatch.operators.words import longest
 from fieldwatch.sources.scratch import materialize
 
 _MIN_EXAMPLES = 2
+_FEW_TAGS = 64
 # Added to a feature's number of repositories, so that a rare one is not trusted fully.
 _DOUBT = 5
 # This leaves a feature at most ten votes for each tag that its average repository has.
@@ -42,17 +43,36 @@ def _described(raw_repos: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def _train(examples: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each feature's votes, by how often its tagged repositories have each tag."""
+def _train(examples: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each feature's votes, by how often its tagged repositories have each tag.
+
+    A repository with very many tags hardly tells which word goes with which of them. So it only
+    supports or weakens the rules that the others propose, and its words and tags are never paired.
+    """
     each_feature = F.explode("features").alias("feature")
+    has_few_tags = F.col("n_tags") <= _FEW_TAGS
     totals = examples.select(each_feature).groupBy("feature").agg(F.count("*").alias("n_repos"))
     confidence = F.col("count") / (F.col("n_repos") + _DOUBT)
-    return (
-        labelled.select(each_feature, "tag")
+    proposed = materialize(
+        examples.where(has_few_tags)
+        .join(tags, "id")
+        .select(each_feature, "tag")
         .groupBy("feature", "tag")
         .count()
         .join(totals, "feature")
         .where((F.col("count") >= _MIN_EXAMPLES) & (confidence >= _MIN_CONFIDENCE))
+    )
+    supported = (
+        examples.where(~has_few_tags)
+        .select("id", each_feature)
+        .join(proposed, "feature")
+        .join(tags, ["id", "tag"], "left_semi")
+        .withColumn("count", F.lit(1))
+    )
+    return (
+        proposed.unionByName(supported.drop("id"))
+        .groupBy("feature", "tag")
+        .agg(F.sum("count").alias("count"), F.max("n_repos").alias("n_repos"))
         # Sums of whole numbers do not depend on their order, so ties always break the same way.
         .select("feature", "tag", (confidence**_SHARPNESS * 1e9).cast("long").alias("vote"))
     )
@@ -71,7 +91,7 @@ def suggest(raw_repos: DataFrame, k: int = 3) -> DataFrame:
 
     tally = (
         repos.select("id", F.explode("features").alias("feature"))
-        .join(materialize(_train(examples, labelled)), "feature")
+        .join(materialize(_train(examples, tags)), "feature")
         .groupBy("id", "tag")
         .agg(F.sum("vote").alias("votes"))
     )

@@ -66,6 +66,8 @@ def cluster(texts: ScratchTable, k: int) -> DataFrame:
             k=k,
             distanceMeasure="cosine",
             initMode="random",
+            # Copies can leave fewer than k distinct first centres, which the block solver fails on.
+            solver="row",
             maxIter=_ITERATIONS,
             seed=1,
             predictionCol="cluster",

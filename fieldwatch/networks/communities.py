@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.networks.tags import repo_tags
-from fieldwatch.operators.companions import Companions, companions
+from fieldwatch.operators.companions import SMALL_GROUP, Companions, companions
 from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.documents import union_all
 from fieldwatch.operators.ranking import top_k_per_group
@@ -81,12 +81,18 @@ class _Grouping:
         return materialize(labels.join(self._degrees, "member"))
 
     def _ties(self, labels: DataFrame) -> DataFrame:
-        """Each tag's `weight` to every `target` group that it meets, its own included."""
-        placed = self._network.memberships.join(labels, "member")
-        present = placed.groupBy("start", "group", F.col("label").alias("target")).count()
+        """Each tag's `weight` to its own group, and to every other `target` that it could move to.
+
+        A long tag list counts only towards the tag's own group. Modularity needs no more than
+        that, and the list is spared from being paired with all the groups in it.
+        """
+        scope = F.when(F.col("size") > SMALL_GROUP, F.col("label")).otherwise("")
+        placed = self._network.memberships.join(labels, "member").withColumn("scope", scope)
+        meeting = ["start", "group", "scope"]
+        present = placed.groupBy(*meeting, F.col("label").alias("target")).count()
         others = F.col("count") - (F.col("target") == F.col("label")).cast("int")
         return (
-            placed.join(present, ["start", "group"])
+            placed.join(present, meeting)
             .groupBy(*labels.columns, "target")
             .agg(F.sum(others).alias("weight"))
         )
@@ -123,26 +129,34 @@ class _Grouping:
             labels = sweep.rows.withColumn("label", F.col("best")).select(*labels.columns)
         return max(measured, key=lambda candidate: candidate[0])[1]
 
+    def _worthwhile_merges(self, labels: DataFrame) -> DataFrame:
+        """The `(gain, label, target)` of all merges that would add more than `MERGE_GAIN`.
+
+        Both groups must hold half that share of all weight, so only a few hundred are compared.
+        """
+        weighty = self._volumes(labels).where(2 * F.col("volume") / self._total > MERGE_GAIN)
+        present = (
+            self._network.memberships.join(labels.join(weighty, "label"), "member")
+            .groupBy("group", "label", "volume")
+            .count()
+        )
+        weight = F.sum(F.col("count") * F.col("target_count"))
+        by_chance = F.max("volume") * F.max("target_volume") / self._total
+        return (
+            present.join(present.toDF("group", "target", "target_volume", "target_count"), "group")
+            .where(F.col("label") < F.col("target"))
+            .groupBy("label", "target")
+            .agg((2 * (weight - by_chance) / self._total).alias("gain"))
+            .where(F.col("gain") > MERGE_GAIN)
+            .select("gain", "label", "target")
+        )
+
     def merge_close_groups(self, labels: DataFrame) -> DataFrame:
-        """Merge disjoint pairs of groups until no merge would add `MERGE_GAIN`."""
-        by_chance = F.col("volume") * F.col("target_volume") / self._total
-        while True:
-            volumes = self._volumes(labels)
-            worthwhile = (
-                self._ties(labels)
-                .where(F.col("label") < F.col("target"))
-                .groupBy("label", "target")
-                .agg(F.sum("weight").alias("weight"))
-                .join(volumes, "label")
-                .join(volumes.toDF("target", "target_volume"), "target")
-                .withColumn("gain", 2 * (F.col("weight") - by_chance) / self._total)
-                .where(F.col("gain") > MERGE_GAIN)
-                .select("gain", "label", "target")
-            )
+        """Merge disjoint pairs of groups, best first, until no merge would add `MERGE_GAIN`."""
+        while merges := self._worthwhile_merges(labels).collect():
             merged: dict[str, str] = {}
-            for _, label, target in sorted(worthwhile.collect(), reverse=True):
+            for _, label, target in sorted(merges, reverse=True):
                 if label not in merged and target not in merged:
                     merged |= {label: label, target: label}
-            if not merged:
-                return labels
             labels = materialize(labels.replace(merged, subset=["label"]))
+        return labels

@@ -29,6 +29,7 @@ from tests.support import (
     document,
     frame,
     paper,
+    repo,
     run_sql,
     stored_rows,
 )
@@ -125,6 +126,16 @@ def test_suggested_tags_beat_the_commonest_without_held_out_tags(spark, tables_d
     assert {r.id: r.suggested for r in again} == {r.id: r.suggested for r in found}
 
 
+def test_a_repository_with_thousands_of_words_and_tags_only_weighs_in_on_rules(spark):
+    rows = [repo(str(n), description="word0", topics=[tag]) for n, tag in enumerate("aabb")]
+    rows += [repo(f"other{n}", language="C", topics=["common", "a"]) for n in range(5)]
+    many = [f"word{n}" for n in range(20_000)]
+    rows.append(repo("list", description=" ".join(many), topics=["b", *many]))
+    rows.append(repo("new", description="word0", ingested_at=day(100)))
+    found = tagging.suggest(frame(spark, "raw_repos", rows))
+    assert column(found.where("held_out"), "suggested") == [["b", "a", "common"]]
+
+
 def test_themes_cover_every_document_and_are_described_by_their_own_words(spark, tables_dir):
     found = queries.discover_themes(spark, tables_dir).collect()
     words = brute_force.words_by_document(stored_rows(tables_dir, "research_docs"))
@@ -155,6 +166,13 @@ def test_themes_depend_on_neither_tags_nor_row_order(spark, awkward_dir):
     assert_same_rows(untagged, queries.discover_themes(spark, awkward_dir))
 
 
+def test_themes_are_found_when_most_documents_are_copies(spark):
+    texts = ["agent tool planner"] * 200 + ["quantum qubit gate"] * 100 + ["protein fold"] * 100
+    rows = [document(f"arxiv:{n:03}", title=text) for n, text in enumerate(texts)]
+    themes = column(discover(frame(spark, "research_docs", rows)).orderBy("doc_id"), "theme")
+    assert len(set(zip(texts, themes))) == len(set(themes)) == 3
+
+
 def test_planted_births_splits_merges_and_fades_are_found(spark):
     subjects_by_month = {
         1: {0: "agent", 1: "agent", 2: "vision", 3: "speech", 4: "abacus"},
