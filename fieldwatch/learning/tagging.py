@@ -16,6 +16,7 @@ from fieldwatch.operators.ranking import in_place_order, top_k_per_group
 from fieldwatch.operators.words import longest
 from fieldwatch.sources.scratch import materialize
 
+# A rule must be proposed by this many repositories, each with at most `_FEW_TAGS` tags.
 _MIN_EXAMPLES = 2
 _FEW_TAGS = 64
 # Added to a feature's number of repositories, so that a rare one is not trusted fully.
