@@ -16,7 +16,7 @@ _BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every `node` of the string edges `(a, b)` a `component`, which is one of its nodes.
+    """Give every `node` of the edges `(a, b)` a `component`, which is one of its nodes.
 
     In each pass, tasks reduce their own edges to stars, and each node then picks one of the
     centres it was given. Only the ties between centres go on to the next pass, so the graph
@@ -60,4 +60,5 @@ def _local_stars(edges: DataFrame) -> DataFrame:
             yield from pa.table({"node": nodes, "centre": nodes.take(root)}).to_batches()
 
     hashed = edges.withColumns({"a_hash": F.xxhash64("a"), "b_hash": F.xxhash64("b")})
-    return hashed.mapInArrow(to_stars, "node string, centre string")
+    node_type = edges.schema["a"].dataType.simpleString()
+    return hashed.mapInArrow(to_stars, f"node {node_type}, centre {node_type}")

@@ -54,6 +54,12 @@ class ScratchTable:
     def n_rows(self) -> int:
         return self.metrics["n_rows"]
 
+    def is_small(self) -> bool:
+        """Whether the measured rows and bytes allow a broadcast."""
+        return (
+            self.n_rows <= MAX_BROADCAST_ROWS and self.folder.size_in_bytes() <= MAX_BROADCAST_BYTES
+        )
+
     def drop(self) -> None:
         """Free the storage early. `rows` cannot be read afterwards."""
         self.folder.remove()
@@ -82,10 +88,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     lets adaptive execution split the other side's hot keys; beside an aggregation it cannot.
     """
     table = scratch_table(frame)
-    is_small = (
-        table.n_rows <= MAX_BROADCAST_ROWS and table.folder.size_in_bytes() <= MAX_BROADCAST_BYTES
-    )
-    return F.broadcast(table.rows) if is_small else table.rows
+    return F.broadcast(table.rows) if table.is_small() else table.rows
 
 
 def spread(written: DataFrame) -> DataFrame:
