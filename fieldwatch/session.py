@@ -1,11 +1,12 @@
 """Session settings, and running independent Spark jobs side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import RLock
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -29,6 +30,11 @@ def start_session(name: str = "fieldwatch") -> SparkSession:
     return spark
 
 
+def send_with_tasks(module: str) -> None:
+    """Have tasks carry the code of a module or package, so that executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

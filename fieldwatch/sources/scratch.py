@@ -6,7 +6,11 @@ size and separate columns, so later joins are planned on facts and read only wha
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
+from pathlib import Path
 from threading import Lock
 from typing import Any
 
@@ -20,6 +24,7 @@ MAX_BROADCAST_BYTES = 16 * 1024**2
 
 _RUN_FOLDER = f"fieldwatch-{uuid.uuid4().hex}"
 _CREATING = Lock()
+_MADE: ContextVar[list[OwnFolder]] = ContextVar("scratch folders of the running step")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,8 +34,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldwatch-"))
-    return context.getCheckpointDir()
+    return f"file://{Path(tempfile.gettempdir()).resolve()}"
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
@@ -69,6 +73,7 @@ def scratch_table(frame: DataFrame, **metrics: Column) -> ScratchTable:
     """Compute `frame` once, taking its row count and any further aggregates on the way."""
     spark = frame.sparkSession
     folder = scratch_folder(spark)
+    _MADE.get([]).append(folder)
     observation = Observation()
     measures = [measure.alias(name) for name, measure in metrics.items()]
     frame.observe(observation, F.count("*").alias("n_rows"), *measures).write.parquet(folder.uri)
@@ -81,6 +86,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return scratch_table(frame).rows
 
 
+def frees_scratch[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Have a function of many steps write its result, and drop all other tables that it wrote."""
+
+    @wraps(step)
+    def tidy(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        made: list[OwnFolder] = []
+        outer = _MADE.set(made)
+        try:
+            result = materialize(step(*args, **kwargs))
+            kept = made.pop()
+        finally:
+            _MADE.reset(outer)
+            for folder in made:
+                folder.remove()
+        _MADE.get([]).append(kept)
+        return result
+
+    return tidy
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute the side of a join that has one row for a key of many, such as totals per group.
 

@@ -12,7 +12,7 @@ from fieldwatch.sources import scratch, tables
 from fieldwatch.sources.files import export_response_files, read_response_files
 from fieldwatch.sources.folders import Folder
 from fieldwatch.sources.responses import PAPER_FEEDS
-from fieldwatch.sources.scratch import scratch_folder, scratch_table
+from fieldwatch.sources.scratch import frees_scratch, scratch_folder, scratch_table
 from fieldwatch.sources.tables import read_table, replace_table
 from tests.support import assert_same_rows, column, frame, responses, session_settings
 
@@ -112,6 +112,22 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_a_step_leaves_only_its_result_and_nothing_if_it_fails(spark, tmp_path):
+    @frees_scratch
+    def doubled(rows, n_times):
+        once = scratch_table(rows.select((F.col("id") * 2).alias("id"))).rows
+        return doubled(once, n_times - 1) if n_times > 1 else once
+
+    allowed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    shared = {"spark.checkpoint.dir": str(tmp_path)}
+    with session_settings(spark, allowed), session_settings(spark, shared):
+        result = doubled(spark.range(3), 3)
+        with pytest.raises(ZeroDivisionError):
+            frees_scratch(lambda: (scratch_table(result), 1 / 0))()
+    assert sorted(row.id for row in result.collect()) == [0, 8, 16]
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+
+
 @pytest.mark.parametrize("exceeded", [None, "MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
 def test_a_side_is_broadcast_only_within_both_limits(spark, monkeypatch, capsys, exceeded):
     if exceeded:
