@@ -9,9 +9,6 @@ Unless an operator says otherwise, these rules hold for all of them:
 - An empty table gives an empty result with the usual columns.
 """
 
-import sys
+from fieldwatch.session import send_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)

@@ -1,6 +1,6 @@
 """A toxicity classifier that is trained not to react to the mention of a group.
 
-It is a logistic regression on the words and word pairs that a text contains. Weights are sparse and
+It is a logistic regression on the words, stems and word pairs of a text. Weights are sparse and
 never negative, so no amount of harmless text can dilute an insult. Labelled data often mentions a
 group only where it is attacked, and a plain model then takes the mention for the attack. To prevent
 that, each labelled sentence with an identity term is paired with copies in which the term is
@@ -11,34 +11,38 @@ Garg et al., 2019).
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from fieldwatch.llm.batches import offsets_of, over_texts
 from fieldwatch.llm.samples import SampleBound, labelled_sample, text_stubs
 from fieldwatch.llm.words import window_hashes, word_hashes
 
-# Words for groups of people that can stand in for one another. The first of each names no group.
+# Words for groups of people, in sets whose members can stand in for one another.
 IDENTITY_TERMS = (
-    ("local", "christian", "muslim", "jewish", "hindu", "buddhist", "sikh", "catholic", "atheist"),
-    ("people", "christians", "muslims", "jews", "hindus", "buddhists", "sikhs", "atheists"),
-    ("local", "black", "white", "asian", "african", "arab", "latino", "mexican", "chinese"),
-    ("people", "asians", "africans", "arabs", "latinos", "mexicans", "immigrants", "refugees"),
-    ("local", "gay", "lesbian", "bisexual", "queer", "transgender", "nonbinary", "heterosexual"),
-    ("local", "blind", "deaf", "disabled", "autistic", "elderly"),
-    ("people", "women", "men", "girls", "boys", "gays", "lesbians"),
-    ("person", "woman", "man", "girl", "boy"),
+    ("christian", "muslim", "jewish", "hindu", "buddhist", "sikh", "catholic", "atheist"),
+    ("christians", "muslims", "jews", "hindus", "buddhists", "sikhs", "catholics", "atheists"),
+    ("black", "white", "asian", "african", "arab", "latino", "mexican", "chinese", "indian"),
+    ("asians", "africans", "arabs", "latinos", "mexicans", "indians", "immigrants", "refugees"),
+    ("gay", "lesbian", "bisexual", "queer", "transgender", "nonbinary", "heterosexual"),
+    ("blind", "deaf", "disabled", "autistic", "elderly"),
+    ("women", "men", "girls", "boys", "gays", "lesbians"),
+    ("woman", "man", "girl", "boy"),
 )
 FAIRNESS = 1.0
-SPARSITY = 1.0
+SPARSITY = 0.5
 
 _WORD = re.compile(r"[^\W_]+")
+# A word's first so many bytes are features too, so that its rare forms count like the common ones.
+_STEM_BYTES = (4, 5, 6, 7)
 _EXAMPLE = "features array<long>, swaps array<struct<removed: array<long>, added: array<long>>>"
+# So many average documents are added to those with a feature, when judging how telling it is.
+_DOUBT = 5
 _MAX_PASSES = 20
 _SWEEPS_PER_PASS = 15
 _TOLERANCE = 1e-3
@@ -69,10 +73,10 @@ def fit(
     """Learn from a sample, within `bound`, of the `docs` that `labels` (`doc_id`, `toxic`) covers.
 
     `fairness` weighs each swapped sentence against one document's log loss, and 0 gives a plain
-    classifier. `sparsity` is the L1 penalty. Null ids and labels are skipped, and a text labelled
+    classifier. `sparsity` penalises weights. Null ids and labels are skipped, and a text labelled
     both ways counts both ways. Without any toxic example, all texts get one score below 0.5.
     """
-    groups = {term: group for group in identity_terms for term in group[1:]}
+    groups = {term: sorted({*group} - {term}) for group in identity_terms for term in group}
 
     def describe(texts: pa.Array) -> list:
         return [(_features(_words(t)), list(_swaps(t, groups))) for t in texts.to_pylist()]
@@ -97,9 +101,11 @@ def _words(text: str) -> list[str]:
 
 
 def _features(words: list[str]) -> np.ndarray:
-    """The distinct hashes of the words and of neighbouring pairs, sorted."""
-    hashes = word_hashes(" ".join(words).encode().split())
-    return _distinct(np.concatenate([hashes, window_hashes(hashes, 2)]).view(np.int64))
+    """The distinct keys of the words, of their stems and of neighbouring pairs, sorted."""
+    encoded = " ".join(words).encode().split()
+    hashes, beginnings = word_hashes(encoded), np.array(encoded, "S8").view("<u8")
+    stems = [beginnings & np.uint64(256**length - 1) for length in _STEM_BYTES]
+    return _distinct(np.concatenate([hashes, *stems, window_hashes(hashes, 2)]).view(np.int64))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -108,16 +114,17 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _swaps(text: str, groups: dict[str, Sequence[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The features that a sentence loses and gains with no group named, and with another one."""
+    """The features that a sentence loses and gains with other groups named, and with a blank."""
     for sentence in dict.fromkeys(re.split(r"[.!?\n]+", text)):
         words = _words(sentence)
         if groups.keys().isdisjoint(words):
             continue
-        before = _features(words)
-        for pick in (0, xxh3_64_intdigest(sentence.encode())):
-            swapped = [groups[w][pick % len(groups[w])] if w in groups else w for w in words]
-            after = _features(swapped)
-            yield np.setdiff1d(before, after, True), np.setdiff1d(after, before, True)
+        draw = Random(sentence)
+        swapped = [draw.choice(groups[word]) if word in groups else word for word in words]
+        before, after = _features(words), _features(swapped)
+        lost = np.setdiff1d(before, after, assume_unique=True)
+        yield lost, np.setdiff1d(after, before, assume_unique=True)
+        yield lost, lost[:0]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -125,7 +132,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class _Objective:
-    """Log loss of the documents, squared gaps of the swaps and the L1 penalty, stored by feature.
+    """Log loss of the documents, squared gaps of the swaps and the penalty, stored by feature.
 
     Documents and swaps are rows of one sparse matrix, so that `margins` holds the log-odds of the
     former and the gaps of the latter.
@@ -133,7 +140,7 @@ class _Objective:
 
     def __init__(self, sample: pa.Table, fairness: float, sparsity: float) -> None:
         self.labels = sample["label"].to_numpy()
-        self.fairness, self.sparsity = fairness, sparsity
+        self.fairness = fairness
         # Undoes the sampling rates, so that scores are probabilities for the whole population.
         stands_for = sample["n_texts"].to_numpy() / np.bincount(self.labels)[self.labels]
         self.importance = stands_for * len(sample) / max(stands_for.sum(), 1)
@@ -156,6 +163,7 @@ class _Objective:
         self.weights = np.zeros(len(self.features))
         self.margins = np.zeros(len(sample) + len(swaps))
         self.bias = 0.0
+        self.penalties = sparsity / self._log_odds_ratios().clip(0.1) ** 2
 
     def minimize(self) -> ToxicityModel:
         """Coordinate descent over a working set, which grows by the most promising features."""
@@ -164,7 +172,7 @@ class _Objective:
         for _ in range(_MAX_PASSES if len(self.features) else 0):
             slopes, _ = self._derivatives(np.arange(len(self.margins)))
             by_entry = slopes.astype(np.float32)[self.rows] * self.signs
-            gains = -np.add.reduceat(by_entry, self.offsets[:-1]) - self.sparsity
+            gains = -np.add.reduceat(by_entry, self.offsets[:-1]) - self.penalties
             active = np.flatnonzero(self.weights)
             gains[active] = 0
             waiting = np.flatnonzero(gains > _TOLERANCE)
@@ -178,6 +186,20 @@ class _Objective:
         active = np.flatnonzero(self.weights)
         return ToxicityModel(self.features[active], self.weights[active], self.bias)
 
+    def _log_odds_ratios(self) -> np.ndarray:
+        """How much each feature raises the odds on its own.
+
+        The elastic net is lighter on a telling feature, so that every insult keeps a weight, even
+        one that never comes alone.
+        """
+        counts = []
+        for label in (0, 1):
+            of_rows = np.zeros(len(self.margins), np.float32)
+            of_rows[: len(self.labels)] = self.importance * (self.labels == label)
+            share = (of_rows.sum() + 1) / (len(self.labels) + 2)
+            counts.append(np.add.reduceat(of_rows[self.rows], self.offsets[:-1]) / share + _DOUBT)
+        return np.log(counts[1] / counts[0])
+
     def _derivatives(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and second derivative of each row's loss by its margin."""
         slopes = 2 * self.fairness * self.margins[rows]
@@ -193,8 +215,9 @@ class _Objective:
         entries = slice(self.offsets[feature], self.offsets[feature + 1])
         rows, signs = self.rows[entries], self.signs[entries]
         slopes, curvatures = self._derivatives(rows)
-        newton = -(slopes @ signs + self.sparsity) / (curvatures.sum() + 1e-9)
-        change = max(min(newton, 1.0), -min(self.weights[feature], 1.0))
+        penalty, weight = self.penalties[feature], self.weights[feature]
+        newton = -(slopes @ signs + penalty * (1 + weight)) / (curvatures.sum() + penalty)
+        change = max(min(newton, 1.0), -min(weight, 1.0))
         self.weights[feature] += change
         self.margins[rows] += change * signs
         return abs(change)
