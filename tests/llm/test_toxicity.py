@@ -1,6 +1,7 @@
 """The sentences in this file, insults included, are made up for the tests."""
 
 import random
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
