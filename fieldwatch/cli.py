@@ -35,6 +35,7 @@ _HELP = {
     "query": 'groups of terms with OR between them, such as "llm evaluation OR cat:cs.AI"',
     "max_results": "keep only this many of the newest hits",
     "every": 'keep running at this interval, such as "5 minutes", instead of ending',
+    "partitions": "tasks per shuffle; a new stream splits its state into as many parts for good",
 }
 
 
@@ -57,6 +58,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldwatch")
+    parser.add_argument("--partitions", type=int, help=_HELP["partitions"])
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in catalog.public_functions(commands).items():
         subparser = subparsers.add_parser(
@@ -75,4 +77,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    arguments.pop("command")(start_session(), **arguments)
+    spark = start_session()
+    if partitions := arguments.pop("partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    arguments.pop("command")(spark, **arguments)

@@ -4,35 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.addresses import WEB_OPENING, pieces, without_punctuation, without_version
-from fieldwatch.functions.matching import alternatives
 from fieldwatch.functions.text import distinct_labels, or_empty
 from fieldwatch.functions.times import plus_days
 from fieldwatch.history.stars import reading, star_sightings
 from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.documents import identified, with_id
+from fieldwatch.operators.openings import Openings
 from fieldwatch.operators.timelines import with_running_max
 from fieldwatch.schemas import PAPERS, REPOS
-from fieldwatch.sources.scratch import broadcast_if_small, materialize
-
-_OPENING_LENGTH = 4
-_MAX_OPENINGS = 200
-
-
-def opening_of(frame: DataFrame, column: str) -> str:
-    """A regular expression for how the lower-cased addresses in a column begin.
-
-    A word that begins otherwise equals none of them, so it need not be shuffled to find that out.
-    If the addresses begin in too many ways, the expression lets every word through.
-    """
-    opening = F.left(F.lower(column), F.lit(_OPENING_LENGTH))
-    found = frame.where(F.col(column) != "").select(opening).distinct().take(_MAX_OPENINGS + 1)
-    return alternatives(row[0] for row in found) if len(found) <= _MAX_OPENINGS else ""
+from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch, materialize
 
 
 def _citations(citing: DataFrame, text: str, addresses: DataFrame) -> DataFrame:
     """Join the other columns of `citing` with each `address` that occurs in its text."""
     known = materialize(addresses.distinct())
-    cited = F.explode(pieces(text, opening_of(known, "address")))
+    cited = F.explode(Openings.of(known, "address").pieces_of(text))
     mentions = citing.withColumn("address", cited).drop(text).distinct()
     return mentions.join(known, "address").drop("address")
 
@@ -116,6 +102,7 @@ def _addresses() -> Column:
     return distinct_labels(F.transform(found, any_version))
 
 
+@frees_scratch
 def families(documents: DataFrame) -> DataFrame:
     """Group the documents that chains of shared addresses connect, so one effort counts once.
 

@@ -45,7 +45,7 @@ def _start(
         finally:
             batch.unpersist()
 
-    return start(rows.sparkSession, rows.writeStream.foreachBatch(sort_out), output_dir, every)
+    return start(rows, sort_out, output_dir, every)
 
 
 def append_papers(feeds: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:

@@ -2,16 +2,18 @@
 
 Nothing may be dropped for being late, so a stream-to-stream join could never expire its state.
 What has been seen is kept in a table by period instead, and a batch reads only the periods near
-its own rows. For fresh data those are the last one or two, however long the history is.
+its own rows. For fresh data those are the last one or two, however long the history is. Any word
+may turn out to be the URL of a repository that is yet to come, so abstracts are kept whole. The
+matches already sent are kept by a hash of their URL, and a batch reads only the buckets it hits.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldwatch.functions.addresses import WEB_OPENING, pieces
 from fieldwatch.functions.times import day_number
 from fieldwatch.operators.documents import with_id
+from fieldwatch.operators.openings import Openings
 from fieldwatch.sources.folders import Folder
 from fieldwatch.sources.scratch import scratch_table
 from fieldwatch.streaming.sinks import append_batch, start
@@ -19,69 +21,70 @@ from fieldwatch.streaming.sinks import append_batch, start
 MAX_DAYS_APART = 7
 
 _DAYS_PER_PERIOD = 56
+_URL_BUCKETS = 32
 _MATCH = ["paper_id", "repo_id", "url"]
 
 
-def _span(day: Column, length: int) -> Column:
-    return F.floor(day / length).cast("int")
-
-
-def _matches(paper_side: DataFrame, repo_side: DataFrame) -> DataFrame:
-    """Join on the URL and a fortnight, so a mention meets only the sightings of about its time."""
-    day, fortnight = F.col("day"), 2 * MAX_DAYS_APART
-    earliest = _span(day - MAX_DAYS_APART, fortnight)
-    mentions = paper_side.where("is_paper").select(
-        F.col("id").alias("paper_id"),
-        day.alias("paper_day"),
-        "url",
-        F.explode(F.array(earliest, earliest + 1)).alias("fortnight"),
-    )
-    sightings = repo_side.where(~F.col("is_paper")).select(
-        F.col("id").alias("repo_id"), day, "url", _span(day, fortnight).alias("fortnight")
-    )
-    is_close = F.abs(F.col("paper_day") - day) <= MAX_DAYS_APART
-    return mentions.join(sightings, ["url", "fortnight"]).where(is_close).select(*_MATCH)
-
-
 def match_papers_with_code(
-    raw_papers: DataFrame,
-    raw_repos: DataFrame,
-    output_dir: str,
-    every: str | None = None,
-    *,
-    url_opening: str = WEB_OPENING,
+    raw_papers: DataFrame, raw_repos: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each `(paper_id, repo_id, url)` once, when both sides were seen within a week.
 
-    Either side may arrive first. `url_opening` is a regular expression for how lower-cased
-    repository URLs begin; the other words of an abstract are not remembered.
+    Either side may arrive first.
     """
     spark = raw_papers.sparkSession
-    memory, table = (Folder(spark, output_dir) / name for name in ("seen", "table"))
+    memory, sent, table = (Folder(spark, output_dir) / name for name in ("seen", "sent", "table"))
 
-    def arrivals(raw: DataFrame, urls: Column, is_paper: bool) -> DataFrame:
-        day = day_number("ingested_at").alias("day")
-        rows = with_id(raw).select(F.lit(is_paper).alias("is_paper"), "id", day, urls.alias("url"))
-        return rows.where(F.col("url") != "")
+    def arrivals(raw: DataFrame, text: str, is_paper: bool) -> DataFrame:
+        rows = with_id(raw).select(F.lit(is_paper), "id", day_number("ingested_at"), F.lower(text))
+        return rows.toDF("is_paper", "id", "day", "text").where("text != ''")
 
     def period(shift: int) -> Column:
         return _span(F.col("day") + shift, _DAYS_PER_PERIOD)
 
+    def read_parts(folder: Folder, key: str, values: list[int], schema: str) -> DataFrame:
+        parts = [folder / f"{key}={value}" for value in values]
+        return spark.read.schema(schema).parquet(*[part.uri for part in parts if part.exists()])
+
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         nearby = [F.collect_set(period(shift)) for shift in (-MAX_DAYS_APART, MAX_DAYS_APART)]
         new = scratch_table(batch.distinct(), periods=F.array_union(*nearby))
-        # A replayed batch appends its rows again, which changes no match.
+        # A replayed batch appends to both memories again, which changes no match.
         new.rows.withColumn("period", period(0)).write.parquet(memory.uri, "append", "period")
-        folders = [memory / f"period={number}" for number in new.metrics["periods"]]
-        seen = spark.read.schema(batch.schema).parquet(*[f.uri for f in folders if f.exists()])
-
-        found = _matches(seen, new.rows).unionByName(_matches(new.rows, seen)).distinct()
-        stored = spark.read.schema(f"{found.schema.toDDL()}, batch long").parquet(table.uri)
-        earlier = stored.where(F.col("batch") < batch_id)
-        append_batch(found.join(earlier, _MATCH, "left_anti"), table.uri, batch_id)
+        seen = read_parts(memory, "period", new.metrics["periods"], batch.schema.toDDL())
+
+        openings = Openings.of(seen.where("NOT is_paper"), "text")
+        matches = _matches(seen, new.rows, openings).union(_matches(new.rows, seen, openings))
+        bucket = F.pmod(F.hash("url"), F.lit(_URL_BUCKETS))
+        found = scratch_table(matches.distinct(), buckets=F.collect_set(bucket))
+        schema = f"{matches.schema.toDDL()}, batch long"
+        earlier = read_parts(sent, "bucket", found.metrics["buckets"], schema)
+        unsent = found.rows.join(earlier.where(F.col("batch") < batch_id), _MATCH, "left_anti")
+        append_batch(unsent, table.uri, batch_id)
+        marked = unsent.withColumns({"batch": F.lit(batch_id).cast("long"), "bucket": bucket})
+        marked.repartition(_URL_BUCKETS, "bucket").write.parquet(sent.uri, "append", "bucket")
         new.drop()
+        found.drop()
+
+    both = arrivals(raw_papers, "abstract", True).union(arrivals(raw_repos, "html_url", False))
+    return start(both, match_batch, output_dir, every)
+
+
+def _span(day: Column, length: int) -> Column:
+    return F.floor(day / length).cast("int")
 
-    table.create()
-    mentions = arrivals(raw_papers, F.explode(pieces("abstract", url_opening)), True)
-    both = mentions.unionByName(arrivals(raw_repos, F.lower("html_url"), False))
-    return start(spark, both.writeStream.foreachBatch(match_batch), output_dir, every)
+
+def _matches(paper_side: DataFrame, repo_side: DataFrame, openings: Openings) -> DataFrame:
+    """Join on the URL and a fortnight, so a mention meets only the sightings of about its time."""
+    day, fortnight = F.col("day"), 2 * MAX_DAYS_APART
+    earliest = _span(F.col("paper_day") - MAX_DAYS_APART, fortnight)
+    mentions = (
+        paper_side.where("is_paper")
+        .select("id", "day", F.explode(openings.pieces_of("text")))
+        .toDF("paper_id", "paper_day", "url")
+        .withColumn("fortnight", F.explode(F.array(earliest, earliest + 1)))
+    )
+    sightings = repo_side.where("NOT is_paper").select("id", day, "text", _span(day, fortnight))
+    sightings = sightings.toDF("repo_id", "day", "url", "fortnight")
+    is_close = F.abs(F.col("paper_day") - day) <= MAX_DAYS_APART
+    return mentions.join(sightings, ["url", "fortnight"]).where(is_close).select(*_MATCH)

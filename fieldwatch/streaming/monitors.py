@@ -9,7 +9,7 @@ from fieldwatch.functions.times import day_number, midnight, plus_days
 from fieldwatch.operators.documents import dated, identified, with_id
 from fieldwatch.operators.subsets import search_text
 from fieldwatch.operators.topics import each_topic
-from fieldwatch.streaming.repeats import first_arrivals, thin_out
+from fieldwatch.streaming.repeats import first_arrivals
 from fieldwatch.streaming.sinks import MergedTable, start, start_appending
 from fieldwatch.vocabulary import FOCUS_KEYWORDS, Vocabulary
 
@@ -50,21 +50,17 @@ def count_topic_windows(
     """Count each topic's distinct documents in the seven days from every UTC midnight."""
     day = midnight(day_number("published_at")).alias("day")
     mentions = dated(documents).select("source", "doc_id", day, each_topic(vocabulary))
-    newly_counted = (
-        thin_out(mentions, mentions.columns)
-        .select("topic", "source", "doc_id", F.window("day", "7 days", "1 day"))
-        .dropDuplicates()
-        .select(
-            "topic",
-            "source",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.lit(1).alias("n_docs"),
-        )
+    start_of_window = F.explode(F.array([plus_days("day", -back) for back in range(7)]))
+    in_windows = mentions.select("topic", "source", "doc_id", start_of_window.alias("window_start"))
+    newly_counted = first_arrivals(in_windows, in_windows.columns).select(
+        "topic",
+        "source",
+        "window_start",
+        plus_days("window_start", 7).alias("window_end"),
+        F.lit(1).alias("n_docs"),
     )
-    spark = documents.sparkSession
-    table = topic_window_counts(spark, output_dir)
-    return start(spark, newly_counted.writeStream.foreachBatch(table.add), output_dir, every)
+    table = topic_window_counts(documents.sparkSession, output_dir)
+    return start(newly_counted, table.add, output_dir, every)
 
 
 def star_milestones(spark: SparkSession, output_dir: str) -> MergedTable:
@@ -114,10 +110,8 @@ def track_star_milestones(
         (-F.col("negated_stars")).alias("stars"),
         (F.col("first_seen") < F.col("reached_at")).alias("seen_below"),
     )
-    spark = raw_repos.sparkSession
-    table = star_milestones(spark, output_dir)
-    writer = reports.writeStream.outputMode("update").foreachBatch(table.add)
-    return start(spark, writer, output_dir, every)
+    table = star_milestones(raw_repos.sparkSession, output_dir)
+    return start(reports, table.add, output_dir, every)
 
 
 def _join_stretches(stretches: DataFrame) -> DataFrame:
@@ -160,6 +154,5 @@ def watch_coverage(
         .unionByName(raw_repos.select(*single))
         .withColumns({"n_rows": F.lit(1), "silent_since": F.lit(None).cast("timestamp")})
     )
-    spark = arrivals.sparkSession
-    table = fetch_stretches(spark, output_dir)
-    return start(spark, arrivals.writeStream.foreachBatch(table.add), output_dir, every)
+    table = fetch_stretches(arrivals.sparkSession, output_dir)
+    return start(arrivals, table.add, output_dir, every)

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.networks.links import opening_of
 from fieldwatch.sources.scratch import scratch_folder
-from fieldwatch.sources.tables import load
 from fieldwatch.streaming import ingest, links, monitors
 from fieldwatch.streaming.inputs import replay
 from fieldwatch.streaming.sinks import read_appended
@@ -63,8 +61,7 @@ def stream_paper_code_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The papers and linked repositories that were seen within a week of each other."""
     output_dir = scratch_folder(spark).uri
     papers, repos = (replay(spark, tables_dir, name) for name in ("raw_papers", "raw_repos"))
-    opening = opening_of(load(spark, tables_dir, "raw_repos"), "html_url")
-    links.match_papers_with_code(papers, repos, output_dir, url_opening=opening).awaitTermination()
+    links.match_papers_with_code(papers, repos, output_dir).awaitTermination()
     return read_appended(spark, output_dir)
 
 

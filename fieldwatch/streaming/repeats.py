@@ -1,27 +1,24 @@
 """Dropping the repeats of a stream without sending all copies of a hot key to one task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def thin_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key within each Arrow batch, before anything is shuffled.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key, ever: the least in the first batch that has the key.
 
-    On a stream, `dropDuplicates` has no such step of its own.
+    On a stream, `dropDuplicates` shuffles every copy. An aggregation reduces them within tasks
+    first, and the batch's time, which a replay keeps, tells its new keys from those in the state.
+    Write the result in update mode, as `sinks.start` does.
     """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_at", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
-            yield batch.take(firsts["_at_min"].combine_chunks())
-
-    return stream.mapInArrow(first_of_each, stream.schema)
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row to arrive for each key, ever. The state holds the keys and nothing else."""
-    return thin_out(stream, keys).dropDuplicates(list(keys))
+    others = [name for name in stream.columns if name not in keys]
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(F.min(F.struct("batch_time", *others)).alias("first"))
+        .where(F.col("first.batch_time") == F.current_timestamp())
+        .select(*keys, "first.*")
+        .select(*stream.columns)
+    )

@@ -3,14 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fieldwatch.session import default_settings
 from fieldwatch.sources.folders import Folder, OwnFolder
 from fieldwatch.sources.tables import replace_table
 
-SMALL_TABLE_BYTES = 256 * 1024**2
 MAX_PENDING_BATCHES = 500
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -20,27 +19,31 @@ _CHANGES = "changes"
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None
+    rows: DataFrame, store: Callable[[DataFrame, int], None], output_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Start a stream that saves its progress in `output_dir`.
+    """Start passing each batch's new or updated rows to `store`, with progress in `output_dir`.
 
     With an interval such as "5 minutes" in `every` it keeps running. Without one it takes the
     files that are there and ends. State grows with the data, so it is kept on disk, off the heap.
+    It is split as `spark.sql.shuffle.partitions` says at the first start, and stays so for good.
     """
     settings = {
         f"{_STATE}.providerClass": _ROCKSDB,
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    writer = rows.writeStream.outputMode("update").foreachBatch(store)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(spark, settings):
+    with default_settings(rows.sparkSession, settings):
         return timed.option("checkpointLocation", f"{output_dir}/checkpoint").start()
 
 
 def start_appending(rows: DataFrame, output_dir: str, every: str | None) -> StreamingQuery:
     """Start appending a stream's rows to the `table` of `output_dir`."""
-    writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/table")
-    return start(rows.sparkSession, writer, output_dir, every)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, f"{output_dir}/table", batch_id)
+
+    return start(rows, append, output_dir, every)
 
 
 def _write_part(rows: DataFrame, part: Folder) -> None:
@@ -64,9 +67,10 @@ def read_appended(spark: SparkSession, output_dir: str, name: str = "table") ->
 class MergedTable:
     """A table into which each batch is merged, at a cost that follows the batch's size.
 
-    `merge` reduces any rows to the table's rows, whatever their order and grouping. While the
-    table is small, every batch makes a new snapshot. Once it is large, batches are stored beside
-    the snapshot and merged on reading, and folded in when they are many or half its size.
+    `merge` reduces any rows to the table's rows, whatever their order and grouping. Batches are
+    stored beside the last snapshot and merged on reading, and folded into a new snapshot when they
+    are many or half its size. So a restart makes no copy of the table. A run removes its own
+    outdated parts; those of earlier runs are only listed, by `outdated_parts`.
     """
 
     def __init__(
@@ -75,13 +79,11 @@ class MergedTable:
         output_dir: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        small_bytes: int = SMALL_TABLE_BYTES,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, output_dir) / "table"
         self._schema = schema
         self._merge = merge
-        self._small_bytes = small_bytes
         self._written: list[OwnFolder] = []
 
     def read(self) -> DataFrame:
@@ -104,6 +106,12 @@ class MergedTable:
             self._written.append(self._folder.claim(name))
         _write_part(self._merge(batch), target)
 
+    def outdated_parts(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last batch needs any more."""
+        names = [name for name in self._folder.child_names() if name[0].isdigit()]
+        needed = self._live_parts(before=names[-1].partition(".")[0]) if names else []
+        return [(self._folder / name).uri for name in names if needed and name < needed[0].name]
+
     def _live_parts(self, before: str | None = None) -> list[Folder]:
         """The last complete snapshot and the changes after it."""
         parts: list[Folder] = []
@@ -117,8 +125,7 @@ class MergedTable:
 
     def _should_fold(self, parts: list[Folder]) -> bool:
         snapshot, *changes = [part.size_in_bytes() for part in parts] or [0]
-        is_overdue = 2 * sum(changes) >= snapshot or len(changes) >= MAX_PENDING_BATCHES
-        return snapshot <= self._small_bytes or is_overdue
+        return 2 * sum(changes) >= snapshot or len(changes) >= MAX_PENDING_BATCHES
 
     def _rows(self, parts: list[Folder]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*[part.uri for part in parts])

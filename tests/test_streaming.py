@@ -13,7 +13,6 @@ from fieldwatch.functions.matching import essential
 from fieldwatch.schemas import INPUT_TABLES
 from fieldwatch.streaming import ingest, links, monitors, queries
 from fieldwatch.streaming.inputs import file_stream, replay
-from fieldwatch.streaming.repeats import thin_out
 from fieldwatch.streaming.sinks import MergedTable, read_appended, start_appending
 from fieldwatch.vocabulary import FOCUS_KEYWORDS
 from tests import brute_force
@@ -24,8 +23,11 @@ from tests.support import (
     column,
     day,
     document,
+    paper,
+    repo,
     rows_of,
     run_sql,
+    session_settings,
     stored_rows,
     write_tables,
 )
@@ -103,7 +105,7 @@ JOBS = {
     ),
     "links": Job(
         ["raw_papers", "raw_repos"],
-        lambda *arguments: links.match_papers_with_code(*arguments, url_opening=""),
+        links.match_papers_with_code,
         read_appended,
         from_sql("stream_paper_code_links"),
     ),
@@ -208,9 +210,31 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, awkward_dir)
     assert spark.conf.getAll == before
 
 
-def test_copies_are_thinned_out_before_any_shuffle(spark):
-    copies = spark.range(9000, numPartitions=3).select(F.least("id", F.lit(2)).alias("key"))
-    assert sorted(column(thin_out(copies, ["key"]), "key")) == [0, 1, 2, 2, 2]
+def test_copies_are_reduced_in_the_jvm_before_any_shuffle(spark, tmp_path, capsys):
+    deliver(tmp_path, "research_docs", [document("github:1", title="agent")] * 5000)
+    arriving = file_stream(spark, str(tmp_path / "research_docs"), INPUT_TABLES["research_docs"])
+    query = monitors.raise_focus_alerts(arriving, str(tmp_path / "out"))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan.rpartition("Exchange")[2] and "Arrow" not in plan
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_the_state_is_split_as_the_session_says_and_not_by_its_cores(spark, tmp_path):
+    deliver(tmp_path, "research_docs", [document("github:1", title="agent")])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+        run(spark, JOBS["alerts"], tmp_path)
+    assert len(list((tmp_path / "out/checkpoint/state/0").glob("[0-9]*"))) == 13
+
+
+def test_a_url_without_a_scheme_is_matched_once_when_its_repository_comes_later(spark, tmp_path):
+    deliver(tmp_path, "raw_papers", [paper("1", abstract="See Code.example.org/a/b.")])
+    found = []
+    for url in ("https://other.example.org/x", "code.example.org/a/b", "code.example.org/a/b"):
+        deliver(tmp_path, "raw_repos", [repo("7", html_url=url, ingested_at=day(len(found)))])
+        found.append(column(read_appended(spark, run(spark, JOBS["links"], tmp_path)), "url"))
+    assert found == [[], ["code.example.org/a/b"], ["code.example.org/a/b"]]
 
 
 def test_a_large_merged_table_is_not_rewritten_for_small_batches(spark, tmp_path):
@@ -223,7 +247,7 @@ def test_a_large_merged_table_is_not_rewritten_for_small_batches(spark, tmp_path
     def parts():
         return [path.suffix for path in sorted((tmp_path / "table").glob("0*"))]
 
-    table = MergedTable(spark, str(tmp_path), "id long, n long", add_up, small_bytes=0)
+    table = MergedTable(spark, str(tmp_path), "id long, n long", add_up)
     assert table.read().count() == 0
     for batch_id, n_ids in [(0, 20_000), (1, 2), (1, 2), (2, 1)]:
         table.add(ones(n_ids), batch_id)
@@ -234,3 +258,9 @@ def test_a_large_merged_table_is_not_rewritten_for_small_batches(spark, tmp_path
         table.add(ones(n_ids), batch_id)
     assert parts() == [".snapshot", ".changes"]
     assert column(table.read().where("id < 3").orderBy("id"), "n") == [6, 3, 2]
+
+    for batch_id, n_ids in [(6, 1), (7, 20_000), (8, 1), (9, 1)]:
+        assert table.outdated_parts() == []
+        MergedTable(spark, str(tmp_path), "id long, n long", add_up).add(ones(n_ids), batch_id)
+    assert parts().count(".snapshot") == 2
+    assert [int(Path(part).stem) for part in table.outdated_parts()] == [4, 5, 6, 7]
