@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from random import Random
 from xml.sax.saxutils import escape, quoteattr
 
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.times import parse_instant
+from fieldwatch.quality.fetches import field_inventory
 from fieldwatch.quality.queries import ingest_run_log
 from fieldwatch.sources.queries import paper_feed_parse, paper_raw_table
 from fieldwatch.sources.responses import PAPER_FEEDS, REPO_PAGES, parse, raw_rows, with_times
@@ -80,6 +82,11 @@ def test_a_search_response_must_be_well_formed_as_a_whole(spark):
         page[:-1]: "failed",
         page + "x": "failed",
         page + "]}": "failed",
+        page + '],"x":[1': "failed",
+        page + '],"end":true} junk': "failed",
+        page + ',{}],"x":[1': "failed",
+        page + '],"body":[{},' + page: "failed",
+        page + ',{"_seal":""}]} junk': "failed",
         page * 2: "failed",
         f"{page},{page}": "failed",
         '{"items": [{"id": 1},]}': "failed",
@@ -93,6 +100,41 @@ def test_a_search_response_must_be_well_formed_as_a_whole(spark):
     assert dict(zip(statuses, column(parsed(spark, REPO_PAGES, *statuses), "status"))) == statuses
 
 
+def test_mutated_responses_are_judged_as_by_a_strict_parser(spark):
+    # Deliberately corrupted for the test.
+    page = '{"n": -1.5e3, "items": [{"id": 10, "a": [true, null], "b": "x\\n\\u00e9"}, {"o": {}}]}'
+    draw, payloads = Random(1), []
+    for _ in range(4000):
+        payload = page
+        for _ in range(draw.randint(1, 3)):
+            at, piece = draw.randrange(len(payload) + 1), draw.choice([*'{}[]",:\\ 0e\n', "", '],"x":['])
+            payload = payload[:at] + piece + payload[at + draw.randrange(3) :]
+        payloads.append(payload)
+
+    def is_malformed(payload):
+        try:
+            json.loads(payload)
+        except ValueError:
+            return True
+        return False
+
+    statuses = column(parsed(spark, REPO_PAGES, *payloads), "status")
+    assert 100 < statuses.count("failed") < len(payloads) - 100
+    assert [p for p, status in zip(payloads, statuses) if is_malformed(p) != (status == "failed")] == []
+
+
+def test_no_value_erases_an_item_or_changes_its_type_in_the_field_inventory(spark):
+    items = '{"id":3,"owner":{"a":1,"a":2}}, {"id":1e400,"id":-0,"s\\"":"1","t":false,"n":null}, "{\\"x\\":1}", [{"y":1}]'
+    pages = frame(spark, "repo_pages", responses(f'{{"items":[{items}]}}', '{"items":[{"z":1}]'))
+    assert sorted(row[:3] for row in field_inventory(pages).collect()) == [
+        ("id", "number", 2),
+        ("n", "null", 1),
+        ("owner", "object", 1),
+        ('s"', "string", 1),
+        ("t", "boolean", 1),
+    ]
+
+
 @pytest.mark.parametrize(
     ("form", "table"), [(PAPER_FEEDS, "paper_feeds"), (REPO_PAGES, "repo_pages")]
 )
