@@ -6,15 +6,16 @@ fetch that got no body at all is an empty file whose name ends in `.none.xml` or
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwatch.sources.folders import Folder
 from fieldwatch.sources.responses import ResponseFormat
-from fieldwatch.sources.scratch import materialize
+from fieldwatch.sources.scratch import scratch_table, spread
 
 _FILES = "path string, modificationTime timestamp, length long, content binary"
 _STATED_NAME = r"/fetch-(-?\d+)-at-(-?\d+)(?:\.none)?\.\w+\z"
@@ -33,7 +34,8 @@ def read_response_files(spark: SparkSession, folder: str, form: ResponseFormat)
     # Spark reckons megabytes for opening a file, which would make many tiny tasks and outputs.
     n_tasks = Folder(spark, folder).size_in_bytes() // _BYTES_PER_TASK
     packed = files.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
-    everything = packed.unionByName(_empty_files(packed, form), allowMissingColumns=True)
+    empty = _empty_files(spark, Folder(spark, folder), form)
+    everything = packed.unionByName(empty, allowMissingColumns=True)
 
     def stated(group: int) -> Column:
         return F.regexp_extract("path", _STATED_NAME, group).try_cast("long")
@@ -49,26 +51,51 @@ def read_response_files(spark: SparkSession, folder: str, form: ResponseFormat)
     )
 
 
-def _empty_files(files: DataFrame, form: ResponseFormat) -> DataFrame:
-    """The paths that Spark lists but does not read. They are failed fetches and must count."""
-    uris = [uri for uri in files.inputFiles() if uri.endswith(f".{form.extension}")]
-    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    paths = listed.select(F.regexp_replace(unescaped, r"^(\w+):///", "$1:/").alias("path"))
-    return materialize(paths.join(files.select("path"), "path", "left_anti"))
+def _empty_files(spark: SparkSession, folder: Folder, form: ResponseFormat) -> DataFrame:
+    """The `path` and time of the files that Spark passes over. They are failed fetches and count.
+
+    Tasks list the folders through Arrow, one level at a time, and pass on only what is empty.
+    """
+    location, uri, ending = _arrow_location(folder), folder.uri.rstrip("/"), f".{form.extension}"
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(location)
+        for batch in batches:
+            for parent in batch["name"].to_pylist():
+                found = [
+                    (f"{parent}/{entry.base_name}", not entry.is_file, (entry.mtime_ns or 0) // 1000)
+                    for entry in storage.get_file_info(FileSelector(root + parent))
+                    if entry.base_name[0] not in "._"
+                    and (not entry.is_file or not entry.size and entry.path.endswith(ending))
+                ]
+                if found:
+                    yield pa.record_batch(list(zip(*found)), ["name", "is_folder", "micros"])
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
+    while not levels or levels[-1].metrics["n_folders"]:
+        listed = folders.mapInArrow(list_folders, "name string, is_folder boolean, micros long")
+        levels.append(scratch_table(listed, n_folders=F.count_if("is_folder")))
+        folders = spread(levels[-1].rows).where("is_folder")
+    files = reduce(DataFrame.union, [level.rows for level in levels]).where("NOT is_folder")
+    path = F.concat(F.lit(uri), "name").alias("path")
+    return files.select(path, F.timestamp_micros("micros").alias("modificationTime"))
+
+
+def _arrow_location(folder: Folder) -> str:
+    return folder.uri.removeprefix("file:").replace("s3a://", "s3://", 1)
 
 
 def export_response_files(responses: DataFrame, folder: str, form: ResponseFormat) -> None:
     """Unpack a table of responses into a new folder, one verbatim file each.
 
-    Tasks write through Arrow, so the folder must be on a shared mount, HDFS, S3 or GCS. A retried
-    task writes the same names again.
+    Tasks write through Arrow, so the folder must be on a shared mount, HDFS, S3 or GCS: a task that
+    does not find it fails. A retried task writes the same names again.
     """
     target = Folder(responses.sparkSession, folder)
     if target.exists():
         raise FileExistsError(target.uri)
     target.create()
-    location = target.uri.removeprefix("file:").replace("s3a://", "s3://", 1)
+    location = _arrow_location(target)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(location)
