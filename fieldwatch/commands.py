@@ -10,6 +10,7 @@ from fieldwatch.operators.search import TARGETS, newest_hits
 from fieldwatch.plans import ingest, maintain, publish
 from fieldwatch.plans.layout import DataFolder
 from fieldwatch.plans.refresh import refresh as refresh_stages
+from fieldwatch.plans.report import publish_report
 from fieldwatch.schemas import PAPERS, REPOS
 from fieldwatch.sources.files import export_response_files
 from fieldwatch.sources.responses import FAILED, FORMATS, PAPER_FEEDS, REPO_PAGES
@@ -115,6 +116,11 @@ def upsert(spark: SparkSession, data_dir: str, table: str, set_aside: str) -> No
     merged.groupBy("outcome").count().show()
 
 
+def report(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
+    """Merge new responses into the documents, and publish trends, new phrases and briefs."""
+    publish_report(spark, tables_dir, output_dir).orderBy("source", "place").show(1000, truncate=80)
+
+
 def store_by_month(spark: SparkSession, table: str, output: str) -> None:
     """Copy a document table into folders by source and month, ready for backfills."""
     maintain.store_by_month(read_table(spark, table, schemas.DOCUMENTS), output)

@@ -46,3 +46,15 @@ class DataFolder:
     @property
     def tagged_documents(self) -> str:
         return f"{self.root}/silver/tagged_documents"
+
+    @property
+    def current_documents(self) -> str:
+        return f"{self.root}/silver/current_documents"
+
+    @property
+    def nameless_documents(self) -> str:
+        return f"{self.root}/silver/nameless_documents"
+
+    @property
+    def report(self) -> str:
+        return f"{self.root}/report"

@@ -10,11 +10,20 @@ from pyspark.sql.types import DateType, StructField, StructType
 from fieldwatch.functions.times import month_start
 from fieldwatch.operators.documents import RECENCY, identified, unidentified
 from fieldwatch.schemas import DOCUMENTS
-from fieldwatch.sources.scratch import materialize
-from fieldwatch.sources.tables import locate, read_table, replace_partitions, replace_table
+from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch
+from fieldwatch.sources.tables import (
+    amend_table,
+    amended_share,
+    locate,
+    read_table,
+    replace_partitions,
+    replace_table,
+)
 
 log = logging.getLogger(__name__)
 
+MAX_AMENDED_SHARE = 0.25
+
 _PARTITIONS = ("source", "month_start")
 _BY_MONTH = StructType([*DOCUMENTS, StructField("month_start", DateType())])
 
@@ -39,33 +48,47 @@ def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _merge_into_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """`merge` for a table with one row per document, whose untouched rows need no aggregation."""
-    touched = materialize(incoming.select("doc_id").distinct())
-    untouched = stored.join(touched, "doc_id", "left_anti").withColumn("outcome", F.lit("kept"))
-    return merge(stored.join(touched, "doc_id", "left_semi"), incoming).unionByName(untouched)
-
-
 def upsert(incoming: DataFrame, table_path: str, set_aside_path: str) -> DataFrame:
     """Merge documents into the table at `table_path`, and return it with each row's outcome.
 
+    A merge scans the table once and writes only the rows that change, as an amendment. The whole
+    table is rewritten by the first merge, which leaves one row per document, and by one that finds
+    `MAX_AMENDED_SHARE` of it in amendments. The stored `outcome` is that of a row's last writing.
+
     Rows without a `source_id` cannot be merged. One copy of each joins the table at
     `set_aside_path` first, so that a stop loses none and a rerun doubles none.
     """
     spark = incoming.sparkSession
-
-    def existing(path: str) -> DataFrame:
-        found = locate(spark, path).exists()
-        return read_table(spark, path) if found else incoming.where(F.lit(False))
-
-    table = existing(table_path)
-    combine = _merge_into_current if "outcome" in table.columns else merge
+    table = read_table(spark, table_path) if locate(spark, table_path).exists() else incoming.limit(0)
     stored = table.select(*DOCUMENTS.names)
-    nameless = unidentified(stored.unionByName(incoming)).unionByName(existing(set_aside_path))
-    n_set_aside = replace_table(nameless.distinct(), set_aside_path)
-    n_documents = replace_table(combine(identified(stored), identified(incoming)), table_path)
-    log.info("%s holds %d documents; %d rows are set aside", table_path, n_documents, n_set_aside)
-    return read_table(spark, table_path)
+    if "outcome" not in table.columns or amended_share(spark, table_path) >= MAX_AMENDED_SHARE:
+        _set_aside(stored.unionByName(incoming), set_aside_path)
+        n_documents = replace_table(merge(identified(stored), identified(incoming)), table_path)
+        log.info("%s was rewritten with %d documents", table_path, n_documents)
+        return read_table(spark, table_path)
+
+    _set_aside(incoming, set_aside_path)
+    changed = _changes(stored, identified(incoming))
+    if n_changed := changed.count():
+        amend_table(changed, table_path, "doc_id")
+    log.info("%d documents of %s were inserted or updated", n_changed, table_path)
+    untouched = stored.join(changed, "doc_id", "left_anti").withColumn("outcome", F.lit("kept"))
+    return changed.unionByName(untouched)
+
+
+def _set_aside(documents: DataFrame, path: str) -> None:
+    folder = locate(documents.sparkSession, path)
+    folder.create()
+    known = documents.sparkSession.read.schema(DOCUMENTS).parquet(folder.uri)
+    nameless = unidentified(documents).select(*DOCUMENTS.names)
+    nameless.subtract(known).write.parquet(folder.uri, "append")
+
+
+@frees_scratch
+def _changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """What `merge` inserts into or updates in a table that has one row per document."""
+    touched = broadcast_if_small(incoming.select("doc_id").distinct())
+    return merge(current.join(touched, "doc_id", "left_semi"), incoming).where("outcome != 'kept'")
 
 
 def _with_month(documents: DataFrame) -> DataFrame:

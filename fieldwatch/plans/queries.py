@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldwatch.operators import documents
 from fieldwatch.plans import ingest, maintain, publish, refresh
 from fieldwatch.plans.layout import SourceFolder
-from fieldwatch.schemas import PAPERS, REPOS
+from fieldwatch.plans.report import publish_report, responses_paths
 from fieldwatch.sources.files import export_response_files
 from fieldwatch.sources.responses import PAPER_FEEDS, REPO_PAGES, ResponseFormat
 from fieldwatch.sources.scratch import scratch_folder
@@ -27,13 +27,6 @@ def _ingest_as_files(stored: DataFrame, form: ResponseFormat) -> DataFrame:
     return read_table(spark, SourceFolder(output_dir).table)
 
 
-def _responses_paths(tables_dir: str) -> dict[str, str]:
-    return {
-        PAPERS: table_path(tables_dir, "paper_feeds"),
-        REPOS: table_path(tables_dir, "repo_pages"),
-    }
-
-
 def _published_subset(spark: SparkSession, tables_dir: str, keywords: Sequence[str]) -> DataFrame:
     stored = table_path(tables_dir, "research_docs")
     return publish.publish_subset(spark, stored, scratch_folder(spark).uri, keywords).table
@@ -51,7 +44,7 @@ def ingest_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest both sources independently, and report each one's status and counts."""
-    return ingest.ingest_sources(spark, _responses_paths(tables_dir), scratch_folder(spark).uri)
+    return ingest.ingest_sources(spark, responses_paths(tables_dir), scratch_folder(spark).uri)
 
 
 def build_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +72,7 @@ def publish_keyword_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every stage from responses to tagged documents, and count what each stored."""
-    return refresh.refresh(spark, _responses_paths(tables_dir), scratch_folder(spark).uri)
+    return refresh.refresh(spark, responses_paths(tables_dir), scratch_folder(spark).uri)
 
 
 def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +82,11 @@ def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintain.upsert(documents.build(*load_raw(spark, tables_dir)), copy, set_aside)
 
 
+def publish_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The front page of the trend report that is published from the responses and documents."""
+    return publish_report(spark, tables_dir, scratch_folder(spark).uri)
+
+
 def backfill_document_months(
     spark: SparkSession,
     tables_dir: str,

@@ -21,6 +21,8 @@ from fieldwatch.sources.folders import Folder, OwnFolder
 MAX_SETTINGS_ROWS = 50_000
 
 _RETIRED = "retired-"
+_AMENDMENTS = "_amendments"
+_AMENDMENT = "amendment"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -38,8 +40,14 @@ def load_raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet table. With a schema, keep its columns; a missing one is an error."""
-    table = spark.read.parquet(locate(spark, path).uri)
+    """Read a Parquet table with its amendments. With a schema, keep its columns, which must exist."""
+    folder = locate(spark, path)
+    table = spark.read.parquet(folder.uri)
+    if (folder / _AMENDMENTS).holds(f"*/{_AMENDMENT}=*"):
+        [key] = (folder / _AMENDMENTS).child_names()
+        amendments = spark.read.parquet((folder / _AMENDMENTS / key).uri)
+        newest = amendments.groupBy(key).agg(F.max_by(F.struct(*table.columns), _AMENDMENT).alias("row"))
+        table = newest.select("row.*").unionByName(table.join(amendments, key, "left_anti"))
     return table if schema is None else table.select(*schema.names)
 
 
@@ -72,16 +80,42 @@ def replace_table(
 
     The rows keep their partitioning unless `n_files` asks for a fixed number of files.
     """
-    table = Folder(frame.sparkSession, path)
     written = Observation()
     arranged = frame if n_files is None else frame.repartition(n_files)
-    with _staging(table) as staged:
+    with replacing(frame.sparkSession, path) as staged:
         counted = arranged.observe(written, F.count("*").alias("n_rows"))
         counted.write.partitionBy(*partition_by).parquet(staged.uri)
-        _swap(staged, table, _versions(table) / _version_name(_RETIRED))
     return written.get["n_rows"]
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[Folder]:
+    """A folder to fill, which takes the place of `path` if the block ends without an error."""
+    table = Folder(spark, path)
+    with _staging(table) as staged:
+        yield staged
+        _swap(staged, table, _versions(table) / _version_name(_RETIRED))
+
+
+def amend_table(rows: DataFrame, path: str, key: str) -> None:
+    """Let `rows` replace those with the same `key` in an existing table, or join them if new.
+
+    They are stored in one new folder inside the table, where `read_table` finds them. No other file
+    is touched, and a reader that knows nothing of amendments still sees a whole, older table.
+    """
+    amendments = locate(rows.sparkSession, path) / _AMENDMENTS / key
+    with _staging(Folder(rows.sparkSession, path)) as staged:
+        rows.write.parquet(staged.uri)
+        staged.move_to(amendments / f"{_AMENDMENT}={len(amendments.child_names())}")
+
+
+def amended_share(spark: SparkSession, path: str) -> float:
+    """How much of a table's size lies in amendments. Replacing the table folds them in."""
+    table = locate(spark, path)
+    amendments = table / _AMENDMENTS
+    return amendments.size_in_bytes() / table.size_in_bytes() if amendments.exists() else 0.0
+
+
 def replace_partitions(
     frame: DataFrame, path: str, partition_by: tuple[str, str], values: Sequence[str]
 ) -> None:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fieldwatch.operators import documents
-from fieldwatch.plans import maintain, publish, queries
+from fieldwatch.plans import maintain, publish, queries, report
 from fieldwatch.plans.ingest import ingest, ingest_sources, read_responses
 from fieldwatch.plans.layout import DataFolder, SourceFolder
 from fieldwatch.plans.refresh import refresh
@@ -215,6 +215,50 @@ def test_upserts_give_the_same_documents_in_any_batches(spark, awkward_dir, tmp_
     assert_same_rows(read_table(spark, set_aside), nameless)
 
 
+def test_a_small_upsert_touches_no_other_file_and_large_ones_are_folded_in(spark, tmp_path):
+    table = str(tmp_path / "table")
+
+    def upsert(numbers, title):
+        rows = [document(f"arxiv:{n}", title=title, updated_at=day(len(title))) for n in numbers]
+        merged = maintain.upsert(frame(spark, "research_docs", rows), table, str(tmp_path / "aside"))
+        return Counter(column(merged, "outcome"))
+
+    assert upsert(range(5000), "a") == {"inserted": 5000}
+    before = set(data_files(table))
+    assert upsert([1, 2, 5000], "bb") == {"kept": 4998, "updated": 2, "inserted": 1}
+    assert upsert([2], "ccc") == {"kept": 5000, "updated": 1}
+    assert upsert([1, 2], "a") == {"kept": 5001}
+    assert before <= set(data_files(table))
+    assert Counter(column(read_table(spark, table), "title")) == {"a": 4998, "bb": 2, "ccc": 1}
+
+    assert upsert(range(5001), "dddd") == {"updated": 5001}
+    assert upsert([], "") == {"kept": 5001}
+    assert set(column(spark.read.parquet(table), "title")) == {"dddd"}
+
+
+def test_the_front_page_is_that_of_the_jobs_run_one_by_one(spark, tables_dir, tmp_path):
+    tables = {name: stored_rows(tables_dir, name) for name in ("research_docs", "topic_terms")}
+    parsed = write_tables(
+        tmp_path / "parsed",
+        raw_papers=brute_force.raw_papers(stored_rows(tables_dir, "paper_feeds")),
+        raw_repos=run_sql(tables_dir, "ingest_repos").to_pylist(),
+        **tables,
+    )
+    tables["research_docs"] = run_sql(parsed, "upsert_documents").to_pylist()
+    expected = run_sql(write_tables(tmp_path / "merged", **tables), "front_page").to_pylist()
+    assert_same_rows(report.publish_report(spark, tables_dir, str(tmp_path / "out")), expected)
+
+
+def test_a_failed_report_leaves_the_last_one_whole_and_a_rerun_repeats_it(spark, awkward_dir, tmp_path):
+    first = rows_of(report.publish_report(spark, awkward_dir, str(tmp_path)))
+    files = sorted((tmp_path / "report").rglob("*"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(report, "emerging", lambda corpus: 1 / 0)
+        report.publish_report(spark, awkward_dir, str(tmp_path))
+    assert sorted((tmp_path / "report").rglob("*")) == files
+    assert_same_rows(report.publish_report(spark, awkward_dir, str(tmp_path)), first)
+
+
 def test_a_backfill_empties_and_fills_its_months_and_touches_no_other(spark, tmp_path):
     def monthly(source, *days):
         return [document(f"{source}:{number}", ingested_at=day(number)) for number in days]
