@@ -22,12 +22,21 @@ def newest_sighting(raw_repos: DataFrame, *columns: str) -> DataFrame:
 
 def current_states(raw_repos: DataFrame) -> DataFrame:
     """Each repository's newest state, and when and in how many runs it was seen."""
-    seen = with_id(raw_repos).groupBy("id").agg(
-        F.min("ingested_at").alias("first_seen"),
-        F.max("ingested_at").alias("last_seen"),
-        F.count_distinct("ingested_at").alias("n_runs"),
+    state = F.struct(*RECENCY, *_PROFILE, *_COUNTS)
+    return (
+        with_id(raw_repos)
+        .groupBy("id", "ingested_at")
+        .agg(F.max(state).alias("state"))
+        .groupBy("id")
+        .agg(
+            F.max("state").alias("state"),
+            F.min("ingested_at").alias("first_seen"),
+            F.max("ingested_at").alias("last_seen"),
+            F.count("*").alias("n_runs"),
+        )
+        .select("*", "state.*")
+        .select("id", *_PROFILE, *_COUNTS, "updated_at_ts", "first_seen", "last_seen", "n_runs")
     )
-    return newest_sighting(raw_repos, *_PROFILE, *_COUNTS).drop("ingested_at").join(seen, "id")
 
 
 def profile_periods(raw_repos: DataFrame) -> DataFrame:

@@ -56,10 +56,14 @@ def with_analysis_text(documents: DataFrame) -> DataFrame:
     return documents.withColumn("analysis_text", analysis_text())
 
 
-def with_topic_flags(documents: DataFrame, vocabulary: Vocabulary = BUILT_IN_TOPICS) -> DataFrame:
-    """Add a boolean `is_<topic>` for every topic."""
+def with_topic_flags(
+    documents: DataFrame, vocabulary: Vocabulary = BUILT_IN_TOPICS, text: Column | None = None
+) -> DataFrame:
+    """Add a boolean `is_<topic>` for every topic. Pass the analysis `text` if it is at hand."""
+    text = analysis_text() if text is None else text
+    topics = lists_holding(keywords_in(text, all_keywords(vocabulary), whole_words=True), vocabulary)
     flags = {_flag(topic): F.array_contains("_topics", topic) for topic in vocabulary}
-    return documents.withColumn("_topics", topics_of(vocabulary)).withColumns(flags).drop("_topics")
+    return documents.withColumn("_topics", topics).withColumns(flags).drop("_topics")
 
 
 def with_topic_tags(flagged: DataFrame, vocabulary: Vocabulary = BUILT_IN_TOPICS) -> DataFrame:
@@ -71,7 +75,7 @@ def with_topic_tags(flagged: DataFrame, vocabulary: Vocabulary = BUILT_IN_TOPICS
 
 def tag(documents: DataFrame, vocabulary: Vocabulary = BUILT_IN_TOPICS) -> DataFrame:
     """Every document with its analysis text, one flag per topic, and its topics as a list."""
-    flagged = with_topic_flags(with_analysis_text(documents), vocabulary)
+    flagged = with_topic_flags(with_analysis_text(documents), vocabulary, F.col("analysis_text"))
     return with_topic_tags(flagged, vocabulary)
 
 

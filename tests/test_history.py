@@ -1,9 +1,13 @@
 """Histories that are small enough to work out by hand."""
 
+from datetime import date
+
 import pytest
 
 from fieldwatch.history import revisions, stars, survival
-from tests.support import day, frame, paper, repo
+from fieldwatch.networks.releases import release_rates
+from fieldwatch.trends.convergence import topic_pairs
+from tests.support import day, document, frame, paper, repo
 
 
 def test_survival_counts_a_repository_only_while_it_was_watched(spark):
@@ -48,3 +52,27 @@ def test_a_revision_is_compared_with_the_version_seen_before_it(spark):
     ]
     [change] = revisions.version_changes(frame(spark, "raw_papers", rows)).collect()
     assert tuple(change) == ("1", 10, 9, None, False, True, False, ["Cy"], ["Bo"])
+
+
+def test_topics_converge_in_the_quarter_of_a_documents_first_publication(spark):
+    titles = {"1": "cat dog", "2": "cat", "3": "cat", "4": "dog", "5": "fish", "6": "fish"}
+    rows = [document(f"arxiv:{n}", title=title, published_at=day(0)) for n, title in titles.items()]
+    rows.append(document("arxiv:2", title="dog", published_at=day(200)))
+    [pair] = topic_pairs(frame(spark, "research_docs", rows), {"a": ["cat"], "b": ["dog"]}).collect()
+    assert tuple(pair) == (date(2025, 1, 1), "a", "b", 2, 3, 3, pytest.approx(2 * 6 / (3 * 3)))
+
+
+def test_a_paper_has_code_from_the_creation_of_its_oldest_linked_repository(spark):
+    abstracts = {"1v1": "http://x/a", "1v2": "http://x/b", "2v1": "", "3v1": "http://x/none"}
+    papers = [
+        paper(number, abstract=text, categories=["cs"], published_ts=day(20))
+        for number, text in abstracts.items()
+    ]
+    repos = [
+        repo("a", html_url="http://x/a", created_at_ts=day(16)),
+        repo("b", html_url="http://x/b", created_at_ts=day(25)),
+        repo("c", description=f"For {paper('2')['id']}.", created_at_ts=day(30)),
+    ]
+    tables = frame(spark, "raw_papers", papers), frame(spark, "raw_repos", repos)
+    [rate] = release_rates(*tables).collect()
+    assert tuple(rate) == ("cs", date(2025, 1, 1), 3, 2, 2 / 3, (-4 + 10) / 2)

@@ -52,6 +52,11 @@ def test_no_inferred_filter_parses_the_responses_a_second_time(plan_of, name):
     assert not re.search(r"Condition : .*from_(xml|json)", plan_of(name))
 
 
+def test_current_states_take_one_scan_and_no_join(plan_of):
+    plan = plan_of("current_repos")
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan
+
+
 def test_counts_read_only_the_columns_they_need(plan_of):
     assert "ReadSchema: struct<source:string>" in plan_of("source_counts")
     assert "description" not in plan_of("trending_repos")
