@@ -4,18 +4,19 @@ The network is kept as author lists and their members, because a paper can have
 authors and so millions of pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.matching import mentions_any
 from fieldwatch.functions.text import author_names
-from fieldwatch.functions.values import ColumnOrName, any_of, digest
+from fieldwatch.functions.values import any_of, digest
 from fieldwatch.operators.companions import Companions, companions
 from fieldwatch.operators.components import connected_components
-from fieldwatch.operators.documents import union_all
 from fieldwatch.operators.paths import nearest_seeds
 from fieldwatch.operators.propagation import settle
-from fieldwatch.sources.scratch import broadcast_if_small, materialize, scratch_table
+from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch, materialize, scratch_table
 
 DAMPING = 0.85
 
@@ -27,6 +28,7 @@ def authorships(raw_papers: DataFrame) -> DataFrame:
     return named.select("group", F.explode("names").alias("member"))
 
 
+@frees_scratch
 def groups(raw_papers: DataFrame) -> DataFrame:
     """The group of researchers that chains of joint papers connect each author with."""
     edges = (
@@ -43,6 +45,7 @@ def groups(raw_papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def distances(raw_papers: DataFrame, phrase: str) -> DataFrame:
     """Each author's fewest co-author steps to someone whose paper mentions the phrase.
 
@@ -60,40 +63,7 @@ def distances(raw_papers: DataFrame, phrase: str) -> DataFrame:
     )
 
 
-def _node(kind: str, name: ColumnOrName) -> Column:
-    return F.concat(F.lit(f"{kind}:"), name)
-
-
-def _pools(network: Companions) -> DataFrame:
-    """The sets of authors that act as one: each long list and each cohort."""
-    author = _node("author", "member")
-    in_lists = network.large.select(author, _node("list", F.hex("group")))
-    in_cohorts = network.cohorts.select(author, _node("cohort", "cohort"))
-    return in_lists.union(in_cohorts).toDF("node", "pool")
-
-
-def _contributions(network: Companions) -> DataFrame:
-    """The authors and pools that, times `sign`, add up to a member's distinct co-authors.
-
-    These are the member's longest list less the member, the cohorts met only on other long lists,
-    and the authors met only on short ones. `n_people` is the number of authors behind a source.
-    """
-    cohorts = network.cohorts
-    sizes = cohorts.groupBy(F.col("cohort").alias("other_cohort")).count()
-    elsewhere = network.overlaps.where(~F.col("at_home")).join(sizes, "other_cohort")
-    singly = network.pairs.where(F.col("n_large") == 0)
-    one = F.lit(1)
-    parts = [
-        cohorts.select("member", _node("list", F.hex("home")), one, "home_size"),
-        cohorts.select("member", _node("author", "member"), -one, one),
-        cohorts.join(elsewhere, "cohort").select(
-            "member", _node("cohort", "other_cohort"), one, "count"
-        ),
-        singly.select("member", _node("author", "other"), one, one),
-    ]
-    return union_all(*[part.toDF("member", "source", "sign", "n_people") for part in parts])
-
-
+@frees_scratch
 def influence(raw_papers: DataFrame) -> DataFrame:
     """Each author's distinct co-authors and PageRank, within 0.1% of its exact value.
 
@@ -101,24 +71,45 @@ def influence(raw_papers: DataFrame) -> DataFrame:
     co-authors only scale the result.
     """
     network = companions(materialize(authorships(raw_papers)))
-    contributions = materialize(_contributions(network))
-    author, n_coauthors = _node("author", "member"), F.col("n_coauthors")
-    degrees = contributions.groupBy("member").agg(
-        F.sum(F.col("sign") * F.col("n_people")).alias("n_coauthors")
-    )
+    everyone = network.memberships.select("member").distinct()
+    numbered = everyone.join(network.cohorts, "member", "left")
+    numbered = materialize(numbered.withColumn("node", F.monotonically_increasing_id()))
+    received = _from_coauthors(network, numbered)
+
+    degree = F.col("degree")
+    degrees = received(numbered.select("node", F.lit(1.0).alias("value"))).groupBy("node")
+    degrees = degrees.agg(F.sum("amount").cast("long").alias("degree"))
     authors = scratch_table(
-        network.memberships.select("member").distinct().join(degrees, "member", "left").fillna(0),
-        n_alone=F.count_if(n_coauthors == 0),
+        numbered.join(degrees, "node", "left").fillna({"degree": 0}), n_alone=F.count_if(degree == 0)
     )
+    shares = settle(authors.rows.where(degree > 0), received, DAMPING)
+
+    total_rank = (authors.n_rows - DAMPING * authors.metrics["n_alone"]) / (1 - DAMPING)
+    rank = F.coalesce(F.col("value") * degree, F.lit(1.0)) / total_rank
+    ranked = authors.rows.join(shares, "node", "left").select("member", degree, rank)
+    return ranked.toDF("author", "n_coauthors", "influence")
+
 
-    connected = authors.rows.where(n_coauthors > 0)
-    bases = connected.select(author.alias("node"), (1 / n_coauthors).alias("base"))
-    links = contributions.join(connected, "member").select(
-        "source", author.alias("target"), (DAMPING * F.col("sign") / n_coauthors).alias("weight")
+def _from_coauthors(network: Companions, numbered: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from the `(node, value)` of authors to amounts that add up to their co-authors'.
+
+    An author gets the values of those met only on short lists one by one, and the total of all who
+    are on their long lists, less their own.
+    """
+    links = materialize(
+        network.pairs.where("n_large = 0")
+        .join(numbered.select("member", "node"), "member")
+        .join(numbered.select("member", "node").toDF("other", "target"), "other")
+        .select("node", "target")
     )
-    shares = settle(bases, _pools(network), links, DAMPING)
+    in_cohorts = numbered.select("node", "cohort").dropna()
 
-    total_rank = (authors.n_rows - DAMPING * authors.metrics["n_alone"]) / (1 - DAMPING)
-    rank = F.coalesce(F.col("value") * n_coauthors, F.lit(1.0)) / total_rank
-    ranked = authors.rows.withColumn("node", author).join(shares, "node", "left")
-    return ranked.select(F.col("member").alias("author"), n_coauthors, rank.alias("influence"))
+    def received(values: DataFrame) -> DataFrame:
+        singly = links.join(values, "node").select("target", "value").toDF("node", "amount")
+        if not network.has_large:
+            return singly
+        pooled = in_cohorts.join(values, "node")
+        totals = pooled.join(network.sum_over_met(pooled), "cohort")
+        return singly.union(totals.select("node", F.col("total") - F.col("value")))
+
+    return received

@@ -6,15 +6,14 @@ move to the group that suits them best, and the best grouping seen has its close
 The weight between a tag and a group is summed over repositories, never over pairs of tags.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.networks.tags import repo_tags
 from fieldwatch.operators.companions import SMALL_GROUP, Companions, companions
 from fieldwatch.operators.components import connected_components
-from fieldwatch.operators.documents import union_all
 from fieldwatch.operators.ranking import top_k_per_group
-from fieldwatch.sources.scratch import broadcast_if_small, materialize, scratch_table
+from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch, materialize, scratch_table
 
 SWEEPS = 2
 # Groups are merged while that adds this much modularity. At most 1 / MERGE_GAIN pairs can.
@@ -24,9 +23,13 @@ _HEAVIEST, _SURPRISING = "h", "s"
 _STARTS = (_HEAVIEST, _SURPRISING)
 
 
-def research_areas(raw_repos: DataFrame) -> DataFrame:
-    """Each tag with its number of repositories and its `community`, named by its least tag."""
-    network = companions(materialize(repo_tags(raw_repos).toDF("group", "member")))
+@frees_scratch
+def research_areas(raw_repos: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
+    """Each tag with its number of repositories and its `community`, named by its least tag.
+
+    `small_group` says which lists are spelled out as pairs. It has no effect on the result.
+    """
+    network = companions(materialize(repo_tags(raw_repos).toDF("group", "member")), small_group)
     tags = scratch_table(
         network.memberships.groupBy("member").agg(
             F.count("*").alias("n_repos"), F.sum(F.col("size") - 1.0).alias("degree")
@@ -37,7 +40,7 @@ def research_areas(raw_repos: DataFrame) -> DataFrame:
     if not tags.metrics["weight"]:
         return everyone.select("*", "member").toDF("tag", "n_repos", "community")
 
-    grouping = _Grouping(network, tags.rows.select("member", "degree"), tags.metrics["weight"])
+    grouping = _Grouping(network, tags.rows, tags.metrics["weight"])
     labels = grouping.merge_close_groups(grouping.best_of_sweeps(grouping.first_labels()))
     names = broadcast_if_small(labels.groupBy("label").agg(F.min("member").alias("name")))
     return everyone.join(labels.join(names, "label"), "member", "left").select(
@@ -48,30 +51,29 @@ def research_areas(raw_repos: DataFrame) -> DataFrame:
 class _Grouping:
     """Steps on labels, which have `(start, member, degree, label)` for each joined tag."""
 
-    def __init__(self, network: Companions, degrees: DataFrame, total_weight: float) -> None:
+    def __init__(self, network: Companions, tags: DataFrame, total_weight: float) -> None:
         self._network = network
-        self._degrees = degrees
+        self._degrees = tags.select("member", "degree")
+        self._usage = tags.select("member", "n_repos")
         self._total = total_weight
 
     def first_labels(self) -> DataFrame:
         """The parts that are left when each tag keeps one join, for both ways of choosing it."""
-        # Among interchangeable tags, ties go to the least, or to the second for the least itself.
-        network = self._network
-        joins = union_all(
-            network.within_small_groups(),
-            network.across_cohorts(top_k_per_group(network.cohorts, ["cohort"], ["member"], 2)),
-            network.at_home(top_k_per_group(network.large, ["group"], ["member"], 2)),
-        )
         by_chance = F.col("degree") * F.col("other_degree") / self._total
-        merits = {_HEAVIEST: F.col("n_shared"), _SURPRISING: F.col("n_shared") - by_chance}
-        choices = [F.min(F.struct(-merits[s], "other"))["other"].alias(s) for s in _STARTS]
-        edges = (
-            joins.join(self._degrees.toDF("other", "other_degree"), "other")
-            .join(self._degrees, "member")
-            .groupBy("member")
-            .agg(*choices)
-            .unpivot("member", list(_STARTS), "start", "other")
-            .select(F.concat("start", "member").alias("a"), F.concat("start", "other").alias("b"))
+
+        def chosen(start: str, rank: Column, merit: Column) -> DataFrame:
+            ranks = self._degrees.select("member", rank.alias("rank"))
+            best = F.min(F.struct(-merit, "other"))["other"]
+            return (
+                self._network.leading_partners(ranks)
+                .join(self._degrees.toDF("other", "other_degree"), "other")
+                .join(self._degrees, "member")
+                .groupBy(F.concat(F.lit(start), "member").alias("a"))
+                .agg(F.concat(F.lit(start), best).alias("b"))
+            )
+
+        edges = chosen(_HEAVIEST, F.lit(0), F.col("n_shared")).union(
+            chosen(_SURPRISING, F.col("degree"), F.col("n_shared") - by_chance)
         )
         labels = connected_components(edges).select(
             F.left("node", F.lit(1)).alias("start"),
@@ -80,21 +82,39 @@ class _Grouping:
         )
         return materialize(labels.join(self._degrees, "member"))
 
-    def _ties(self, labels: DataFrame) -> DataFrame:
-        """Each tag's `weight` to its own group, and to every other `target` that it could move to.
+    def _ties(self, labels: DataFrame, volumes: DataFrame) -> DataFrame:
+        """Each tag's `weight` to its own group, and to every other `target` that could be its best.
 
-        A long tag list counts only towards the tag's own group. Modularity needs no more than
-        that, and the list is spared from being paired with all the groups in it.
+        Long lists are summed once per cohort. Of the groups that a tag meets only there and equally
+        often, the one with the least volume pulls most, or the next one if that is the tag's own.
         """
-        scope = F.when(F.col("size") > SMALL_GROUP, F.col("label")).otherwise("")
-        placed = self._network.memberships.join(labels, "member").withColumn("scope", scope)
-        meeting = ["start", "group", "scope"]
-        present = placed.groupBy(*meeting, F.col("label").alias("target")).count()
-        others = F.col("count") - (F.col("target") == F.col("label")).cast("int")
+        network, target = self._network, F.col("label").alias("target")
+        placed = network.small.join(labels, "member")
+        present = placed.groupBy("start", "group", target).count()
+        ties = placed.join(present, ["start", "group"]).select(*labels.columns, "target", "count")
+        themselves = labels.join(self._usage, "member")
+        ties = ties.union(themselves.select(*labels.columns, "label", -F.col("n_repos")))
+        if not network.has_large:
+            return ties.groupBy(*labels.columns, "target").agg(F.sum("count").alias("weight"))
+
+        in_cohorts = labels.join(network.cohorts, "member")
+        present = in_cohorts.join(network.attendance, "cohort").groupBy("start", "group", target)
+        pooled = (
+            network.attendance.join(present.count(), "group")
+            .groupBy("start", "cohort", "target")
+            .agg(F.sum("count").alias("in_long_lists"))
+        )
+        alike = ["start", "cohort", "in_long_lists"]
+        lightest = top_k_per_group(pooled.join(volumes, "target"), alike, ["volume", F.desc("target")], 2)
+        proposed = in_cohorts.join(lightest, ["start", "cohort"])
+        weight = F.col("in_short_lists") + F.coalesce("in_long_lists", F.lit(0))
         return (
-            placed.join(present, meeting)
+            ties.union(proposed.select(*labels.columns, "target", F.lit(0)))
             .groupBy(*labels.columns, "target")
-            .agg(F.sum(others).alias("weight"))
+            .agg(F.sum("count").alias("in_short_lists"))
+            .join(network.cohorts, "member", "left")
+            .join(pooled, ["start", "cohort", "target"], "left")
+            .select(*labels.columns, "target", weight.alias("weight"))
         )
 
     @staticmethod
@@ -113,9 +133,10 @@ class _Grouping:
         modularity = {s: F.sum(F.when(F.col("start") == s, F.col("surplus"))) for s in _STARTS}
         measured = []
         for _ in range(SWEEPS + 1):
+            volumes = self._volumes(labels).toDF("target", "volume")
             sweep = scratch_table(
-                self._ties(labels)
-                .join(self._volumes(labels).toDF("target", "volume"), "target")
+                self._ties(labels, volumes)
+                .join(volumes, "target")
                 .groupBy(*labels.columns)
                 .agg(
                     F.max(F.when(stays, surplus)).alias("surplus"),

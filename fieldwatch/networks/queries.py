@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.networks import coauthors, communities, links, releases, tags
+from fieldwatch.networks import coauthors, communities, links, releases, spread, tags
 from fieldwatch.sources.tables import load, load_raw
+from fieldwatch.vocabulary import team_vocabulary
 
 
 def paper_code_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +57,9 @@ def frequent_tag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repository tags grouped into research areas."""
     return communities.research_areas(load(spark, tables_dir, "raw_repos"))
+
+
+def keyword_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who took up each followed keyword through a co-author, and where each such chain began."""
+    documents = load(spark, tables_dir, "research_docs")
+    return spread.adoption_chains(documents, team_vocabulary(spark, tables_dir))

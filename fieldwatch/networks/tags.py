@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.text import distinct_labels
 from fieldwatch.operators.companions import companions
 from fieldwatch.operators.documents import identified, with_id
-from fieldwatch.sources.scratch import broadcast_if_small, materialize, scratch_table
+from fieldwatch.session import shuffle_partitions
+from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch, materialize, scratch_table
 
 MIN_SHARED = 3
 
@@ -20,6 +21,7 @@ def repo_tags(raw_repos: DataFrame) -> DataFrame:
     return with_id(raw_repos).select("id", tag).distinct()
 
 
+@frees_scratch
 def cooccurrence(documents: DataFrame, min_docs: int = MIN_SHARED) -> DataFrame:
     """The pairs of tags that at least `min_docs` documents of a source share, and their lift.
 
@@ -51,6 +53,7 @@ def cooccurrence(documents: DataFrame, min_docs: int = MIN_SHARED) -> DataFrame:
     return pairs.join(totals, "source").select(*pairs.columns, lift.alias("lift"))
 
 
+@frees_scratch
 def frequent_sets(
     raw_repos: DataFrame, one_in: int = 200, min_repos: int = MIN_SHARED
 ) -> DataFrame:
@@ -71,7 +74,7 @@ def frequent_sets(
     )
     # Half a repository less keeps floating-point error from raising the count by one.
     support = (needed - 0.5) / max(baskets.n_rows, needed)
-    n_tasks = raw_repos.sparkSession.sparkContext.defaultParallelism
+    n_tasks = shuffle_partitions(raw_repos.sparkSession)
     found = FPGrowth(minSupport=support, numPartitions=n_tasks).fit(baskets.rows).freqItemsets
     return found.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
         F.sort_array("items").alias("tags"),

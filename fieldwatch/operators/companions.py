@@ -1,20 +1,29 @@
-"""Which members share groups, exactly, without listing all pairs of a large group.
+"""Which members share groups, exactly, without listing the pairs of a large group.
 
 Authors share papers and tags share documents. Small groups are spelled out as pairs, which is at
 most `SMALL_GROUP` rows per member. Members that belong to just the same large groups are
-interchangeable, and form a cohort. The largest of those groups is their home, which is always
-taken whole. Only through its remaining groups is a cohort related to other cohorts, so a group that
-dwarfs the rest is never expanded at all.
+interchangeable, and form a cohort. Cohorts are numbered in blocks, and a large group is one bitmap
+for each block that it touches. So a cohort meets blocks, not other cohorts: the union of its groups'
+bitmaps tells whom it meets, and their sum how often.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwatch.operators.ranking import top_k_per_group
+from fieldwatch.session import send_with_tasks
 from fieldwatch.sources.scratch import materialize, scratch_table
 
 SMALL_GROUP = 32
+BLOCK = 2048
+
+send_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
@@ -22,97 +31,154 @@ class Companions:
     """Shared groups in compact form. `n_small` and `n_large` count the shared groups of each kind.
 
     `memberships`: `(group, member, size)`, the input with the size of each group.
-    `large`: the `memberships` of large groups.
-    `cohorts`: `(member, cohort, home_size, home)` for the members of large groups.
-    `overlaps`: `(cohort, other_cohort, n_large, at_home)` for the cohorts that meet outside the
-    first one's home. `at_home` tells whether they meet there too.
-    `pairs`: `(member, other, n_small, n_large)` for the members that share a small group, in both
-    directions.
+    `small`: the `memberships` of small groups with more than one member.
+    `cohorts`: `(member, cohort)` for the members of large groups.
+    `attendance`: `(group, cohort)` for the large groups.
     """
 
     memberships: DataFrame
-    large: DataFrame
+    small: DataFrame
     cohorts: DataFrame
-    overlaps: DataFrame
-    pairs: DataFrame
-
-    def within_small_groups(self) -> DataFrame:
-        """The `pairs` with the number of all groups they share."""
-        n_shared = (F.col("n_small") + F.col("n_large")).alias("n_shared")
-        return self.pairs.select("member", "other", n_shared)
-
-    def across_cohorts(self, others: DataFrame, min_shared: int = 1) -> DataFrame:
-        """Pair members with those `others`, a subset of `cohorts`, that they meet outside home."""
-        return (
-            self.overlaps.where(F.col("n_large") >= min_shared)
-            .join(others.select("member", "cohort").toDF("other", "other_cohort"), "other_cohort")
-            .join(self.cohorts, "cohort")
-            .where(F.col("member") != F.col("other"))
-            .select("member", "other", F.col("n_large").alias("n_shared"))
-        )
-
-    def at_home(self, others: DataFrame) -> DataFrame:
-        """Pair members with those `others`, a subset of `large`, in their home; only it counts."""
-        return (
-            self.cohorts.join(others.select("group", "member").toDF("home", "other"), "home")
-            .where(F.col("member") != F.col("other"))
-            .select("member", "other", F.lit(1).alias("n_shared"))
+    attendance: DataFrame
+    has_large: bool
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """`(member, other, n_small, n_large)` for those that share a small group, both ways."""
+        pairs = _small_pairs(self.small)
+        if not self.has_large:
+            return pairs.withColumn("n_large", F.lit(0))
+        other = F.col("other_cohort")
+        also_large = (
+            pairs.join(self.cohorts, "member")
+            .join(self.cohorts.toDF("other", "other_cohort"), "other")
+            .withColumn("block", _block(other))
+            .join(self._tallies, ["cohort", "block"])
+            .select("member", "other", F.get("counts", _place(other)).alias("n_large"))
         )
+        return pairs.join(also_large, ["member", "other"], "left").fillna({"n_large": 0})
 
     def sharing(self, min_shared: int) -> DataFrame:
         """All `(member, other, n_shared)` with `member < other` that share enough groups."""
-        found = self.within_small_groups().union(self.across_cohorts(self.cohorts, min_shared))
-        if min_shared <= 1:
-            found = found.union(self.at_home(self.large))
+        enough = F.transform("counts", lambda n, at: F.when(n >= min_shared, at))
+        between_cohorts = (
+            self._tallies.select("*", F.explode(F.array_compact(enough)).alias("place"))
+            .select("cohort", F.col("block") * BLOCK + F.col("place"), F.get("counts", "place"))
+            .toDF("cohort", "other_cohort", "n_shared")
+            .join(self.cohorts.toDF("other", "other_cohort"), "other_cohort")
+        )
         return (
-            found.where((F.col("member") < F.col("other")) & (F.col("n_shared") >= min_shared))
+            self._with_small_groups(between_cohorts)
+            .where((F.col("member") < F.col("other")) & (F.col("n_shared") >= min_shared))
             .groupBy("member", "other")
             .agg(F.max("n_shared").alias("n_shared"))
         )
 
+    def leading_partners(self, ranks: DataFrame) -> DataFrame:
+        """Some `(member, other, n_shared)`, among them each member's best partner.
+
+        That holds for any merit that rises with the shared groups and falls with the other's `rank`
+        in `(member, rank)`: of those met equally often in large groups, only the first can win. A
+        pair may come again with too low a count.
+        """
+        ranked = self.cohorts.join(ranks, "member")
+        # The second of a cohort is the partner of its first.
+        leaders = top_k_per_group(ranked, ["cohort"], ["rank", "member"], 2)
+        entry = F.struct("rank", F.col("member").alias("other"), "cohort")
+        rosters = leaders.where("place = 1").groupBy(_block(F.col("cohort")).alias("block"))
+        rosters = rosters.agg(F.sort_array(F.collect_list(entry)).alias("roster"))
+
+        def times_met(other: Column) -> Column:
+            count = F.get("counts", _place(other["cohort"]))
+            return F.when(other["cohort"] != F.col("cohort"), count).otherwise(0)
+
+        first = F.element_at("roster", F.array_position("met", F.col("n_shared")).cast("int"))
+        elsewhere = (
+            self._tallies.join(rosters, "block")
+            .withColumn("met", F.transform("roster", times_met))
+            .withColumn("n_shared", F.explode(F.array_remove(F.array_distinct("met"), 0)))
+            .groupBy("cohort", "n_shared")
+            .agg(F.min(first)["other"].alias("other"))
+        )
+        n_groups = self.attendance.groupBy("cohort").count()
+        at_home = leaders.join(n_groups, "cohort").select("cohort", "count", "member")
+        return self._with_small_groups(elsewhere.union(at_home))
+
+    def sum_over_met(self, values: DataFrame) -> DataFrame:
+        """For each `cohort`, the `total` of `(cohort, value)` over those it meets, itself too."""
+        entries = F.collect_list(F.struct(_place(F.col("cohort")).alias("place"), "value"))
+        vectors = (
+            values.groupBy("cohort")
+            .agg(F.sum("value").cast("double").alias("value"))
+            .groupBy(_block(F.col("cohort")).alias("block"))
+            .agg(entries.alias("entries"))
+        )
+        sums = self._tiles.join(vectors, "block").mapInArrow(_multiply, "cohort long, total double")
+        return sums.groupBy("cohort").agg(F.sum("total").alias("total"))
+
+    def _with_small_groups(self, partners_of_cohorts: DataFrame) -> DataFrame:
+        of_members = partners_of_cohorts.join(self.cohorts, "cohort")
+        in_small = self.pairs.select("member", "other", F.col("n_small") + F.col("n_large"))
+        return of_members.select("member", "other", "n_shared").union(in_small).where("member != other")
+
+    def _meetings(self) -> DataFrame:
+        """`(cohort, block, bits)` for every bitmap of each of a cohort's groups."""
+        place = _place(F.col("cohort"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+        words = [F.when(F.shiftright(place, 6) == at, bit).otherwise(0) for at in range(BLOCK // 64)]
+        bitmaps = self.attendance.groupBy("group", _block(F.col("cohort")).alias("block"))
+        bitmaps = bitmaps.agg(F.array(*map(F.bit_or, words)).alias("bits"))
+        return self.attendance.join(self._kept(bitmaps), "group").drop("group")
+
+    @cached_property
+    def _tallies(self) -> DataFrame:
+        """`(cohort, block, counts)`: the large groups shared with each cohort of the block."""
+        by_block = self._meetings().groupBy("cohort", "block")
+        return self._kept(by_block.applyInArrow(_tally, "cohort long, block long, counts array<int>"))
+
+    @cached_property
+    def _tiles(self) -> DataFrame:
+        """For two blocks, the `stripes` of the first: each cohort and whom it meets in `block`."""
+        union = F.array(*[F.bit_or(F.get("bits", at)) for at in range(BLOCK // 64)]).alias("bits")
+        stripes = self._meetings().groupBy("cohort", "block").agg(union)
+        by_blocks = stripes.groupBy(_block(F.col("cohort")).alias("own_block"), "block")
+        return self._kept(by_blocks.agg(F.collect_list(F.struct("cohort", "bits")).alias("stripes")))
+
+    def _kept(self, about_large: DataFrame) -> DataFrame:
+        return _written_if(self.has_large, about_large)
+
 
 def companions(memberships: DataFrame, small_group: int = SMALL_GROUP) -> Companions:
     """Work out the `Companions` of distinct `(group, member)` rows."""
     is_large = F.col("size") > small_group
     sizes = materialize(memberships.groupBy("group").agg(F.count("*").alias("size")))
     sized = scratch_table(memberships.join(sizes, "group"), n_large=F.count_if(is_large))
-    # Without large groups, the empty tables stay unwritten, so that Spark drops their joins.
-    has_large = sized.metrics["n_large"] > 0
-    keep = materialize if has_large else lambda empty: empty
-    large = sized.rows.where(is_large & has_large)
+    large, has_large = sized.rows.where(is_large), sized.metrics["n_large"] > 0
 
     # A 128-bit fingerprint of a member's set of groups, which needs neither order nor gathering.
-    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), "group"))) for half in range(2)]
-    largest = F.max(F.struct(F.col("size").alias("home_size"), F.col("group").alias("home")))
-    cohorts = keep(
-        large.groupBy("member")
-        .agg(F.concat_ws("-", *halves).alias("cohort"), largest.alias("largest"))
-        .select("member", "cohort", "largest.*")
-    )
-    attendance = keep(large.join(cohorts, "member").select("group", "cohort", "home").distinct())
-    overlaps = keep(_overlaps(attendance))
+    halves = [F.bit_xor(F.xxhash64(F.lit(n), "group")).alias(f"half{n}") for n in range(2)]
+    profiles = large.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"), *halves)
+    # In the order of their largest groups, the cohorts of a group fill few blocks.
+    profile = profiles.columns[1:]
+    numbers = profiles.select(*profile).distinct().orderBy(*profile)
+    numbers = _written_if(has_large, numbers.withColumn("cohort", F.monotonically_increasing_id()))
+    cohorts = _written_if(has_large, profiles.join(numbers, profile).select("member", "cohort"))
+    attendance = large.join(cohorts, "member").select("group", "cohort").distinct()
     small = sized.rows.where(F.col("size").between(2, small_group))
-    pairs = _with_large_groups(_small_pairs(small), cohorts, attendance, overlaps)
-    return Companions(sized.rows, large, cohorts, overlaps, pairs)
+    return Companions(sized.rows, small, cohorts, _written_if(has_large, attendance), has_large)
 
 
-def _with_at_home(meetings: DataFrame, attendance: DataFrame) -> DataFrame:
-    """Add `at_home`: whether the `other_cohort` belongs to the `home` group."""
-    present = attendance.select("group", "cohort", F.lit(True))
-    return meetings.join(
-        present.toDF("home", "other_cohort", "at_home"), ["home", "other_cohort"], "left"
-    ).fillna({"at_home": False})
+def _written_if(has_rows: bool, frame: DataFrame) -> DataFrame:
+    """A table that is known to be empty stays unwritten, so that Spark drops its joins."""
+    return materialize(frame) if has_rows else frame.limit(0)
 
 
-def _overlaps(attendance: DataFrame) -> DataFrame:
-    elsewhere = (
-        attendance.where(F.col("group") != F.col("home"))
-        .join(attendance.select("group", F.col("cohort").alias("other_cohort")), "group")
-        .groupBy("cohort", "home", "other_cohort")
-        .count()
-    )
-    n_large = (F.col("count") + F.col("at_home").cast("int")).alias("n_large")
-    return _with_at_home(elsewhere, attendance).select("cohort", "other_cohort", n_large, "at_home")
+def _block(cohort: Column) -> Column:
+    return F.shiftright(cohort, BLOCK.bit_length() - 1)
+
+
+def _place(cohort: Column) -> Column:
+    return (cohort % BLOCK).cast("int")
 
 
 def _small_pairs(small: DataFrame) -> DataFrame:
@@ -127,19 +193,19 @@ def _small_pairs(small: DataFrame) -> DataFrame:
     )
 
 
-def _with_large_groups(
-    pairs: DataFrame, cohorts: DataFrame, attendance: DataFrame, overlaps: DataFrame
-) -> DataFrame:
-    # A member without a cohort gets a key that matches nothing; nulls would meet in one task.
-    own_keys = {
-        "cohort": F.coalesce("cohort", F.hex(F.xxhash64("member"))),
-        "other_cohort": F.coalesce("other_cohort", F.hex(F.xxhash64("other"))),
-    }
-    placed = (
-        pairs.join(cohorts, "member", "left")
-        .join(cohorts.select("member", "cohort").toDF("other", "other_cohort"), "other", "left")
-        .withColumns(own_keys)
-        .join(overlaps.drop("at_home"), ["cohort", "other_cohort"], "left")
-    )
-    n_large = F.coalesce("n_large", F.col("at_home").cast("int")).alias("n_large")
-    return _with_at_home(placed, attendance).select(*pairs.columns, n_large)
+def _unpacked(bitmaps: pa.ListArray) -> np.ndarray:
+    words = bitmaps.flatten().to_numpy().astype("<i8")
+    return np.unpackbits(words.view(np.uint8), bitorder="little").reshape(-1, BLOCK)
+
+
+def _tally(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = sum(_unpacked(some["bits"]).sum(axis=0, dtype=np.int32) for some in rows)
+    yield pa.record_batch({"cohort": [key[0]], "block": [key[1]], "counts": [counts]})
+
+
+def _multiply(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in tiles:
+        for stripes, entries in zip(batch["stripes"], batch["entries"]):
+            (cohorts, bitmaps), (places, values) = stripes.values.flatten(), entries.values.flatten()
+            totals = _unpacked(bitmaps)[:, places.to_numpy()] @ values.to_numpy()
+            yield pa.record_batch({"cohort": cohorts, "total": totals})

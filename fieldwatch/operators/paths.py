@@ -1,71 +1,132 @@
-"""Shortest paths from a set of seeds, where one step leads to everyone in a shared group."""
+"""Shortest paths from a set of seeds, where one step leads to everyone in a shared group.
 
-from collections import defaultdict
+The search goes breadth first. Real networks are nearly used up after a few such steps, and what is
+left is mostly thin chains, which would take a job for each link. So the search then also contracts:
+in each pass a share of all thinly connected nodes is bypassed by longer edges, and a chain loses a
+third of its length. Edges always stand for true paths, so the result is exact.
+"""
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.operators.documents import union_all
 from fieldwatch.sources.scratch import materialize, scratch_table
 
-# Real networks are nearly used up after this many steps; what is left is mostly thin chains.
-STEPS_PER_SWEEP = 8
-# A remainder of at most this many memberships is searched by one task, not by a job per step.
-SMALL_REMAINDER = 1_000_000
+PLAIN_STEPS = 8
+
+# Bypassing a node joins each of its sources with each of its targets, so it may have few sources.
+_MAX_SOURCES = 8
+# The node from which one edge leads to everything that has been reached. It has the path's `seed`.
+_ORIGIN = -1
 
 
 def nearest_seeds(
-    memberships: DataFrame,
-    seeds: DataFrame,
-    steps_per_sweep: int = STEPS_PER_SWEEP,
-    small_remainder: int = SMALL_REMAINDER,
+    memberships: DataFrame, seeds: DataFrame, plain_steps: int = PLAIN_STEPS
 ) -> DataFrame:
     """Each reachable `member` with its fewest `hops` to a seed, and the least such `seed`.
 
-    `memberships` has `(group, member)` and `seeds` has distinct members. The search goes breadth
-    first until it finds no one new. After each sweep it drops the members it has passed, so the
-    later steps read ever less.
+    `memberships` has `(group, member)` and `seeds` has distinct members.
     """
-    start = seeds.withColumns({"hops": F.lit(0), "seed": F.col("member")})
-    passed, rings = [], [scratch_table(start)]
-    while rings[-1].n_rows:
-        if len(rings) > steps_per_sweep:
-            passed.append(materialize(union_all(*[ring.rows for ring in rings[:-1]])))
-            remainder = scratch_table(memberships.join(passed[-1], "member", "left_anti"))
-            memberships, rings = remainder.rows, rings[-1:]
-            if remainder.n_rows <= small_remainder:
-                return union_all(*passed, _search_remainder(memberships, rings[-1].rows))
+    rings = [scratch_table(seeds.withColumns({"hops": F.lit(0), "seed": F.col("member")}))]
+    while rings[-1].n_rows and len(rings) <= plain_steps:
         # A neighbour that is not new can only lie in the last ring or the one before it.
         known = union_all(*[ring.rows for ring in rings[-2:]])
         new = _neighbours(memberships, rings[-1].rows).join(known, "member", "left_anti")
         rings.append(scratch_table(new))
-    return union_all(*passed, *[ring.rows for ring in rings])
+    passed = union_all(*[ring.rows for ring in rings])
+    if not rings[-1].n_rows:
+        return passed
+    remainder = memberships.join(passed, "member", "left_anti")
+    return passed.unionByName(_contract(remainder, _groups_of(memberships, rings[-1].rows)))
+
+
+def _nearest() -> list[Column]:
+    return [F.min("hops").alias("hops"), F.min("seed").alias("seed")]
+
+
+def _groups_of(memberships: DataFrame, ring: DataFrame) -> DataFrame:
+    return memberships.join(ring, "member").groupBy("group").agg(*_nearest())
 
 
 def _neighbours(memberships: DataFrame, ring: DataFrame) -> DataFrame:
     """Go from a ring to its groups and on to their members, so that no pairs are formed."""
-    nearest = [F.min("hops").alias("hops"), F.min("seed").alias("seed")]
-    groups = memberships.join(ring, "member").groupBy("group").agg(*nearest)
-    reached = memberships.join(groups, "group").groupBy("member").agg(*nearest)
-    return reached.withColumn("hops", F.col("hops") + 1)
-
-
-def _search_remainder(memberships: DataFrame, ring: DataFrame) -> DataFrame:
-    """The ring and all that lies beyond it. Starting from the least seed settles every tie."""
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        groups_of, members_of = defaultdict(list), defaultdict(set)
-        for group, member in zip(rows["group"], rows["member"]):
-            groups_of[member].append(group)
-            members_of[group].add(member)
-        start = rows[["member", "hops", "seed"]].dropna().drop_duplicates().sort_values("seed")
-        queue, seen = list(start.itertuples(index=False)), set(start["member"])
-        for member, hops, seed in queue:
-            for group in groups_of[member]:
-                new = members_of.pop(group, set()) - seen
-                seen |= new
-                queue += [(other, hops + 1, seed) for other in new]
-        return pd.DataFrame(queue, columns=start.columns)
-
-    return memberships.join(ring, "member", "left").groupBy().applyInPandas(search, ring.schema)
+    reached = memberships.join(_groups_of(memberships, ring), "group").groupBy("member")
+    return reached.agg(*_nearest()).withColumn("hops", F.col("hops") + 1)
+
+
+def _contract(memberships: DataFrame, reached_groups: DataFrame) -> DataFrame:
+    """Search on from some groups. Members and groups are nodes, and a hop has the length two."""
+    names = [memberships.select(name).distinct() for name in ("member", "group")]
+    nodes = names[0].unionByName(names[1], allowMissingColumns=True)
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    members, groups = (nodes.select(name, "node").dropna() for name in ("member", "group"))
+    ties = memberships.join(members, "member").join(groups.toDF("group", "other"), "group")
+    edges = (
+        reached_groups.join(groups, "group")
+        .select(F.lit(_ORIGIN), "node", 2 * F.col("hops") + 1, "seed")
+        .union(ties.select("node", "other", F.lit(1), F.lit(None)))
+        .union(ties.select("other", "node", F.lit(1), F.lit(None)))
+    )
+    edges = scratch_table(edges.toDF("source", "target", "length", "seed"))
+    n_passes = 0
+    while (senders := scratch_table(_senders(edges.rows), least=F.min("distance"))).metrics["least"]:
+        n_passes += 1
+        shortened = scratch_table(_bypass(edges.rows, senders.rows, senders.metrics["least"], n_passes))
+        edges.drop()
+        senders.drop()
+        edges = shortened
+    paths = edges.rows.where(F.col("source") == _ORIGIN).join(members.toDF("member", "target"), "target")
+    return paths.select("member", (F.col("length") / 2).cast("int").alias("hops"), "seed")
+
+
+def _senders(edges: DataFrame) -> DataFrame:
+    """The nodes that are not bypassed yet, with their `n_sources` and best `distance` so far."""
+    is_target = F.col("pos") == 1
+    return (
+        edges.select("*", F.posexplode(F.array("source", "target")).alias("pos", "node"))
+        .where(F.col("node") != _ORIGIN)
+        .groupBy("node")
+        .agg(
+            F.count_if(is_target).alias("n_sources"),
+            F.min(F.when(F.col("source") == _ORIGIN, F.col("length"))).alias("distance"),
+            F.bool_or(~is_target).alias("sends"),
+        )
+        .where("sends")
+    )
+
+
+def _bypass(edges: DataFrame, senders: DataFrame, least: int, seed: int) -> DataFrame:
+    """Move the outgoing edges of some nodes to their sources.
+
+    The nodes at the `least` distance are final, so they keep only their edge from the origin and
+    all go. A thin node goes unless one of its sources draws a higher lot.
+    """
+    is_final = F.col("distance").eqNullSafe(least)
+    lot = F.struct(is_final.alias("is_final"), F.xxhash64("node", F.lit(seed)), "node")
+    lots = senders.where(is_final | (F.col("n_sources") <= _MAX_SOURCES)).select("node", lot)
+    kept = edges.join(lots.toDF("target", "lot"), "target", "left").where(
+        (F.col("source") == _ORIGIN) | ~F.col("lot.is_final").eqNullSafe(True)
+    )
+    going = (
+        kept.where(F.col("lot").isNotNull())
+        .join(lots.toDF("source", "rival"), "source", "left")
+        .groupBy("target")
+        .agg(
+            F.collect_list(F.struct("source", "length", "seed")).alias("ways_in"),
+            F.count_if(F.col("rival") > F.col("lot")).alias("n_higher"),
+        )
+        .where("n_higher = 0")
+        .select(F.col("target").alias("source"), "ways_in")
+    )
+    path = F.struct(
+        (F.col("length") + F.coalesce("way_in.length", F.lit(0))).alias("length"),
+        F.coalesce("way_in.seed", "seed").alias("seed"),
+    )
+    return (
+        kept.join(going, "source", "left")
+        .withColumn("way_in", F.explode_outer("ways_in"))
+        .groupBy(F.coalesce("way_in.source", "source").alias("source"), "target")
+        .agg(F.min(path).alias("best"))
+        .where("source != target")
+        .select("source", "target", "best.*")
+    )

@@ -1,14 +1,12 @@
 """Letting values flow along the links of an undirected network until they settle."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.sources.scratch import scratch_table
 
-# Below this many links several steps share a job. Above, each step reads a written table, which
-# lets Spark split the links of a hub over several tasks.
-_LARGE_NETWORK = 20_000_000
-_STEPS_PER_SMALL_JOB = 4
 _MAX_STEPS = 300
 
 # If no equation is off by more than this part of its base, no value is off by more than this part.
@@ -16,76 +14,39 @@ _TOLERANCE = 5e-4
 # A hub's value dwarfs its base, so its equation may also be off by this part of the value.
 _HUB_TOLERANCE = 2e-6
 
-_STATE = ("value", "previous", "boost")
-
 
-def settle(bases: DataFrame, pools: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Solve `value = base + sum of weight * value of source` for every node, to within 0.1%.
+def settle(
+    degrees: DataFrame, received: Callable[[DataFrame], DataFrame], damping: float
+) -> DataFrame:
+    """Solve `value = (1 + damping * sum of neighbours' values) / degree`, to within 0.1%.
 
-    `bases` has `(node, base)` and `links` has `(source, target, weight)`. A source is a node, or a
-    pool that stands for the sum of the nodes that `pools` lists for it as `(node, pool)`.
+    `degrees` has `(node, degree)`. From a written table of `(node, value)`, `received` makes rows
+    of `(node, amount)` that add up to the values of each node's neighbours.
 
-    The weights must be those of a walk on an undirected network, times `damping`. That allows
-    Chebyshev acceleration, which needs about a third of the steps of plain repetition.
+    The network must be undirected. That allows Chebyshev acceleration, which needs about a third
+    of the steps of plain repetition.
     """
-    pool_names = pools.select(F.col("pool").alias("node")).distinct()
-    names = bases.unionByName(pool_names, allowMissingColumns=True)
-    numbered = materialize(names.withColumn("number", F.monotonically_increasing_id()))
-    routes = scratch_table(_routes(numbered, pools, links))
-    gathering = routes.rows.where(F.isnull("weight")).select("source", "target")
-    passing_on = routes.rows.where(F.isnotnull("weight") | F.isnotnull("base"))
-
-    guess = F.col("base") / (1 - damping)
-    state = numbered.where(F.isnotnull("base")).select("number", guess, guess, F.lit(1.0))
-    state = state.toDF("source", *_STATE)
-    totals, step = [F.sum(name).alias(name) for name in _STATE], _step(damping)
-    is_large = routes.n_rows > _LARGE_NETWORK
-    n_steps = 1 if is_large else _STEPS_PER_SMALL_JOB
-    saved = None
-    for _ in range(0, _MAX_STEPS, n_steps):
-        for _ in range(n_steps):
-            with_pools = _send(state, gathering, totals)
-            state = _send(materialize(with_pools) if is_large else with_pools, passing_on, step)
-        outdated, saved = saved, scratch_table(state, n_unsettled=F.count_if(~F.col("settled")))
-        if outdated:
-            outdated.drop()
-        state = saved.rows
-        if not saved.metrics["n_unsettled"]:
-            values = state.select("source", "previous").toDF("number", "value")
-            return numbered.join(values, "number").select("node", "value")
+    value, previous, degree = F.max("value"), F.max("previous"), F.max("degree")
+    guess = 1 / (F.col("degree") * (1 - damping))
+    state = scratch_table(degrees.select("node", "degree", guess.alias("value"), guess.alias("previous")))
+    implied = (1 + damping * F.sum("amount")) / degree
+    is_off = F.abs(implied - value) > _TOLERANCE / degree + _HUB_TOLERANCE * value
+    boost = 1.0
+    for step in range(_MAX_STEPS):
+        amounts = received(state.rows.select("node", "value"))
+        following = (
+            state.rows.unionByName(amounts, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                degree.alias("degree"),
+                (previous + boost * (implied - previous)).alias("value"),
+                value.alias("previous"),
+                is_off.alias("is_off"),
+            )
+        )
+        outdated, state = state, scratch_table(following, n_off=F.count_if("is_off"))
+        outdated.drop()
+        if not state.metrics["n_off"]:
+            return state.rows.select("node", F.col("previous").alias("value"))
+        boost = 1 / (1 - damping**2 / 4 * (boost if step else 2))
     raise RuntimeError("the values do not settle; are the links those of an undirected network?")
-
-
-def _send(values: DataFrame, routes: DataFrame, aggregates: list[Column]) -> DataFrame:
-    """Aggregate what arrives at each target, which is the `source` of the next step."""
-    arrived = routes.join(values.hint("shuffle_hash"), "source")
-    return arrived.groupBy(F.col("target").alias("source")).agg(*aggregates)
-
-
-def _routes(numbered: DataFrame, pools: DataFrame, links: DataFrame) -> DataFrame:
-    """All ways that values take, between numbers. Only the links have a `weight`.
-
-    The others lead from a node to its pools, or back to itself with its `base` to carry its state.
-    """
-    routes = links.unionByName(pools.toDF("source", "target"), allowMissingColumns=True)
-    for end in ("source", "target"):
-        numbers = numbered.select(F.col("node").alias(end), "number")
-        routes = routes.join(numbers, end).drop(end).withColumnRenamed("number", end)
-    loops = numbered.where(F.isnotnull("base")).select("number", "number", "base")
-    return routes.unionByName(loops.toDF("source", "target", "base"), allowMissingColumns=True)
-
-
-def _step(damping: float) -> list[Column]:
-    """Aggregates for a node's next state. `settled` tells if its `previous` value was good."""
-    base = F.max("base")
-    value, previous, boost = (
-        F.max(F.when(F.isnotnull("base"), F.col(own))) for own in ("value", "previous", "boost")
-    )
-    implied = base + F.coalesce(F.sum(F.col("weight") * F.col("value")), F.lit(0.0))
-    next_boost = 1 / (1 - damping**2 / 4 * F.when(boost == 1, 2).otherwise(boost))
-    return [
-        (previous + boost * (implied - previous)).alias("value"),
-        value.alias("previous"),
-        next_boost.alias("boost"),
-        (F.abs(implied - value) <= _TOLERANCE * base + _HUB_TOLERANCE * value).alias("settled"),
-    ]

@@ -7,12 +7,15 @@ are shuffled, and they are never gathered, so a document may have any number of
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import spaced
-from fieldwatch.functions.values import digest
-from fieldwatch.sources.scratch import materialize, spread
+from fieldwatch.functions.values import ColumnOrName, digest
+from fieldwatch.sources.scratch import materialize, scratch_table, spread
+
+N_SLOTS = 2**20
 
 
 def title_and_body() -> Column:
@@ -22,9 +25,11 @@ def title_and_body() -> Column:
 def variants(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows, each marked `is_revised` if its key has more than one."""
     has_several = (F.count_distinct(digest(*rows.columns)) > 1).alias("is_revised")
-    revised = materialize(rows.groupBy(*keys).agg(has_several).where("is_revised"))
-    marked = rows.distinct().join(revised, list(keys), "left").fillna({"is_revised": False})
-    return spread(materialize(marked))
+    revised = scratch_table(rows.groupBy(*keys).agg(has_several).where("is_revised"))
+    marked = rows.distinct().join(revised.rows, list(keys), "left").fillna({"is_revised": False})
+    written = materialize(marked)
+    revised.drop()
+    return spread(written)
 
 
 def once_each(texts: DataFrame, keys: Sequence[str], pieces: Column, name: str) -> DataFrame:
@@ -34,6 +39,26 @@ def once_each(texts: DataFrame, keys: Sequence[str], pieces: Column, name: str)
     return texts.where(~F.col("is_revised")).select(*keys, piece).unionByName(of_revised)
 
 
-def longest(text: Column) -> Column:
-    """Aggregate: the longest text of a group, which tells a model the most about it."""
-    return F.max(F.struct(F.octet_length(text), text.alias("text")))["text"]
+def slots_of(pieces: ColumnOrName) -> Column:
+    """The hash of each piece, as a number below `N_SLOTS`."""
+    return F.transform(pieces, lambda piece: F.hash(piece).bitwiseAND(N_SLOTS - 1))
+
+
+def gathered_slots(texts: DataFrame, keys: Sequence[str], pieces: ColumnOrName) -> DataFrame:
+    """One row per key of the `variants` with its distinct `slots`, whose number is bounded."""
+    hashed = texts.select(*keys, "is_revised", F.array_distinct(slots_of(pieces)).alias("slots"))
+    of_revised = (
+        hashed.where("is_revised")
+        .select(*keys, F.explode_outer("slots").alias("slot"))
+        .groupBy(*keys)
+        .agg(F.collect_set("slot"))
+    )
+    return hashed.where(~F.col("is_revised")).drop("is_revised").union(of_revised)
+
+
+def slot_counts(rows: DataFrame) -> np.ndarray:
+    """How often each of the `N_SLOTS` occurs in the `slots` of all rows."""
+    totals = rows.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow()
+    counts = np.zeros(N_SLOTS, np.float32)
+    counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
+    return counts

@@ -1,19 +1,25 @@
 from collections import Counter
+from functools import partial
 from itertools import combinations, permutations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fieldwatch.networks import communities, queries
-from fieldwatch.networks.links import opening_of
-from fieldwatch.operators import components, paths, propagation
+from fieldwatch.networks import communities, queries, spread
+from fieldwatch.operators import components, paths
 from fieldwatch.operators.companions import companions
-from fieldwatch.sources.scratch import materialize
+from fieldwatch.operators.openings import Openings
+from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.sources.tables import load
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
+    column,
+    day,
+    document,
     frame,
     paper,
     repo,
@@ -90,11 +96,32 @@ def test_companions_count_shared_groups_exactly(spark):
         assert found == {pair: n for pair, n in shared.items() if n >= least}
 
 
+def test_leading_partners_include_the_best_for_any_ranking(spark):
+    draw = Random(6)
+    groups = [draw.sample(range(40), draw.randint(2, 20)) for _ in range(8)]
+    rows = [(number, member) for number, members in enumerate(groups) for member in members]
+    network = companions(spark.createDataFrame(rows, "group int, member int"), small_group=5)
+    ranks = {member: draw.random() for member in range(40)}
+    shared = Counter(pair for members in groups for pair in permutations(members, 2))
+
+    def best(partners):
+        merits = brute_force.sets_by_key((a, [(n - 3 * ranks[b], b)]) for a, b, n in partners)
+        return {member: max(own) for member, own in merits.items()}
+
+    found = network.leading_partners(spark.createDataFrame(ranks.items(), "member int, rank double"))
+    assert best(found.collect()) == best((*pair, n) for pair, n in shared.items())
+
+
 def test_a_huge_group_is_one_cohort_and_no_pairs(spark):
     members = spark.range(100_000).select(F.lit(1).alias("group"), F.col("id").alias("member"))
     network = companions(materialize(members))
     assert network.cohorts.select("cohort").distinct().count() == 1
-    assert (network.pairs.count(), network.overlaps.count()) == (0, 0)
+    assert network.pairs.count() == 0
+
+
+def people_met(network):
+    totals = network.sum_over_met(network.cohorts.withColumn("value", F.lit(1)))
+    return dict(network.cohorts.join(totals, "cohort").select("member", "total").collect())
 
 
 def test_a_group_that_spans_many_cohorts_does_not_pair_them_up(spark):
@@ -102,20 +129,45 @@ def test_a_group_that_spans_many_cohorts_does_not_pair_them_up(spark):
     everyone = members.withColumn("group", F.lit(-1))
     teams = members.withColumn("group", F.col("member") % 1000)
     network = companions(materialize(everyone.union(teams)))
-    assert (network.pairs.count(), network.overlaps.count()) == (0, 1000)
+    assert network.pairs.count() == 0
+    assert set(people_met(network).values()) == {50_000}
+
+
+def test_twice_the_members_of_overlapping_lists_write_twice_the_rows(spark, monkeypatch):
+    written = Counter()
+    for n in (2000, 4000):
+        belongs = np.random.default_rng(1).random((20, n)) < 0.3
+        table = pa.table(dict(zip(["group", "member"], map(np.array, np.nonzero(belongs)))))
 
+        def counted(frame, n=n):
+            written[n] += (stored := scratch_table(frame)).n_rows
+            return stored.rows
 
-@pytest.mark.parametrize(("length", "small_remainder"), [(12, 0), (3000, paths.SMALL_REMAINDER)])
-def test_a_chain_is_followed_from_both_ends_to_its_middle(spark, length, small_remainder):
+        monkeypatch.setattr("fieldwatch.operators.companions.materialize", counted)
+        n_met = (belongs.T.astype(np.float32) @ belongs > 0).sum(axis=1)
+        expected = {member: total for member, total in enumerate(n_met) if total}
+        assert people_met(companions(spark.createDataFrame(table))) == expected
+    assert written[4000] < 2.1 * written[2000]
+
+
+@pytest.mark.parametrize(("length", "width"), [(3000, 2), (300, 3)])
+def test_a_chain_is_followed_from_both_ends_in_few_passes(spark, monkeypatch, length, width):
     names = [f"{number:04}" for number in range(length + 1)]
-    rows = [(at, name) for at in range(length) for name in names[at : at + 2]] + [(-1, "alone")]
+    rows = [(at, name) for at in range(length) for name in names[at : at + width]] + [(-1, "alone")]
     memberships = spark.createDataFrame(rows, "group int, member string")
     seeds = spark.createDataFrame([names[:1], names[-1:]], "member string")
+    passes, bypass = [], paths._bypass
+    monkeypatch.setattr(paths, "_bypass", lambda *a: passes.append(1) or bypass(*a))
+
+    def hops(distance):
+        return -(-distance // (width - 1))
 
-    found = paths.nearest_seeds(materialize(memberships), seeds, 2, small_remainder).collect()
+    found = paths.nearest_seeds(materialize(memberships), seeds, 2).collect()
     assert sorted(map(tuple, found)) == [
-        (name, *min((at, names[0]), (length - at, names[-1]))) for at, name in enumerate(names)
+        (name, *min((hops(at), names[0]), (hops(length - at), names[-1])))
+        for at, name in enumerate(names)
     ]
+    assert len(passes) < 30
 
 
 def test_influence_is_the_exact_pagerank_within_a_thousandth(spark, network_dir):
@@ -137,8 +189,7 @@ def test_influence_is_the_exact_pagerank_within_a_thousandth(spark, network_dir)
     assert sum(row.influence for row in found) == pytest.approx(1, abs=1e-9)
 
 
-def test_a_hub_gets_its_influence_when_every_step_is_written(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(propagation, "_LARGE_NETWORK", 0)
+def test_a_hub_gets_its_influence_when_its_links_are_split(spark, tmp_path, as_on_a_cluster):
     papers = [paper("", authors=["hub", f"fan {number}"]) for number in range(9)]
     found = queries.author_influence(spark, write_tables(tmp_path, raw_papers=papers)).collect()
     of_hub = (1 + 0.85 * 9) / (1 + 0.85) / 10
@@ -146,7 +197,10 @@ def test_a_hub_gets_its_influence_when_every_step_is_written(spark, tmp_path, mo
     assert sorted(row.influence for row in found) == pytest.approx(expected, rel=1e-3)
 
 
-def test_distances_are_those_of_a_breadth_first_search(spark, network_dir):
+@pytest.mark.parametrize("plain_steps", [0, paths.PLAIN_STEPS])
+def test_distances_are_those_of_a_breadth_first_search(spark, network_dir, monkeypatch, plain_steps):
+    search = partial(paths.nearest_seeds, plain_steps=plain_steps)
+    monkeypatch.setattr("fieldwatch.networks.coauthors.nearest_seeds", search)
     neighbours = coauthors(network_dir)
     ring = {
         name: name
@@ -190,10 +244,56 @@ def test_families_are_connected_through_shared_addresses(spark, tables_dir):
     assert_same_rows(queries.project_families(spark, tables_dir), expected)
 
 
-def test_addresses_that_begin_in_many_ways_screen_out_no_word(spark):
-    varied = spark.range(1000).select(F.col("id").cast("string").alias("address"))
-    assert opening_of(varied, "address") == ""
-    assert opening_of(varied.withColumn("address", F.lit("HTTPS://x")), "address") == "http"
+def test_addresses_that_begin_in_many_ways_all_pass_a_screen_that_stops_most_words(spark):
+    addresses = [f"{opening}{n}" for opening in ("", "é", "]", "\\", "😀") for n in range(200)]
+    openings = Openings.of(spark.createDataFrame([[a] for a in addresses], "url string"), "url")
+    text = " ".join([*addresses, *map(str, range(1000, 6000))])
+    passed = spark.range(1).select(openings.pieces_of(F.lit(text))).first()[0]
+    assert set(addresses) <= set(passed) and len(passed) < len(addresses) + 150
+
+
+def plain_spread(tables_dir):
+    keywords = {row["keyword"].lower() for row in stored_rows(tables_dir, "topic_terms")}
+    papers = [
+        (row["published_at"], brute_force.names(row), f"{row['title'] or ''} {row['body_text'] or ''} arxiv")
+        for row in stored_rows(tables_dir, "research_docs")
+        if row["source"] == "arxiv" and row["source_id"] and row["published_at"] and row["authors"]
+    ]
+    for keyword in keywords:
+        mentions = [(at, names) for at, names, text in papers if brute_force.has_word(text, keyword)]
+        times = brute_force.sets_by_key((name, [at]) for at, names in mentions for name in names)
+        adopted, chains = {name: min(own) for name, own in times.items()}, {}
+        for author in sorted(adopted, key=adopted.get):
+            contacts = [
+                (adopted[other], other)
+                for at, names, _ in papers
+                if author in names
+                for other in names & adopted.keys()
+                if adopted[other] <= at <= adopted[author] and adopted[other] < adopted[author]
+            ]
+            via = min(contacts, default=(None, None))[1]
+            chains[author] = (via, chains[via][1], chains[via][2] + 1) if via else (None, author, 0)
+        reached = Counter(origin for _, origin, _ in chains.values())
+        yield from ((keyword, a, adopted[a], *chain, reached[chain[1]]) for a, chain in chains.items())
+
+
+def test_keywords_spread_as_a_search_of_all_pairs_says(spark, tables_dir):
+    expected = sorted(plain_spread(tables_dir))
+    assert any(row[3] for row in expected)
+    found = rows_of(queries.keyword_spread(spark, tables_dir))
+    assert sorted(tuple(row.values()) for row in found) == expected
+
+
+def test_a_keyword_is_traced_along_a_long_chain_and_through_a_huge_paper(spark, as_on_a_cluster):
+    lists = [["a0"], *([f"a{n}", f"a{n + 1}"] for n in range(100))]
+    lists.append(["a100", *(f"crowd{n}" for n in range(20_000))])
+    rows = [
+        document(f"arxiv:{n}", title="Agent", authors=names, published_at=day(n))
+        for n, names in enumerate(lists)
+    ]
+    found = spread.adoption_chains(frame(spark, "research_docs", rows), {"agents": ["agent"]})
+    assert Counter(column(found, "hops")) == dict.fromkeys(range(101), 1) | {101: 20_000}
+    assert found.select("origin", "n_reached").distinct().collect() == [("a0", 20_101)]
 
 
 def tag_sets(tables_dir):
@@ -264,6 +364,11 @@ def test_communities_beat_the_heaviest_joins_and_cannot_be_merged_further(spark,
     assert graph.best_merge(labels) <= 0.01
 
 
+def test_long_and_short_lists_shape_communities_alike(spark, sample_dir):
+    repos = load(spark, sample_dir, "raw_repos")
+    assert_same_rows(*(communities.research_areas(repos, small_group) for small_group in (2, 32)))
+
+
 def test_groups_that_no_single_tag_would_leave_are_merged(spark):
     tight = [[f"{area}{pair}", f"{area}{pair + 1}"] for area in "abcd" for pair in (0, 2)] * 5
     loose = [[f"{area}{n}" for n in range(4)] for area in "abcd"]
