@@ -1,58 +1,76 @@
-"""A paper's primary category, learned from its text."""
+"""A paper's primary category, learned from its texts with naive Bayes.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+The model is a table with a row per word, so it may have any number of words and categories.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.addresses import without_version
 from fieldwatch.functions.text import primary_category, spaced, words
-from fieldwatch.functions.values import constant
 from fieldwatch.learning.holdout import cutoff
 from fieldwatch.operators.documents import with_id
-from fieldwatch.operators.words import longest
-from fieldwatch.sources.scratch import materialize
-from fieldwatch.sources.tables import collect_settings
+from fieldwatch.operators.lookups import look_up
+from fieldwatch.operators.words import once_each, variants
+from fieldwatch.sources.scratch import materialize, scratch_table
 
-_HASHED_WORDS = 2**16
-# Every task receives the model. With very many categories, fewer buckets keep it within 256 MB.
-_MAX_WEIGHTS = 2**25
-# Every hash bucket gets this count, unused ones too, so the usual 1 would drown a small corpus.
-_SMOOTHING = 0.05
+# The part of a category's word frequencies that is taken from the whole corpus instead.
+_BACKGROUND = 0.5
 
 
 def predict(raw_papers: DataFrame) -> DataFrame:
     """Each paper's own and predicted category; papers first seen after the cutoff are held out.
 
-    Complement naive Bayes trains in one pass and, unlike the plain kind, does not favour the large
-    categories. A paper without text gets the commonest one.
+    A paper has the distinct words of all its titles and abstracts. One without any known word gets
+    the commonest category.
     """
+    rows = with_id(raw_papers).withColumn("paper", without_version("id"))
     papers = materialize(
-        with_id(raw_papers)
-        .groupBy(without_version("id").alias("paper"))
-        .agg(
+        rows.groupBy("paper").agg(
             F.min(primary_category("categories")).alias("category"),
-            F.min("ingested_at").alias("first_seen"),
-            longest(spaced("title", "abstract")).alias("text"),
+            (F.min("ingested_at") > cutoff(raw_papers)).alias("held_out"),
         )
-        .withColumn("held_out", F.col("first_seen") > cutoff(raw_papers))
     )
-    is_example = ~F.col("held_out") & F.col("category").isNotNull()
-    sizes = dict(collect_settings(papers.where(is_example).groupBy("category").count()))
-    categories = sorted(sizes, key=lambda category: (-sizes[category], category))
-    names = constant(categories, "array<string>")
-
-    if len(categories) < 2:
-        classified = papers.withColumn("prediction", F.lit(0))
-    else:
-        n_buckets = min(_HASHED_WORDS, _MAX_WEIGHTS // len(categories))
-        hashing = HashingTF(
-            inputCol="words", outputCol="features", numFeatures=n_buckets, binary=True
+    examples = papers.where(~F.col("held_out") & F.col("category").isNotNull())
+    commonest = examples.groupBy("category").count().orderBy(F.desc("count"), "category").limit(1)
+    texts = variants(rows.select("paper", spaced("title", "abstract").alias("text")), ["paper"])
+
+    labelled = once_each(texts.join(examples, "paper"), ["paper", "category"], words("text"), "word")
+    uses = once_each(texts, ["paper"], words("text"), "word")
+    best = (
+        look_up(uses, _train(labelled), "word", spread_by="paper", how="inner")
+        .select("paper", F.inline("votes"))
+        .groupBy("paper", "category")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("paper")
+        .agg(F.min(F.struct(-F.col("votes"), "category"))["category"].alias("best"))
+    )
+    predicted = F.coalesce("best", commonest.select("category").scalar()).alias("predicted")
+    return papers.join(best, "paper", "left").select(*papers.columns, predicted)
+
+
+def _train(labelled: DataFrame) -> DataFrame:
+    """Each `word` with its `votes` for the categories that use it.
+
+    With the corpus as the background, a word adds nothing to a category that never uses it, so
+    the table is sparse. It also keeps a large category from winning by its size.
+    """
+    counts = scratch_table(labelled.groupBy("word", "category").count(), n_all=F.sum("count"))
+    sizes = counts.rows.groupBy("category").agg(F.sum("count").alias("size"))
+    share = (F.col("count") / F.col("size")).alias("share")
+    by_word = (
+        counts.rows.join(sizes, "category")
+        .groupBy("word")
+        .agg(
+            F.collect_list(F.struct("category", share)).alias("shares"),
+            (F.sum("count") / F.lit(counts.metrics["n_all"])).alias("overall"),
         )
-        hashed = hashing.transform(papers.withColumn("words", words("text")))
-        labelled = hashed.withColumn("label", F.array_position(names, F.col("category")) - 1.0)
-        examples = labelled.where(is_example & (F.col("label") >= 0))
-        model = NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(examples)
-        classified = model.transform(hashed)
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted")
-    return classified.select("paper", "category", "held_out", predicted)
+    )
+
+    def vote(entry: Column) -> Column:
+        odds = (1 - _BACKGROUND) * entry["share"] / (_BACKGROUND * F.col("overall"))
+        # Sums of whole numbers do not depend on their order, so ties always break the same way.
+        whole = (F.log1p(odds) * 1e9).cast("long")
+        return F.struct(entry["category"].alias("category"), whole.alias("vote"))
+
+    return by_word.select("word", F.transform("shares", vote).alias("votes"))

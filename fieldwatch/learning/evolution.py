@@ -1,160 +1,123 @@
-"""How themes are born, split, merge and fade from month to month.
+"""How themes are born, split, merge, pause and fade from month to month.
 
-All documents are clustered once into narrow strands, which keep their identity over time. A
-month's themes are its active strands, joined where their wording in that month is alike. Two
-themes of consecutive months are related if they share a strand.
-
-Becoming active or alike takes more than staying so. That keeps a strand near a threshold from
-being reported as an event every month.
+Each month's documents are clustered on their own into narrow strands, and strands with like wording
+join into themes. Themes of consecutive months are related if their whole word profiles are alike
+and one is the other's closest. A theme without such a parent is compared with earlier months, to
+tell a return from a birth.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.times import month_start
-from fieldwatch.learning.themes import cluster, fullest_texts, telling_words
-from fieldwatch.operators.components import connected_components
-from fieldwatch.operators.ranking import in_place_order, latest, top_k_per_group
-from fieldwatch.sources.scratch import materialize, scratch_table
-
-MIN_DOCS = 3
-# A strand's share of a month relative to an even share: to become active, and to stay so.
-ACTIVITY = (0.4, 0.15)
-# The cosine of two strands' telling words: to be joined, and to stay so.
-LIKENESS = (0.4, 0.2)
-
-_DOCS_PER_STRAND = 60
-_PROFILE_WORDS = 40
-_THEME_WORDS = 8
-_STRAND = ["month_start", "cluster"]
-_THEME = ["month_start", "theme"]
-
-
-def theme_events(documents: DataFrame, max_strands: int = 40) -> DataFrame:
-    """One row per month and theme, with its `event` and the `previous_themes` it comes from.
-
-    The event is `born`, `continued`, `split` or `merged`. A theme that leaves no successor gets a
-    last row, `faded`, in the month after. Months after the newest ingestion are not reported.
-    """
-    corpus = fullest_texts(documents)
-    n_strands = max(2, min(max_strands, corpus.n_rows // _DOCS_PER_STRAND))
-    clustered = cluster(corpus, n_strands)
-    last_month = month_start(latest(documents))
-    texts = clustered.withColumn("month_start", month_start("published_at"))
-    events = follow(texts.where(F.col("month_start") <= last_month), n_strands)
-    return events.where(F.col("month_start") <= last_month)
-
-
-def follow(texts: DataFrame, n_strands: int) -> DataFrame:
-    """The `theme_events` of texts that already have `month_start`, `cluster` and `words`."""
-    sizes = scratch_table(
-        texts.groupBy(*_STRAND).agg(F.count("*").alias("n_docs")),
-        n_docs=F.coalesce(F.sum("n_docs"), F.lit(0)),
-    )
-    profiles = materialize(telling_words(texts, _STRAND, sizes.metrics["n_docs"], _PROFILE_WORDS))
-    strands = materialize(_with_themes(_active(sizes.rows, n_strands), profiles))
-
-    by_theme = profiles.join(strands, _STRAND).groupBy(*_THEME, "word")
-    merits = by_theme.agg(F.sum("merit").alias("merit"))
-    descriptions = (
-        top_k_per_group(merits, _THEME, [F.desc("merit"), "word"], _THEME_WORDS)
-        .groupBy(*_THEME)
-        .agg(in_place_order("word").alias("theme_words"))
-    )
-    themes = _with_lineage(strands).join(descriptions, _THEME, "left")
-
-    n_parents = F.size("previous_themes")
-    event = F.when(n_parents == 0, "born").when(n_parents > 1, "merged")
-    event = event.when(F.col("has_sibling"), "split").otherwise("continued")
-    living = F.struct("month_start", event.alias("event"), "n_docs", "previous_themes")
-    faded = F.struct(
-        F.add_months("month_start", 1).alias("month_start"),
-        F.lit("faded").alias("event"),
-        F.lit(0).alias("n_docs"),
-        F.array("theme").alias("previous_themes"),
-    )
-    rows = F.when(F.col("lives_on"), F.array(living)).otherwise(F.array(living, faded))
-    return themes.select("theme", "theme_words", F.inline(rows)).select(
-        *_THEME, "event", "n_docs", "previous_themes", "theme_words"
-    )
-
-
-def _months_of(*keys: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("month_start")
-
-
-def _latched(switches_on: Column, switches_off: Column, *keys: str) -> Column:
-    """True from a month that switches on until one that switches off."""
-    switch = F.when(switches_on, True).when(switches_off, False)
-    return F.last(switch, ignorenulls=True).over(_months_of(*keys))
+from fieldwatch.learning.clustering import Clusters, cluster
+from fieldwatch.learning.themes import describe, distinct_texts, word_slots
+from fieldwatch.session import send_with_tasks
+from fieldwatch.sources.scratch import frees_scratch, materialize, scratch_table
 
+N_STRANDS = 48
+MIN_DOCS = 5
+MIN_LIKENESS = 0.5
+MEMORY_MONTHS = 24
 
-def _active(sizes: DataFrame, n_strands: int) -> DataFrame:
-    activity = F.col("n_docs") * n_strands / F.sum("n_docs").over(Window.partitionBy("month_start"))
-    month_number = F.year("month_start") * 12 + F.month("month_start")
-    unbroken_run = month_number - F.row_number().over(_months_of("cluster"))
-    rises = (F.col("activity") >= ACTIVITY[0]) & (F.col("n_docs") >= MIN_DOCS)
-    return (
-        sizes.withColumns({"activity": activity, "run": unbroken_run})
-        .withColumn("is_active", _latched(rises, F.col("activity") < ACTIVITY[1], "cluster", "run"))
-        .where("is_active")
-        .select(*sizes.columns)
-    )
-
-
-def _with_themes(strands: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Name each active strand's `theme` by the least strand that it is joined with that month.
-
-    A month has a fixed, small number of strands, whatever the number of its documents.
+_THEME_WORDS = 8
+_THEMES_PER_MONTH = 1000
+
+send_with_tasks(__name__)
+
+
+@frees_scratch
+def theme_events(
+    documents: DataFrame,
+    now: Column,
+    n_strands: int = N_STRANDS,
+    min_docs: int = MIN_DOCS,
+    memory_months: int = MEMORY_MONTHS,
+) -> DataFrame:
+    """One row per month up to that of `now` and theme of at least `min_docs` documents.
+
+    `documents` has `doc_id`, `title`, `body_text` and `published_at`. A `theme` is numbered by its
+    year, month and three more digits. Its `event` is `born`, `continued`, `split`, `merged` or,
+    after a gap of up to `memory_months`, `returned`; `previous_themes` are those it comes from. A
+    theme without a successor gets a last row in the month after: `paused` if it returns, else
+    `faded`.
     """
-    length = F.sqrt(F.sum(F.col("merit") ** 2).over(Window.partitionBy(*_STRAND)))
-    directions = (
-        profiles.where(F.col("merit") > 0)
-        .join(strands, _STRAND, "left_semi")
-        .select(*_STRAND, "word", (F.col("merit") / length).alias("weight"))
-    )
-    likeness = F.col("likeness")
-    joined = _latched(likeness >= LIKENESS[0], likeness < LIKENESS[1], "cluster", "other")
-    others = directions.toDF("month_start", "other", "word", "other_weight")
-    alike = (
-        directions.join(others, ["month_start", "word"])
-        .where(F.col("cluster") < F.col("other"))
-        .groupBy(*_STRAND, "other")
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("likeness"))
-        .withColumn("joined", joined)
-        .where("joined")
+    if n_strands > _THEMES_PER_MONTH:
+        raise ValueError(f"a month can have at most {_THEMES_PER_MONTH} strands")
+    first_month = month_start(F.min("published_at")).alias("month_start")
+    months = documents.groupBy("doc_id").agg(first_month).where(F.col("month_start") <= month_start(now))
+    year_and_month = (F.year("month_start") * 100 + F.month("month_start")).alias("group")
+    texts = distinct_texts(documents)
+    hashed = scratch_table(word_slots(texts).join(months.select("doc_id", year_and_month), "doc_id"))
+    profiles, placed = cluster(hashed, n_strands, lambda some: some.merged_while_alike(MIN_LIKENESS))
+
+    theme = (F.col("group").cast("long") * _THEMES_PER_MONTH + F.col("cluster")).alias("theme")
+    month = F.make_date(F.floor(F.col("group") / 100), F.pmod("group", 100), F.lit(1))
+    themes = materialize(
+        describe(texts, placed.select("doc_id", theme).dropna(), hashed.n_rows, _THEME_WORDS)
+        .where(F.col("n_docs") >= min_docs)
+        .join(profiles.withColumns({"theme": theme, "month_start": month}), "theme")
     )
-
-    def node(strand: str) -> Column:
-        return F.concat_ws("/", "month_start", strand)
-
-    components = connected_components(
-        alike.select(node("cluster").alias("a"), node("other").alias("b"))
+    events = _events(themes, materialize(_lineage(themes, memory_months)))
+    return events.where(F.col("month_start") <= month_start(now))
+
+
+def _lineage(themes: DataFrame, memory_months: int) -> DataFrame:
+    """(`theme`, `parent`, `age` in months). A task sees a month's themes and those before them."""
+    seen_later = themes.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(memory_months + 1))))
+    by_month = seen_later.withColumn("month_start", F.add_months("month_start", "age"))
+    return by_month.groupBy("month_start").applyInArrow(_parents, "theme long, parent long, age int")
+
+
+def _parents(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("theme")
+    theme, age = rows["theme"].to_numpy(), rows["age"].to_numpy()
+    alike = Clusters.from_rows(rows).likeness() * np.outer(age == 0, age > 0)
+    alike[alike < MIN_LIKENESS] = 0
+    recent = alike * (age == 1)
+    is_closest = (recent == recent.max(axis=0)) | (recent == recent.max(axis=1, keepdims=True))
+    related = (recent > 0) & is_closest
+    for orphan in np.flatnonzero(alike.any(axis=1) & ~related.any(axis=1)):
+        last_seen = age[alike[orphan] > 0].min()
+        related[orphan, (alike[orphan] * (age == last_seen)).argmax()] = True
+    child, parent = np.nonzero(related)
+    return pa.table({"theme": theme[child], "parent": theme[parent], "age": age[parent]})
+
+
+def _events(themes: DataFrame, lineage: DataFrame) -> DataFrame:
+    heirs = lineage.groupBy("parent").agg(F.count_if(F.col("age") == 1).alias("n_next"))
+    origins = (
+        lineage.join(heirs, "parent")
+        .groupBy("theme")
+        .agg(
+            F.sort_array(F.collect_list("parent")).alias("previous_themes"),
+            F.when(F.max("age") > 1, "returned")
+            .when(F.count("*") > 1, "merged")
+            .when(F.max("n_next") > 1, "split")
+            .otherwise("continued")
+            .alias("event"),
+        )
     )
-    theme = F.min("cluster").over(Window.partitionBy(F.coalesce("component", "node")))
-    return (
-        strands.withColumn("node", node("cluster"))
-        .join(components, "node", "left")
-        .select(*strands.columns, theme.alias("theme"))
+    living = themes.join(origins, "theme", "left").select(
+        "month_start",
+        "theme",
+        F.coalesce("event", F.lit("born")).alias("event"),
+        "n_docs",
+        F.coalesce("previous_themes", F.array()).alias("previous_themes"),
+        "theme_words",
     )
-
-
-def _with_lineage(strands: DataFrame) -> DataFrame:
-    """Each theme's size and parents, and whether it has a sibling and a successor."""
-    month, months = F.col("month_start"), _months_of("cluster")
-    was_active = F.lag(month).over(months) == F.add_months(month, -1)
-    parent = F.when(was_active, F.lag("theme").over(months))
-    siblings = F.collect_set("theme").over(Window.partitionBy("month_start", "parent"))
-    shares_parent = F.col("parent").isNotNull() & (F.size(siblings) > 1)
-    lives_on = F.lead(month).over(months).eqNullSafe(F.add_months(month, 1))
-    return (
-        strands.withColumns({"parent": parent, "lives_on": lives_on})
-        .withColumn("has_sibling", shares_parent)
-        .groupBy(*_THEME)
-        .agg(
-            F.sum("n_docs").alias("n_docs"),
-            F.sort_array(F.collect_set("parent")).alias("previous_themes"),
-            F.bool_or("has_sibling").alias("has_sibling"),
-            F.bool_or("lives_on").alias("lives_on"),
+    ended = (
+        themes.join(heirs.withColumnRenamed("parent", "theme"), "theme", "left")
+        .where(F.coalesce("n_next", F.lit(0)) == 0)
+        .select(
+            F.add_months("month_start", 1),
+            "theme",
+            F.when(F.isnull("n_next"), "faded").otherwise("paused"),
+            F.lit(0),
+            F.array("theme"),
+            "theme_words",
         )
     )
+    return living.union(ended)

@@ -1,83 +1,111 @@
 """Forecasts of topic volume and of stars, each beside what really happened."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwatch.functions.times import days_between, plus_days, week_start
+from fieldwatch.functions.times import MICROS_PER_DAY, days_between, week_start
 from fieldwatch.history.stars import first_reading, last_reading, star_sightings
+from fieldwatch.operators.documents import dated
 from fieldwatch.operators.ranking import latest
-from fieldwatch.sources.scratch import materialize, scratch_table
-from fieldwatch.trends.topics import recent_series
+from fieldwatch.operators.topics import each_topic, every_topic
+from fieldwatch.sources.scratch import materialize
 from fieldwatch.vocabulary import Vocabulary
 
-_HISTORY_WEEKS = 26
 _LEVEL_WEEKS = 4
-# Each week further back weighs this much less in the smoothed level.
-_FADING = 0.8
-# Only this part of the half-year trend is carried forward.
+# Each week further back weighs this much less: in the smoothed level, and in the trend.
+_LEVEL_FADING = 0.8
+_TREND_FADING = 0.88
+# Only this part of the trend is carried forward.
 _TREND_DAMPING = 0.3
 
-_MIN_STAR_EXAMPLES = 30
-_PACES = ("lifetime_gain", "watched_gain", "recent_gain")
+# Before any example, stars are expected to go on at their lifetime's pace.
+_PRIOR_WEIGHTS = {"lifetime_gain": 1.0, "watched_gain": 0.0, "recent_gain": 0.0}
+_PRIOR_STRENGTH = 1.0
 
 
 def topic_volume(documents: DataFrame, vocabulary: Vocabulary, horizon: int = 4) -> DataFrame:
     """Each topic's documents in the next `horizon` weeks, and the same forecast for the last ones.
 
     Weekly counts are noisy, so the level is the average of a short mean and a smoothed long one,
-    and the trend is damped. A forecast sees only the weeks before its origin.
+    and the trend is damped. Both are sums over all weeks before the forecast's origin, with weights
+    that fade, so an empty week needs no row.
     """
-    now = latest(documents)
-    weekly = recent_series(documents, vocabulary, now, _HISTORY_WEEKS + horizon)
-    series = materialize(weekly.select("topic", "week", F.col("n_docs").alias("actual")))
-
-    age = F.col("origin") - F.col("week")
-    weight = F.pow(_FADING, age)
-    short_mean = F.avg(F.when(age <= _LEVEL_WEEKS, F.col("actual")))
-    smoothed = F.sum(weight * F.col("actual")) / F.sum(weight)
-    weeks_past_level = (_LEVEL_WEEKS + 1) / 2 - age
-    forecast = F.col("level") + _TREND_DAMPING * F.col("slope") * weeks_past_level
-    return (
-        series.withColumn("origin", F.explode(F.lit([-horizon, 0])))
-        .where(age.between(1, _HISTORY_WEEKS) & now.isNotNull())
+    monday = week_start(latest(documents))
+    week = (F.date_diff(week_start("published_at"), monday) / 7).cast("int").alias("week")
+    series = materialize(
+        dated(documents)
+        .select(each_topic(vocabulary), week, "doc_id")
+        .where("week < 0")
+        .groupBy("topic", "week")
+        .agg(F.count_distinct("doc_id").alias("actual"))
+    )
+
+    origin, age = F.explode(F.lit([-horizon, 0])), F.col("origin") - F.col("week")
+
+    def faded(fading: float) -> Column:
+        return (1 - fading) * F.pow(fading, age - 1)
+
+    in_level = ((age <= _LEVEL_WEEKS).cast("int") / _LEVEL_WEEKS + faded(_LEVEL_FADING)) / 2
+    mean_age, age_variance = 1 / (1 - _TREND_FADING), _TREND_FADING / (1 - _TREND_FADING) ** 2
+    in_slope = faded(_TREND_FADING) * (mean_age - age) / age_variance
+    fits = (
+        series.withColumn("origin", origin)
+        .where(age > 0)
         .groupBy("topic", "origin")
         .agg(
-            ((short_mean + smoothed) / 2).alias("level"),
-            F.regr_slope("actual", "week").alias("slope"),
+            F.sum(in_level * F.col("actual")).alias("level"),
+            F.sum(in_slope * F.col("actual")).alias("slope"),
         )
+    )
+    weeks_past_level = (_LEVEL_WEEKS + 1) / 2 - age
+    forecast = F.col("level") + _TREND_DAMPING * F.col("slope") * weeks_past_level
+    return (
+        documents.sparkSession.range(1)
+        .where(monday.isNotNull())
+        .select(every_topic(vocabulary))
+        .withColumn("origin", origin)
         .withColumn("week", F.explode(F.sequence("origin", F.col("origin") + horizon - 1)))
+        .join(fits, ["topic", "origin"], "left")
         .join(series, ["topic", "week"], "left")
         .select(
             "topic",
-            F.date_add(week_start(now), 7 * F.col("week")).alias("week_start"),
-            "actual",
+            F.date_add(monday, 7 * F.col("week")).alias("week_start"),
+            F.when(F.col("week") < 0, F.coalesce("actual", F.lit(0))).alias("actual"),
             F.round(F.greatest(forecast, F.lit(0.0)), 6).alias("forecast"),
         )
     )
 
 
-def _star_examples(raw_repos: DataFrame, cutoff: Column, days: int) -> DataFrame:
-    """The repositories read both up to the cutoff and in the `days` after, with their paces.
+def _star_examples(raw_repos: DataFrame, now: Column, days: int) -> DataFrame:
+    """One row per repository and `period` of `days` days in which it was read again; 0 is the last.
 
-    Each pace is the logarithmic gain by `target_at` if the stars went on as they did since the
-    repository's creation, since its first reading, or over the last `days` days.
+    Each pace is the logarithmic gain by `target_at` if the stars went on as they did before the
+    period: since the repository's creation, since its first reading, or since the period before.
     """
-    ingested, known, target = F.col("ingested_at"), F.col("known"), F.col("target")
+    age = F.unix_micros(now) - F.unix_micros("ingested_at")
+    in_order = Window.partitionBy("id").orderBy(F.desc("period"))
     histories = (
         star_sightings(raw_repos)
-        .where(ingested <= plus_days(cutoff, days))
-        .groupBy("id")
+        .groupBy("id", F.floor(age / (days * MICROS_PER_DAY)).alias("period"))
         .agg(
-            F.min(F.when(ingested <= cutoff, F.col("created_at_ts"))).alias("created_at"),
+            F.min("created_at_ts").alias("created_at"),
             first_reading().alias("first"),
-            last_reading(plus_days(cutoff, -days)).alias("earlier"),
-            last_reading(cutoff).alias("known"),
             last_reading().alias("target"),
         )
-        .where(target["at"] > known["at"])
+        .withColumns(
+            {
+                "created_at": F.min("created_at").over(
+                    in_order.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                "first": F.first("first").over(in_order),
+                "earlier": F.lag("target", 2).over(in_order),
+                "known": F.lag("target").over(in_order),
+            }
+        )
+        .where(F.col("known").isNotNull())
     )
+    known, target = F.col("known"), F.col("target")
 
     def gain_at_pace_since(start: Column, stars_then: Column | float) -> Column:
         # Two days are added so that two readings in quick succession do not set a wild pace.
@@ -88,6 +116,7 @@ def _star_examples(raw_repos: DataFrame, cutoff: Column, days: int) -> DataFrame
     first, earlier = F.col("first"), F.coalesce("earlier", "first")
     return histories.select(
         "id",
+        "period",
         known["stars"].alias("stars_known"),
         target["at"].alias("target_at"),
         target["stars"].alias("stars_actual"),
@@ -102,27 +131,23 @@ def _magnitude(stars: Column) -> Column:
 
 
 def _pace_weights(examples: DataFrame) -> list[float]:
-    """How much each pace counts, by ridge regression; with few examples, only the lifetime's."""
+    """How much each pace counts, by ridge regression that shrinks towards the prior weights."""
+    paces, prior = [F.col(name) for name in _PRIOR_WEIGHTS], np.array([*_PRIOR_WEIGHTS.values()])
     gain = _magnitude(F.col("stars_actual")) - _magnitude(F.col("stars_known"))
-    training = scratch_table(
-        examples.select(*_PACES, gain.alias("label")), spread=F.stddev("label")
-    )
-    if training.n_rows < _MIN_STAR_EXAMPLES or not training.metrics["spread"]:
-        return [1.0, 0.0, 0.0]
-    assembler = VectorAssembler(inputCols=list(_PACES), outputCol="features")
-    assembled = assembler.transform(training.rows)
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3).fit(assembled)
-    return [float(weight) for weight in model.coefficients]
+    sums = examples.agg(*[F.sum(pace * other) for pace in paces for other in (*paces, gain)])
+    moments = np.reshape([total or 0.0 for total in sums.first()], (len(paces), -1))
+    ridge = _PRIOR_STRENGTH * np.eye(len(paces))
+    return np.linalg.solve(moments[:, :-1] + ridge, moments[:, -1] + ridge @ prior).tolist()
 
 
 def star_counts(raw_repos: DataFrame, days: int = 28) -> DataFrame:
     """Predict each active repository's last stars from what was known `days` days earlier.
 
-    The model is fitted on the same task one period further back, so it sees no later row.
+    The model is fitted on the same task in all earlier periods, so it sees no later row.
     """
-    now = latest(raw_repos)
-    weights = _pace_weights(_star_examples(raw_repos, plus_days(now, -2 * days), days))
-    gain = sum(weight * F.col(pace) for weight, pace in zip(weights, _PACES))
+    examples = materialize(_star_examples(raw_repos, latest(raw_repos), days))
+    weights = _pace_weights(examples.where("period > 0"))
+    gain = sum(weight * F.col(pace) for weight, pace in zip(weights, _PRIOR_WEIGHTS))
     forecast = F.expm1(_magnitude(F.col("stars_known")) + F.greatest(gain, F.lit(0)))
-    examples = _star_examples(raw_repos, plus_days(now, -days), days)
-    return examples.withColumn("stars_forecast", F.round(forecast, 6)).drop(*_PACES)
+    last = examples.where("period = 0").withColumn("stars_forecast", F.round(forecast, 6))
+    return last.drop("period", *_PRIOR_WEIGHTS)

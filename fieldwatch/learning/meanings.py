@@ -1,8 +1,9 @@
 """Word meanings learned from the company that words keep, by random indexing (Sahlgren, 2005).
 
-The bits of a term's hash give it a fixed random direction. Its context in a text is the mean
-direction of the other terms there, and its meaning is how its contexts differ from the average one.
-That is a sum per term, so the model is a table and no part of it has to fit on one machine.
+The bits of a term's hashes give it a fixed random direction, which is shorter for a common term.
+Its context in a text is the sum of the other terms' directions there, and its meaning is how its
+contexts differ from the average one. That is a sum per term, so the model is a table and no part of
+it has to fit on one machine.
 """
 
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,38 +19,47 @@ from fieldwatch.functions.addresses import without_links
 from fieldwatch.functions.matching import alternatives
 from fieldwatch.functions.text import WORD_CHARACTER
 from fieldwatch.operators.ranking import top_k_per_group
-from fieldwatch.operators.words import title_and_body
-from fieldwatch.sources.scratch import scratch_table
+from fieldwatch.operators.words import slot_counts, slots_of, title_and_body
+from fieldwatch.session import send_with_tasks
+from fieldwatch.sources.scratch import frees_scratch, materialize, spread
 from fieldwatch.sources.tables import collect_settings
 from fieldwatch.vocabulary import Vocabulary, all_keywords
 
-MIN_TEXTS = 5
+# A term in this many texts is half trusted: its similarities are halved.
+DOUBT = 10
 
-# One dimension for each bit of a hash.
-_DIMENSIONS = 64
+_DIMENSIONS = 512
+# Added to a term's number of texts, so that the rarest contexts do not drown the others.
+_CONTEXT_SMOOTHING = 50
+# The sums of all terms are kept under this term.
+_EVERYTHING = ""
 
+_CONTEXTS = "term string, n_texts long, n_others double, contexts array<float>"
 _NEIGHBOURS = "topic string, keyword string, term string, similarity double, n_texts long"
 
+send_with_tasks(__name__)
 
+
+@frees_scratch
 def nearest_terms(documents: DataFrame, vocabulary: Vocabulary, k: int = 10) -> DataFrame:
     """For each keyword in use, the `k` terms closest in meaning that its topic lacks.
 
     Terms used in similar surroundings end up close even if they never meet. Every distinct text
-    is learned from once, so that a much-repeated document does not shape the meanings. A term
-    needs `MIN_TEXTS` texts to have a meaning at all.
+    is learned from once, so that a much-repeated document does not shape the meanings. However
+    rare, a term has a meaning, but its `similarity` shrinks with the evidence for it.
     """
     keywords = all_keywords(vocabulary)
-    texts = documents.select(title_and_body().alias("text")).distinct()
-    totals = {"n_texts": F.sum("n_texts"), "contexts": _vector_sum("contexts")}
-    learned = scratch_table(
-        _partial_contexts(texts.select(_terms(keywords).alias("terms")))
-        .groupBy("term")
-        .agg(*[total.alias(name) for name, total in totals.items()]),
-        **totals,
+    distinct = documents.select(title_and_body().alias("text")).distinct()
+    texts = spread(materialize(distinct.select(_terms(keywords).alias("terms"))))
+    texts = texts.withColumn("slots", slots_of("terms"))
+    lengths = 1 / np.sqrt(slot_counts(texts) + _CONTEXT_SMOOTHING)
+    learned = materialize(
+        texts.mapInArrow(lambda batches: (_contexts(some, lengths) for some in batches), _CONTEXTS)
+        .repartition("term")
+        .sortWithinPartitions("term")
+        .mapInArrow(_add_up, _CONTEXTS)
     )
-    average = np.array(learned.metrics["contexts"], float) / (learned.metrics["n_texts"] or 1)
-    known = learned.rows.where(F.col("n_texts") >= MIN_TEXTS)
-    neighbours = _closest_in_each_batch(known, average, vocabulary, k)
+    neighbours = _closest_in_each_batch(learned, vocabulary, k)
     return top_k_per_group(neighbours, ["topic", "keyword"], [F.desc("similarity"), "term"], k)
 
 
@@ -59,57 +70,70 @@ def _terms(keywords: list[str]) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(without_links("text")), F.lit(pattern), 0))
 
 
-def _vector_sum(column: str) -> Column:
-    return F.array(*[F.expr(f"sum({column}[{at}])") for at in range(_DIMENSIONS)])
-
-
-def _partial_contexts(texts: DataFrame) -> DataFrame:
-    """One row per batch of texts and `term` in it, with the sum of the term's `contexts` there."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            uses = batch["terms"].flatten().dictionary_encode()
-            term = uses.indices.to_numpy().astype(np.intp)
-            text = batch["terms"].value_parent_indices().to_numpy()
-            per_other = 1 / np.maximum(np.bincount(text) - 1, 1)
-            own_part = np.bincount(term, per_other[text])
-
-            hashes = pd.util.hash_array(uses.dictionary.to_numpy(zero_copy_only=False))
-            sums = np.empty((len(hashes), _DIMENSIONS), np.float32)
-            for at in range(_DIMENSIONS):
-                direction = np.where((hashes >> at) & 1, 1.0, -1.0)
-                of_text = np.bincount(text, direction[term]) * per_other
-                sums[:, at] = np.bincount(term, of_text[text]) - own_part * direction
-            offsets = np.arange(len(sums) + 1) * _DIMENSIONS
-            contexts = pa.ListArray.from_arrays(offsets, sums.ravel())
-            yield pa.record_batch(
-                {"term": uses.dictionary, "n_texts": np.bincount(term), "contexts": contexts}
-            )
-
-    return texts.mapInArrow(add_up, "term string, n_texts long, contexts array<float>")
-
-
-def _closest_in_each_batch(
-    known: DataFrame, average: np.ndarray, vocabulary: Vocabulary, k: int
-) -> DataFrame:
+def _as_batch(terms: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+    """The columns of `sums` are `n_texts`, `n_others` and then the dimensions."""
+    offsets = np.arange(len(terms) + 1) * _DIMENSIONS
+    contexts = pa.ListArray.from_arrays(offsets, sums[:, 2:].astype(np.float32).ravel())
+    counts = {"n_texts": sums[:, 0].astype(np.int64), "n_others": sums[:, 1]}
+    return pa.record_batch({"term": terms, **counts, "contexts": contexts})
+
+
+def _contexts(texts: pa.RecordBatch, lengths: np.ndarray) -> pa.RecordBatch:
+    """One row per `term` of some texts: the number of other terms that it meets, and their sum."""
+    uses = texts["terms"].flatten().dictionary_encode()
+    term, text = uses.indices.to_numpy().astype(np.intp), texts["terms"].value_parent_indices()
+    text, n_texts = text.to_numpy(), np.bincount(term)
+    length = np.empty(len(n_texts))
+    length[term] = lengths[texts["slots"].flatten().to_numpy()]
+
+    sums = [n_texts, np.bincount(term, np.bincount(text)[text] - 1)]
+    hashes = pd.util.hash_array(uses.dictionary.to_numpy(zero_copy_only=False))
+    for at in range(_DIMENSIONS):
+        hashes = hashes >> 1 if at % 32 else pd.util.hash_array(hashes + at)
+        direction = np.where(hashes & 1, length, -length)
+        of_text = np.bincount(text, direction[term])
+        sums.append(np.bincount(term, of_text[text]) - n_texts * direction)
+    sums = np.stack(sums, axis=1).astype(float)
+    terms = pa.concat_arrays([uses.dictionary, pa.array([_EVERYTHING], uses.dictionary.type)])
+    return _as_batch(terms, np.vstack([sums, sums.sum(axis=0)]))
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the rows of each term, which come in order. A batch's last term waits for the next."""
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*(last.cast(batch.schema) for last in waiting), batch])
+        runs = pc.run_end_encode(rows["term"])
+        contexts = rows["contexts"].flatten().to_numpy().reshape(-1, _DIMENSIONS)
+        sums = np.column_stack([rows["n_texts"], rows["n_others"], contexts])
+        added = _as_batch(runs.values, np.add.reduceat(sums, [0, *runs.run_ends.to_pylist()[:-1]]))
+        yield added.slice(0, len(added) - 1)
+        waiting = [added.slice(len(added) - 1)]
+    yield from waiting
+
+
+def _closest_in_each_batch(learned: DataFrame, vocabulary: Vocabulary, k: int) -> DataFrame:
     """Compare all terms with the keywords, and keep for each the best `k` of a batch, with ties."""
-
-    def meanings(contexts: np.ndarray, n_texts: np.ndarray | int) -> np.ndarray:
-        deviations = contexts / n_texts - average
-        return deviations / np.linalg.norm(deviations, axis=-1, keepdims=True).clip(1e-9)
-
-    of_keywords = collect_settings(known.where(F.col("term").isin(all_keywords(vocabulary))))
-    sought = {row.term: meanings(np.array(row.contexts), row.n_texts) for row in of_keywords}
+    in_company = learned.where("n_others > 0")
+    wanted = F.col("term").isin(_EVERYTHING, *all_keywords(vocabulary))
+    means = {r.term: np.divide(r.contexts, r.n_others) for r in collect_settings(in_company.where(wanted))}
+    average = means.pop(_EVERYTHING, 0)
     listed = {topic: {keyword.lower() for keyword in own} for topic, own in vocabulary.items()}
 
+    def meaning(mean_context: np.ndarray) -> np.ndarray:
+        deviation = mean_context - average
+        return deviation / np.linalg.norm(deviation, axis=-1, keepdims=True).clip(1e-9)
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for terms in batches:
-            vectors = meanings(np.stack(terms.pop("contexts")), terms[["n_texts"]].to_numpy())
+            vectors = meaning(np.stack(terms.pop("contexts")) / terms.pop("n_others").values[:, None])
+            trust = terms["n_texts"] / (terms["n_texts"] + DOUBT)
             for topic, own in listed.items():
                 is_new = ~terms["term"].isin(own)
-                for keyword in own & sought.keys():
-                    scored = terms.assign(similarity=(vectors @ sought[keyword]).round(5))
-                    closest = scored[is_new].nlargest(k, "similarity", keep="all")
+                for keyword in own & means.keys():
+                    similarity = (trust * (vectors @ meaning(means[keyword]))).round(5)
+                    scored = terms.assign(similarity=similarity)[is_new]
+                    closest = scored.nlargest(k, "similarity", keep="all")
                     yield closest.assign(topic=topic, keyword=keyword)
 
-    return known.mapInPandas(compare, _NEIGHBOURS)
+    return in_company.where(F.col("term") != _EVERYTHING).mapInPandas(compare, _NEIGHBOURS)

@@ -11,6 +11,8 @@ from fieldwatch.learning import (
     tagging,
     themes,
 )
+from fieldwatch.operators.documents import identified
+from fieldwatch.operators.ranking import latest
 from fieldwatch.sources.tables import load
 from fieldwatch.vocabulary import team_vocabulary
 
@@ -37,8 +39,16 @@ def discover_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def track_theme_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The themes of each month, and which were born, split, merged or faded."""
-    return evolution.theme_events(load(spark, tables_dir, "research_docs"))
+    """The themes of each month, and which were born, split, merged, paused or faded."""
+    documents = load(spark, tables_dir, "research_docs")
+    return evolution.theme_events(identified(documents), latest(documents))
+
+
+def catalog_field_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the fields of a library's catalogue appear, split, merge, pause and vanish."""
+    papers = load(spark, tables_dir, "catalog_docs")
+    documents = papers.withColumn("doc_id", papers["entry_id"].cast("string"))
+    return evolution.theme_events(documents, latest(papers, "published_at"))
 
 
 def related_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

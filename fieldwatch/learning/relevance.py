@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.text import distinct_labels, words
 from fieldwatch.learning.holdout import cutoff
 from fieldwatch.operators.documents import TEXT_COLUMNS, identified
+from fieldwatch.operators.lookups import look_up
 from fieldwatch.operators.words import once_each, title_and_body, variants
 from fieldwatch.sources.scratch import broadcast_if_small, materialize
 
@@ -59,8 +60,11 @@ def topic_scores(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     is_prior = F.col("feature") == _ALWAYS
     prior = F.sum(F.when(is_prior, F.col("weight")))
     evidence = (F.sum("weight") - prior) / F.sqrt(F.count("*"))
+    weights = F.collect_list(F.struct("topic", "weight")).alias("weights")
+    model = _train(features, known).groupBy("feature").agg(weights)
     return (
-        features.join(materialize(_train(features, known)), "feature")
+        look_up(features, model, "feature", spread_by="doc_id", how="inner")
+        .select("doc_id", "feature", F.inline("weights"))
         .groupBy("doc_id", "topic")
         .agg(F.round(1 / (1 + F.exp(-prior - evidence)), 9).alias("score"))
     )

@@ -12,87 +12,47 @@ from fieldwatch.functions.values import constant
 from fieldwatch.learning.holdout import cutoff
 from fieldwatch.networks.tags import repo_tags
 from fieldwatch.operators.documents import with_id
+from fieldwatch.operators.lookups import look_up
 from fieldwatch.operators.ranking import in_place_order, top_k_per_group
-from fieldwatch.operators.words import longest
-from fieldwatch.sources.scratch import materialize
+from fieldwatch.operators.words import once_each, variants
+from fieldwatch.session import shuffle_partitions
+from fieldwatch.sources.scratch import frees_scratch, materialize
 
-# A rule must be proposed by this many repositories, each with at most `_FEW_TAGS` tags.
+# A rule must hold for this many repositories, which is at least two.
 _MIN_EXAMPLES = 2
-_FEW_TAGS = 64
 # Added to a feature's number of repositories, so that a rare one is not trusted fully.
 _DOUBT = 5
 # This leaves a feature at most ten votes for each tag that its average repository has.
 _MIN_CONFIDENCE = 0.1
 # Votes are raised to this power: one telling word should outweigh many vague ones.
 _SHARPNESS = 3
+# A repository's features and tags are paired in portions of about this many.
+_PAIRS_PER_PORTION = 1_000_000
 
 
-def _described(raw_repos: DataFrame, tags: DataFrame) -> DataFrame:
-    """Each repository's `features`: its language and the words of its fullest description."""
-    text = longest(spaced(F.replace("repo_name", F.lit("_"), F.lit(" ")), "description"))
-    language = F.concat(F.lit("language:"), or_empty(F.max("language")))
-    return (
+@frees_scratch
+def suggest(raw_repos: DataFrame, k: int = 3) -> DataFrame:
+    """`k` tags for each repository, best first; those first seen after the cutoff are held out.
+
+    Where its names, descriptions and languages suggest too few, the commonest tags fill up.
+    """
+    tags, features = materialize(repo_tags(raw_repos)), materialize(_features(raw_repos))
+    repos = materialize(
         with_id(raw_repos)
         .groupBy("id")
-        .agg(
-            F.array_union(words(text), F.array(language)).alias("features"),
-            F.min("ingested_at").alias("first_seen"),
-        )
-        .withColumn("held_out", F.col("first_seen") > cutoff(raw_repos))
+        .agg((F.min("ingested_at") > cutoff(raw_repos)).alias("held_out"))
+        .join(features.groupBy("id").agg(F.count("*").alias("n_features")), "id")
         .join(tags.groupBy("id").agg(F.count("*").alias("n_tags")), "id", "left")
         .fillna({"n_tags": 0})
     )
-
-
-def _train(examples: DataFrame, tags: DataFrame) -> DataFrame:
-    """Each feature's votes, by how often its tagged repositories have each tag.
-
-    A repository with very many tags hardly tells which word goes with which of them. So it only
-    supports or weakens the rules that the others propose, and its words and tags are never paired.
-    """
-    each_feature = F.explode("features").alias("feature")
-    has_few_tags = F.col("n_tags") <= _FEW_TAGS
-    totals = examples.select(each_feature).groupBy("feature").agg(F.count("*").alias("n_repos"))
-    confidence = F.col("count") / (F.col("n_repos") + _DOUBT)
-    proposed = materialize(
-        examples.where(has_few_tags)
-        .join(tags, "id")
-        .select(each_feature, "tag")
-        .groupBy("feature", "tag")
-        .count()
-        .join(totals, "feature")
-        .where((F.col("count") >= _MIN_EXAMPLES) & (confidence >= _MIN_CONFIDENCE))
-    )
-    supported = (
-        examples.where(~has_few_tags)
-        .select("id", each_feature)
-        .join(proposed, "feature")
-        .join(tags, ["id", "tag"], "left_semi")
-        .withColumn("count", F.lit(1))
-    )
-    return (
-        proposed.unionByName(supported.drop("id"))
-        .groupBy("feature", "tag")
-        .agg(F.sum("count").alias("count"), F.max("n_repos").alias("n_repos"))
-        # Sums of whole numbers do not depend on their order, so ties always break the same way.
-        .select("feature", "tag", (confidence**_SHARPNESS * 1e9).cast("long").alias("vote"))
-    )
-
-
-def suggest(raw_repos: DataFrame, k: int = 3) -> DataFrame:
-    """`k` tags for each repository, best first; those first seen after the cutoff are held out.
-
-    Where its name, description and language suggest too few, the commonest tags fill up.
-    """
-    tags = materialize(repo_tags(raw_repos))
-    repos = materialize(_described(raw_repos, tags))
     examples = repos.where(~F.col("held_out") & (F.col("n_tags") > 0))
-    labelled = examples.join(tags, "id")
-    commonest = labelled.groupBy("tag").count().orderBy(F.desc("count"), "tag").take(k)
+    labels = tags.join(examples, "id")
+    commonest = labels.groupBy("tag").count().orderBy(F.desc("count"), "tag").take(k)
 
+    rules = _train(features.join(examples, "id"), labels)
     tally = (
-        repos.select("id", F.explode("features").alias("feature"))
-        .join(materialize(_train(examples, tags)), "feature")
+        look_up(features, rules, "feature", spread_by="id", how="inner")
+        .select("id", F.inline("votes"))
         .groupBy("id", "tag")
         .agg(F.sum("vote").alias("votes"))
     )
@@ -106,3 +66,47 @@ def suggest(raw_repos: DataFrame, k: int = 3) -> DataFrame:
     return repos.join(elected, "id", "left").select(
         "id", "held_out", "n_tags", suggested.alias("suggested")
     )
+
+
+def _features(raw_repos: DataFrame) -> DataFrame:
+    """One row per `id` and `feature`: each language and each word that the repository ever had."""
+    text = spaced(F.replace("repo_name", F.lit("_"), F.lit(" ")), "description")
+    language = F.concat(F.lit("language:"), or_empty("language"))
+    states = variants(with_id(raw_repos).select("id", "repo_name", "description", "language"), ["id"])
+    return once_each(states, ["id"], F.array_append(words(text), language), "feature")
+
+
+def _train(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each feature's `votes`, by how often its tagged repositories have each tag.
+
+    A rule needs two repositories, so every rule shows without the tag's wordiest one. That one is
+    only asked whether it supports a rule, and a giant's words and tags are never paired.
+    """
+    wordiest = F.max(F.struct("n_features", "id"))["id"].alias("wordiest")
+    spared = materialize(labels.groupBy("tag").agg(wordiest))
+    totals = features.groupBy("feature").agg(F.count("*").alias("n_repos"))
+    common = totals.where(F.col("n_repos") >= _MIN_EXAMPLES)
+    features = materialize(look_up(features, common, "feature", spread_by="id", how="inner"))
+
+    n_portions = F.ceil(F.col("n_features") * F.col("n_tags") / _PAIRS_PER_PORTION)
+    portion = F.pmod(F.xxhash64("feature"), n_portions).alias("portion")
+    every_portion = F.explode(F.sequence(F.lit(0), n_portions - 1)).alias("portion")
+    proposing = look_up(labels, spared, "tag", spread_by="id").where("id != wordiest")
+    proposed = (
+        features.select("id", portion, "feature", "n_repos")
+        .repartition(shuffle_partitions(labels.sparkSession), "id", "portion")
+        .join(proposing.select("id", every_portion, "tag", "wordiest"), ["id", "portion"])
+        .groupBy("feature", "n_repos", "tag", "wordiest")
+        .count()
+    )
+    supports = features.select(F.col("id").alias("wordiest"), "feature", F.lit(1).alias("more"))
+    n_both = F.col("count") + F.coalesce("more", F.lit(0))
+    confidence = n_both / (F.col("n_repos") + _DOUBT)
+    # Sums of whole numbers do not depend on their order, so ties always break the same way.
+    vote = (confidence**_SHARPNESS * 1e9).cast("long").alias("vote")
+    return (
+        proposed.join(supports, ["wordiest", "feature"], "left")
+        .where((n_both >= _MIN_EXAMPLES) & (confidence >= _MIN_CONFIDENCE))
+        .groupBy("feature")
+        .agg(F.collect_list(F.struct("tag", vote)).alias("votes"))
+    )

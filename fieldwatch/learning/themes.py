@@ -1,113 +1,72 @@
-"""Themes learned from titles and bodies, by k-means on the direction of their weighted words."""
+"""Themes learned from all titles and bodies of each document."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.addresses import without_links
 from fieldwatch.functions.text import words
+from fieldwatch.learning.clustering import PART_TEXTS, cluster
 from fieldwatch.operators.documents import identified
 from fieldwatch.operators.ranking import in_place_order, top_k_per_group
-from fieldwatch.operators.words import longest, title_and_body
-from fieldwatch.sources.scratch import (
-    ScratchTable,
-    broadcast_if_small,
-    materialize,
-    scratch_table,
-    spread,
-)
+from fieldwatch.operators.words import gathered_slots, once_each, title_and_body, variants
+from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch, scratch_table
 
-_HASHED_WORDS = 2**15
-_MIN_DOCS_PER_WORD = 3
-_ITERATIONS = 10
+_STRANDS_PER_THEME = 3
 
-# A bare name would pull a centre onto one word, so centres are learned from texts with this many
-# weighted words, provided that there are enough of those for each cluster.
-_MIN_WORDS_TO_LEARN_FROM = 8
-_MIN_TEXTS_PER_CLUSTER = 5
 
+@frees_scratch
+def discover(
+    documents: DataFrame, n_themes: int = 20, n_words: int = 10, part_texts: int = PART_TEXTS
+) -> DataFrame:
+    """Each document's `theme`, and the `theme_words` that describe it.
 
-def fullest_texts(documents: DataFrame) -> ScratchTable:
-    """Each document's first `published_at`, and the distinct `words` of its longest text."""
-    text = without_links(longest(title_and_body()))
-    return scratch_table(
-        identified(documents)
-        .groupBy("doc_id")
-        .agg(
-            F.min("published_at").alias("published_at"),
-            F.array_distinct(words(text)).alias("words"),
-        )
+    The last number is kept for the documents that share no telling word with any other.
+    """
+    texts = distinct_texts(identified(documents))
+    hashed = scratch_table(word_slots(texts).withColumn("group", F.lit(0)))
+    n_learned = n_themes - 1
+    _, placed = cluster(
+        hashed, _STRANDS_PER_THEME * n_learned, lambda some: some.merged_to(n_learned), part_texts
     )
+    members = placed.select("doc_id", F.coalesce("cluster", F.lit(n_learned)).alias("theme"))
+    descriptions = describe(texts, members, hashed.n_rows, n_words).drop("n_docs")
+    # There are at most `n_themes` descriptions.
+    return members.join(F.broadcast(descriptions), "theme").select("doc_id", *descriptions.columns)
 
 
-def cluster(texts: ScratchTable, k: int) -> DataFrame:
-    """Add a `cluster` below `k`. A text without any weighted word has no direction, and gets 0."""
-    if not texts.n_rows:
-        return materialize(texts.rows.withColumn("cluster", F.lit(0)))
-
-    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS)
-    hashed = hashing.transform(spread(texts.rows))
-    weights = IDF(inputCol="present", outputCol="features", minDocFreq=_MIN_DOCS_PER_WORD)
-    n_weighted = F.size(F.array_remove(F.unwrap_udt("features")["values"], 0.0))
-    has_direction, is_rich = n_weighted > 0, n_weighted >= _MIN_WORDS_TO_LEARN_FROM
-    vectors = scratch_table(
-        weights.fit(hashed).transform(hashed).drop("present"),
-        n_directed=F.count_if(has_direction),
-        n_rich=F.count_if(is_rich),
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """The `variants` of each document's `text`, without links."""
+    text = without_links(title_and_body()).alias("text")
+    return variants(documents.select("doc_id", "title", "body_text"), ["doc_id"]).select(
+        "doc_id", "is_revised", text
     )
 
-    placed = vectors.rows.where(~has_direction).withColumn("cluster", F.lit(0))
-    if vectors.metrics["n_directed"]:
-        are_enough_rich = vectors.metrics["n_rich"] >= _MIN_TEXTS_PER_CLUSTER * k
-        model = KMeans(
-            k=k,
-            distanceMeasure="cosine",
-            initMode="random",
-            # Copies can leave fewer than k distinct first centres, which the block solver fails on.
-            solver="row",
-            maxIter=_ITERATIONS,
-            seed=1,
-            predictionCol="cluster",
-        ).fit(vectors.rows.where(is_rich if are_enough_rich else has_direction))
-        placed = placed.unionByName(model.transform(vectors.rows.where(has_direction)))
-    return materialize(placed.drop("features"))
+
+def word_slots(texts: DataFrame) -> DataFrame:
+    return gathered_slots(texts, ["doc_id"], words("text"))
 
 
-def telling_words(texts: DataFrame, keys: Sequence[str], n_docs: int, k: int) -> DataFrame:
-    """The `k` words that set each of a few groups of texts apart most from all `n_docs` texts.
+def describe(texts: DataFrame, members: DataFrame, n_all: int, k: int) -> DataFrame:
+    """Each `theme` of the `members` with its `n_docs`, and the `k` words that set it apart most.
 
-    A word's `merit` is its number of texts in the group times the log of how much commoner it is
-    there than overall.
+    A word's merit is its number of documents in the theme, times the log of how much commoner it
+    is there than in all `n_all` documents.
     """
-    sizes = broadcast_if_small(texts.groupBy(*keys).agg(F.count("*").alias("size")))
-    overall = F.sum("count").over(Window.partitionBy("word")) / n_docs
-    merit = F.col("count") * F.log(F.col("count") / F.col("size") / F.col("overall"))
+    sizes = broadcast_if_small(members.groupBy("theme").agg(F.count("*").alias("n_docs")))
+    overall = F.sum("count").over(Window.partitionBy("word")) / n_all
+    merit = F.col("count") * F.log(F.col("count") / F.col("n_docs") / F.col("overall"))
     merits = (
-        texts.select(*keys, F.explode("words").alias("word"))
-        .groupBy(*keys, "word")
+        once_each(texts.join(members, "doc_id"), ["theme", "doc_id"], words("text"), "word")
+        .groupBy("theme", "word")
         .count()
         .withColumn("overall", overall)
-        .join(sizes, list(keys))
-        .select(*keys, "word", merit.alias("merit"))
+        .join(sizes, "theme")
+        .select("theme", "word", merit.alias("merit"))
     )
-    return top_k_per_group(merits, keys, [F.desc("merit"), "word"], k)
-
-
-def discover(documents: DataFrame, n_themes: int = 20, n_words: int = 10) -> DataFrame:
-    """Each document's `theme`, and the `theme_words` that describe it."""
-    texts = fullest_texts(documents)
-    clustered = cluster(texts, n_themes)
-    descriptions = (
-        telling_words(clustered, ["cluster"], texts.n_rows, n_words)
-        .groupBy("cluster")
+    lists = (
+        top_k_per_group(merits, ["theme"], [F.desc("merit"), "word"], k)
+        .groupBy("theme")
         .agg(in_place_order("word").alias("theme_words"))
     )
-    # There are at most `n_themes` descriptions.
-    return clustered.join(F.broadcast(descriptions), "cluster", "left").select(
-        "doc_id",
-        F.col("cluster").alias("theme"),
-        F.coalesce("theme_words", F.array()).alias("theme_words"),
-    )
+    described = sizes.join(lists, "theme", "left")
+    return described.withColumn("theme_words", F.coalesce("theme_words", F.array()))

@@ -88,6 +88,10 @@ SAVED_SEARCHES = _table(
     search_id=_NUMBER, source=_TEXT, search_query=_TEXT, max_results=IntegerType(), question=_TEXT
 )
 
+CATALOG = _table(
+    entry_id=_NUMBER, title=_TEXT, body_text=_TEXT, published_at=_INSTANT, subject=_TEXT
+)
+
 # The tables that named queries look for in a folder, each stored as `<name>.parquet`.
 INPUT_TABLES = {
     "paper_feeds": RESPONSES,
@@ -98,4 +102,5 @@ INPUT_TABLES = {
     "doc_reviews": VERDICTS,
     "topic_terms": TOPIC_TERMS,
     "saved_searches": SAVED_SEARCHES,
+    "catalog_docs": CATALOG,
 }

@@ -115,10 +115,10 @@ def bursts(
     )
 
 
-def recent_series(
+def _recent_series(
     documents: DataFrame, vocabulary: Vocabulary, now: Column, n_weeks: int
 ) -> DataFrame:
-    """Each topic's new `papers`, `repos` and all `n_docs` in the weeks before that of `now`.
+    """Each topic's new `papers` and `repos` in the weeks before that of `now`.
 
     `week` runs from `-n_weeks` to -1 without gaps.
     """
@@ -131,11 +131,7 @@ def recent_series(
         .groupBy("topic", "week", "doc_id")
         .agg(*[F.bool_or(F.col("source") == source).alias(source) for source in (PAPERS, REPOS)])
         .groupBy("topic", "week")
-        .agg(
-            F.count_if(PAPERS).alias("papers"),
-            F.count_if(REPOS).alias("repos"),
-            F.count("*").alias("n_docs"),
-        )
+        .agg(F.count_if(PAPERS).alias("papers"), F.count_if(REPOS).alias("repos"))
     )
     numbers = documents.sparkSession.range(-n_weeks, 0, numPartitions=1)
     grid = numbers.select(every_topic(vocabulary), F.col("id").cast("int").alias("week"))
@@ -152,7 +148,7 @@ def lead_lag(
     nearby = Window.partitionBy("topic").orderBy("week").rangeBetween(-max_lag, max_lag)
     later = F.struct(F.col("week").alias("repo_week"), "repos")
     paired = (
-        recent_series(documents, vocabulary, latest(documents), n_weeks)
+        _recent_series(documents, vocabulary, latest(documents), n_weeks)
         .withColumn("nearby", F.collect_list(later).over(nearby))
         .select("topic", "week", "papers", F.inline("nearby"))
     )

@@ -1,7 +1,7 @@
 """Models are measured on held-out data, which must have no effect on what they predict."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import timedelta
 from random import Random
 from string import digits
 
@@ -126,14 +126,40 @@ def test_suggested_tags_beat_the_commonest_without_held_out_tags(spark, tables_d
     assert {r.id: r.suggested for r in again} == {r.id: r.suggested for r in found}
 
 
-def test_a_repository_with_thousands_of_words_and_tags_only_weighs_in_on_rules(spark):
+def test_a_word_in_any_of_a_papers_texts_can_decide_its_category(spark):
+    rows = [paper(str(n), title=f"word{n}", categories=[f"c{n}"]) for n in range(2000)]
+    for number, title in [("7v2", "hint"), ("newv1", "a much longer title"), ("newv2", "hint")]:
+        rows.append(paper(number, title=title, ingested_at=day(100)))
+    found = categories.predict(frame(spark, "raw_papers", rows)).collect()
+    assert all(row.predicted == (row.category or "c7") for row in found)
+
+
+def suggestions_for_new(spark, rows, *states):
+    rows = rows + [repo(f"other{n}", language="C", topics=["common", "a"]) for n in range(12)]
+    rows += [repo("new", ingested_at=day(100), **state) for state in states]
+    [found] = column(tagging.suggest(frame(spark, "raw_repos", rows)).where("held_out"), "suggested")
+    return found
+
+
+def test_every_description_and_language_of_a_repository_suggests_tags(spark):
+    rows = [repo(f"q{n}", description="qubit", language="Q", topics=["quantum"]) for n in range(4)]
+    rows += [repo(f"a{n}", language="Ada", topics=["avionics"]) for n in range(3)]
+    states = {"description": "qubit", "language": "Zig"}, {"description": "a longer one", "language": "Ada"}
+    assert suggestions_for_new(spark, rows, *states) == ["quantum", "avionics", "a"]
+
+
+@pytest.mark.parametrize("n_tags", [64, 65, 3000])
+def test_repositories_teach_alike_however_many_tags_they_have(spark, n_tags):
+    tags = [f"tag{n:04}" for n in range(n_tags)]
+    rows = [repo(str(n), description="quantum", topics=tags) for n in range(10)]
+    assert suggestions_for_new(spark, rows, {"description": "quantum"}) == tags[:3]
+
+
+def test_a_repository_with_thousands_of_words_and_tags_counts_without_pairing_them(spark):
     rows = [repo(str(n), description="word0", topics=[tag]) for n, tag in enumerate("aabb")]
-    rows += [repo(f"other{n}", language="C", topics=["common", "a"]) for n in range(5)]
     many = [f"word{n}" for n in range(20_000)]
     rows.append(repo("list", description=" ".join(many), topics=["b", *many]))
-    rows.append(repo("new", description="word0", ingested_at=day(100)))
-    found = tagging.suggest(frame(spark, "raw_repos", rows))
-    assert column(found.where("held_out"), "suggested") == [["b", "a", "common"]]
+    assert suggestions_for_new(spark, rows, {"description": "word0"}) == ["b", "a", "common"]
 
 
 def test_themes_cover_every_document_and_are_described_by_their_own_words(spark, tables_dir):
@@ -173,63 +199,81 @@ def test_themes_are_found_when_most_documents_are_copies(spark):
     assert len(set(zip(texts, themes))) == len(set(themes)) == 3
 
 
-def test_planted_births_splits_merges_and_fades_are_found(spark):
-    subjects_by_month = {
-        1: {0: "agent", 1: "agent", 2: "vision", 3: "speech", 4: "abacus"},
-        2: {0: "agent", 1: "tool", 2: "vision", 3: "speech"},
-        3: {0: "agent", 1: "tool", 2: "multimodal", 3: "multimodal", 5: "quantum"},
-    }
-    texts = [
-        (date(2025, month, 1), strand, [f"{subject}{n}" for n in range(4)] + ["the"])
-        for month, subjects in subjects_by_month.items()
-        for strand, subject in subjects.items()
-    ]
-    planted = spark.createDataFrame(
-        texts * 10, "month_start date, cluster int, words array<string>"
-    )
-    events = evolution.follow(planted, 6).where("month(month_start) IN (2, 3)").collect()
-    found = [(r.month_start.month, r.theme, r.event, r.previous_themes, r.n_docs) for r in events]
-    assert sorted(found) == [
-        (2, 0, "split", [0], 10),
-        (2, 1, "split", [0], 10),
-        (2, 2, "continued", [2], 10),
-        (2, 3, "continued", [3], 10),
-        (2, 4, "faded", [4], 0),
-        (3, 0, "continued", [0], 10),
-        (3, 1, "continued", [1], 10),
-        (3, 2, "merged", [2, 3], 20),
-        (3, 5, "born", [], 10),
+def about(draw, *subjects, n_words=10):
+    return " ".join(f"{draw.choice(subjects)}{n}" for n in draw.sample(range(20), n_words))
+
+
+@pytest.mark.parametrize("part_texts", [4000, 12])
+def test_short_texts_and_wordless_ones_form_themes_of_their_own(spark, as_on_a_cluster, part_texts):
+    draw = Random(1)
+    lengths = {"agent": 12, "vision": 12, "short": 4, "none": 0}
+    rows = [
+        document(f"arxiv:{subject}-{n}", title=about(draw, subject, n_words=n_words))
+        for subject, n_words in lengths.items()
+        for n in range(60)
     ]
-    assert [row.theme_words[0] for row in events if row.event == "born"] == ["quantum0"]
+    for title in ("short1 short2", "a longer text that nothing else is like"):
+        rows.append(document("arxiv:short-revised", title=title))
+    found = discover(frame(spark, "research_docs", rows), 4, part_texts=part_texts).collect()
+    pairs = {(row.doc_id[6:].split("-")[0], row.theme) for row in found}
+    assert len(pairs) == len({theme for _, theme in pairs}) == 4 and ("none", 3) in pairs
 
 
-def test_a_subject_that_appears_and_one_that_vanishes_are_found_in_the_texts(spark):
+def test_planted_births_splits_merges_pauses_and_fades_are_found_in_the_texts(spark):
     draw = Random(1)
-    months = {"agent": (1, 2, 3, 4), "abacus": (1, 2), "quantum": (3, 4)}
+    themes_by_month = {
+        1: ["agent+tool", "vision", "speech", "abacus", "robot"],
+        2: ["agent", "tool", "vision", "speech"],
+        3: ["agent", "tool", "speech+vision", "quantum", "robot"],
+    }
     rows = [
         document(
-            f"arxiv:{subject}-{month}-{number}",
-            body_text=" ".join(f"{subject}{n}" for n in draw.sample(range(20), 10)),
+            f"arxiv:{theme}-{month}-{number}",
+            body_text=about(draw, *theme.split("+")),
             published_at=day(30 * (month - 1)),
-            ingested_at=day(100),
         )
-        for subject, active in months.items()
-        for month in active
-        for number in range(100)
+        for month, themes in themes_by_month.items()
+        for theme in themes
+        for number in range(40)
     ]
-    events = evolution.theme_events(frame(spark, "research_docs", rows)).collect()
+    events = evolution.theme_events(frame(spark, "research_docs", rows), F.lit(day(70))).collect()
+    name = {r.theme: "+".join(sorted({w.rstrip(digits) for w in r.theme_words})) for r in events}
     assert sorted(
-        (row.month_start.month, row.theme_words[0].rstrip(digits), row.event)
-        for row in events
-        if row.event != "continued"
+        (r.month_start.month, name[r.theme], r.event, sorted(map(name.get, r.previous_themes)), r.n_docs)
+        for r in events
+        if r.month_start.month > 1 and r.event != "continued"
     ) == [
-        (1, "abacus", "born"),
-        (1, "agent", "born"),
-        (3, "abacus", "faded"),
-        (3, "quantum", "born"),
+        (2, "abacus", "faded", ["abacus"], 0),
+        (2, "agent", "split", ["agent+tool"], 40),
+        (2, "robot", "paused", ["robot"], 0),
+        (2, "tool", "split", ["agent+tool"], 40),
+        (3, "quantum", "born", [], 40),
+        (3, "robot", "returned", ["robot"], 40),
+        (3, "speech+vision", "merged", ["speech", "vision"], 40),
     ]
 
 
+def test_the_catalogues_events_agree_with_the_subjects_that_librarians_used(spark, sample_dir):
+    filed = Counter(
+        (row["published_at"].month, row["subject"])
+        for row in stored_rows(sample_dir, "catalog_docs")
+        if row["published_at"] and row["subject"]
+    )
+    active = {key for key, n in filed.items() if n >= 8}
+    expected = Counter()
+    for month, subject in active:
+        months = {m for m, s in active if s == subject}
+        is_new = "new" if month == min(months) else "returned"
+        expected[month, "continued" if month - 1 in months else is_new] += 1
+        expected[month + 1, "paused"] += month + 1 not in months and month < max(months)
+
+    events = queries.catalog_field_evolution(spark, sample_dir).where("event != 'faded'").collect()
+    kinds = dict.fromkeys(["born", "split", "merged"], "new")
+    found = Counter((row.month_start.month, kinds.get(row.event, row.event)) for row in events)
+    assert (found - expected).total() + (expected - found).total() <= 0.05 * expected.total()
+    assert all(sum(row.event == kind for row in events) >= 2 for kind in kinds)
+
+
 def test_every_theme_of_a_month_is_accounted_for_in_the_next(spark, tables_dir):
     events = queries.track_theme_evolution(spark, tables_dir).collect()
 
@@ -239,9 +283,12 @@ def test_every_theme_of_a_month_is_accounted_for_in_the_next(spark, tables_dir):
     assert len({(month(row), row.theme) for row in events}) == len(events) > 0
     last = max(map(month, events))
     living = {
-        (month(row), row.theme) for row in events if row.event != "faded" and month(row) < last
+        (month(row), row.theme) for row in events if row.n_docs and month(row) < last
     }
-    assert {(month(row) - 1, theme) for row in events for theme in row.previous_themes} == living
+    sequels = [row for row in events if row.event != "returned"]
+    assert {(month(row) - 1, theme) for row in sequels for theme in row.previous_themes} == living
+    resumed = {row.previous_themes[0] for row in events if row.event == "returned"}
+    assert resumed == {row.theme for row in events if row.event == "paused"}
 
 
 def test_a_synonym_is_found_although_it_never_meets_its_keyword(spark):
@@ -266,6 +313,13 @@ def test_a_synonym_is_found_although_it_never_meets_its_keyword(spark):
     assert not [row for row in found if row.term in vocabulary[row.topic]]
 
 
+def test_a_keyword_in_a_single_text_has_related_terms(spark):
+    texts = ["rare star dust", "nebula star dust", "polymer resin chain", "nylon resin chain"]
+    rows = [document(f"arxiv:{n}", title=text) for n, text in enumerate(texts)]
+    found = meanings.nearest_terms(frame(spark, "research_docs", rows), {"sky": ["rare"]}, k=1)
+    assert column(found, "term") == ["nebula"]
+
+
 def test_texts_without_words_give_no_related_terms(spark):
     wordless = frame(spark, "research_docs", [document("arxiv:1", title="?!")])
     assert meanings.nearest_terms(wordless, {"agents": ["agent"]}).count() == 0
@@ -279,7 +333,7 @@ def test_related_terms_find_keywords_that_were_held_out(spark, large_sample_dir)
         "benchmark": {"evaluation", "leaderboard", "hallucination"},
     }
     documents = load(spark, large_sample_dir, "research_docs")
-    found = meanings.nearest_terms(documents, {word: [word] for word in held_out}, k=40).collect()
+    found = meanings.nearest_terms(documents, {word: [word] for word in held_out}, k=15).collect()
     terms = brute_force.sets_by_key((row.keyword, [row.term]) for row in found)
     assert all(terms[word] & others for word, others in held_out.items())
 
@@ -353,6 +407,18 @@ def test_star_forecasts_cover_the_active_repositories_and_ignore_later_stars(spa
     assert_same_rows(again.drop("stars_actual"), found.drop("stars_actual"))
 
 
+def test_star_forecasts_learn_from_a_few_examples_long_ago(spark):
+    def forecast(stars_long_ago):
+        readings = [("old", 0, 100), ("old", 30, stars_long_ago), ("new", 300, 100), ("new", 340, 0)]
+        rows = [
+            repo(name, ingested_at=day(at), stargazers_count=stars, created_at_ts=day(at - 30))
+            for name, at, stars in readings
+        ]
+        return column(forecasts.star_counts(frame(spark, "raw_repos", rows)), "stars_forecast")
+
+    assert [100] < forecast(100) < forecast(1000)
+
+
 def test_star_forecasts_beat_assuming_no_change(spark, sample_dir):
     found = queries.forecast_star_gain(spark, sample_dir)
     stars = found.select("stars_known", "stars_actual", "stars_forecast").collect()
