@@ -13,38 +13,40 @@ All it can share then lies in the `tail` of either document, from that term on.
   near copies takes part as `k` rows;
 - a pair is dropped within the join if the paper's signature, a small Bloom filter, shows that it
   lacks too many of the repository's next terms.
+
+The postings of a term that many papers and repositories use are dealt into a square of cells, so
+that its comparisons are shared among tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import words
 from fieldwatch.functions.values import constant
-from fieldwatch.operators.documents import identified, union_all, with_own_source
+from fieldwatch.operators.documents import identified, with_own_source
+from fieldwatch.operators.lookups import look_up
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.words import once_each, title_and_body, variants
 from fieldwatch.schemas import PAPERS, REPOS
-from fieldwatch.sources.scratch import materialize, scratch_table, spread
+from fieldwatch.session import shuffle_partitions
+from fieldwatch.sources.scratch import frees_scratch, materialize, scratch_table, spread
 
 MIN_SIMILARITY = 0.15
 
-# In a corpus this large many papers have close matches, which stricter searches find cheaply.
-LARGE_CORPUS = 1_000_000
-_STRICTER_BARS = (0.6, 0.35, 0.22)
-
 # Papers are banded by these quantiles of their norm.
 _BAND_QUANTILES = (0.0, 0.005, 0.02, 0.06, 0.15, 0.3, 0.5, 0.75)
 _SIGNATURE_LONGS = 8
 _PROBED_TERMS = 8
+_PAIRS_PER_CELL = 4_000_000
 # Bounds are loosened by this factor, so that floating-point error cannot lose a pair.
 _SLACK = 1 - 1e-9
 
 
+@frees_scratch
 def closest_repos(
-    documents: DataFrame,
-    k: int = 3,
-    min_similarity: float = MIN_SIMILARITY,
-    large_corpus: int = LARGE_CORPUS,
+    documents: DataFrame, k: int = 3, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Each paper's `k` most similar repositories, as `(paper_doc_id, repo_doc_id, similarity)`.
 
@@ -58,21 +60,10 @@ def closest_repos(
     )
     papers, repos = vectors.rows.where(is_paper), vectors.rows.where(F.col("source") == REPOS)
     bands = constant(sorted(set(vectors.metrics["bands"] or [])), "array<double>")
-
-    def search(among: DataFrame, bar: float) -> DataFrame:
-        candidates = materialize(_candidates(among, repos, bands, bar * _SLACK, k))
-        close = _scored(spread(candidates), among, repos).where(F.col("similarity") >= bar)
-        order = [F.desc("similarity"), "repo_doc_id"]
-        return top_k_per_group(close, ["paper_doc_id"], order, k).drop("place")
-
-    settled = []
-    n_matches = F.count("*").over(Window.partitionBy("paper_doc_id"))
-    for bar in _STRICTER_BARS if vectors.n_rows >= large_corpus else ():
-        matches = search(papers, max(bar, min_similarity)).withColumn("n_matches", n_matches)
-        settled.append(materialize(matches.where(F.col("n_matches") == k).drop("n_matches")))
-        done = settled[-1].select(F.col("paper_doc_id").alias("doc_id"))
-        papers = materialize(papers.join(done, "doc_id", "left_anti"))
-    return union_all(*settled, search(papers, min_similarity))
+    candidates = materialize(_candidates(papers, repos, bands, min_similarity * _SLACK, k))
+    close = _scored(spread(candidates), papers, repos).where(F.col("similarity") >= min_similarity)
+    order = [F.desc("similarity"), "repo_doc_id"]
+    return top_k_per_group(close, ["paper_doc_id"], order, k).drop("place")
 
 
 def _vectors(documents: DataFrame) -> DataFrame:
@@ -86,10 +77,12 @@ def _vectors(documents: DataFrame) -> DataFrame:
     postings = once_each(variants(texts, ["doc_id"]), ["source", "doc_id"], words("text"), "word")
     mass = F.log(texts.select("doc_id").distinct().count() / F.count("*")) ** 2
     can_be_shared = F.bool_or(source == PAPERS) & F.bool_or(source == REPOS) & (mass > 0)
-    lexicon = materialize(
-        postings.groupBy("word").agg(
-            mass.alias("mass"), F.when(can_be_shared, F.xxhash64("word")).alias("term")
-        )
+    n_pairs = F.count_if(source == PAPERS).cast("double") * F.count_if(source == REPOS)
+    n_cells = F.least(n_pairs / _PAIRS_PER_CELL, F.lit(shuffle_partitions(documents.sparkSession)))
+    lexicon = postings.groupBy("word").agg(
+        mass.alias("mass"),
+        F.when(can_be_shared, F.xxhash64("word")).alias("term"),
+        F.ceil(F.sqrt(n_cells)).cast("int").alias("side"),
     )
 
     document = ["number", "doc_id", "source"]
@@ -102,9 +95,9 @@ def _vectors(documents: DataFrame) -> DataFrame:
         "left": F.sum(F.when(term.isNotNull(), F.col("mass"))).over(in_tail),
         "tail": F.bit_xor(term).over(in_tail),
     }
-    terms = F.collect_list(F.when(term.isNotNull(), F.struct("mass", term, *tails)))
+    terms = F.collect_list(F.when(term.isNotNull(), F.struct("mass", term, *tails, "side")))
     return (
-        postings.join(lexicon, "word")
+        look_up(postings, lexicon, "word", spread_by="doc_id")
         .withColumn("number", F.xxhash64("doc_id"))
         .withColumns(tails)
         .groupBy(*document)
@@ -139,10 +132,17 @@ def _leading_terms(vectors: DataFrame, bar: float) -> DataFrame:
     )
 
 
+def _cells(place: Callable[[Column, Column], Column]) -> Column:
+    """A `cell` for each place in one line of the term's square, chosen by the document."""
+    own, others = F.pmod("number", "side"), F.sequence(F.lit(0), F.col("side") - 1)
+    return F.explode(F.transform(others, lambda other: place(own, other))).alias("cell")
+
+
 def _paper_index(papers: DataFrame, bands: Column, bar: float) -> DataFrame:
     band = F.array_max(F.filter(bands, lambda least_norm: least_norm <= F.col("norm")))
+    row = _cells(lambda own, other: own * F.col("side") + other)
     return _leading_terms(papers.withColumn("band", band), bar).select(
-        "term", "band", "number", "norm", "left", "signature"
+        "term", "band", row, "number", "norm", "left", "signature"
     )
 
 
@@ -155,7 +155,7 @@ def _repo_index(repos: DataFrame, bands: Column, bar: float, k: int) -> DataFram
     lists = {"next_terms": F.col("terms.term"), "next_masses": F.col("terms.mass")}
     following = [F.slice(name, F.col("at") + 2, _PROBED_TERMS).alias(name) for name in lists]
     postings = _leading_terms(repos.withColumns(lists), bar).select(
-        "term", "tail", "number", "norm", "left", *following
+        "term", "side", "tail", "number", "norm", "left", *following
     )
     probes = {}
     for n in range(_PROBED_TERMS):
@@ -166,6 +166,7 @@ def _repo_index(repos: DataFrame, bands: Column, bar: float, k: int) -> DataFram
         top_k_per_group(postings, ["tail", "term"], ["norm", "number"], k)
         .withColumns(probes)
         .withColumn("band", F.explode(F.filter(bands, lambda norm: norm <= longest_paper)))
+        .withColumn("cell", _cells(lambda own, other: other * F.col("side") + own))
     )
 
 
@@ -179,11 +180,13 @@ def _candidates(
     )
     needed = bar * F.col("paper.norm") * F.col("repo.norm")
     # Both sides are far larger than the tables they are exploded from, so neither is broadcast.
-    repo_side = _repo_index(repos, bands, bar, k).alias("repo").hint("merge")
+    n_tasks, key = shuffle_partitions(papers.sparkSession), ["term", "band", "cell"]
+    repo_side = _repo_index(repos, bands, bar, k).repartition(n_tasks, *key)
     return (
         _paper_index(papers, bands, bar)
+        .repartition(n_tasks, *key)
         .alias("paper")
-        .join(repo_side, ["term", "band"])
+        .join(repo_side.alias("repo").hint("merge"), key)
         .where(F.least("paper.left", "repo.left") >= needed)
         .where(F.col("repo.left") - absent_mass >= needed)
         .select(F.col("paper.number").alias("paper"), F.col("repo.number").alias("repo"))

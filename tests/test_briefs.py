@@ -104,12 +104,13 @@ def all_similarities(tables_dir):
     return {p: {r: mass(words[p] & words[r]) / norms[p] / norms[r] for r in repos} for p in papers}
 
 
-@pytest.mark.parametrize("large_corpus", [similarity.LARGE_CORPUS, 0])
-def test_related_repos_are_the_best_three_of_all_pairs(spark, tables_dir, large_corpus):
+@pytest.mark.parametrize("per_cell", [4_000_000, 10])
+def test_related_repos_are_the_best_three_of_all_pairs(spark, tables_dir, monkeypatch, per_cell):
+    monkeypatch.setattr(similarity, "_PAIRS_PER_CELL", per_cell)
     exact = all_similarities(tables_dir)
     documents = load(spark, tables_dir, "research_docs")
     found = defaultdict(dict)
-    matches = similarity.closest_repos(documents, large_corpus=large_corpus)
+    matches = similarity.closest_repos(documents)
     for paper_id, repo_id, value in matches.collect():
         assert repo_id not in found[paper_id] and value == pytest.approx(exact[paper_id][repo_id])
         found[paper_id][repo_id] = value
