@@ -39,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `n_tokens`, the `packed_ids`, and digests of them and of the text they decode to."""
+    """`doc_id`, `n_tokens`, the `packed_ids`, and digests of them and of their decoded text."""
     return bpe.round_trip(docs, default_vocabulary()).select(
         "doc_id",
         "n_tokens",
