@@ -79,7 +79,7 @@ def _prose(page: Page, furniture: set[Element]) -> list[int]:
 
 
 def _innermost_holder(page: Page, in_slots: list[int], template: Mapping[int, float]) -> Element:
-    """Descend while one unrepeated child holds most of the prose, and no title would be left behind.
+    """Descend while one unrepeated child holds most of the prose, and no title is left behind.
 
     An element of the template weighs what its slots hold on the host's average page.
     """

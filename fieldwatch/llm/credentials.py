@@ -50,7 +50,9 @@ _NAME_BEFORE = re.compile(
 _NAME_REACH = 40
 _SIGN = re.compile(r"[:=]")
 _VALUE = re.compile(r""" *["']?([^\s"',;&<>]+)""")
-_URL = re.compile(r"://(?:(?P<identifier>[^\s:/@]+):(?P<secret>[^\s/@]+)@)?(?P<endpoint>[\w.:-]*\w)")
+_URL = re.compile(
+    r"://(?:(?P<identifier>[^\s:/@]+):(?P<secret>[^\s/@]+)@)?(?P<endpoint>[\w.:-]*\w)"
+)
 _LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 _TEMPORARY_ACCESS = re.compile(r"ASIA[A-Z0-9]{16,}")
 _MIN_ENTROPY_BITS = 3.8
@@ -119,7 +121,8 @@ def _strong_parts(text: str, tokens: list[re.Match]) -> Iterator[Span]:
                 yield Span("assign", *match.span())
     for token in tokens:
         for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
-            yield from (Span(kind, *match.span()) for match in pattern.finditer(text, *token.span()))
+            for match in pattern.finditer(text, *token.span()):
+                yield Span(kind, *match.span())
 
 
 def _weak_parts(text: str, tokens: list[re.Match]) -> Iterator[Span]:

@@ -2,7 +2,7 @@
 
 Tasks sort their digests into runs with one entry per distinct text. The runs then pass through the
 levels of a binomial exchange among numbered nodes: at each level, nodes whose numbers differ in one
-digit trade the parts of their runs that have the other's value in that digit of the digest, and each
+digit trade the parts of their runs whose digests have the other's value in that digit, and each
 merges what it gets into one run again. So every range of digests climbs its own tree, the roots of
 these trees are different nodes, and no level is narrower than the first. A text takes one entry per
 run, however many copies it has.
@@ -76,7 +76,7 @@ def exact_copy_groups(
     is_alone = F.col("group_size").isNull()
     if compare_texts:
         _compare_texts(docs, judged.where(~is_alone))
-    is_best = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row_hash") == F.col("keep_hash"))
+    is_best = F.expr("doc_id <=> keep_id AND row_hash = keep_hash")
     return judged.select(
         "doc_id",
         F.when(is_alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),

@@ -213,7 +213,8 @@ def _follow_the_leader(
             errors[np.arange(len(batch)), labels[batch]] -= 1
             gradient = matrix.T @ errors
             squares[columns] = after = before + gradient**2
-            pull[columns] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
+            slowing = (np.sqrt(after) - np.sqrt(before)) / training.alpha
+            pull[columns] += gradient - slowing * weights
     return leader(pull, squares)
 
 

@@ -32,7 +32,7 @@ def to_postfix(line: str) -> list[str]:
         if wants_operand and token == "(" and waiting[-1:] != ["with"]:
             waiting.append(token)
             n_open += 1
-        elif wants_operand and token[0].isascii() and token[0].isalnum() and token not in _PRECEDENCE:
+        elif wants_operand and token[0].encode().isalnum() and token not in _PRECEDENCE:
             output.append(token)
             wants_operand = False
         elif not wants_operand and token in _PRECEDENCE:

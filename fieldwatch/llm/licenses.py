@@ -152,7 +152,7 @@ def _places(words: list[bytes], automaton: ahocorasick.Automaton) -> Iterator[_N
 
 
 def _most_specific(notices: list[_Notice]) -> set[str]:
-    """The labels of sorted notices. Of overlapping phrases, the one that reaches furthest counts."""
+    """The labels of sorted notices. Of overlapping phrases, the one that ends last counts."""
     chosen: list[_Notice] = []
     for notice in notices:
         if not chosen or notice.word >= chosen[-1].end_word:

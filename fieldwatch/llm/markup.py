@@ -24,7 +24,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 
 # For the tags that end a sibling whose end tag was left out: those siblings.
 _ENDS_SIBLING = {"li": {"li"}, "tr": {"tr", "td", "th"}}
-_ENDS_SIBLING |= dict.fromkeys(["dt", "dd"], {"dt", "dd"}) | dict.fromkeys(["td", "th"], {"td", "th"})
+_ENDS_SIBLING |= {tag: pair for pair in ({"dt", "dd"}, {"td", "th"}) for tag in pair}
 
 # Words in a class, id or role by which a page says that an element is not its content.
 _FURNITURE_WORDS = frozenset(
@@ -131,7 +131,8 @@ class Page:
             self._close()
         parent, (names, is_furniture) = self._current, _role(attributes)
         key = _key(f"<{tag} {names}", parent)
-        element = Element(tag, key, parent, is_furniture or tag in _FURNITURE_TAGS, len(self.tokens))
+        is_furniture |= tag in _FURNITURE_TAGS
+        element = Element(tag, key, parent, is_furniture, len(self.tokens))
         parent.children.append(element)
         self.elements.append(element)
         self.tokens.append(Token(key, element))

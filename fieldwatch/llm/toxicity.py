@@ -50,7 +50,7 @@ _TOLERANCE = 1e-3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the features that have a weight, those weights, and the base log-odds."""
+    """The sorted keys of the features that have a weight, those weights, and the base log-odds."""
 
     features: np.ndarray
     weights: np.ndarray

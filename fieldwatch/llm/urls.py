@@ -19,7 +19,7 @@ DAMPING = 0.85
 TOLERANCE = 1e-3
 MIN_DISTRUST = 0.05
 
-# Words in a host's name that make it a blocked seed: gambling, adult content, pills, spam, tracking.
+# Words in a host's name that make it a blocked seed: gambling, adult content, pills, spam, adverts.
 BLOCKED_WORDS = (
     *("casino", "poker", "bets", "betting", "adult", "porn", "xxx"),
     *("pills", "viagra", "spam", "malware", "phishing", "ads", "adserver"),
@@ -77,7 +77,7 @@ def judge_pages(
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """The distinct (`source`, `target`) of the links between hosts, except those marked nofollow."""
+    """The distinct (`source`, `target`) of links between hosts, except those marked nofollow."""
     anchors = F.regexp_extract_all("html", F.lit(_ANCHOR), 2)
     outward = F.filter(anchors, lambda anchor: anchor.contains("//") & ~anchor.rlike(_NOT_ENDORSED))
     targets = F.transform(outward, lambda anchor: _lower(F.regexp_extract(anchor, _TARGET, 1)))

@@ -77,7 +77,8 @@ def test_arbitrary_ids_are_decoded_as_by_the_library(spark, library, vocabulary)
     draw = random.Random(1)
     lists = [draw.choices([*range(90, 260), 50256, 60000], k=n % 9) for n in range(2000)]
     table = pa.table({"doc_id": range(2002), "ids": [*lists, None, [None, -1, 64]]})
-    decoded = [row["text"] for row in in_order(bpe.decode(spark.createDataFrame(table), vocabulary))]
+    texts = bpe.decode(spark.createDataFrame(table), vocabulary)
+    decoded = [row["text"] for row in in_order(texts)]
     assert decoded == [*library.decode_batch(lists, skip_special_tokens=False), "", "a"]
 
 

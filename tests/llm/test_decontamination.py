@@ -50,12 +50,14 @@ def test_hits_are_the_same_in_one_pass_or_several(spark, benchmark, max_set_byte
 def test_a_hash_collision_is_no_hit(spark, benchmark, monkeypatch):
     monkeypatch.setattr("fieldwatch.llm.words.xxh3_64_intdigest", len)
     docs = documents(spark, ["sameness word", "nameless item"])
-    assert [row["n_hit"] for row in in_order(decontamination.find_overlap(docs, benchmark))] == [0, 2]
+    found = in_order(decontamination.find_overlap(docs, benchmark))
+    assert [row["n_hit"] for row in found] == [0, 2]
 
 
 def test_documents_or_just_their_spans_are_removed(spark, benchmark):
     docs = documents(spark, ["😀 Un café-crème, et un Café crème", *ODD_TEXTS])
-    assert column(decontamination.decontaminate(docs, benchmark).sort("doc_id"), "text") == ODD_TEXTS
+    kept = decontamination.decontaminate(docs, benchmark)
+    assert column(kept.sort("doc_id"), "text") == ODD_TEXTS
     cut = decontamination.decontaminate(docs, benchmark, remove="spans")
     assert column(cut.sort("doc_id"), "text") == ["😀 Un , et un ", *ODD_TEXTS]
 

@@ -80,7 +80,8 @@ def test_corpora_with_no_language_or_one(spark, rows, expected):
 
 @pytest.mark.parametrize("bound", [SampleBound(max_rows=40), SampleBound(max_bytes=400)])
 def test_a_sample_keeps_its_bound_and_takes_rare_labels_whole(spark, bound):
-    rows = [(f"{n:010}", "common") for n in range(2000)] + [(f"rare {n % 3}", "rare") for n in range(900)]
+    rows = [(f"{n:010}", "common") for n in range(2000)]
+    rows += [(f"rare {n % 3}", "rare") for n in range(900)]
     docs = corpus(spark, rows)
     stubs = text_stubs(docs, F.col("lang").alias("label"))
     sample = labelled_sample(docs, stubs, F.col("text"), bound)

@@ -10,7 +10,11 @@ from fieldwatch.llm.license_expressions import evaluate, to_postfix
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 from tests.support import assert_same_rows, stored_rows
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def plain_report(doc_id, text):
@@ -94,7 +98,7 @@ def test_tags_and_notices_are_weighed_together(spark):
         ),
         f"{tag}CC-BY-NC-4.0 OR MIT": (["cc-by-nc", "mit"], ["mit"], 0.2),
         f"{tag}GPL-2.0-only WITH Classpath-exception-2.0": (["gpl-2"], ["gpl-2"], 0.45),
-        f"{tag}LicenseRef-Own {tag}Zlib": (["licenseref-own", "zlib"], ["licenseref-own", "zlib"], 0.8),
+        f"{tag}Own-1.0 {tag}Zlib": (["own-1", "zlib"], ["own-1", "zlib"], 0.8),
         f"The SPDX license identifier is missing. {tag}": ([], [], 0),
         "Licensed under CC BY-NC 4.0.": (["cc-by-nc"], ["cc-by-nc"], 0.9),
         "the GNU General Public License, version 3": (["gpl-3"], ["gpl-3"], 0.6),
@@ -102,4 +106,5 @@ def test_tags_and_notices_are_weighed_together(spark):
         "All rights reserved. MIT licensed.": (["all-rights-reserved", "mit"], ["mit"], 0.2),
     }
     found = in_order(licenses.find_licenses(documents(spark, list(cases))))
-    assert [(r["labels"], r["binding"], round(r["score"], 6)) for r in found] == list(cases.values())
+    outcomes = [(row["labels"], row["binding"], round(row["score"], 6)) for row in found]
+    assert outcomes == list(cases.values())

@@ -24,7 +24,8 @@ from tests.support import column, rows_of
 # Names that the operators use for their own columns.
 CLASHING = """
     findings overlap OVERLAP_ id_key HASH_KEY row_hash fingerprint identity n_chars kept keep_id
-    group_size component first label features text_hash score spans ids host path rule template _salt
+    group_size component first label features text_hash score spans ids host path rule template
+    _salt
 """.split()
 
 
@@ -88,5 +89,5 @@ def test_a_filter_passes_some_rows_on_unchanged(odd_rows, name):
 
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
     # Deliberately corrupted for the test.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
+    docs = documents(spark, [""]).withColumn("text", F.lit(b"a\xffb").cast("string"))
     assert column(bpe.round_trip(docs, queries.default_vocabulary()), "decoded") == ["a�b"]

@@ -35,7 +35,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir, tmp_path)
         [passage],
     ]
     ids = [{10**6 * stage + n for n in range(len(texts))} for stage, texts in enumerate(planted, 1)]
-    rows = [{"doc_id": i, "text": t} for some, texts in zip(ids, planted) for i, t in zip(some, texts)]
+    rows = [{"doc_id": i, "text": t} for stage in zip(ids, planted) for i, t in zip(*stage)]
     folder = folder_with(tmp_path, sample_dir, clean + rows)
 
     docs = load(spark, folder, "documents")

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, column, rows_of, stored_rows
 def plain_simhash(text, width=3):
     lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [words[i : i + width] for i in range(len(words) - width + 1)] or [words] * bool(words)
+    shingles = [words[i : i + width] for i in range(max(len(words) - width + 1, bool(words)))]
     hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
@@ -57,7 +57,7 @@ def test_groups_equal_those_of_all_pairs(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("width", [1, 3])
 def test_fingerprints_of_odd_and_long_texts(spark, width):
     texts = [*ODD_TEXTS, "a b c d", "a a a a b", prose(1, 60_002), prose(2, 60_003)]
-    found = in_order(documents(spark, texts).select("doc_id", simhash.fingerprint(width).alias("f")))
+    found = in_order(documents(spark, texts).withColumn("f", simhash.fingerprint(width)))
     assert [row["f"] % 2**64 for row in found] == [plain_simhash(text, width) for text in texts]
 
 
@@ -66,7 +66,9 @@ def test_the_hash_of_a_shingle_is_sparks_own(spark):
     assert column(documents(spark, ["trois petits é"]).select(same.alias("same")), "same") == [True]
 
 
-@pytest.mark.parametrize("max_distance, tile_size", [(1, 2048), (3, 2048), (3, 16), (5, 64), (7, 64)])
+@pytest.mark.parametrize(
+    "max_distance, tile_size", [(1, 2048), (3, 2048), (3, 16), (5, 64), (7, 64)]
+)
 def test_links_connect_what_all_pairs_would(spark, as_on_a_cluster, max_distance, tile_size):
     draw = random.Random(max_distance)
 
@@ -97,7 +99,8 @@ def test_null_ids_and_repeats_leave_one_row_per_group(spark, as_on_a_cluster):
     docs = documents(spark, texts, [7, 7, 9, None, None, None, -3, 4])
     groups = rows_of(simhash.near_copy_groups(docs).select("component_id", "group_size").distinct())
     assert {tuple(row.values()) for row in groups} == {(7, 4), (None, 2), (-3, 2)}
-    assert_same_rows(simhash.drop_near_copies(docs), documents(spark, [long, other, None], [7, None, -3]))
+    expected = documents(spark, [long, other, None], [7, None, -3])
+    assert_same_rows(simhash.drop_near_copies(docs), expected)
 
 
 def test_a_distance_that_guarantees_no_shared_byte_is_refused(spark):

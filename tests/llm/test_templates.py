@@ -91,12 +91,13 @@ def test_classes_that_are_out_of_order_or_cross_are_left_out(spark):
         ('<p>See <a href="/x">this</a>.<p><a href="/y">y</a>', "See this.\ny"),
         ("<ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul><p>Short", "Short"),
         ("<form><div class=with-sidebar><h1>Title</h1><p>Body</p></div></form>", "Title\nBody"),
-        ("<h1>T</h1><div><p>A long first paragraph<p>Second</div>", "T\nA long first paragraph\nSecond"),
+        ("<h1>T</h1><div><p>A long paragraph<p>Second</div>", "T\nA long paragraph\nSecond"),
         ("<nav>Menu</nav><article></article><div>Other</div>", ""),
         (
             """<header><h1>Site</h1></header><div id="cookieNotice">We use cookies</div><main>
             <article><header><h1>Title</h1><p>By someone</p></header><section><p>A much longer one
-            </section><aside>Also</aside><section><h2>Two</h2></section><form>Mail</form><footer>Tags
+            </section><aside>Also</aside><section><h2>Two</h2></section><form>Mail</form>
+            <footer>Tags
             </footer></article><div id=comments><article>First!</article></div></main>""",
             "Title\nA much longer one\nTwo",
         ),
@@ -106,7 +107,7 @@ def test_a_single_page_is_read_by_its_own_markup(markup, text):
     assert alone(markup) == text
 
 
-PIECES = ["<", ">", "</", "p", "div", "h1", "li", "<!--", "-->", "script", " a='", '"', "&", "x ", "nav"]
+PIECES = [*'<>"&p', "</", "div", "h1", "li", "<!--", "-->", "script", " a='", "x ", "nav"]
 
 
 @settings(max_examples=300, deadline=None)

@@ -51,7 +51,8 @@ def test_swapping_identity_terms_ends_false_alarms_on_neutral_mentions(spark):
     for n in range(400, 600):
         # Some attacks hold no word that could be learned, so only the group gives them away.
         attack = draw.choice([*INSULTS, prose(-n, 1)])
-        examples.append((f"my {draw.choice(['gay', 'muslim'])} neighbour {prose(n, 2)} {attack}", 1))
+        group = draw.choice(["gay", "muslim"])
+        examples.append((f"my {group} neighbour {prose(n, 2)} {attack}", 1))
     plain, fair = (fitted(spark, examples, fairness=f) for f in (0, toxicity.FAIRNESS))
     for group in ("gay", "muslim"):
         neutral = f"my {group} neighbour bakes bread"
@@ -63,9 +64,10 @@ def test_swapping_identity_terms_ends_false_alarms_on_neutral_mentions(spark):
 
 
 def test_an_insult_counts_wherever_it_stands_in_a_long_text(spark):
-    model = fitted(spark, [(f"{prose(n, 20)} {'idiot' * (n < 30)}", int(n < 30)) for n in range(150)])
+    examples = [(f"{prose(n, 20)} {'idiot' * (n < 30)}", int(n < 30)) for n in range(150)]
     long = prose(0, 200_000, "xyzw")
-    scores = in_order(toxicity.score(documents(spark, [f"{long} “IDIOT”", long, *ODD_TEXTS]), model))
+    docs = documents(spark, [f"{long} “IDIOT”", long, *ODD_TEXTS])
+    scores = in_order(toxicity.score(docs, fitted(spark, examples)))
     assert scores[0]["score"] > 0.9
     assert all(0 < row["score"] < 0.1 for row in scores[1:])
 

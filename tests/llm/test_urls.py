@@ -31,7 +31,8 @@ ODD_URLS = [
 def plain_ruling(url):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
-    fits = [r for r in queries.URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fits = [rule for rule in of_host if path.startswith(rule.path)]
     rule = max(fits, key=lambda r: len(r.host + r.path), default=None)
     return host, path, rule and rule.host + rule.path, rule and rule.verdict
 
@@ -42,7 +43,8 @@ def linking(host, *targets):
 
 def test_the_longest_fitting_rule_decides(spark, sample_dir):
     addresses = [row["url"] for row in stored_rows(sample_dir, "pages")] + ODD_URLS
-    found = in_order(urls.judge_pages(pages(spark, [(u, None) for u in addresses]), queries.URL_RULES))
+    table = pages(spark, [(url, None) for url in addresses])
+    found = in_order(urls.judge_pages(table, queries.URL_RULES))
     rulings = [(r["host"], r["path"], r["rule"], r["rule"] and r["verdict"]) for r in found]
     assert rulings == [plain_ruling(url) for url in addresses]
     assert {row["verdict"] for row in found if row["rule"] is None} == {"allow", "block"}
@@ -63,7 +65,8 @@ def test_only_endorsing_links_to_other_hosts_are_edges(spark):
         <!-- <a href="https://comment.org"> --> <script>"<a href='https://script.org'>"</script>
         <link href="https://style.org"> <a data-href="https://data.org">6</a> <a href="//bare.org">
     """
-    edges = urls.host_edges(pages(spark, [("http://a.org/", html * 2000), (None, html), ("http://b", None)]))
+    rows = [("http://a.org/", html * 2000), (None, html), ("http://b", None)]
+    edges = urls.host_edges(pages(spark, rows))
     assert_same_rows(edges, [{"source": "a.org", "target": t} for t in ("bare.org", "quoted.org")])
 
 
@@ -84,7 +87,7 @@ def test_distrust_runs_against_the_links_and_trust_outweighs_it(spark):
 def test_scores_solve_the_pagerank_equations(spark, as_on_a_cluster):
     draw, n = random.Random(1), 60
     edges = {tuple(draw.sample(range(n), 2)) for _ in range(120)} | {(i, 0) for i in range(1, n)}
-    table = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in edges], "source string, target string")
+    table = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in edges], ["source", "target"])
     listed = [("h1", True), ("h2", True), ("h0", False), ("h0", True), (None, True), ("h3", None)]
     seeds = spark.createDataFrame(listed, "host string, trusted boolean")
     found = {r["host"]: r for r in rows_of(urls.host_reputation(table, seeds, 0.5, 1e-3))}
