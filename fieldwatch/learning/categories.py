@@ -35,7 +35,8 @@ def predict(raw_papers: DataFrame) -> DataFrame:
     commonest = examples.groupBy("category").count().orderBy(F.desc("count"), "category").limit(1)
     texts = variants(rows.select("paper", spaced("title", "abstract").alias("text")), ["paper"])
 
-    labelled = once_each(texts.join(examples, "paper"), ["paper", "category"], words("text"), "word")
+    of_examples = texts.join(examples, "paper")
+    labelled = once_each(of_examples, ["paper", "category"], words("text"), "word")
     uses = once_each(texts, ["paper"], words("text"), "word")
     best = (
         look_up(uses, _train(labelled), "word", spread_by="paper", how="inner")

@@ -69,7 +69,7 @@ class Clusters:
         """
         products = self.total @ self.total.T
         n_pairs = self.weight**2 - self.squares
-        within = np.where(n_pairs > 1e-6, products.diagonal() - self.squares, 1) / n_pairs.clip(1e-6)
+        within = np.where(n_pairs > 1, (products.diagonal() - self.squares) / n_pairs.clip(1), 1)
         scale = self.weight * np.sqrt(within.clip(0.01, 1))
         return products / np.outer(scale, scale)
 
@@ -150,7 +150,8 @@ def cluster(
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
     copies = sizes.rows.select("group", every_part).repartition(n_tasks).join(clusters, "group")
     placed = by_part(dealt).cogroup(by_part(copies))
-    return clusters, materialize(placed.applyInArrow(assign, "doc_id string, group int, cluster int"))
+    members = placed.applyInArrow(assign, "doc_id string, group int, cluster int")
+    return clusters, materialize(members)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -167,11 +168,12 @@ def _directions(rows: pa.Table, rarity: np.ndarray) -> tuple[Clusters, np.ndarra
     has_direction = vectors.any(axis=1)
     lengths = np.bincount(text, signed != 0, len(rows))[has_direction].astype(np.float32)
     weights = np.sqrt(lengths)
-    return Clusters(_unit(vectors[has_direction]) * weights[:, None], weights, lengths), has_direction
+    weighted = _unit(vectors[has_direction]) * weights[:, None]
+    return Clusters(weighted, weights, lengths), has_direction
 
 
 def _k_means(points: Clusters, k: int) -> Clusters:
-    """Spherical k-means, in which a text does not count towards the centre that it is compared with.
+    """Spherical k-means, in which a text is left out of the centre that it is compared with.
 
     Otherwise its own words would hold it in any small cluster. Half of the texts move per step.
     """

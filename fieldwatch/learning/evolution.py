@@ -47,11 +47,13 @@ def theme_events(
     if n_strands > _THEMES_PER_MONTH:
         raise ValueError(f"a month can have at most {_THEMES_PER_MONTH} strands")
     first_month = month_start(F.min("published_at")).alias("month_start")
-    months = documents.groupBy("doc_id").agg(first_month).where(F.col("month_start") <= month_start(now))
+    has_begun = F.col("month_start") <= month_start(now)
+    months = documents.groupBy("doc_id").agg(first_month).where(has_begun)
     year_and_month = (F.year("month_start") * 100 + F.month("month_start")).alias("group")
     texts = distinct_texts(documents)
-    hashed = scratch_table(word_slots(texts).join(months.select("doc_id", year_and_month), "doc_id"))
-    profiles, placed = cluster(hashed, n_strands, lambda some: some.merged_while_alike(MIN_LIKENESS))
+    groups = months.select("doc_id", year_and_month)
+    hashed = scratch_table(word_slots(texts).join(groups, "doc_id"))
+    profiles, placed = cluster(hashed, n_strands, lambda own: own.merged_while_alike(MIN_LIKENESS))
 
     theme = (F.col("group").cast("long") * _THEMES_PER_MONTH + F.col("cluster")).alias("theme")
     month = F.make_date(F.floor(F.col("group") / 100), F.pmod("group", 100), F.lit(1))
@@ -61,14 +63,15 @@ def theme_events(
         .join(profiles.withColumns({"theme": theme, "month_start": month}), "theme")
     )
     events = _events(themes, materialize(_lineage(themes, memory_months)))
-    return events.where(F.col("month_start") <= month_start(now))
+    return events.where(has_begun)
 
 
 def _lineage(themes: DataFrame, memory_months: int) -> DataFrame:
     """(`theme`, `parent`, `age` in months). A task sees a month's themes and those before them."""
     seen_later = themes.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(memory_months + 1))))
     by_month = seen_later.withColumn("month_start", F.add_months("month_start", "age"))
-    return by_month.groupBy("month_start").applyInArrow(_parents, "theme long, parent long, age int")
+    links = "theme long, parent long, age int"
+    return by_month.groupBy("month_start").applyInArrow(_parents, links)
 
 
 def _parents(rows: pa.Table) -> pa.Table:

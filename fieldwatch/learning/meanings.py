@@ -116,7 +116,8 @@ def _closest_in_each_batch(learned: DataFrame, vocabulary: Vocabulary, k: int) -
     """Compare all terms with the keywords, and keep for each the best `k` of a batch, with ties."""
     in_company = learned.where("n_others > 0")
     wanted = F.col("term").isin(_EVERYTHING, *all_keywords(vocabulary))
-    means = {r.term: np.divide(r.contexts, r.n_others) for r in collect_settings(in_company.where(wanted))}
+    of_keywords = collect_settings(in_company.where(wanted))
+    means = {row.term: np.divide(row.contexts, row.n_others) for row in of_keywords}
     average = means.pop(_EVERYTHING, 0)
     listed = {topic: {keyword.lower() for keyword in own} for topic, own in vocabulary.items()}
 
@@ -126,7 +127,8 @@ def _closest_in_each_batch(learned: DataFrame, vocabulary: Vocabulary, k: int) -
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for terms in batches:
-            vectors = meaning(np.stack(terms.pop("contexts")) / terms.pop("n_others").values[:, None])
+            contexts, n_others = np.stack(terms.pop("contexts")), terms.pop("n_others").to_numpy()
+            vectors = meaning(contexts / n_others[:, None])
             trust = terms["n_texts"] / (terms["n_texts"] + DOUBT)
             for topic, own in listed.items():
                 is_new = ~terms["term"].isin(own)

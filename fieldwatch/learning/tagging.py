@@ -72,7 +72,8 @@ def _features(raw_repos: DataFrame) -> DataFrame:
     """One row per `id` and `feature`: each language and each word that the repository ever had."""
     text = spaced(F.replace("repo_name", F.lit("_"), F.lit(" ")), "description")
     language = F.concat(F.lit("language:"), or_empty("language"))
-    states = variants(with_id(raw_repos).select("id", "repo_name", "description", "language"), ["id"])
+    described = with_id(raw_repos).select("id", "repo_name", "description", "language")
+    states = variants(described, ["id"])
     return once_each(states, ["id"], F.array_append(words(text), language), "feature")
 
 

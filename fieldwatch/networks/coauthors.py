@@ -80,7 +80,8 @@ def influence(raw_papers: DataFrame) -> DataFrame:
     degrees = received(numbered.select("node", F.lit(1.0).alias("value"))).groupBy("node")
     degrees = degrees.agg(F.sum("amount").cast("long").alias("degree"))
     authors = scratch_table(
-        numbered.join(degrees, "node", "left").fillna({"degree": 0}), n_alone=F.count_if(degree == 0)
+        numbered.join(degrees, "node", "left").fillna({"degree": 0}),
+        n_alone=F.count_if(degree == 0),
     )
     shares = settle(authors.rows.where(degree > 0), received, DAMPING)
 

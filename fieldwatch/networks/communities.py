@@ -105,7 +105,8 @@ class _Grouping:
             .agg(F.sum("count").alias("in_long_lists"))
         )
         alike = ["start", "cohort", "in_long_lists"]
-        lightest = top_k_per_group(pooled.join(volumes, "target"), alike, ["volume", F.desc("target")], 2)
+        order = ["volume", F.desc("target")]
+        lightest = top_k_per_group(pooled.join(volumes, "target"), alike, order, 2)
         proposed = in_cohorts.join(lightest, ["start", "cohort"])
         weight = F.col("in_short_lists") + F.coalesce("in_long_lists", F.lit(0))
         return (

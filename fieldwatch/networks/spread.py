@@ -25,8 +25,8 @@ def adoption_chains(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     papers = dated(documents).where(F.col("source") == PAPERS)
     names = F.sort_array(author_names("authors")).alias("names")
     adoptions = materialize(
-        papers.select(names, "published_at", F.explode(matched_keywords(vocabulary)).alias("keyword"))
-        .select("keyword", F.explode("names").alias("author"), "published_at")
+        papers.withColumn("keyword", F.explode(matched_keywords(vocabulary)))
+        .select("keyword", F.explode(author_names("authors")).alias("author"), "published_at")
         .groupBy("keyword", "author")
         .agg(F.min("published_at").alias("adopted_at"))
     )
@@ -34,7 +34,11 @@ def adoption_chains(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     chains = _followed_to_origins(adoptions.join(contacts, ["keyword", "author"], "left"))
     reach = chains.groupBy("ancestor").agg(F.count("*").alias("n_reached"))
     return look_up(chains, reach, "ancestor", spread_by="author").select(
-        *adoptions.columns, "via_author", F.col("ancestor.author").alias("origin"), "hops", "n_reached"
+        *adoptions.columns,
+        "via_author",
+        F.col("ancestor.author").alias("origin"),
+        "hops",
+        "n_reached",
     )
 
 
@@ -50,14 +54,16 @@ def _earliest_contacts(papers: DataFrame, adoptions: DataFrame) -> DataFrame:
         how="inner",
     )
     bylines = bylines.select("paper", "published_at", "author", F.inline("adoptions"))
-    bylines = materialize(bylines.withColumn("occasion", F.struct("paper", "keyword")).drop("paper"))
+    bylines = bylines.withColumn("occasion", F.struct("paper", "keyword")).drop("paper")
+    bylines = materialize(bylines)
+    still_to_adopt = bylines.where("adopted_at >= published_at")
     earliest = (
         bylines.where("adopted_at <= published_at")
         .groupBy("occasion")
         .agg(F.min(F.struct("adopted_at", "author")).alias("contact"))
     )
     return (
-        look_up(bylines.where("adopted_at >= published_at"), earliest, "occasion", spread_by="author")
+        look_up(still_to_adopt, earliest, "occasion", spread_by="author")
         .where("contact.adopted_at < adopted_at")
         .groupBy("keyword", "author")
         .agg(F.min("contact")["author"].alias("via_author"))
@@ -65,7 +71,7 @@ def _earliest_contacts(papers: DataFrame, adoptions: DataFrame) -> DataFrame:
 
 
 def _followed_to_origins(adopters: DataFrame) -> DataFrame:
-    """Add the furthest `ancestor` and its `hops` by pointer doubling, in a logarithm of the steps."""
+    """Add the furthest `ancestor` and its `hops`. Each pass doubles the reach of every pointer."""
     has_contact = F.col("via_author").isNotNull()
     start = {
         "ancestor": F.struct("keyword", F.coalesce("via_author", "author").alias("author")),

@@ -3,7 +3,7 @@
 Authors share papers and tags share documents. Small groups are spelled out as pairs, which is at
 most `SMALL_GROUP` rows per member. Members that belong to just the same large groups are
 interchangeable, and form a cohort. Cohorts are numbered in blocks, and a large group is one bitmap
-for each block that it touches. So a cohort meets blocks, not other cohorts: the union of its groups'
+for each block that it touches. So a cohort meets blocks, not cohorts: the union of its groups'
 bitmaps tells whom it meets, and their sum how often.
 """
 
@@ -119,13 +119,15 @@ class Companions:
     def _with_small_groups(self, partners_of_cohorts: DataFrame) -> DataFrame:
         of_members = partners_of_cohorts.join(self.cohorts, "cohort")
         in_small = self.pairs.select("member", "other", F.col("n_small") + F.col("n_large"))
-        return of_members.select("member", "other", "n_shared").union(in_small).where("member != other")
+        both = of_members.select("member", "other", "n_shared").union(in_small)
+        return both.where("member != other")
 
     def _meetings(self) -> DataFrame:
         """`(cohort, block, bits)` for every bitmap of each of a cohort's groups."""
         place = _place(F.col("cohort"))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
-        words = [F.when(F.shiftright(place, 6) == at, bit).otherwise(0) for at in range(BLOCK // 64)]
+        word = F.shiftright(place, 6)
+        words = [F.when(word == at, bit).otherwise(0) for at in range(BLOCK // 64)]
         bitmaps = self.attendance.groupBy("group", _block(F.col("cohort")).alias("block"))
         bitmaps = bitmaps.agg(F.array(*map(F.bit_or, words)).alias("bits"))
         return self.attendance.join(self._kept(bitmaps), "group").drop("group")
@@ -134,7 +136,8 @@ class Companions:
     def _tallies(self) -> DataFrame:
         """`(cohort, block, counts)`: the large groups shared with each cohort of the block."""
         by_block = self._meetings().groupBy("cohort", "block")
-        return self._kept(by_block.applyInArrow(_tally, "cohort long, block long, counts array<int>"))
+        tallies = by_block.applyInArrow(_tally, "cohort long, block long, counts array<int>")
+        return self._kept(tallies)
 
     @cached_property
     def _tiles(self) -> DataFrame:
@@ -142,7 +145,8 @@ class Companions:
         union = F.array(*[F.bit_or(F.get("bits", at)) for at in range(BLOCK // 64)]).alias("bits")
         stripes = self._meetings().groupBy("cohort", "block").agg(union)
         by_blocks = stripes.groupBy(_block(F.col("cohort")).alias("own_block"), "block")
-        return self._kept(by_blocks.agg(F.collect_list(F.struct("cohort", "bits")).alias("stripes")))
+        stripe = F.struct("cohort", "bits")
+        return self._kept(by_blocks.agg(F.collect_list(stripe).alias("stripes")))
 
     def _kept(self, about_large: DataFrame) -> DataFrame:
         return _written_if(self.has_large, about_large)
@@ -157,7 +161,8 @@ def companions(memberships: DataFrame, small_group: int = SMALL_GROUP) -> Compan
 
     # A 128-bit fingerprint of a member's set of groups, which needs neither order nor gathering.
     halves = [F.bit_xor(F.xxhash64(F.lit(n), "group")).alias(f"half{n}") for n in range(2)]
-    profiles = large.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"), *halves)
+    largest = F.max(F.struct("size", "group")).alias("largest")
+    profiles = large.groupBy("member").agg(largest, *halves)
     # In the order of their largest groups, the cohorts of a group fill few blocks.
     profile = profiles.columns[1:]
     numbers = profiles.select(*profile).distinct().orderBy(*profile)
@@ -206,6 +211,7 @@ def _tally(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterat
 def _multiply(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tiles:
         for stripes, entries in zip(batch["stripes"], batch["entries"]):
-            (cohorts, bitmaps), (places, values) = stripes.values.flatten(), entries.values.flatten()
+            cohorts, bitmaps = stripes.values.flatten()
+            places, values = entries.values.flatten()
             totals = _unpacked(bitmaps)[:, places.to_numpy()] @ values.to_numpy()
             yield pa.record_batch({"cohort": cohorts, "total": totals})

@@ -6,6 +6,8 @@ in each pass a share of all thinly connected nodes is bypassed by longer edges,
 third of its length. Edges always stand for true paths, so the result is exact.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,14 +70,16 @@ def _contract(memberships: DataFrame, reached_groups: DataFrame) -> DataFrame:
         .union(ties.select("other", "node", F.lit(1), F.lit(None)))
     )
     edges = scratch_table(edges.toDF("source", "target", "length", "seed"))
-    n_passes = 0
-    while (senders := scratch_table(_senders(edges.rows), least=F.min("distance"))).metrics["least"]:
-        n_passes += 1
-        shortened = scratch_table(_bypass(edges.rows, senders.rows, senders.metrics["least"], n_passes))
+    for number in count():
+        senders = scratch_table(_senders(edges.rows), least=F.min("distance"))
+        if (least := senders.metrics["least"]) is None:
+            break
+        shortened = scratch_table(_bypass(edges.rows, senders.rows, least, number))
         edges.drop()
         senders.drop()
         edges = shortened
-    paths = edges.rows.where(F.col("source") == _ORIGIN).join(members.toDF("member", "target"), "target")
+    reached = edges.rows.where(F.col("source") == _ORIGIN)
+    paths = reached.join(members.toDF("member", "target"), "target")
     return paths.select("member", (F.col("length") / 2).cast("int").alias("hops"), "seed")
 
 

@@ -28,7 +28,8 @@ def settle(
     """
     value, previous, degree = F.max("value"), F.max("previous"), F.max("degree")
     guess = 1 / (F.col("degree") * (1 - damping))
-    state = scratch_table(degrees.select("node", "degree", guess.alias("value"), guess.alias("previous")))
+    start = degrees.select("node", "degree").withColumns({"value": guess, "previous": guess})
+    state = scratch_table(start)
     implied = (1 + damping * F.sum("amount")) / degree
     is_off = F.abs(implied - value) > _TOLERANCE / degree + _HUB_TOLERANCE * value
     boost = 1.0

@@ -61,7 +61,8 @@ def with_topic_flags(
 ) -> DataFrame:
     """Add a boolean `is_<topic>` for every topic. Pass the analysis `text` if it is at hand."""
     text = analysis_text() if text is None else text
-    topics = lists_holding(keywords_in(text, all_keywords(vocabulary), whole_words=True), vocabulary)
+    found = keywords_in(text, all_keywords(vocabulary), whole_words=True)
+    topics = lists_holding(found, vocabulary)
     flags = {_flag(topic): F.array_contains("_topics", topic) for topic in vocabulary}
     return documents.withColumn("_topics", topics).withColumns(flags).drop("_topics")
 

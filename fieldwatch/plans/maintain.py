@@ -59,7 +59,8 @@ def upsert(incoming: DataFrame, table_path: str, set_aside_path: str) -> DataFra
     `set_aside_path` first, so that a stop loses none and a rerun doubles none.
     """
     spark = incoming.sparkSession
-    table = read_table(spark, table_path) if locate(spark, table_path).exists() else incoming.limit(0)
+    exists = locate(spark, table_path).exists()
+    table = read_table(spark, table_path) if exists else incoming.select(*DOCUMENTS.names).limit(0)
     stored = table.select(*DOCUMENTS.names)
     if "outcome" not in table.columns or amended_share(spark, table_path) >= MAX_AMENDED_SHARE:
         _set_aside(stored.unionByName(incoming), set_aside_path)

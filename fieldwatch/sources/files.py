@@ -63,22 +63,22 @@ def _empty_files(spark: SparkSession, folder: Folder, form: ResponseFormat) -> D
         for batch in batches:
             for parent in batch["name"].to_pylist():
                 found = [
-                    (f"{parent}/{entry.base_name}", not entry.is_file, (entry.mtime_ns or 0) // 1000)
+                    (f"{parent}/{entry.base_name}", not entry.is_file, entry.mtime_ns or 0)
                     for entry in storage.get_file_info(FileSelector(root + parent))
                     if entry.base_name[0] not in "._"
                     and (not entry.is_file or not entry.size and entry.path.endswith(ending))
                 ]
                 if found:
-                    yield pa.record_batch(list(zip(*found)), ["name", "is_folder", "micros"])
+                    yield pa.record_batch(list(zip(*found)), ["name", "is_folder", "nanos"])
 
     levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
     while not levels or levels[-1].metrics["n_folders"]:
-        listed = folders.mapInArrow(list_folders, "name string, is_folder boolean, micros long")
+        listed = folders.mapInArrow(list_folders, "name string, is_folder boolean, nanos long")
         levels.append(scratch_table(listed, n_folders=F.count_if("is_folder")))
         folders = spread(levels[-1].rows).where("is_folder")
     files = reduce(DataFrame.union, [level.rows for level in levels]).where("NOT is_folder")
     path = F.concat(F.lit(uri), "name").alias("path")
-    return files.select(path, F.timestamp_micros("micros").alias("modificationTime"))
+    return files.select(path, F.expr("timestamp_micros(nanos div 1000) AS modificationTime"))
 
 
 def _arrow_location(folder: Folder) -> str:

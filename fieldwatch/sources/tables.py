@@ -40,13 +40,14 @@ def load_raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet table with its amendments. With a schema, keep its columns, which must exist."""
+    """Read a Parquet table with its amendments. With a schema, keep its columns; all must exist."""
     folder = locate(spark, path)
     table = spark.read.parquet(folder.uri)
     if (folder / _AMENDMENTS).holds(f"*/{_AMENDMENT}=*"):
         [key] = (folder / _AMENDMENTS).child_names()
         amendments = spark.read.parquet((folder / _AMENDMENTS / key).uri)
-        newest = amendments.groupBy(key).agg(F.max_by(F.struct(*table.columns), _AMENDMENT).alias("row"))
+        last_row = F.max_by(F.struct(*table.columns), _AMENDMENT).alias("row")
+        newest = amendments.groupBy(key).agg(last_row)
         table = newest.select("row.*").unionByName(table.join(amendments, key, "left_anti"))
     return table if schema is None else table.select(*schema.names)
 

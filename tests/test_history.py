@@ -58,7 +58,8 @@ def test_topics_converge_in_the_quarter_of_a_documents_first_publication(spark):
     titles = {"1": "cat dog", "2": "cat", "3": "cat", "4": "dog", "5": "fish", "6": "fish"}
     rows = [document(f"arxiv:{n}", title=title, published_at=day(0)) for n, title in titles.items()]
     rows.append(document("arxiv:2", title="dog", published_at=day(200)))
-    [pair] = topic_pairs(frame(spark, "research_docs", rows), {"a": ["cat"], "b": ["dog"]}).collect()
+    vocabulary = {"a": ["cat"], "b": ["dog"]}
+    [pair] = topic_pairs(frame(spark, "research_docs", rows), vocabulary).collect()
     assert tuple(pair) == (date(2025, 1, 1), "a", "b", 2, 3, 3, pytest.approx(2 * 6 / (3 * 3)))
 
 

@@ -220,7 +220,7 @@ def test_a_small_upsert_touches_no_other_file_and_large_ones_are_folded_in(spark
 
     def upsert(numbers, title):
         rows = [document(f"arxiv:{n}", title=title, updated_at=day(len(title))) for n in numbers]
-        merged = maintain.upsert(frame(spark, "research_docs", rows), table, str(tmp_path / "aside"))
+        merged = maintain.upsert(frame(spark, "research_docs", rows), table, f"{tmp_path}/aside")
         return Counter(column(merged, "outcome"))
 
     assert upsert(range(5000), "a") == {"inserted": 5000}
@@ -249,7 +249,7 @@ def test_the_front_page_is_that_of_the_jobs_run_one_by_one(spark, tables_dir, tm
     assert_same_rows(report.publish_report(spark, tables_dir, str(tmp_path / "out")), expected)
 
 
-def test_a_failed_report_leaves_the_last_one_whole_and_a_rerun_repeats_it(spark, awkward_dir, tmp_path):
+def test_a_failed_report_leaves_the_last_one_and_a_rerun_repeats_it(spark, awkward_dir, tmp_path):
     first = rows_of(report.publish_report(spark, awkward_dir, str(tmp_path)))
     files = sorted((tmp_path / "report").rglob("*"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):

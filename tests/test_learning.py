@@ -137,14 +137,18 @@ def test_a_word_in_any_of_a_papers_texts_can_decide_its_category(spark):
 def suggestions_for_new(spark, rows, *states):
     rows = rows + [repo(f"other{n}", language="C", topics=["common", "a"]) for n in range(12)]
     rows += [repo("new", ingested_at=day(100), **state) for state in states]
-    [found] = column(tagging.suggest(frame(spark, "raw_repos", rows)).where("held_out"), "suggested")
+    suggestions = tagging.suggest(frame(spark, "raw_repos", rows))
+    [found] = column(suggestions.where("held_out"), "suggested")
     return found
 
 
 def test_every_description_and_language_of_a_repository_suggests_tags(spark):
     rows = [repo(f"q{n}", description="qubit", language="Q", topics=["quantum"]) for n in range(4)]
     rows += [repo(f"a{n}", language="Ada", topics=["avionics"]) for n in range(3)]
-    states = {"description": "qubit", "language": "Zig"}, {"description": "a longer one", "language": "Ada"}
+    states = [
+        {"description": "qubit", "language": "Zig"},
+        {"description": "a longer one", "language": "Ada"},
+    ]
     assert suggestions_for_new(spark, rows, *states) == ["quantum", "avionics", "a"]
 
 
@@ -239,7 +243,13 @@ def test_planted_births_splits_merges_pauses_and_fades_are_found_in_the_texts(sp
     events = evolution.theme_events(frame(spark, "research_docs", rows), F.lit(day(70))).collect()
     name = {r.theme: "+".join(sorted({w.rstrip(digits) for w in r.theme_words})) for r in events}
     assert sorted(
-        (r.month_start.month, name[r.theme], r.event, sorted(map(name.get, r.previous_themes)), r.n_docs)
+        (
+            r.month_start.month,
+            name[r.theme],
+            r.event,
+            sorted(map(name.get, r.previous_themes)),
+            r.n_docs,
+        )
         for r in events
         if r.month_start.month > 1 and r.event != "continued"
     ) == [
@@ -409,7 +419,8 @@ def test_star_forecasts_cover_the_active_repositories_and_ignore_later_stars(spa
 
 def test_star_forecasts_learn_from_a_few_examples_long_ago(spark):
     def forecast(stars_long_ago):
-        readings = [("old", 0, 100), ("old", 30, stars_long_ago), ("new", 300, 100), ("new", 340, 0)]
+        readings = [("old", 0, 100), ("old", 30, stars_long_ago)]
+        readings += [("new", 300, 100), ("new", 340, 0)]
         rows = [
             repo(name, ingested_at=day(at), stargazers_count=stars, created_at_ts=day(at - 30))
             for name, at, stars in readings

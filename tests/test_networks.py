@@ -108,7 +108,7 @@ def test_leading_partners_include_the_best_for_any_ranking(spark):
         merits = brute_force.sets_by_key((a, [(n - 3 * ranks[b], b)]) for a, b, n in partners)
         return {member: max(own) for member, own in merits.items()}
 
-    found = network.leading_partners(spark.createDataFrame(ranks.items(), "member int, rank double"))
+    found = network.leading_partners(spark.createDataFrame(ranks.items(), ["member", "rank"]))
     assert best(found.collect()) == best((*pair, n) for pair, n in shared.items())
 
 
@@ -198,7 +198,9 @@ def test_a_hub_gets_its_influence_when_its_links_are_split(spark, tmp_path, as_o
 
 
 @pytest.mark.parametrize("plain_steps", [0, paths.PLAIN_STEPS])
-def test_distances_are_those_of_a_breadth_first_search(spark, network_dir, monkeypatch, plain_steps):
+def test_distances_are_those_of_a_breadth_first_search(
+    spark, network_dir, monkeypatch, plain_steps
+):
     search = partial(paths.nearest_seeds, plain_steps=plain_steps)
     monkeypatch.setattr("fieldwatch.networks.coauthors.nearest_seeds", search)
     neighbours = coauthors(network_dir)
@@ -255,12 +257,16 @@ def test_addresses_that_begin_in_many_ways_all_pass_a_screen_that_stops_most_wor
 def plain_spread(tables_dir):
     keywords = {row["keyword"].lower() for row in stored_rows(tables_dir, "topic_terms")}
     papers = [
-        (row["published_at"], brute_force.names(row), f"{row['title'] or ''} {row['body_text'] or ''} arxiv")
+        (
+            row["published_at"],
+            brute_force.names(row),
+            f"{row['title'] or ''} {row['body_text'] or ''} arxiv",
+        )
         for row in stored_rows(tables_dir, "research_docs")
         if row["source"] == "arxiv" and row["source_id"] and row["published_at"] and row["authors"]
     ]
     for keyword in keywords:
-        mentions = [(at, names) for at, names, text in papers if brute_force.has_word(text, keyword)]
+        mentions = [paper[:2] for paper in papers if brute_force.has_word(paper[2], keyword)]
         times = brute_force.sets_by_key((name, [at]) for at, names in mentions for name in names)
         adopted, chains = {name: min(own) for name, own in times.items()}, {}
         for author in sorted(adopted, key=adopted.get):
@@ -274,7 +280,8 @@ def plain_spread(tables_dir):
             via = min(contacts, default=(None, None))[1]
             chains[author] = (via, chains[via][1], chains[via][2] + 1) if via else (None, author, 0)
         reached = Counter(origin for _, origin, _ in chains.values())
-        yield from ((keyword, a, adopted[a], *chain, reached[chain[1]]) for a, chain in chains.items())
+        for author, chain in chains.items():
+            yield keyword, author, adopted[author], *chain, reached[chain[1]]
 
 
 def test_keywords_spread_as_a_search_of_all_pairs_says(spark, tables_dir):

@@ -107,7 +107,8 @@ def test_mutated_responses_are_judged_as_by_a_strict_parser(spark):
     for _ in range(4000):
         payload = page
         for _ in range(draw.randint(1, 3)):
-            at, piece = draw.randrange(len(payload) + 1), draw.choice([*'{}[]",:\\ 0e\n', "", '],"x":['])
+            at = draw.randrange(len(payload) + 1)
+            piece = draw.choice([*'{}[]",:\\ 0e\n', "", '],"x":['])
             payload = payload[:at] + piece + payload[at + draw.randrange(3) :]
         payloads.append(payload)
 
@@ -120,11 +121,13 @@ def test_mutated_responses_are_judged_as_by_a_strict_parser(spark):
 
     statuses = column(parsed(spark, REPO_PAGES, *payloads), "status")
     assert 100 < statuses.count("failed") < len(payloads) - 100
-    assert [p for p, status in zip(payloads, statuses) if is_malformed(p) != (status == "failed")] == []
+    misjudged = [p for p, s in zip(payloads, statuses) if is_malformed(p) != (s == "failed")]
+    assert misjudged == []
 
 
 def test_no_value_erases_an_item_or_changes_its_type_in_the_field_inventory(spark):
-    items = '{"id":3,"owner":{"a":1,"a":2}}, {"id":1e400,"id":-0,"s\\"":"1","t":false,"n":null}, "{\\"x\\":1}", [{"y":1}]'
+    items = r"""{"id":3,"owner":{"a":1,"a":2}}, {"id":1e400,"id":-0,"s\"":"1","t":false,"n":null},
+        "{\"x\":1}", [{"y":1}]"""
     pages = frame(spark, "repo_pages", responses(f'{{"items":[{items}]}}', '{"items":[{"z":1}]'))
     assert sorted(row[:3] for row in field_inventory(pages).collect()) == [
         ("id", "number", 2),
