@@ -85,10 +85,10 @@ def influence(raw_papers: DataFrame) -> DataFrame:
     )
     shares = settle(authors.rows.where(degree > 0), received, DAMPING)
 
-    total_rank = (authors.n_rows - DAMPING * authors.metrics["n_alone"]) / (1 - DAMPING)
+    total_rank = shares.metrics["total"] + authors.metrics["n_alone"]
     rank = F.coalesce(F.col("value") * degree, F.lit(1.0)) / total_rank
-    ranked = authors.rows.join(shares, "node", "left").select("member", degree, rank)
-    return ranked.toDF("author", "n_coauthors", "influence")
+    ranked = authors.rows.join(shares.rows.select("node", "value"), "node", "left")
+    return ranked.select("member", degree, rank).toDF("author", "n_coauthors", "influence")
 
 
 def _from_coauthors(network: Companions, numbered: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -1,53 +1,61 @@
 """Letting values flow along the links of an undirected network until they settle."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwatch.sources.scratch import scratch_table
+from fieldwatch.sources.scratch import ScratchTable, scratch_table
 
 _MAX_STEPS = 300
 
-# If no equation is off by more than this part of its base, no value is off by more than this part.
-_TOLERANCE = 5e-4
-# A hub's value dwarfs its base, so its equation may also be off by this part of the value.
+# If no equation is off by more than this, no value is off by more than this part of itself.
+_TOLERANCE = 4e-4
+# The terms of a hub's equation are huge, so it may also be off by this part of them.
 _HUB_TOLERANCE = 2e-6
 
 
 def settle(
     degrees: DataFrame, received: Callable[[DataFrame], DataFrame], damping: float
-) -> DataFrame:
-    """Solve `value = (1 + damping * sum of neighbours' values) / degree`, to within 0.1%.
+) -> ScratchTable:
+    """Solve `degree * value = 1 + damping * sum of the neighbours' values`, to within 0.05%.
 
-    `degrees` has `(node, degree)`. From a written table of `(node, value)`, `received` makes rows
-    of `(node, amount)` that add up to the values of each node's neighbours.
+    `degrees` has `(node, degree)`. From `(node, value)`, `received` makes rows of `(node, amount)`
+    that add up to the values of each node's neighbours. The result has `node` and `value`, and its
+    `total` is the sum of the left sides.
 
-    The network must be undirected. That allows Chebyshev acceleration, which needs about a third
-    of the steps of plain repetition.
+    The network must be undirected. That allows conjugate gradients, in the form whose two inner
+    products are measured while the state is written (Chronopoulos and Gear, 1989): a job per step.
     """
-    value, previous, degree = F.max("value"), F.max("previous"), F.max("degree")
-    guess = 1 / (F.col("degree") * (1 - damping))
-    start = degrees.select("node", "degree").withColumns({"value": guess, "previous": guess})
-    state = scratch_table(start)
-    implied = (1 + damping * F.sum("amount")) / degree
-    is_off = F.abs(implied - value) > _TOLERANCE / degree + _HUB_TOLERANCE * value
-    boost = 1.0
-    for step in range(_MAX_STEPS):
-        amounts = received(state.rows.select("node", "value"))
-        following = (
-            state.rows.unionByName(amounts, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                degree.alias("degree"),
-                (previous + boost * (implied - previous)).alias("value"),
-                value.alias("previous"),
-                is_off.alias("is_off"),
-            )
-        )
-        outdated, state = state, scratch_table(following, n_off=F.count_if("is_off"))
-        outdated.drop()
+    value, residual, degree = F.col("value"), F.col("residual"), F.col("degree")
+    correction = residual / degree
+    measures = {
+        "size": F.sum(correction * residual),
+        "curvature": F.sum(correction * F.col("effect")),
+        "n_off": F.count_if(F.abs(residual) > _TOLERANCE + _HUB_TOLERANCE * degree * value),
+        "total": F.coalesce(F.sum(degree * value), F.lit(0.0)),
+    }
+    start = {"value": 0.0, "residual": 1.0, "direction": 0.0, "direction_effect": 0.0}
+    rows = degrees.select("node", "degree", *[F.lit(x).alias(name) for name, x in start.items()])
+    state, last_size, stride = None, math.inf, 1.0
+    for _ in range(_MAX_STEPS):
+        amounts = received(rows.select("node", correction.alias("value")))
+        effect = (F.max(residual) - damping * F.sum("amount")).alias("effect")
+        by_node = rows.unionByName(amounts, allowMissingColumns=True).groupBy("node")
+        carried = [F.max(name).alias(name) for name in ("degree", *start)]
+        outdated, state = state, scratch_table(by_node.agg(*carried, effect), **measures)
+        if outdated:
+            outdated.drop()
         if not state.metrics["n_off"]:
-            return state.rows.select("node", F.col("previous").alias("value"))
-        boost = 1 / (1 - damping**2 / 4 * (boost if step else 2))
+            return state
+
+        size, curvature = state.metrics["size"], state.metrics["curvature"]
+        momentum, last_size = size / last_size, size
+        stride = size / (curvature - momentum * size / stride)
+        direction = correction + momentum * F.col("direction")
+        direction_effect = F.col("effect") + momentum * F.col("direction_effect")
+        moved = value + stride * direction, residual - stride * direction_effect
+        rows = state.rows.select("node", "degree", *moved, direction, direction_effect)
+        rows = rows.toDF("node", "degree", *start)
     raise RuntimeError("the values do not settle; are the links those of an undirected network?")
