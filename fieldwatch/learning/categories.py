@@ -11,8 +11,8 @@ from fieldwatch.functions.text import primary_category, spaced, words
 from fieldwatch.learning.holdout import cutoff
 from fieldwatch.operators.documents import with_id
 from fieldwatch.operators.lookups import look_up
-from fieldwatch.operators.words import once_each, variants
-from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.operators.words import is_revised, once_each
+from fieldwatch.sources.scratch import materialize, scratch_table, spread
 
 # The part of a category's word frequencies that is taken from the whole corpus instead.
 _BACKGROUND = 0.5
@@ -25,29 +25,31 @@ def predict(raw_papers: DataFrame) -> DataFrame:
     the commonest category.
     """
     rows = with_id(raw_papers).withColumn("paper", without_version("id"))
+    text = spaced("title", "abstract").alias("text")
     papers = materialize(
-        rows.groupBy("paper").agg(
+        rows.groupBy("paper")
+        .agg(
             F.min(primary_category("categories")).alias("category"),
             (F.min("ingested_at") > cutoff(raw_papers)).alias("held_out"),
+            is_revised(text),
         )
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    examples = papers.where(~F.col("held_out") & F.col("category").isNotNull())
-    commonest = examples.groupBy("category").count().orderBy(F.desc("count"), "category").limit(1)
-    texts = variants(rows.select("paper", spaced("title", "abstract").alias("text")), ["paper"])
-
-    of_examples = texts.join(examples, "paper")
-    labelled = once_each(of_examples, ["paper", "category"], words("text"), "word")
-    uses = once_each(texts, ["paper"], words("text"), "word")
+    texts = spread(materialize(rows.select("paper", text).distinct().join(papers, "paper")))
+    is_example = ~F.col("held_out") & F.col("category").isNotNull()
+    labelled = once_each(texts.where(is_example), ["number", "category"], words("text"), "word")
+    uses = once_each(texts, ["number"], words("text"), "word")
     best = (
-        look_up(uses, _train(labelled), "word", spread_by="paper", how="inner")
-        .select("paper", F.inline("votes"))
-        .groupBy("paper", "category")
+        look_up(uses, _train(labelled), "word", spread_by="number", how="inner")
+        .select("number", F.inline("votes"))
+        .groupBy("number", "category")
         .agg(F.sum("vote").alias("votes"))
-        .groupBy("paper")
+        .groupBy("number")
         .agg(F.min(F.struct(-F.col("votes"), "category"))["category"].alias("best"))
     )
-    predicted = F.coalesce("best", commonest.select("category").scalar()).alias("predicted")
-    return papers.join(best, "paper", "left").select(*papers.columns, predicted)
+    commonest = papers.where(is_example).agg(F.mode("category", deterministic=True)).scalar()
+    predicted = F.coalesce("best", commonest).alias("predicted")
+    return papers.join(best, "number", "left").select("paper", "category", "held_out", predicted)
 
 
 def _train(labelled: DataFrame) -> DataFrame:

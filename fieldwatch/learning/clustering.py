@@ -25,6 +25,8 @@ PART_TEXTS = 4000
 _DIMENSIONS = 4096
 _PARTS_PER_MERGE = 8
 _STEPS = 30
+# The steps end when no more than this share of the texts would rather be elsewhere.
+_SETTLED = 0.005
 _CLUSTERS = "group int, part long, cluster int, total array<float>, weight double, squares double"
 
 send_with_tasks(__name__)
@@ -195,7 +197,7 @@ def _k_means(points: Clusters, k: int) -> Clusters:
         rest = (squared[labels] - 2 * own + points.squares).clip(0.5)
         pulls = products / np.sqrt(squared.clip(0.5))
         pulls[np.arange(n), labels] = (own - points.squares) / np.sqrt(rest)
-        if (pulls.argmax(axis=1) == labels).all():
+        if (pulls.argmax(axis=1) != labels).mean() <= _SETTLED:
             break
         labels = np.where(draw.random(n) < 0.5, pulls.argmax(axis=1), labels)
     return points.united(labels)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import spaced
-from fieldwatch.functions.values import ColumnOrName, digest
+from fieldwatch.functions.values import ColumnOrName
 from fieldwatch.sources.scratch import materialize, scratch_table, spread
 
 N_SLOTS = 2**20
@@ -22,10 +22,15 @@ def title_and_body() -> Column:
     return spaced("title", "body_text")
 
 
+def is_revised(*columns: ColumnOrName) -> Column:
+    """Aggregate: whether the rows of a group differ in any of the columns."""
+    hashed = F.xxhash64(F.to_json(F.struct(*columns)))
+    return (F.min(hashed) != F.max(hashed)).alias("is_revised")
+
+
 def variants(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows, each marked `is_revised` if its key has more than one."""
-    has_several = (F.count_distinct(digest(*rows.columns)) > 1).alias("is_revised")
-    revised = scratch_table(rows.groupBy(*keys).agg(has_several).where("is_revised"))
+    revised = scratch_table(rows.groupBy(*keys).agg(is_revised(*rows.columns)).where("is_revised"))
     marked = rows.distinct().join(revised.rows, list(keys), "left").fillna({"is_revised": False})
     written = materialize(marked)
     revised.drop()
