@@ -84,8 +84,8 @@ def run_sql(tables_dir: str, name: str) -> pa.Table:
 def run_statement(tables_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{tables_dir}/{table}.parquet'")
+        for table in Path(tables_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(statement))
 
 
