@@ -6,16 +6,20 @@ each pair shares, pairs that reach the minimum are kept, and their bit distance
 
 One index over everything would have only 2,048 lists, so it is built in blocks. A pair that reaches
 the minimum has half of its matches in one half of the fingerprint, and so meets in a block keyed by
-that many bytes of one half. No link is lost. Copies share a fingerprint and enter once, a crowded
-block is cut into tiles of bounded size, and tasks emit a spanning forest in place of their pairs.
+that many bytes of one half. Tasks emit a spanning forest in place of their pairs.
+
+Copies share a fingerprint and enter once. A crowd of near copies does not, and nearly all of its
+pairs would pass the count filter. So the core of a crowded block is linked without pairs, and the
+rest is cut into tiles of bounded size. No link is lost.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -24,13 +28,14 @@ from fieldwatch.llm.survivors import keep_rows, row_hash
 from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.lookups import look_up
 from fieldwatch.session import shuffle_partitions
-from fieldwatch.sources.scratch import materialize
+from fieldwatch.sources.scratch import ScratchTable, frees_scratch, materialize, scratch_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 TILE_SIZE = 2048
 
 _SEED = 42
+_CORE_RADIUS = 9
 _SHINGLES_AT_ONCE = 60_000
 _TALLIES_AT_ONCE = 1_000_000
 
@@ -44,6 +49,7 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     return over_texts(lambda texts: [_simhash(t, shingle_words) for t in as_bytes(texts)], "long")
 
 
+@frees_scratch
 def near_copy_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -120,10 +126,16 @@ def near_links(
             linked = nodes != nodes[root]
             yield pa.record_batch({"a": nodes[linked], "b": nodes[root][linked]})
 
-    tiles = _tiles(fingerprints, keys, tile_size)
-    n_tasks = shuffle_partitions(fingerprints.sparkSession)
+    entries, of_cores = _entries(fingerprints, keys), []
+    crowded = _crowded_blocks(entries, tile_size)
+    if crowded.n_rows:
+        placed, radius = _with_offsets(entries, crowded), F.bit_count("offset")
+        of_cores.append(_core_links(placed.where(radius <= _CORE_RADIUS), max_distance))
+        entries = placed.where(radius.isNull() | (radius > _CORE_RADIUS - max_distance))
+        crowded = _crowded_blocks(entries, tile_size)
+    tiles, n_tasks = _tiles(entries, crowded), shuffle_partitions(fingerprints.sparkSession)
     arranged = tiles.repartition(n_tasks, "block", "tile").sortWithinPartitions("block", "tile")
-    return arranged.mapInArrow(link, "a long, b long")
+    return reduce(DataFrame.union, of_cores, arranged.mapInArrow(link, "a long, b long"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -139,20 +151,65 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
 
 
-def _tiles(fingerprints: DataFrame, keys: list[tuple[int, ...]], tile_size: int) -> DataFrame:
-    """Each fingerprint in every `block` that it belongs to: the key's number, then its bytes.
-
-    A block of over `tile_size` is dealt into slices of that size, and any two share a `tile`.
-    """
+def _entries(fingerprints: DataFrame, keys: list[tuple[int, ...]]) -> DataFrame:
+    """Each fingerprint in every `block` that it belongs to: the key's number, then its bytes."""
     blocks = [
         F.shiftrightunsigned("fingerprint", key[0] // 4 * 32)
         .bitwiseAND(sum(0xFF << at % 4 * 8 for at in key))
         .bitwiseOR(number << 32)
         for number, key in enumerate(keys)
     ]
-    entries = fingerprints.select("fingerprint", F.explode(F.array(blocks)).alias("block"))
+    return fingerprints.select("fingerprint", F.explode(F.array(blocks)).alias("block"))
+
+
+def _crowded_blocks(entries: DataFrame, tile_size: int) -> ScratchTable:
     sizes = entries.groupBy("block").agg(F.ceil(F.count("*") / tile_size).alias("n_slices"))
-    sized = look_up(entries, sizes.where(F.col("n_slices") > 2), "block", spread_by="fingerprint")
+    return scratch_table(sizes.where("n_slices > 2"))
+
+
+def _with_offsets(entries: DataFrame, crowded: ScratchTable) -> DataFrame:
+    """In crowded blocks, add the `offset`: the bits that differ from the commonest bytes there."""
+    masks = [F.shiftleft(F.lit(0xFF).cast("long"), 8 * at) for at in range(8)]
+    commonest = [F.mode(F.col("fingerprint").bitwiseAND(mask), True) for mask in masks]
+    centres = (
+        look_up(entries, crowded, "block", spread_by="fingerprint", how="inner")
+        .groupBy("block")
+        .agg(reduce(Column.bitwiseOR, commonest).alias("centre"))
+    )
+    offset = F.col("fingerprint").bitwiseXOR(F.col("centre")).alias("offset")
+    centred = look_up(entries, centres, "block", spread_by="fingerprint")
+    return centred.select("fingerprint", "block", offset)
+
+
+def _core_links(core: DataFrame, max_distance: int) -> DataFrame:
+    """Link fingerprints with few offset bits, at a cost that is linear in their number.
+
+    Two are near just if clearing `max_distance` bits in all makes their offsets equal. So each is
+    listed under every offset that it can be reduced to, and there it needs no other partner than
+    the one that cleared the fewest bits.
+    """
+    rows = core.repartition(shuffle_partitions(core.sparkSession), "fingerprint")
+    rows = rows.withColumns({"n_bits": F.bit_count("offset"), "cleared": F.lit(64)})
+    # Bits are cleared from the top down, so that each choice comes once. -1 clears no more.
+    choices = "filter(sequence(-1, greatest(cleared - 1, -1)), b -> b < 0 OR getbit(offset, b) = 1)"
+    without_bit = "if(cleared < 0, offset, offset ^ shiftleft(1L, cleared))"
+    for _ in range(max_distance):
+        rows = rows.withColumn("cleared", F.explode(F.expr(choices)))
+        rows = rows.withColumn("offset", F.expr(without_bit))
+    own = F.struct((F.col("n_bits") - F.bit_count("offset")).alias("n_cleared"), "fingerprint")
+    return (
+        rows.select(own, F.min(own).over(Window.partitionBy("block", "offset")))
+        .toDF("own", "hub")
+        .where(F.col("own.n_cleared") + F.col("hub.n_cleared") <= max_distance)
+        .select(F.col("own.fingerprint").alias("a"), F.col("hub.fingerprint").alias("b"))
+        .where("a != b")
+        .distinct()
+    )
+
+
+def _tiles(entries: DataFrame, crowded: ScratchTable) -> DataFrame:
+    """Deal each block into slices, and give any two of them a `tile`; most blocks have just one."""
+    sized = look_up(entries, crowded, "block", spread_by="fingerprint")
     n_slices = F.coalesce("n_slices", F.lit(2))
     met = sized.select(
         "block",

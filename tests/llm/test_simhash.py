@@ -77,7 +77,8 @@ def test_links_connect_what_all_pairs_would(spark, as_on_a_cluster, max_distance
 
     centres = [draw.getrandbits(64) for _ in range(150)]
     values = {flipped(c, range(64), max_distance + 2) for c in centres for _ in range(4)}
-    values |= {flipped(centres[0], range(24, 64), 5) for _ in range(300)}
+    crowd = [flipped(centres[0], range(24, 64), 16) for _ in range(300)]
+    values |= {flipped(member, range(24, 64), 3) for member in crowd * 2}
     prints = {int(np.uint64(value).view(np.int64)): value for value in values}
 
     table = spark.createDataFrame(pa.table({"fingerprint": list(prints)}))
