@@ -130,7 +130,7 @@ def _ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     buckets, counts = _ngram_counts(text)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf[buckets]
+    values = np.sqrt(counts, dtype=np.float32) * idf[buckets]
     return buckets, values / np.sqrt(values @ values)
 
 
