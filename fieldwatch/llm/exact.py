@@ -26,7 +26,7 @@ from fieldwatch.llm.batches import as_bytes, over_texts, whole_text
 from fieldwatch.llm.survivors import keep_rows, row_hash
 from fieldwatch.operators.lookups import look_up
 from fieldwatch.session import shuffle_partitions
-from fieldwatch.sources.scratch import broadcast_if_small, scratch_table
+from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch, scratch_table
 
 RUN_ROWS = 250_000
 
@@ -50,6 +50,7 @@ _RUNS = "node long, run binary"
 _GROUPS = "identity binary, keep_id long, keep_hash long, group_size long"
 
 
+@frees_scratch
 def exact_copy_groups(
     docs: DataFrame, run_rows: int = RUN_ROWS, compare_texts: bool = True
 ) -> DataFrame:

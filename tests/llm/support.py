@@ -2,14 +2,10 @@
 
 import random
 from collections.abc import Iterable
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch import llm
-from fieldwatch.llm.tables import SCHEMAS
 from tests.support import Rows, rows_of
 
 # Made up for the tests: texts at the edges of what counts as a word, a letter or white space.
@@ -49,11 +45,3 @@ def prose(seed: int, n_words: int, letters: str = "aeioubdklmnrst") -> str:
 def in_order(result: DataFrame) -> Rows:
     """The rows by their first column, which is their id."""
     return sorted(rows_of(result), key=lambda row: row[result.columns[0]])
-
-
-def run_sql(tables_dir: str, name: str) -> Rows:
-    statement = (Path(llm.__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{tables_dir}/{table}.parquet'")
-        return pa.table(connection.sql(statement)).to_pylist()

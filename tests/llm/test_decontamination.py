@@ -1,8 +1,8 @@
 import pytest
 
 from fieldwatch.llm import decontamination, queries
-from tests.llm.support import ODD_TEXTS, documents, in_order, prose, run_sql
-from tests.support import assert_same_rows, column
+from tests.llm.support import ODD_TEXTS, documents, in_order, prose
+from tests.support import assert_same_rows, column, run_sql
 
 WORDS = [f"w{number}" for number in range(30)]
 ITEMS = [
@@ -23,7 +23,7 @@ def benchmark(spark):
 
 
 def test_the_query_equals_its_sql(spark, sample_dir):
-    expected = run_sql(sample_dir, "benchmark_overlap")
+    expected = run_sql(sample_dir, "benchmark_overlap").to_pylist()
     assert {row["contaminated"] for row in expected} == {True, False}
     assert_same_rows(queries.benchmark_overlap(spark, sample_dir), expected)
 
