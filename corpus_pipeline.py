@@ -5,6 +5,7 @@ All but the last return some of those documents unchanged. A text that is null o
 in the first stage, repeats of a row go in the second, and an empty table passes through them all.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from fieldwatch.llm import bpe, decontamination, exact, language, simhash
 from fieldwatch.llm.queries import default_vocabulary
 from fieldwatch.llm.tables import load
+from fieldwatch.session import start_session
 from fieldwatch.sources.scratch import scratch_table
+from fieldwatch.sources.tables import replace_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the texts that are clearly in none of them."""
+    """Learn the corpus's languages, and drop the texts that are not clearly in one of them."""
     return language.drop_unidentified(docs, language.fit(docs))
 
 
@@ -67,3 +70,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.drop()
         docs, earlier = written.rows, written
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the table of tokens to write; an existing one is replaced")
+    given = parser.parse_args()
+    n_documents = replace_table(run(start_session(), given.tables_dir), given.output)
+    print(f"wrote the tokens of {n_documents} documents to {given.output}")
