@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.values import constant
@@ -42,32 +42,32 @@ def labelled_sample(
     the least hashes are taken, so the sample does not depend on the order of the rows. Only their
     hashes are broadcast, and only their texts are shuffled.
     """
-    labelled = stubs.select("text_hash", "n_bytes", "label").dropna().distinct()
-    population = scratch_table(labelled)
-    sizes = population.rows.groupBy("label").count().take(MAX_LABELS + 1)
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"a classifier can have at most {MAX_LABELS} labels")
-    n_rows, n_bytes = (max(most // max(len(sizes), 1), 1) for most in vars(bound).values())
-    n_texts = constant(dict(sizes), "map<string, long>")[F.col("label").cast("string")]
-
-    # Ranking starts from a few times the share, so that no label's rows all go to one task.
-    has_a_chance = F.col("text_hash") / 2.0**64 + 0.5 <= (2 * n_rows + 50) / n_texts
-    in_order = Window.partitionBy("label").orderBy("text_hash")
-    bytes_before = F.sum("n_bytes").over(in_order) - F.col("n_bytes")
-    chosen = scratch_table(
-        population.rows.where(has_a_chance)
-        .withColumn("fits", (F.row_number().over(in_order) <= n_rows) & (bytes_before < n_bytes))
-        .where("fits")
-        .select("text_hash", "label", n_texts.alias("n_texts"))
-    )
+    population = scratch_table(stubs.select("text_hash", "n_bytes", "label").dropna().distinct())
+    chosen = docs.sparkSession.createDataFrame(_choose(population.rows, bound))
+    population.drop()
     sample = (
         text_stubs(docs, whole_text())
-        .join(F.broadcast(chosen.rows), "text_hash")
+        .join(F.broadcast(chosen.drop("n_bytes")), "text_hash")
         .distinct()
         .repartition(shuffle_partitions(docs.sparkSession), "text_hash")
         .select("text_hash", "label", "n_texts", features.alias("features"))
         .toArrow()
     )
-    population.drop()
-    chosen.drop()
     return sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+
+
+def _choose(population: DataFrame, bound: SampleBound) -> pa.Table:
+    sizes = dict(population.groupBy("label").count().take(MAX_LABELS + 1))
+    if len(sizes) > MAX_LABELS:
+        raise ValueError(f"a classifier can have at most {MAX_LABELS} labels")
+    n_labels = max(len(sizes), 1)
+    n_rows, n_bytes = max(bound.max_rows // n_labels, 1), max(bound.max_bytes // n_labels, 1)
+
+    # Hashes are uniform, so about twice a label's share lies below this point.
+    n_texts = constant(sizes, "map<string, long>")[F.col("label").cast("string")]
+    has_a_chance = F.col("text_hash") / 2.0**64 + 0.5 <= (2 * n_rows + 50) / n_texts
+    shortlist = population.where(has_a_chance).withColumn("n_texts", n_texts).toArrow()
+    shortlist = shortlist.sort_by("text_hash")
+    by_label = shortlist.to_pandas().groupby("label")["n_bytes"]
+    bytes_before = by_label.cumsum() - shortlist["n_bytes"].to_numpy()
+    return shortlist.filter(((by_label.cumcount() < n_rows) & (bytes_before < n_bytes)).to_numpy())
