@@ -1,9 +1,9 @@
-"""A paper's primary category, learned from its texts with naive Bayes.
+"""A paper's primary category, learned from its texts with complement naive Bayes.
 
 The model is a table with a row per word, so it may have any number of words and categories.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.addresses import without_version
@@ -14,15 +14,12 @@ from fieldwatch.operators.lookups import look_up
 from fieldwatch.operators.words import is_revised, once_each
 from fieldwatch.sources.scratch import materialize, scratch_table, spread
 
-# The part of a category's word frequencies that is taken from the whole corpus instead.
-_BACKGROUND = 0.5
-
 
 def predict(raw_papers: DataFrame) -> DataFrame:
     """Each paper's own and predicted category; papers first seen after the cutoff are held out.
 
-    A paper has the distinct words of all its titles and abstracts. One without any known word gets
-    the commonest category.
+    A paper has the distinct words of all its titles and abstracts. One without any telling word
+    gets the commonest category.
     """
     rows = with_id(raw_papers).withColumn("paper", without_version("id"))
     text = spaced("title", "abstract").alias("text")
@@ -53,27 +50,20 @@ def predict(raw_papers: DataFrame) -> DataFrame:
 
 
 def _train(labelled: DataFrame) -> DataFrame:
-    """Each `word` with its `votes` for the categories that use it.
+    """Each `word` with its `votes` for the categories outside of which it is rarer than overall.
 
-    With the corpus as the background, a word adds nothing to a category that never uses it, so
-    the table is sparse. It also keeps a large category from winning by its size.
+    Judging a category by its complement keeps a large one from winning by its size, and a tiny one
+    by chance.
     """
     counts = scratch_table(labelled.groupBy("word", "category").count(), n_all=F.sum("count"))
-    sizes = counts.rows.groupBy("category").agg(F.sum("count").alias("size"))
-    share = (F.col("count") / F.col("size")).alias("share")
-    by_word = (
-        counts.rows.join(sizes, "category")
+    share = (F.sum("count") / F.lit(counts.metrics["n_all"])).alias("share")
+    n_uses = F.sum("count").over(Window.partitionBy("word")) + 1
+    evidence = F.log(n_uses * (1 - F.col("share")) / (n_uses - F.col("count")))
+    return (
+        counts.rows.join(counts.rows.groupBy("category").agg(share), "category")
+        # Sums of whole numbers do not depend on their order, so ties always break the same way.
+        .withColumn("vote", (evidence * 1e9).cast("long"))
+        .where("vote > 0")
         .groupBy("word")
-        .agg(
-            F.collect_list(F.struct("category", share)).alias("shares"),
-            (F.sum("count") / F.lit(counts.metrics["n_all"])).alias("overall"),
-        )
+        .agg(F.collect_list(F.struct("category", "vote")).alias("votes"))
     )
-
-    def vote(entry: Column) -> Column:
-        odds = (1 - _BACKGROUND) * entry["share"] / (_BACKGROUND * F.col("overall"))
-        # Sums of whole numbers do not depend on their order, so ties always break the same way.
-        whole = (F.log1p(odds) * 1e9).cast("long")
-        return F.struct(entry["category"].alias("category"), whole.alias("vote"))
-
-    return by_word.select("word", F.transform("shares", vote).alias("votes"))
