@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fieldwatch.operators.lookups import look_up
@@ -156,6 +156,12 @@ def cluster(
     return clusters, materialize(members)
 
 
+def is_coherent() -> Column:
+    """Whether a cluster's profile owes more to what its texts share than to their own words."""
+    squared_length = F.aggregate("total", F.lit(0.0), lambda so_far, value: so_far + value * value)
+    return squared_length >= 2 * F.col("squares")
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)
 

@@ -3,7 +3,8 @@
 Each month's documents are clustered on their own into narrow strands, and strands with like wording
 join into themes. Themes of consecutive months are related if their whole word profiles are alike
 and one is the other's closest. A theme without such a parent is compared with earlier months, to
-tell a return from a birth.
+tell a return from a birth. Clustering also groups texts that have a word in common by chance, so a
+cluster counts as a theme only if it is coherent or has a relative in another month.
 """
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.times import month_start
-from fieldwatch.learning.clustering import Clusters, cluster
+from fieldwatch.learning.clustering import Clusters, cluster, is_coherent
 from fieldwatch.learning.themes import describe, distinct_texts, word_slots
 from fieldwatch.session import send_with_tasks
 from fieldwatch.sources.scratch import frees_scratch, materialize, scratch_table
@@ -62,8 +63,10 @@ def theme_events(
         .where(F.col("n_docs") >= min_docs)
         .join(profiles.withColumns({"theme": theme, "month_start": month}), "theme")
     )
-    events = _events(themes, materialize(_lineage(themes, memory_months)))
-    return events.where(has_begun)
+    lineage = materialize(_lineage(themes, memory_months))
+    related = lineage.select(F.explode(F.array("theme", "parent")).alias("theme"))
+    credible = themes.where(is_coherent()).select("theme").union(related)
+    return _events(themes.join(credible, "theme", "left_semi"), lineage).where(has_begun)
 
 
 def _lineage(themes: DataFrame, memory_months: int) -> DataFrame:

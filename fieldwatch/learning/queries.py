@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldwatch.functions.addresses import without_version
 from fieldwatch.learning import (
     categories,
     evolution,
@@ -41,7 +42,9 @@ def discover_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_theme_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The themes of each month, and which were born, split, merged, paused or faded."""
     documents = load(spark, tables_dir, "research_docs")
-    return evolution.theme_events(identified(documents), latest(documents))
+    # The versions of one paper are so alike that they would pass for a theme.
+    works = identified(documents).withColumn("doc_id", without_version("doc_id"))
+    return evolution.theme_events(works, latest(documents))
 
 
 def catalog_field_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -301,6 +301,11 @@ def test_every_theme_of_a_month_is_accounted_for_in_the_next(spark, tables_dir):
     assert resumed == {row.theme for row in events if row.event == "paused"}
 
 
+def test_themes_are_seldom_born_in_a_corpus_of_steady_subjects(spark, large_sample_dir):
+    events = Counter(column(queries.track_theme_evolution(spark, large_sample_dir), "event"))
+    assert events["born"] < 25 and events["continued"] > 5 * events["born"]
+
+
 def test_a_synonym_is_found_although_it_never_meets_its_keyword(spark):
     subjects = {
         "C++": "compiler linker template",
