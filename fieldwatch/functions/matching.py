@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterable, Mapping
 from itertools import groupby
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ _NEVER = "(?!)"
 _SCREENED_CHARACTERS = 3
 # Up to this many substrings are found faster one by one than by a regular expression.
 _FEW_SUBSTRINGS = 24
+_KEYS_PER_BUCKET = 8
 
 
 def alternatives(literals: Iterable[str]) -> str:
@@ -77,8 +79,16 @@ def _implied(keyword: str, keywords: set[str], whole_words: bool) -> list[str]:
 
 
 def _look_up_all(keys: Column, table: Mapping[str, list], element_type: str) -> Column:
-    lookup = constant(table, f"map<string, array<{element_type}>>")
-    values = F.transform(keys, lambda key: F.coalesce(lookup[key], F.array()))
+    # Spark searches a map from its start, so the table is hashed into many short ones.
+    buckets: list[dict] = [{} for _ in range(len(table) // _KEYS_PER_BUCKET + 1)]
+    for key, value in table.items():
+        buckets[crc32(key.encode()) % len(buckets)][key] = value
+    lookup = constant(buckets, f"array<map<string, array<{element_type}>>>")
+
+    def values_of(key: Column) -> Column:
+        return F.coalesce(lookup[(F.crc32(key) % len(buckets)).cast("int")][key], F.array())
+
+    values = F.transform(keys, values_of)
     return F.array_distinct(F.flatten(values))
 
 

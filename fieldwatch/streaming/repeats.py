@@ -11,7 +11,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     On a stream, `dropDuplicates` shuffles every copy. An aggregation reduces them within tasks
     first, and the batch's time, which a replay keeps, tells its new keys from those in the state.
-    Write the result in update mode, as `sinks.start` does.
+    So the clock must not be set back between runs. Write the result in update mode, as
+    `sinks.start` does.
     """
     others = [name for name in stream.columns if name not in keys]
     return (
