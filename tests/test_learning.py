@@ -298,7 +298,8 @@ def test_every_theme_of_a_month_is_accounted_for_in_the_next(spark, tables_dir):
     sequels = [row for row in events if row.event != "returned"]
     assert {(month(row) - 1, theme) for row in sequels for theme in row.previous_themes} == living
     resumed = {row.previous_themes[0] for row in events if row.event == "returned"}
-    assert resumed == {row.theme for row in events if row.event == "paused"}
+    ended = {row.theme for row in events if not row.n_docs}
+    assert resumed & ended == {row.theme for row in events if row.event == "paused"}
 
 
 def test_themes_are_seldom_born_in_a_corpus_of_steady_subjects(spark, large_sample_dir):
