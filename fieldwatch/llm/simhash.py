@@ -70,7 +70,8 @@ def near_copy_groups(
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows"))
     )
-    links = near_links(distinct.select("fingerprint"), max_distance, tile_size)
+    # Written first, or each task would keep a second Python worker for the components.
+    links = materialize(near_links(distinct.select("fingerprint"), max_distance, tile_size))
     labels = connected_components(links).toDF("fingerprint", "component")
     labelled = materialize(
         distinct.join(labels, "fingerprint", "left").withColumn(
