@@ -53,7 +53,9 @@ def labelled_sample(
         .select("text_hash", "label", "n_texts", features.alias("features"))
         .toArrow()
     )
-    return sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+    sample = sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+    pa.default_memory_pool().release_unused()
+    return sample
 
 
 def _choose(population: DataFrame, bound: SampleBound) -> pa.Table:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwatch.llm.batches import offsets_of, over_texts
+from fieldwatch.llm.batches import over_texts
 from fieldwatch.llm.samples import SampleBound, labelled_sample, text_stubs
 from fieldwatch.llm.words import window_hashes, word_hashes
 
@@ -76,7 +76,7 @@ def fit(
     classifier. `sparsity` penalises weights. Null ids and labels are skipped, and a text labelled
     both ways counts both ways. Without any toxic example, all texts get one score below 0.5.
     """
-    groups = {term: sorted({*group} - {term}) for group in identity_terms for term in group}
+    groups = {term: sorted({*own} - {term}) or [""] for own in identity_terms for term in own}
 
     def describe(texts: pa.Array) -> list:
         return [(_features(_words(t)), list(_swaps(t, groups))) for t in texts.to_pylist()]
@@ -109,6 +109,7 @@ def _features(words: list[str]) -> np.ndarray:
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sort `values` in place, and return each of them once."""
     values.sort()
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
@@ -157,9 +158,9 @@ class _Objective:
         hashes = np.concatenate([some.flatten().to_numpy() for some in lists])
         order = np.argsort(hashes)
         self.rows, self.signs = np.concatenate(rows)[order], signs[order]
-        del order
-        self.features, counts = np.unique(hashes, return_counts=True)
-        self.offsets = offsets_of(counts)
+        del order, rows
+        self.features = _distinct(hashes)
+        self.offsets = np.append(hashes.searchsorted(self.features), len(hashes))
         self.weights = np.zeros(len(self.features))
         self.margins = np.zeros(len(sample) + len(swaps))
         self.bias = 0.0
