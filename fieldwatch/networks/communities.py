@@ -32,7 +32,9 @@ def research_areas(raw_repos: DataFrame, small_group: int = SMALL_GROUP) -> Data
     network = companions(materialize(repo_tags(raw_repos).toDF("group", "member")), small_group)
     tags = scratch_table(
         network.memberships.groupBy("member").agg(
-            F.count("*").alias("n_repos"), F.sum(F.col("size") - 1.0).alias("degree")
+            F.count("*").alias("n_repos"),
+            F.count_if(F.col("size") > 1).alias("n_in_company"),
+            F.sum(F.col("size") - 1.0).alias("degree"),
         ),
         weight=F.sum("degree"),
     )
@@ -54,7 +56,7 @@ class _Grouping:
     def __init__(self, network: Companions, tags: DataFrame, total_weight: float) -> None:
         self._network = network
         self._degrees = tags.select("member", "degree")
-        self._usage = tags.select("member", "n_repos")
+        self._usage = tags.select("member", "n_in_company")
         self._total = total_weight
 
     def first_labels(self) -> DataFrame:
@@ -93,7 +95,7 @@ class _Grouping:
         present = placed.groupBy("start", "group", target).count()
         ties = placed.join(present, ["start", "group"]).select(*labels.columns, "target", "count")
         themselves = labels.join(self._usage, "member")
-        ties = ties.union(themselves.select(*labels.columns, "label", -F.col("n_repos")))
+        ties = ties.union(themselves.select(*labels.columns, "label", -F.col("n_in_company")))
         if not network.has_large:
             return ties.groupBy(*labels.columns, "target").agg(F.sum("count").alias("weight"))
 

@@ -376,6 +376,15 @@ def test_long_and_short_lists_shape_communities_alike(spark, sample_dir):
     assert_same_rows(*(communities.research_areas(repos, small_group) for small_group in (2, 32)))
 
 
+def test_repositories_with_a_single_tag_move_no_tag(spark, sample_dir):
+    repos = load(spark, sample_dir, "raw_repos")
+    singles = repos.withColumn("tag", F.explode("topics")).withColumns(
+        {"id": F.concat("id", F.lit("-"), "tag"), "topics": F.array("tag")}
+    )
+    both = repos, repos.unionByName(singles.drop("tag"))
+    assert_same_rows(*(communities.research_areas(table).drop("n_repos") for table in both))
+
+
 def test_groups_that_no_single_tag_would_leave_are_merged(spark):
     tight = [[f"{area}{pair}", f"{area}{pair + 1}"] for area in "abcd" for pair in (0, 2)] * 5
     loose = [[f"{area}{n}" for n in range(4)] for area in "abcd"]
