@@ -3,6 +3,10 @@
 A chunk of texts is cut into words, and the bytes of its distinct words are laid out in one flat
 array of symbols. Each pass finds the rank of neighbouring symbols by binary search over the sorted
 pair keys, merges the lowest-ranked pair of every word at once, and retires the finished words.
+
+A text without spaces is one word, and would need a pass for nearly every merge of the vocabulary.
+But no merge is felt further away than the longest token, so a pair also merges as soon as it is the
+lowest within that reach. The tokens are the same.
 """
 
 import json
@@ -132,14 +136,18 @@ class Vocabulary:
         word = np.repeat(np.arange(n_words, dtype=np.int32), lengths)
         ranks = self._ranks(symbols, word, np.arange(len(symbols)))
         done_symbols, done_words = [symbols[:0]], [word[:0]]
+        reach = np.diff(self.token_offsets).max()
         while len(symbols):
             starts = np.flatnonzero(np.diff(word, prepend=-1))
-            lowest = np.minimum.reduceat(ranks, starts).repeat(np.diff(starts, append=len(word)))
+            lengths = np.diff(starts, append=len(word))
+            lowest = np.minimum.reduceat(ranks, starts).repeat(lengths)
             stays = lowest != _NO_RANK
             done_symbols.append(symbols[~stays])
             done_words.append(word[~stays])
 
-            at = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            if lengths.max() > reach:
+                lowest = np.maximum(lowest, _lowest_nearby(ranks, reach))
+            at = _without_overlaps(np.flatnonzero((ranks == lowest) & (ranks != _NO_RANK)), ranks)
             symbols[at] = self.merged_ids[ranks[at]]
             ranks[at] = ranks[at[at > 0] - 1] = -1
             stays[at + 1] = False
@@ -218,11 +226,19 @@ def _word_beginnings(points: np.ndarray, kinds: np.ndarray, cuts: np.ndarray) ->
     return begins
 
 
-def _without_overlaps(at: np.ndarray) -> np.ndarray:
-    """Of pairs in a row, as in `aaaa`, every second one from the left."""
+def _lowest_nearby(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """The lowest rank in a stretch of at least `reach` places to either side of each place."""
+    of_blocks = np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach))
+    padded = np.r_[_NO_RANK, of_blocks, _NO_RANK]
+    return np.minimum.reduce([padded[:-2], of_blocks, padded[2:]]).repeat(reach)[: len(ranks)]
+
+
+def _without_overlaps(at: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs in a row, as in `aaaa`, every second one from the left; none if the first waits."""
     index = np.arange(len(at))
     run_start = np.maximum.accumulate(index * (np.diff(at, prepend=-2) != 1))
-    return at[(index - run_start) % 2 == 0]
+    has_first = ranks[at[run_start] - 1] != ranks[at]
+    return at[has_first & ((index - run_start) % 2 == 0)]
 
 
 def _byte_alphabet() -> list[str]:

@@ -67,6 +67,32 @@ def test_any_batch_is_encoded_as_by_the_library(library, vocabulary, texts):
     assert vocabulary.decode(encoded) == texts
 
 
+@pytest.mark.parametrize(
+    "pieces",
+    [
+        "abcdefghijklmnopqrstuvwxyz",
+        "ACGT",
+        "0001",
+        "日本語のテキスト",
+        ["-" * 70, "=" * 200, "." * 33, "_" * 500, "-", "*", "="],
+        ["a" * 301, "ÃÂ" * 40, "e" * 130, "o" * 700, "the", "re", "at", "b"],
+    ],
+)
+def test_words_far_longer_than_any_token_are_encoded_as_by_the_library(library, vocabulary, pieces):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(pieces, k=n))[:20_000] for n in (1, 40, 129, 400, 20_000)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == ids_of(library, texts)
+
+
+def test_a_long_word_does_not_take_a_pass_for_each_merge(library, vocabulary, monkeypatch):
+    passes, original = [], bpe._without_overlaps
+    monkeypatch.setattr(bpe, "_without_overlaps", lambda *a: passes.append(1) or original(*a))
+    tokens = sorted(token for token in library.get_vocab() if token.encode().isalpha())
+    texts = ["".join(random.Random(1).sample(tokens, len(tokens)))]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == ids_of(library, texts)
+    assert len(passes) < len(tokens) / 10
+
+
 def test_every_character_is_of_the_same_kind_as_in_the_library(library, vocabulary):
     points = [*range(0xD800), *range(0xE000, 0x34000)]
     texts = ["".join(f"{chr(p)}'s.{chr(p)}" for p in points[i::64]) for i in range(64)]
