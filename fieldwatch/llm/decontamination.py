@@ -6,8 +6,9 @@ documents are never shuffled. Case (of A-Z), punctuation and spacing play no par
 fewer words than a window is one window, and one without words matches nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import Literal
 
 import numpy as np
@@ -106,22 +107,33 @@ class _WindowSet:
         item_ids, text = [item_id for item_id, _ in items], b"".join(text for _, text in items)
         return cls(item_ids, sorted(lengths), text, hashes[order], places[order], is_used)
 
-    def scan(self, text: bytes) -> tuple[int, list[tuple[int, ...]], list[str]]:
+    def scan(self, texts: list[bytes]) -> list[tuple]:
+        """The overlap of each text. A window is verified once, however often it occurs in them."""
+        items_with = cache(self._items_with)
+        return [self._overlap(text, items_with) for text in texts]
+
+    def _overlap(
+        self, text: bytes, items_with: Callable[[bytes, int, int], frozenset]
+    ) -> tuple[int, list[tuple[int, ...]], list[str]]:
         words = plain_words(text)
         hashes = word_hashes(words)
-        is_hit, items = np.zeros(len(words), bool), set()
+        is_hit, items_of = np.zeros(len(words), bool), {}
         for length in self.lengths:
             for at, low, high in self._probe(window_hashes(hashes, length)):
                 window = b" ".join(words[at : at + length])
-                for item, start, end in self.places[low:high].tolist():
-                    if self.text[start:end] == window:
-                        is_hit[at : at + length] = True
-                        items.add(self.item_ids[item])
-        if not items:
+                if items := items_with(window, low, high):
+                    is_hit[at : at + length] = True
+                    items_of[window] = items
+        if not items_of:
             return len(words), [], []
         bounds = word_bounds(text)
         spans = [(a, b, bounds[a, 0], bounds[b - 1, 1]) for a, b in runs_of(is_hit)]
-        return len(words), spans, sorted(items - {None})
+        return len(words), spans, sorted(set().union(*items_of.values()) - {None})
+
+    def _items_with(self, window: bytes, low: int, high: int) -> frozenset[str | None]:
+        """The items of those entries in a range that are the `window`, word for word."""
+        places = self.places[low:high].tolist()
+        return frozenset(self.item_ids[item] for item, a, b in places if self.text[a:b] == window)
 
     def _probe(self, windows: np.ndarray) -> list[list[int]]:
         """For each window whose hash is in the set: its index, and the range of its entries."""
@@ -157,7 +169,7 @@ def _with_overlap(
         shared = docs.sparkSession.sparkContext.broadcast(vars(_WindowSet.of(items, window_words)))
 
         def scan(texts: pa.Array) -> list:
-            return list(map(_WindowSet(**shared.value).scan, as_bytes(texts)))
+            return _WindowSet(**shared.value).scan(as_bytes(texts))
 
         return over_texts(scan, _OVERLAP)
 

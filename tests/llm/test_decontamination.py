@@ -65,3 +65,12 @@ def test_documents_or_just_their_spans_are_removed(spark, benchmark):
 def test_an_empty_benchmark_removes_nothing(spark, benchmark):
     docs = documents(spark, ODD_TEXTS)
     assert_same_rows(decontamination.decontaminate(docs, benchmark.limit(0)), docs)
+
+
+def test_a_passage_of_thousands_of_items_may_recur_thousands_of_times(spark):
+    instruction, n = " ".join(WORDS[:12]), 5000
+    items = documents(spark, [f"{instruction} question{i}" for i in range(n)])
+    docs = documents(spark, [f"{instruction} other " * n, instruction, "other"]).coalesce(1)
+    found = decontamination.find_overlap(docs, items.withColumnRenamed("doc_id", "item_id"))
+    counts = [(row["n_hit"], len(row["item_ids"])) for row in in_order(found)]
+    assert counts == [(12 * n, n), (12, n), (0, 0)]
