@@ -15,8 +15,8 @@ class Terms(NamedTuple):
     """The mildest way to comply with an expression, and all licences that it names."""
 
     restriction: float
-    chosen: frozenset[str]
-    named: frozenset[str]
+    chosen: set[str]
+    named: set[str]
 
 
 def to_postfix(line: str) -> list[str]:
@@ -55,15 +55,23 @@ def evaluate(postfix: list[str], restriction_of: Callable[[str], float]) -> Term
     stack: list[Terms] = []
     for token in postfix:
         if token not in _PRECEDENCE:
-            stack.append(Terms(restriction_of(token), frozenset([token]), frozenset([token])))
+            stack.append(Terms(restriction_of(token), {token}, {token}))
             continue
         right, left = stack.pop(), stack.pop()
         if token == "with":
             stack.append(left._replace(restriction=left.restriction * _LEFT_BY_EXCEPTION))
         elif token == "and":
             restriction = max(left.restriction, right.restriction)
-            stack.append(Terms(restriction, left.chosen | right.chosen, left.named | right.named))
+            chosen, named = _united(left.chosen, right.chosen), _united(left.named, right.named)
+            stack.append(Terms(restriction, chosen, named))
         else:
             milder = left if left.restriction <= right.restriction else right
-            stack.append(milder._replace(named=left.named | right.named))
+            stack.append(milder._replace(named=_united(left.named, right.named)))
     return stack.pop()
+
+
+def _united(one: set[str], other: set[str]) -> set[str]:
+    """Add the smaller set to the larger, so that a long expression is not copied at every step."""
+    smaller, larger = sorted([one, other], key=len)
+    larger.update(smaller)
+    return larger

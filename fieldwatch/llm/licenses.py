@@ -130,7 +130,7 @@ def _findings(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
 
     terms = [evaluate(postfix, restriction_of) for postfix in expressions]
     for label in _most_specific([n for n in notices if n.word not in in_expression]):
-        terms.append(Terms(restriction_of(label), frozenset([label]), frozenset([label])))
+        terms.append(Terms(restriction_of(label), {label}, {label}))
     granted = [some for some in terms if _RESERVED not in some.chosen] or terms
     return (
         len(words),

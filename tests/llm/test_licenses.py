@@ -108,3 +108,9 @@ def test_tags_and_notices_are_weighed_together(spark):
     found = in_order(licenses.find_licenses(documents(spark, list(cases))))
     outcomes = [(row["labels"], row["binding"], round(row["score"], 6)) for row in found]
     assert outcomes == list(cases.values())
+
+
+def test_an_expression_may_name_any_number_of_licences():
+    names = {f"license-{n}" for n in range(60_000)}
+    terms = evaluate(to_postfix(f"mit OR {' AND '.join(names)}"), licenses.restriction_of)
+    assert terms.chosen == {"mit"} and terms.named == names | {"mit"}
