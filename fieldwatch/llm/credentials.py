@@ -48,7 +48,7 @@ _NAME_BEFORE = re.compile(
     re.ASCII | re.IGNORECASE,
 )
 _NAME_REACH = 40
-_SIGN = re.compile(r"[:=]")
+_SIGN = re.compile(r"""[:=](?<=[A-Za-z"' ].)""")
 _VALUE = re.compile(r""" *["']?([^\s"',;&<>]+)""")
 _URL = re.compile(
     r"://(?:(?P<identifier>[^\s:/@]+):(?P<secret>[^\s/@]+)@)?(?P<endpoint>[\w.:-]*\w)"
