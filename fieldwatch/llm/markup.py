@@ -45,6 +45,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses numbers of thousands of digits, and eight are beyond all code points already.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -96,7 +98,8 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if not self._skipped_depth:
-            self._pieces.append(text := unescape(raw))
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
+            self._pieces.append(text)
             self._n_linked += len(text.strip()) if self._in_link else 0
             self._after_break &= text.isspace()
 

@@ -120,3 +120,8 @@ def test_very_long_deep_and_broken_pages_are_read_whole(spark):
     long = story(1, 5000)
     markups = [marked_up(long), "<div>" * 20_000 + "deep", "x" + "<a b='" * 20_001, None]
     assert extracted(spark, markups) == ["\n".join(long), "deep", "x", ""]
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    page = f"<p>&#{'9' * 5000}; &#{'0' * 5000}233; &#1114112; &#128512 &#0; &#x41; &#;</p>"
+    assert alone(page) == "\ufffd é \ufffd 😀 \ufffd A &#;"
