@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from fieldwatch.functions.values import ColumnOrName
 from fieldwatch.operators.lookups import look_up
-from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.sources.scratch import ScratchTable, frees_scratch, materialize, scratch_table
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
 MIN_DISTRUST = 0.05
+LINKS_PER_PART = 1000
 
 # Words in a host's name that make it a blocked seed: gambling, adult content, pills, spam, adverts.
 BLOCKED_WORDS = (
@@ -99,50 +100,67 @@ def default_seeds(
     return roots.select("host", trusted.alias("trusted")).dropna()
 
 
+@frees_scratch
 def host_reputation(
-    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+    edges: DataFrame,
+    seeds: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    links_per_part: int = LINKS_PER_PART,
 ) -> DataFrame:
     """`host`, `trust`, `distrust` and `is_blocked_seed` of every host that a seed reaches.
 
     Each seed holds one unit. A host passes `damping` of what it receives on in equal parts: trust
     to the hosts it links to, and distrust to the hosts that link to it. A score is all that a host
     receives, which is its personalised PageRank up to a constant factor. The flow ends when no host
-    receives more than `tolerance` in a step. A seed listed both ways counts as blocked.
-    """
-
-    def node(host: str, trusted: Column) -> Column:
-        return F.struct(F.col(host).alias("host"), trusted.alias("trusted"))
+    gains over `tolerance` in a step, or that part of its score if the score is above one. So a
+    larger graph needs hardly more steps. A seed listed both ways counts as blocked.
 
-    def route(sender: str, receiver: str, trusted: bool) -> DataFrame:
-        ends = node(sender, F.lit(trusted)), node(receiver, F.lit(trusted))
-        return edges.select(*ends).toDF("node", "receiver")
+    A host's links are listed in parts of about `links_per_part`, so a hub is shared among tasks.
+    """
+    n_parts = F.ceil(F.col("degree") / links_per_part)
+
+    def parts_of(sender: str, receiver: str, trusted: bool) -> DataFrame:
+        links = edges.select(sender, receiver).toDF("host", "receiver")
+        degrees = links.groupBy("host").agg(F.count("*").alias("degree"))
+        return (
+            look_up(links, degrees, "host", spread_by="receiver")
+            .groupBy("host", "degree", F.pmod(F.hash("receiver"), n_parts).alias("part"))
+            .agg(F.collect_list("receiver").alias("receivers"), F.lit(trusted).alias("trusted"))
+        )
 
-    routes = route("source", "target", True).union(route("target", "source", False))
-    shares = routes.groupBy("node").agg((damping / F.count("*")).alias("share"))
-    routes = scratch_table(look_up(routes, shares, "node", spread_by="receiver"))
+    def added_up(amounts: DataFrame, more: DataFrame) -> ScratchTable:
+        totals = amounts.unionByName(more, allowMissingColumns=True).groupBy("host", "trusted")
+        sums = [F.sum(name).alias(name) for name in ("score", "fresh")]
+        carried = [F.max(name).alias(name) for name in ("degree", "is_seed")]
+        gain = F.max(F.col("fresh") / F.greatest("score", F.lit(1.0)))
+        return scratch_table(totals.agg(*sums, *carried), gain=gain)
 
+    parts = parts_of("source", "target", True).union(parts_of("target", "source", False))
+    parts = scratch_table(parts)
     starts = seeds.dropna(subset=["host", "trusted"]).groupBy("host")
-    starts = starts.agg(node("host", F.min("trusted")).alias("node")).select(
-        "node", F.lit(1.0).alias("score"), F.lit(1.0).alias("fresh"), F.lit(True).alias("is_seed")
+    starts = starts.agg(F.min("trusted").alias("trusted")).withColumns(
+        {"score": F.lit(1.0), "fresh": F.lit(1.0), "is_seed": F.lit(True)}
     )
-    state = scratch_table(starts, largest=F.max("fresh"))
-    while routes.n_rows and (state.metrics["largest"] or 0) > tolerance:
-        moving = scratch_table(state.rows.where("fresh > 0").select("node", "fresh"))
-        amount = F.col("fresh") * F.col("share")
-        received = look_up(routes.rows, moving, "node", spread_by="receiver", how="inner")
-        totals = (
-            state.rows.withColumn("fresh", F.lit(0.0))
-            .union(received.select("receiver", amount, amount, F.lit(False)))
-            .groupBy("node")
-            .agg(F.sum("score"), F.sum("fresh"), F.max("is_seed"))
+    state = added_up(starts, parts.rows.select("host", "trusted", "degree"))
+    while parts.n_rows and (state.metrics["gain"] or 0) > tolerance:
+        sent = state.rows.where("fresh > 0 AND degree > 0").select(
+            "host",
+            "trusted",
+            F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"),
+            (damping * F.col("fresh") / F.col("degree")).alias("amount"),
+        )
+        received = (
+            sent.join(parts.rows.hint("merge"), ["host", "trusted", "part"])
+            .select(F.explode("receivers"), "trusted", "amount", "amount")
+            .toDF("host", "trusted", "score", "fresh")
         )
-        earlier, state = state, scratch_table(totals.toDF(*starts.columns), largest=F.max("fresh"))
+        earlier, state = state, added_up(state.rows.drop("fresh"), received)
         earlier.drop()
-        moving.drop()
-    routes.drop()
 
-    trusted = F.col("node.trusted")
-    return state.rows.groupBy(F.col("node.host").alias("host")).agg(
+    trusted = F.col("trusted")
+    reached = state.rows.where("score > 0").fillna({"is_seed": False})
+    return reached.groupBy("host").agg(
         F.sum(F.when(trusted, F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(~trusted, F.col("score")).otherwise(0.0)).alias("distrust"),
         F.max(F.col("is_seed") & ~trusted).alias("is_blocked_seed"),

@@ -84,13 +84,16 @@ def test_distrust_runs_against_the_links_and_trust_outweighs_it(spark):
     assert [row["verdict"] for row in found] == ["block"] * 3 + ["allow"] * 4
 
 
-def test_scores_solve_the_pagerank_equations(spark, as_on_a_cluster):
+@pytest.mark.parametrize("links_per_part", [urls.LINKS_PER_PART, 2])
+def test_scores_solve_the_pagerank_equations(spark, as_on_a_cluster, links_per_part):
     draw, n = random.Random(1), 60
     edges = {tuple(draw.sample(range(n), 2)) for _ in range(120)} | {(i, 0) for i in range(1, n)}
     table = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in edges], ["source", "target"])
     listed = [("h1", True), ("h2", True), ("h0", False), ("h0", True), (None, True), ("h3", None)]
     seeds = spark.createDataFrame(listed, "host string, trusted boolean")
-    found = {r["host"]: r for r in rows_of(urls.host_reputation(table, seeds, 0.5, 1e-3))}
+    reputation = urls.host_reputation(table, seeds, 0.5, 1e-3, links_per_part)
+    found = {row["host"]: row for row in rows_of(reputation)}
+    assert [host for host, row in found.items() if row["is_blocked_seed"]] == ["h0"]
 
     links = np.zeros((n, n))
     links[tuple(zip(*edges))] = 1
