@@ -30,8 +30,8 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _URL = r"://([^/?#]*)([^?#]*)"
 # Comments, scripts and styles are matched too, so that the links inside them are passed over.
 _ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1|\z)|a(\s[^<>]*))"
-_TARGET = r"""(?i)\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s]+)"""
-_NOT_ENDORSED = r"""(?i)\srel\s*=\s*["']?[\w\s]*\b(?:nofollow|sponsored|ugc)\b"""
+_TARGET = r"""(?i)\shref\s*=\s*+["']?\s*(?:https?:)?//([^/?#"'\s]+)"""
+_NOT_ENDORSED = r"""(?i)\srel\s*=\s*+["']?[\w\s]*\b(?:nofollow|sponsored|ugc)\b"""
 
 
 class Rule(NamedTuple):

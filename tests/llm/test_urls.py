@@ -70,6 +70,13 @@ def test_only_endorsing_links_to_other_hosts_are_edges(spark):
     assert_same_rows(edges, [{"source": "a.org", "target": t} for t in ("bare.org", "quoted.org")])
 
 
+def test_long_gaps_inside_an_anchor_are_read_once(spark):
+    gap = " " * 300_000
+    html = f"<a rel={gap}me href={gap}/own title=//x></a> <a href={gap}//b.org></a>"
+    edges = urls.host_edges(pages(spark, [("http://a.org/", html)]))
+    assert_same_rows(edges, [{"source": "a.org", "target": "b.org"}])
+
+
 def test_distrust_runs_against_the_links_and_trust_outweighs_it(spark):
     rows = [
         linking("casino.org", "victim.org"),
