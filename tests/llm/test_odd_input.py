@@ -1,8 +1,9 @@
-"""What all operators promise for nulls, repeats, clashing columns and empty tables."""
+"""What all operators promise for nulls, repeats, clashing columns, empty tables and lost tasks."""
 
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fieldwatch.llm import (
@@ -19,7 +20,7 @@ from fieldwatch.llm import (
     urls,
 )
 from tests.llm.support import ODD_TEXTS, documents
-from tests.support import column, rows_of
+from tests.support import assert_same_rows, column, rows_of
 
 # Names that the operators use for their own columns.
 CLASHING = """
@@ -79,6 +80,18 @@ def test_a_report_has_a_row_for_each_row(odd_rows, name):
     assert rows_of(of_nothing) == [] and of_nothing.dtypes == report.dtypes
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_is_the_same_if_every_reading_task_dies_once(odd_rows, name):
+    def die_at_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the task is lost")
+
+    rows = odd_rows.drop(*CLASHING, "a.b").repartition(2, "doc_id")
+    flaky = rows.mapInArrow(die_at_the_first_attempt, rows.schema)
+    assert_same_rows(REPORTS[name](flaky), REPORTS[name](rows))
+
+
 @pytest.mark.parametrize("name", FILTERS)
 def test_a_filter_passes_some_rows_on_unchanged(odd_rows, name):
     given, kept = rows_of(odd_rows), FILTERS[name](odd_rows)
