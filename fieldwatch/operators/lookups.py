@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.session import shuffle_partitions
-from fieldwatch.sources.scratch import ScratchTable, scratch_table
+from fieldwatch.sources.scratch import ScratchTable, sized_table
 
 
 def look_up(
@@ -16,7 +16,7 @@ def look_up(
     and its table row is copied once per salt in use: once for a rare key, and once per task for a
     hot one.
     """
-    written = table if isinstance(table, ScratchTable) else scratch_table(table)
+    written = table if isinstance(table, ScratchTable) else sized_table(table)
     if written.is_small():
         return rows.join(F.broadcast(written.rows), key, how)
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))

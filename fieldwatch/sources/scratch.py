@@ -6,7 +6,8 @@ size and separate columns, so later joins are planned on facts and read only wha
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import wraps
@@ -16,12 +17,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from fieldwatch.session import default_settings, shuffle_partitions
 from fieldwatch.sources.folders import Folder, OwnFolder
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _RUN_FOLDER = f"fieldwatch-{uuid.uuid4().hex}"
 _CREATING = Lock()
 _MADE: ContextVar[list[OwnFolder]] = ContextVar("scratch folders of the running step")
@@ -59,10 +63,19 @@ class ScratchTable:
         return self.metrics["n_rows"]
 
     def is_small(self) -> bool:
-        """Whether the measured rows and bytes allow a broadcast."""
-        return (
-            self.n_rows <= MAX_BROADCAST_ROWS and self.folder.size_in_bytes() <= MAX_BROADCAST_BYTES
-        )
+        """Whether the rows and their decoded bytes allow a broadcast.
+
+        The size of the files says little, since repeated values take next to no room in them.
+        """
+        return self.n_rows <= MAX_BROADCAST_ROWS and self._n_bytes() <= MAX_BROADCAST_BYTES
+
+    def _n_bytes(self) -> int:
+        if "n_bytes" not in self.metrics:
+            size = _row_bytes(self.rows)
+            is_fixed = isinstance(size, int)
+            total = size * self.n_rows if is_fixed else self.rows.agg(F.sum(size)).first()[0]
+            self.metrics["n_bytes"] = total
+        return self.metrics["n_bytes"] or 0
 
     def drop(self) -> None:
         """Free the storage early. `rows` cannot be read afterwards."""
@@ -81,6 +94,54 @@ def scratch_table(frame: DataFrame, **metrics: Column) -> ScratchTable:
     return ScratchTable(rows, observation.get, folder)
 
 
+def sized_table(frame: DataFrame, **metrics: Column) -> ScratchTable:
+    """A `scratch_table` that may be broadcast: its decoded size is taken during the write."""
+    return scratch_table(frame, n_bytes=F.sum(F.lit(_row_bytes(frame))), **metrics)
+
+
+def _row_bytes(frame: DataFrame) -> Column | int:
+    quoted = ["`" + name.replace("`", "``") + "`" for name in frame.columns]
+    return sum(_bytes(F.col(name), field.dataType) for name, field in zip(quoted, frame.schema))
+
+
+def _bytes(value: Column, data_type: DataType) -> Column | int:
+    """About what a value takes in memory; a plain number if that is the same for all values."""
+    match data_type:
+        case StringType() | BinaryType():
+            return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
+        case StructType():
+            return sum(_bytes(value[field.name], field.dataType) for field in data_type)
+        case MapType():
+            keys = _bytes(F.map_keys(value), ArrayType(data_type.keyType))
+            return keys + _bytes(F.map_values(value), ArrayType(data_type.valueType))
+        case ArrayType():
+            header, item_type = F.lit(16).cast("long"), data_type.elementType
+            total = F.aggregate(value, header, lambda size, item: size + _bytes(item, item_type))
+            return F.coalesce(total, header)
+        case _:
+            return 8
+
+
+def bucketed_table(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Write `frame` in sorted buckets, so that no later join on `keys` shuffles it again."""
+    spark = frame.sparkSession
+    folder, n_buckets = scratch_folder(spark), shuffle_partitions(spark)
+    _MADE.get([]).append(folder)
+    name = f"fieldwatch_{folder.name}"
+    writer = frame.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=folder.uri)
+    try:
+        return spark.table(name)
+    finally:
+        # The plan keeps the layout, and the files of an external table outlive its name.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block whose writes free their shuffle files as they end, to keep disk use to one step's."""
+    return default_settings(spark, _FREE_SHUFFLES)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, for a result that several later steps read."""
     return scratch_table(frame).rows
@@ -112,7 +173,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     It is broadcast only if it turns out small. Otherwise it is joined as a written table, which
     lets adaptive execution split the other side's hot keys; beside an aggregation it cannot.
     """
-    table = scratch_table(frame)
+    table = sized_table(frame)
     return F.broadcast(table.rows) if table.is_small() else table.rows
 
 
