@@ -44,6 +44,31 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[some] for some in slabs(pc.binary_length(texts).to_numpy(), CHUNK_BYTES))
 
 
+def row_chunks(
+    batches: Iterator[pa.RecordBatch], max_bytes: int = CHUNK_BYTES, max_rows: int = 2**16
+) -> Iterator[pa.RecordBatch]:
+    """Regroup a task's rows into chunks whose `text` is at most `max_bytes` and one more row."""
+    pending, n_bytes, n_rows = [], 0, 0
+    for batch in batches:
+        sizes = offsets_of(pc.binary_length(batch["text"]).to_numpy())
+        start = 0
+        while start < len(batch):
+            filled = int(sizes.searchsorted(sizes[start] + max_bytes - n_bytes))
+            end = min(filled, start + max_rows - n_rows, len(batch))
+            pending.append(batch[start:end])
+            n_bytes, n_rows, start = n_bytes + sizes[end] - sizes[start], n_rows + end - start, end
+            if n_bytes >= max_bytes or n_rows >= max_rows:
+                yield pa.concat_batches(pending)
+                pending, n_bytes, n_rows = [], 0, 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def group_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal keys begins."""
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 

@@ -1,4 +1,4 @@
-"""Each training-data operator over its whole table, as a report with one row per input row."""
+"""Each training-data operator over its whole table, as a report that is easy to compare."""
 
 import os
 from pathlib import Path
@@ -12,8 +12,10 @@ from fieldwatch.llm import (
     decontamination,
     exact,
     language,
+    lexical_search,
     licenses,
     simhash,
+    substrings,
     templates,
     toxicity,
     urls,
@@ -145,6 +147,41 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact.exact_copy_groups(load(spark, tables_dir, "documents")).drop("row_hash")
 
 
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (load(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.rank_documents(docs, benchmark)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of the others."""
+    return substrings.remove_repeats(load(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def run_summary(collapsed: DataFrame) -> DataFrame:
+    """From `collapse_runs`: each document's longest run, with digests of all runs and the rest.
+
+    Of runs that are as long, the first counts. Without any, its four columns are null.
+    """
+    most_words = F.array_max("runs.length")
+    longest = F.get("runs", (F.array_position("runs.length", most_words) - 1).cast("int"))
+    lines = F.transform(
+        "runs", lambda r: F.format_string("%s,%s,%s\n", r["start"], r["length"], r["period"])
+    )
+    return collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        _count("runs").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """A split by the CRC-32 of the id, which any tool can repeat. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -1,8 +1,14 @@
-"""Plain words: runs of ASCII letters and digits and of any character beyond ASCII."""
+"""Splitting texts into words, and hashing those.
+
+Plain words are runs of ASCII letters and digits and of any character beyond ASCII. Spaced words are
+whatever lies between ASCII white space.
+"""
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
@@ -17,6 +23,19 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_BYTES).split()
 
 
+def spaced_word_lists(texts: pa.Array) -> pa.ListArray:
+    """The spaced words of each text, without a Python object for any of them."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return pa.ListArray.from_arrays(lists.offsets, lists.values)
+
+
+def plain_word_lists(texts: pa.Array) -> pa.ListArray:
+    """The `plain_words` of each text."""
+    normal = [text.translate(_NORMAL_BYTES) for text in texts.cast(pa.large_binary()).to_pylist()]
+    return spaced_word_lists(pa.array(normal, pa.large_binary()).view(pa.large_string()))
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 

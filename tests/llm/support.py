@@ -1,6 +1,7 @@
 """Small tables of documents and pages."""
 
 import random
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -42,6 +43,10 @@ def prose(seed: int, n_words: int, letters: str = "aeioubdklmnrst") -> str:
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(n_words))
 
 
+def spaced_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def in_order(result: DataFrame) -> Rows:
     """The rows by their first column, which is their id."""
     return sorted(rows_of(result), key=lambda row: row[result.columns[0]])
