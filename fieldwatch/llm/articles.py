@@ -1,116 +1,291 @@
 """Choosing the slots of a page that make up its article.
 
-Slots also hold adverts and comments, which vary from page to page as an article does. So what a
-page marks as furniture, and lists of links, do not count as prose.
+Slots also hold adverts, teasers and comments, which vary from page to page as an article does. They
+are told apart by what they hold on the host's average page, and by their place:
+
+- The body is the first slot after the headline with much of the prose, in repeated paragraphs.
+- The article is the smallest part of the page around the headline and the body.
+- Left out of it are slots of links, lists of signed records, and the boxes that the template puts
+  after or between the paragraphs without a heading of their own.
+- The template's own texts stay only where they head or label the article's slots.
+
+Tags and names decide only what this leaves open. Without a template, a page's own slots stand in
+for the average ones.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
-from itertools import accumulate
-
-from fieldwatch.llm.markup import TEXT_TAGS, Element, Page
-
-# The share of an element's prose that one child must hold for the article to lie in that child.
-_MOST = 0.7
-# An element with several blocks is a menu if this share of its text is in links.
-_MENU_LINKED = 0.8
-
-
-def prose_of_tokens(page: Page) -> list[int]:
-    """The length of each token's text, or 0 if it is furniture."""
-    return _prose(page, _furniture(page))
-
-
-def article_text(page: Page, template: Mapping[int, float]) -> str:
-    """The article's blocks, given the mean prose in the slots of each of the host's tokens."""
-    furniture = _furniture(page)
-    prose = _prose(page, furniture)
-    # If no slot holds anything, the host's pages are copies and say nothing about a template.
-    template = template if any(template.values()) else {}
-    in_slots = [0 if token.key in template else n for token, n in zip(page.tokens, prose)]
-    article = _innermost_holder(page, in_slots, template)
-
-    places = range(article.first, article.last)
-    n_fixed = sum(prose[at] - in_slots[at] for at in places)
-    # More fixed text than filling means that the host repeats its article with small changes.
-    counted = prose if n_fixed > template.get(article.key, _totals(in_slots)(article)) else in_slots
-    chosen = [at for at in places if counted[at]]
-    if chosen and not any(page.tokens[at].element.tag == "h1" for at in chosen):
-        chosen = sorted(chosen + _stray_title(page, article, furniture, template))
-    return "\n".join(page.tokens[at].text for at in chosen)
-
-
-def _totals(amounts: Iterable[int]) -> Callable[[Element], int]:
-    """The sum over an element of one amount per token."""
-    before = [0, *accumulate(amounts)]
-    return lambda element: before[element.last] - before[element.first]
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The marked elements and menus, with all inside them.
-
-    A mark does not count on a wrapper of the content, such as `<div class="with-sidebar">`.
-    """
-    length = _totals(len(token.text) for token in page.tokens)
-    linked = _totals(token.n_linked for token in page.tokens)
-    n_blocks = _totals(bool(token.text) for token in page.tokens)
-    n_landmarks = _totals(token.element.tag in ("main", "h1") for token in page.tokens)
-    root, furniture = page.elements[0], set()
-    for element in page.elements[1:]:
-        is_menu = n_blocks(element) > 1 and linked(element) >= _MENU_LINKED * length(element)
-        if element.parent in furniture or (
-            (element.is_furniture or is_menu)
-            and not (n_landmarks(element) and 2 * length(element) > length(root) > 0)
-        ):
-            furniture.add(element)
-    return furniture
-
-
-def _prose(page: Page, furniture: set[Element]) -> list[int]:
-    """If a page has a single `<article>`, or else a single `<main>`, nothing outside is prose."""
-    scope = page.elements[0]
-    for tag in ("main", "article"):
-        marked = [e for e in page.elements if e.tag == tag and e not in furniture]
-        scope = marked[0] if len(marked) == 1 else scope
-    return [
-        len(token.text) if scope.first < at < scope.last and token.element not in furniture else 0
-        for at, token in enumerate(page.tokens)
-    ]
-
-
-def _innermost_holder(page: Page, in_slots: list[int], template: Mapping[int, float]) -> Element:
-    """Descend while one unrepeated child holds most of the prose, and no title is left behind.
-
-    An element of the template weighs what its slots hold on the host's average page.
-    """
-    own = _totals(in_slots)
-
-    def weight(element: Element) -> float:
-        return template.get(element.key, own(element))
-
-    holder = page.elements[0]
-    while holder.children and holder.tag != "article":
-        children, heaviest = holder.children, max(holder.children, key=weight)
-        total = own(holder) + sum(weight(child) - own(child) for child in children)
-        if (
-            heaviest.tag in TEXT_TAGS
-            or weight(heaviest) <= _MOST * total
-            or Counter(child.key for child in children)[heaviest.key] > 1
-            or any(child.tag == "h1" and own(child) for child in children)
-        ):
-            break
-        holder = heaviest
-    return holder
-
-
-def _stray_title(
-    page: Page, article: Element, furniture: set[Element], template: Mapping[int, float]
-) -> list[int]:
-    """The place of a title in the article's own header, or else of the last one before it."""
-    titles = [
-        (at, token.element)
-        for at, token in enumerate(page.tokens[: article.last])
-        if token.text and token.element.tag == "h1" and token.key not in template
-    ]
-    inside = [at for at, _ in titles if at > article.first and article.parent]
-    return inside[:1] or [at for at, element in titles if element not in furniture][-1:]
+from bisect import bisect
+from collections.abc import Iterator, Mapping
+from itertools import pairwise, takewhile
+
+from fieldwatch.llm.markup import FURNITURE_TAGS, HEADING_TAGS, Element, Hint, Page
+from fieldwatch.llm.slots import Slot, fillings, is_link, is_paragraph, outline_of
+
+# A slot with this share of the heaviest slot's prose is its rival.
+_RIVAL = 0.25
+# The share of its prose that counts for a box with a telling name, and for a sidebar or footer.
+_IF_NAMED, _IF_TAGGED = 0.1, 0.01
+# The share of text in links that makes a menu of a box, and of a list or table.
+_BOX_LINKED, _LIST_LINKED = 0.5, 0.8
+# More paragraphs or records than this on the average page are a repetition.
+_REPEATED = 1.5
+# Paragraphs with this share of the length of the body's are prose of the same kind.
+_ALIKE = 0.6
+_BYLINE_CHARS = 60
+
+_LANDMARKS = ("article", "main")
+_COMPOSED_TAGS = frozenset("pre blockquote figure figcaption td th li dt dd".split())
+
+
+def article_text(page: Page, template: Mapping[int, Slot]) -> str:
+    """The article's blocks, given the average slot of each of the host's template tokens."""
+    reading = _Reading(page, template)
+    if template and not reading.has_title():
+        alone = _Reading(page, {})
+        reading = alone if _is_reprint(reading, alone) else reading
+    places = _Article(reading).places() if reading.body else []
+    return "\n".join(page.tokens[at].text for at in places)
+
+
+class _Reading:
+    """A page seen through a template: its varying texts, its `headline` and its `body` boxes."""
+
+    def __init__(self, page: Page, template: Mapping[int, Slot]) -> None:
+        self.page, self.template = page, template
+        self.own = fillings(outline_of(page), template)
+        self.texts = [at for at, token in enumerate(page.tokens) if token.text]
+        self.varying = [at for at in self.texts if page.tokens[at].key not in template]
+        self.headline = self._headline()
+        self.weights = self._weights(self.headline)
+        self.body = self._body()
+
+    def slot(self, element: Element) -> Slot:
+        return self.template.get(element.key) or self.own[element.key]
+
+    def texts_in(self, element: Element) -> list[int]:
+        return self.texts[bisect(self.texts, element.first) : bisect(self.texts, element.last)]
+
+    def varies(self, element: Element) -> bool:
+        return bisect(self.varying, element.first) < bisect(self.varying, element.last)
+
+    def has_title(self) -> bool:
+        return bool(self.headline) and self._is_title(self.headline)
+
+    def _is_title(self, at: int) -> bool:
+        return self.page.tokens[at].element.tag == "h1" or self._repeats_title(at)
+
+    def _repeats_title(self, at: int) -> bool:
+        text, title = self.page.tokens[at].text, self.page.title
+        return 3 * len(text) > len(title) and text in title
+
+    def _credence(self, headline: int) -> dict[Element, float]:
+        """How much of each element's prose counts. What wraps the headline is above suspicion."""
+        credence: dict[Element | None, float] = {None: 1.0}
+        for element in self.page.elements:
+            wraps = headline and element.holds(headline)
+            if element.hint == Hint.HIDDEN:
+                own = 0.0
+            elif element.tag in FURNITURE_TAGS and not (wraps and element.tag == "form"):
+                own = _IF_NAMED if element.tag in ("form", "header") else _IF_TAGGED
+            else:
+                own = _IF_NAMED if element.hint and not (wraps or element.tag in _LANDMARKS) else 1
+            credence[element] = min(own, credence[element.parent])
+        return credence
+
+    def _weights(self, headline: int) -> dict[Element, float]:
+        credence = self._credence(headline)
+        boxes = (e for e in self.page.elements if e.box is e and e.last > headline)
+        return {box: self.slot(box).prose * credence[box] for box in boxes}
+
+    def _headline(self) -> int:
+        """The place of the foremost varying heading, or 0. One after the prose must be a title."""
+        tokens, credence = self.page.tokens, self._credence(0)
+        headings = [at for at in self.varying if tokens[at].element.tag in HEADING_TAGS]
+        headings = [at for at in headings if credence[tokens[at].element] > _IF_TAGGED]
+        if not all(map(self._is_title, headings)):
+            weights = self._weights(0)
+            end = max(weights, key=weights.get).last
+            headings = [at for at in headings if at < end or self._is_title(at)]
+
+        def rank(at: int) -> tuple:
+            element = tokens[at].element
+            is_masthead = credence[element] < 1 and not _landmark(element)
+            return not self._repeats_title(at), element.tag, is_masthead
+
+        return min(headings, key=rank, default=0)
+
+    def _body(self) -> list[Element]:
+        """All boxes of the key that holds the article's prose; none if nothing does."""
+        weights = self.weights
+        if not (self.template or self.headline):
+            marked = [element for element in self.page.elements if element.tag == "article"]
+            if len(marked) == 1 and not any(e.tag == "main" for e in self.page.elements):
+                weights = {box: n for box, n in weights.items() if marked[0].holds(box.first)}
+        best = max(weights, key=weights.get)
+        is_doubted = weights[best] < self.slot(best).prose and not self.headline
+        if not weights[best] or is_doubted and self.slot(best).n_paragraphs < _REPEATED:
+            return []
+        for token in (self.page.tokens[at] for at in self.varying if at > self.headline):
+            box = token.element.box
+            is_rival = box.key in self.template and weights.get(box, 0) >= _RIVAL * weights[best]
+            if is_rival and is_paragraph(token) and self.slot(box).n_paragraphs > _REPEATED:
+                best = box
+                break
+            if box.key == best.key and is_paragraph(token):
+                break
+        return [box for box in weights if box.key == best.key]
+
+
+def _is_reprint(reading: _Reading, alone: _Reading) -> bool:
+    """Whether a host's pages are versions of one article, which its template then swallows."""
+    if not alone.body:
+        return False
+    body, title = alone.body[0], alone.page.tokens[alone.headline]
+    is_mostly_fixed = 2 * reading.own[body.key].prose < alone.own[body.key].prose
+    if reading.body and reading.body[0].key != body.key:
+        is_outweighed = reading.weights[reading.body[0]] < _RIVAL * alone.weights[body]
+        return is_mostly_fixed and is_outweighed and alone.has_title() and not reading.headline
+    return is_mostly_fixed or alone.has_title() and title.element.box is body
+
+
+class _Article:
+    """The part of a page around its headline and body. The `spine` leads down to those."""
+
+    def __init__(self, reading: _Reading) -> None:
+        self.reading, self.tokens, self.body = reading, reading.page.tokens, reading.body
+        self.landmark = _landmark(self.body[0])
+        is_headed = self._is_headed()
+        anchors = self.body + [self.tokens[reading.headline].element] * is_headed
+        self.root = self._root(anchors)
+        self.spine: set[Element] = set()
+        for anchor in anchors:
+            self.spine.update(takewhile(lambda outer: outer not in self.spine, _outwards(anchor)))
+        own = [at for at in reading.varying if self.tokens[at].element.box.key == self.body[0].key]
+        paragraphs = [at for at in own if is_paragraph(self.tokens[at])] or [self.body[0].first]
+        self.start = min(reading.headline, paragraphs[0]) if is_headed else self.root.first
+        self.last_paragraph = paragraphs[-1]
+
+    def places(self) -> list[int]:
+        """Where the article's blocks are among the tokens."""
+        reading, native = self.reading, set(self._native_texts())
+        filled = [at for at in reading.varying if at in native]
+        fixed = native.difference(filled) if filled else set()
+        roles = {self.tokens[at].element.key for at in filled}
+
+        def is_label(at: int, following: int) -> bool:
+            element = self.tokens[at].element
+            if element.tag in HEADING_TAGS:
+                heads = following in native and reading.varies(self.tokens[following].element.box)
+                return heads and at < filled[-1] and (at > filled[0] or element.tag != "h1")
+            is_amid = filled[0] < at < filled[-1] and element.key in roles
+            return is_amid or element.block is not element and reading.varies(element.block)
+
+        neighbours = pairwise([*reading.texts, 0])
+        labels = [at for at, following in neighbours if at in fixed and is_label(at, following)]
+        return sorted(filled + labels)
+
+    def _is_headed(self) -> bool:
+        """Whether there is a headline, other than the site's name in the page's own header."""
+        element = self.tokens[self.reading.headline].element
+        is_masthead = any(outer.tag == "header" for outer in _outwards(element))
+        is_masthead = is_masthead and not self.reading.template and not _landmark(element)
+        return bool(self.reading.headline) and not is_masthead
+
+    def _root(self, anchors: list[Element]) -> Element:
+        first, last = min(e.first for e in anchors), max(e.last for e in anchors)
+        if self.landmark and self.landmark.tag == "article":
+            first, last = min(first, self.landmark.first), max(last, self.landmark.last)
+        around = (e for e in _outwards(anchors[0]) if e.holds(first) and e.holds(last))
+        return next(e for e in around if e.tag != "section" or self.reading.has_title())
+
+    def _native_texts(self) -> Iterator[int]:
+        """The texts under the root that lie in no foreign element. Of a header, only headings."""
+        native, headers = {self.root}, set()
+        for element in self.reading.page.elements:
+            if element.parent in native and not self._is_foreign(element):
+                native.add(element)
+                if element.parent in headers or element.tag == "header":
+                    headers.add(element)
+        for at in self.reading.texts_in(self.root):
+            element = self.tokens[at].element
+            is_byline = element in headers and element.box.key != self.body[0].key
+            if element in native and (element.tag in HEADING_TAGS or not is_byline):
+                yield at
+
+    def _is_foreign(self, element: Element) -> bool:
+        reading = self.reading
+        if element in self.spine:
+            return False
+        is_beyond = self.landmark and element.first > max(self.landmark.last, self.body[-1].last)
+        if is_beyond or element.hint == Hint.HIDDEN:
+            return True
+        if element.box is not element:
+            if element.block is not element or not element.children:
+                return False
+            is_menu = len(element.children) > 1 and reading.slot(element).link_share >= _LIST_LINKED
+            return is_menu or self._holds_comments(element)
+        if element.tag in FURNITURE_TAGS:
+            return element.tag != "header" or element.last < self.start
+        return self._is_foreign_box(element)
+
+    def _is_foreign_box(self, element: Element) -> bool:
+        reading = self.reading
+        first = bisect(reading.texts, element.first)
+        n_texts = bisect(reading.texts, element.last) - first
+        if not n_texts or element.last < self.start or element.hint == Hint.ADVERT:
+            return True
+        opening = self.tokens[reading.texts[first]]
+        if reading.slot(element).link_share >= _BOX_LINKED or self._holds_comments(element):
+            return True
+        if opening.element.tag in HEADING_TAGS or element.tag == "section":
+            is_authored = reading.template and element.key not in reading.template
+            is_named = element.hint == Hint.WHOLE_NAME and n_texts > 1 and not is_authored
+            return is_named or is_link(opening) or element.tag == "article"
+        before = reading.texts[first - 1]
+        is_headed = self.tokens[before].element.tag in HEADING_TAGS and before != reading.headline
+        return bool(element.hint) or not is_headed and self._is_insert(element)
+
+    def _holds_comments(self, element: Element) -> bool:
+        """Whether this follows the body with repeated records that begin with varying bylines."""
+        if element.parent not in self.spine or element.first < self.last_paragraph:
+            return False
+        reading, texts, n_signed = self.reading, self.reading.texts_in(element), 0
+        for at, following in zip(texts, texts[1:]):
+            byline, said = self.tokens[at], self.tokens[following]
+            if (
+                len(byline.text) < min(_BYLINE_CHARS, len(said.text))
+                and byline.key not in reading.template
+                and byline.element.key != said.element.key
+                and byline.element.tag in ("p", "div", "li", "header", "footer", "address")
+                and said.element.tag in ("p", "div")
+            ):
+                record = next(e for e in _outwards(byline.element) if e.holds(following))
+                is_repeated = reading.slot(record).n_times > _REPEATED
+                n_signed += is_repeated and reading.texts[bisect(reading.texts, record.first)] == at
+        return 5 * n_signed >= len(texts) > 0
+
+    def _is_insert(self, box: Element) -> bool:
+        """Whether the template puts a box beside the body that does not carry on its prose."""
+        reading, body = self.reading, self.body[0]
+        if box.key not in reading.template or box.parent not in self.spine:
+            return False
+        inside = (self.tokens[at].element for at in reading.texts_in(box))
+        if any(e.tag in _COMPOSED_TAGS or e.block.tag in _COMPOSED_TAGS for e in inside):
+            return False
+        boxes = {self.tokens[at].element.box for at in reading.texts_in(box)}
+        own, main = max(map(reading.slot, boxes)), reading.slot(body)
+        is_alike = own.paragraph_length >= _ALIKE * main.paragraph_length
+        if box.first < self.last_paragraph:
+            return not box.children and not is_alike
+        if box.parent.key == body.key:
+            return not (is_alike and own.prose > main.prose)
+        return not (is_alike or own.prose >= main.prose)
+
+
+def _outwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _landmark(element: Element) -> Element | None:
+    return next((outer for outer in _outwards(element) if outer.tag in _LANDMARKS), None)

@@ -7,31 +7,35 @@ the path of elements down to it, so equal tags or texts in different roles are d
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TABLE_TAGS = frozenset("table caption tr td th".split())
+# What HTML itself defines as something other than content.
+FURNITURE_TAGS = frozenset("nav menu header footer aside form fieldset dialog search".split())
+
 # Elements that hold a block of text, and those that arrange such blocks. All others are inline.
-TEXT_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 pre blockquote address ul ol li dl dt dd figure figcaption caption"
-    " details summary".split()
+_TEXT_TAGS = HEADING_TAGS | frozenset(
+    "p pre blockquote address ul ol li dl dt dd figure figcaption details summary".split()
 )
-_FURNITURE_TAGS = frozenset("nav menu header footer aside form fieldset dialog search".split())
-_LAYOUT_TAGS = frozenset("div main article section center hgroup table tr td th".split())
-_BLOCK_TAGS = TEXT_TAGS | _FURNITURE_TAGS | _LAYOUT_TAGS
+_LAYOUT_TAGS = FURNITURE_TAGS | frozenset("div main article section center hgroup".split())
+_BLOCK_TAGS = _TEXT_TAGS | TABLE_TAGS | _LAYOUT_TAGS
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_UNSKIPPED_TAGS = _VOID_TAGS | {"html", "body"}
 
 # For the tags that end a sibling whose end tag was left out: those siblings.
 _ENDS_SIBLING = {"li": {"li"}, "tr": {"tr", "td", "th"}}
 _ENDS_SIBLING |= {tag: pair for pair in ({"dt", "dd"}, {"td", "th"}) for tag in pair}
 
-# Words in a class, id or role by which a page says that an element is not its content.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related share sidebar social sponsor"
-    " sponsored subscribe toolbar widget".split()
+# How the words of a class, id or role begin if they hint that an element is not content.
+_ADVERT_WORD = r"ad\b|ads|advert"
+_FURNITURE_WORD = re.compile(
+    rf"\b(?:{_ADVERT_WORD}|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie"
+    r"|footer|header|menu|modal|nav|newsletter|notice|popup|promo|related|sidebar|sponsor|widget)"
 )
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
@@ -44,22 +48,43 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
+_LEADS_AWAY = re.compile(r"""href\s*=\s*+["']?+(?!#\w)""", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses numbers of thousands of digits, and eight are beyond all code points already.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+class Hint(IntEnum):
+    """What an element's attributes say against it, from nothing up to certainty."""
+
+    NONE = 0
+    PART_OF_A_NAME = 1
+    WHOLE_NAME = 2
+    ADVERT = 3
+    HIDDEN = 4
+
+
 @dataclass(slots=True, eq=False)
 class Element:
-    """`first` and `last` are the places of its start and end among the page's tokens."""
+    """`first` and `last` are the places of its start and end among the page's tokens.
+
+    Text flows in a box, as paragraphs, headings, lists and tables. `box` is the nearest one, which
+    may be the element itself, and `block` is the child of that box in which the element lies.
+    """
 
     tag: str
     key: int
     parent: "Element | None"
-    is_furniture: bool
+    hint: Hint
     first: int
     last: int = 0
     children: list["Element"] = field(default_factory=list)
+    box: "Element | None" = None
+    block: "Element | None" = None
+
+    def holds(self, place: int) -> bool:
+        return self.first <= place <= self.last
 
 
 class Token(NamedTuple):
@@ -72,10 +97,11 @@ class Token(NamedTuple):
 
 
 class Page:
-    """The `tokens` of a page in order, and its `elements`, each after its parent."""
+    """The `title` and `tokens` of a page, and its `elements`, each after its parent."""
 
     def __init__(self, html: str) -> None:
-        root = Element("", 0, None, False, 0)
+        root, title = Element("", 0, None, Hint.NONE, 0), _TITLE.search(html)
+        self.title = " ".join(_decoded(title[1]).split()) if title else ""
         self.elements = [root]
         self.tokens = [Token(root.key, root)]
         self._current = root
@@ -95,10 +121,26 @@ class Page:
         self._end_block()
         while self._current:
             self._close()
+        self._find_boxes()
+
+    def _find_boxes(self) -> None:
+        """A bare `div` among its like or in a list is no box, but a cell of several blocks is."""
+        n_alike = Counter((element.parent, element.key) for element in self.elements)
+        for element in self.elements:
+            parent, children = element.parent, element.children
+            if element.tag in TABLE_TAGS:
+                is_box = element.tag == "td" and len(children) > 1
+            elif element.tag in _TEXT_TAGS:
+                is_box = element.tag in ("p", "ul", "ol") and element.hint
+            else:
+                is_box = children or element.hint or element.tag != "div"
+                is_box = is_box or n_alike[parent, element.key] == 1 and parent is parent.box
+            element.box = element if is_box else parent.box
+            element.block = element if is_box or parent is parent.box else parent.block
 
     def _add_text(self, raw: str) -> None:
         if not self._skipped_depth:
-            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
+            text = _decoded(raw)
             self._pieces.append(text)
             self._n_linked += len(text.strip()) if self._in_link else 0
             self._after_break &= text.isspace()
@@ -118,10 +160,10 @@ class Page:
             self._after_break = True
         elif self._skipped_depth:
             self._skipped_depth += (tag == self._skipped_tag) * (-1 if is_end else 1)
-        elif tag not in _VOID_TAGS and tag not in ("html", "body") and _role(attributes)[1]:
+        elif tag not in _UNSKIPPED_TAGS and _role(attributes)[1] >= Hint.ADVERT:
             self._skipped_tag, self._skipped_depth = tag, 1
         elif tag == "a":
-            self._in_link = not is_end and "href" in attributes.lower()
+            self._in_link = not is_end and bool(_LEADS_AWAY.search(attributes))
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -132,10 +174,9 @@ class Page:
     def _open(self, tag: str, attributes: str) -> None:
         while self._current.tag == "p" or self._current.tag in _ENDS_SIBLING.get(tag, ()):
             self._close()
-        parent, (names, is_furniture) = self._current, _role(attributes)
-        key = _key(f"<{tag} {names}", parent)
-        is_furniture |= tag in _FURNITURE_TAGS
-        element = Element(tag, key, parent, is_furniture, len(self.tokens))
+        parent, (name, hint) = self._current, _role(attributes)
+        key = _key(f"<{tag} {name}", parent)
+        element = Element(tag, key, parent, hint, len(self.tokens))
         parent.children.append(element)
         self.elements.append(element)
         self.tokens.append(Token(key, element))
@@ -156,12 +197,25 @@ def _key(content: str, parent: Element) -> int:
     return xxh3_64_intdigest(content.encode(), parent.key) >> 2 << 1
 
 
-def _role(attributes: str) -> tuple[str, bool]:
-    """An element's class, id and role without numbers, and whether it is furniture or hidden."""
+def _decoded(raw: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
+
+
+def _role(attributes: str) -> tuple[str, Hint]:
+    """An element's first name without numbers, since further ones often vary, and its hint."""
     if not attributes:
-        return "", False
+        return "", Hint.NONE
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
-    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
-    return " ".join(words), is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    given = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    names = [" ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", name)).lower() for name in given]
+    if "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower()):
+        return "", Hint.HIDDEN
+    return next(filter(None, names), ""), max(map(_hint_of, names), default=Hint.NONE)
+
+
+def _hint_of(name: str) -> Hint:
+    if not _FURNITURE_WORD.search(name):
+        return Hint.NONE
+    if " " in name:
+        return Hint.PART_OF_A_NAME
+    return Hint.ADVERT if re.match(_ADVERT_WORD, name) else Hint.WHOLE_NAME

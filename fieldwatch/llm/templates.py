@@ -7,7 +7,7 @@ The method follows ExAlg (Arasu and Garcia-Molina, 2003):
 2. A class is valid if its tokens keep one order, and if it nests with the other classes.
 3. The valid classes, nested, are the template. Its own texts are boilerplate, and what lies between
    its tokens fills the slots.
-4. The article is the innermost part of the template whose slots hold most of the host's prose.
+4. What fills each slot on the host's average page decides which slots are the article.
 
 Vectors are never built. A random projection stands for each, the sum of one hash of the page per
 occurrence, and tasks add it up before any shuffle. So every page has its say, and a host's pages
@@ -16,6 +16,7 @@ never meet in one task.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,24 +25,28 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
-from fieldwatch.llm.articles import article_text, prose_of_tokens
+from fieldwatch.llm import slots
+from fieldwatch.llm.articles import article_text
 from fieldwatch.llm.batches import over_texts, whole_text
 from fieldwatch.llm.markup import Page
 from fieldwatch.llm.urls import host_of
 from fieldwatch.operators.lookups import look_up
-from fieldwatch.sources.scratch import ScratchTable, scratch_table
+from fieldwatch.sources.scratch import ScratchTable, scratch_table, sized_table
 
-MIN_PAGES = 3
+MIN_PAGES = 2
 MIN_SHARE = 0.3
 
 # The share of its pages on which a class must be in order and nested. Others may be cut off.
 _MIN_SOUND = 0.9
-# In an outline, a text has its length as prose, and a tag has one of these in its place.
-_START, _END = -1, -2
 _PAGES_AT_ONCE = 200
 
-_OUTLINE = "keys array<long>, prose array<int>, is_first array<boolean>"
-_SIGHTINGS = "array<struct<key: long, support: long, order: long, prose: long, n_times: long>>"
+_MEASURES = ", ".join(f"{name}: long" for name in slots.Slot._fields)
+_SIGHTINGS = f"array<struct<key: long, support: long, order: long, {_MEASURES}>>"
+
+
+class _Class(NamedTuple):
+    support: int
+    vector: int
 
 
 def extract_main_text(
@@ -50,11 +55,11 @@ def extract_main_text(
     """`page_id`, `url` and the article's `text` of each row, with one line per block.
 
     Character references are decoded and white space is collapsed. Null or empty HTML gives ''. A
-    page without a host, or whose host has too few pages for a template, is judged by its own prose.
+    page without a host, or the only one of its host, is judged by its own prose.
     """
     templates = deduce_templates(pages, min_pages, min_share)
     located = pages.select("page_id", "url", whole_text("html"), host_of("url").alias("host"))
-    text = _with_host_tokens(lambda html, template: article_text(Page(html), template), "string")
+    text = _with_host_tokens(lambda html, own: article_text(Page(html), own), slots.Slot, "string")
     return look_up(located, templates, "host", spread_by="page_id").select(
         "page_id", "url", text("html", "host", "template").alias("text")
     )
@@ -63,51 +68,52 @@ def extract_main_text(
 def deduce_templates(
     pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
 ) -> ScratchTable:
-    """Each `host` with its `template`: a map from its tokens to the mean prose in their slots.
+    """Each `host` with its `template`: a map from its tokens to their average `Slot`.
 
     A token is frequent if it is on `min_pages` pages and on `min_share` of its host's pages, so a
     template is never larger than the host's average page divided by `min_share`.
     """
-    located = pages.select("page_id", F.col("html").alias("text"), host_of("url").alias("host"))
-    outline = over_texts(lambda some: [_outline(Page(h)) for h in some.to_pylist()], _OUTLINE)
-    outlines = scratch_table(
-        located.where("host != ''").select("page_id", "host", outline.alias("outline"))
-    )
-    classes = scratch_table(_equivalence_classes(outlines.rows, min_pages, min_share))
-    sightings = _with_host_tokens(_sound_sightings, _SIGHTINGS)("outline", "host", "classes")
+    outlines = scratch_table(page_outlines(pages))
+    classes = sized_table(equivalence_classes(outlines.rows, min_pages, min_share))
+    sightings = _with_host_tokens(_sound_sightings, _Class, _SIGHTINGS)
+    means = [F.avg(name).cast("float").alias(name) for name in slots.Slot._fields]
     valid = (
         look_up(outlines.rows, classes, "host", spread_by="page_id", how="inner")
-        .select("host", F.inline_outer(sightings))
+        .select("host", F.inline_outer(sightings("outline", "host", "classes")))
         .groupBy("host", "key", "support", "order")
-        .agg(F.count("key").alias("n_sound"), (F.sum("prose") / F.sum("n_times")).alias("prose"))
+        .agg(F.count("key").alias("n_sound"), F.struct(*means).alias("slot"))
         .where(F.col("n_sound") >= _MIN_SOUND * F.col("support"))
     )
-    template = F.map_from_entries(F.collect_list(F.struct("key", "prose"))).alias("template")
-    templates = scratch_table(valid.groupBy("host").agg(template))
+    template = F.map_from_entries(F.collect_list(F.struct("key", "slot"))).alias("template")
+    templates = sized_table(valid.groupBy("host").agg(template))
     outlines.drop()
     classes.drop()
     return templates
 
 
-def _outline(page: Page) -> tuple[list[int], list[int], list[bool]]:
-    keys, prose = [token.key for token in page.tokens], prose_of_tokens(page)
-    for element in page.elements:
-        prose[element.first], prose[element.last] = _START, _END
-    firsts: dict[int, int] = {}
-    return keys, prose, [firsts.setdefault(key, at) == at for at, key in enumerate(keys)]
+def page_outlines(pages: DataFrame) -> DataFrame:
+    """`page_id`, `host` and the `outline` of the pages that have a host."""
 
+    def outline(some: pa.Array) -> list[slots.Outline]:
+        return [slots.outline_of(Page(html)) for html in some.to_pylist()]
 
-def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    located = pages.select("page_id", F.col("html").alias("text"), host_of("url").alias("host"))
+    outlined = over_texts(outline, slots.OUTLINE).alias("outline")
+    return located.where("host != ''").select("page_id", "host", outlined)
+
+
+def equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """Per host, a map from frequent tokens to their class: their `support` and `vector`.
 
     Texts that share their vector with no tag are no piece of the template, only a popular passage.
     """
     page = F.hash("page_id", "outline.keys").alias("page")
-    tokens = F.inline(F.arrays_zip("outline.keys", "outline.prose", "outline.is_first"))
+    tokens = F.inline(F.arrays_zip("outline.keys", "outline.kinds", "outline.is_first"))
+    is_tag = (F.col("kinds") <= slots.END).alias("is_tag")
     vectors = (
         outlines.select("host", page, "outline")
         .select("host", "page", tokens)
-        .groupBy("host", F.col("keys").alias("key"), (F.col("prose") < 0).alias("is_tag"))
+        .groupBy("host", F.col("keys").alias("key"), is_tag)
         .agg(F.count_if("is_first").alias("support"), F.sum("page").alias("vector"))
         .where(F.col("support") >= min_pages)
     )
@@ -124,10 +130,9 @@ def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float)
     )
 
 
-def _sound_sightings(outline: dict, classes: dict[int, dict]) -> list[tuple[int, ...]]:
-    """For the tokens of the classes that are ordered and nested on a page: the prose in them."""
+def _sound_sightings(outline: dict, class_of: dict[int, _Class]) -> list[tuple[int, ...]]:
+    """For the tokens of the classes that are ordered and nested on a page: what fills them."""
     keys = outline["keys"]
-    class_of = {key: tuple(classes[key].values()) for key in classes.keys() & keys}
     sequences = defaultdict(list)
     for key in filter(class_of.__contains__, keys):
         sequences[class_of[key]].append(key)
@@ -138,22 +143,11 @@ def _sound_sightings(outline: dict, classes: dict[int, dict]) -> list[tuple[int,
             orders[name] = order
     _drop_crossing([(key, class_of[key]) for key in keys if key in class_of], orders)
 
-    inside: dict[int, int] = defaultdict(int)
-    so_far, begun = 0, []
-    for key, prose in zip(keys, outline["prose"]):
-        if prose == _START:
-            begun.append((key, so_far))
-        elif prose == _END:
-            start_key, before = begun.pop()
-            inside[start_key] += so_far - before
-        elif class_of.get(key) not in orders:
-            so_far += prose
-
-    sightings = []
+    fixed = {key for order in orders.values() for key in order}
+    filled, sightings = slots.fillings(slots.Outline(**outline), fixed), []
     for name, order in orders.items():
         signature = xxh3_64_intdigest(repr(order).encode()) >> 1
-        n_times = len(sequences[name]) // len(order)
-        sightings += [(key, name[0], signature, inside[key], n_times) for key in order]
+        sightings += [(k, name.support, signature, *filled.get(k, slots.EMPTY)) for k in order]
     return sightings
 
 
@@ -170,18 +164,25 @@ def _drop_crossing(tokens: list[tuple[int, tuple]], orders: dict[tuple, list[int
                 unfinished.pop()
 
 
-def _with_host_tokens(compute: Callable, returns: str) -> Callable[..., Column]:
+def _with_host_tokens(compute: Callable, entry: type, returns: str) -> Callable[..., Column]:
     """A function of a page's value, its host and the host's map of tokens, which may be null."""
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
+    def as_dict(entries: pa.StructArray | None) -> dict:
+        if entries is None:
+            return {}
+        keys, values = entries.flatten()
+        columns = (column.to_numpy().tolist() for column in values.flatten())
+        return dict(zip(keys.to_numpy().tolist(), map(entry, *columns)))
+
     def by_page(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch[0]), _PAGES_AT_ONCE):
                 values, hosts, maps = (column.slice(start, _PAGES_AT_ONCE) for column in batch)
                 hosts = hosts.to_pylist()
                 rows = {host: row for row, host in enumerate(hosts)}
-                tokens = {host: dict(maps[row].as_py() or ()) for host, row in rows.items()}
+                tokens = {host: as_dict(maps[row].values) for host, row in rows.items()}
                 results = [compute(v.as_py(), tokens[host]) for v, host in zip(values, hosts)]
                 yield pa.array(results, arrow_type)
 

@@ -2,14 +2,17 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fieldwatch.llm import queries, templates
 from fieldwatch.llm.articles import article_text
 from fieldwatch.llm.markup import Page
+from fieldwatch.llm.tables import load
 from tests.llm.support import in_order, pages, prose
 from tests.support import assert_same_rows, rows_of, stored_rows
 
@@ -31,14 +34,108 @@ def marked_up(blocks):
     return f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
 
 
-def test_the_sample_pages_give_exactly_their_articles(spark, large_sample_dir):
-    expected = []
-    for row in stored_rows(large_sample_dir, "pages"):
+def sample_articles(tables_dir):
+    for row in stored_rows(tables_dir, "pages"):
         inner = re.search("<article>(.*)</article>", row.pop("html"), re.DOTALL)[1]
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inner))
         text = "\n".join(filter(None, blocks))
-        expected.append(row | {"text": text, "n_chars": len(text)})
-    assert_same_rows(queries.page_texts(spark, large_sample_dir), expected)
+        yield row | {"text": text, "n_chars": len(text)}
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
+def test_the_sample_pages_give_exactly_their_articles(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(queries.page_texts(spark, tables_dir), sample_articles(tables_dir))
+
+
+def test_the_sample_pages_need_no_telling_tag_or_name(spark, large_sample_dir):
+    plain = F.col("html")
+    for name, tag in zip("abc", ("nav", "article", "footer")):
+        plain = F.replace(plain, F.lit(f"<{tag}>"), F.lit(f"<div class={name}>"))
+        plain = F.replace(plain, F.lit(f"</{tag}>"), F.lit("</div>"))
+    plain = F.replace(plain, F.lit('class="ad"'), F.lit("class=d"))
+    table = load(spark, large_sample_dir, "pages").withColumn("html", plain)
+    found = templates.extract_main_text(table).withColumn("n_chars", F.length("text"))
+    assert_same_rows(found, sample_articles(large_sample_dir))
+
+
+# Layouts in which `{n}` stands for n words that vary from page to page and `@` for two to five
+# paragraphs. What stands in square brackets is not part of the article.
+LAYOUTS = {
+    "title apart": '<h1>{5}</h1><article class="post category-social-ads">@</article>',
+    "named body": '<h1>{5}</h1><div class="post category-adverts">@</div>',
+    "teaser": "<main><h1>{5}</h1>@</main>[<div><article><h2>{4}</h2><p>{25}</p></article></div>]",
+    "teaser first": "[<article><h2>{4}</h2><p>{25}</p></article>]<h1>{5}</h1><main>@</main>",
+    "teaser last": "<h1>{5}</h1><main>@</main>[<article><p>{40}</p></article>]",
+    "section": "<article><h1>{5}</h1>@<section id=related-work><h2>Related work</h2>@</section>",
+    "bare section": "<article><h1>{5}</h1>@<section id=related-work><p>{20}</section></article>",
+    "sections": "<div><h1>{5}</h1><section id=a><h2>{2}</h2>@</section><section><h2>{2}</h2>@",
+    "recipe": """<div><h1>{3}</h1><p>{20}<h2>Ingredients</h2><ul><li>{2}<li>{3}<li>salt</ul>
+        <h2>Method</h2><ol class=steps><li><div>Step one</div><p>{15}<li><div>Step two</div><p>{15}
+        </ol>[<h2>Rate this recipe</h2>]</div>""",
+    "wrapper": """[<h1>The Site</h1>]<div class="content has-sidebar"><h2>{5}</h2>@</div>
+        [<div class=x>{15}</div>]""",
+    "inline": '<div><h1>{5}</h1>@<p>{9} is <span class="share-price">{2}</span> today.</div>',
+    "table": "<div><h1>{5}</h1>@<table><tr class=header><th>Name<th>Size<tr><td>{1}<td>kg</table>",
+    "code": """<div><h1>{5}</h1>@<div class=highlight><pre>{4} <span class="hljs-comment">{6}</span>
+        </pre></div></div>""",
+    "comments": "<article><h1>{5}</h1>@[<h3>Replies</h3><ol class=commentlist><li>{40}<li>{9}]",
+    "thread": "<article><h1>{5}</h1>@[<div id=disqus_thread><p>{40}<p>{40}</div>]</article>",
+    "signed": "<div><h1>{5}</h1>@[<div id=x>" + "<div><div id=u>{2}</div><p>{60}</div>" * 5 + "]",
+    "advert": "<article><h1>{5}</h1>@[<div class=adsbox><p>{40}</div>]@</article>",
+    "unnamed advert": "<div><h1>{5}</h1>@[<div class=x>{8}</div>]@[<div class=y>{9}</div>]</div>",
+    "notice": "<div><h1>{5}</h1>@[<div><h3>Join us</h3><p>It is free.</div><p class=x>Wait.]@",
+    "lead": "<div><div class=a><h1>{5}</h1><p>{30}</div><div class=b>@</div></div>[<div>{30}]",
+    "parts": "<h1>{5}</h1><div class=a>@</div><div class=b>@@@</div><div class=c><p>{40}</div>",
+    "continued": "<div><h1>{5}</h1>@<div class=more>@@@</div></div>",
+    "note": "<div><h1>{5}</h1>@<div class=x><p>{12}</div>@</div>",
+    "cells": "<table><tr>[<td><p><a href=/a>{2}</a><p><a href=/b>{2}</a>]<td><h1>{5}</h1>@</table>",
+}
+
+
+def filled_in(layout, number):
+    """A page of a layout, and its article."""
+    seeds = iter(range(1000 * number, 1000 * number + 1000))
+    layout = layout.replace("@", "<p>{40}</p>" * (2 + number % 4))
+    page = re.sub(r"\{(\d+)\}", lambda slot: prose(next(seeds), int(slot[1])), layout)
+    article = re.sub(r"(?s)\[.*?\]|</?span[^>]*>", "", page)
+    blocks = (" ".join(block.split()) for block in re.split("<[^>]*>", article))
+    return re.sub(r"[][]", "", page), "\n".join(filter(None, blocks))
+
+
+@pytest.fixture(scope="module")
+def from_layouts(spark):
+    """The texts found for hosts of two, three and ten pages of each layout."""
+    keys = [(name, size, n) for name in LAYOUTS for size in (2, 3, 10) for n in range(size)]
+    banner, legal = "<div class=top>Welcome!</div>", f"<div class=end>{prose(0, 300)}</div>"
+    middles = {key: f"<center>{filled_in(LAYOUTS[key[0]], key[2])[0]}</center>" for key in keys}
+    rows = [(f"http://{key[0]}.{key[1]}/", banner + middles[key] + legal) for key in keys]
+    return dict(zip(keys, in_order(templates.extract_main_text(pages(spark, rows)))))
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_slots_are_chosen_by_what_they_hold_across_a_host(from_layouts, name):
+    for size in (10, 3, 2):
+        for n in range(size):
+            assert from_layouts[name, size, n]["text"] == filled_in(LAYOUTS[name], n)[1]
+
+
+def test_classes_equal_those_of_explicit_occurrence_vectors(spark, as_on_a_cluster):
+    layouts = [LAYOUTS[name] for name in ("recipe", "table", "notice")]
+    markups = [filled_in(layouts[n % 3], n)[0] for n in range(12)] + ["<p>one of a kind"]
+    parsed = list(map(Page, markups))
+    counts = [Counter(token.key for token in page.tokens) for page in parsed]
+    tags = {token.key for page in parsed for token in page.tokens if not token.text}
+    by_vector, by_class = defaultdict(set), defaultdict(set)
+    for key in set().union(*counts):
+        if sum(key in count for count in counts) >= 0.3 * len(counts):
+            by_vector[tuple(count[key] for count in counts)].add(key)
+
+    outlines = templates.page_outlines(pages(spark, [("http://site/", m) for m in markups]))
+    for key, name in rows_of(templates.equivalence_classes(outlines, 2, 0.3))[0]["classes"]:
+        by_class[tuple(name.values())].add(key)
+    expected = {frozenset(keys) for keys in by_vector.values() if keys & tags}
+    assert len(expected) > 5 and set(map(frozenset, by_class.values())) == expected
 
 
 def test_the_template_alone_tells_the_article_on_pages_without_hints(spark, as_on_a_cluster):
