@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.matching import mentions_any
 from fieldwatch.functions.text import author_names
 from fieldwatch.functions.values import any_of, digest
+from fieldwatch.operators.adjacency import LinkLists
 from fieldwatch.operators.companions import Companions, companions
 from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.paths import nearest_seeds
@@ -97,16 +98,16 @@ def _from_coauthors(network: Companions, numbered: DataFrame) -> Callable[[DataF
     An author gets the values of those met only on short lists one by one, and the total of all who
     are on their long lists, less their own.
     """
-    links = materialize(
+    links = LinkLists.of(
         network.pairs.where("n_large = 0")
         .join(numbered.select("member", "node"), "member")
         .join(numbered.select("member", "node").toDF("other", "target"), "other")
-        .select("node", "target")
+        .select("node", "target", F.lit(1.0).alias("share"))
     )
     in_cohorts = numbered.select("node", "cohort").dropna()
 
     def received(values: DataFrame) -> DataFrame:
-        singly = links.join(values, "node").select("target", "value").toDF("node", "amount")
+        singly = links.send(values.toDF("node", "amount"))
         if not network.has_large:
             return singly
         pooled = in_cohorts.join(values, "node")

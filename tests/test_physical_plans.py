@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldwatch.catalog import named_queries
 from fieldwatch.history.repos import profile_periods
+from fieldwatch.operators.adjacency import LinkLists
 from fieldwatch.operators.timelines import with_running_max, with_slices
+from fieldwatch.sources import scratch
 from tests.support import assert_same_rows, column, day, frame, repo
 
 QUERIES = named_queries()
@@ -108,3 +110,22 @@ def test_a_burst_of_one_key_is_cut_into_even_slices(spark):
     burst = spark.range(8000).withColumns({"key": F.lit("busy"), "at": F.timestamp_micros("id")})
     sizes = column(with_slices(burst, ["key"], ["at"]).groupBy("slice").count(), "count")
     assert sum(sizes) == 8000 and max(sizes) < 2000
+
+
+@pytest.mark.parametrize("links_per_part", [3, 1000])
+def test_a_step_along_link_lists_shuffles_only_the_amounts(spark, links_per_part):
+    links = spark.range(40).selectExpr("id % 4 AS node", "id AS target", "0.5D AS share")
+    lists = LinkLists.of(links, links_per_part)
+    arrivals = lists.send(spark.range(2).selectExpr("id AS node", "2D AS amount"))
+    plan = arrivals._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    assert sorted(map(tuple, arrivals.collect())) == [(n, 1.0) for n in range(40) if n % 4 < 2]
+    assert not spark.catalog.listTables(pattern="fieldwatch_*")
+
+
+@pytest.mark.parametrize("write", [scratch.scratch_table, scratch.sized_table])
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, write):
+    same = "map_from_arrays(sequence(1L, 400L), array_repeat(struct(0D, 'x'), 400)) AS `a.b`"
+    few, many = (write(spark.range(n).selectExpr("id", same)) for n in (10, 3000))
+    assert many.folder.size_in_bytes() < scratch.MAX_BROADCAST_BYTES / 10
+    assert few.is_small() and not many.is_small()
