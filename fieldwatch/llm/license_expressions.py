@@ -1,11 +1,12 @@
 """Licence expressions such as `(MIT OR GPL-2.0-only WITH Classpath-exception-2.0) AND Zlib`."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-_TOKEN = re.compile(r"[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?|\S")
+_TOKEN = re.compile(r"[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?|\S", re.ASCII | re.IGNORECASE)
 
 # An exception grants extra permissions, so it leaves this share of a licence's restriction.
 _LEFT_BY_EXCEPTION = 0.75
@@ -19,16 +20,16 @@ class Terms(NamedTuple):
     named: set[str]
 
 
-def to_postfix(line: str) -> list[str]:
+def to_postfix(line: str, is_known: Callable[[str], bool] = bool) -> list[str]:
     """The expression at the start of a line in postfix order, by the shunting-yard algorithm.
 
-    It ends where the next token cannot continue it, as at a comment's closing mark. An operator
-    left dangling there is dropped and open brackets are closed. Case does not matter.
+    It ends where the next token cannot continue it, as at a comment's closing mark, or where prose
+    begins. An operator left dangling there is dropped and open brackets are closed.
     """
     output: list[str] = []
     waiting: list[str] = []
     wants_operand, n_open = True, 0
-    for token in (match[0] for match in _TOKEN.finditer(line.lower())):
+    for token in _tokens_before_prose(line, is_known):
         if wants_operand and token == "(" and waiting[-1:] != ["with"]:
             waiting.append(token)
             n_open += 1
@@ -50,6 +51,23 @@ def to_postfix(line: str) -> list[str]:
     return output + operators[1:] if wants_operand else output + operators
 
 
+def _tokens_before_prose(line: str, is_known: Callable[[str], bool]) -> Iterator[str]:
+    """The tokens in lower case, up to a plain word that names no known licence.
+
+    Such a word still counts as a name if no other follows it, and it has a capital or comes first.
+    """
+
+    def is_plain(token: str) -> bool:
+        return token.isalpha() and token.lower() not in _PRECEDENCE
+
+    tokens = chain((match[0] for match in _TOKEN.finditer(line)), [""])
+    for at, (token, following) in enumerate(pairwise(tokens)):
+        reads_as_prose = is_plain(following) or at > 0 and token.islower()
+        if is_plain(token) and reads_as_prose and not is_known(token.lower()):
+            return
+        yield token.lower()
+
+
 def evaluate(postfix: list[str], restriction_of: Callable[[str], float]) -> Terms:
     """OR offers the milder side, AND binds to both, and WITH relaxes the licence before it."""
     stack: list[Terms] = []

@@ -2,11 +2,13 @@
 
 One Aho-Corasick automaton finds all notice phrases and `SPDX-License-Identifier` tags in a single
 pass over a text's plain words, so case, punctuation and line breaks inside a phrase do not matter.
-The expression after a tag is then parsed and evaluated. Nothing is shuffled.
+The words around a phrase can deny it or add conditions. The expression after a tag is parsed and
+evaluated. Nothing is shuffled.
 """
 
 import re
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,13 +23,15 @@ from fieldwatch.llm.words import plain_words, word_bounds
 # Phrases from the usual notices, and the label of the licence that each announces.
 NOTICES = {
     "under the mit license": "mit",
+    "mit license": "mit",
     "mit licensed": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "apache license": "apache",
     "apache license version 2": "apache-2",
     "apache license 2 0": "apache-2",
     "redistribution and use in source and binary forms": "bsd",
-    "under the bsd license": "bsd",
-    "under the isc license": "isc",
+    "bsd license": "bsd",
+    "isc license": "isc",
     "mozilla public license": "mpl",
     "mozilla public license version 2": "mpl-2",
     "mozilla public license v 2": "mpl-2",
@@ -40,16 +44,20 @@ NOTICES = {
     "under cc by": "cc-by",
     "creative commons attribution": "cc-by",
     "cc by sa": "cc-by-sa",
-    "creative commons attribution sharealike": "cc-by-sa",
     "cc by nd": "cc-by-nd",
-    "creative commons attribution noderivatives": "cc-by-nd",
     "cc by nc": "cc-by-nc",
-    "creative commons attribution noncommercial": "cc-by-nc",
     "cc0 1 0": "cc0",
     "into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
 
+# How the conditions after "Attribution" or "BY" are spelled, in the order of a label's parts.
+CONDITIONS = {
+    "nc": r"nc|non ?commercial",
+    "nd": r"nd|no ?deriv[a-z]*(?: works)?",
+    "sa": r"sa|share ?alike",
+}
+
 # How far each family of licences restricts reuse: 0 is not at all, and 1 grants nothing.
 RESTRICTIONS = {
     **dict.fromkeys(["public-domain", "cc0", "unlicense", "0bsd"], 0.05),
@@ -64,6 +72,18 @@ UNKNOWN_RESTRICTION = 0.8
 
 _TAG = "spdx license identifier"
 _RESERVED = "all-rights-reserved"
+_ATTRIBUTION = "cc-by"
+_SPELLINGS = "|".join(f"(?P<{name}>{spelling})" for name, spelling in CONDITIONS.items())
+_CONDITIONS = re.compile(rf"(?:(?:{_SPELLINGS}|[0-9]|and) )*")
+# Enough words for all conditions in their longest spelling, and a version.
+_CONDITION_WORDS = 12
+# A denial reaches over a few words, but not past the end of its clause or an exception.
+_DENIAL_WORDS = 7
+_DENIERS = frozenset([b"not", b"never", b"nor", b"longer", b"t"])
+_DENIAL = re.compile(
+    r"(?:\b(?:not|never|nor|no\s+longer)|n['’]t)(?:\s+(?!but|except|unless|only)\w+)*\s+\Z",
+    re.IGNORECASE,
+)
 _FINDINGS = """
     n_words long,
     notices array<struct<word: long, end_word: long, phrase: string, label: string>>,
@@ -83,8 +103,9 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
 
     `notices` lists every place of a phrase, counted in words, and `expressions` the tags' contents
     in postfix order. `labels` are all licences named, where the more specific of two overlapping
-    phrases counts. `binding` are those to comply with after taking the milder side of each OR, and
-    `score` is their greatest restriction. "All rights reserved" binds only if no licence is
+    phrases counts, with any `CONDITIONS` after it; a denied phrase ("not released into the public
+    domain") does not. `binding` are those to comply with after taking the milder side of each OR,
+    and `score` is their greatest restriction. "All rights reserved" binds only if no licence is
     granted. A text without any of this, null and empty ones included, scores 0.
     """
 
@@ -103,13 +124,18 @@ def label_of(identifier: str) -> str:
 
 def restriction_of(label: str) -> float:
     """The restriction of the longest family name with which a label or identifier begins."""
-    families = [name for name in RESTRICTIONS if f"{label}-".startswith(f"{name}-")]
-    return RESTRICTIONS[max(families, key=len)] if families else UNKNOWN_RESTRICTION
+    return RESTRICTIONS.get(_family_of(label), UNKNOWN_RESTRICTION)
+
+
+def _family_of(label: str) -> str:
+    families = (name for name in RESTRICTIONS if f"{label}-".startswith(f"{name}-"))
+    return max(families, key=len, default="")
 
 
 def _automaton(notices: Mapping[str, str]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for phrase, label in {**notices, _TAG: ""}.items():
+    british = {re.sub(r"license\b", "licence", phrase): label for phrase, label in notices.items()}
+    for phrase, label in {**british, **notices, _TAG: ""}.items():
         words = plain_words(phrase.encode())
         automaton.add_word(f" {b' '.join(words).decode()} ", (len(words), phrase, label))
     automaton.make_automaton()
@@ -123,13 +149,14 @@ def _findings(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
     tags = [place for place in found if place.phrase == _TAG]
     expressions, in_expression = [], set()
     for tag, line in _lines_after(tags, text):
-        if postfix := to_postfix(line):
+        if postfix := to_postfix(line, lambda name: bool(_family_of(name))):
             expressions.append(postfix)
             n_words = len(plain_words(" ".join(postfix).encode()))
             in_expression.update(range(tag.end_word, tag.end_word + n_words))
 
     terms = [evaluate(postfix, restriction_of) for postfix in expressions]
-    for label in _most_specific([n for n in notices if n.word not in in_expression]):
+    stated = _most_specific([notice for notice in notices if notice.word not in in_expression])
+    for label in {_with_conditions(notice, words) for notice in _undenied(stated, words, text)}:
         terms.append(Terms(restriction_of(label), {label}, {label}))
     granted = [some for some in terms if _RESERVED not in some.chosen] or terms
     return (
@@ -151,15 +178,36 @@ def _places(words: list[bytes], automaton: ahocorasick.Automaton) -> Iterator[_N
         yield _Notice(end_word - n_words, end_word, phrase, label)
 
 
-def _most_specific(notices: list[_Notice]) -> set[str]:
-    """The labels of sorted notices. Of overlapping phrases, the one that ends last counts."""
+def _most_specific(notices: list[_Notice]) -> list[_Notice]:
+    """Of sorted notices whose phrases overlap, the one that ends last."""
     chosen: list[_Notice] = []
     for notice in notices:
         if not chosen or notice.word >= chosen[-1].end_word:
             chosen.append(notice)
         elif notice.end_word > chosen[-1].end_word:
             chosen[-1] = notice
-    return {notice.label for notice in chosen}
+    return chosen
+
+
+def _undenied(notices: list[_Notice], words: list[bytes], text: bytes) -> Iterator[_Notice]:
+    located = cache(lambda: (word_bounds(text)[:, 0], text.decode()))
+    for notice in notices:
+        first = max(notice.word - _DENIAL_WORDS, 0)
+        endings = {word.split("’".encode())[-1] for word in words[first : notice.word]}
+        if notice.label != _RESERVED and endings & _DENIERS:
+            starts, original = located()
+            if _DENIAL.search(original, starts[first], starts[notice.word]):
+                continue
+        yield notice
+
+
+def _with_conditions(notice: _Notice, words: list[bytes]) -> str:
+    if not notice.label.startswith(_ATTRIBUTION):
+        return notice.label
+    following = b" ".join(words[notice.end_word : notice.end_word + _CONDITION_WORDS]).decode()
+    found = _CONDITIONS.match(f"{following} ")
+    named = [name for name in CONDITIONS if found[name] or name in notice.label.split("-")]
+    return "-".join([_ATTRIBUTION, *named])
 
 
 def _lines_after(tags: list[_Notice], text: bytes) -> Iterator[tuple[_Notice, str]]:

@@ -110,6 +110,33 @@ def test_tags_and_notices_are_weighed_together(spark):
     assert outcomes == list(cases.values())
 
 
+def test_conditions_denials_and_prose_after_a_tag_are_heeded(spark):
+    commons, tag = "Creative Commons Attribution", "SPDX-License-Identifier:"
+    cases = {
+        f"{commons} 4.0, a commercial licence": (["cc-by"], 0.2),
+        f"{commons}-Non-Commercial": (["cc-by-nc"], 0.9),
+        f"{commons}-NoDerivs": (["cc-by-nd"], 0.9),
+        f"{commons}-Share Alike": (["cc-by-sa"], 0.6),
+        f"{commons} 3.0 No Derivative Works, Noncommercial": (["cc-by-nc-nd"], 0.9),
+        "under CC BY-NC-SA 4.0": (["cc-by-nc-sa"], 0.9),
+        "not released into the public domain. All rights reserved.": (["all-rights-reserved"], 1),
+        "It isn’t available under the MIT license.": ([], 0),
+        "It is no longer MIT licensed but under the GNU General Public Licence.": (["gpl"], 0.6),
+        "Do not panic. Released into the public domain.": (["public-domain"], 0.05),
+        "Do not use it except under the BSD license.": (["bsd"], 0.2),
+        "Do not copy All rights reserved": (["all-rights-reserved"], 1),
+        "under the terms of the MIT License": (["mit"], 0.2),
+        "The MIT License (MIT)": (["mit"], 0.2),
+        f"{tag} MIT and see the notes": (["mit"], 0.2),
+        f"{tag} mit or zlib and others": (["mit", "zlib"], 0.2),
+        f"{tag} GPL-2.0 with thanks": (["gpl-2"], 0.6),
+        f"{tag} MIT AND Beerware": (["beerware", "mit"], 0.8),
+        f"{tag} See the notes": ([], 0),
+    }
+    found = in_order(licenses.find_licenses(documents(spark, list(cases))))
+    assert dict(zip(cases, ((row["labels"], row["score"]) for row in found))) == cases
+
+
 def test_an_expression_may_name_any_number_of_licences():
     names = {f"license-{n}" for n in range(60_000)}
     terms = evaluate(to_postfix(f"mit OR {' AND '.join(names)}"), licenses.restriction_of)
