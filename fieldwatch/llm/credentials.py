@@ -44,10 +44,11 @@ _NAME_BEFORE = re.compile(
     r"|(?P<secret>pass(?:word|wd|phrase)?|pwd|pin|secret|token|credentials?"
     r"|(?:api|secret|access|private|account|auth)_?key)"
     r"|(?P<endpoint>host(?:_?name)?|server|endpoint|dsn))"
-    r"""["']? *\Z""",
+    r"""["']?\Z""",
     re.ASCII | re.IGNORECASE,
 )
-_NAME_REACH = 40
+# No ending above is longer, with its quote.
+_LONGEST_NAME = 16
 _SIGN = re.compile(r"""[:=](?<=[A-Za-z"' ].)""")
 _VALUE = re.compile(r""" *["']?([^\s"',;&<>]+)""")
 _URL = re.compile(
@@ -128,8 +129,9 @@ def _strong_parts(text: str, tokens: list[re.Match]) -> Iterator[Span]:
 def _weak_parts(text: str, tokens: list[re.Match]) -> Iterator[Span]:
     position = 0
     while sign := _SIGN.search(text, position):
+        name_end = position + len(text[position : sign.start()].rstrip(" "))
+        name = _NAME_BEFORE.search(text, max(name_end - _LONGEST_NAME, 0), name_end)
         position = sign.end()
-        name = _NAME_BEFORE.search(text, max(sign.start() - _NAME_REACH, 0), sign.start())
         if name and (value := _VALUE.match(text, position)):
             yield Span(name.lastgroup, *value.span(1))
             position = value.end()

@@ -87,6 +87,48 @@ def test_weak_parts_without_a_partner_in_scope_are_not_reported(text):
     assert reported(text) == []
 
 
+@pytest.mark.parametrize("n_spaces", [0, 30, 40, 150])
+def test_aligned_settings_link_however_far_their_signs_are_pushed(n_spaces):
+    gap = " " * n_spaces
+    assert reported(f"user{gap}= ada\npwd {gap}= x1") == [("identifier", "ada"), ("secret", "x1")]
+
+
+# Pieces of a settings file: their text, the kind of part in it, and where that part begins.
+PIECES = [
+    ("user=ada", "identifier", 5),
+    ("host: db.example.org", "endpoint", 6),
+    ("pwd  =x1", "secret", 6),
+    (RANDOM, "secret", 0),
+    (ACCESS, "access", 0),
+    ("token=abcdefg", "assign", 0),
+    ("and so on", None, 0),
+    ("\n\n", "scope", 0),
+    ("\n[next]", "scope", 0),
+]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=25), st.integers(0, 60))
+def test_linking_equals_a_test_of_all_pairs_of_parts(pieces, reach):
+    text, scope, parts = "", 0, []
+    for piece, kind, offset in pieces:
+        scope += kind == "scope"
+        if kind in credentials.KINDS:
+            parts.append((scope, kind, len(text) + offset, len(text) + len(piece)))
+        text += f"{piece} "
+
+    def complement(one, other):
+        is_mixed = (one[1] in ("secret", "assign")) != (other[1] in ("secret", "assign"))
+        gap = max(one[2] - other[3], other[2] - one[3])
+        return is_mixed and one[0] == other[0] and gap <= reach
+
+    assert credentials.spans_of(text, reach) == [
+        part[1:]
+        for part in parts
+        if part[1] in credentials.STRONG_KINDS or any(complement(part, other) for other in parts)
+    ]
+
+
 def test_parts_link_up_to_the_reach():
     gap = credentials.REACH - len("pwd=")
     assert len(reported(f"user=ada{' ' * gap}pwd=x1")) == 2
