@@ -89,8 +89,8 @@ def exact_copy_groups(
 
 
 def drop_exact_copies(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
-    """Exactly one row of each of the `exact_copy_groups`, with all its columns."""
-    return keep_rows(docs, exact_copy_groups(docs, compare_texts=compare_texts).where("kept"))
+    """Exactly one row of each of the `exact_copy_groups`, with all columns; see `keep_rows`."""
+    return keep_rows(docs, exact_copy_groups(docs, compare_texts=compare_texts))
 
 
 def _identities(texts: pa.Array) -> list[bytes]:

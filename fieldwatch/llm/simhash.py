@@ -1,29 +1,31 @@
 """Near-duplicate groups from SimHash fingerprints.
 
 Fingerprints that differ in at most `d` bits agree in at least `8 - d` of their eight bytes. Pairs
-are found in an inverted index of (position, byte): its lists are walked to tally the bytes that
-each pair shares, pairs that reach the minimum are kept, and their bit distance is verified.
+are found in an inverted index of (position, byte). A fingerprint walks its `d + 1` shortest lists,
+where it meets every partner. The bytes that each pair shares are tallied, pairs that reach the
+minimum are kept, and their bit distance is verified.
 
 One index over everything would have only 2,048 lists, so it is built in blocks. A pair that reaches
 the minimum has half of its matches in one half of the fingerprint, and so meets in a block keyed by
-that many bytes of one half. Tasks emit a spanning forest in place of their pairs.
+that many bytes of one half. Tasks emit spanning forests, which are then merged.
 
 Copies share a fingerprint and enter once. A crowd of near copies does not, and nearly all of its
-pairs would pass the count filter. So the core of a crowded block is linked without pairs, and the
-rest is cut into tiles of bounded size. No link is lost.
+pairs would pass the count filter. So a fingerprint that is already tied to the centre of its block
+walks no lists: whatever it could still add, the other end of that link finds. A block that is too
+large for a task is split by further bytes, and as a last resort into tiles. No link is lost.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations, repeat
+from itertools import batched, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from fieldwatch.llm.batches import as_bytes, over_texts, ranges, slabs
+from fieldwatch.llm.batches import as_bytes, group_starts, over_texts, ranges
 from fieldwatch.llm.survivors import keep_rows, row_hash
 from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.lookups import look_up
@@ -32,12 +34,14 @@ from fieldwatch.sources.scratch import ScratchTable, frees_scratch, materialize,
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-TILE_SIZE = 2048
+TILE_SIZE = 32_768
 
 _SEED = 42
-_CORE_RADIUS = 9
 _SHINGLES_AT_ONCE = 60_000
-_TALLIES_AT_ONCE = 1_000_000
+_TALLIES_AT_ONCE = 250_000
+_LINKS_PER_MERGE = 1_000_000
+_BATCHES_PER_MERGE = 100
+_LINKS = "a long, b long"
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -102,8 +106,8 @@ def near_copy_groups(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each of the `near_copy_groups`, with all its columns."""
-    return keep_rows(docs, near_copy_groups(docs, shingle_words, max_distance).where("kept"))
+    """Exactly one row of each of the `near_copy_groups`, with all its columns; see `keep_rows`."""
+    return keep_rows(docs, near_copy_groups(docs, shingle_words, max_distance))
 
 
 def near_links(
@@ -112,31 +116,29 @@ def near_links(
     """Edges `(a, b)` that connect distinct fingerprints just as all their near pairs would."""
     if not 0 <= max_distance < 8:
         raise ValueError("near fingerprints must share a byte: max_distance is 0 to 7")
-    n_key_bytes = (8 - max_distance + 1) // 2
-    halves = range(4), range(4, 8)
-    keys = [key for half in halves for key in combinations(half, n_key_bytes)]
+    n_shared = 8 - max_distance
+    n_key_bytes = (n_shared + 1) // 2
+    keys = [key for half in (range(4), range(4, 8)) for key in combinations(half, n_key_bytes)]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, block, prints in _whole_tiles(batches):
-            is_key = np.array([[at in key for at in range(8)] for key in keys])[block >> 32]
-            nodes, node = np.unique(prints, return_inverse=True)
-            root = np.arange(len(nodes))
-            for a, b in _count_filter(tile, prints, is_key, 8 - max_distance - n_key_bytes):
-                near = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= max_distance
-                root = _unite(root, node[a[near]], node[b[near]])
-            linked = nodes != nodes[root]
-            yield pa.record_batch({"a": nodes[linked], "b": nodes[root][linked]})
-
-    entries, of_cores = _entries(fingerprints, keys), []
+        return (_forest(tile, prints, max_distance) for tile, prints in _whole_tiles(batches))
+
+    entries, settled = _in_blocks(fingerprints, F.array([_mask(*key) for key in keys])), []
     crowded = _crowded_blocks(entries, tile_size)
-    if crowded.n_rows:
-        placed, radius = _with_offsets(entries, crowded), F.bit_count("offset")
-        of_cores.append(_core_links(placed.where(radius <= _CORE_RADIUS), max_distance))
-        entries = placed.where(radius.isNull() | (radius > _CORE_RADIUS - max_distance))
+    while crowded.n_rows and n_key_bytes + len(settled) < n_shared:
+        sized = materialize(look_up(entries, crowded, "block", spread_by="fingerprint"))
+        settled.append(_tiles(sized.where("n_slices IS NULL")))
+        # A near pair shares one of any `max_distance + 1` bytes, so one of these longer keys.
+        extended = F.array([_mask(at).bitwiseOR(F.col("key")) for at in range(8)])
+        longer = F.slice(F.array_remove(extended, F.col("key")), 1, max_distance + 1)
+        entries = materialize(_in_blocks(sized.dropna(), longer).distinct())
         crowded = _crowded_blocks(entries, tile_size)
-    tiles, n_tasks = _tiles(entries, crowded), shuffle_partitions(fingerprints.sparkSession)
-    arranged = tiles.repartition(n_tasks, "block", "tile").sortWithinPartitions("block", "tile")
-    return reduce(DataFrame.union, of_cores, arranged.mapInArrow(link, "a long, b long"))
+    last = _tiles(look_up(entries, crowded, "block", spread_by="fingerprint"))
+    tiles, n_tasks = reduce(DataFrame.union, settled, last), shuffle_partitions(last.sparkSession)
+    arranged = tiles.repartition(n_tasks, "tile").sortWithinPartitions("tile")
+    n_mergers = fingerprints.count() * len(keys) // _LINKS_PER_MERGE + 1
+    forests = arranged.mapInArrow(link, _LINKS)
+    return forests.repartition(n_mergers, "a").mapInArrow(_merge_forests, _LINKS)
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -152,15 +154,16 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
 
 
-def _entries(fingerprints: DataFrame, keys: list[tuple[int, ...]]) -> DataFrame:
-    """Each fingerprint in every `block` that it belongs to: the key's number, then its bytes."""
-    blocks = [
-        F.shiftrightunsigned("fingerprint", key[0] // 4 * 32)
-        .bitwiseAND(sum(0xFF << at % 4 * 8 for at in key))
-        .bitwiseOR(number << 32)
-        for number, key in enumerate(keys)
-    ]
-    return fingerprints.select("fingerprint", F.explode(F.array(blocks)).alias("block"))
+def _mask(*positions: int) -> Column:
+    chosen = bytes(0xFF * (at in positions) for at in range(8))
+    return F.lit(int.from_bytes(chosen, "little", signed=True)).cast("long")
+
+
+def _in_blocks(fingerprints: DataFrame, keys: Column) -> DataFrame:
+    """Each fingerprint once per `key`, a mask of bytes, in the `block` of its values there."""
+    keyed = fingerprints.select("fingerprint", F.explode(keys).alias("key"))
+    values = F.col("fingerprint").bitwiseAND(F.col("key"))
+    return keyed.withColumn("block", F.xxhash64("key", values))
 
 
 def _crowded_blocks(entries: DataFrame, tile_size: int) -> ScratchTable:
@@ -168,49 +171,8 @@ def _crowded_blocks(entries: DataFrame, tile_size: int) -> ScratchTable:
     return scratch_table(sizes.where("n_slices > 2"))
 
 
-def _with_offsets(entries: DataFrame, crowded: ScratchTable) -> DataFrame:
-    """In crowded blocks, add the `offset`: the bits that differ from the commonest bytes there."""
-    masks = [F.shiftleft(F.lit(0xFF).cast("long"), 8 * at) for at in range(8)]
-    commonest = [F.mode(F.col("fingerprint").bitwiseAND(mask), True) for mask in masks]
-    centres = (
-        look_up(entries, crowded, "block", spread_by="fingerprint", how="inner")
-        .groupBy("block")
-        .agg(reduce(Column.bitwiseOR, commonest).alias("centre"))
-    )
-    offset = F.col("fingerprint").bitwiseXOR(F.col("centre")).alias("offset")
-    centred = look_up(entries, centres, "block", spread_by="fingerprint")
-    return centred.select("fingerprint", "block", offset)
-
-
-def _core_links(core: DataFrame, max_distance: int) -> DataFrame:
-    """Link fingerprints with few offset bits, at a cost that is linear in their number.
-
-    Two are near just if clearing `max_distance` bits in all makes their offsets equal. So each is
-    listed under every offset that it can be reduced to, and there it needs no other partner than
-    the one that cleared the fewest bits.
-    """
-    rows = core.repartition(shuffle_partitions(core.sparkSession), "fingerprint")
-    rows = rows.withColumns({"n_bits": F.bit_count("offset"), "cleared": F.lit(64)})
-    # Bits are cleared from the top down, so that each choice comes once. -1 clears no more.
-    choices = "filter(sequence(-1, greatest(cleared - 1, -1)), b -> b < 0 OR getbit(offset, b) = 1)"
-    without_bit = "if(cleared < 0, offset, offset ^ shiftleft(1L, cleared))"
-    for _ in range(max_distance):
-        rows = rows.withColumn("cleared", F.explode(F.expr(choices)))
-        rows = rows.withColumn("offset", F.expr(without_bit))
-    own = F.struct((F.col("n_bits") - F.bit_count("offset")).alias("n_cleared"), "fingerprint")
-    return (
-        rows.select(own, F.min(own).over(Window.partitionBy("block", "offset")))
-        .toDF("own", "hub")
-        .where(F.col("own.n_cleared") + F.col("hub.n_cleared") <= max_distance)
-        .select(F.col("own.fingerprint").alias("a"), F.col("hub.fingerprint").alias("b"))
-        .where("a != b")
-        .distinct()
-    )
-
-
-def _tiles(entries: DataFrame, crowded: ScratchTable) -> DataFrame:
+def _tiles(sized: DataFrame) -> DataFrame:
     """Deal each block into slices, and give any two of them a `tile`; most blocks have just one."""
-    sized = look_up(entries, crowded, "block", spread_by="fingerprint")
     n_slices = F.coalesce("n_slices", F.lit(2))
     met = sized.select(
         "block",
@@ -218,43 +180,73 @@ def _tiles(entries: DataFrame, crowded: ScratchTable) -> DataFrame:
         F.pmod(F.xxhash64("fingerprint", "block"), n_slices).alias("own"),
         F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("other"),
     )
-    tile = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
-    return met.where("own != other").select("block", tile.alias("tile"), "fingerprint")
+    tile = F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other"))
+    return met.where("own != other").select(tile.alias("tile"), "fingerprint")
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Regroup sorted rows so that no tile is cut: a tile's number, its block, the fingerprint."""
-    rows = np.empty((3, 0), np.int64)
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Regroup sorted rows of a tile and a fingerprint, so that no tile is cut."""
+    rows = np.empty((2, 0), np.int64)
     for batch in batches:
         rows = np.hstack([rows, [column.to_numpy() for column in batch.columns]])
-        number = np.cumsum(np.diff(rows[:2], prepend=rows[:2, :1]).any(axis=0))
-        if last := np.searchsorted(number, number[-1]):
-            yield number[:last], rows[0, :last], rows[2, :last]
+        if last := group_starts(rows[0])[-1]:
+            yield rows[:, :last]
             rows = rows[:, last:]
     if rows.size:
-        yield np.zeros_like(rows[0]), rows[0], rows[2]
-
-
-def _count_filter(
-    tile: np.ndarray, prints: np.ndarray, is_key: np.ndarray, n_needed: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of entries in one tile that share `n_needed` positional bytes beside its key."""
-    if not n_needed:
-        is_key, n_needed = ~is_key, 1
-    entry, position = np.nonzero(~is_key)
-    term = tile[entry] << 11 | position << 8 | prints[entry] >> 8 * position & 0xFF
-    order = np.argsort(term, kind="stable")
-    postings = entry[order]
-    # An entry's partners in a list are those that follow it there.
-    first = np.argsort(order) + 1
-    n_partners = np.searchsorted(term[order], term, side="right") - first
-    first, n_partners = first.reshape(len(prints), -1), n_partners.reshape(len(prints), -1)
-    load = n_partners.sum(axis=1)
-    for some in slabs(load, _TALLIES_AT_ONCE):
-        a = np.repeat(np.arange(some.start, some.stop), load[some])
-        b = postings[ranges(first[some].ravel(), n_partners[some].ravel())]
-        pairs, n_shared = np.unique(a * len(prints) + b, return_counts=True)
-        yield np.divmod(pairs[n_shared >= n_needed], len(prints))
+        yield rows
+
+
+def _forest(tile: np.ndarray, prints: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """One forest for the near pairs of several tiles. The commonest entries go first."""
+    sizes = np.diff(group_starts(tile), append=len(tile))
+    prints, sizes = prints[(sizes > 1).repeat(sizes)], sizes[sizes > 1]
+    tile = np.arange(len(sizes)).repeat(sizes)
+    postings, firsts, lengths = _byte_index(tile, prints)
+    by_commonness = np.lexsort([-np.log(lengths).sum(axis=1), tile])
+    centre = by_commonness[np.cumsum(sizes) - sizes][tile]
+    shortest = np.argsort(lengths, axis=1)[:, : max_distance + 1]
+    firsts, lengths = (np.take_along_axis(lists, shortest, 1) for lists in (firsts, lengths))
+
+    nodes, node = np.unique(prints, return_inverse=True)
+    root, load, waiting = np.arange(len(nodes)), lengths.sum(axis=1), by_commonness
+    while len(waiting):
+        n_now = np.cumsum(load[waiting]).searchsorted(_TALLIES_AT_ONCE) + 1
+        now, waiting = waiting[:n_now], waiting[n_now:]
+        a, b = now.repeat(load[now]), postings[ranges(firsts[now].ravel(), lengths[now].ravel())]
+        near = _near_pairs(prints[a] ^ prints[b], max_distance)
+        root = _unite(root, node[a[near]], node[b[near]])
+        waiting = waiting[root[node[waiting]] != root[node[centre[waiting]]]]
+    return _stars(nodes, root)
+
+
+def _merge_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unite the forests of different blocks, in each of which a fingerprint may have a link."""
+    for some in batched(batches, _BATCHES_PER_MERGE):
+        links = pa.Table.from_batches(some)
+        nodes, node = np.unique(np.concatenate(links.columns), return_inverse=True)
+        yield _stars(nodes, _unite(np.arange(len(nodes)), *np.split(node, 2)))
+
+
+def _stars(nodes: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
+    linked = nodes != nodes[root]
+    return pa.record_batch({"a": nodes[linked], "b": nodes[root][linked]})
+
+
+def _byte_index(tile: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The entries by (tile, position, byte), and each entry's eight lists: starts and lengths."""
+    terms = tile[:, None] << 11 | np.arange(8) << 8 | prints.view(np.uint8).reshape(-1, 8)
+    order = np.argsort(terms, axis=None)
+    starts = group_starts(terms.ravel()[order])
+    sizes, term = np.diff(starts, append=len(order)), np.empty_like(terms)
+    term.flat[order] = np.arange(len(starts)).repeat(sizes)
+    return order >> 3, starts[term], sizes[term]
+
+
+def _near_pairs(differences: np.ndarray, max_distance: int) -> np.ndarray:
+    """Which pairs pass the count filter on their shared bytes, and then the test of their bits."""
+    n_shared = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
+    counted = np.flatnonzero(n_shared >= 8 - max_distance)
+    return counted[np.bitwise_count(differences[counted].view(np.uint64)) <= max_distance]
 
 
 def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

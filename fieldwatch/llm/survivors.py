@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwatch.functions.values import digest
 from fieldwatch.llm.batches import unused_name
+from fieldwatch.sources.scratch import scratch_table
 
 
 def row_hash() -> Column:
@@ -11,13 +13,28 @@ def row_hash() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each chosen `doc_id` and `row_hash`.
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of `docs` that are `kept`, given one verdict with `doc_id` and `row_hash` for each.
 
-    Repeats of a row are dropped within tasks first, so the texts are shuffled once and evenly.
+    Of rows with the same id and text, one stays: that with the least digest of all its columns,
+    whatever their order. Only the keys of losers and of such repeats are joined, so while those are
+    few enough to broadcast, no other text is shuffled.
     """
     keys = [unused_name(docs, "id_key"), unused_name(docs, "hash_key")]
     id_key = F.coalesce("doc_id", F.lit(0))
-    keyed = docs.withColumns(dict(zip(keys, [id_key, row_hash()]))).dropDuplicates(keys)
-    wanted = chosen.select(id_key, "row_hash").toDF(*keys)
-    return keyed.join(wanted, keys, "left_semi").drop(*keys)
+    exceptions = scratch_table(
+        verdicts.groupBy(id_key.alias(keys[0]), F.col("row_hash").alias(keys[1]))
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+        .where("NOT kept OR n_rows > 1")
+        .drop("n_rows"),
+        n_repeated=F.count_if("kept"),
+    )
+    listed = F.broadcast(exceptions.rows) if exceptions.is_small() else exceptions.rows
+    keyed = docs.withColumns(dict(zip(keys, [id_key, row_hash()])))
+    ordinary = keyed.join(listed, keys, "left_anti").drop(*keys)
+    if not exceptions.metrics["n_repeated"]:
+        return ordinary
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+    repeated = keyed.join(listed.where("kept"), keys, "left_semi").groupBy(*keys)
+    chosen = repeated.agg(F.min_by(F.struct(*columns), digest(*columns)).alias("row"))
+    return ordinary.union(chosen.select("row.*"))

@@ -94,6 +94,40 @@ def test_a_dense_cluster_yields_far_fewer_links_than_pairs(spark):
     assert set(least_connected(range(4096), edges).values()) == {0}
 
 
+def test_twice_the_crowd_of_filled_in_forms_writes_about_twice_the_links(spark):
+    words = prose(1, 60).split()
+    words[20], words[40] = "name%1$s", "code%1$s"
+    forms = spark.range(20_000).withColumn("text", F.format_string(" ".join(words), "id"))
+    prints = forms.select("id", simhash.fingerprint().alias("fingerprint")).toArrow().sort_by("id")
+    n_links = []
+    for size in (10_000, 20_000):
+        values = np.unique(prints["fingerprint"][:size])
+        links = simhash.near_links(spark.createDataFrame(pa.table({"fingerprint": values})))
+        edges = [(row["a"], row["b"]) for row in rows_of(links)]
+        n_links.append(len(edges))
+    assert n_links[1] <= min(2.2 * n_links[0], 8 * len(values))
+
+    bits, nodes = values.view(np.uint64), values.tolist()
+    pairs = (
+        (node, other)
+        for at, node in enumerate(nodes)
+        for other in values[:at][np.bitwise_count(bits[:at] ^ bits[at]) <= 3].tolist()
+    )
+    assert least_connected(nodes, edges) == least_connected(nodes, pairs)
+
+
+def test_with_few_losers_no_text_is_shuffled(spark, capsys):
+    simhash.drop_near_copies(documents(spark, ["same", "same", "other"])).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_of_rows_with_one_id_and_text_the_same_stays_in_any_order(spark):
+    rows, columns = [(1, "same", source) for source in "abcdef"], ["doc_id", "text", "source"]
+    tables = (spark.createDataFrame(some, columns).coalesce(1) for some in (rows, rows[::-1]))
+    one, other = (rows_of(simhash.drop_near_copies(table)) for table in tables)
+    assert one == other and len(one) == 1
+
+
 def test_null_ids_and_repeats_leave_one_row_per_group(spark, as_on_a_cluster):
     long, other = prose(1, 3000), prose(2, 50)
     texts = [long, long, f"{long} more", long, other, other, None, " "]
