@@ -16,6 +16,7 @@ from fieldwatch.sources.tables import (
     amended_share,
     locate,
     read_table,
+    replace_amendable,
     replace_partitions,
     replace_table,
 )
@@ -28,6 +29,12 @@ _PARTITIONS = ("source", "month_start")
 _BY_MONTH = StructType([*DOCUMENTS, StructField("month_start", DateType())])
 
 
+def precedence() -> Column:
+    """A row less its `doc_id`, such that the newest is greatest. A tie goes by `is_stored`."""
+    tie_breakers = [name for name in DOCUMENTS.names if name not in (*RECENCY, "doc_id")]
+    return F.struct(*RECENCY, *tie_breakers, "is_stored")
+
+
 def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The newest row of each document of either side, and its `outcome`.
 
@@ -37,10 +44,8 @@ def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     both = stored.withColumn("is_stored", F.lit(True)).unionByName(
         incoming.withColumn("is_stored", F.lit(False))
     )
-    tie_breakers = [name for name in DOCUMENTS.names if name not in (*RECENCY, "doc_id")]
     merged = both.groupBy("doc_id").agg(
-        F.max(F.struct(*RECENCY, *tie_breakers, "is_stored")).alias("winner"),
-        F.max("is_stored").alias("was_known"),
+        F.max(precedence()).alias("winner"), F.max("is_stored").alias("was_known")
     )
     outcome = F.when(F.col("is_stored"), "kept").when(F.col("was_known"), "updated")
     return merged.select("doc_id", "was_known", "winner.*").select(
@@ -64,7 +69,7 @@ def upsert(incoming: DataFrame, table_path: str, set_aside_path: str) -> DataFra
     stored = table.select(*DOCUMENTS.names)
     if "outcome" not in table.columns or amended_share(spark, table_path) >= MAX_AMENDED_SHARE:
         _set_aside(stored.unionByName(incoming), set_aside_path)
-        n_documents = replace_table(merge(identified(stored), identified(incoming)), table_path)
+        n_documents = replace_amendable(merge(identified(stored), identified(incoming)), table_path)
         log.info("%s was rewritten with %d documents", table_path, n_documents)
         return read_table(spark, table_path)
 

@@ -27,6 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def is_complete(self) -> bool:
         """Whether a Spark write into this folder has been committed."""
         return (self / "_SUCCESS").exists()

@@ -20,6 +20,9 @@ from fieldwatch.sources.folders import Folder, OwnFolder
 
 MAX_SETTINGS_ROWS = 50_000
 
+# In an amendment, a row with this flag takes its key out of the table.
+WITHDRAWN = "is_withdrawn"
+
 _RETIRED = "retired-"
 _AMENDMENTS = "_amendments"
 _AMENDMENT = "amendment"
@@ -31,7 +34,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the `INPUT_TABLES` of a folder, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(tables_dir, name))
+    return current_rows(spark, table_path(tables_dir, name), INPUT_TABLES[name])
 
 
 def load_raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -40,18 +43,28 @@ def load_raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet table with its amendments. With a schema, keep its columns; all must exist."""
-    folder = locate(spark, path)
-    table = spark.read.parquet(folder.uri)
-    if (folder / _AMENDMENTS).holds(f"*/{_AMENDMENT}=*"):
-        [key] = (folder / _AMENDMENTS).child_names()
-        amendments = spark.read.parquet((folder / _AMENDMENTS / key).uri)
-        last_row = F.max_by(F.struct(*table.columns), _AMENDMENT).alias("row")
-        newest = amendments.groupBy(key).agg(last_row)
-        table = newest.select("row.*").unionByName(table.join(amendments, key, "left_anti"))
+    """The `current_rows` of a table. With a schema, keep its columns; all must exist."""
+    table = current_rows(spark, path)
     return table if schema is None else table.select(*schema.names)
 
 
+def current_rows(
+    spark: SparkSession, path: str, declared: StructType | str | None = None
+) -> DataFrame:
+    """A Parquet table as its last writer left it, amendments included. All readers end up here."""
+    folder = locate(spark, path)
+    table = (spark.read.schema(declared) if declared else spark.read).parquet(folder.uri)
+    if not (_takes_amendments(folder) and (folder / _AMENDMENTS).holds(f"*/{_AMENDMENT}=*")):
+        return table
+    [name] = (folder / _AMENDMENTS).child_names()
+    keys, schema = name.split("+"), f"{table.schema.toDDL()}, {WITHDRAWN} boolean, {_AMENDMENT} int"
+    amendments = spark.read.schema(schema).parquet((folder / _AMENDMENTS / name).uri)
+    last_row = F.max_by(F.struct(*amendments.drop(*keys).columns), _AMENDMENT).alias("row")
+    newest = amendments.groupBy(*keys).agg(last_row).select(*keys, "row.*")
+    standing = newest.where(~F.col(WITHDRAWN).eqNullSafe(True)).select(*table.columns)
+    return standing.unionByName(table.join(amendments, keys, "left_anti"))
+
+
 def locate(spark: SparkSession, path: str) -> Folder:
     """Where a table's rows are: at `path`, or in its last version if a swap stopped midway."""
     table = Folder(spark, path)
@@ -98,23 +111,40 @@ def replacing(spark: SparkSession, path: str) -> Iterator[Folder]:
         _swap(staged, table, _versions(table) / _version_name(_RETIRED))
 
 
-def amend_table(rows: DataFrame, path: str, key: str) -> None:
-    """Let `rows` replace those with the same `key` in an existing table, or join them if new.
+def amend_table(rows: DataFrame, path: str, *keys: str) -> None:
+    """Let `rows` replace those with the same `keys` in an existing table, or join them if new.
 
-    They are stored in one new folder inside the table, where `read_table` finds them. No other file
-    is touched, and a reader that knows nothing of amendments still sees a whole, older table.
+    They are stored in one new folder inside the table, where `current_rows` finds all or none of
+    them. No other file is touched, so a plain Parquet reader still sees a whole, older table.
     """
-    amendments = locate(rows.sparkSession, path) / _AMENDMENTS / key
+    amendments = locate(rows.sparkSession, path) / _AMENDMENTS / "+".join(keys)
     with _staging(Folder(rows.sparkSession, path)) as staged:
         rows.write.parquet(staged.uri)
         staged.move_to(amendments / f"{_AMENDMENT}={len(amendments.child_names())}")
 
 
+def replace_amendable(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Like `replace_table`, and mark the table as one whose files will not tell the whole story."""
+    n_rows = replace_table(frame, path, partition_by=partition_by)
+    (Folder(frame.sparkSession, path) / _AMENDMENTS).create()
+    return n_rows
+
+
+def is_amendable(spark: SparkSession, path: str) -> bool:
+    return _takes_amendments(locate(spark, path))
+
+
+def _takes_amendments(table: Folder) -> bool:
+    return table.is_folder() and (table / _AMENDMENTS).exists()
+
+
 def amended_share(spark: SparkSession, path: str) -> float:
     """How much of a table's size lies in amendments. Replacing the table folds them in."""
     table = locate(spark, path)
     amendments = table / _AMENDMENTS
-    return amendments.size_in_bytes() / table.size_in_bytes() if amendments.exists() else 0.0
+    if not amendments.exists():
+        return 0.0
+    return amendments.size_in_bytes() / max(table.size_in_bytes(), 1)
 
 
 def replace_partitions(

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from fieldwatch.schemas import INPUT_TABLES
 from fieldwatch.sources.scratch import scratch_folder
-from fieldwatch.sources.tables import load, table_path
+from fieldwatch.sources.tables import is_amendable, load, locate, table_path
 
 FILES_PER_BATCH = 1000
 
@@ -15,7 +15,12 @@ FILES_PER_BATCH = 1000
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that are in a folder or arrive there later."""
+    """The rows of the Parquet files that are in a folder or arrive there later.
+
+    A table that upserts maintain is refused, since its changes do not arrive as new files.
+    """
+    if is_amendable(spark, folder):
+        raise ValueError(f"{folder} is changed in place; stream the rows that are merged into it")
     # By default Spark skips a file that is a week older than the newest one it has seen.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
@@ -24,11 +29,11 @@ def file_stream(
 def replay(spark: SparkSession, tables_dir: str, name: str, n_batches: int = 3) -> DataFrame:
     """All rows of a stored input table as a stream of about `n_batches` batches.
 
-    A table of enough files is streamed where it lies. Any other is first split into files.
+    A plain table of enough files is streamed where it lies. Any other is first split into files.
     """
     table = load(spark, tables_dir, name)
-    folder, n_files = table_path(tables_dir, name), len(table.inputFiles())
-    if n_files < n_batches:
+    folder, n_files = locate(spark, table_path(tables_dir, name)).uri, len(table.inputFiles())
+    if n_files < n_batches or is_amendable(spark, folder):
         folder = scratch_folder(spark).uri
         rows_per_file = math.ceil(table.count() / n_batches)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
