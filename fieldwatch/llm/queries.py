@@ -20,7 +20,7 @@ from fieldwatch.llm import (
     toxicity,
     urls,
 )
-from fieldwatch.llm.tables import load
+from fieldwatch.llm.tables import load, load_if_present
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -129,8 +129,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether to allow or block each page, by the `URL_RULES` or else by its host's links."""
-    return urls.judge_pages(load(spark, tables_dir, "pages"), URL_RULES)
+    """Whether to allow or block each page, by the `URL_RULES` or else by its host's links.
+
+    The folder may list trusted and blocked hosts in `host_seeds`.
+    """
+    seeds = load_if_present(spark, tables_dir, "host_seeds")
+    return urls.judge_pages(load(spark, tables_dir, "pages"), URL_RULES, seeds)
 
 
 def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

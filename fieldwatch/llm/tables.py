@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.sources.tables import table_path
+from fieldwatch.sources.tables import current_rows, locate, table_path
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int, toxic int",
+    "host_seeds": "host string, trusted boolean",
 }
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the tables of a folder, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return current_rows(spark, table_path(tables_dir, name), SCHEMAS[name])
+
+
+def load_if_present(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    is_present = locate(spark, table_path(tables_dir, name)).exists()
+    return load(spark, tables_dir, name) if is_present else None

@@ -1,30 +1,35 @@
 """Judging web addresses by written rules, and by their host's place in the link graph.
 
-Trust flows from trusted hosts along their links (personalised PageRank), and distrust flows from
-blocked hosts against the links, to those that point at them. Rules have the last word. Everything
-here is a DataFrame expression.
+Trust flows from trusted seeds along the links (personalised PageRank). Distrust flows from blocked
+seeds against the links: a host's distrust is the chance that someone who follows links from it
+reaches such a seed. That depends on its own links alone, so a link farm gains nothing by growing.
+Rules have the last word. Everything here is a DataFrame expression.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwatch.functions.values import ColumnOrName
+from fieldwatch.functions.values import ColumnOrName, constant
+from fieldwatch.operators.adjacency import LINKS_PER_PART, LinkLists
 from fieldwatch.operators.lookups import look_up
-from fieldwatch.sources.scratch import ScratchTable, frees_scratch, materialize, scratch_table
+from fieldwatch.sources.scratch import frees_scratch, materialize, scratch_table, sized_table
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
-MIN_DISTRUST = 0.05
-LINKS_PER_PART = 1000
+MIN_DISTRUST = 0.2
 
-# Words in a host's name that make it a blocked seed: gambling, adult content, pills, spam, adverts.
-BLOCKED_WORDS = (
-    *("casino", "poker", "bets", "betting", "adult", "porn", "xxx"),
-    *("pills", "viagra", "spam", "malware", "phishing", "ads", "adserver"),
-)
+# The trust that all hosts under an allowing rule share. A listed seed has 1 for itself.
+RULE_TRUST = 0.5
+# The distrust that a host starts with if its name hints at gambling, adult content, pills or spam.
+NAME_DISTRUST = 0.05
+SUSPECT_NAME = r"casino|poker|betting|porn|viagra|malware|phish|\b(ads|adult|bets|pills|spam|xxx)\b"
+
+# A host is two nodes of the graph, named with one of these signs: for trust, and for distrust.
+_TRUST, _DISTRUST = "+", "-"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -63,18 +68,19 @@ def judge_pages(
     The longest rule that fits decides, and of two as long the first. Without one, a host is
     blocked if it is a blocked seed, or if its distrust reaches `min_distrust` and exceeds its
     trust. A null or malformed address has an empty host, takes no part in the graph and is allowed.
-    `seeds` (`host`, `trusted`) default to the `default_seeds` among all crawled and linked hosts.
+    `seeds` lists hosts (`host`, `trusted`) beside those that `seed_weights` takes from the rules.
     """
     located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     edges = materialize(host_edges(pages))
-    if seeds is None:
-        seeds = default_seeds(located.select("host").union(edges.select("target")), rules)
-    judged = look_up(located, host_reputation(edges, seeds), "host", spread_by="page_id")
+    weights = seed_weights(located.select("host").union(edges.select("target")), rules, seeds)
+    judged = look_up(located, host_reputation(edges, weights), "host", spread_by="page_id")
     judged = judged.fillna(0.0, ["trust", "distrust"]).withColumn("fit", _longest_fit(rules))
-    is_suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
-    by_graph = F.when(F.col("is_blocked_seed") | is_suspect, "block").otherwise("allow")
-    verdict = F.coalesce("fit.verdict", by_graph).alias("verdict")
-    return judged.select("page_id", "host", "path", "fit.rule", verdict, "trust", "distrust")
+    distrust = F.col("distrust")
+    is_suspect = (distrust >= 1) | (distrust >= min_distrust) & (distrust > F.col("trust"))
+    verdict = F.coalesce("fit.verdict", F.when(is_suspect, "block").otherwise("allow"))
+    return judged.select(
+        "page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "trust", "distrust"
+    )
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
@@ -89,15 +95,35 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
 
 
-def default_seeds(
-    hosts: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[str] = BLOCKED_WORDS
+def seed_weights(
+    hosts: DataFrame, rules: Sequence[Rule], listed: DataFrame | None = None
 ) -> DataFrame:
-    """`host` and `trusted` of those with a blocked word in their name or a rule for all paths."""
-    words = F.split("host", "[^a-z]+")
-    is_listed = F.arrays_overlap(words, F.lit(list(blocked_words)).cast("array<string>"))
-    trusted = F.when(is_listed, False).otherwise(_longest_fit(rules)["verdict"] == "allow")
+    """The `trust` and `distrust` with which each `host` starts, if it has any.
+
+    A host has all distrust if it is `listed` as not `trusted`, even once, or if a rule blocks all
+    its paths. It has a unit of trust if it is listed as trusted. A rule that allows all paths
+    shares `RULE_TRUST` among its hosts, so that nobody can mint trust by registering names under
+    it. A suspect name alone gives far too little distrust to block a host.
+    """
     roots = hosts.where("host != ''").select("host", F.lit("/").alias("path")).distinct()
-    return roots.select("host", trusted.alias("trusted")).dropna()
+    known = roots.select("host", _longest_fit(rules).alias("fit")).select("host", "fit.*")
+    if listed is None:
+        known = known.withColumn("trusted", F.lit(None).cast("boolean"))
+    else:
+        named = listed.where("host != ''").groupBy(_lower(F.col("host")).alias("host"))
+        known = known.join(named.agg(F.min("trusted").alias("trusted")), "host", "full")
+    names = sorted({rule.host + rule.path for rule in rules})
+    sizes = F.array([F.count_if(F.col("rule") == name) for name in names]).cast("array<long>")
+    known = scratch_table(known, sizes=sizes)
+    n_hosts = constant(dict(zip(names, known.metrics["sizes"])), "map<string, long>")[F.col("rule")]
+
+    is_trusted, verdict = F.col("trusted"), F.col("verdict")
+    is_blocked = ~is_trusted | (verdict == "block")
+    is_suspect = F.col("host").rlike(SUSPECT_NAME) & is_trusted.isNull()
+    trust = F.when(is_blocked, 0).when(is_trusted, 1).when(verdict == "allow", RULE_TRUST / n_hosts)
+    distrust = F.when(is_blocked, 1).when(is_suspect, NAME_DISTRUST)
+    weights = known.rows.select("host", trust, distrust).toDF("host", "trust", "distrust")
+    return weights.fillna(0.0).where("trust > 0 OR distrust > 0")
 
 
 @frees_scratch
@@ -108,63 +134,61 @@ def host_reputation(
     tolerance: float = TOLERANCE,
     links_per_part: int = LINKS_PER_PART,
 ) -> DataFrame:
-    """`host`, `trust`, `distrust` and `is_blocked_seed` of every host that a seed reaches.
+    """`host`, `trust` and `distrust` of every host that one of the `seed_weights` reaches.
 
-    Each seed holds one unit. A host passes `damping` of what it receives on in equal parts: trust
-    to the hosts it links to, and distrust to the hosts that link to it. A score is all that a host
-    receives, which is its personalised PageRank up to a constant factor. The flow ends when no host
-    gains over `tolerance` in a step, or that part of its score if the score is above one. So a
-    larger graph needs hardly more steps. A seed listed both ways counts as blocked.
+    Each link of a host has an equal part of `damping`, less the host's own distrust at the start.
+    That part of the host's trust goes along the link, and that part of its target's distrust comes
+    back. A score is all that a host receives, so only a blocked seed's distrust reaches 1.
 
-    A host's links are listed in parts of about `links_per_part`, so a hub is shared among tasks.
+    A host passes on what it has received once that exceeds `tolerance`: for trust, as a part of the
+    average host's. So a step sends only what still matters, and a larger graph needs no more steps.
+    Distrust ends up at most `tolerance * damping / (1 - damping)` too low, as does average trust.
     """
-    n_parts = F.ceil(F.col("degree") / links_per_part)
-
-    def parts_of(sender: str, receiver: str, trusted: bool) -> DataFrame:
-        links = edges.select(sender, receiver).toDF("host", "receiver")
-        degrees = links.groupBy("host").agg(F.count("*").alias("degree"))
-        return (
-            look_up(links, degrees, "host", spread_by="receiver")
-            .groupBy("host", "degree", F.pmod(F.hash("receiver"), n_parts).alias("part"))
-            .agg(F.collect_list("receiver").alias("receivers"), F.lit(trusted).alias("trusted"))
-        )
-
-    def added_up(amounts: DataFrame, more: DataFrame) -> ScratchTable:
-        totals = amounts.unionByName(more, allowMissingColumns=True).groupBy("host", "trusted")
-        sums = [F.sum(name).alias(name) for name in ("score", "fresh")]
-        carried = [F.max(name).alias(name) for name in ("degree", "is_seed")]
-        gain = F.max(F.col("fresh") / F.greatest("score", F.lit(1.0)))
-        return scratch_table(totals.agg(*sums, *carried), gain=gain)
-
-    parts = parts_of("source", "target", True).union(parts_of("target", "source", False))
-    parts = scratch_table(parts)
-    starts = seeds.dropna(subset=["host", "trusted"]).groupBy("host")
-    starts = starts.agg(F.min("trusted").alias("trusted")).withColumns(
-        {"score": F.lit(1.0), "fresh": F.lit(1.0), "is_seed": F.lit(True)}
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("the flow ends only with a damping below 1 and a tolerance above 0")
+    seeds = scratch_table(seeds, trust=F.sum("trust"))
+    degrees = edges.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("degree"))
+    share = damping * (1 - F.coalesce("distrust", F.lit(0.0))) / F.col("degree")
+    senders = degrees.join(seeds.rows, "host", "left").select("host", share).toDF("source", "share")
+    senders = sized_table(senders)
+    links = _in_both_flows(
+        look_up(edges, senders, "source", spread_by="target"),
+        F.struct(_node(_TRUST, "source"), _node(_TRUST, "target").alias("target"), "share"),
+        F.struct(_node(_DISTRUST, "target"), _node(_DISTRUST, "source").alias("target"), "share"),
     )
-    state = added_up(starts, parts.rows.select("host", "trusted", "degree"))
-    while parts.n_rows and (state.metrics["gain"] or 0) > tolerance:
-        sent = state.rows.where("fresh > 0 AND degree > 0").select(
-            "host",
-            "trusted",
-            F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"),
-            (damping * F.col("fresh") / F.col("degree")).alias("amount"),
-        )
-        received = (
-            sent.join(parts.rows.hint("merge"), ["host", "trusted", "part"])
-            .select(F.explode("receivers"), "trusted", "amount", "amount")
-            .toDF("host", "trusted", "score", "fresh")
-        )
-        earlier, state = state, added_up(state.rows.drop("fresh"), received)
-        earlier.drop()
-
-    trusted = F.col("trusted")
-    reached = state.rows.where("score > 0").fillna({"is_seed": False})
-    return reached.groupBy("host").agg(
-        F.sum(F.when(trusted, F.col("score")).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(~trusted, F.col("score")).otherwise(0.0)).alias("distrust"),
-        F.max(F.col("is_seed") & ~trusted).alias("is_blocked_seed"),
+    starts = _in_both_flows(
+        seeds.rows,
+        F.struct(_node(_TRUST, "host"), F.col("trust").alias("amount")),
+        F.struct(_node(_DISTRUST, "host"), F.col("distrust").alias("amount")),
     )
+    is_trust = F.col("node").startswith(_TRUST)
+    usual_trust = min((seeds.metrics["trust"] or 0) / max(senders.n_rows, 1), 1.0)
+    is_due = F.col("amount") > tolerance * F.when(is_trust, usual_trust).otherwise(1.0)
+    lists = LinkLists.of(links.where("share > 0"), links_per_part)
+    amounts = _pushed(starts.where("amount > 0"), lists, is_due)
+    return amounts.groupBy(F.substr("node", F.lit(2)).alias("host")).agg(
+        F.sum(F.when(is_trust, F.col("amount")).otherwise(0.0)).alias("trust"),
+        F.sum(F.when(~is_trust, F.col("amount")).otherwise(0.0)).alias("distrust"),
+    )
+
+
+def _pushed(starts: DataFrame, lists: LinkLists, is_due: Column) -> DataFrame:
+    """Rows whose `amount` adds up to all that reaches each `node`. One that is not due waits."""
+    passed_on, held = [], scratch_table(starts, n_due=F.count_if(is_due))
+    while held.metrics["n_due"]:
+        passed_on.append(held.rows.where(is_due))
+        amounts = lists.send(passed_on[-1]).union(held.rows.where(~is_due))
+        totals = amounts.groupBy("node").agg(F.sum("amount").alias("amount"))
+        held = scratch_table(totals, n_due=F.count_if(is_due))
+    return reduce(DataFrame.union, passed_on, held.rows)
+
+
+def _node(sign: str, host: str) -> Column:
+    return F.concat(F.lit(sign), host).alias("node")
+
+
+def _in_both_flows(rows: DataFrame, for_trust: Column, for_distrust: Column) -> DataFrame:
+    return rows.select(F.inline(F.array(for_trust, for_distrust)))
 
 
 def _lower(text: Column) -> Column:

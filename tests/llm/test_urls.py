@@ -5,6 +5,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldwatch.llm import queries, urls
@@ -41,10 +42,16 @@ def linking(host, *targets):
     return f"https://{host}/", "".join(f'<a href="https://{target}/x">x</a>' for target in targets)
 
 
+def listing(spark, trusted=(), blocked=()):
+    rows = [(host, True) for host in trusted] + [(host, False) for host in blocked]
+    return spark.createDataFrame(rows, "host string, trusted boolean")
+
+
 def test_the_longest_fitting_rule_decides(spark, sample_dir):
     addresses = [row["url"] for row in stored_rows(sample_dir, "pages")] + ODD_URLS
     table = pages(spark, [(url, None) for url in addresses])
-    found = in_order(urls.judge_pages(table, queries.URL_RULES))
+    seeds = listing(spark, blocked=["TELECOM"])
+    found = in_order(urls.judge_pages(table, queries.URL_RULES, seeds))
     rulings = [(r["host"], r["path"], r["rule"], r["rule"] and r["verdict"]) for r in found]
     assert rulings == [plain_ruling(url) for url in addresses]
     assert {row["verdict"] for row in found if row["rule"] is None} == {"allow", "block"}
@@ -77,35 +84,63 @@ def test_long_gaps_inside_an_anchor_are_read_once(spark):
     assert_same_rows(edges, [{"source": "a.org", "target": "b.org"}])
 
 
-def test_distrust_runs_against_the_links_and_trust_outweighs_it(spark):
-    rows = [
-        linking("casino.org", "victim.org"),
-        linking("farm.org", "casino.org"),
-        linking("feeder.org", "farm.org"),
-        linking("press.org", "casino.org"),
-        linking("library.com", "press.org"),
+def test_farms_of_any_size_are_blocked_and_harmless_hosts_are_not(spark, tmp_path):
+    small = [f"s{n}.org" for n in range(20)]
+    large = [f"l{n}.org" for n in range(2000)]
+    bad = [
+        linking("den.org", "victim.org"),
+        *(linking(host, "den.org") for host in small),
+        *(linking(host, "den.org", large[n - 1], "wiki.org") for n, host in enumerate(large)),
+        linking("feeder.org", small[0]),
+        linking("onlinecasino.example.org", *large[:3]),
+    ]
+    good = [
         linking("victim.org"),
-        linking("casino.com"),
+        linking("ads.university.edu"),
+        linking("adult-education.example.org"),
+        linking("college.edu", "adult-education.example.org"),
+        linking("wiki.org", "den.org", *(f"topic{n}.org" for n in range(30))),
+        linking("library.org", "watchdog.org"),
+        linking("watchdog.org", "den.org", "wiki.org"),
+        *(linking(f"throwaway{n}.com", *small) for n in range(2)),
     ]
-    found = in_order(urls.judge_pages(pages(spark, rows), [urls.Rule("allow", "com", "/")]))
-    assert [row["verdict"] for row in found] == ["block"] * 3 + ["allow"] * 4
-
-
-@pytest.mark.parametrize("links_per_part", [urls.LINKS_PER_PART, 2])
-def test_scores_solve_the_pagerank_equations(spark, as_on_a_cluster, links_per_part):
+    pages(spark, bad + good).write.parquet(f"{tmp_path}/pages.parquet")
+    listing(spark, ["library.org"], ["den.org"]).write.parquet(f"{tmp_path}/host_seeds.parquet")
+    found = in_order(queries.url_verdicts(spark, str(tmp_path)))
+    assert [row["verdict"] for row in found] == ["block"] * len(bad) + ["allow"] * len(good)
+
+
+def test_seeds_come_from_the_list_and_from_rules_for_whole_hosts(spark):
+    names = ["a.com", "b.com", "bad.com", "x.bad.com", "casino.org", "x.net", "poker.org", "", None]
+    hosts = spark.createDataFrame([(name,) for name in names * 2], "host string")
+    rules = [*queries.URL_RULES, urls.Rule("block", "bad.com", "/")]
+    listed = listing(spark, ["poker.org", "both.org", None], ["Both.org"])
+    weights = rows_of(urls.seed_weights(hosts, rules, listed))
+    assert {row["host"]: (row["trust"], row["distrust"]) for row in weights} == {
+        **dict.fromkeys(["a.com", "b.com"], (urls.RULE_TRUST / 2, 0)),
+        **dict.fromkeys(["bad.com", "x.bad.com", "both.org"], (0, 1)),
+        "casino.org": (0, urls.NAME_DISTRUST),
+        "poker.org": (1, 0),
+    }
+
+
+@pytest.mark.parametrize("damping, links_per_part", [(urls.DAMPING, 1000), (0.5, 2)])
+def test_scores_solve_the_pagerank_equations(spark, damping, links_per_part):
     draw, n = random.Random(1), 60
     edges = {tuple(draw.sample(range(n), 2)) for _ in range(120)} | {(i, 0) for i in range(1, n)}
     table = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in edges], ["source", "target"])
-    listed = [("h1", True), ("h2", True), ("h0", False), ("h0", True), (None, True), ("h3", None)]
-    seeds = spark.createDataFrame(listed, "host string, trusted boolean")
-    reputation = urls.host_reputation(table, seeds, 0.5, 1e-3, links_per_part)
+    starts = {"trust": np.zeros(n), "distrust": np.zeros(n)}
+    starts["trust"][[1, 2]], starts["distrust"][[0, 3]] = [1, 0.25], [1, 0.05]
+    seeds = spark.createDataFrame(pa.table({"host": [f"h{i}" for i in range(n)], **starts}))
+    reputation = urls.host_reputation(table, seeds, damping, 3e-4, links_per_part)
     found = {row["host"]: row for row in rows_of(reputation)}
-    assert [host for host, row in found.items() if row["is_blocked_seed"]] == ["h0"]
+    assert [host for host, row in found.items() if row["distrust"] >= 1] == ["h0"]
 
     links = np.zeros((n, n))
     links[tuple(zip(*edges))] = 1
-    for name, flows, starts in (("trust", links, [1, 2]), ("distrust", links.T, [0])):
-        passed_on = 0.5 * flows / np.maximum(flows.sum(axis=1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(n) - passed_on.T, np.isin(range(n), starts))
+    per_link = damping * (1 - starts["distrust"]) / np.maximum(links.sum(axis=1), 1)
+    shares = links * per_link[:, None]
+    for name, flows in (("trust", shares.T), ("distrust", shares)):
+        exact = np.linalg.solve(np.eye(n) - flows, starts[name])
         scores = [found.get(f"h{i}", {name: 0})[name] for i in range(n)]
         assert scores == pytest.approx(exact, abs=2e-3)
