@@ -1,5 +1,6 @@
 """Running Python over columns of whole texts, a bounded number of bytes at a time."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import DataType
 from fieldwatch.functions.text import or_empty
 
 CHUNK_BYTES = 1024**2
+PIECE_CHARS = 250_000
 
 
 def whole_text(name: str = "text") -> Column:
@@ -44,6 +46,15 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[some] for some in slabs(pc.binary_length(texts).to_numpy(), CHUNK_BYTES))
 
 
+def pieces_of(text: str, cut_before: re.Pattern) -> Iterator[str]:
+    """A text in pieces, each cut at the first match after `PIECE_CHARS` characters."""
+    start = 0
+    while len(text) > start + PIECE_CHARS and (cut := cut_before.search(text, start + PIECE_CHARS)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def row_chunks(
     batches: Iterator[pa.RecordBatch], max_bytes: int = CHUNK_BYTES, max_rows: int = 2**16
 ) -> Iterator[pa.RecordBatch]:

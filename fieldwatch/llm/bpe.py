@@ -6,7 +6,8 @@ pair keys, merges the lowest-ranked pair of every word at once, and retires the
 
 A text without spaces is one word, and would need a pass for nearly every merge of the vocabulary.
 But no merge is felt further away than the longest token, so a pair also merges as soon as it is the
-lowest within that reach. The tokens are the same.
+lowest within that reach. The tokens are the same. A very long text is cut where white space begins,
+as a word does there in any case, and is encoded a chunk at a time.
 """
 
 import json
@@ -23,7 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.text import WHITE_SPACE
-from fieldwatch.llm.batches import CHUNK_BYTES, offsets_of, over_texts, per_document, ranges, slabs
+from fieldwatch.llm.batches import (
+    CHUNK_BYTES,
+    offsets_of,
+    over_texts,
+    per_document,
+    pieces_of,
+    ranges,
+    slabs,
+)
 from fieldwatch.llm.words import code_points
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -31,6 +40,7 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # The English endings that are a word together with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+_IDS_AT_ONCE = CHUNK_BYTES // 4
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -78,24 +88,38 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A special token's text gives its id; none is added."""
-        words, words_before = self._words(texts.to_pylist())
-        distinct = words.dictionary_encode()
-        ids, offsets = self._merge(*self._symbols(distinct.dictionary))
-        word = distinct.indices.to_numpy()
-        lengths = np.diff(offsets)[word]
-        text_offsets = offsets_of(lengths)[words_before].astype(np.int32)
-        return pa.ListArray.from_arrays(text_offsets, ids[ranges(offsets[word], lengths)])
+        # No cut falls inside a special token.
+        joints = {t[at - 1 : at + 1] for t in self.special_ids for at in range(1, len(t))}
+        guards = "".join(f"(?<!{re.escape(joint)})" for joint in joints if joint[1] in " \n")
+        cut_before = re.compile(rf"(?<=\S)[ \n]{guards}")
+        split = [list(pieces_of(text, cut_before)) for text in texts.to_pylist()]
+        pieces = [piece for some in split for piece in some]
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for some in slabs(np.array([len(piece) for piece in pieces]), CHUNK_BYTES):
+            words, words_before = self._words(pieces[some])
+            distinct = words.dictionary_encode()
+            tokens, offsets = self._merge(*self._symbols(distinct.dictionary))
+            word = distinct.indices.to_numpy()
+            lengths = np.diff(offsets)[word]
+            ids.append(tokens[ranges(offsets[word], lengths)])
+            counts.append(np.diff(offsets_of(lengths)[words_before]))
+        text_offsets = offsets_of(np.concatenate(counts))[offsets_of(list(map(len, split)))]
+        return pa.ListArray.from_arrays(text_offsets.astype(np.int32), np.concatenate(ids))
 
     def decode(self, encoded: pa.ListArray) -> list[str]:
         """The text of each list. Null and unknown ids are skipped; broken UTF-8 gives U+FFFD."""
-        ids = encoded.flatten().fill_null(-1).to_numpy()
-        is_known = (ids >= 0) & (ids < len(self.token_offsets) - 1)
-        ids = ids * is_known
-        lengths = np.diff(self.token_offsets)[ids] * is_known
-        data = self.token_bytes[ranges(self.token_offsets[ids], lengths)].tobytes()
-        n_ids = pc.list_value_length(encoded).fill_null(0).to_numpy()
-        ends = offsets_of(lengths)[offsets_of(n_ids)].tolist()
-        return [data[start:end].decode(errors="replace") for start, end in pairwise(ends)]
+        all_ids = encoded.flatten().fill_null(-1).to_numpy()
+        bounds = offsets_of(pc.list_value_length(encoded).fill_null(0).to_numpy())
+        data, ends = bytearray(), np.zeros(len(bounds), np.int64)
+        for first in range(0, len(all_ids), _IDS_AT_ONCE):
+            ids = all_ids[first : first + _IDS_AT_ONCE]
+            is_known = (ids >= 0) & (ids < len(self.token_offsets) - 1)
+            ids = ids * is_known
+            lengths = np.diff(self.token_offsets)[ids] * is_known
+            data += self.token_bytes[ranges(self.token_offsets[ids], lengths)].tobytes()
+            ends += offsets_of(lengths)[(bounds - first).clip(0, len(ids))]
+        view = memoryview(data)
+        return [str(view[start:end], "utf-8", "replace") for start, end in pairwise(ends.tolist())]
 
     def _words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts in order, and how many come before each text."""
@@ -179,7 +203,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def to_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            for some in slabs(pc.list_value_length(ids).fill_null(0).to_numpy(), CHUNK_BYTES // 4):
+            for some in slabs(pc.list_value_length(ids).fill_null(0).to_numpy(), _IDS_AT_ONCE):
                 yield pa.array(vocabulary.decode(ids[some]), pa.string())
 
     text = F.arrow_udf(to_texts, "string")(F.col("ids").cast("array<int>"))
@@ -192,10 +216,16 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     `packed_ids` are little-endian unsigned 32-bit integers, as training jobs read them.
     """
 
-    def there_and_back(texts: pa.Array) -> list[tuple[int, bytes, str]]:
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
         encoded = vocabulary.encode(texts)
-        ids = np.split(encoded.values.to_numpy().astype("<u4"), encoded.offsets.to_numpy()[1:-1])
-        return [(len(i), i.tobytes(), text) for i, text in zip(ids, vocabulary.decode(encoded))]
+        offsets, ids = encoded.offsets.to_numpy(), np.asarray(encoded.values, "<i4")
+        buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)]
+        columns = {
+            "n_tokens": np.diff(offsets).astype(np.int64),
+            "packed_ids": pa.Array.from_buffers(pa.binary(), len(texts), buffers),
+            "decoded": pa.array(vocabulary.decode(encoded), pa.string()),
+        }
+        return pa.record_batch(columns).to_struct_array()
 
     returns = "n_tokens long, packed_ids binary, decoded string"
     return per_document(docs, over_texts(there_and_back, returns))

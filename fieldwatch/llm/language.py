@@ -6,8 +6,10 @@ with L1 and L2 penalties (FTRL-Proximal; McMahan et al., 2013), which leaves mos
 A fifth of that sample is kept out of the fit to choose the temperature that calibrates the scores.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from fieldwatch.llm.batches import over_texts, per_document, ranges, text_chunks, whole_text
+from fieldwatch.llm.batches import (
+    PIECE_CHARS,
+    over_texts,
+    per_document,
+    pieces_of,
+    ranges,
+    text_chunks,
+    whole_text,
+)
 from fieldwatch.llm.samples import SampleBound, labelled_sample, text_stubs
 from fieldwatch.llm.words import MIXER, code_points
 
@@ -28,6 +38,8 @@ _LONGEST_NGRAM = 3
 # Excerpts of so many words are learned beside each whole text, since short texts are the hard ones.
 _EXCERPT_WORDS = (2, 5, 15)
 _CALIBRATE_EVERY = 5
+# Where a long text may be cut. Sigma is the one letter whose lower case depends on its neighbours.
+_ANYWHERE_BUT_AT_SIGMA = re.compile("(?<!Σ)[^Σ]")
 _VECTORS = "array<struct<buckets: array<int>, values: array<float>>>"
 
 
@@ -120,12 +132,24 @@ def _prediction(model: LanguageModel) -> Column:
 
 def _ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of a text's character n-grams, and how often each occurs."""
-    points = code_points(f" {text.lower().replace('\n', ' ')} ")
+    if len(text) <= PIECE_CHARS:
+        return np.unique(_ngram_buckets(f" {text.lower()} "), return_counts=True)
+    counts, tail = np.zeros(2**_BUCKET_BITS, np.int64), ""
+    for piece in chain(" ", pieces_of(text, _ANYWHERE_BUT_AT_SIGMA), " "):
+        joined = tail + piece.lower()
+        counts += np.bincount(_ngram_buckets(joined), minlength=len(counts))
+        counts -= np.bincount(_ngram_buckets(tail), minlength=len(counts))
+        tail = joined[1 - _LONGEST_NGRAM :]
+    return np.flatnonzero(counts).astype(np.int32), counts[counts > 0]
+
+
+def _ngram_buckets(text: str) -> np.ndarray:
+    points = code_points(text.replace("\n", " "))
     hashes, buckets = np.zeros(len(points) + 1, np.uint64), []
     for offset in range(_LONGEST_NGRAM):
         hashes = (hashes[:-1] + points[offset:]) * MIXER
         buckets.append((hashes >> np.uint64(64 - _BUCKET_BITS)).astype(np.int32))
-    return np.unique(np.concatenate(buckets), return_counts=True)
+    return np.concatenate(buckets)
 
 
 def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +160,8 @@ def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _with_excerpts(text: str) -> Iterator[str]:
     yield text
-    words = text.split()
+    first = xxh3_64_intdigest(text.encode()) % max(len(text) - PIECE_CHARS, 1)
+    words = text[first : first + PIECE_CHARS].split()
     for length in _EXCERPT_WORDS:
         if len(words) > length:
             start = xxh3_64_intdigest(text.encode(), length) % (len(words) - length + 1)

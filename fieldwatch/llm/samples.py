@@ -11,19 +11,18 @@ from fieldwatch.llm.batches import whole_text
 from fieldwatch.session import shuffle_partitions
 from fieldwatch.sources.scratch import scratch_table
 
-MAX_LABELS = 1000
-
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most rows and bytes of text in a sample.
+    """The most rows, bytes of text and labels in a sample.
 
     Every label gets an equal share of both, so a rare label is taken whole. Texts are never cut:
-    a label's last one may run over its share of the bytes.
+    a label's last one may run over its share of the bytes. More labels are an error.
     """
 
     max_rows: int = 50_000
     max_bytes: int = 16 * 1024**2
+    max_labels: int = 1000
 
 
 def text_stubs(docs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -59,9 +58,9 @@ def labelled_sample(
 
 
 def _choose(population: DataFrame, bound: SampleBound) -> pa.Table:
-    sizes = dict(population.groupBy("label").count().take(MAX_LABELS + 1))
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"a classifier can have at most {MAX_LABELS} labels")
+    sizes = dict(population.groupBy("label").count().take(bound.max_labels + 1))
+    if len(sizes) > bound.max_labels:
+        raise ValueError(f"there are over {bound.max_labels} labels; raise the bound's max_labels")
     n_labels = max(len(sizes), 1)
     n_rows, n_bytes = max(bound.max_rows // n_labels, 1), max(bound.max_bytes // n_labels, 1)
 

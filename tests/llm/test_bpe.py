@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fieldwatch.llm import bpe, queries
+from fieldwatch.llm import batches, bpe, queries
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 from tests.support import assert_same_rows, stored_rows
 
@@ -113,3 +113,11 @@ def test_a_tokenizer_of_another_kind_is_refused(tokenizer_file, tmp_path):
     (tmp_path / "other.json").write_text(json.dumps(spec | {"normalizer": {"type": "Lowercase"}}))
     with pytest.raises(ValueError, match="byte-level"):
         bpe.Vocabulary.from_file(tmp_path / "other.json")
+
+
+def test_a_text_in_pieces_has_the_tokens_of_the_whole(library, vocabulary, monkeypatch):
+    for module, name in ((batches, "PIECE_CHARS"), (bpe, "CHUNK_BYTES"), (bpe, "_IDS_AT_ONCE")):
+        monkeypatch.setattr(module, name, 7)
+    texts = ["".join(random.Random(n).choices(FRAGMENTS, k=n)) for n in range(150)]
+    encoded = vocabulary.encode(pa.array(texts))
+    assert encoded.to_pylist() == ids_of(library, texts) and vocabulary.decode(encoded) == texts

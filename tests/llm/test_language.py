@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,42 @@ def test_held_out_documents_teach_nothing(spark, sample_dir, tmp_path):
     assert_same_rows(*(found.where("NOT held_out") for found in both))
 
 
+def test_sparse_steps_equal_dense_follow_the_regularised_leader():
+    draw = np.random.default_rng(1)
+    x = (draw.random((12, 9)) * (draw.random((12, 9)) < 0.5) + np.eye(12, 9)).astype(np.float32)
+    labels, training = np.arange(12) % 3, language.Training(l1=0.3, batch_rows=1, min_steps=1)
+    rows = [{"buckets": np.flatnonzero(row), "values": row[row > 0]} for row in x]
+    vectors = language._Vectors(pa.array(rows))
+    found = language._follow_the_leader(vectors, labels, np.arange(12), training)
+
+    z, n = np.zeros((2, 9, 3))
+
+    def weights():
+        rate = (training.beta + np.sqrt(n)) / training.alpha + training.l2
+        return np.where(abs(z) <= training.l1, 0, (np.sign(z) * training.l1 - z) / rate)
+
+    for epoch in range(training.min_epochs):
+        for row in np.random.default_rng(epoch).permutation(12):
+            odds = np.exp(x[row] @ weights())
+            slope = np.outer(x[row], odds / odds.sum() - np.eye(3)[labels[row]])
+            z += slope - (np.sqrt(n + slope**2) - np.sqrt(n)) / training.alpha * weights()
+            n += slope**2
+    assert 0 < np.count_nonzero(found) < found.size
+    assert found == pytest.approx(weights(), abs=1e-3)
+
+
+def test_a_text_in_pieces_has_the_ngrams_of_the_whole():
+    text = prose(1, 150_000, "aÄbΣж\n")
+    whole = np.unique(language._ngram_buckets(f" {text.lower()} "), return_counts=True)
+    assert all(map(np.array_equal, language._ngram_counts(text), whole))
+
+
+def test_the_number_of_labels_is_part_of_the_bound(spark):
+    rows = corpus(spark, [(prose(n, 5), f"lang{n}") for n in range(3)])
+    with pytest.raises(ValueError, match="max_labels"):
+        language.fit(rows, SampleBound(max_labels=2))
+
+
 def test_scores_are_calibrated_on_short_and_ambiguous_texts(model):
     names = list(ALPHABETS) * 1000
     found = [model.predict(prose(n + 1000, 1 + n % 4, ALPHABETS[x])) for n, x in enumerate(names)]
