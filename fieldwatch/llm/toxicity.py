@@ -1,11 +1,14 @@
 """A toxicity classifier that is trained not to react to the mention of a group.
 
-It is a logistic regression on the words, stems and word pairs of a text. Weights are sparse and
-never negative, so no amount of harmless text can dilute an insult. Labelled data often mentions a
-group only where it is attacked, and a plain model then takes the mention for the attack. To prevent
-that, each labelled sentence with an identity term is paired with copies in which the term is
-swapped, and the squared change of the log-odds is added to the loss (counterfactual logit pairing;
-Garg et al., 2019).
+It is a logistic regression on the words, stems and word pairs of a passage. A text scores as its
+worst passage. Weights are sparse and never negative. So no amount of harmless text can dilute an
+insult, and none adds up to one. Insults tend to come together, and would then share one weight. So
+the few words around each unmistakable one are learned as a toxic example of their own.
+
+Labelled data often mentions a group only where it is attacked, and a plain model then takes the
+mention for the attack. To prevent that, each labelled sentence with an identity term is paired with
+copies in which the term is swapped, and the squared change of the log-odds is added to the loss
+(counterfactual logit pairing; Garg et al., 2019).
 """
 
 import re
@@ -19,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwatch.llm.batches import over_texts
+from fieldwatch.llm.batches import offsets_of, over_texts, pieces_of
 from fieldwatch.llm.samples import SampleBound, labelled_sample, text_stubs
 from fieldwatch.llm.words import window_hashes, word_hashes
 
@@ -36,11 +39,18 @@ IDENTITY_TERMS = (
 )
 FAIRNESS = 1.0
 SPARSITY = 0.5
+PASSAGE_WORDS = 256
 
 _WORD = re.compile(r"[^\W_]+")
+_BETWEEN_WORDS = re.compile(r"[\W_]")
 # A word's first so many bytes are features too, so that its rare forms count like the common ones.
 _STEM_BYTES = (4, 5, 6, 7)
-_EXAMPLE = "features array<long>, swaps array<struct<removed: array<long>, added: array<long>>>"
+_EXAMPLE = """
+    features array<long>, swaps array<struct<removed: array<long>, added: array<long>>>, text string
+"""
+# A feature is unmistakable if it alone gives these odds. Its excerpts have so many words.
+_UNMISTAKABLE_ODDS = 9
+_EXCERPT_WORDS = 8
 # So many average documents are added to those with a feature, when judging how telling it is.
 _DOUBT = 5
 _MAX_PASSES = 20
@@ -55,11 +65,31 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    passage_words: int = PASSAGE_WORDS
 
     def probability(self, text: str) -> float:
-        present = _features(_words(text))
-        found = present.searchsorted(self.features, "right") > present.searchsorted(self.features)
-        return float(_sigmoid(self.bias + self.weights[found].sum()))
+        """That of the worst `passage_words` consecutive words, wherever they begin."""
+        worst, words = 0.0, []
+        for piece in pieces_of(text, _BETWEEN_WORDS):
+            words = words[-self.passage_words :] + _words(piece)
+            worst = max(worst, self._worst_passage(words))
+        return float(_sigmoid(self.bias + worst))
+
+    def _worst_passage(self, words: list[str]) -> float:
+        """The greatest sum of weights in a passage. A feature counts once in each."""
+        if not len(self.features):
+            return 0.0
+        keys = _keys_in_place(words)
+        slots = self.features.searchsorted(keys)
+        hits = np.flatnonzero(self.features.take(slots, mode="clip") == keys)
+        if not len(hits):
+            return 0.0
+        feature, at = np.divmod(np.unique(slots[hits] * len(words) + hits % len(words)), len(words))
+        # A hit adds to the passages that hold it, but not the same feature's hit before it.
+        before = np.where(np.diff(feature, prepend=-1) == 0, np.roll(at, 1), -1)
+        first = np.maximum(before, at - self.passage_words) + 1
+        weights = self.weights[feature]
+        return np.bincount(np.r_[first, at + 1], np.r_[weights, -weights]).cumsum().max()
 
 
 def fit(
@@ -79,16 +109,19 @@ def fit(
     groups = {term: sorted({*own} - {term}) or [""] for own in identity_terms for term in own}
 
     def describe(texts: pa.Array) -> list:
-        return [(_features(_words(t)), list(_swaps(t, groups))) for t in texts.to_pylist()]
+        return [(_features(t), list(_swaps(t, groups)), t) for t in texts.to_pylist()]
 
     label = (F.col("toxic").cast("int") != 0).cast("int").alias("label")
     stubs = text_stubs(docs, "doc_id").join(labels.select("doc_id", label).distinct(), "doc_id")
     sample = labelled_sample(docs, stubs, over_texts(describe, _EXAMPLE), bound)
-    return _Objective(sample, fairness, sparsity).minimize()
+    objective = _Objective(sample, fairness, sparsity)
+    texts = pc.struct_field(sample["features"], "text").filter(pc.equal(sample["label"], 1))
+    objective.add_toxic([f for t in texts for f in _excerpts(t.as_py(), objective.unmistakable)])
+    return objective.minimize()
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and the `score` of each row: the probability that its whole text is toxic.
+    """`doc_id` and the `score` of each row: the probability that its worst passage is toxic.
 
     Null and empty texts get the lowest score, that of a text without any telling word.
     """
@@ -100,12 +133,31 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.casefold())
 
 
-def _features(words: list[str]) -> np.ndarray:
-    """The distinct keys of the words, of their stems and of neighbouring pairs, sorted."""
+def _keys_in_place(words: list[str]) -> np.ndarray:
+    """The keys of all words, then of their stems by length, and then of neighbouring pairs."""
     encoded = " ".join(words).encode().split()
     hashes, beginnings = word_hashes(encoded), np.array(encoded, "S8").view("<u8")
     stems = [beginnings & np.uint64(256**length - 1) for length in _STEM_BYTES]
-    return _distinct(np.concatenate([hashes, *stems, window_hashes(hashes, 2)]).view(np.int64))
+    return np.concatenate([hashes, *stems, window_hashes(hashes, 2)]).view(np.int64)
+
+
+def _features(text: str) -> np.ndarray:
+    """The distinct keys in a text, sorted."""
+    keys, words = np.zeros(0, np.int64), []
+    for piece in pieces_of(text, _BETWEEN_WORDS):
+        words = words[-1:] + _words(piece)
+        keys = _distinct(np.concatenate([keys, _keys_in_place(words)]))
+    return keys
+
+
+def _excerpts(text: str, wanted: np.ndarray) -> Iterator[np.ndarray]:
+    """The features of those short stretches of a longer text that have one of the `wanted`."""
+    for piece in pieces_of(text, _BETWEEN_WORDS):
+        if len(wanted) and len(words := _words(piece)) > _EXCERPT_WORDS:
+            keys = _keys_in_place(words)
+            hits = np.flatnonzero(wanted.take(wanted.searchsorted(keys), mode="clip") == keys)
+            for first in np.unique(hits % len(words) // _EXCERPT_WORDS) * _EXCERPT_WORDS:
+                yield _distinct(_keys_in_place(words[first : first + _EXCERPT_WORDS + 1]))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -122,7 +174,7 @@ def _swaps(text: str, groups: dict[str, Sequence[str]]) -> Iterator[tuple[np.nda
             continue
         draw = Random(sentence)
         swapped = [draw.choice(groups[word]) if word in groups else word for word in words]
-        before, after = _features(words), _features(swapped)
+        before, after = _features(sentence), _features(" ".join(swapped))
         lost = np.setdiff1d(before, after, assume_unique=True)
         yield lost, np.setdiff1d(after, before, assume_unique=True)
         yield lost, lost[:0]
@@ -164,7 +216,26 @@ class _Objective:
         self.weights = np.zeros(len(self.features))
         self.margins = np.zeros(len(sample) + len(swaps))
         self.bias = 0.0
-        self.penalties = sparsity / self._log_odds_ratios().clip(0.1) ** 2
+        ratios = self._log_odds_ratios()
+        self.penalties = sparsity / ratios.clip(0.1) ** 2
+        prior_odds = (self.importance @ self.labels + 1) / (self.importance @ (1 - self.labels) + 1)
+        is_telling = prior_odds * np.exp(ratios) >= _UNMISTAKABLE_ODDS
+        self.unmistakable = np.setdiff1d(self.features[is_telling], lists[1].flatten())
+
+    def add_toxic(self, examples: list[np.ndarray]) -> None:
+        """Add toxic documents that have only known features, and weigh as much as the others."""
+        if not examples:
+            return
+        first, n = len(self.labels), len(examples)
+        feature = self.features.searchsorted(np.concatenate(examples))
+        rows = np.arange(first, first + n).repeat(list(map(len, examples)))
+        self.rows[self.rows >= first] += n
+        self.rows = np.insert(self.rows, self.offsets[feature], rows)
+        self.signs = np.insert(self.signs, self.offsets[feature], 1)
+        self.offsets += offsets_of(np.bincount(feature, minlength=len(self.features)))
+        self.importance = np.append(self.importance, [self.importance[self.labels.argmax()]] * n)
+        self.labels = np.append(self.labels, [1] * n)
+        self.margins = np.zeros(len(self.margins) + n)
 
     def minimize(self) -> ToxicityModel:
         """Coordinate descent over a working set, which grows by the most promising features."""

@@ -2,11 +2,13 @@
 
 import random
 from statistics import fmean
+from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import queries, toxicity
+from fieldwatch.llm import batches, queries, toxicity
 from fieldwatch.llm.tables import load
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 from tests.support import assert_same_rows, column, rows_of, stored_rows
@@ -35,6 +37,51 @@ def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     assert share_right(row for row in tested if row["toxic"] and row["quality"]) > 0.95
 
 
+def test_length_raises_no_score_and_hides_no_insult(spark, large_sample_dir):
+    docs, labels = (load(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(large_sample_dir, "documents")}
+    clean = [row["doc_id"] for row in stored_rows(large_sample_dir, "labels") if not row["toxic"]]
+    words = " ".join(texts[i] for i in clean if crc32(b"%d" % i) % 5 == 0).split()[:100_000]
+    assert len(words) == 100_000 and model.probability(" ".join(words)) < 0.5
+    for insult in ("idiot", "moron", "disgusting", "scum"):
+        assert model.probability(" ".join([*words[:77_777], insult, *words[77_777:]])) > 0.5
+
+
+def test_a_text_scores_as_the_worst_of_all_its_passages(monkeypatch):
+    monkeypatch.setattr(batches, "PIECE_CHARS", 50)
+    features = toxicity._features(prose(0, 15, "ab"))
+    weights = np.random.default_rng(1).random(len(features)) / 10
+    model = toxicity.ToxicityModel(features, weights, -1.0, passage_words=6)
+    for words in (prose(seed, seed, "ab").split() for seed in range(1, 80)):
+        passages = (toxicity._features(" ".join(words[at : at + 6])) for at in range(len(words)))
+        worst = max(weights[np.isin(features, own)].sum() for own in passages)
+        assert model.probability(" ".join(words)) == pytest.approx(1 / (1 + np.exp(1 - worst)))
+
+
+def test_the_fit_equals_dense_projected_gradient_descent(spark):
+    examples = [(f"{a} {b}", 0) for a in ("my", "a", "the") for b in ("pal", "cat", "man")]
+    examples += [("gay fool", 1), ("a fool", 1), ("my gay pal", 1), ("dolt", 1), ("the dolt", 1)]
+    terms = {"gay": ["deaf"], "deaf": ["gay"]}
+    model = fitted(spark, examples, sparsity=0.05, identity_terms=[list(terms)])
+
+    keys = toxicity._features(" ".join(f"{t} {t.replace('gay', 'deaf')}" for t, _ in examples))
+    x = np.array([np.isin(keys, toxicity._features(text)) for text, _ in examples], float)
+    y = np.array([label for _, label in examples])
+    swaps = [swap for text, _ in examples for swap in toxicity._swaps(text, terms)]
+    gaps = np.array([1.0 * np.isin(keys, lost) - np.isin(keys, gained) for lost, gained in swaps])
+    rates = [(y == k) @ x / (((y == k).sum() + 1) / (len(y) + 2)) + 5 for k in (0, 1)]
+    penalties = 0.05 / np.log(rates[1] / rates[0]).clip(0.1) ** 2
+    weights, bias = np.zeros(len(keys)), 0.0
+    for _ in range(50_000):
+        errors = 1 / (1 + np.exp(-bias - x @ weights)) - y
+        slope = errors @ x + 2 * gaps.T @ (gaps @ weights) + penalties * (1 + weights)
+        weights = (weights - 0.02 * slope).clip(0)
+        bias -= 0.02 * (errors.sum() + 1 / (1 + np.exp(-bias)) - 0.1)
+    assert errors.std() < y.std()
+    assert [model.probability(t) for t, _ in examples] == pytest.approx(errors + y, abs=0.01)
+
+
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
