@@ -8,17 +8,19 @@ fewer words than a window is one window, and one without words matches nothing.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwatch.functions.values import digest
 from fieldwatch.llm.batches import as_bytes, offsets_of, over_texts, unused_name, whole_text
 from fieldwatch.llm.words import plain_words, runs_of, window_hashes, word_bounds, word_hashes
-from fieldwatch.sources.scratch import scratch_table
+from fieldwatch.sources.scratch import broadcast_if_small, materialize
 
 WINDOW_WORDS = 10
 MAX_SET_BYTES = 16 * 1024**2
@@ -165,23 +167,31 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | No
 def _with_overlap(
     docs: DataFrame, name: str, benchmark: DataFrame, window_words: int, max_set_bytes: int
 ) -> DataFrame:
-    def overlap_with(items: list[tuple[str | None, bytes]]) -> Column:
+    """Add the overlap as `name`. Of all parts but the last, only the hits are written."""
+
+    def overlap_with(items: list[tuple[str | None, bytes]]) -> tuple[Column, Broadcast]:
         shared = docs.sparkSession.sparkContext.broadcast(vars(_WindowSet.of(items, window_words)))
 
         def scan(texts: pa.Array) -> list:
             return _WindowSet(**shared.value).scan(as_bytes(texts))
 
-        return over_texts(scan, _OVERLAP)
+        return over_texts(scan, _OVERLAP), shared
 
-    parts = _parts(benchmark, max_set_bytes)
-    found, earlier = docs.withColumn(name, overlap_with(next(parts))), None
+    key, earlier = unused_name(docs, "row_digest"), unused_name(docs, "earlier_overlaps")
+    parts, hits = _parts(benchmark, max_set_bytes), []
+    overlap, shared = overlap_with(next(parts))
     for part in parts:
-        so_far = scratch_table(found)
-        if earlier:
-            earlier.drop()
-        found = so_far.rows.withColumn(name, _combine(F.col(name), overlap_with(part)))
-        earlier = so_far
-    return found
+        found = docs.select(digest("doc_id", "text").alias(key), overlap.alias("overlap"))
+        hits.append(materialize(found.where(F.size("overlap.spans") > 0).distinct()))
+        shared.destroy()
+        overlap, shared = overlap_with(part)
+    if not hits:
+        return docs.withColumn(name, overlap)
+    listed = F.collect_list("overlap").alias(earlier)
+    by_row = broadcast_if_small(reduce(DataFrame.union, hits).groupBy(key).agg(listed))
+    joined = docs.withColumn(key, digest("doc_id", "text")).join(by_row, key, "left")
+    combined = F.coalesce(F.aggregate(earlier, F.col(name), _combine), name)
+    return joined.withColumn(name, overlap).withColumn(name, combined).drop(key, earlier)
 
 
 def _combine(one: Column, other: Column) -> Column:

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from fieldwatch.llm import decontamination, queries
@@ -47,6 +49,27 @@ def test_hits_are_the_same_in_one_pass_or_several(spark, benchmark, max_set_byte
     assert found[5]["spans"] == [{"first_word": 1, "end_word": 5, "start": 2, "end": 26}]
 
 
+@pytest.mark.parametrize("max_set_bytes", [decontamination.MAX_SET_BYTES, 50])
+def test_hits_equal_a_search_for_each_window_at_each_place(spark, max_set_bytes):
+    draw = random.Random(1)
+    items = [draw.choices("abc", k=draw.randint(3, 9)) for _ in range(12)]
+    texts = [draw.choices("abcd", k=n) for n in range(60)] * 2
+    expected = []
+    for doc_id, words in enumerate(texts):
+        hit, found = set(), set()
+        for item_id, item in enumerate(items):
+            for window in [item[at : at + 5] for at in range(max(len(item) - 4, 1))]:
+                for at in range(len(words)):
+                    if words[at : at + len(window)] == window:
+                        hit.update(range(at, at + len(window)))
+                        found.add(str(item_id))
+        expected.append({"doc_id": doc_id % 60, "n_hit": len(hit), "item_ids": sorted(found)})
+    docs = documents(spark, list(map(" ".join, texts)), [*range(60)] * 2)
+    asked = documents(spark, list(map(" ".join, items))).withColumnRenamed("doc_id", "item_id")
+    overlap = decontamination.find_overlap(docs, asked, 5, max_set_bytes)
+    assert_same_rows(overlap.select(*expected[0]), expected)
+
+
 def test_a_hash_collision_is_no_hit(spark, benchmark, monkeypatch):
     monkeypatch.setattr("fieldwatch.llm.words.xxh3_64_intdigest", len)
     docs = documents(spark, ["sameness word", "nameless item"])
