@@ -1,8 +1,8 @@
 """From raw documents to token ids: language filter, deduplication, decontamination, encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return some of those documents unchanged. A text that is null or has no letter goes
-in the first stage, repeats of a row go in the second, and an empty table passes through them all.
+All but the last return some of those documents unchanged, with any extra columns whatever their
+names. Every stage reads texts of any length whole, and passes an empty table on.
 """
 
 import argparse
@@ -22,27 +22,45 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the texts that are not clearly in one of them."""
+    """Learn the corpus's languages, and drop the texts that are not clearly in one of them.
+
+    A text that is null or has no letter goes. A row without `lang` teaches nothing but is judged
+    like any other, and repeats of a row stay or go together.
+    """
     return language.drop_unidentified(docs, language.fit(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that are equal but for white space."""
+    """Keep one of the texts that are equal but for white space; null counts as empty.
+
+    The longest stays, then the smallest id, with null last. Of rows that share both id and text,
+    that with the least digest of all its columns stays.
+    """
     return exact.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near SimHash fingerprints."""
+    """Keep one document of each group of near SimHash fingerprints.
+
+    The smallest id stays, with null last, and ties go by digests of the rows. Texts without words,
+    null ones included, are one group.
+    """
     return simhash.drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a passage with the folder's benchmark."""
+    """Drop the documents that share a passage with the folder's benchmark.
+
+    Null and empty texts stay, and repeats of a row stay or go together.
+    """
     return decontamination.decontaminate(docs, load(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `n_tokens`, the `packed_ids`, and digests of them and of their decoded text."""
+    """`doc_id`, `n_tokens`, the `packed_ids`, and digests of them and of their decoded text.
+
+    Each row gives one, also if it repeats or lacks an id. A null text has no tokens.
+    """
     return bpe.round_trip(docs, default_vocabulary()).select(
         "doc_id",
         "n_tokens",
