@@ -39,11 +39,11 @@ class LinkLists:
 
     def send(self, amounts: DataFrame) -> DataFrame:
         """From one (`node`, `amount`) per sender, the share that each link brings to its target."""
-        addressed = amounts.withColumn("part", F.lit(0))
+        senders = amounts.withColumn("n_parts", F.lit(1))
         if self.hubs.n_rows:
             hubs = F.broadcast(self.hubs.rows) if self.hubs.is_small() else self.hubs.rows
-            parts = F.explode(F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1))
-            addressed = amounts.join(hubs, "node", "left").withColumn("part", parts)
-        sent = self.parts.hint("merge").join(addressed, ["node", "part"])
+            senders = amounts.join(hubs, "node", "left")
+        part = F.explode(F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1))
+        sent = self.parts.hint("merge").join(senders.withColumn("part", part), ["node", "part"])
         arrivals = sent.select("amount", F.inline("links"))
         return arrivals.select("target", F.col("amount") * F.col("share")).toDF("node", "amount")
