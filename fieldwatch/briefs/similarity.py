@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.text import words
 from fieldwatch.functions.values import constant
 from fieldwatch.operators.documents import identified, with_own_source
-from fieldwatch.operators.lookups import look_up
+from fieldwatch.operators.lookups import look_up_counted
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.words import once_each, title_and_body, variants
 from fieldwatch.schemas import PAPERS, REPOS
@@ -83,6 +83,7 @@ def _vectors(documents: DataFrame) -> DataFrame:
         mass.alias("mass"),
         F.when(can_be_shared, F.xxhash64("word")).alias("term"),
         F.ceil(F.sqrt(n_cells)).cast("int").alias("side"),
+        F.count("*").alias("n_uses"),
     )
 
     document = ["number", "doc_id", "source"]
@@ -97,7 +98,7 @@ def _vectors(documents: DataFrame) -> DataFrame:
     }
     terms = F.collect_list(F.when(term.isNotNull(), F.struct("mass", term, *tails, "side")))
     return (
-        look_up(postings, lexicon, "word", spread_by="doc_id")
+        look_up_counted(postings, lexicon, "word", spread_by="doc_id")
         .withColumn("number", F.xxhash64("doc_id"))
         .withColumns(tails)
         .groupBy(*document)

@@ -10,7 +10,7 @@ from fieldwatch.functions.addresses import without_version
 from fieldwatch.functions.text import primary_category, spaced, words
 from fieldwatch.learning.holdout import cutoff
 from fieldwatch.operators.documents import with_id
-from fieldwatch.operators.lookups import look_up
+from fieldwatch.operators.lookups import look_up_counted
 from fieldwatch.operators.words import is_revised, once_each
 from fieldwatch.sources.scratch import materialize, scratch_table, spread
 
@@ -23,21 +23,25 @@ def predict(raw_papers: DataFrame) -> DataFrame:
     """
     rows = with_id(raw_papers).withColumn("paper", without_version("id"))
     text = spaced("title", "abstract").alias("text")
-    papers = materialize(
+    is_example = ~F.col("held_out") & F.col("category").isNotNull()
+    listed = scratch_table(
         rows.groupBy("paper")
         .agg(
             F.min(primary_category("categories")).alias("category"),
             (F.min("ingested_at") > cutoff(raw_papers)).alias("held_out"),
             is_revised(text),
         )
-        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("number", F.monotonically_increasing_id()),
+        per_example=F.try_divide(F.count("*"), F.count_if(is_example)),
     )
+    papers = listed.rows
     texts = spread(materialize(rows.select("paper", text).distinct().join(papers, "paper")))
-    is_example = ~F.col("held_out") & F.col("category").isNotNull()
     labelled = once_each(texts.where(is_example), ["number", "category"], words("text"), "word")
     uses = once_each(texts, ["number"], words("text"), "word")
+    n_uses = F.col("n_examples") * (listed.metrics["per_example"] or 1)
+    model = _train(labelled).select("word", "votes", n_uses.alias("n_uses"))
     best = (
-        look_up(uses, _train(labelled), "word", spread_by="number", how="inner")
+        look_up_counted(uses, model, "word", spread_by="number")
         .select("number", F.inline("votes"))
         .groupBy("number", "category")
         .agg(F.sum("vote").alias("votes"))
@@ -62,8 +66,8 @@ def _train(labelled: DataFrame) -> DataFrame:
     return (
         counts.rows.join(counts.rows.groupBy("category").agg(share), "category")
         # Sums of whole numbers do not depend on their order, so ties always break the same way.
-        .withColumn("vote", (evidence * 1e9).cast("long"))
+        .withColumns({"vote": (evidence * 1e9).cast("long"), "n_examples": n_uses - 1})
         .where("vote > 0")
-        .groupBy("word")
+        .groupBy("word", "n_examples")
         .agg(F.collect_list(F.struct("category", "vote")).alias("votes"))
     )

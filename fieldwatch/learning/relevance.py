@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.text import distinct_labels, words
 from fieldwatch.learning.holdout import cutoff
 from fieldwatch.operators.documents import TEXT_COLUMNS, identified
-from fieldwatch.operators.lookups import look_up
+from fieldwatch.operators.lookups import look_up_counted
 from fieldwatch.operators.words import once_each, title_and_body, variants
 from fieldwatch.sources.scratch import broadcast_if_small, materialize
 
@@ -26,7 +26,10 @@ def _features(documents: DataFrame) -> DataFrame:
 
 
 def _train(features: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The log odds that each feature adds to each topic that has verdicts of both kinds."""
+    """The log odds that each feature adds to each topic that has verdicts of both kinds.
+
+    `share` is the part of the topic's verdicts whose documents have the feature.
+    """
     tallies = verdicts.groupBy("doc_id", "topic").agg(
         F.count_if("relevant").alias("pro"), F.count_if(~F.col("relevant")).alias("contra")
     )
@@ -40,12 +43,15 @@ def _train(features: DataFrame, verdicts: DataFrame) -> DataFrame:
         .agg(
             F.log(F.sum("pro") / F.sum("contra")).alias("balance"),
             (F.least(F.max("pro"), F.max("contra")) > 1).alias("has_both"),
+            F.max(F.col("pro") + F.col("contra")).alias("n_verdicts"),
         )
         .where("has_both")
     )
     expected = F.when(F.col("feature") == _ALWAYS, 0.0).otherwise(F.col("balance"))
     weight = F.log(F.col("pro") / F.col("contra")) - expected
-    return counts.join(balances, "topic").select("topic", "feature", weight.alias("weight"))
+    share = (F.col("pro") + F.col("contra")) / F.col("n_verdicts")
+    learned = counts.join(balances, "topic").withColumns({"weight": weight, "share": share})
+    return learned.select("topic", "feature", "weight", "share")
 
 
 def topic_scores(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -61,9 +67,10 @@ def topic_scores(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     prior = F.sum(F.when(is_prior, F.col("weight")))
     evidence = (F.sum("weight") - prior) / F.sqrt(F.count("*"))
     weights = F.collect_list(F.struct("topic", "weight")).alias("weights")
-    model = _train(features, known).groupBy("feature").agg(weights)
+    n_uses = (F.max("share") * documents.count()).alias("n_uses")
+    model = _train(features, known).groupBy("feature").agg(weights, n_uses)
     return (
-        look_up(features, model, "feature", spread_by="doc_id", how="inner")
+        look_up_counted(features, model, "feature", spread_by="doc_id")
         .select("doc_id", "feature", F.inline("weights"))
         .groupBy("doc_id", "topic")
         .agg(F.round(1 / (1 + F.exp(-prior - evidence)), 9).alias("score"))

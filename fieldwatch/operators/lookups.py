@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.session import shuffle_partitions
-from fieldwatch.sources.scratch import ScratchTable, sized_table
+from fieldwatch.sources.scratch import ScratchTable, materialize, sized_table
+
+ROWS_PER_SALT = 200_000
+MAX_HOT_KEYS = 100_000
 
 
 def look_up(
@@ -14,7 +17,7 @@ def look_up(
 
     A table that measures small is broadcast. Otherwise each key's rows are salted by `spread_by`
     and its table row is copied once per salt in use: once for a rare key, and once per task for a
-    hot one.
+    hot one. That computes `rows` twice, so prefer `look_up_counted` where they are costly.
     """
     written = table if isinstance(table, ScratchTable) else sized_table(table)
     if written.is_small():
@@ -23,3 +26,34 @@ def look_up(
     salted = rows.withColumn("_salt", salt)
     copies = salted.select(key, "_salt").distinct().join(written.rows, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def look_up_counted(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner `look_up` that computes `rows` once, since the table's `n_uses` tells the hot keys.
+
+    `n_uses` need only be a rough count of a key's rows. The hashes of the `MAX_HOT_KEYS` hottest
+    keys are broadcast, and only their rows are salted.
+    """
+    written = sized_table(table, most_uses=F.max("n_uses"))
+    entries = written.rows.drop("n_uses")
+    if written.is_small():
+        return rows.join(F.broadcast(entries), key)
+    if (written.metrics["most_uses"] or 0) <= ROWS_PER_SALT:
+        return rows.join(entries, key)
+    n_salts = F.least(F.max("n_uses") / ROWS_PER_SALT, F.lit(shuffle_partitions(rows.sparkSession)))
+    hot = materialize(
+        written.rows.where(F.col("n_uses") > ROWS_PER_SALT)
+        .groupBy(F.xxhash64(key).alias("_hash"))
+        .agg(F.ceil(n_salts).alias("_n_salts"))
+        .orderBy(F.desc("_n_salts"))
+        .limit(MAX_HOT_KEYS)
+    )
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        hashed = side.withColumn("_hash", F.xxhash64(key))
+        return hashed.join(F.broadcast(hot), "_hash", "left").fillna({"_n_salts": 1})
+
+    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_n_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
+    copies = with_salts(entries).select(*entries.columns, every_salt.alias("_salt"))
+    return salted.select(*rows.columns, "_salt").join(copies, [key, "_salt"]).drop("_salt")
