@@ -2,17 +2,18 @@
 
 Each month's documents are clustered on their own into narrow strands, and strands with like wording
 join into themes. Themes of consecutive months are related if their whole word profiles are alike
-and one is the other's closest. A theme without such a parent is compared with earlier months, to
+and one is the other's closest. A theme without a parent is compared with all earlier months, to
 tell a return from a birth. Clustering also groups texts that have a word in common by chance, so a
 cluster counts as a theme only if it is coherent or has a relative in another month.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.times import month_start
+from fieldwatch.functions.values import constant
 from fieldwatch.learning.clustering import Clusters, cluster, is_coherent
 from fieldwatch.learning.themes import describe, distinct_texts, word_slots
 from fieldwatch.session import send_with_tasks
@@ -21,8 +22,8 @@ from fieldwatch.sources.scratch import frees_scratch, materialize, scratch_table
 N_STRANDS = 48
 MIN_DOCS = 5
 MIN_LIKENESS = 0.5
-MEMORY_MONTHS = 24
 
+_MONTHS_PER_SEASON = 6
 _THEME_WORDS = 8
 _THEMES_PER_MONTH = 1000
 
@@ -31,19 +32,14 @@ send_with_tasks(__name__)
 
 @frees_scratch
 def theme_events(
-    documents: DataFrame,
-    now: Column,
-    n_strands: int = N_STRANDS,
-    min_docs: int = MIN_DOCS,
-    memory_months: int = MEMORY_MONTHS,
+    documents: DataFrame, now: Column, n_strands: int = N_STRANDS, min_docs: int = MIN_DOCS
 ) -> DataFrame:
     """One row per month up to that of `now` and theme of at least `min_docs` documents.
 
     `documents` has `doc_id`, `title`, `body_text` and `published_at`. A `theme` is numbered by its
     year, month and three more digits. Its `event` is `born`, `continued`, `split`, `merged` or,
-    after a gap of up to `memory_months`, `returned`; `previous_themes` are those it comes from. A
-    theme without a successor gets a last row in the month after: `paused` if it returns, else
-    `faded`.
+    after a gap of any length, `returned`; `previous_themes` are those it comes from. A theme
+    without a successor gets a last row in the month after: `paused` if it returns, else `faded`.
     """
     if n_strands > _THEMES_PER_MONTH:
         raise ValueError(f"a month can have at most {_THEMES_PER_MONTH} strands")
@@ -63,33 +59,46 @@ def theme_events(
         .where(F.col("n_docs") >= min_docs)
         .join(profiles.withColumns({"theme": theme, "month_start": month}), "theme")
     )
-    lineage = materialize(_lineage(themes, memory_months))
+    lineage = materialize(_lineage(themes))
     related = lineage.select(F.explode(F.array("theme", "parent")).alias("theme"))
     credible = themes.where(is_coherent()).select("theme").union(related)
     return _events(themes.join(credible, "theme", "left_semi"), lineage).where(has_begun)
 
 
-def _lineage(themes: DataFrame, memory_months: int) -> DataFrame:
-    """(`theme`, `parent`, `age` in months). A task sees a month's themes and those before them."""
-    seen_later = themes.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(memory_months + 1))))
-    by_month = seen_later.withColumn("month_start", F.add_months("month_start", "age"))
-    links = "theme long, parent long, age int"
-    return by_month.groupBy("month_start").applyInArrow(_parents, links)
+def _lineage(themes: DataFrame) -> DataFrame:
+    """(`theme`, `parent`, `age` in months), from the last month in which the theme has a like.
+
+    A task compares the themes of two seasons, so its size does not grow with the history.
+    """
+    month = (12 * F.year("month_start") + F.month("month_start")).alias("month")
+    season = F.floor(month / _MONTHS_PER_SEASON)
+    seasons = constant(themes.agg(F.collect_set(season)).first()[0], "array<long>")
+    met = themes.withColumn("other", F.explode(seasons)).select(
+        F.greatest(season, "other").alias("later"),
+        F.least(season, "other").alias("earlier"),
+        *("theme", month, "total", "weight", "squares"),
+    )
+    pairs = met.groupBy("later", "earlier")
+    links = pairs.applyInArrow(_parents, "theme long, parent long, age int")
+    least_age = F.min("age").over(Window.partitionBy("theme"))
+    return links.withColumn("least", least_age).where("age = least").drop("least")
 
 
 def _parents(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("theme")
-    theme, age = rows["theme"].to_numpy(), rows["age"].to_numpy()
-    alike = Clusters.from_rows(rows).likeness() * np.outer(age == 0, age > 0)
+    theme, month = rows["theme"].to_numpy(), rows["month"].to_numpy()
+    is_in = [month // _MONTHS_PER_SEASON == rows[name][0].as_py() for name in ("later", "earlier")]
+    age = month[:, None] - month
+    alike = Clusters.from_rows(rows).likeness() * np.outer(*is_in) * (age > 0)
     alike[alike < MIN_LIKENESS] = 0
     recent = alike * (age == 1)
     is_closest = (recent == recent.max(axis=0)) | (recent == recent.max(axis=1, keepdims=True))
     related = (recent > 0) & is_closest
     for orphan in np.flatnonzero(alike.any(axis=1) & ~related.any(axis=1)):
-        last_seen = age[alike[orphan] > 0].min()
-        related[orphan, (alike[orphan] * (age == last_seen)).argmax()] = True
+        last_seen = month[alike[orphan] > 0].max()
+        related[orphan, (alike[orphan] * (month == last_seen)).argmax()] = True
     child, parent = np.nonzero(related)
-    return pa.table({"theme": theme[child], "parent": theme[parent], "age": age[parent]})
+    return pa.table({"theme": theme[child], "parent": theme[parent], "age": age[child, parent]})
 
 
 def _events(themes: DataFrame, lineage: DataFrame) -> DataFrame:

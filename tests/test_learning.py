@@ -263,6 +263,31 @@ def test_planted_births_splits_merges_pauses_and_fades_are_found_in_the_texts(sp
     ]
 
 
+def test_a_theme_returns_after_a_pause_of_any_length(spark):
+    draw = Random(2)
+    months_of = {"robot": [0, 24], "speech": [0, 29], "abacus": [0, 1, 50], "vision": [4, 5, 6, 7]}
+    rows = [
+        document(
+            f"arxiv:{theme}-{month}-{number}",
+            body_text=about(draw, theme),
+            published_at=day(30.44 * month),
+        )
+        for theme, months in months_of.items()
+        for month in months
+        for number in range(40)
+    ]
+    events = evolution.theme_events(frame(spark, "research_docs", rows), F.lit(day(2000)))
+    stories = {theme: [] for theme in months_of}
+    for row in events.orderBy("month_start").collect():
+        stories[row.theme_words[0].rstrip(digits)].append(row.event)
+    assert stories == {
+        "robot": ["born", "paused", "returned", "faded"],
+        "speech": ["born", "paused", "returned", "faded"],
+        "abacus": ["born", "continued", "paused", "returned", "faded"],
+        "vision": ["born", "continued", "continued", "continued", "faded"],
+    }
+
+
 def test_the_catalogues_events_agree_with_the_subjects_that_librarians_used(spark, sample_dir):
     filed = Counter(
         (row["published_at"].month, row["subject"])
