@@ -1,90 +1,135 @@
 """Matching arriving papers with the repositories that their abstracts link to.
 
 Nothing may be dropped for being late, so a stream-to-stream join could never expire its state.
-What has been seen is kept in a table by period instead, and a batch reads only the periods near
-its own rows. For fresh data those are the last one or two, however long the history is. Any word
-may turn out to be the URL of a repository that is yet to come, so abstracts are kept whole. The
-matches already sent are kept by a hash of their URL, and a batch reads only the buckets it hits.
+Instead, an abstract is split once, when it arrives. Its links, the sightings of repositories and
+the matches already sent are kept in hash buckets of bounded size. A batch reads only the buckets of
+its own URLs, so its cost does not grow with the history.
+
+A repository's URL may also lack a slash, and then any word could be a link to it. For that rare
+case the abstracts and such URLs are kept by period, and are read only if there is one nearby.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldwatch.functions.addresses import pieces
 from fieldwatch.functions.times import day_number
 from fieldwatch.operators.documents import with_id
 from fieldwatch.operators.openings import Openings
 from fieldwatch.sources.folders import Folder
-from fieldwatch.sources.scratch import scratch_table
+from fieldwatch.sources.scratch import ScratchTable, scratch_table
+from fieldwatch.streaming.buckets import ROWS_PER_BUCKET, HashBuckets
 from fieldwatch.streaming.sinks import append_batch, start
 
 MAX_DAYS_APART = 7
 
+_FORTNIGHT = 2 * MAX_DAYS_APART
 _DAYS_PER_PERIOD = 56
-_URL_BUCKETS = 32
 _MATCH = ["paper_id", "repo_id", "url"]
+# A mention has no `repo_id`, a sighting no `paper_id`, and a match that was sent no `day`.
+_MEMORY = "paper_id string, repo_id string, url string, day int, batch long, hash long"
 
 
 def match_papers_with_code(
-    raw_papers: DataFrame, raw_repos: DataFrame, output_dir: str, every: str | None = None
+    raw_papers: DataFrame,
+    raw_repos: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> StreamingQuery:
     """Append each `(paper_id, repo_id, url)` once, when both sides were seen within a week.
 
     Either side may arrive first.
     """
     spark = raw_papers.sparkSession
-    memory, sent, table = (Folder(spark, output_dir) / name for name in ("seen", "sent", "table"))
+    memory = HashBuckets(spark, f"{output_dir}/memory", _MEMORY, rows_per_bucket)
+
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = scratch_table(
+            batch.distinct(),
+            periods=_all_values(_spans_nearby(_DAYS_PER_PERIOD)),
+            n_bare=F.count_if(_has_bare_url()),
+        )
+        nearby = [memory.bucket_of(F.xxhash64("url", span)) for span in _spans_nearby(_FORTNIGHT)]
+        new = scratch_table(_links(arrived.rows), buckets=_all_values(nearby))
+        seen = memory.read(new.metrics["buckets"]).select(*new.rows.columns)
+        matches = _matches(seen.union(new.rows), new.rows).union(_matches(new.rows, seen))
+        for more in _matches_of_bare_urls(arrived, Folder(spark, output_dir) / "texts"):
+            matches = matches.union(more)
+
+        of_match = F.xxhash64(*_MATCH)
+        found = scratch_table(matches.distinct(), buckets=F.collect_set(memory.bucket_of(of_match)))
+        sent = memory.read(found.metrics["buckets"]).where(F.col("batch") < batch_id)
+        unsent = found.rows.join(sent, _MATCH, "left_anti")
+        append_batch(unsent, f"{output_dir}/table", batch_id)
+
+        # A replayed batch is remembered twice, which changes no match.
+        links = new.rows.withColumn("hash", F.xxhash64("url", _span(_FORTNIGHT)))
+        marked = unsent.withColumns({"batch": F.lit(batch_id).cast("long"), "hash": of_match})
+        memory.append(links.unionByName(marked, allowMissingColumns=True))
+        for table in (arrived, new, found):
+            table.drop()
+
+    def arrivals(raw: DataFrame, id_name: str, text: str) -> DataFrame:
+        rows = with_id(raw).select("id", day_number("ingested_at").cast("int"), F.lower(text))
+        return rows.toDF(id_name, "day", "text").where("text != ''")
+
+    both = arrivals(raw_papers, "paper_id", "abstract").unionByName(
+        arrivals(raw_repos, "repo_id", "html_url"), allowMissingColumns=True
+    )
+    return start(both, match_batch, output_dir, every)
 
-    def arrivals(raw: DataFrame, text: str, is_paper: bool) -> DataFrame:
-        rows = with_id(raw).select(F.lit(is_paper), "id", day_number("ingested_at"), F.lower(text))
-        return rows.toDF("is_paper", "id", "day", "text").where("text != ''")
 
-    def period(shift: int) -> Column:
-        return _span(F.col("day") + shift, _DAYS_PER_PERIOD)
+def _span(length: int, shift: int = 0) -> Column:
+    return F.floor((F.col("day") + shift) / length).cast("int")
 
-    def read_parts(folder: Folder, key: str, values: list[int], schema: str) -> DataFrame:
-        parts = [folder / f"{key}={value}" for value in values]
-        return spark.read.schema(schema).parquet(*[part.uri for part in parts if part.exists()])
 
-    def match_batch(batch: DataFrame, batch_id: int) -> None:
-        nearby = [F.collect_set(period(shift)) for shift in (-MAX_DAYS_APART, MAX_DAYS_APART)]
-        new = scratch_table(batch.distinct(), periods=F.array_union(*nearby))
-        # A replayed batch appends to both memories again, which changes no match.
-        new.rows.withColumn("period", period(0)).write.parquet(memory.uri, "append", "period")
-        seen = read_parts(memory, "period", new.metrics["periods"], batch.schema.toDDL())
-
-        openings = Openings.of(seen.where("NOT is_paper"), "text")
-        matches = _matches(seen, new.rows, openings).union(_matches(new.rows, seen, openings))
-        bucket = F.pmod(F.hash("url"), F.lit(_URL_BUCKETS))
-        found = scratch_table(matches.distinct(), buckets=F.collect_set(bucket))
-        schema = f"{matches.schema.toDDL()}, batch long"
-        earlier = read_parts(sent, "bucket", found.metrics["buckets"], schema)
-        unsent = found.rows.join(earlier.where(F.col("batch") < batch_id), _MATCH, "left_anti")
-        append_batch(unsent, table.uri, batch_id)
-        marked = unsent.withColumns({"batch": F.lit(batch_id).cast("long"), "bucket": bucket})
-        marked.repartition(_URL_BUCKETS, "bucket").write.parquet(sent.uri, "append", "bucket")
-        new.drop()
-        found.drop()
-
-    both = arrivals(raw_papers, "abstract", True).union(arrivals(raw_repos, "html_url", False))
-    return start(both, match_batch, output_dir, every)
+def _spans_nearby(length: int) -> list[Column]:
+    return [_span(length, shift) for shift in (-MAX_DAYS_APART, MAX_DAYS_APART)]
+
+
+def _all_values(pair: list[Column]) -> Column:
+    return F.array_union(*map(F.collect_set, pair))
+
+
+def _has_bare_url() -> Column:
+    return F.isnotnull("repo_id") & ~F.col("text").contains("/")
+
+
+def _links(arrived: DataFrame) -> DataFrame:
+    """The mentions and sightings of URLs with a slash."""
+    in_abstract = pieces("text", r"\P{IsWhite_Space}*/")
+    urls = F.when(F.isnull("repo_id"), in_abstract).otherwise(F.array("text"))
+    links = arrived.where(F.col("text").contains("/")).withColumn("url", F.explode(urls))
+    return links.drop("text")
+
+
+def _matches_of_bare_urls(arrived: ScratchTable, texts: Folder) -> list[DataFrame]:
+    """Add a batch's abstracts and bare URLs to `texts`, and match them with those nearby."""
+    is_paper, new = F.isnotnull("paper_id"), arrived.rows
+    filed = new.withColumns({"is_paper": is_paper, "period": _span(_DAYS_PER_PERIOD)})
+    filed.where(is_paper | _has_bare_url()).write.parquet(texts.uri, "append", filed.columns[-2:])
 
+    def nearby(side: str) -> list[str]:
+        parts = (texts / f"is_paper={side}/period={n}" for n in arrived.metrics["periods"])
+        return [part.uri for part in parts if part.exists()]
 
-def _span(day: Column, length: int) -> Column:
-    return F.floor(day / length).cast("int")
+    if not nearby("false"):
+        return []
+    read = new.sparkSession.read.schema(new.schema).parquet
+    urls = read(*nearby("false"))
+    abstracts = read(*nearby("true")) if arrived.metrics["n_bare"] else new.where(is_paper)
+    mentions = abstracts.withColumn("url", F.explode(Openings.of(urls, "text").pieces_of("text")))
+    return [_matches(mentions, urls.withColumnRenamed("text", "url"))]
 
 
-def _matches(paper_side: DataFrame, repo_side: DataFrame, openings: Openings) -> DataFrame:
+def _matches(paper_side: DataFrame, repo_side: DataFrame) -> DataFrame:
     """Join on the URL and a fortnight, so a mention meets only the sightings of about its time."""
-    day, fortnight = F.col("day"), 2 * MAX_DAYS_APART
-    earliest = _span(F.col("paper_day") - MAX_DAYS_APART, fortnight)
-    mentions = (
-        paper_side.where("is_paper")
-        .select("id", "day", F.explode(openings.pieces_of("text")))
-        .toDF("paper_id", "paper_day", "url")
-        .withColumn("fortnight", F.explode(F.array(earliest, earliest + 1)))
+    fortnights = F.explode(F.array(_spans_nearby(_FORTNIGHT))).alias("fortnight")
+    mentions = paper_side.where(F.isnull("repo_id")).select("paper_id", "url", "day", fortnights)
+    sightings = repo_side.where(F.isnull("paper_id")).select(
+        "repo_id", "url", F.col("day").alias("repo_day"), _span(_FORTNIGHT).alias("fortnight")
     )
-    sightings = repo_side.where("NOT is_paper").select("id", day, "text", _span(day, fortnight))
-    sightings = sightings.toDF("repo_id", "day", "url", "fortnight")
-    is_close = F.abs(F.col("paper_day") - day) <= MAX_DAYS_APART
+    is_close = F.abs(F.col("repo_day") - F.col("day")) <= MAX_DAYS_APART
     return mentions.join(sightings, ["url", "fortnight"]).where(is_close).select(*_MATCH)

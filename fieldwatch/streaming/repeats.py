@@ -10,16 +10,17 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key, ever: the least in the first batch that has the key.
 
     On a stream, `dropDuplicates` shuffles every copy. An aggregation reduces them within tasks
-    first, and the batch's time, which a replay keeps, tells its new keys from those in the state.
-    So the clock must not be set back between runs. Write the result in update mode, as
-    `sinks.start` does.
+    first. Each batch stamps its rows, and a key is new while all its rows have the same stamp. The
+    stamp is the batch's time, which a replay keeps. It is only ever tested for equality, so a clock
+    that is set back does no harm. Write the result in update mode, as `sinks.start` does.
     """
     others = [name for name in stream.columns if name not in keys]
+    first = F.min(F.struct("batch_time", *others)).alias("first")
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min(F.struct("batch_time", *others)).alias("first"))
-        .where(F.col("first.batch_time") == F.current_timestamp())
+        .agg(first, F.max("batch_time").alias("last"))
+        .where(F.col("first.batch_time") == F.col("last"))
         .select(*keys, "first.*")
         .select(*stream.columns)
     )

@@ -1,7 +1,9 @@
 """Streams must reach the batch result, whatever the batch borders, order and restarts."""
 
+import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.matching import essential
 from fieldwatch.schemas import INPUT_TABLES
 from fieldwatch.streaming import ingest, links, monitors, queries
+from fieldwatch.streaming.buckets import HashBuckets
 from fieldwatch.streaming.inputs import file_stream, replay
 from fieldwatch.streaming.sinks import MergedTable, read_appended, start_appending
 from fieldwatch.vocabulary import FOCUS_KEYWORDS
@@ -197,6 +200,20 @@ def test_an_alert_is_raised_by_the_first_match_and_never_again(spark, tmp_path):
     assert seen == [[], ["agent notes"], ["agent notes"]]
 
 
+def test_a_clock_that_is_set_back_raises_no_alert_again(spark, tmp_path):
+    deliver(tmp_path, "research_docs", [document("github:1", title="agent")])
+    run(spark, JOBS["alerts"], tmp_path)
+    # Have the first batch run again, as if the clock had been centuries ahead then.
+    offsets = tmp_path / "out/checkpoint/offsets/0"
+    stamped, n_stamps = re.subn('(?<="batchTimestampMs":).', "9", offsets.read_text())
+    offsets.write_text(stamped)
+    offsets.with_name(".0.crc").unlink()
+    forget_commit(tmp_path, 0)
+    deliver(tmp_path, "research_docs", [document(f"github:{n}", title="agent") for n in (1, 2)])
+    alerts = read_appended(spark, run(spark, JOBS["alerts"], tmp_path))
+    assert n_stamps == 1 and sorted(column(alerts, "doc_id")) == ["github:1", "github:2"]
+
+
 def test_a_replay_brings_the_whole_table_in_several_batches(spark, awkward_dir, tmp_path):
     query = start_appending(replay(spark, awkward_dir, "raw_repos"), str(tmp_path), None)
     query.awaitTermination()
@@ -237,6 +254,41 @@ def test_a_url_without_a_scheme_is_matched_once_when_its_repository_comes_later(
     assert found == [[], ["code.example.org/a/b"], ["code.example.org/a/b"]]
 
 
+@pytest.mark.parametrize("first", ["raw_papers", "raw_repos"])
+def test_a_plain_word_that_serves_as_a_url_is_matched_in_either_order(spark, tmp_path, first):
+    rows = {
+        "raw_papers": [paper("1", abstract="Get it (as Toolkit).", ingested_at=day(6))],
+        "raw_repos": [repo("7", html_url="toolkit"), repo("8", html_url="it", ingested_at=day(-2))],
+    }
+    for is_early in (True, False):
+        for table in rows:
+            deliver(tmp_path, table, rows[table] * ((table == first) == is_early))
+        found = read_appended(spark, run(spark, JOBS["links"], tmp_path))
+    assert column(found, "url") == ["toolkit"]
+
+
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch):
+    def arrive(folder, numbers):
+        urls = {str(n): f"https://code.example.org/{n}" for n in numbers}
+        deliver(folder, "raw_papers", [paper(n, abstract=f"See {url}.") for n, url in urls.items()])
+        deliver(folder, "raw_repos", [repo(n, html_url=url) for n, url in urls.items()])
+        return read_appended(spark, run(spark, job, folder)).count()
+
+    def counted_read(index, buckets):
+        n_read[-1] += read(index, buckets).count()
+        return read(index, buckets)
+
+    job = replace(JOBS["links"], start=partial(links.match_papers_with_code, rows_per_bucket=40))
+    read, n_read = HashBuckets.read, []
+    monkeypatch.setattr(HashBuckets, "read", counted_read)
+    for size in (200, 2000):
+        (folder := tmp_path / str(size)).mkdir()
+        n_read.append(0)
+        assert arrive(folder, range(size)) == size
+        assert arrive(folder, [5, size]) == size + 1
+    assert 0 < n_read[1] < 2 * n_read[0] < 600
+
+
 def test_a_large_merged_table_is_not_rewritten_for_small_batches(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
