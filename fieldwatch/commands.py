@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldwatch import catalog, schemas
 from fieldwatch.operators import documents, reports
 from fieldwatch.operators.search import TARGETS, newest_hits
-from fieldwatch.plans import ingest, maintain, publish
+from fieldwatch.plans import ingest, live, maintain, publish
 from fieldwatch.plans.layout import DataFolder
 from fieldwatch.plans.refresh import refresh as refresh_stages
 from fieldwatch.plans.report import publish_report
@@ -116,6 +116,12 @@ def upsert(spark: SparkSession, data_dir: str, table: str, set_aside: str) -> No
     merged.groupBy("outcome").count().show()
 
 
+def propagate(spark: SparkSession, batch: str, data_dir: str) -> None:
+    """Carry a batch of documents through to a data folder's live documents, subsets and tags."""
+    for change in live.apply_batch(read_table(spark, batch, schemas.DOCUMENTS), data_dir):
+        print(change)
+
+
 def report(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
     """Merge new responses into the documents, and publish trends, new phrases and briefs."""
     publish_report(spark, tables_dir, output_dir).orderBy("source", "place").show(1000, truncate=80)

@@ -55,6 +55,10 @@ class DataFolder:
     def nameless_documents(self) -> str:
         return f"{self.root}/silver/nameless_documents"
 
+    @property
+    def live_tables(self) -> str:
+        return f"{self.root}/silver/live_tables"
+
     @property
     def report(self) -> str:
         return f"{self.root}/report"

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwatch.operators import documents
-from fieldwatch.plans import ingest, maintain, publish, refresh
+from fieldwatch.plans import ingest, live, maintain, publish, refresh
 from fieldwatch.plans.layout import SourceFolder
 from fieldwatch.plans.report import publish_report, responses_paths
 from fieldwatch.sources.files import export_response_files
@@ -82,6 +82,11 @@ def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintain.upsert(documents.build(*load_raw(spark, tables_dir)), copy, set_aside)
 
 
+def propagate_document_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each month's documents add to, change in and withdraw from the four live tables."""
+    return live.apply_by_month(load(spark, tables_dir, "research_docs"), scratch_folder(spark).uri)
+
+
 def publish_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The front page of the trend report that is published from the responses and documents."""
     return publish_report(spark, tables_dir, scratch_folder(spark).uri)

@@ -22,7 +22,7 @@ _TRACKED_TERMS = 10_000
 _SKETCH_MERGERS = 256
 
 
-def _phrases() -> Column:
+def all_phrases() -> Column:
     return F.concat(word_pairs("title"), word_pairs("body_text"))
 
 
@@ -34,7 +34,7 @@ def emerging(documents: DataFrame, days: int = 28, k: int = 100) -> DataFrame:
     texts = variants(so_far, ["doc_id", "is_recent"])
 
     def documents_per_phrase(period: Column, name: str) -> DataFrame:
-        found = once_each(texts.where(period), ["doc_id"], _phrases(), "phrase")
+        found = once_each(texts.where(period), ["doc_id"], all_phrases(), "phrase")
         return found.groupBy("phrase").agg(F.count("*").alias(name))
 
     recent = documents_per_phrase(F.col("is_recent"), "n_recent")
@@ -63,7 +63,7 @@ def dominant(documents: DataFrame) -> DataFrame:
     sketches = (
         documents.where(F.col("published_at").isNotNull())
         .select("*", quarter_start("published_at").alias("quarter_start"), merger)
-        .withColumn("term", F.explode(_phrases()))
+        .withColumn("term", F.explode(all_phrases()))
         .where(shorter_word >= MIN_WORD_LENGTH)
         .groupBy("source", "quarter_start", "merger")
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwatch.sources.tables import load
-from fieldwatch.trends import authors, convergence, estimates, phrases, tags, topics
+from fieldwatch.trends import authors, convergence, estimates, novelty, phrases, tags, topics
 from fieldwatch.vocabulary import team_vocabulary
 
 
@@ -47,6 +47,11 @@ def approx_frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phrases.dominant(load(spark, tables_dir, "research_docs"))
 
 
+def paper_novelty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many phrases each paper was the first to use, and how often later papers took them up."""
+    return novelty.of_papers(load(spark, tables_dir, "research_docs"))
+
+
 def tag_rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's ten leading categories and tags, with their moves."""
     return tags.monthly_chart(load(spark, tables_dir, "research_docs"))

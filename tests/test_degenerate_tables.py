@@ -64,6 +64,7 @@ def test_a_few_rows_of_nulls(result_of, bare_dir, name):
         "paper_repo_lead_lag": 17,
         "forecast_topic_volume": 8,
         "stream_topic_windows": 7,
+        "propagate_document_changes": 4,
     }
     assert result_of(name, bare_dir).num_rows <= (FIXED_ROWS | rows_per_topic).get(name, 2)
 

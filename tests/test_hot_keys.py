@@ -3,6 +3,7 @@
 import pytest
 
 from fieldwatch.catalog import named_queries
+from fieldwatch.operators import lookups
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, day, run_sql, write_tables
 
@@ -35,6 +36,7 @@ def skewed_dir(tmp_path_factory):
         "stars_around_publication",
         "suggest_keywords",
         "emerging_phrases",
+        "paper_novelty",
         "tag_rank_movers",
         "tag_cooccurrence",
     ],
@@ -47,3 +49,14 @@ def test_query_equals_its_sql(spark, skewed_dir, name):
 def test_a_document_with_many_texts_is_cited_once(spark, skewed_dir):
     cited = QUERIES["weekly_brief_evidence"](spark, skewed_dir).drop("url", "quote")
     assert_same_rows(cited, run_sql(skewed_dir, "brief_citations").to_pylist())
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_counted_look_up_spreads_a_hot_key_and_reads_its_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 20)
+    rows = spark.range(600).selectExpr("id", "if(id % 3 = 0, 0, id % 100) AS key")
+    table = spark.range(90).selectExpr("id AS key", "-id AS value", "if(id = 0, 200, 4) AS n_uses")
+    found = lookups.look_up_counted(rows, table, "key", spread_by="id")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 600") == 1
+    assert_same_rows(found, rows.join(table, "key").drop("n_uses"))
+    assert found.where("value = 0").selectExpr("spark_partition_id()").distinct().count() > 1

@@ -9,13 +9,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from fieldwatch.operators import documents
-from fieldwatch.plans import maintain, publish, queries, report
+from fieldwatch.catalog import named_queries
+from fieldwatch.operators import documents, subsets, topics
+from fieldwatch.plans import live, maintain, publish, queries, report
 from fieldwatch.plans.ingest import ingest, ingest_sources, read_responses
 from fieldwatch.plans.layout import DataFolder, SourceFolder
 from fieldwatch.plans.refresh import refresh
+from fieldwatch.schemas import DOCUMENTS
+from fieldwatch.sources.folders import Folder
 from fieldwatch.sources.responses import PAPER_FEEDS
 from fieldwatch.sources.tables import load, load_raw, read_table, replace_table, table_path
+from fieldwatch.streaming.inputs import file_stream
+from fieldwatch.vocabulary import AI_KEYWORDS, FOCUS_KEYWORDS
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -236,6 +241,62 @@ def test_a_small_upsert_touches_no_other_file_and_large_ones_are_folded_in(spark
     assert set(column(spark.read.parquet(table), "title")) == {"dddd"}
 
 
+@pytest.mark.parametrize("max_amended_share", [0.0, 1.0])
+def test_queries_and_streams_see_every_upsert(spark, tmp_path, monkeypatch, max_amended_share):
+    monkeypatch.setattr(maintain, "MAX_AMENDED_SHARE", max_amended_share)
+    table, named = table_path(str(tmp_path), "research_docs"), named_queries()
+    for numbers, title in ((range(50), "notes"), ([1, 50], "agent notes")):
+        rows = [document(f"arxiv:{n}", title=title, updated_at=day(len(title))) for n in numbers]
+        maintain.upsert(frame(spark, "research_docs", rows), table, f"{tmp_path}/aside")
+        with pytest.raises(ValueError, match="changed in place"):
+            file_stream(spark, table, DOCUMENTS)
+    assert named["parquet_scan"](spark, str(tmp_path)).count() == 51
+    for name in ("focus_filter", "publish_focus_subset", "stream_focus_alerts"):
+        found = named[name](spark, str(tmp_path))
+        assert sorted(column(found, "doc_id")) == ["arxiv:1", "arxiv:50"]
+
+
+def live_tables(spark, data_dir):
+    return {name: rows_of(live.read(spark, data_dir, name)) for name in live.TABLES}
+
+
+def test_live_tables_equal_a_rebuild_after_batches_in_any_order(spark, awkward_dir, tmp_path):
+    stored = load(spark, awkward_dir, "research_docs")
+    late = stored["ingested_at"] > day(200)
+    for batch in (stored.where(late).limit(150), stored.where(~late), stored):
+        live.apply_batch(batch, str(tmp_path))
+    current = documents.current(documents.identified(stored))
+    tagged = topics.tag(current).select(*DOCUMENTS.names, "topic_tags")
+    rebuilt = [current, *(subsets.subset(current, own) for own in (AI_KEYWORDS, FOCUS_KEYWORDS))]
+    rebuilt.append(tagged.where("size(topic_tags) > 0"))
+    for found, expected in zip(live_tables(spark, str(tmp_path)).values(), rebuilt, strict=True):
+        assert found
+        assert_same_rows(found, expected)
+
+
+def test_a_stopped_batch_is_unseen_and_a_replayed_one_changes_nothing(spark, tmp_path, monkeypatch):
+    def apply(title, numbers=(1,)):
+        rows = [document(f"arxiv:{n}", title=title, updated_at=day(len(title))) for n in numbers]
+        changes = live.apply_batch(frame(spark, "research_docs", rows), str(tmp_path))
+        return [change[1:] for change in changes]
+
+    added, removed, changed, same = (1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 0)
+    apply("notes", range(20_000))
+    assert apply("LLM agent") == [changed, added, added, added]
+    before, files = live_tables(spark, str(tmp_path)), set(tmp_path.rglob("*.parquet"))
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(Folder, "move_to", lambda *_: 1 / 0)
+        apply("just an LLM")
+    assert live_tables(spark, str(tmp_path)) == before
+
+    assert apply("just an LLM") == [changed, changed, removed, removed]
+    assert files < (files := set(tmp_path.rglob("*.parquet")))
+    assert apply("just an LLM") == apply("LLM agent") == [same] * 4
+    assert files == set(tmp_path.rglob("*.parquet"))
+    assert apply("the agent is back") == [changed, removed, added, added]
+    assert [len(rows) for rows in live_tables(spark, str(tmp_path)).values()] == [20_000, 0, 1, 1]
+
+
 def test_the_front_page_is_that_of_the_jobs_run_one_by_one(spark, tables_dir, tmp_path):
     tables = {name: stored_rows(tables_dir, name) for name in ("research_docs", "topic_terms")}
     parsed = write_tables(
