@@ -4,6 +4,10 @@ The bits of a term's hashes give it a fixed random direction, which is shorter f
 Its context in a text is the sum of the other terms' directions there, and its meaning is how its
 contexts differ from the average one. That is a sum per term, so the model is a table and no part of
 it has to fit on one machine.
+
+Those meanings are rough, so they only draw up a shortlist for each keyword. The contexts of its
+terms are counted exactly and weighed by how far each exceeds chance (positive pointwise mutual
+information), and the cosine of these weights decides.
 """
 
 from collections.abc import Iterator
@@ -21,7 +25,7 @@ from fieldwatch.functions.text import WORD_CHARACTER
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.words import slot_counts, slots_of, title_and_body
 from fieldwatch.session import send_with_tasks
-from fieldwatch.sources.scratch import frees_scratch, materialize, spread
+from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch, materialize, spread
 from fieldwatch.sources.tables import collect_settings
 from fieldwatch.vocabulary import Vocabulary, all_keywords
 
@@ -31,6 +35,9 @@ DOUBT = 10
 _DIMENSIONS = 512
 # Added to a term's number of texts, so that the rarest contexts do not drown the others.
 _CONTEXT_SMOOTHING = 50
+# Added to how often two terms meet and to how often chance would have them meet.
+_MEETING_SMOOTHING = 10
+_SHORTLISTED_PER_RESULT = 5
 # The sums of all terms are kept under this term.
 _EVERYTHING = ""
 
@@ -59,8 +66,11 @@ def nearest_terms(documents: DataFrame, vocabulary: Vocabulary, k: int = 10) ->
         .sortWithinPartitions("term")
         .mapInArrow(_add_up, _CONTEXTS)
     )
-    neighbours = _closest_in_each_batch(learned, vocabulary, k)
-    return top_k_per_group(neighbours, ["topic", "keyword"], [F.desc("similarity"), "term"], k)
+    ranking = ["topic", "keyword"], [F.desc("similarity"), "term"]
+    neighbours = _closest_in_each_batch(learned, vocabulary, _SHORTLISTED_PER_RESULT * k)
+    shortlist = materialize(top_k_per_group(neighbours, *ranking, _SHORTLISTED_PER_RESULT * k))
+    weights = materialize(_context_weights(texts, learned, shortlist))
+    return top_k_per_group(_rescored(shortlist, weights), *ranking, k)
 
 
 def _terms(keywords: list[str]) -> Column:
@@ -112,6 +122,10 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from waiting
 
 
+def _trust[T: (Column, pd.Series)](n_texts: T) -> T:
+    return (n_texts + 1) / (n_texts + DOUBT + 2)
+
+
 def _closest_in_each_batch(learned: DataFrame, vocabulary: Vocabulary, k: int) -> DataFrame:
     """Compare all terms with the keywords, and keep for each the best `k` of a batch, with ties."""
     in_company = learned.where("n_others > 0")
@@ -129,7 +143,7 @@ def _closest_in_each_batch(learned: DataFrame, vocabulary: Vocabulary, k: int) -
         for terms in batches:
             contexts, n_others = np.stack(terms.pop("contexts")), terms.pop("n_others").to_numpy()
             vectors = meaning(contexts / n_others[:, None])
-            trust = terms["n_texts"] / (terms["n_texts"] + DOUBT)
+            trust = _trust(terms["n_texts"])
             for topic, own in listed.items():
                 is_new = ~terms["term"].isin(own)
                 for keyword in own & means.keys():
@@ -139,3 +153,39 @@ def _closest_in_each_batch(learned: DataFrame, vocabulary: Vocabulary, k: int) -
                     yield closest.assign(topic=topic, keyword=keyword)
 
     return in_company.where(F.col("term") != _EVERYTHING).mapInPandas(compare, _NEIGHBOURS)
+
+
+def _context_weights(texts: DataFrame, learned: DataFrame, shortlist: DataFrame) -> DataFrame:
+    """The `weight` of each `context` that a shortlisted `term` meets more often than by chance."""
+    listed = shortlist.select(F.explode(F.array("keyword", "term")).alias("term"))
+    company = learned.select("term", "n_others")
+    wanted = broadcast_if_small(company.join(listed, "term", "left_semi").toDF("term", "n_own"))
+    n_all = company.where(F.col("term") == _EVERYTHING).select("n_others").scalar()
+    by_chance = F.col("n_own") * F.col("n_others") / n_all
+    weight = F.log((F.col("count") + _MEETING_SMOOTHING) / (by_chance + _MEETING_SMOOTHING))
+    return (
+        texts.select("terms", F.explode("terms").alias("term"))
+        .join(wanted, "term")
+        .select("term", "n_own", F.explode("terms").alias("context"))
+        .where("term != context")
+        .groupBy("term", "n_own", "context")
+        .count()
+        .join(company.withColumnRenamed("term", "context"), "context")
+        .select("term", "context", weight.alias("weight"))
+        .where("weight > 0")
+    )
+
+
+def _rescored(shortlist: DataFrame, weights: DataFrame) -> DataFrame:
+    norms = weights.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    scaled = weights.join(broadcast_if_small(norms), "term").select(
+        "term", "context", (F.col("weight") / F.col("norm")).alias("weight")
+    )
+    trust = _trust(F.col("n_texts"))
+    return (
+        shortlist.join(scaled, "term")
+        .join(scaled.toDF("keyword", "context", "of_keyword"), ["keyword", "context"])
+        .groupBy("topic", "keyword", "term", "n_texts")
+        .agg(F.round(trust * F.sum(F.col("weight") * F.col("of_keyword")), 5).alias("similarity"))
+        .select("topic", "keyword", "term", "similarity", "n_texts")
+    )

@@ -374,7 +374,7 @@ def test_related_terms_find_keywords_that_were_held_out(spark, large_sample_dir)
         "benchmark": {"evaluation", "leaderboard", "hallucination"},
     }
     documents = load(spark, large_sample_dir, "research_docs")
-    found = meanings.nearest_terms(documents, {word: [word] for word in held_out}, k=15).collect()
+    found = meanings.nearest_terms(documents, {word: [word] for word in held_out}).collect()
     terms = brute_force.sets_by_key((row.keyword, [row.term]) for row in found)
     assert all(terms[word] & others for word, others in held_out.items())
 
