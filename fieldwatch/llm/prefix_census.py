@@ -33,6 +33,9 @@ _CHUNK_BYTES = 4 * 1024**2
 _HOT_SHARE = 1 / 16
 # In place of the word before a suffix: it is the first of its text, or its prefix is hot.
 _FIRST, _HOT = 0, 1
+# Besides forks, only every so many suffixes report that they are shared. That tells well enough
+# where a shared stretch ends, since a suffix that is a few words too long does no harm.
+_MILESTONE = 6
 
 _ENTRIES = "bucket long, tags array<int>, before array<long>, rows array<long>, starts array<int>"
 
@@ -50,7 +53,8 @@ def needed_suffixes(
     """For each `row_hash` that may hold a repeat of `min_words`: its suffixes' `starts` and `ends`.
 
     Wherever two passages of that length are equal, two of these suffixes hold them at the same
-    offset and are equal up to there. A task counts about `bucket_suffixes` at a time.
+    offset and are equal up to there. An end may lie a little beyond that of its text. A task counts
+    about `bucket_suffixes` at a time.
     """
     spark = texts.sparkSession
     n_suffixes, hot = _survey(texts, prefix_words, bucket_suffixes * _HOT_SHARE)
@@ -61,7 +65,7 @@ def needed_suffixes(
             _entries(texts, prefix_words, hot, part, n_buckets)
             .repartition(n_buckets, "bucket")
             .groupBy("bucket")
-            .applyInArrow(_shared_places, "row_hash long, marks array<int>")
+            .applyInArrow(_shared_places, "row_hash long, mark int")
         )
         for part in range(N_PASSES)
     ]
@@ -73,8 +77,7 @@ def needed_suffixes(
     return (
         reduce(DataFrame.union, marks)
         .groupBy("row_hash")
-        .agg(F.flatten(F.collect_list("marks")).alias("marks"))
-        .where(F.size("marks") > min_words - prefix_words)
+        .agg(F.collect_set("mark").alias("marks"))
         .mapInArrow(select, "row_hash long, starts array<int>, ends array<int>")
     )
 
@@ -138,7 +141,7 @@ def _entries(
 
 
 def _shared_places(bucket: pa.Table) -> pa.Table:
-    """Mark each suffix that shares its prefix: with twice its start, and one more at a fork."""
+    """Mark the shared suffixes at forks and milestones: twice their start, plus one at a fork."""
     tags, before, rows, starts = (
         bucket[name].combine_chunks().flatten().to_numpy()
         for name in ("tags", "before", "rows", "starts")
@@ -149,26 +152,21 @@ def _shared_places(bucket: pa.Table) -> pa.Table:
     differs = (before != before[firsts].repeat(sizes)) | (before == _FIRST) | (before == _HOT)
     is_fork = np.logical_or.reduceat(differs, firsts).repeat(sizes)
     is_shared = (sizes > 1).repeat(sizes) | (before == _HOT)
-    shared = order[is_shared]
-    rows, marks = rows[shared], 2 * starts[shared] + is_fork[is_shared]
-    order = np.lexsort([marks, rows])
-    rows, marks = rows[order], marks[order]
-    is_new = np.r_[True, (rows[1:] != rows[:-1]) | (marks[1:] != marks[:-1])][: len(rows)]
-    return pa.Table.from_batches([_listed_by("row_hash", rows[is_new], marks=marks[is_new])])
+    is_marked = is_shared & (is_fork | (starts % _MILESTONE == 0)[order])
+    marked = order[is_marked]
+    return pa.table({"row_hash": rows[marked], "mark": 2 * starts[marked] + is_fork[is_marked]})
 
 
 def _extents(marked: pa.RecordBatch, prefix_words: int, min_words: int) -> pa.RecordBatch:
-    """Cut the stretches of shared prefixes at their forks, and keep the pieces with room."""
+    """A fork's suffix holds the passages up to the next fork that reach no unshared milestone."""
     row = np.arange(len(marked)).repeat(np.diff(marked["marks"].offsets))
     marks = np.sort(row << 33 | marked["marks"].flatten().to_numpy())
-    place = marks >> 1
-    stretches = group_starts(place - np.arange(len(place)))
-    is_cut = marks & 1 > 0
-    is_cut[stretches] = True
-    cuts = np.flatnonzero(is_cut)
-    stretch_ends = np.append(stretches[1:], len(place))[stretches.searchsorted(cuts, "right") - 1]
-    room = stretch_ends - cuts - (min_words - prefix_words)
-    n_passages = np.minimum(np.diff(cuts, append=len(place)), room)
+    place, cuts = marks >> 1, np.flatnonzero(marks & 1)
+    to_milestone = -(place & 0xFFFFFFFF) % _MILESTONE
+    following = place + np.where(to_milestone, to_milestone, _MILESTONE)
+    unshared = following[place.take(place.searchsorted(following), mode="clip") != following]
+    limit = unshared[unshared.searchsorted(place[cuts])] - (min_words - prefix_words)
+    n_passages = np.minimum(limit, np.append(place[cuts[1:]], limit[-1:])) - place[cuts]
     cuts, n_passages = cuts[n_passages > 0], n_passages[n_passages > 0]
     starts = place[cuts].astype(np.int32)
     ends = (starts + n_passages - 1 + min_words).astype(np.int32)

@@ -103,7 +103,8 @@ def _shared_words(one: bytes, other: bytes) -> int:
 @frees_scratch
 def _repeated_spans(texts: DataFrame, min_words: int, group_bytes: int) -> DataFrame:
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return chain.from_iterable(map(_leaves, row_chunks(batches, _CHUNK_BYTES)))
+        for chunk in row_chunks(batches, _CHUNK_BYTES):
+            yield from _leaves(chunk, min_words)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaves = chain.from_iterable(map(_with_places, batches))
@@ -135,7 +136,7 @@ def _with_places(leaves: pa.RecordBatch) -> Iterator[tuple[bytes, Place]]:
     return zip(leaves["suffix"].to_pylist(), places)
 
 
-def _leaves(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _leaves(chunk: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
     """Spell out the needed suffixes. Of equal ones, only the earliest goes on to its tree.
 
     Its twins are repeats from end to end, and come without a `suffix`.
@@ -145,6 +146,8 @@ def _leaves(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     words = spaced_word_lists(chunk["text"])
     row = np.arange(len(chunk)).repeat(np.diff(chunk["starts"].offsets))
     start, end = (chunk[name].flatten().to_numpy().astype(np.int64) for name in ("starts", "ends"))
+    end = np.minimum(end, np.diff(words.offsets)[row])
+    row, start, end = np.stack([row, start, end])[:, end - start >= min_words]
 
     def rows(extents: Sequence[np.ndarray], suffix: pa.Array) -> pa.RecordBatch:
         keys = {name: chunk[name].take(extents[0]) for name in ROW_KEY}
