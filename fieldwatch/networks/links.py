@@ -12,6 +12,7 @@ from fieldwatch.operators.documents import identified, with_id
 from fieldwatch.operators.openings import Openings
 from fieldwatch.operators.timelines import with_running_max
 from fieldwatch.schemas import PAPERS, REPOS
+from fieldwatch.session import side_by_side
 from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch, materialize
 
 
@@ -43,10 +44,11 @@ def code_links(raw_papers: DataFrame, raw_repos: DataFrame) -> DataFrame:
 
     Any URL that a repository ever had counts, and a link without a version reaches every version.
     """
-    forward = _linked_repos(raw_papers, raw_repos).withColumn("from_paper", F.lit(True))
-    backward = _linked_papers(raw_papers, raw_repos).withColumn("from_paper", F.lit(False))
+    spark, directions = raw_papers.sparkSession, (_linked_repos, _linked_papers)
+    forward, backward = side_by_side(spark, lambda find: find(raw_papers, raw_repos), directions)
     return (
-        forward.unionByName(backward)
+        forward.withColumn("from_paper", F.lit(True))
+        .unionByName(backward.withColumn("from_paper", F.lit(False)))
         .groupBy("paper_id", "repo_id")
         .agg(
             F.bool_or("from_paper").alias("in_abstract"),

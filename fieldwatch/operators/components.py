@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwatch.sources.scratch import scratch_table
+from fieldwatch.sources.scratch import ScratchTable, scratch_table
 
 # Arrow batches that a task reduces at a time: a million edges at the default batch size.
 _BATCHES_PER_CHUNK = 100
@@ -20,10 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass, tasks reduce their own edges to stars, and each node then picks one of the
     centres it was given. Only the ties between centres go on to the next pass, so the graph
-    shrinks fast even along chains. A hub leaves one row per chunk, never one per neighbour.
+    shrinks fast even along chains. A hub leaves one row per chunk, never one per neighbour. It ends
+    when the edges that are left fit into one chunk.
     """
     picks = []
-    while (stars := scratch_table(_local_stars(edges))).n_rows or not picks:
+    while (stars := _local_stars(edges)).metrics["n_chunks"] > 1:
         first_centre = F.min_by("centre", F.struct(F.xxhash64("centre"), "centre"))
         picks.append(stars.rows.groupBy("node").agg(first_centre.alias("component")))
         edges = (
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    labels = picks.pop()
+    labels = stars.rows.select("node", F.col("centre").alias("component"))
     for earlier in reversed(picks):
         final = F.coalesce("final", "component").alias("component")
         onward = labels.toDF("component", "final")
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _local_stars(edges: DataFrame) -> DataFrame:
+def _local_stars(edges: DataFrame) -> ScratchTable:
     """Tie each `node` of a chunk of edges to a `centre`: the least hash it can reach in there."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,8 +58,10 @@ def _local_stars(edges: DataFrame) -> DataFrame:
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
                 while (root != root[root]).any():
                     root = root[root]
-            yield from pa.table({"node": nodes, "centre": nodes.take(root)}).to_batches()
+            stars = {"node": nodes, "centre": nodes.take(root), "opens": np.arange(len(root)) == 0}
+            yield from pa.table(stars).to_batches()
 
     hashed = edges.withColumns({"a_hash": F.xxhash64("a"), "b_hash": F.xxhash64("b")})
     node_type = edges.schema["a"].dataType.simpleString()
-    return hashed.mapInArrow(to_stars, f"node {node_type}, centre {node_type}")
+    stars = hashed.mapInArrow(to_stars, f"node {node_type}, centre {node_type}, opens boolean")
+    return scratch_table(stars, n_chunks=F.count_if("opens"))
