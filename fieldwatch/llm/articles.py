@@ -17,7 +17,7 @@ from bisect import bisect
 from collections.abc import Iterator, Mapping
 from itertools import pairwise, takewhile
 
-from fieldwatch.llm.markup import FURNITURE_TAGS, HEADING_TAGS, Element, Hint, Page
+from fieldwatch.llm.markup import FURNITURE_TAGS, HEADING_TAGS, Element, Hint, Page, Token, hint_of
 from fieldwatch.llm.slots import Slot, fillings, is_link, is_paragraph, outline_of
 
 # A slot with this share of the heaviest slot's prose is its rival.
@@ -162,7 +162,8 @@ class _Article:
         own = [at for at in reading.varying if self.tokens[at].element.box.key == self.body[0].key]
         paragraphs = [at for at in own if is_paragraph(self.tokens[at])] or [self.body[0].first]
         self.start = min(reading.headline, paragraphs[0]) if is_headed else self.root.first
-        self.last_paragraph = paragraphs[-1]
+        sections = [e.first for e in self.body[-1].children if e.tag == "section" and not e.hint]
+        self.last_paragraph = max(paragraphs + sections)
 
     def places(self) -> list[int]:
         """Where the article's blocks are among the tokens."""
@@ -227,26 +228,59 @@ class _Article:
             return element.tag != "header" or element.last < self.start
         return self._is_foreign_box(element)
 
-    def _is_foreign_box(self, element: Element) -> bool:
+    def _is_foreign_box(self, box: Element) -> bool:
         reading = self.reading
-        first = bisect(reading.texts, element.first)
-        n_texts = bisect(reading.texts, element.last) - first
-        if not n_texts or element.last < self.start or element.hint == Hint.ADVERT:
+        first = bisect(reading.texts, box.first)
+        n_texts = bisect(reading.texts, box.last) - first
+        if not n_texts or box.last < self.start:
             return True
-        opening = self.tokens[reading.texts[first]]
-        if reading.slot(element).link_share >= _BOX_LINKED or self._holds_comments(element):
+        if reading.slot(box).link_share >= _BOX_LINKED or self._holds_comments(box):
             return True
-        if opening.element.tag in HEADING_TAGS or element.tag == "section":
-            is_authored = reading.template and element.key not in reading.template
-            is_named = element.hint == Hint.WHOLE_NAME and n_texts > 1 and not is_authored
-            return is_named or is_link(opening) or element.tag == "article"
+        opening = self.tokens[reading.texts[first]]
+        if opening.element.tag in HEADING_TAGS:
+            return n_texts > 1 and self._is_foreign_section(box, opening)
+        if box.tag == "section":
+            return self._is_foreign_section(box, opening)
         before = reading.texts[first - 1]
         is_headed = self.tokens[before].element.tag in HEADING_TAGS and before != reading.headline
-        return bool(element.hint) or not is_headed and self._is_insert(element)
+        return bool(box.hint) or not is_headed and self._is_insert(box)
+
+    def _is_foreign_section(self, box: Element, opening: Token) -> bool:
+        """A box with a heading of its own is a section, unless it is a teaser or an appendage.
+
+        One that the host's other pages lack is the author's, whatever its name.
+        """
+        reading, body = self.reading, self.body[0]
+        if is_link(opening) and opening.element.tag in HEADING_TAGS or box.tag == "article":
+            return True
+        if reading.template and box.key not in reading.template and box.tag == "section":
+            return False
+        if box.first < self.last_paragraph:
+            return box.tag != "section" and box.hint >= Hint.WHOLE_NAME
+        if box.tag == "section":
+            return box.hint >= Hint.WHOLE_NAME
+        if max(box.hint, hint_of(opening.text)) >= Hint.WHOLE_NAME:
+            return True
+        is_beside = box.parent in self.spine and box.parent.key != body.key and not self.landmark
+        return is_beside and not self._body_is_a_section() and self._is_minor(box)
+
+    def _body_is_a_section(self) -> bool:
+        opening = self.reading.texts_in(self.body[0])[:1]
+        is_headed = any(self.tokens[at].element.tag in HEADING_TAGS for at in opening)
+        return is_headed and opening != [self.reading.headline]
+
+    def _is_minor(self, box: Element) -> bool:
+        main = self.reading.slot(self.body[0])
+        return box.key in self.reading.template and self._fullest(box).prose < _RIVAL * main.prose
+
+    def _fullest(self, box: Element) -> Slot:
+        inner = {self.tokens[at].element.box for at in self.reading.texts_in(box)}
+        return max(map(self.reading.slot, inner))
 
     def _holds_comments(self, element: Element) -> bool:
         """Whether this follows the body with repeated records that begin with varying bylines."""
-        if element.parent not in self.spine or element.first < self.last_paragraph:
+        follows_body = element.parent in self.spine and element.first >= self.last_paragraph
+        if not (follows_body and self.reading.template):
             return False
         reading, texts, n_signed = self.reading, self.reading.texts_in(element), 0
         for at, following in zip(texts, texts[1:]):
@@ -271,8 +305,7 @@ class _Article:
         inside = (self.tokens[at].element for at in reading.texts_in(box))
         if any(e.tag in _COMPOSED_TAGS or e.block.tag in _COMPOSED_TAGS for e in inside):
             return False
-        boxes = {self.tokens[at].element.box for at in reading.texts_in(box)}
-        own, main = max(map(reading.slot, boxes)), reading.slot(body)
+        own, main = self._fullest(box), reading.slot(body)
         is_alike = own.paragraph_length >= _ALIKE * main.paragraph_length
         if box.first < self.last_paragraph:
             return not box.children and not is_alike

@@ -48,8 +48,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
-_LEADS_AWAY = re.compile(r"""href\s*=\s*+["']?+(?!#\w)""", re.IGNORECASE)
+_TO_OWN_PAGE = re.compile(r"""href\s*=\s*+["']?#""", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses numbers of thousands of digits, and eight are beyond all code points already.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -163,7 +164,8 @@ class Page:
         elif tag not in _UNSKIPPED_TAGS and _role(attributes)[1] >= Hint.ADVERT:
             self._skipped_tag, self._skipped_depth = tag, 1
         elif tag == "a":
-            self._in_link = not is_end and bool(_LEADS_AWAY.search(attributes))
+            is_anchor = self._current.tag in HEADING_TAGS and _TO_OWN_PAGE.search(attributes)
+            self._in_link = not is_end and "href" in attributes.lower() and not is_anchor
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -206,16 +208,21 @@ def _role(attributes: str) -> tuple[str, Hint]:
     if not attributes:
         return "", Hint.NONE
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    given = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    names = [" ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", name)).lower() for name in given]
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower()):
         return "", Hint.HIDDEN
-    return next(filter(None, names), ""), max(map(_hint_of, names), default=Hint.NONE)
+    return next(filter(None, map(_spelled, names)), ""), max(map(hint_of, names), default=Hint.NONE)
 
 
-def _hint_of(name: str) -> Hint:
-    if not _FURNITURE_WORD.search(name):
+def hint_of(name: str) -> Hint:
+    """What a class, id, role or heading says against its element."""
+    words = _spelled(name)
+    if not _FURNITURE_WORD.search(words):
         return Hint.NONE
-    if " " in name:
+    if " " in words:
         return Hint.PART_OF_A_NAME
-    return Hint.ADVERT if re.match(_ADVERT_WORD, name) else Hint.WHOLE_NAME
+    return Hint.ADVERT if re.match(_ADVERT_WORD, words) else Hint.WHOLE_NAME
+
+
+def _spelled(name: str) -> str:
+    return " ".join(_NAME_WORD.findall(name)).lower()

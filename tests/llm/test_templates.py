@@ -89,6 +89,26 @@ LAYOUTS = {
     "parts": "<h1>{5}</h1><div class=a>@</div><div class=b>@@@</div><div class=c><p>{40}</div>",
     "continued": "<div><h1>{5}</h1>@<div class=more>@@@</div></div>",
     "note": "<div><h1>{5}</h1>@<div class=x><p>{12}</div>@</div>",
+    "headed thread": "<div><h1>{5}</h1>@[<div id=x><h3>Comments</h3><p>{40}<p>{40}</div>]</div>",
+    "more": "<h1>{5}</h1><div class=a>@</div>[<div class=b><h3>Elsewhere</h3><p>{12}</div>]",
+    "anchors": "<div><h1>{5}</h1>@<section id=cookies><h2>Cookies</h2><p>{30}</section>@</div>",
+    "blog": """[<header><h1><a href=/>My Blog</a></h1><nav><a href=/a>{1}</a></nav></header>]
+        <div id=primary><article class="post-7 post"><header class=entry-header><h1>{6}</h1>
+        [<div class=meta>by {2}</div>]</header><div class=entry-content>@<blockquote><p>{9}
+        </blockquote><figure><figcaption>{5}</figure>@[<div id=x><a href=/f>Share</a></div>]</div>
+        [<footer>{3}</footer>]</article>[<div class=y><h2>Thoughts</h2><p>{90}<p>{90}</div>]</div>
+        [<div id=secondary><h2>About</h2><p>{60}</div>]""",
+    "wiki": """<h1>{2}</h1><div id=content>[<div id=sub>From the free wiki</div>]<div class=text>
+        <table class=info><tr><th>Born<td>{2}<tr><th>Died<td>{2}</table>@[<div id=toc><h2>Contents
+        </h2><ul><li><a href=#a>{2}</a><li><a href=#b>{2}</a></ul></div>]<div class=h><h2>History
+        </h2></div>@<h2>See also</h2><p>{4} <a href=/x>{2}</a>.</div></div>""",
+    "manual": """[<div class=side><a href=/a>{2}</a></div>]<div class=body><section id=intro><h1>{3}
+        </h1>@<div class=admonition><p>Note<p>{15}</div><section id=usage><h2>Usage</h2><h3>Basics
+        </h3>@<dl><dt>Returns<dd>{8}</dl></section></section></div>""",
+    "components": "<main><div class=t><h1>{5}</h1></div>" + "<div class=c><p>{30}</div>" * 4,
+    "breaks": "<div id=a><h2>{4}</h2>{40}<br><br>{40}<br><br>{30}</div>[<div id=b>{20}</div>]",
+    "untitled": "[<div class=a>{6}</div>]<div class=b>@</div>[<div class=c>{9}</div>]",
+    "questions": "<div><h1>{5}</h1>@" + "<div class=item><h3>{6}</h3><div>{20}</div></div>" * 3,
     "cells": "<table><tr>[<td><p><a href=/a>{2}</a><p><a href=/b>{2}</a>]<td><h1>{5}</h1>@</table>",
 }
 
@@ -98,7 +118,7 @@ def filled_in(layout, number):
     seeds = iter(range(1000 * number, 1000 * number + 1000))
     layout = layout.replace("@", "<p>{40}</p>" * (2 + number % 4))
     page = re.sub(r"\{(\d+)\}", lambda slot: prose(next(seeds), int(slot[1])), layout)
-    article = re.sub(r"(?s)\[.*?\]|</?span[^>]*>", "", page)
+    article = re.sub(r"(?s)\[.*?\]|</?(?:span|a)\b[^>]*>", "", page)
     blocks = (" ".join(block.split()) for block in re.split("<[^>]*>", article))
     return re.sub(r"[][]", "", page), "\n".join(filter(None, blocks))
 
