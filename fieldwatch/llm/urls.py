@@ -141,8 +141,9 @@ def host_reputation(
     back. A score is all that a host receives, so only a blocked seed's distrust reaches 1.
 
     A host passes on what it has received once that exceeds `tolerance`: for trust, as a part of the
-    average host's. So a step sends only what still matters, and a larger graph needs no more steps.
-    Distrust ends up at most `tolerance * damping / (1 - damping)` too low, as does average trust.
+    average host's. So a step sends only what still matters. The flow ends when no distrust is left
+    to pass on, and only that part of all trust, so a larger graph needs no more steps. Distrust is
+    then at most `tolerance * damping / (1 - damping)` too low.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("the flow ends only with a damping below 1 and a tolerance above 0")
@@ -162,24 +163,31 @@ def host_reputation(
         F.struct(_node(_DISTRUST, "host"), F.col("distrust").alias("amount")),
     )
     is_trust = F.col("node").startswith(_TRUST)
-    usual_trust = min((seeds.metrics["trust"] or 0) / max(senders.n_rows, 1), 1.0)
+    all_trust = seeds.metrics["trust"] or 1.0
+    usual_trust = min(all_trust / max(senders.n_rows, 1), 1.0)
     is_due = F.col("amount") > tolerance * F.when(is_trust, usual_trust).otherwise(1.0)
+    backlog = F.col("amount") / tolerance / F.when(is_trust, all_trust).otherwise(1.0)
     lists = LinkLists.of(links.where("share > 0"), links_per_part)
-    amounts = _pushed(starts.where("amount > 0"), lists, is_due)
+    amounts = _pushed(starts.where("amount > 0"), lists, is_due, backlog)
     return amounts.groupBy(F.substr("node", F.lit(2)).alias("host")).agg(
         F.sum(F.when(is_trust, F.col("amount")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(~is_trust, F.col("amount")).otherwise(0.0)).alias("distrust"),
     )
 
 
-def _pushed(starts: DataFrame, lists: LinkLists, is_due: Column) -> DataFrame:
-    """Rows whose `amount` adds up to all that reaches each `node`. One that is not due waits."""
-    passed_on, held = [], scratch_table(starts, n_due=F.count_if(is_due))
-    while held.metrics["n_due"]:
+def _pushed(starts: DataFrame, lists: LinkLists, is_due: Column, backlog: Column) -> DataFrame:
+    """Rows whose `amount` adds up to all that reaches each `node`.
+
+    An amount that is not due waits for more. The steps end when the `backlog` of those that are due
+    adds up to no more than one.
+    """
+    measure = F.coalesce(F.sum(F.when(is_due, backlog)), F.lit(0.0))
+    passed_on, held = [], scratch_table(starts, backlog=measure)
+    while held.metrics["backlog"] > 1:
         passed_on.append(held.rows.where(is_due))
         amounts = lists.send(passed_on[-1]).union(held.rows.where(~is_due))
         totals = amounts.groupBy("node").agg(F.sum("amount").alias("amount"))
-        held = scratch_table(totals, n_due=F.count_if(is_due))
+        held = scratch_table(totals, backlog=measure)
     return reduce(DataFrame.union, passed_on, held.rows)
 
 
