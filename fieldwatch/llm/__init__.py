@@ -1,4 +1,4 @@
-"""Preparing text for training language models: extraction, filters, deduplication and tokens.
+"""Preparing text to train language models: extraction, filters, deduplication, search and tokens.
 
 The operators take tables of documents (`doc_id`, `text`) or web pages (`page_id`, `url`, `html`).
 Unless an operator says otherwise, these rules hold for all of them:

@@ -12,9 +12,12 @@ from fieldwatch.llm import (
     decontamination,
     exact,
     language,
+    lexical_search,
     licenses,
+    periodic_runs,
     queries,
     simhash,
+    substrings,
     templates,
     toxicity,
     urls,
@@ -26,7 +29,7 @@ from tests.support import assert_same_rows, column, rows_of
 CLASHING = """
     findings overlap OVERLAP_ id_key HASH_KEY row_hash fingerprint identity n_chars kept keep_id
     group_size component first label features text_hash score spans ids host path rule template
-    _salt
+    _salt runs rest starts suffix row n_rows
 """.split()
 
 
@@ -34,6 +37,10 @@ def as_benchmark(docs):
     return docs.withColumnRenamed("doc_id", "item_id").where(F.length("text") != 3)
 
 
+def five_times(docs):
+    return docs.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 5))
+
+
 REPORTS = {
     "simhash": simhash.near_copy_groups,
     "exact": exact.exact_copy_groups,
@@ -45,7 +52,16 @@ REPORTS = {
     "language": lambda docs: language.identify(docs, language.fit(docs)),
     "articles": templates.extract_main_text,
     "urls": lambda pages: urls.judge_pages(pages, queries.URL_RULES),
+    "loops": lambda docs: periodic_runs.collapse_runs(five_times(docs)),
+    "passages": lambda docs: substrings.remove_repeats(docs, min_words=2),
+}
+REWRITES = {
+    "redact": credentials.redact,
+    "cut": lambda docs: decontamination.decontaminate(docs, as_benchmark(docs), remove="spans"),
+    "encode": lambda docs: bpe.encode(docs, queries.default_vocabulary()),
+    "decode": lambda docs: bpe.decode(REWRITES["encode"](docs), queries.default_vocabulary()),
 }
+SEARCHES = {"search": lambda docs: lexical_search.rank_documents(docs, as_benchmark(docs))}
 FILTERS = {
     "simhash": simhash.drop_near_copies,
     "exact": exact.drop_exact_copies,
@@ -71,16 +87,22 @@ def odd_rows(spark):
     )
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", REPORTS | REWRITES)
 def test_a_report_has_a_row_for_each_row(odd_rows, name):
-    report = REPORTS[name](odd_rows)
+    operator = (REPORTS | REWRITES)[name]
+    report = operator(odd_rows)
     ids = Counter(row[report.columns[0]] for row in rows_of(report))
     assert ids == Counter(column(odd_rows, "doc_id"))
-    of_nothing = REPORTS[name](odd_rows.limit(0))
+    of_nothing = operator(odd_rows.limit(0))
     assert rows_of(of_nothing) == [] and of_nothing.dtypes == report.dtypes
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", ["redact", "cut"])
+def test_rewriting_texts_leaves_the_other_columns_alone(odd_rows, name):
+    assert_same_rows(REWRITES[name](odd_rows).drop("text"), odd_rows.drop("text"))
+
+
+@pytest.mark.parametrize("name", REPORTS | SEARCHES)
 def test_a_report_is_the_same_if_every_reading_task_dies_once(odd_rows, name):
     def die_at_the_first_attempt(batches):
         yield from batches
@@ -89,7 +111,7 @@ def test_a_report_is_the_same_if_every_reading_task_dies_once(odd_rows, name):
 
     rows = odd_rows.drop(*CLASHING, "a.b").repartition(2, "doc_id")
     flaky = rows.mapInArrow(die_at_the_first_attempt, rows.schema)
-    assert_same_rows(REPORTS[name](flaky), REPORTS[name](rows))
+    assert_same_rows(*map((REPORTS | SEARCHES)[name], (flaky, rows)))
 
 
 @pytest.mark.parametrize("name", FILTERS)
