@@ -25,6 +25,7 @@ _HELP = {
     "table": "the Parquet table to work on",
     "tables_dir": "a folder of input tables, each stored as <name>.parquet",
     "terms": "a table of term_id, topic and keyword",
+    "batch": "a table of newly built documents",
     "data_dir": "the corpus's data folder, which holds raw/ and silver/",
     "output": "the table to write; an existing one is replaced",
     "output_dir": "the folder for everything that the command writes",

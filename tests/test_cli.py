@@ -40,6 +40,9 @@ def test_maintenance_commands_report_what_they_changed(run, awkward_dir, tmp_pat
     feeds, pages = table_path(awkward_dir, "paper_feeds"), table_path(awkward_dir, "repo_pages")
     assert run("ingest-all", feeds, pages, tmp_path / "data").count("ok") == 2
     assert "inserted" in run("upsert", tmp_path / "data", tmp_path / "current", tmp_path / "aside")
+    batch = table_path(awkward_dir, "research_docs")
+    assert "n_added=0" not in run("propagate", batch, tmp_path / "data")
+    assert run("propagate", batch, tmp_path / "data").count("=0") == 12
     run("store-by-month", table_path(awkward_dir, "research_docs"), tmp_path / "monthly")
     assert "2025-01-01" in run(
         "backfill", tmp_path / "data", tmp_path / "monthly", "2025-01", "2025-03"
