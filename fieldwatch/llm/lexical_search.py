@@ -33,7 +33,7 @@ from fieldwatch.sources.scratch import frees_scratch, materialize
 
 N_RESULTS = 20
 SHARD_DOCUMENTS = 4096
-SHARD_BYTES = 16 * 1024**2
+SHARD_BYTES = 6 * 1024**2
 BLOCK_BYTES = 1024**2
 
 _K1_TENTHS = 12
