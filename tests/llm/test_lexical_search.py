@@ -9,7 +9,7 @@ import pytest
 
 from fieldwatch.llm import lexical_search, queries, treaps
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, rows_of, stored_rows
+from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -75,7 +75,9 @@ def test_rankings_equal_those_from_scoring_every_document(spark, sample_dir):
     docs, benchmark = (stored_rows(sample_dir, name) for name in ("documents", "benchmark"))
     expected = scoring_every_document(docs, benchmark)
     assert len(expected) == 20 * len(benchmark)
-    assert_same_rows(queries.benchmark_rankings(spark, sample_dir), expected)
+    found = rows_of(queries.benchmark_rankings(spark, sample_dir))
+    assert_same_rows(found, expected)
+    assert_same_rows(found, run_sql(sample_dir, "benchmark_rankings").to_pylist())
 
 
 def test_shards_blocks_ties_and_odd_rows_change_nothing(spark, as_on_a_cluster):

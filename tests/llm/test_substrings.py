@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from fieldwatch.llm import prefix_census, queries, substrings
 from fieldwatch.llm.excisions import keyed_texts
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, spaced_words
-from tests.support import assert_same_rows, rows_of, stored_rows
+from tests.support import assert_same_rows, rows_of, run_sql, stored_rows
 
 
 def remembering_every_window(texts, length=20):
@@ -61,7 +61,9 @@ def test_the_samples_lose_what_a_set_of_all_windows_would_remove(spark, sample_d
         for row, kept in zip(docs, remembering_every_window(row["text"] for row in docs))
     ]
     assert any(0 < row["n_removed"] < row["n_words"] for row in expected)
-    assert_same_rows(queries.repeated_passages(spark, sample_dir), expected)
+    found = rows_of(queries.repeated_passages(spark, sample_dir))
+    assert_same_rows(found, expected)
+    assert_same_rows(found, run_sql(sample_dir, "repeated_passages").to_pylist())
 
 
 @pytest.mark.parametrize("min_words, group_bytes", [(20, 2**25), (20, 1500), (9, 1500), (1, 2**25)])
