@@ -116,10 +116,8 @@ class _Reading:
     def _body(self) -> list[Element]:
         """All boxes of the key that holds the article's prose; none if nothing does."""
         weights = self.weights
-        if not (self.template or self.headline):
-            marked = [element for element in self.page.elements if element.tag == "article"]
-            if len(marked) == 1 and not any(e.tag == "main" for e in self.page.elements):
-                weights = {box: n for box, n in weights.items() if marked[0].holds(box.first)}
+        if not self.template and (scope := self._marked_scope()):
+            weights = {box: weight for box, weight in weights.items() if scope.holds(box.first)}
         best = max(weights, key=weights.get)
         is_doubted = weights[best] < self.slot(best).prose and not self.headline
         if not weights[best] or is_doubted and self.slot(best).n_paragraphs < _REPEATED:
@@ -134,6 +132,15 @@ class _Reading:
                 break
         return [box for box in weights if box.key == best.key]
 
+    def _marked_scope(self) -> Element | None:
+        """For a lone page: the landmark with its title and a paragraph, or else its only one."""
+        if not self.headline:
+            marked = [element for element in self.page.elements if element.tag in _LANDMARKS]
+            return marked[0] if len(marked) == 1 else None
+        scope = self.has_title() and _landmark(self.page.tokens[self.headline].element)
+        has_prose = scope and any(is_paragraph(self.page.tokens[at]) for at in self.texts_in(scope))
+        return scope if has_prose else None
+
 
 def _is_reprint(reading: _Reading, alone: _Reading) -> bool:
     """Whether a host's pages are versions of one article, which its template then swallows."""

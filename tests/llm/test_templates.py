@@ -140,6 +140,13 @@ def test_slots_are_chosen_by_what_they_hold_across_a_host(from_layouts, name):
             assert from_layouts[name, size, n]["text"] == filled_in(LAYOUTS[name], n)[1]
 
 
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_a_lone_page_may_keep_too_much_but_loses_nothing(name):
+    page, article = filled_in(LAYOUTS[name], 1)
+    assert set(article.splitlines()) <= set(alone(page).splitlines())
+    assert alone(page) == article or not name.startswith(("blog", "teaser"))
+
+
 def test_classes_equal_those_of_explicit_occurrence_vectors(spark, as_on_a_cluster):
     layouts = [LAYOUTS[name] for name in ("recipe", "table", "notice")]
     markups = [filled_in(layouts[n % 3], n)[0] for n in range(12)] + ["<p>one of a kind"]
