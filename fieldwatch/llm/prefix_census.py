@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ N_PASSES = 3
 MAX_HOT_PREFIXES = 1_000_000
 
 _CHUNK_BYTES = 4 * 1024**2
+# With more buckets, a chunk's lists are so short that plain rows take less room.
+_MAX_LISTED_BUCKETS = 30_000
 # A prefix is hot if it fills this part of a bucket.
 _HOT_SHARE = 1 / 16
 # In place of the word before a suffix: it is the first of its text, or its prefix is hot.
@@ -116,7 +119,7 @@ def _survey(texts: DataFrame, prefix_words: int, hot_count: float) -> tuple[int,
 def _entries(
     texts: DataFrame, prefix_words: int, hot: Broadcast, part: int, n_buckets: int
 ) -> DataFrame:
-    """The suffixes of one pass in lists by `bucket`. Those of a hot prefix go to all buckets."""
+    """The suffixes of one pass, by `bucket`. Those of a hot prefix go to all buckets."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_chunks(batches, _CHUNK_BYTES):
@@ -137,14 +140,17 @@ def _entries(
                 starts=start[order],
             )
 
-    return texts.select("row_hash", "text").mapInArrow(deal, _ENTRIES)
+    listed = texts.select("row_hash", "text").mapInArrow(deal, _ENTRIES)
+    if n_buckets <= _MAX_LISTED_BUCKETS:
+        return listed
+    return listed.select("bucket", F.inline(F.arrays_zip(*listed.columns[1:])))
 
 
 def _shared_places(bucket: pa.Table) -> pa.Table:
     """Mark the shared suffixes at forks and milestones: twice their start, plus one at a fork."""
     tags, before, rows, starts = (
-        bucket[name].combine_chunks().flatten().to_numpy()
-        for name in ("tags", "before", "rows", "starts")
+        (pc.list_flatten(column) if pa.types.is_list(column.type) else column).to_numpy()
+        for column in bucket.select(["tags", "before", "rows", "starts"]).columns
     )
     order = np.sort(tags.astype(np.int64) << 32 | np.arange(len(tags))) & 0xFFFFFFFF
     firsts, before = group_starts(tags[order]), before[order]

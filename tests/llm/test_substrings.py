@@ -86,7 +86,9 @@ def test_a_long_copy_enters_the_trees_as_one_suffix(spark):
     assert [row["spans"] for row in found] == [[], [{"start": 1, "end": 100_001}], []]
 
 
-def test_repeats_of_a_row_are_one_document_and_null_ids_come_last(spark):
+@pytest.mark.parametrize("max_listed", [0, 1000])
+def test_repeats_of_a_row_are_one_document_and_null_ids_come_last(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(prefix_census, "_MAX_LISTED_BUCKETS", max_listed)
     text = prose(1, 20)
     docs = documents(spark, [text] * 5, [None, 7, -2, -2, 7])
     found = rows_of(substrings.remove_repeats(docs).select("doc_id", "text"))
