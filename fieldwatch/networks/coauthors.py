@@ -17,7 +17,13 @@ from fieldwatch.operators.companions import Companions, companions
 from fieldwatch.operators.components import connected_components
 from fieldwatch.operators.paths import nearest_seeds
 from fieldwatch.operators.propagation import settle
-from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch, materialize, scratch_table
+from fieldwatch.sources.scratch import (
+    ScratchTable,
+    broadcast_if_small,
+    frees_scratch,
+    materialize,
+    scratch_table,
+)
 
 DAMPING = 0.85
 
@@ -74,8 +80,8 @@ def influence(raw_papers: DataFrame) -> DataFrame:
     network = companions(materialize(authorships(raw_papers)))
     everyone = network.memberships.select("member").distinct()
     numbered = everyone.join(network.cohorts, "member", "left")
-    numbered = materialize(numbered.withColumn("node", F.monotonically_increasing_id()))
-    received = _from_coauthors(network, numbered)
+    written = scratch_table(numbered.withColumn("node", F.monotonically_increasing_id()))
+    numbered, received = written.rows, _from_coauthors(network, written)
 
     degree = F.col("degree")
     degrees = received(numbered.select("node", F.lit(1.0).alias("value"))).groupBy("node")
@@ -92,12 +98,13 @@ def influence(raw_papers: DataFrame) -> DataFrame:
     return ranked.select("member", degree, rank).toDF("author", "n_coauthors", "influence")
 
 
-def _from_coauthors(network: Companions, numbered: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _from_coauthors(network: Companions, authors: ScratchTable) -> Callable[[DataFrame], DataFrame]:
     """A function from the `(node, value)` of authors to amounts that add up to their co-authors'.
 
     An author gets the values of those met only on short lists one by one, and the total of all who
     are on their long lists, less their own.
     """
+    numbered = authors.rows
     links = LinkLists.of(
         network.pairs.where("n_large = 0")
         .join(numbered.select("member", "node"), "member")
@@ -105,9 +112,10 @@ def _from_coauthors(network: Companions, numbered: DataFrame) -> Callable[[DataF
         .select("node", "target", F.lit(1.0).alias("share"))
     )
     in_cohorts = numbered.select("node", "cohort").dropna()
+    send = links.send_few if authors.is_small() else links.send
 
     def received(values: DataFrame) -> DataFrame:
-        singly = links.send(values.toDF("node", "amount"))
+        singly = send(values.toDF("node", "amount"))
         if not network.has_large:
             return singly
         pooled = in_cohorts.join(values, "node")

@@ -44,6 +44,14 @@ class LinkLists:
             hubs = F.broadcast(self.hubs.rows) if self.hubs.is_small() else self.hubs.rows
             senders = amounts.join(hubs, "node", "left")
         part = F.explode(F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1))
-        sent = self.parts.hint("merge").join(senders.withColumn("part", part), ["node", "part"])
-        arrivals = sent.select("amount", F.inline("links"))
-        return arrivals.select("target", F.col("amount") * F.col("share")).toDF("node", "amount")
+        addressed = senders.withColumn("part", part)
+        return _arrivals(self.parts.hint("merge").join(addressed, ["node", "part"]))
+
+    def send_few(self, amounts: DataFrame) -> DataFrame:
+        """The same without any shuffle, for amounts that have measured few enough to broadcast."""
+        return _arrivals(self.parts.join(F.broadcast(amounts), "node"))
+
+
+def _arrivals(sent: DataFrame) -> DataFrame:
+    links = sent.select("amount", F.inline("links"))
+    return links.select("target", F.col("amount") * F.col("share")).toDF("node", "amount")

@@ -116,10 +116,12 @@ def test_a_burst_of_one_key_is_cut_into_even_slices(spark):
 def test_a_step_along_link_lists_shuffles_only_the_amounts(spark, links_per_part):
     links = spark.range(40).selectExpr("id % 4 AS node", "id AS target", "0.5D AS share")
     lists = LinkLists.of(links, links_per_part)
-    arrivals = lists.send(spark.range(2).selectExpr("id AS node", "2D AS amount"))
+    amounts = spark.range(2).selectExpr("id AS node", "2D AS amount")
+    arrivals = lists.send(amounts)
     plan = arrivals._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
     assert sorted(map(tuple, arrivals.collect())) == [(n, 1.0) for n in range(40) if n % 4 < 2]
+    assert_same_rows(lists.send_few(amounts), arrivals)
     assert not spark.catalog.listTables(pattern="fieldwatch_*")
 
 
