@@ -18,7 +18,7 @@ from collections.abc import Iterator, Mapping
 from itertools import pairwise, takewhile
 
 from fieldwatch.llm.markup import FURNITURE_TAGS, HEADING_TAGS, Element, Hint, Page, Token, hint_of
-from fieldwatch.llm.slots import Slot, fillings, is_link, is_paragraph, outline_of
+from fieldwatch.llm.slots import Outline, Slot, fillings, is_link, is_paragraph
 
 # A slot with this share of the heaviest slot's prose is its rival.
 _RIVAL = 0.25
@@ -36,11 +36,11 @@ _LANDMARKS = ("article", "main")
 _COMPOSED_TAGS = frozenset("pre blockquote figure figcaption td th li dt dd".split())
 
 
-def article_text(page: Page, template: Mapping[int, Slot]) -> str:
+def article_text(page: Page, outline: Outline, template: Mapping[int, Slot]) -> str:
     """The article's blocks, given the average slot of each of the host's template tokens."""
-    reading = _Reading(page, template)
+    reading = _Reading(page, outline, template)
     if template and not reading.has_title():
-        alone = _Reading(page, {})
+        alone = _Reading(page, outline, {})
         reading = alone if _is_reprint(reading, alone) else reading
     places = _Article(reading).places() if reading.body else []
     return "\n".join(page.tokens[at].text for at in places)
@@ -49,9 +49,9 @@ def article_text(page: Page, template: Mapping[int, Slot]) -> str:
 class _Reading:
     """A page seen through a template: its varying texts, its `headline` and its `body` boxes."""
 
-    def __init__(self, page: Page, template: Mapping[int, Slot]) -> None:
+    def __init__(self, page: Page, outline: Outline, template: Mapping[int, Slot]) -> None:
         self.page, self.template = page, template
-        self.own = fillings(outline_of(page), template)
+        self.own = fillings(outline, template)
         self.texts = [at for at, token in enumerate(page.tokens) if token.text]
         self.varying = [at for at in self.texts if page.tokens[at].key not in template]
         self.headline = self._headline()

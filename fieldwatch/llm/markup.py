@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from enum import IntEnum
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -87,6 +88,11 @@ class Element:
     def holds(self, place: int) -> bool:
         return self.first <= place <= self.last
 
+    def set_flow(self, is_box: bool) -> None:
+        """Set `box` and `block`, which the parent must have already."""
+        self.box = self if is_box else self.parent.box
+        self.block = self if is_box or self.parent is self.parent.box else self.parent.block
+
 
 class Token(NamedTuple):
     """`text` is empty for a tag. `n_linked` of its characters are inside links."""
@@ -97,9 +103,20 @@ class Token(NamedTuple):
     n_linked: int = 0
 
 
-class Page:
+class Page(NamedTuple):
     """The `title` and `tokens` of a page, and its `elements`, each after its parent."""
 
+    title: str
+    tokens: list[Token]
+    elements: list[Element]
+
+
+def parse(html: str) -> Page:
+    reader = _Reader(html)
+    return Page(reader.title, reader.tokens, reader.elements)
+
+
+class _Reader:
     def __init__(self, html: str) -> None:
         root, title = Element("", 0, None, Hint.NONE, 0), _TITLE.search(html)
         self.title = " ".join(_decoded(title[1]).split()) if title else ""
@@ -136,8 +153,7 @@ class Page:
             else:
                 is_box = children or element.hint or element.tag != "div"
                 is_box = is_box or n_alike[parent, element.key] == 1 and parent is parent.box
-            element.box = element if is_box else parent.box
-            element.block = element if is_box or parent is parent.box else parent.block
+            element.set_flow(bool(is_box))
 
     def _add_text(self, raw: str) -> None:
         if not self._skipped_depth:
@@ -224,5 +240,6 @@ def hint_of(name: str) -> Hint:
     return Hint.ADVERT if re.match(_ADVERT_WORD, words) else Hint.WHOLE_NAME
 
 
+@lru_cache(4096)
 def _spelled(name: str) -> str:
     return " ".join(_NAME_WORD.findall(name)).lower()

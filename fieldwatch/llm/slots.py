@@ -9,11 +9,6 @@ from fieldwatch.llm.markup import HEADING_TAGS, Page, Token
 # The kinds of tokens: first the tags, then the texts.
 BOX_START, OTHER_START, END, PARAGRAPH, OTHER_TEXT = range(5)
 
-OUTLINE = """
-    keys array<long>, kinds array<tinyint>, lengths array<int>, linked array<int>,
-    is_first array<boolean>
-"""
-
 
 class Outline(NamedTuple):
     """A page's tokens without their texts. `is_first` marks each key's first occurrence."""

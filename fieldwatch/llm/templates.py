@@ -11,34 +11,32 @@ The method follows ExAlg (Arasu and Garcia-Molina, 2003):
 
 Vectors are never built. A random projection stands for each, the sum of one hash of the page per
 occurrence, and tasks add it up before any shuffle. So every page has its say, and a host's pages
-never meet in one task.
+never meet in one task. Each page is parsed once, into a table that all steps read.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 from fieldwatch.llm import slots
 from fieldwatch.llm.articles import article_text
-from fieldwatch.llm.batches import over_texts, whole_text
-from fieldwatch.llm.markup import Page
+from fieldwatch.llm.batches import over_texts
+from fieldwatch.llm.host_tables import map_pages
+from fieldwatch.llm.markup import parse
+from fieldwatch.llm.stored_pages import STORED_PAGE, restored, stored
 from fieldwatch.llm.urls import host_of
 from fieldwatch.operators.lookups import look_up
-from fieldwatch.sources.scratch import ScratchTable, scratch_table, sized_table
+from fieldwatch.sources.scratch import ScratchTable, materialize, sized_table
 
 MIN_PAGES = 2
 MIN_SHARE = 0.3
 
 # The share of its pages on which a class must be in order and nested. Others may be cut off.
 _MIN_SOUND = 0.9
-_PAGES_AT_ONCE = 200
 
 _MEASURES = ", ".join(f"{name}: long" for name in slots.Slot._fields)
 _SIGHTINGS = f"array<struct<key: long, support: long, order: long, {_MEASURES}>>"
@@ -57,64 +55,65 @@ def extract_main_text(
     Character references are decoded and white space is collapsed. Null or empty HTML gives ''. A
     page without a host, or the only one of its host, is judged by its own prose.
     """
-    templates = deduce_templates(pages, min_pages, min_share)
-    located = pages.select("page_id", "url", whole_text("html"), host_of("url").alias("host"))
-    text = _with_host_tokens(lambda html, own: article_text(Page(html), own), slots.Slot, "string")
-    return look_up(located, templates, "host", spread_by="page_id").select(
-        "page_id", "url", text("html", "host", "template").alias("text")
-    )
+
+    def extract(page: dict, template: dict[int, slots.Slot]) -> str:
+        return article_text(*restored(page), template)
+
+    parsed = materialize(parse_pages(pages))
+    templates = deduce_templates(parsed, min_pages, min_share)
+    texts = map_pages(parsed, templates, slots.Slot, extract, "string")
+    return texts.select("page_id", "url", F.col("result").alias("text"))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """`page_id`, `url`, `host` and the parsed `page` of each row."""
+
+    def read(some: pa.Array) -> list[tuple]:
+        return [stored(parse(html)) for html in some.to_pylist()]
+
+    markups = pages.select("page_id", "url", F.col("html").alias("text"))
+    page = over_texts(read, STORED_PAGE).alias("page")
+    return markups.select("page_id", "url", host_of("url").alias("host"), page)
 
 
 def deduce_templates(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
+    parsed: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
 ) -> ScratchTable:
-    """Each `host` with its `template`: a map from its tokens to their average `Slot`.
+    """Each `host` of the `parsed` pages with its template: its `tokens` and their average `Slot`.
 
     A token is frequent if it is on `min_pages` pages and on `min_share` of its host's pages, so a
     template is never larger than the host's average page divided by `min_share`.
     """
-    outlines = scratch_table(page_outlines(pages))
-    classes = sized_table(equivalence_classes(outlines.rows, min_pages, min_share))
-    sightings = _with_host_tokens(_sound_sightings, _Class, _SIGHTINGS)
+    outline = F.struct(*(f"page.{name}" for name in slots.Outline._fields)).alias("page")
+    outlines = parsed.where("host != ''").select("page_id", "host", outline)
+    classes = sized_table(equivalence_classes(outlines, min_pages, min_share))
     means = [F.avg(name).cast("float").alias(name) for name in slots.Slot._fields]
     valid = (
-        look_up(outlines.rows, classes, "host", spread_by="page_id", how="inner")
-        .select("host", F.inline_outer(sightings("outline", "host", "classes")))
+        map_pages(outlines, classes, _Class, _sound_sightings, _SIGHTINGS)
+        .select("host", F.inline("result"))
         .groupBy("host", "key", "support", "order")
-        .agg(F.count("key").alias("n_sound"), F.struct(*means).alias("slot"))
+        .agg(F.count("*").alias("n_sound"), F.struct(*means).alias("slot"))
         .where(F.col("n_sound") >= _MIN_SOUND * F.col("support"))
     )
-    template = F.map_from_entries(F.collect_list(F.struct("key", "slot"))).alias("template")
-    templates = sized_table(valid.groupBy("host").agg(template))
-    outlines.drop()
+    tokens = F.map_from_entries(F.collect_list(F.struct("key", "slot"))).alias("tokens")
+    templates = sized_table(valid.groupBy("host").agg(tokens))
     classes.drop()
     return templates
 
 
-def page_outlines(pages: DataFrame) -> DataFrame:
-    """`page_id`, `host` and the `outline` of the pages that have a host."""
-
-    def outline(some: pa.Array) -> list[slots.Outline]:
-        return [slots.outline_of(Page(html)) for html in some.to_pylist()]
-
-    located = pages.select("page_id", F.col("html").alias("text"), host_of("url").alias("host"))
-    outlined = over_texts(outline, slots.OUTLINE).alias("outline")
-    return located.where("host != ''").select("page_id", "host", outlined)
-
-
 def equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per host, a map from frequent tokens to their class: their `support` and `vector`.
+    """Per host, a map from its frequent `tokens` to their class: their `support` and `vector`.
 
     Texts that share their vector with no tag are no piece of the template, only a popular passage.
     """
-    page = F.hash("page_id", "outline.keys").alias("page")
-    tokens = F.inline(F.arrays_zip("outline.keys", "outline.kinds", "outline.is_first"))
+    page_hash = F.hash("page_id", "page.keys").alias("page_hash")
+    tokens = F.inline(F.arrays_zip("keys", "kinds", "is_first"))
     is_tag = (F.col("kinds") <= slots.END).alias("is_tag")
     vectors = (
-        outlines.select("host", page, "outline")
-        .select("host", "page", tokens)
+        outlines.select("host", page_hash, "page.keys", "page.kinds", "page.is_first")
+        .select("host", "page_hash", tokens)
         .groupBy("host", F.col("keys").alias("key"), is_tag)
-        .agg(F.count_if("is_first").alias("support"), F.sum("page").alias("vector"))
+        .agg(F.count_if("is_first").alias("support"), F.sum("page_hash").alias("vector"))
         .where(F.col("support") >= min_pages)
     )
     sizes = outlines.groupBy("host").agg(F.count("*").alias("n_pages"))
@@ -126,7 +125,7 @@ def equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float) -
         .agg(F.collect_list(member).alias("members"), F.max("is_tag").alias("has_tag"))
         .where("has_tag")
         .groupBy("host")
-        .agg(F.map_from_entries(F.flatten(F.collect_list("members"))).alias("classes"))
+        .agg(F.map_from_entries(F.flatten(F.collect_list("members"))).alias("tokens"))
     )
 
 
@@ -162,28 +161,3 @@ def _drop_crossing(tokens: list[tuple[int, tuple]], orders: dict[tuple, list[int
                 del orders[unfinished.pop()]
             if key == orders[name][-1]:
                 unfinished.pop()
-
-
-def _with_host_tokens(compute: Callable, entry: type, returns: str) -> Callable[..., Column]:
-    """A function of a page's value, its host and the host's map of tokens, which may be null."""
-    data_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(data_type)
-
-    def as_dict(entries: pa.StructArray | None) -> dict:
-        if entries is None:
-            return {}
-        keys, values = entries.flatten()
-        columns = (column.to_numpy().tolist() for column in values.flatten())
-        return dict(zip(keys.to_numpy().tolist(), map(entry, *columns)))
-
-    def by_page(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch[0]), _PAGES_AT_ONCE):
-                values, hosts, maps = (column.slice(start, _PAGES_AT_ONCE) for column in batch)
-                hosts = hosts.to_pylist()
-                rows = {host: row for row, host in enumerate(hosts)}
-                tokens = {host: as_dict(maps[row].values) for host, row in rows.items()}
-                results = [compute(v.as_py(), tokens[host]) for v, host in zip(values, hosts)]
-                yield pa.array(results, arrow_type)
-
-    return F.arrow_udf(by_page, data_type)

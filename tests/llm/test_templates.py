@@ -9,16 +9,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import queries, templates
+from fieldwatch.llm import host_tables, queries, templates
 from fieldwatch.llm.articles import article_text
-from fieldwatch.llm.markup import Page
+from fieldwatch.llm.markup import parse
+from fieldwatch.llm.slots import outline_of
+from fieldwatch.llm.stored_pages import STORED_PAGE, restored, stored
 from fieldwatch.llm.tables import load
 from tests.llm.support import in_order, pages, prose
-from tests.support import assert_same_rows, rows_of, stored_rows
+from tests.support import assert_same_rows, rows_of, session_settings, stored_rows
 
 
-def alone(page):
-    return article_text(Page(page), {})
+def alone(markup):
+    page = parse(markup)
+    return article_text(page, outline_of(page), {})
 
 
 def extracted(spark, markups, host="site.example.org"):
@@ -150,7 +153,7 @@ def test_a_lone_page_may_keep_too_much_but_loses_nothing(name):
 def test_classes_equal_those_of_explicit_occurrence_vectors(spark, as_on_a_cluster):
     layouts = [LAYOUTS[name] for name in ("recipe", "table", "notice")]
     markups = [filled_in(layouts[n % 3], n)[0] for n in range(12)] + ["<p>one of a kind"]
-    parsed = list(map(Page, markups))
+    parsed = list(map(parse, markups))
     counts = [Counter(token.key for token in page.tokens) for page in parsed]
     tags = {token.key for page in parsed for token in page.tokens if not token.text}
     by_vector, by_class = defaultdict(set), defaultdict(set)
@@ -158,8 +161,8 @@ def test_classes_equal_those_of_explicit_occurrence_vectors(spark, as_on_a_clust
         if sum(key in count for count in counts) >= 0.3 * len(counts):
             by_vector[tuple(count[key] for count in counts)].add(key)
 
-    outlines = templates.page_outlines(pages(spark, [("http://site/", m) for m in markups]))
-    for key, name in rows_of(templates.equivalence_classes(outlines, 2, 0.3))[0]["classes"]:
+    outlines = templates.parse_pages(pages(spark, [("http://site/", m) for m in markups]))
+    for key, name in rows_of(templates.equivalence_classes(outlines, 2, 0.3))[0]["tokens"]:
         by_class[tuple(name.values())].add(key)
     expected = {frozenset(keys) for keys in by_vector.values() if keys & tags}
     assert len(expected) > 5 and set(map(frozenset, by_class.values())) == expected
@@ -193,7 +196,8 @@ def test_copies_and_popular_passages_are_no_template(spark):
 def test_classes_that_are_out_of_order_or_cross_are_left_out(spark):
     def n_tokens(markups):
         table = pages(spark, [("http://site/", markup) for markup in [*markups, ""]])
-        return len(rows_of(templates.deduce_templates(table).rows)[0]["template"])
+        deduced = templates.deduce_templates(templates.parse_pages(table))
+        return len(rows_of(deduced.rows)[0]["tokens"])
 
     a, b, c, d = (f"<div class={name}></div>" for name in "abcd")
     assert n_tokens([a + b] * 6) == 6
@@ -240,6 +244,52 @@ def test_any_markup_gives_trimmed_blocks(markup):
     assert all(block and block == " ".join(block.split()) for block in alone(markup).splitlines())
 
 
+def described(page):
+    def place(element):
+        return element and element.first
+
+    tokens = [token._replace(element=place(token.element)) for token in page.tokens]
+    elements = [
+        (e.tag, e.key, e.hint, e.last, *map(place, [e, e.parent, e.box, e.block, *e.children]))
+        for e in page.elements
+    ]
+    return page.title, tokens, elements
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
+    | st.sampled_from([filled_in(layout, 1)[0] for layout in LAYOUTS.values()])
+)
+def test_a_stored_page_comes_back_as_it_was_parsed(markup):
+    page, names = parse(markup), re.findall(r"(\w+) (?:array|string)", STORED_PAGE)
+    again, outline = restored(dict(zip(names, stored(page), strict=True)))
+    assert described(again) == described(page) and outline == outline_of(page)
+
+
+def test_templates_too_large_to_broadcast_give_the_same_texts(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(host_tables, "_PAGES_PER_SALT", 10)
+    sizes = dict.fromkeys(LAYOUTS, 3) | {"recipe": 300}
+    made = [(name, *filled_in(LAYOUTS[name], n)) for name in sizes for n in range(sizes[name])]
+    rows = [(f"http://{name}/", markup) for name, markup, _ in made]
+    table = pages(spark, [*rows, (None, "<p>No host"), ("http://lone/", "<p>No template")])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = [row["text"] for row in in_order(templates.extract_main_text(table))]
+    assert found == [*(article for _, _, article in made), "No host", "No template"]
+
+
+def test_only_a_large_host_is_split_and_has_its_table_copied(spark):
+    host = F.when(F.col("id") < 9000, "large").otherwise((F.col("id") % 100).cast("string"))
+    page = F.struct(F.array("id").alias("keys"))
+    rows = spark.range(12_000).select("id", host, page).toDF("page_id", "host", "page")
+    tables = rows.select("host").distinct().withColumn("tokens", F.create_map(F.lit(1), F.lit(2)))
+    dealt = host_tables.behind_their_tables(rows, tables).withColumn("task", F.spark_partition_id())
+    dealt = rows_of(dealt.drop("page"))
+    copies = Counter(row["host"] for row in dealt if row["tokens"])
+    assert copies.pop("large") == 8 and set(copies.values()) == {1}
+    assert max(Counter(row["task"] for row in dealt).values()) < 6000
+
+
 def test_very_long_deep_and_broken_pages_are_read_whole(spark):
     long = story(1, 5000)
     markups = [marked_up(long), "<div>" * 20_000 + "deep", "x" + "<a b='" * 20_001, None]
