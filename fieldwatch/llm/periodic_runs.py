@@ -5,11 +5,13 @@ A run has a smallest period q, which means that its words q apart are equal. It
 
 Periods are taken by octave: 1, 2 to 3, 4 to 7 and so on. For each octave, a document is cut into
 overlapping tiles around boundaries that lie so close that every run of the octave spans one. A few
-comparisons at its boundary clear most tiles. The others are dealt over the cluster, where two
-Z-functions, one to each side of the boundary, tell in linear time how far each period holds. These
-fragments are shuffled by document and period, and stitched. Words are compared, never their hashes.
+comparisons at its boundary clear most tiles, and so does lying wholly inside a loop of a lower
+octave. The others are dealt over the cluster, where two Z-functions, one to each side of the
+boundary, tell in linear time how far each period holds. These fragments are shuffled by document
+and period, and stitched. Words are compared, never their hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -109,6 +111,10 @@ def _tiles(chunk: pa.RecordBatch, thresholds: _Thresholds) -> Iterator[pa.Record
         row, boundary = row[suspects], boundary[suspects]
         first = np.maximum(boundary - stride, 0)
         sizes = np.minimum(boundary + stride + 2 * octave, lengths[row]) - first
+        if octave > 1:
+            extents = zip((begins[row] + first).tolist(), sizes.tolist())
+            is_open = [not _has_period_below(symbols[at : at + n], octave) for at, n in extents]
+            row, boundary, first, sizes = np.compress(is_open, [row, boundary, first, sizes], 1)
         for some in slabs(sizes, _SYMBOLS_AT_ONCE):
             inside = symbols[ranges(begins[row[some]] + first[some], sizes[some])]
             yield pa.record_batch(
@@ -135,6 +141,18 @@ def _suspects(symbols: np.ndarray, boundaries: np.ndarray, octave: int, stride:
     return np.unique(tile[holds.any(axis=0)])
 
 
+def _has_period_below(tile: np.ndarray, octave: int) -> bool:
+    """Whether a whole tile has a shorter period, and so no fragment of this octave's runs.
+
+    A fragment is longer than both periods together, so by Fine and Wilf's theorem their common
+    divisor would be a period of the run.
+    """
+    raw = tile.tobytes()
+    shift = raw.find(tile[: 1 - octave].tobytes(), 1)
+    period = math.lcm(shift, tile.itemsize) // tile.itemsize
+    return shift > 0 and period < octave and raw.startswith(raw[shift:])
+
+
 def _fragments(tiles: pa.RecordBatch, thresholds: _Thresholds) -> pa.RecordBatch:
     """From `start` up to `end`, each word of a fragment equals the one a `period` later."""
     found = []

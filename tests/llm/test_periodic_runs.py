@@ -2,6 +2,7 @@ import random
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -67,6 +68,14 @@ def test_very_long_runs_are_stitched_from_their_tiles(spark):
     ]
 
 
+@pytest.mark.parametrize("period", [1, 5, 300])
+def test_a_long_loop_is_shuffled_in_its_own_octave_only(period):
+    text = " ".join(f"w{at % period}" for at in range(100_000))
+    chunk = pa.record_batch({"id_key": [1], "row_hash": [1], "text": [text]})
+    tiles = pa.Table.from_batches(periodic_runs._tiles(chunk, periodic_runs._Thresholds(4, 6)))
+    assert set(tiles["octave"].to_pylist()) == {1 << period.bit_length() - 1}
+
+
 def test_the_summary_names_the_first_of_the_longest_runs(spark):
     texts = ["x " * 6 + "a b " * 4 + "a " + "y " * 9, "no loop", None]
     found = in_order(queries.run_summary(periodic_runs.collapse_runs(documents(spark, texts))))
