@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from fieldwatch.llm.batches import CHUNK_BYTES, offsets_of, slabs, whole_text
 from fieldwatch.llm.survivors import row_hash
-from fieldwatch.llm.words import spaced_word_lists
+from fieldwatch.llm.words import spaced_word_pieces
 from fieldwatch.sources.scratch import broadcast_if_small, freeing_shuffles
 
 # Names a row even if its id is null or shared. Only repeats of a row have the same key.
 ROW_KEY = ("id_key", "row_hash")
 
 _LAST_ID = 2**63 - 1
+_PIECE_BYTES = 2 * CHUNK_BYTES
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -48,14 +49,29 @@ def without_spans(starts: Column, ends: Column) -> Column:
 
 
 def _cut(texts: pa.Array, starts: pa.ListArray, ends: pa.ListArray) -> pa.StructArray:
-    words = spaced_word_lists(texts)
+    (n_words, n_kept, n_parts), parts = np.zeros((3, len(texts)), np.int64), []
+    for rows, skipped, words in spaced_word_pieces(texts, _PIECE_BYTES):
+        kept = _outside(words, skipped, starts[rows], ends[rows])
+        lengths = np.diff(kept.offsets)
+        n_words[rows] += np.diff(words.offsets)
+        n_kept[rows] += lengths
+        n_parts[rows] += lengths > 0
+        parts.append(pc.binary_join(kept, " ").filter(lengths > 0))
+    by_row = pa.ListArray.from_arrays(offsets_of(n_parts), pa.concat_arrays(parts))
+    columns = [n_words, n_words - n_kept, pc.binary_join(by_row, " ")]
+    return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "text"])
+
+
+def _outside(
+    words: pa.ListArray, skipped: np.ndarray, starts: pa.ListArray, ends: pa.ListArray
+) -> pa.ListArray:
+    """The words that no span holds, of lists that lack the first `skipped` of their texts."""
     bounds = words.offsets.to_numpy().astype(np.int64)
     changes = np.zeros(bounds[-1] + 1, np.int32)
     for edges, change in ((starts, 1), (ends, -1)):
-        begins = bounds[:-1].repeat(pc.list_value_length(edges))
-        np.add.at(changes, begins + edges.flatten().to_numpy(), change)
+        row = np.arange(len(words)).repeat(pc.list_value_length(edges))
+        at = bounds[row] + edges.flatten().to_numpy() - skipped[row]
+        np.add.at(changes, at.clip(bounds[row], bounds[row + 1]), change)
     is_kept = np.cumsum(changes[:-1], dtype=np.int32) == 0
-    kept_bounds = offsets_of(is_kept)[bounds]
-    kept = pa.ListArray.from_arrays(kept_bounds, words.values.filter(is_kept).cast(pa.string()))
-    columns = [np.diff(bounds), np.diff(bounds - kept_bounds), pc.binary_join(kept, " ")]
-    return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "text"])
+    kept = words.values.filter(is_kept).cast(pa.string())
+    return pa.ListArray.from_arrays(offsets_of(is_kept)[bounds], kept)

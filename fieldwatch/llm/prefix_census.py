@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.llm.batches import as_bytes, group_starts, ranges, row_chunks
-from fieldwatch.llm.words import MIXER, spaced_word_lists, window_hashes, word_hashes
+from fieldwatch.llm.words import MIXER, spaced_word_pieces, window_hashes, word_hashes
 from fieldwatch.session import shuffle_partitions
 from fieldwatch.sources.scratch import materialize, scratch_table
 
@@ -30,6 +30,8 @@ N_PASSES = 3
 MAX_HOT_PREFIXES = 1_000_000
 
 _CHUNK_BYTES = 4 * 1024**2
+# Only a chunk that ends in a very long text has several pieces.
+_PIECE_BYTES = _CHUNK_BYTES * 9 // 8
 # With more buckets, a chunk's lists are so short that plain rows take less room.
 _MAX_LISTED_BUCKETS = 30_000
 # A prefix is hot if it fills this part of a bucket.
@@ -85,24 +87,29 @@ def needed_suffixes(
     )
 
 
-def _suffixes(chunk: pa.RecordBatch, prefix_words: int) -> _Suffixes:
-    words = spaced_word_lists(chunk["text"])
-    bounds, words = words.offsets.to_numpy(), words.values.dictionary_encode()
-    hashes = word_hashes(as_bytes(words.dictionary))[words.indices.to_numpy()]
-    counts = np.maximum(np.diff(bounds) - prefix_words + 1, 0)
-    at = ranges(bounds[:-1], counts)
-    start = (at - bounds[:-1].repeat(counts)).astype(np.int32)
-    before = np.where(start > 0, hashes[at - 1].view(np.int64), _FIRST)
-    prefix = window_hashes(hashes, prefix_words)[at]
-    return _Suffixes(prefix, before, chunk["row_hash"].to_numpy().repeat(counts), start)
+def _suffixes(batches: Iterator[pa.RecordBatch], prefix_words: int) -> Iterator[_Suffixes]:
+    """The suffixes of a task's texts, each with the piece in which its prefix ends."""
+    for chunk in row_chunks(batches, _CHUNK_BYTES):
+        hashes, row_hashes = np.zeros(prefix_words, np.uint64), chunk["row_hash"].to_numpy()
+        for rows, skipped, words in spaced_word_pieces(chunk["text"], _PIECE_BYTES):
+            bounds, words = words.offsets.to_numpy(), words.values.dictionary_encode()
+            distinct = word_hashes(as_bytes(words.dictionary))
+            hashes = np.concatenate([hashes[-prefix_words:], distinct[words.indices.to_numpy()]])
+            n_carried = np.minimum(skipped, prefix_words - 1)
+            counts = np.maximum(n_carried + np.diff(bounds) - prefix_words + 1, 0)
+            start = ranges(skipped - n_carried, counts).astype(np.int32)
+            at = ranges(prefix_words + bounds[:-1] - n_carried, counts)
+            before = np.where(start > 0, hashes[at - 1].view(np.int64), _FIRST)
+            prefix = window_hashes(hashes, prefix_words)[at]
+            yield _Suffixes(prefix, before, row_hashes[rows].repeat(counts), start)
 
 
 def _survey(texts: DataFrame, prefix_words: int, hot_count: float) -> tuple[int, np.ndarray]:
     """The number of suffixes, and the hottest prefixes. Both only serve to share out the work."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in row_chunks(batches, _CHUNK_BYTES):
-            prefixes, counts = np.unique(_suffixes(chunk, prefix_words).prefix, return_counts=True)
+        for some in _suffixes(batches, prefix_words):
+            prefixes, counts = np.unique(some.prefix, return_counts=True)
             is_rare = counts < 4
             frequent = pa.array([*prefixes[~is_rare].view(np.int64).tolist(), None], pa.int64())
             counts = np.append(counts[~is_rare], counts[is_rare].sum())
@@ -122,8 +129,7 @@ def _entries(
     """The suffixes of one pass, by `bucket`. Those of a hot prefix go to all buckets."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in row_chunks(batches, _CHUNK_BYTES):
-            every = _suffixes(chunk, prefix_words)
+        for every in _suffixes(batches, prefix_words):
             chosen = np.flatnonzero((every.prefix >> 32) % N_PASSES == part)
             prefix, before, row_hash, start = (column[chosen] for column in every)
             is_hot = hot.value.searchsorted(prefix, "right") > hot.value.searchsorted(prefix)

@@ -4,7 +4,8 @@ Plain words are runs of ASCII letters and digits and of any character beyond ASC
 whatever lies between ASCII white space.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from xxhash import xxh3_64_intdigest
 
 # Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 _NORMAL_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+_WHITE_SPACE = re.compile(rb"[\x20\x09-\x0d]")
 
 # An odd number with well-mixed bits: 2^64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -30,6 +32,29 @@ def spaced_word_lists(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets, lists.values)
 
 
+def spaced_word_pieces(
+    texts: pa.Array, piece_bytes: int
+) -> Iterator[tuple[slice, np.ndarray, pa.ListArray]]:
+    """The `spaced_word_lists` of about `piece_bytes` at a time, however long a single text is.
+
+    Each piece comes with the rows that it touches, and with how many words of each came before it.
+    """
+    texts = texts.cast(pa.large_string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    data = texts.buffers()[2] or pa.py_buffer(b"")
+    start, row, n_before = bounds[0], 0, 0
+    while row < len(texts):
+        space = _WHITE_SPACE.search(data, start + piece_bytes, bounds[-1])
+        end = space.start() if space else bounds[-1]
+        next_row = int(bounds.searchsorted(end, "right")) - 1
+        rows = slice(row, min(next_row + 1, len(texts)))
+        cuts = np.r_[start, bounds[row + 1 : rows.stop], end]
+        piece = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+        words, skipped = spaced_word_lists(piece), np.pad([n_before], (0, len(piece) - 1))
+        yield rows, skipped, words
+        start, row, n_before = end, next_row, skipped[-1] + len(words[-1])
+
+
 def plain_word_lists(texts: pa.Array) -> pa.ListArray:
     """The `plain_words` of each text."""
     normal = [text.translate(_NORMAL_BYTES) for text in texts.cast(pa.large_binary()).to_pylist()]
