@@ -84,13 +84,13 @@ def influence(raw_papers: DataFrame) -> DataFrame:
     numbered, received = written.rows, _from_coauthors(network, written)
 
     degree = F.col("degree")
-    degrees = received(numbered.select("node", F.lit(1.0).alias("value"))).groupBy("node")
+    degrees = received(numbered.withColumn("value", F.lit(1.0))).groupBy("node")
     degrees = degrees.agg(F.sum("amount").cast("long").alias("degree"))
     authors = scratch_table(
         numbered.join(degrees, "node", "left").fillna({"degree": 0}),
         n_alone=F.count_if(degree == 0),
     )
-    shares = settle(authors.rows.where(degree > 0), received, DAMPING)
+    shares = settle(authors.rows.where(degree > 0).drop("member"), received, DAMPING)
 
     total_rank = shares.metrics["total"] + authors.metrics["n_alone"]
     rank = F.coalesce(F.col("value") * degree, F.lit(1.0)) / total_rank
@@ -99,7 +99,7 @@ def influence(raw_papers: DataFrame) -> DataFrame:
 
 
 def _from_coauthors(network: Companions, authors: ScratchTable) -> Callable[[DataFrame], DataFrame]:
-    """A function from the `(node, value)` of authors to amounts that add up to their co-authors'.
+    """A function from `(node, cohort, value)` to amounts that add up to the co-authors' values.
 
     An author gets the values of those met only on short lists one by one, and the total of all who
     are on their long lists, less their own.
@@ -111,14 +111,13 @@ def _from_coauthors(network: Companions, authors: ScratchTable) -> Callable[[Dat
         .join(numbered.select("member", "node").toDF("other", "target"), "other")
         .select("node", "target", F.lit(1.0).alias("share"))
     )
-    in_cohorts = numbered.select("node", "cohort").dropna()
     send = links.send_few if authors.is_small() else links.send
 
     def received(values: DataFrame) -> DataFrame:
-        singly = send(values.toDF("node", "amount"))
+        singly = send(values.selectExpr("node", "value AS amount"))
         if not network.has_large:
             return singly
-        pooled = in_cohorts.join(values, "node")
+        pooled = values.where("cohort IS NOT NULL")
         totals = pooled.join(network.sum_over_met(pooled), "cohort")
         return singly.union(totals.select("node", F.col("total") - F.col("value")))
 

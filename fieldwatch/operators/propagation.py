@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.sources.scratch import ScratchTable, scratch_table
@@ -21,8 +21,9 @@ def settle(
 ) -> ScratchTable:
     """Solve `degree * value = 1 + damping * sum of the neighbours' values`, to within 0.05%.
 
-    `degrees` has `(node, degree)`. From `(node, value)`, `received` makes rows of `(node, amount)`
-    that add up to the values of each node's neighbours. The result has `node` and `value`, and its
+    `degrees` has `(node, degree)` and whatever else `received` must know of a node, which spares
+    each step a join. From those columns and `value`, `received` makes rows of `(node, amount)` that
+    add up to the values of each node's neighbours. The result has `node` and `value`, and its
     `total` is the sum of the left sides.
 
     The network must be undirected. That allows conjugate gradients, in the form whose two inner
@@ -37,13 +38,13 @@ def settle(
         "total": F.coalesce(F.sum(degree * value), F.lit(0.0)),
     }
     start = {"value": 0.0, "residual": 1.0, "direction": 0.0, "direction_effect": 0.0}
-    rows = degrees.select("node", "degree", *[F.lit(x).alias(name) for name, x in start.items()])
+    rows = degrees.withColumns({name: F.lit(initial) for name, initial in start.items()})
+    carried = [F.max(name).alias(name) for name in rows.columns if name != "node"]
+    effect = (F.max(residual) - damping * F.sum("amount")).alias("effect")
     state, last_size, stride = None, math.inf, 1.0
     for _ in range(_MAX_STEPS):
-        amounts = received(rows.select("node", correction.alias("value")))
-        effect = (F.max(residual) - damping * F.sum("amount")).alias("effect")
+        amounts = received(rows.withColumn("value", correction))
         by_node = rows.unionByName(amounts, allowMissingColumns=True).groupBy("node")
-        carried = [F.max(name).alias(name) for name in ("degree", *start)]
         outdated, state = state, scratch_table(by_node.agg(*carried, effect), **measures)
         if outdated:
             outdated.drop()
@@ -53,9 +54,18 @@ def settle(
         size, curvature = state.metrics["size"], state.metrics["curvature"]
         momentum, last_size = size / last_size, size
         stride = size / (curvature - momentum * size / stride)
-        direction = correction + momentum * F.col("direction")
-        direction_effect = F.col("effect") + momentum * F.col("direction_effect")
-        moved = value + stride * direction, residual - stride * direction_effect
-        rows = state.rows.select("node", "degree", *moved, direction, direction_effect)
-        rows = rows.toDF("node", "degree", *start)
+        kept, along = _parameter(momentum), _parameter(stride)
+        direction = correction + kept * F.col("direction")
+        direction_effect = F.col("effect") + kept * F.col("direction_effect")
+        moved = value + along * direction, residual - along * direction_effect
+        rows = state.rows.withColumns(dict(zip(start, (*moved, direction, direction_effect))))
     raise RuntimeError("the values do not settle; are the links those of an undirected network?")
+
+
+def _parameter(number: float) -> Column:
+    """A number that stays out of the generated code, so that all steps share one compiled stage.
+
+    Spark spells out a literal number in the code, but passes a literal array by reference. The
+    index is always 0, which the optimiser cannot tell.
+    """
+    return F.get(F.lit([number]), F.isnull("degree").cast("int"))
