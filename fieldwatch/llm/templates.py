@@ -30,6 +30,7 @@ from fieldwatch.llm.markup import parse
 from fieldwatch.llm.stored_pages import STORED_PAGE, restored, stored
 from fieldwatch.llm.urls import host_of
 from fieldwatch.operators.lookups import look_up
+from fieldwatch.session import default_settings
 from fieldwatch.sources.scratch import ScratchTable, materialize, sized_table
 
 MIN_PAGES = 2
@@ -37,6 +38,8 @@ MIN_SHARE = 0.3
 
 # The share of its pages on which a class must be in order and nested. Others may be cut off.
 _MIN_SOUND = 0.9
+# The parsed pages hold all texts, which the default codec hardly shrinks.
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 _MEASURES = ", ".join(f"{name}: long" for name in slots.Slot._fields)
 _SIGHTINGS = f"array<struct<key: long, support: long, order: long, {_MEASURES}>>"
@@ -59,7 +62,8 @@ def extract_main_text(
     def extract(page: dict, template: dict[int, slots.Slot]) -> str:
         return article_text(*restored(page), template)
 
-    parsed = materialize(parse_pages(pages))
+    with default_settings(pages.sparkSession, _COMPACT_FILES):
+        parsed = materialize(parse_pages(pages))
     templates = deduce_templates(parsed, min_pages, min_share)
     texts = map_pages(parsed, templates, slots.Slot, extract, "string")
     return texts.select("page_id", "url", F.col("result").alias("text"))
