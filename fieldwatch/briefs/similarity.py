@@ -2,46 +2,44 @@
 
 A word's mass is its squared weight, and a pair's cosine is the mass it shares over the product of
 its norms. The search is exact: pairs are ruled out by upper bounds, never by a limit on their
-number. It is a prefix filter (Bayardo, Ma and Srikant, 2007) with three additions.
+number.
 
-Each document lists its terms heaviest first, and a pair is sought at the heaviest term it shares.
-All it can share then lies in the `tail` of either document, from that term on. So:
-
-- a term is looked up only if the mass `left` in its tail could reach the bar, which common words
-  alone never do, and it meets only the papers that are short enough for that;
-- of the repositories with the same tail only the `k` shortest can win, so a crowd of copies or
-  near copies takes part as `k` rows;
-- a pair is dropped within the join if the paper's signature, a small Bloom filter, shows that it
-  lacks too many of the repository's next terms.
-
-The postings of a term that many papers and repositories use are dealt into a square of cells, so
-that its comparisons are shared among tasks.
+The similar pairs grow with the square of the corpus, so they are never shuffled or stored. The
+repositories are dealt into shards that fit a task, and the papers into cells. Each cell gets a copy
+of a shard and passes on only `k` matches per paper. The shards take turns, so that the disk holds
+one turn's shuffle, and a paper's matches so far set the bar for the next.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldwatch.briefs.postings import Postings
 from fieldwatch.functions.text import words
-from fieldwatch.functions.values import constant
 from fieldwatch.operators.documents import identified, with_own_source
 from fieldwatch.operators.lookups import look_up_counted
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.words import once_each, title_and_body, variants
 from fieldwatch.schemas import PAPERS, REPOS
-from fieldwatch.session import shuffle_partitions
-from fieldwatch.sources.scratch import frees_scratch, materialize, scratch_table, spread
+from fieldwatch.session import send_with_tasks
+from fieldwatch.sources.scratch import freeing_shuffles, frees_scratch, materialize, scratch_table
 
 MIN_SIMILARITY = 0.15
 
-# Papers are banded by these quantiles of their norm.
-_BAND_QUANTILES = (0.0, 0.005, 0.02, 0.06, 0.15, 0.3, 0.5, 0.75)
-_SIGNATURE_LONGS = 8
-_PROBED_TERMS = 8
+_BROADCAST_WORDS = 200_000
+_TERMS_PER_SHARD = 3_000_000
+# Fewer pairs than this do not repay another copy of the shard.
 _PAIRS_PER_CELL = 4_000_000
-# Bounds are loosened by this factor, so that floating-point error cannot lose a pair.
-_SLACK = 1 - 1e-9
+
+_CANDIDATES = (
+    "paper_doc_id string, repo_doc_id string, paper_norm double, repo_norm double, shared double"
+)
+
+send_with_tasks(__name__)
 
 
 @frees_scratch
@@ -53,160 +51,119 @@ def closest_repos(
     A document has the distinct words of all its titles and bodies. A word weighs the logarithm of
     all documents over those that have it. Matches below `min_similarity` are not reported.
     """
-    is_paper = F.col("source") == PAPERS
-    vectors = scratch_table(
-        _vectors(documents),
-        bands=F.percentile_approx(F.when(is_paper, F.col("norm")), _BAND_QUANTILES),
-    )
-    papers, repos = vectors.rows.where(is_paper), vectors.rows.where(F.col("source") == REPOS)
-    bands = constant(sorted(set(vectors.metrics["bands"] or [])), "array<double>")
-    candidates = materialize(_candidates(papers, repos, bands, min_similarity * _SLACK, k))
-    close = _scored(spread(candidates), papers, repos).where(F.col("similarity") >= min_similarity)
+    spark = documents.sparkSession
+    is_paper, is_repo = F.col("source") == PAPERS, F.col("source") == REPOS
     order = [F.desc("similarity"), "repo_doc_id"]
-    return top_k_per_group(close, ["paper_doc_id"], order, k).drop("place")
+    with freeing_shuffles(spark):
+        vectors = scratch_table(
+            _vectors(documents),
+            n_pairs=F.count_if(is_paper).cast("double") * F.count_if(is_repo),
+            n_terms=F.sum(F.when(is_repo, F.size("terms"))),
+        )
+        n_shards = math.ceil((vectors.metrics["n_terms"] or 1) / _TERMS_PER_SHARD)
+        n_cells = math.ceil((vectors.metrics["n_pairs"] or 1) / n_shards / _PAIRS_PER_CELL)
+        n_cells = min(n_cells, spark.sparkContext.defaultParallelism)
+        best = None
+        for shard in range(n_shards):
+            papers = _with_bars(vectors.rows.where(is_paper), best and best.rows, k, min_similarity)
+            repos = vectors.rows.where(is_repo & (F.pmod("number", F.lit(n_shards)) == shard))
+            close = _scored(_candidates(papers, repos, n_cells, k, min_similarity), min_similarity)
+            if best:
+                close = close.unionByName(best.rows.drop("place"))
+            outdated, best = best, scratch_table(top_k_per_group(close, ["paper_doc_id"], order, k))
+            if outdated:
+                outdated.drop()
+    return best.rows.drop("place")
 
 
 def _vectors(documents: DataFrame) -> DataFrame:
-    """Each document's `norm`, and the `terms` and `signature` of its words that both sources use.
+    """Each document's `norm`, and as `terms` its words that both sources use, heaviest first.
 
-    `number` stands in for the id in sorts and joins, because ids that begin alike sort slowly.
+    Only repositories carry the `masses` of their terms. `number` stands in for the id in sorts,
+    because ids that begin alike sort slowly.
     """
-    source, term = F.col("source"), F.col("term")
+    source = F.col("source")
     text = title_and_body().alias("text")
     texts = with_own_source(identified(documents)).select("source", "doc_id", text)
     postings = once_each(variants(texts, ["doc_id"]), ["source", "doc_id"], words("text"), "word")
     mass = F.log(texts.select("doc_id").distinct().count() / F.count("*")) ** 2
     can_be_shared = F.bool_or(source == PAPERS) & F.bool_or(source == REPOS) & (mass > 0)
-    n_pairs = F.count_if(source == PAPERS).cast("double") * F.count_if(source == REPOS)
-    n_cells = F.least(n_pairs / _PAIRS_PER_CELL, F.lit(shuffle_partitions(documents.sparkSession)))
     lexicon = postings.groupBy("word").agg(
         mass.alias("mass"),
         F.when(can_be_shared, F.xxhash64("word")).alias("term"),
-        F.ceil(F.sqrt(n_cells)).cast("int").alias("side"),
         F.count("*").alias("n_uses"),
     )
 
     document = ["number", "doc_id", "source"]
-    in_tail = (
-        Window.partitionBy(*document)
-        .orderBy("mass", term)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    tails = {
-        "left": F.sum(F.when(term.isNotNull(), F.col("mass"))).over(in_tail),
-        "tail": F.bit_xor(term).over(in_tail),
-    }
-    terms = F.collect_list(F.when(term.isNotNull(), F.struct("mass", term, *tails, "side")))
+    norm = F.sqrt(F.aggregate("words.mass", F.lit(0.0), lambda total, one: total + one))
+    shareable = F.reverse(F.filter("words", lambda word: word["term"].isNotNull()))
+    masses = F.when(source == REPOS, F.col("shareable.mass")).alias("masses")
     return (
-        look_up_counted(postings, lexicon, "word", spread_by="doc_id")
+        _looked_up(postings, lexicon)
         .withColumn("number", F.xxhash64("doc_id"))
-        .withColumns(tails)
         .groupBy(*document)
-        .agg(
-            F.sqrt(F.sum("mass")).alias("norm"),
-            F.sort_array(terms, asc=False).alias("terms"),
-            _signature(term).alias("signature"),
-        )
-        .where(F.size("terms") > 0)
+        .agg(F.sort_array(F.collect_list(F.struct("mass", "term"))).alias("words"))
+        .where(F.array_max("words.term").isNotNull())
+        .select(*document, norm.alias("norm"), shareable.alias("shareable"))
+        .select(*document, "norm", F.col("shareable.term").alias("terms"), masses)
     )
 
 
-def _slot(term: Column) -> tuple[Column, Column]:
-    """Which long of a signature stands for a term, and a mask for its bit in there."""
-    bit = term.bitwiseAND(64 * _SIGNATURE_LONGS - 1).cast("int")
-    return F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-
-
-def _signature(term: Column) -> Column:
-    """Aggregate: a short array of longs in which the bit of every term is set."""
-    slot, mask = _slot(term)
-    longs = [F.bit_or(F.when(slot == at, mask).otherwise(0)) for at in range(_SIGNATURE_LONGS)]
-    return F.array(*longs)
-
-
-def _leading_terms(vectors: DataFrame, bar: float) -> DataFrame:
-    """One row for each term, `at` its index, whose tail is heavy enough to reach the bar."""
-    return (
-        vectors.select("*", F.posexplode("terms").alias("at", "entry"))
-        .select("*", "entry.*")
-        .where(F.col("left") >= (bar * F.col("norm")) ** 2)
-    )
-
+def _looked_up(postings: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The commonest words are broadcast, so that only the few uses of all others are shuffled."""
+    written = scratch_table(lexicon)
+    if written.n_rows <= _BROADCAST_WORDS:
+        return look_up_counted(postings, written.rows, "word", spread_by="doc_id")
+    hashed = {"word": F.xxhash64("word")}
+    postings, entries = postings.withColumns(hashed), written.rows.withColumns(hashed)
+    commonest = entries.orderBy(F.desc("n_uses")).limit(_BROADCAST_WORDS).drop("n_uses")
+    common = F.broadcast(materialize(commonest))
+    rare = postings.join(common, "word", "left_anti")
+    of_rare = look_up_counted(rare, entries, "word", spread_by="doc_id")
+    return postings.join(common, "word").unionByName(of_rare)
 
-def _cells(place: Callable[[Column, Column], Column]) -> Column:
-    """A `cell` for each place in one line of the term's square, chosen by the document."""
-    own, others = F.pmod("number", "side"), F.sequence(F.lit(0), F.col("side") - 1)
-    return F.explode(F.transform(others, lambda other: place(own, other))).alias("cell")
 
-
-def _paper_index(papers: DataFrame, bands: Column, bar: float) -> DataFrame:
-    band = F.array_max(F.filter(bands, lambda least_norm: least_norm <= F.col("norm")))
-    row = _cells(lambda own, other: own * F.col("side") + other)
-    return _leading_terms(papers.withColumn("band", band), bar).select(
-        "term", "band", row, "number", "norm", "left", "signature"
-    )
-
-
-def _repo_index(repos: DataFrame, bands: Column, bar: float, k: int) -> DataFrame:
-    """The leading terms once per band of papers that they can reach, with their probes.
-
-    A probe is the slot, mask and mass of one of the next terms. As plain columns without nulls
-    they keep the join's generated code short enough for the JVM to compile it.
-    """
-    lists = {"next_terms": F.col("terms.term"), "next_masses": F.col("terms.mass")}
-    following = [F.slice(name, F.col("at") + 2, _PROBED_TERMS).alias(name) for name in lists]
-    postings = _leading_terms(repos.withColumns(lists), bar).select(
-        "term", "side", "tail", "number", "norm", "left", *following
-    )
-    probes = {}
-    for n in range(_PROBED_TERMS):
-        term, mass = (F.coalesce(F.get(name, n), F.lit(0)) for name in lists)
-        probes |= zip((f"slot{n}", f"mask{n}", f"mass{n}"), (*_slot(term), mass))
-    longest_paper = F.col("left") / (bar * F.col("norm"))
-    return (
-        top_k_per_group(postings, ["tail", "term"], ["norm", "number"], k)
-        .withColumns(probes)
-        .withColumn("band", F.explode(F.filter(bands, lambda norm: norm <= longest_paper)))
-        .withColumn("cell", _cells(lambda own, other: other * F.col("side") + own))
-    )
+def _with_bars(
+    papers: DataFrame, best: DataFrame | None, k: int, min_similarity: float
+) -> DataFrame:
+    """Add the `bar`: the similarity that a repository must reach to be among the `best`."""
+    least = F.lit(float(min_similarity))
+    if best is None:
+        return papers.withColumn("bar", least)
+    last = best.where(F.col("place") == k).selectExpr("paper_doc_id AS doc_id", "similarity AS bar")
+    return papers.join(last, "doc_id", "left").withColumn("bar", F.coalesce("bar", least))
 
 
 def _candidates(
-    papers: DataFrame, repos: DataFrame, bands: Column, bar: float, k: int
+    papers: DataFrame, repos: DataFrame, n_cells: int, k: int, min_similarity: float
 ) -> DataFrame:
-    """The numbers of each `paper` and `repo` that the bounds cannot rule out."""
-    absent_mass = sum(
-        F.expr(f"if(get(signature, slot{n}) & mask{n} = 0, mass{n}, 0)")
-        for n in range(_PROBED_TERMS)
-    )
-    needed = bar * F.col("paper.norm") * F.col("repo.norm")
-    # Both sides are far larger than the tables they are exploded from, so neither is broadcast.
-    n_tasks, key = shuffle_partitions(papers.sparkSession), ["term", "band", "cell"]
-    repo_side = _repo_index(repos, bands, bar, k).repartition(n_tasks, *key)
+    """Each paper's `k` best of one shard of `repos`, with the mass that they have `shared`."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = []
+        for batch in batches:
+            n_repos = batch["bar"].null_count
+            shard.append(batch.slice(0, n_repos))
+            if n_repos < len(batch) and len(shard[0]):
+                postings = Postings(pa.concat_batches(shard), k, min_similarity)
+                shard.clear()
+                yield from map(postings.leaders, chain([batch.slice(n_repos)], batches))
+
+    own_cell = F.pmod("number", F.lit(n_cells)).cast("int")
+    every_cell = F.explode(F.sequence(F.lit(0), F.lit(n_cells - 1)))
+    # Repositories have no bar and come first, so that the papers can stream past them.
     return (
-        _paper_index(papers, bands, bar)
-        .repartition(n_tasks, *key)
-        .alias("paper")
-        .join(repo_side.alias("repo").hint("merge"), key)
-        .where(F.least("paper.left", "repo.left") >= needed)
-        .where(F.col("repo.left") - absent_mass >= needed)
-        .select(F.col("paper.number").alias("paper"), F.col("repo.number").alias("repo"))
-        .distinct()
+        papers.withColumn("cell", own_cell)
+        .unionByName(repos.withColumn("cell", every_cell), allowMissingColumns=True)
+        .repartitionById(n_cells, "cell")
+        .sortWithinPartitions(F.col("bar").isNotNull())
+        .drop("source", "cell")
+        .mapInArrow(search, _CANDIDATES)
     )
 
 
-def _scored(candidates: DataFrame, papers: DataFrame, repos: DataFrame) -> DataFrame:
-    """The ids and the exact `similarity` of the candidates."""
-    paper_side = papers.select("number", "doc_id", "norm", "terms.term")
-    repo_side = repos.select("number", "doc_id", "norm", "terms.term", "terms.mass")
-    mass = F.element_at("masses", F.array_position("repo_terms", F.col("shared")).cast("int"))
-    return (
-        candidates.join(
-            repo_side.toDF("repo", "repo_doc_id", "repo_norm", "repo_terms", "masses"), "repo"
-        )
-        .join(paper_side.toDF("paper", "paper_doc_id", "paper_norm", "paper_terms"), "paper")
-        .withColumn("shared", F.explode(F.array_intersect("paper_terms", "repo_terms")))
-        .groupBy("paper", "paper_doc_id", "repo_doc_id")
-        .agg(F.sum(mass / F.col("repo_norm") / F.col("paper_norm")).alias("similarity"))
-        .drop("paper")
-    )
+def _scored(candidates: DataFrame, min_similarity: float) -> DataFrame:
+    """The ids and the exact `similarity` of the candidates that are similar enough."""
+    similarity = F.col("shared") / F.col("repo_norm") / F.col("paper_norm")
+    close = candidates.where(similarity >= min_similarity)
+    return close.select("paper_doc_id", "repo_doc_id", similarity.alias("similarity"))

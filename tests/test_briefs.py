@@ -1,11 +1,14 @@
 import math
 import re
 from collections import Counter, defaultdict
+from random import Random
 
+import pyarrow as pa
 import pytest
 
 from fieldwatch.briefs import queries, similarity
 from fieldwatch.briefs.evidence import weekly_evidence
+from fieldwatch.briefs.postings import Postings
 from fieldwatch.briefs.writing import weekly_briefs
 from fieldwatch.sources.tables import load
 from fieldwatch.vocabulary import team_vocabulary
@@ -151,3 +154,43 @@ def test_copies_under_titles_of_their_own_are_not_paired_up(spark, monkeypatch):
     assert Counter(Counter(row.paper_doc_id for row in matches).values()) == {3: 1000, 1: 2000}
     twins = {row[:2] for row in matches if row.similarity == pytest.approx(1)}
     assert twins == {(f"arxiv:{n}", f"github:{n}") for n in range(3000)}
+
+
+def test_a_crowded_subject_leaves_the_search_as_three_pairs_per_paper(spark, monkeypatch):
+    draw = Random(1)
+
+    def text(subject):
+        return " ".join(f"word{subject}x{word}" for word in draw.sample(range(30), 10))
+
+    rows = [
+        document(f"{source}:{n}", title=text(n % 3))
+        for source in ("arxiv", "github")
+        for n in range(300)
+    ]
+    sizes, score = [], similarity._scored
+    monkeypatch.setattr(
+        similarity, "_scored", lambda *given: sizes.append(given[0].count()) or score(*given)
+    )
+    matches = similarity.closest_repos(frame(spark, "research_docs", rows))
+    assert sum(sizes) == matches.count() == 3 * 300
+
+
+def test_shards_and_rare_words_lose_no_related_repo(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "_TERMS_PER_SHARD", 2000)
+    monkeypatch.setattr(similarity, "_BROADCAST_WORDS", 50)
+    documents = load(spark, sample_dir, "research_docs")
+    found = defaultdict(dict)
+    for paper_id, repo_id, value in similarity.closest_repos(documents, 2, 0.02).collect():
+        found[paper_id][repo_id] = value
+
+    for paper_id, exact in all_similarities(sample_dir).items():
+        best = sorted(value for value in exact.values() if value >= 0.02)[-2:]
+        assert sorted(found[paper_id].values()) == pytest.approx(best)
+        assert found[paper_id] == pytest.approx({repo: exact[repo] for repo in found[paper_id]})
+
+
+def test_a_crowd_of_near_copies_has_three_postings_per_shared_term():
+    alike = {"norm": 5.0, "masses": [9.0, 8.0, 8.0]}
+    repos = [{"doc_id": str(n), "number": n, "terms": [10 + n, 2, 1], **alike} for n in range(500)]
+    postings = Postings(pa.RecordBatch.from_pylist(repos), 3, 0.15)
+    assert len(postings.keys) == 500 + 3 + 3
