@@ -7,10 +7,11 @@ it has to fit on one machine.
 
 Those meanings are rough, so they only draw up a shortlist for each keyword. The contexts of its
 terms are counted exactly and weighed by how far each exceeds chance (positive pointwise mutual
-information), and the cosine of these weights decides.
+information), and the cosine of these weights decides. Tasks count their own texts and shuffle one
+row per context, where all that it adds to the cosines is worked out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from fieldwatch.functions.addresses import without_links
 from fieldwatch.functions.matching import alternatives
+from fieldwatch.functions.ragged import spelled_out
 from fieldwatch.functions.text import WORD_CHARACTER
 from fieldwatch.operators.ranking import top_k_per_group
 from fieldwatch.operators.words import slot_counts, slots_of, title_and_body
 from fieldwatch.session import send_with_tasks
-from fieldwatch.sources.scratch import broadcast_if_small, frees_scratch, materialize, spread
+from fieldwatch.sources.scratch import frees_scratch, materialize, spread
 from fieldwatch.sources.tables import collect_settings
 from fieldwatch.vocabulary import Vocabulary, all_keywords
 
@@ -38,10 +40,16 @@ _CONTEXT_SMOOTHING = 50
 # Added to how often two terms meet and to how often chance would have them meet.
 _MEETING_SMOOTHING = 10
 _SHORTLISTED_PER_RESULT = 5
+# A task sums about this many texts, or uses of terms, before it sends a row for each term.
+_TEXTS_PER_LOT, _USES_PER_LOT = 50_000, 2_000_000
+_TERMS_PER_BATCH = 4096
+# As many floats as stay in a core's cache.
+_FLOATS_AT_ONCE = 2**17
 # The sums of all terms are kept under this term.
 _EVERYTHING = ""
 
-_CONTEXTS = "term string, n_texts long, n_others double, contexts array<float>"
+_CONTEXTS = "term string, n_texts long, n_others double, contexts binary"
+_MEETINGS = "context string, n_others double, terms array<int>, counts array<long>"
 _NEIGHBOURS = "topic string, keyword string, term string, similarity double, n_texts long"
 
 send_with_tasks(__name__)
@@ -61,16 +69,16 @@ def nearest_terms(documents: DataFrame, vocabulary: Vocabulary, k: int = 10) ->
     texts = texts.withColumn("slots", slots_of("terms"))
     lengths = 1 / np.sqrt(slot_counts(texts) + _CONTEXT_SMOOTHING)
     learned = materialize(
-        texts.mapInArrow(lambda batches: (_contexts(some, lengths) for some in batches), _CONTEXTS)
+        texts.mapInArrow(lambda batches: _contexts(batches, lengths), _CONTEXTS)
         .repartition("term")
         .sortWithinPartitions("term")
-        .mapInArrow(_add_up, _CONTEXTS)
+        .mapInArrow(lambda batches: _merged(batches, _add_up), _CONTEXTS)
     )
     ranking = ["topic", "keyword"], [F.desc("similarity"), "term"]
     neighbours = _closest_in_each_batch(learned, vocabulary, _SHORTLISTED_PER_RESULT * k)
     shortlist = materialize(top_k_per_group(neighbours, *ranking, _SHORTLISTED_PER_RESULT * k))
-    weights = materialize(_context_weights(texts, learned, shortlist))
-    return top_k_per_group(_rescored(shortlist, weights), *ranking, k)
+    products = materialize(_inner_products(texts, learned, shortlist))
+    return top_k_per_group(_rescored(shortlist, products), *ranking, k)
 
 
 def _terms(keywords: list[str]) -> Column:
@@ -80,48 +88,115 @@ def _terms(keywords: list[str]) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(without_links("text")), F.lit(pattern), 0))
 
 
-def _as_batch(terms: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
-    """The columns of `sums` are `n_texts`, `n_others` and then the dimensions."""
-    offsets = np.arange(len(terms) + 1) * _DIMENSIONS
-    contexts = pa.ListArray.from_arrays(offsets, sums[:, 2:].astype(np.float32).ravel())
-    counts = {"n_texts": sums[:, 0].astype(np.int64), "n_others": sums[:, 1]}
-    return pa.record_batch({"term": terms, **counts, "contexts": contexts})
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Larger batches of texts. The more that are summed at once, the fewer rows a term sends."""
+    lot, n_uses = [], 0
+    for batch in batches:
+        lot.append(batch)
+        n_uses += len(batch["terms"].flatten())
+        if n_uses >= _USES_PER_LOT or sum(map(len, lot)) >= _TEXTS_PER_LOT:
+            full, lot, n_uses = pa.concat_batches(lot), [], 0
+            yield full
+    if lot:
+        yield pa.concat_batches(lot)
 
 
-def _contexts(texts: pa.RecordBatch, lengths: np.ndarray) -> pa.RecordBatch:
-    """One row per `term` of some texts: the number of other terms that it meets, and their sum."""
+def _uses(texts: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms, the term and the text of each use, and each text's number of terms."""
     uses = texts["terms"].flatten().dictionary_encode()
-    term, text = uses.indices.to_numpy().astype(np.intp), texts["terms"].value_parent_indices()
-    text, n_texts = text.to_numpy(), np.bincount(term)
-    length = np.empty(len(n_texts))
-    length[term] = lengths[texts["slots"].flatten().to_numpy()]
-
-    sums = [n_texts, np.bincount(term, np.bincount(text)[text] - 1)]
-    hashes = pd.util.hash_array(uses.dictionary.to_numpy(zero_copy_only=False))
-    for at in range(_DIMENSIONS):
-        hashes = hashes >> 1 if at % 32 else pd.util.hash_array(hashes + at)
-        direction = np.where(hashes & 1, length, -length)
-        of_text = np.bincount(text, direction[term])
-        sums.append(np.bincount(term, of_text[text]) - n_texts * direction)
-    sums = np.stack(sums, axis=1).astype(float)
-    terms = pa.concat_arrays([uses.dictionary, pa.array([_EVERYTHING], uses.dictionary.type)])
-    return _as_batch(terms, np.vstack([sums, sums.sum(axis=0)]))
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the rows of each term, which come in order. A batch's last term waits for the next."""
+    sizes = texts["terms"].value_lengths().to_numpy()
+    return uses.dictionary, uses.indices.to_numpy(), np.repeat(np.arange(len(sizes)), sizes), sizes
+
+
+def _row_sums(rows: np.ndarray, chosen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Cut `chosen` into lists of these `sizes`, and sum the `rows` that each list names."""
+    sums = np.zeros((len(sizes), rows.shape[1]), np.float32)
+    starts, at_once = np.cumsum(sizes) - sizes, _FLOATS_AT_ONCE // rows.shape[1]
+    by_size = np.argsort(sizes, kind="stable")
+    distinct, firsts = np.unique(sizes[by_size], return_index=True)
+    for size, alike in zip(distinct.tolist(), np.split(by_size, firsts[1:])):
+        n_lists = at_once // (size + 1) + 1
+        pieces = np.split(np.arange(size)[:, None], range(at_once, size, at_once))
+        for first in range(0, len(alike), n_lists):
+            some = alike[first : first + n_lists]
+            parts = [rows.take(chosen[starts[some] + piece], 0).sum(0) for piece in pieces]
+            sums[some] = sum(parts[1:], parts[0])
+    return sums
+
+
+def _directions(terms: pa.Array, length: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The terms' directions, 32 dimensions at a time."""
+    hashes = pd.util.hash_array(terms.to_numpy(zero_copy_only=False))
+    for at in range(0, _DIMENSIONS, 32):
+        hashes = pd.util.hash_array(hashes + at)
+        bits = np.unpackbits(hashes.astype("<u4").view(np.uint8), bitorder="little")
+        yield slice(at, at + 32), (2 * bits.view(np.int8) - 1).reshape(-1, 32) * length[:, None]
+        hashes >>= 31
+
+
+def _as_batch(
+    terms: pa.Array, n_texts: np.ndarray, n_others: np.ndarray, sums: np.ndarray
+) -> pa.RecordBatch:
+    """A term's `contexts` are packed floats, which Spark copies at once and not one by one."""
+    contexts = pa.array(map(bytes, sums.astype("<f4", copy=False)), pa.binary())
+    counts = {"n_texts": n_texts, "n_others": n_others}
+    return pa.record_batch({"term": terms, **counts, "contexts": contexts})
+
+
+def _unpacked(contexts: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(contexts), "<f4").reshape(-1, _DIMENSIONS)
+
+
+def _contexts(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per lot and `term`: the number of other terms that it meets, and their sum."""
+    for texts in _lots(batches):
+        terms, term, text, sizes = _uses(texts)
+        if not len(terms):
+            continue
+        length = np.empty(len(terms), np.float32)
+        length[term] = lengths[texts["slots"].flatten().to_numpy()]
+        n_texts, n_others = np.bincount(term), np.bincount(term, sizes[text] - 1)
+
+        of_text, of_all = np.empty((len(sizes), _DIMENSIONS), np.float32), np.empty(_DIMENSIONS)
+        for dimensions, directions in _directions(terms, length):
+            of_text[:, dimensions] = _row_sums(directions, term, sizes)
+            of_all[dimensions] = n_others @ directions
+        totals = n_texts.sum(keepdims=True), n_others.sum(keepdims=True), of_all[None]
+        yield _as_batch(pa.array([_EVERYTHING], terms.type), *totals)
+
+        by_term, starts = text[np.argsort(term, kind="stable")], np.cumsum(n_texts) - n_texts
+        for first in range(0, len(terms), _TERMS_PER_BATCH):
+            some = slice(first, first + _TERMS_PER_BATCH)
+            sums = _row_sums(of_text, by_term[starts[first] :], n_texts[some])
+            for dimensions, own in _directions(terms[some], length[some] * n_texts[some]):
+                sums[:, dimensions] -= own
+            yield _as_batch(terms[some], n_texts[some], n_others[some], sums)
+
+
+def _merged(
+    batches: Iterator[pa.RecordBatch], merge: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge the rows of each key, which come in order. A batch's last key waits for the next.
+
+    The key is the first column, and `merge` is told the row at which each key starts.
+    """
     waiting = []
     for batch in batches:
         rows = pa.concat_batches([*(last.cast(batch.schema) for last in waiting), batch])
-        runs = pc.run_end_encode(rows["term"])
-        contexts = rows["contexts"].flatten().to_numpy().reshape(-1, _DIMENSIONS)
-        sums = np.column_stack([rows["n_texts"], rows["n_others"], contexts])
-        added = _as_batch(runs.values, np.add.reduceat(sums, [0, *runs.run_ends.to_pylist()[:-1]]))
-        yield added.slice(0, len(added) - 1)
-        waiting = [added.slice(len(added) - 1)]
+        ends = pc.run_end_encode(rows.column(0)).run_ends.to_numpy()
+        merged = merge(rows, np.append(0, ends[:-1]))
+        yield merged.slice(0, len(merged) - 1)
+        waiting = [merged.slice(len(merged) - 1)]
     yield from waiting
 
 
+def _add_up(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+    counts = (np.add.reduceat(rows[name].to_numpy(), starts) for name in ("n_texts", "n_others"))
+    contexts = _unpacked(rows["contexts"].to_numpy(zero_copy_only=False))
+    sums = _row_sums(contexts, np.arange(len(rows)), np.diff(starts, append=len(rows)))
+    return _as_batch(rows["term"].take(starts), *counts, sums)
+
+
 def _trust[T: (Column, pd.Series)](n_texts: T) -> T:
     return (n_texts + 1) / (n_texts + DOUBT + 2)
 
@@ -131,7 +206,8 @@ def _closest_in_each_batch(learned: DataFrame, vocabulary: Vocabulary, k: int) -
     in_company = learned.where("n_others > 0")
     wanted = F.col("term").isin(_EVERYTHING, *all_keywords(vocabulary))
     of_keywords = collect_settings(in_company.where(wanted))
-    means = {row.term: np.divide(row.contexts, row.n_others) for row in of_keywords}
+    sums = _unpacked(row.contexts for row in of_keywords).astype(float)
+    means = {row.term: own / row.n_others for row, own in zip(of_keywords, sums)}
     average = means.pop(_EVERYTHING, 0)
     listed = {topic: {keyword.lower() for keyword in own} for topic, own in vocabulary.items()}
 
@@ -141,7 +217,7 @@ def _closest_in_each_batch(learned: DataFrame, vocabulary: Vocabulary, k: int) -
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for terms in batches:
-            contexts, n_others = np.stack(terms.pop("contexts")), terms.pop("n_others").to_numpy()
+            contexts, n_others = _unpacked(terms.pop("contexts")), terms.pop("n_others").to_numpy()
             vectors = meaning(contexts / n_others[:, None])
             trust = _trust(terms["n_texts"])
             for topic, own in listed.items():
@@ -155,37 +231,104 @@ def _closest_in_each_batch(learned: DataFrame, vocabulary: Vocabulary, k: int) -
     return in_company.where(F.col("term") != _EVERYTHING).mapInPandas(compare, _NEIGHBOURS)
 
 
-def _context_weights(texts: DataFrame, learned: DataFrame, shortlist: DataFrame) -> DataFrame:
-    """The `weight` of each `context` that a shortlisted `term` meets more often than by chance."""
-    listed = shortlist.select(F.explode(F.array("keyword", "term")).alias("term"))
+def _as_meetings(
+    contexts: pa.Array, n_others: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """The sorted `keys` hold a context's row in their upper half, a listed term in the lower."""
+    offsets = np.searchsorted(keys, np.arange(len(contexts) + 1) << 32)
+    lists = {"terms": keys.astype(np.int32), "counts": counts}
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
+    return pa.record_batch({"context": contexts, "n_others": n_others, **lists})
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], listed: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Rows that add up to how often each `context` meets any other term, and each `listed` one."""
+    for texts in _lots(batches):
+        terms, term, text, sizes = _uses(texts)
+        number = pc.index_in(terms, listed).fill_null(-1).to_numpy()
+        is_listed = number[term] >= 0
+        met, n_met = number[term[is_listed]], np.bincount(text[is_listed], minlength=len(sizes))
+        order = np.argsort(term, kind="stable")
+        context, text = term[order].astype(np.int64), text[order]
+        for some, use, at in spelled_out((np.cumsum(n_met) - n_met)[text], n_met[text]):
+            keys, counts = np.unique(context[use] << 32 | met[at], return_counts=True)
+            is_other = number[keys >> 32] != keys.astype(np.int32)
+            first = context[some.start]
+            n_others = np.bincount(context[some] - first, sizes[text[some]] - 1)
+            contexts = terms.slice(first, len(n_others))
+            yield _as_meetings(contexts, n_others, keys[is_other] - (first << 32), counts[is_other])
+
+
+def _keys(meetings: pa.RecordBatch, rows: np.ndarray) -> np.ndarray:
+    terms = meetings["terms"]
+    return np.repeat(rows << 32, terms.value_lengths().to_numpy()) | terms.flatten().to_numpy()
+
+
+def _add_up_meetings(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+    keys = _keys(rows, np.searchsorted(starts, np.arange(len(rows)), "right") - 1)
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    counts = np.add.reduceat(rows["counts"].flatten().to_numpy()[order], firsts)
+    n_others = np.add.reduceat(rows["n_others"].to_numpy(), starts)
+    return _as_meetings(rows["context"].take(starts), n_others, keys[order[firsts]], counts)
+
+
+def _context_weights(meetings: pa.RecordBatch, wanted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and weights of the contexts that a listed term meets more often than by chance."""
+    keys = _keys(meetings, np.arange(len(meetings)))
+    n_own, n_all = (wanted[name].to_numpy()[keys & 0xFFFFFFFF] for name in ("n_others", "n_all"))
+    by_chance = n_own * meetings["n_others"].to_numpy()[keys >> 32] / n_all
+    counts = meetings["counts"].flatten().to_numpy()
+    weights = np.log((counts + _MEETING_SMOOTHING) / (by_chance + _MEETING_SMOOTHING))
+    return keys[weights > 0], weights[weights > 0]
+
+
+def _inner_products(texts: DataFrame, learned: DataFrame, shortlist: DataFrame) -> DataFrame:
+    """The `product` of the context weights of each `term` and `keyword`, and of each with itself.
+
+    The tasks carry the shortlist, whose length depends on the vocabulary and not on the texts.
+    """
+    either = shortlist.select(F.explode(F.array("keyword", "term")).alias("term"))
     company = learned.select("term", "n_others")
-    wanted = broadcast_if_small(company.join(listed, "term", "left_semi").toDF("term", "n_own"))
-    n_all = company.where(F.col("term") == _EVERYTHING).select("n_others").scalar()
-    by_chance = F.col("n_own") * F.col("n_others") / n_all
-    weight = F.log((F.col("count") + _MEETING_SMOOTHING) / (by_chance + _MEETING_SMOOTHING))
+    n_all = company.where(F.col("term") == _EVERYTHING).select("n_others").scalar().alias("n_all")
+    wanted = company.join(either, "term", "left_semi").select("*", n_all).toArrow()
+    pairs = shortlist.select("term", "keyword").union(either.select("term", "term"))
+    pairs = pairs.distinct().toArrow()
+    listed = wanted["term"].combine_chunks()
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, keywords = (pc.index_in(column, listed).to_numpy() for column in pairs.columns)
+        by_term, n_pairs = np.argsort(terms), np.bincount(terms)
+        starts, products = np.cumsum(n_pairs) - n_pairs, np.zeros(len(pairs))
+        for meetings in _merged(batches, _add_up_meetings):
+            keys, weights = _context_weights(meetings, wanted)
+            term = keys.astype(np.int32)
+            for _, own, at in spelled_out(starts[term], n_pairs[term]):
+                sought = keys[own] - term[own] + keywords[by_term[at]]
+                other = np.searchsorted(keys, sought).clip(max=len(keys) - 1)
+                product = weights[own] * weights[other] * (keys[other] == sought)
+                products += np.bincount(by_term[at], product, len(pairs))
+        yield from pairs.append_column("product", [products]).to_batches()
+
     return (
-        texts.select("terms", F.explode("terms").alias("term"))
-        .join(wanted, "term")
-        .select("term", "n_own", F.explode("terms").alias("context"))
-        .where("term != context")
-        .groupBy("term", "n_own", "context")
-        .count()
-        .join(company.withColumnRenamed("term", "context"), "context")
-        .select("term", "context", weight.alias("weight"))
-        .where("weight > 0")
+        texts.select("terms")
+        .mapInArrow(lambda batches: _meetings(batches, listed), _MEETINGS)
+        .repartition("context")
+        .sortWithinPartitions("context")
+        .mapInArrow(multiply, "term string, keyword string, product double")
+        .where("product > 0")
+        .groupBy("term", "keyword")
+        .agg(F.sum("product").alias("product"))
     )
 
 
-def _rescored(shortlist: DataFrame, weights: DataFrame) -> DataFrame:
-    norms = weights.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    scaled = weights.join(broadcast_if_small(norms), "term").select(
-        "term", "context", (F.col("weight") / F.col("norm")).alias("weight")
-    )
-    trust = _trust(F.col("n_texts"))
+def _rescored(shortlist: DataFrame, products: DataFrame) -> DataFrame:
+    norms = products.where("term = keyword").select("term", F.sqrt("product").alias("norm"))
+    cosine = F.col("product") / F.col("norm") / F.col("of_keyword")
+    similarity = F.round(_trust(F.col("n_texts")) * cosine, 5).alias("similarity")
     return (
-        shortlist.join(scaled, "term")
-        .join(scaled.toDF("keyword", "context", "of_keyword"), ["keyword", "context"])
-        .groupBy("topic", "keyword", "term", "n_texts")
-        .agg(F.round(trust * F.sum(F.col("weight") * F.col("of_keyword")), 5).alias("similarity"))
-        .select("topic", "keyword", "term", "similarity", "n_texts")
+        shortlist.join(products, ["term", "keyword"])
+        .join(norms, "term")
+        .join(norms.toDF("keyword", "of_keyword"), "keyword")
+        .select("topic", "keyword", "term", similarity, "n_texts")
     )

@@ -6,6 +6,7 @@ from random import Random
 from string import digits
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ from tests.support import (
     paper,
     repo,
     run_sql,
+    session_settings,
     stored_rows,
 )
 
@@ -366,6 +368,43 @@ def test_texts_without_words_give_no_related_terms(spark):
     assert meanings.nearest_terms(wordless, {"agents": ["agent"]}).count() == 0
 
 
+def test_a_task_sends_one_row_per_term_for_many_batches_of_texts():
+    terms = [f"word{n}" for n in range(20)]
+    batches = [pa.record_batch({"terms": [terms] * 10, "slots": [list(range(20))] * 10})] * 5
+    contexts = pa.Table.from_batches(meanings._contexts(iter(batches), np.ones(20)))
+    assert sorted(contexts["n_texts"].to_pylist()) == [50] * 20 + [1000]
+    meetings = pa.Table.from_batches(meanings._meetings(iter(batches), pa.array(terms)))
+    assert meetings["counts"].to_pylist() == [[50] * 19] * 20
+
+
+def test_related_terms_have_exact_cosines_without_a_stored_row_per_meeting(spark, monkeypatch):
+    draw = Random(4)
+    uses = np.zeros((400, 120))
+    for n, own in enumerate(uses):
+        own[draw.sample(range(n % 3 * 30, n % 3 * 30 + 60), 15)] = 1
+    texts = [" ".join(f"w{word}" for word in np.flatnonzero(own)) for own in uses]
+    met = uses.T @ uses * (1 - np.eye(120))
+    weights = np.log((met + 10) / (np.outer(met.sum(0), met.sum(0)) / met.sum() + 10)).clip(0)
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    exact = weights @ weights.T * (uses.sum(0) + 1) / (uses.sum(0) + 12)
+
+    sizes, write = [], meanings.materialize
+
+    def counted(rows):
+        sizes.append((written := write(rows)).count())
+        return written
+
+    monkeypatch.setattr(meanings, "materialize", counted)
+    rows = [document(f"arxiv:{n}", title=text) for n, text in enumerate(texts)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = meanings.nearest_terms(frame(spark, "research_docs", rows), {"t": ["w0", "w70"]})
+
+    assert found.count() == 20 and max(sizes) <= len(texts)
+    for row in found.collect():
+        expected = exact[int(row.keyword[1:]), int(row.term[1:])]
+        assert row.similarity == pytest.approx(expected, abs=1e-5)
+
+
 def test_related_terms_find_keywords_that_were_held_out(spark, large_sample_dir):
     held_out = {
         "retrieval": {"rag", "reranking"},
