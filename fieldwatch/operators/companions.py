@@ -4,7 +4,8 @@ Authors share papers and tags share documents. Small groups are spelled out as p
 most `SMALL_GROUP` rows per member. Members that belong to just the same large groups are
 interchangeable, and form a cohort. Cohorts are numbered in blocks, and a large group is one bitmap
 for each block that it touches. So a cohort meets blocks, not cohorts: the union of its groups'
-bitmaps tells whom it meets, and their sum how often.
+bitmaps tells whom it meets, and their sum how often. Where groups overlap only a little, those
+unions are nearly empty, so they are stored as the octets that have a bit set.
 """
 
 from collections.abc import Iterator
@@ -17,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.operators.ranking import top_k_per_group
-from fieldwatch.session import send_with_tasks
-from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.session import send_with_tasks, shuffle_partitions
+from fieldwatch.sources.scratch import materialize, scratch_table, spread
 
 SMALL_GROUP = 32
 BLOCK = 2048
 
+_TILES = "block long, cohorts array<long>, starts array<long>, octets binary"
+
 send_with_tasks(__name__)
 
 
@@ -48,13 +51,19 @@ class Companions:
         pairs = _small_pairs(self.small)
         if not self.has_large:
             return pairs.withColumn("n_large", F.lit(0))
-        other = F.col("other_cohort")
+        pairs = materialize(pairs)
+        n_groups = self.attendance.groupBy("cohort").count()
+        loads = self.cohorts.join(n_groups, "cohort").select("member", F.struct("count", "cohort"))
+        # Only the groups of whoever has fewer are spelled out, so a hub's are not for each partner.
+        cohorts = [side("own", "others")["cohort"] for side in (F.least, F.greatest)]
         also_large = (
-            pairs.join(self.cohorts, "member")
-            .join(self.cohorts.toDF("other", "other_cohort"), "other")
-            .withColumn("block", _block(other))
-            .join(self._tallies, ["cohort", "block"])
-            .select("member", "other", F.get("counts", _place(other)).alias("n_large"))
+            pairs.join(loads.toDF("member", "own"), "member")
+            .join(loads.toDF("other", "others"), "other")
+            .withColumns(dict(zip(["cohort", "busier"], cohorts)))
+            .join(self.attendance, "cohort")
+            .join(self.attendance.toDF("group", "busier"), ["group", "busier"], "left_semi")
+            .groupBy("member", "other")
+            .agg(F.count("*").cast("int").alias("n_large"))
         )
         return pairs.join(also_large, ["member", "other"], "left").fillna({"n_large": 0})
 
@@ -113,7 +122,9 @@ class Companions:
             .groupBy(_block(F.col("cohort")).alias("block"))
             .agg(entries.alias("entries"))
         )
-        sums = self._tiles.join(vectors, "block").mapInArrow(_multiply, "cohort long, total double")
+        # Were the tiles broadcast, the one task that has the vectors would multiply them all.
+        tiles = self._tiles.join(vectors.hint("shuffle_hash"), "block")
+        sums = tiles.mapInArrow(_multiply, "cohort long, total double")
         return sums.groupBy("cohort").agg(F.sum("total").alias("total"))
 
     def _with_small_groups(self, partners_of_cohorts: DataFrame) -> DataFrame:
@@ -130,7 +141,8 @@ class Companions:
         words = [F.when(word == at, bit).otherwise(0) for at in range(BLOCK // 64)]
         bitmaps = self.attendance.groupBy("group", _block(F.col("cohort")).alias("block"))
         bitmaps = bitmaps.agg(F.array(*map(F.bit_or, words)).alias("bits"))
-        return self.attendance.join(self._kept(bitmaps), "group").drop("group")
+        attendance = spread(self.attendance) if self.has_large else self.attendance
+        return attendance.join(self._kept(bitmaps), "group").drop("group")
 
     @cached_property
     def _tallies(self) -> DataFrame:
@@ -141,12 +153,12 @@ class Companions:
 
     @cached_property
     def _tiles(self) -> DataFrame:
-        """For two blocks, the `stripes` of the first: each cohort and whom it meets in `block`."""
+        """Some `cohorts`, and from their `starts` on the `octets` of whom they meet in `block`."""
         union = F.array(*[F.bit_or(F.get("bits", at)) for at in range(BLOCK // 64)]).alias("bits")
         stripes = self._meetings().groupBy("cohort", "block").agg(union)
-        by_blocks = stripes.groupBy(_block(F.col("cohort")).alias("own_block"), "block")
-        stripe = F.struct("cohort", "bits")
-        return self._kept(by_blocks.agg(F.collect_list(stripe).alias("stripes")))
+        by_block = stripes.repartition(shuffle_partitions(stripes.sparkSession), "block")
+        tiles = by_block.sortWithinPartitions("block", "cohort").mapInArrow(_pack, _TILES)
+        return self._kept(tiles)
 
     def _kept(self, about_large: DataFrame) -> DataFrame:
         return _written_if(self.has_large, about_large)
@@ -208,10 +220,28 @@ def _tally(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterat
     yield pa.record_batch({"cohort": [key[0]], "block": [key[1]], "counts": [counts]})
 
 
+def _pack(stripes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep two bytes for each octet of a bitmap that is not 0: its place and its bits."""
+    for batch in stripes:
+        blocks = np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True)
+        for block, first, n_cohorts in zip(*blocks):
+            tile = batch.slice(first, n_cohorts)
+            words = tile["bits"].flatten().to_numpy().astype("<i8")
+            bitmaps = words.view(np.uint8).reshape(n_cohorts, -1)
+            rows, places = np.nonzero(bitmaps)
+            octets = (places << 8 | bitmaps[rows, places]).astype("<u2").tobytes()
+            starts = np.searchsorted(rows, np.arange(n_cohorts))
+            lists = {"cohorts": [tile["cohort"].to_numpy()], "starts": [starts]}
+            yield pa.record_batch({"block": [block], **lists, "octets": [octets]})
+
+
 def _multiply(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look each octet up in a table of what any bits in any place of the block add up to."""
+    bits = np.arange(256) >> np.arange(8)[:, None] & 1
     for batch in tiles:
-        for stripes, entries in zip(batch["stripes"], batch["entries"]):
-            cohorts, bitmaps = stripes.values.flatten()
-            places, values = entries.values.flatten()
-            totals = _unpacked(bitmaps)[:, places.to_numpy()] @ values.to_numpy()
-            yield pa.record_batch({"cohort": cohorts, "total": totals})
+        for tile in batch.to_struct_array():
+            places, values = tile["entries"].values.flatten()
+            vector = np.bincount(places.to_numpy(), values.to_numpy(), BLOCK)
+            sums = (vector.reshape(-1, 8) @ bits).take(np.frombuffer(tile["octets"].as_py(), "<u2"))
+            totals = np.add.reduceat(sums, tile["starts"].values.to_numpy())
+            yield pa.record_batch({"cohort": tile["cohorts"].values, "total": totals})

@@ -12,7 +12,7 @@ from fieldwatch.networks import communities, queries, spread
 from fieldwatch.operators import components, paths
 from fieldwatch.operators.companions import companions
 from fieldwatch.operators.openings import Openings
-from fieldwatch.sources.scratch import materialize, scratch_table
+from fieldwatch.sources.scratch import materialize, scratch_table, sized_table
 from fieldwatch.sources.tables import load
 from tests import brute_force
 from tests.support import (
@@ -150,6 +150,30 @@ def test_twice_the_members_of_overlapping_lists_write_twice_the_rows(spark, monk
     assert written[4000] < 2.1 * written[2000]
 
 
+def test_long_lists_that_barely_overlap_are_stored_by_who_meets(spark, monkeypatch):
+    draw = Random(7)
+    large = [set(draw.sample(range(6000), 40)) for _ in range(300)]
+    small = [draw.sample(sorted(members), 2) + [6000] for members in large]
+    small += [draw.sample(range(6000), 2) for _ in range(300)]
+    rows = [(number, member) for number, members in enumerate(large + small) for member in members]
+    network = companions(spark.createDataFrame(rows, "group int, member int"))
+    sizes = []
+
+    def measured(frame):
+        sizes.append((stored := sized_table(frame)).metrics["n_bytes"])
+        return stored.rows
+
+    monkeypatch.setattr("fieldwatch.operators.companions.materialize", measured)
+    assert {(row.member, row.other): row.n_large for row in network.pairs.collect()} == {
+        pair: sum(members.issuperset(pair) for members in large)
+        for few in small
+        for pair in permutations(few, 2)
+    }
+    met = brute_force.sets_by_key((member, members) for members in large for member in members)
+    assert people_met(network) == {member: len(others) for member, others in met.items()}
+    assert sum(sizes) < 4 * sum(map(len, met.values()))
+
+
 @pytest.mark.parametrize(("length", "width"), [(3000, 2), (300, 3)])
 def test_a_chain_is_followed_from_both_ends_in_few_passes(spark, monkeypatch, length, width):
     names = [f"{number:04}" for number in range(length + 1)]
