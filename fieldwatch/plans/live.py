Read and write less per batch in propagate_document_changes

Symptom: Every batch read its documents from all four live tables, and wrote its changes to scratch only to read and write them again.
Evidence: Applying 168,087 rows in 12 batches read 2,901,991 rows in 92 scans, with 41 writes and 640 MB of shuffle.
Fix: A stored document lists the tables it is in, so a batch is compared with the documents table alone, and its changes are counted while they are written once. Existing data folders keep working.
Effect: at 1 GB of input CPU 846 -> 881 s, shuffle 5.60 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.23 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 277 -> 285 MB; at 6 GB of input CPU 3221 -> 2288 s, shuffle 45.39 -> 24.17 GB, spill 0.00 -> 0.00 GB, read 33.33 -> 19.32 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 554 -> 419 MB; with hot keys, at 1 GB of input CPU 893 -> 764 s, shuffle 5.61 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -1,16 +1,16 @@
 """Keeping the documents, both subsets and the tagged documents current, batch by batch.
 
-The four tables are partitions of one stored table. A batch is compared with the stored rows of its
-own documents, and only those that change are matched against the keywords. What enters, changes
-and leaves is then stored as one amendment, so readers see all four tables before a batch or after
-it, and never in between.
+The four tables are partitions of one stored table. A row of `documents` lists the tables that it is
+in, so a batch is compared with that table alone, and only the documents that change are matched
+against the keywords. What enters, changes and leaves is then stored as one amendment, so readers
+see all four tables before a batch or after it, and never in between.
 """
 
 import logging
 from collections import Counter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -22,7 +22,7 @@ from fieldwatch.plans.layout import DataFolder
 from fieldwatch.plans.maintain import precedence
 from fieldwatch.schemas import DOCUMENTS
 from fieldwatch.sources import tables
-from fieldwatch.sources.scratch import scratch_folder, scratch_table, sized_table
+from fieldwatch.sources.scratch import scratch_folder, sized_table
 from fieldwatch.vocabulary import AI_KEYWORDS, BUILT_IN_TOPICS, FOCUS_KEYWORDS
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,8 @@ TABLES = ("documents", "ai", "focus", "tagged")
 MAX_AMENDED_SHARE = 0.5
 
 _TOPIC_TAGS = StructField("topic_tags", ArrayType(StringType()))
-_STORED = StructType([*DOCUMENTS, _TOPIC_TAGS, StructField("table_name", StringType())])
+_MEMBER_OF = StructField("member_of", ArrayType(StringType()))
+_STORED = StructType([*DOCUMENTS, _TOPIC_TAGS, _MEMBER_OF, StructField("table_name", StringType())])
 _REPORT = """
     batch_start date, table_name string, n_added long, n_removed long, n_changed long, n_rows long
 """
@@ -69,14 +70,14 @@ def apply_batch(batch: DataFrame, data_dir: str) -> list[Change]:
     incoming = identified(batch).select(*DOCUMENTS.names)
     touched = sized_table(incoming.select("doc_id").distinct())
     ids = F.broadcast(touched.rows) if touched.is_small() else touched.rows
-    stored = tables.current_rows(spark, path, _STORED).join(ids, "doc_id", "left_semi")
-    counts = F.expr(f"array({', '.join(map(_counts_of, TABLES))})")
-    amendment = scratch_table(_amendment(stored, incoming), counts=counts)
-    if amendment.n_rows:
-        tables.amend_table(amendment.rows.drop("was_in"), path, "table_name", "doc_id")
+    stored = tables.current_rows(spark, path, _STORED).where(F.col("table_name") == "documents")
+    amendment = _amendment(stored.join(ids, "doc_id", "left_semi"), incoming)
+    counts = F.expr(f"array({', '.join(map(_counts_of, TABLES))})").alias("counts")
+    written = Observation()
+    counted = amendment.observe(written, counts).drop("was_in")
+    tables.amend_table(counted, path, "table_name", "doc_id")
     touched.drop()
-    amendment.drop()
-    changes = [Change(name, *own) for name, own in zip(TABLES, amendment.metrics["counts"])]
+    changes = [Change(name, *own) for name, own in zip(TABLES, written.get["counts"])]
     log.info("applied a batch to %s: %s", path, changes)
     return changes
 
@@ -99,28 +100,32 @@ def apply_by_month(documents: DataFrame, data_dir: str) -> DataFrame:
 
 def _amendment(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each document with a new winning row, once for every table that it was or is in."""
-    both = stored.unionByName(incoming, allowMissingColumns=True)
+    # Rows that were stored without `member_of` are matched against the keywords again.
+    member_of = F.coalesce("member_of", _memberships(topics_of(BUILT_IN_TOPICS)))
+    both = stored.withColumn("member_of", member_of).unionByName(incoming, allowMissingColumns=True)
+    before = F.flatten(F.collect_set("member_of"))
     winners = (
         both.withColumn("is_stored", F.isnotnull("table_name"))
         .groupBy("doc_id")
-        .agg(F.max(precedence()).alias("winner"), F.collect_set("table_name").alias("before"))
+        .agg(F.max(precedence()).alias("winner"), before.alias("before"))
         .select("doc_id", "winner.*", "before")
         .where(~F.col("is_stored"))
         .withColumn("topic_tags", topics_of(BUILT_IN_TOPICS))
-        .withColumn("after", _memberships())
+        .withColumn("after", _memberships(F.col("topic_tags")))
     )
     name = F.col("table_name")
     return winners.withColumn("table_name", F.explode(F.array_union("before", "after"))).select(
         *DOCUMENTS.names,
         F.when(name == "tagged", F.col("topic_tags")).alias("topic_tags"),
+        F.when(name == "documents", F.col("after")).alias("member_of"),
         name,
         F.array_contains("before", name).alias("was_in"),
         (~F.array_contains("after", name)).alias(tables.WITHDRAWN),
     )
 
 
-def _memberships() -> Column:
-    tests = F.lit(True), in_subset(AI_KEYWORDS), in_subset(FOCUS_KEYWORDS), F.size("topic_tags") > 0
+def _memberships(topic_tags: Column) -> Column:
+    tests = F.lit(True), in_subset(AI_KEYWORDS), in_subset(FOCUS_KEYWORDS), F.size(topic_tags) > 0
     return F.array_compact(F.array([F.when(test, name) for name, test in zip(TABLES, tests)]))
 
 

@@ -116,11 +116,14 @@ def amend_table(rows: DataFrame, path: str, *keys: str) -> None:
 
     They are stored in one new folder inside the table, where `current_rows` finds all or none of
     them. No other file is touched, so a plain Parquet reader still sees a whole, older table.
+    Without any rows, the table stays as it is.
     """
     amendments = locate(rows.sparkSession, path) / _AMENDMENTS / "+".join(keys)
+    written = Observation()
     with _staging(Folder(rows.sparkSession, path)) as staged:
-        rows.write.parquet(staged.uri)
-        staged.move_to(amendments / f"{_AMENDMENT}={len(amendments.child_names())}")
+        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(staged.uri)
+        if written.get["n_rows"]:
+            staged.move_to(amendments / f"{_AMENDMENT}={len(amendments.child_names())}")
 
 
 def replace_amendable(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:

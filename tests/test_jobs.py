@@ -297,6 +297,42 @@ def test_a_stopped_batch_is_unseen_and_a_replayed_one_changes_nothing(spark, tmp
     assert [len(rows) for rows in live_tables(spark, str(tmp_path)).values()] == [20_000, 0, 1, 1]
 
 
+def apply_titles(spark, data_dir, at, *titles):
+    rows = [document(f"arxiv:{n}", title=t, updated_at=day(at)) for n, t in enumerate(titles)]
+    changes = live.apply_batch(frame(spark, "research_docs", rows), str(data_dir))
+    return [change[1:] for change in changes]
+
+
+def test_a_batch_reads_only_the_stored_documents(spark, tmp_path):
+    for _ in range(2):
+        apply_titles(spark, tmp_path, 0, "LLM agent", "LLM agent")
+    # Reading any of these made-up broken files would fail the batch.
+    for name in live.TABLES[1:]:
+        folder = Path(DataFolder(str(tmp_path)).live_tables, f"table_name={name}")
+        (folder / "broken.parquet").write_text("not a table")
+    changes = apply_titles(spark, tmp_path, 1, None, "LLM")
+    assert changes == [(0, 0, 2), (0, 1, 1), (0, 2, 0), (0, 2, 0)]
+
+
+def test_documents_stored_without_their_memberships_are_still_withdrawn(spark, tmp_path):
+    apply_titles(spark, tmp_path, 0, "LLM agent", "LLM", None)
+    parts = [
+        live.read(spark, str(tmp_path), name).selectExpr("*", f"'{name}' AS table_name")
+        for name in live.TABLES
+    ]
+    stored = parts[-1].unionByName(documents.union_all(*parts[:-1]), allowMissingColumns=True)
+    replace_table(stored, DataFolder(str(tmp_path)).live_tables, partition_by=["table_name"])
+    changes = apply_titles(spark, tmp_path, 1, None, "LLM", "agent")
+    assert changes == [(0, 0, 3), (0, 1, 1), (1, 1, 0), (1, 1, 0)]
+
+
+def test_a_batch_of_repeated_nameless_and_null_rows_counts_each_document_once(spark, tmp_path):
+    rows = [document("arxiv:1"), document("arxiv:2", title="LLM"), document("arxiv:", title="LLM")]
+    batch = frame(spark, "research_docs", rows * 2)
+    for given, added in ((batch.limit(0), [0, 0, 0, 0]), (batch, [2, 1, 0, 0])):
+        assert [change.n_added for change in live.apply_batch(given, str(tmp_path))] == added
+
+
 def test_the_front_page_is_that_of_the_jobs_run_one_by_one(spark, tables_dir, tmp_path):
     tables = {name: stored_rows(tables_dir, name) for name in ("research_docs", "topic_terms")}
     parsed = write_tables(
