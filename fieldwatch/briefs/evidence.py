@@ -18,12 +18,16 @@ BRIEF = ["topic", "week_start"]
 _CITATION = [*BRIEF, "source", "doc_id"]
 
 
-def weekly_evidence(documents: DataFrame, vocabulary: Vocabulary, k: int = 3) -> DataFrame:
+def weekly_evidence(
+    documents: DataFrame, vocabulary: Vocabulary, k: int = 3, eligible: DataFrame | None = None
+) -> DataFrame:
     """The `k` documents per topic, week and source to cite, with their `url` and a `quote`.
 
-    Documents with more of the topic's keywords come first, then those with more stars.
+    Documents with more of the topic's keywords come first, then those with more stars. Pass their
+    `candidates` as `eligible` if they are at hand.
     """
-    return cite(candidates(documents, vocabulary), documents, vocabulary, k)
+    eligible = candidates(documents, vocabulary) if eligible is None else eligible
+    return cite(eligible, documents, vocabulary, k)
 
 
 def _row_hash() -> Column:

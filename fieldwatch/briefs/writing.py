@@ -12,29 +12,33 @@ from fieldwatch.sources.scratch import materialize
 from fieldwatch.vocabulary import Vocabulary
 
 _HEADLINE, _LEADING_KEYWORD, _PAPER_QUOTES, _REPO_QUOTES = range(4)
+_COUNTS = ("n_papers", "n_repos")
 
 
-def weekly_briefs(documents: DataFrame, vocabulary: Vocabulary, k: int = 2) -> DataFrame:
+def weekly_briefs(
+    documents: DataFrame, vocabulary: Vocabulary, k: int = 2, eligible: DataFrame | None = None
+) -> DataFrame:
     """A short `brief` for each topic and week that has new work, and the documents it cites.
 
     It tells how much appeared and which keyword led, then quotes the `k` best works of each source.
+    Pass the written `candidates` of the documents `with_own_source` as `eligible` if they exist.
     """
     documents = with_own_source(documents)
-    eligible = materialize(candidates(documents, vocabulary))
-    volumes = _volumes(eligible)
-    quotes = _quotes(eligible, documents, vocabulary, k)
-    statements = union_all(_headlines(volumes), _leading_keywords(eligible), quotes)
+    eligible = materialize(candidates(documents, vocabulary)) if eligible is None else eligible
+    details = union_all(_leading_keywords(eligible), _quotes(eligible, documents, vocabulary, k))
+    statements = _headlines(_volumes(eligible)).unionByName(details, allowMissingColumns=True)
     in_order = F.sort_array(F.collect_list(F.struct("section", "place", "line", "doc_id")))
     briefs = statements.groupBy(*BRIEF).agg(
+        *[F.max(count).alias(count) for count in _COUNTS],
         F.array_join(in_order["line"], "\n").alias("brief"),
         F.array_distinct(in_order["doc_id"]).alias("cited_doc_ids"),
     )
-    return volumes.select(*BRIEF, "n_papers", "n_repos").join(briefs, BRIEF)
+    return briefs.where(F.col("topic").isNotNull())
 
 
-def _statements(facts: DataFrame, section: Column, sentence: Column) -> DataFrame:
-    line = F.format_string("%s [%s]", sentence, "doc_id")
-    return facts.select(*BRIEF, section.alias("section"), "place", line.alias("line"), "doc_id")
+def _statements(facts: DataFrame, section: Column, sentence: Column, *kept: str) -> DataFrame:
+    line = F.format_string("%s [%s]", sentence, "doc_id").alias("line")
+    return facts.select(*BRIEF, section.alias("section"), "place", line, "doc_id", *kept)
 
 
 def _volumes(eligible: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def _headlines(volumes: DataFrame) -> DataFrame:
         F.col("week_start").cast("string"),
         "n_before",
     )
-    return _statements(volumes.withColumn("place", F.lit(1)), F.lit(_HEADLINE), sentence)
+    return _statements(volumes.withColumn("place", F.lit(1)), F.lit(_HEADLINE), sentence, *_COUNTS)
 
 
 def _leading_keywords(eligible: DataFrame) -> DataFrame:

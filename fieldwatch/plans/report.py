@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.briefs.evidence import weekly_evidence
+from fieldwatch.briefs.evidence import candidates, weekly_evidence
 from fieldwatch.briefs.writing import weekly_briefs
 from fieldwatch.functions.times import week_start
 from fieldwatch.operators import documents
@@ -16,6 +16,7 @@ from fieldwatch.plans.maintain import upsert
 from fieldwatch.schemas import DOCUMENTS, PAPERS, REPOS, SOURCES
 from fieldwatch.session import side_by_side
 from fieldwatch.sources.responses import FORMATS
+from fieldwatch.sources.scratch import materialize
 from fieldwatch.sources.tables import load, locate, read_table, replace_table, replacing, table_path
 from fieldwatch.trends.phrases import emerging
 from fieldwatch.trends.topics import momentum, weekly_volume
@@ -45,20 +46,37 @@ def publish_report(spark: SparkSession, tables_dir: str, output_dir: str) -> Dat
 
 def write_report(corpus: DataFrame, vocabulary: Vocabulary, path: str) -> None:
     """Replace the folder at `path` as a whole, once all of its tables have been written."""
+    sources = _sources(corpus)
+    eligible = materialize(candidates(corpus, vocabulary))
+    # Briefs take a document's source from its id, so a misfiled row changes their candidates.
+    for_briefs = eligible if sources.where("has_misfiled").isEmpty() else None
     last_whole_week = F.date_sub(week_start(F.max("ingested_at")), 7).alias("week_start")
+    n_documents = F.coalesce(F.sum("n_documents"), F.lit(0)).alias("n_documents")
     tables = {
         "topic_weekly_trend": lambda: weekly_volume(corpus, vocabulary),
-        "topic_momentum": lambda: momentum(corpus, vocabulary),
+        "topic_momentum": lambda: momentum(corpus, vocabulary, sources=sources),
         "emerging_phrases": lambda: emerging(corpus),
-        "weekly_brief_evidence": lambda: weekly_evidence(corpus, vocabulary),
-        "research_brief_text": lambda: weekly_briefs(corpus, vocabulary),
-        "edition": lambda: corpus.agg(last_whole_week, F.count("*").alias("n_documents")),
+        "weekly_brief_evidence": lambda: weekly_evidence(corpus, vocabulary, eligible=eligible),
+        "research_brief_text": lambda: weekly_briefs(corpus, vocabulary, eligible=for_briefs),
+        "edition": lambda: sources.agg(last_whole_week, n_documents),
     }
     spark = corpus.sparkSession
     with replacing(spark, path) as staged:
         side_by_side(spark, lambda name: tables[name]().write.parquet((staged / name).uri), tables)
 
 
+def _sources(corpus: DataFrame) -> DataFrame:
+    """One local row per source: its newest ingestion, its size, and whether a row is misfiled."""
+    filed = documents.with_own_source(corpus.withColumn("filed_under", F.col("source")))
+    summary = filed.groupBy("filed_under").agg(
+        F.max("ingested_at").alias("ingested_at"),
+        F.count("*").alias("n_documents"),
+        F.bool_or(~F.col("source").eqNullSafe(F.col("filed_under"))).alias("has_misfiled"),
+    )
+    rows = summary.withColumnRenamed("filed_under", "source").toArrow()
+    return corpus.sparkSession.createDataFrame(rows)
+
+
 def front_page(spark: SparkSession, path: str) -> DataFrame:
     """Each topic's momentum in a written report, with its volume and citations of the last week."""
     report, key = locate(spark, path), ["source", "topic"]

@@ -53,12 +53,16 @@ def weekly_volume(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def momentum(documents: DataFrame, vocabulary: Vocabulary, days: int = 28) -> DataFrame:
+def momentum(
+    documents: DataFrame, vocabulary: Vocabulary, days: int = 28, sources: DataFrame | None = None
+) -> DataFrame:
     """Rank each source's topics by the growth of their share, last `days` against those before.
 
-    One is added to every count, so that a topic without documents has a finite momentum.
+    One is added to every count, so that a topic without documents has a finite momentum. Pass
+    the documents' `sources`, each with its newest `ingested_at`, if they are at hand.
     """
-    now, published = latest(documents), F.col("published_at")
+    sources = documents if sources is None else sources
+    now, published = latest(sources), F.col("published_at")
     counts = (
         dated(documents)
         .where((published > plus_days(now, -2 * days)) & (published <= now))
@@ -71,7 +75,7 @@ def momentum(documents: DataFrame, vocabulary: Vocabulary, days: int = 28) -> Da
             F.count_if(~F.col("is_recent")).alias("n_prior"),
         )
     )
-    grid = documents.select("source").distinct().select("source", every_topic(vocabulary))
+    grid = sources.select("source").distinct().select("source", every_topic(vocabulary))
     of_source = Window.partitionBy("source")
     overall_growth = F.max(F.when(F.isnull("topic"), F.col("growth"))).over(of_source)
     return (
