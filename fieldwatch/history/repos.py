Shuffle ordinary timelines once in repo_change_history

Symptom: Every repository's sightings were shuffled three times, and their periods again for a join, although only a very busy repository needs its timeline cut into slices.
Evidence: For 0.04 GB of input, 203 MB of shuffle were written and 272 MB read; the first two exchanges alone wrote 69 and 47 MB.
Fix: Count sightings per id and slice only the repositories with more than one task's share. All others are shuffled once. The slice summaries are now bounded by the number of partitions, so they are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 320 -> 239 s, shuffle 2.13 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.69 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 775 -> 577 s, shuffle 14.14 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 4.11 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 315 -> 286 s, shuffle 2.17 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.72 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldwatch.operators.documents import with_id
 from fieldwatch.operators.ranking import greatest_row
-from fieldwatch.operators.timelines import with_slices
+from fieldwatch.operators.timelines import busy_keys, with_slices
 from fieldwatch.sources.scratch import materialize
 
 # What makes one sighting newer than another. Stale states are served too, so arrival comes second.
@@ -14,6 +14,9 @@ RECENCY = ("updated_at_ts", "ingested_at")
 _PROFILE = ("full_name", "description", "language", "topics")
 _COUNTS = ("stargazers_count", "forks_count", "open_issues_count")
 
+# The `slice` of a timeline that is short enough to stay in one piece.
+_UNCUT = -1
+
 
 def newest_sighting(raw_repos: DataFrame, *columns: str) -> DataFrame:
     """The columns of each repository's newest row, which also break ties in the order given."""
@@ -45,27 +48,40 @@ def profile_periods(raw_repos: DataFrame) -> DataFrame:
     Periods follow the repository's own update times, not the order of arrival. They are numbered
     from 1, each ends where the next begins, and the last has no `valid_to`.
 
-    One repository can hold much of the table, so no window spans its sightings. Changes are found
-    within slices of its timeline, and a summary row per slice connects and numbers them.
+    Most timelines are short, and are shuffled once. But one repository can hold much of the table,
+    so no window spans the sightings of a busy one. Its changes are found within slices of its
+    timeline, and a summary row per slice connects and numbers them.
     """
-    states = (
+    sightings = (
         with_id(raw_repos)
         .where(F.col("updated_at_ts").isNotNull())
-        .groupBy("id", F.col("updated_at_ts").alias("valid_from"))
-        .agg(F.max(F.struct("ingested_at", F.struct(*_PROFILE).alias("profile"))).alias("last"))
-        .select("id", "valid_from", "last.profile")
+        .select("id", F.col("updated_at_ts").alias("valid_from"), "ingested_at", *_PROFILE)
     )
+    is_busy = F.col("id").isin(busy_keys(sightings, "id"))
+    busy = greatest_row(sightings.where(is_busy), ["id", "valid_from"], ["ingested_at"])
+    # Side by side, the texts that a repository repeats compress well in the shuffle.
+    others = sightings.where(~is_busy).sortWithinPartitions("id").withColumn("slice", F.lit(_UNCUT))
+
     within_slice = Window.partitionBy("id", "slice").orderBy("valid_from")
+    by_precedence = within_slice.orderBy("valid_from", "ingested_at", *_PROFILE)
+    is_last = ~F.col("valid_from").eqNullSafe(F.lead("valid_from").over(by_precedence))
     steps = materialize(
-        with_slices(states, ["id"], ["valid_from"])
+        with_slices(busy, ["id"], ["valid_from"])
+        .unionByName(others)
+        .withColumn("is_last", is_last)
+        .where("is_last")
+        .select("id", "slice", "valid_from", F.struct(*_PROFILE).alias("profile"))
         .withColumn("differs", ~F.col("profile").eqNullSafe(F.lag("profile").over(within_slice)))
         .where("differs")
         .withColumn("step", F.row_number().over(within_slice))
         .withColumn("next_step_at", F.lead("valid_from").over(within_slice))
     )
+    # Busy repositories and borders are each fewer than the tasks, whatever the size of the table.
+    summaries = F.broadcast(_slice_summaries(steps.where(F.col("slice") != _UNCUT)))
     number_in_slice = F.col("step") - F.col("continues").cast("int")
     return (
-        steps.join(_slice_summaries(steps), ["id", "slice"])
+        steps.join(summaries, ["id", "slice"], "left")
+        .fillna({"continues": False, "n_earlier": 0})
         .where(number_in_slice > 0)
         .select(
             "id",

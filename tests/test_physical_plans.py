@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldwatch.catalog import named_queries
+from fieldwatch.history import repos
 from fieldwatch.history.repos import profile_periods
 from fieldwatch.operators.adjacency import LinkLists
-from fieldwatch.operators.timelines import with_running_max, with_slices
+from fieldwatch.operators.timelines import busy_keys, with_running_max, with_slices
 from fieldwatch.sources import scratch
 from tests.support import assert_same_rows, column, day, frame, repo
 
@@ -96,6 +97,46 @@ def test_periods_are_joined_and_numbered_across_slices(spark):
     assert_same_rows(periods.select(*expected[0]), expected)
 
 
+def test_short_timelines_are_shuffled_and_sorted_for_their_windows_once(spark, monkeypatch):
+    plans = []
+
+    def materialize(steps):
+        plans.append(steps._jdf.queryExecution().executedPlan().toString())
+        return scratch.materialize(steps)
+
+    monkeypatch.setattr(repos, "materialize", materialize)
+    rows = [repo(str(n % 50), full_name=str(n), updated_at_ts=day(n)) for n in range(100)]
+    assert profile_periods(frame(spark, "raw_repos", rows)).count() == 100
+    [plan] = plans
+    assert plan.count("Exchange") == 1 and plan.partition("Exchange")[0].count("Sort [") == 1
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("n_others, busy", [(0, ["1"]), (200, [])])
+def test_ties_nulls_and_repeats_give_the_same_periods_cut_or_uncut(spark, n_others, busy):
+    rows = [
+        *[repo("1", updated_at_ts=day(0))] * 2,
+        repo("1", updated_at_ts=day(1), full_name="z"),
+        repo("1", updated_at_ts=day(1), ingested_at=day(5)),
+        *[repo("1", updated_at_ts=day(2), topics=tags) for tags in (None, ["a"], [None], [])],
+        repo("1", updated_at_ts=day(3)),
+        repo("1", full_name="undated"),
+        repo("", updated_at_ts=day(0)),
+    ]
+    others = [repo(f"other {n}", updated_at_ts=day(0)) for n in range(n_others)]
+    sightings = frame(spark, "raw_repos", rows + others)
+    assert busy_keys(sightings, "id") == busy
+
+    names = "period_no", "full_name", "topics", "valid_from", "valid_to"
+    expected = [
+        (1, None, None, day(0), day(2)),
+        (2, None, ["a"], day(2), day(3)),
+        (3, None, None, day(3), None),
+    ]
+    periods = profile_periods(sightings).where("id NOT LIKE 'other%'").select(*names)
+    assert_same_rows(periods, [dict(zip(names, period)) for period in expected])
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_running_maximum_carries_over_slices_without_values(spark):
     values = [None, 3, 1, None, None, None, 2, 5, None]
